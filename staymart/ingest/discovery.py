@@ -1,0 +1,253 @@
+"""Tables for records whose layout is not declared: it is inferred from all of them.
+
+Inference is an aggregation, so only the list of fields ever leaves the executors.
+"""
+
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, Row
+
+from staymart.functions.json import Json
+from staymart.functions.sql import identifier, literal
+from staymart.ingest.records import LAST_DELIVERED, PLACE, RECORD, ROW_ID, identified, parse_records
+from staymart.operators.frames import aggregate, constant_table, empty_table, extend, project, union_all
+from staymart.operators.ranking import first_per_key
+from staymart.session import concurrently
+from staymart.sources.warehouse import Warehouse
+
+# More fields than this means that some object is a map keyed by data, which no table can hold.
+MAX_FIELDS = 10_000
+
+LINEAGE_COLUMNS = ("row_id", "loaded_at", "parent_row_id", "list_position")
+
+_CONTAINERS = {"OBJECT", "ARRAY"}
+_WORD_BREAK = r"(?<=[\p{Ll}0-9])(?=[A-Z])"
+
+# A record's place in the landed pages. Unlike a hash it cannot collide, so child rows can point to it.
+_RECORD_ID = "concat(page_id, '/', position) AS row_id"
+
+
+def profile_fields(objects: DataFrame) -> DataFrame:
+    """Describe the snake-case columns of JSON objects, given as ``owner``, ``loaded_at`` and ``members``.
+
+    Objects are first counted by shape, of which there are few, so that names are converted and
+    fields exploded once per shape and not once per record.
+    """
+    value = Json("member.value")
+    kind = f"""CASE
+        WHEN {value.is_object()} THEN 'OBJECT'
+        WHEN {value.items()} IS NOT NULL THEN 'ARRAY'
+        ELSE replace(substring_index(schema_of_variant(member.value), '(', 1), 'DECIMAL', 'DOUBLE') END"""
+    shaped = extend(objects, shape=f"transform(map_entries(members), member -> struct(member.key, {kind} AS kind))")
+    shapes = extend(
+        aggregate(shaped, ["owner", "shape"], records="count(*)", first_load="min(loaded_at)"),
+        shape=f"""transform(shape, field -> struct(
+            field.key,
+            nullif(field.kind, 'VOID') AS kind,
+            lower(regexp_replace(field.key, {literal(_WORD_BREAK)}, '_')) AS name))""",
+    )
+    fields = project(
+        shapes.selectExpr("*", "posexplode_outer(shape) AS (slot, field)"),
+        *["owner", "records", "first_load", "field.key", "field.kind"],
+        column_name="field.name",
+        opens_record="coalesce(slot, 0) = 0",
+        # Two spellings of one name fill their column once.
+        fills_column="array_position(transform(shape, other -> IF(other.kind IS NULL, NULL, other.name)), field.name) = slot + 1",
+    )
+    columns = aggregate(
+        fields,
+        ["owner", "column_name"],
+        keys="sort_array(collect_set(key))",
+        kinds="sort_array(collect_set(kind))",
+        opened="sum(IF(opens_record, records, 0))",
+        filled_count="sum(IF(fills_column, records, 0))",
+        first_loaded_at="min(IF(fills_column, first_load, NULL))",
+    )
+    return project(
+        columns,
+        "owner",
+        "column_name",
+        data_type="""CASE
+            WHEN cardinality(kinds) = 0 THEN NULL
+            WHEN forall(kinds, kind -> kind IN ('OBJECT', 'ARRAY')) THEN 'json'
+            WHEN cardinality(kinds) = 1 THEN lower(kinds[0])
+            WHEN kinds = array('BIGINT', 'DOUBLE') THEN 'double'
+            ELSE 'string' END""",
+        record_count="sum(opened) OVER (PARTITION BY owner)",
+        filled_count="filled_count",
+        first_loaded_at="first_loaded_at",
+        keys="keys",
+        kinds="kinds",
+    ).where("column_name IS NOT NULL")
+
+
+def normalize_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    """Write ``normalized.<endpoint>``: a typed column per top-level field, nested values as JSON text.
+
+    Returns the schemas found, which are also stored as ``schemas.normalized``.
+    """
+    with warehouse.transaction():
+        profile = warehouse.replace("schemas.normalized", profile_fields(_top_level(parse_records(records))))
+        fields = _by_owner(profile)
+
+        def write(endpoint: str) -> None:
+            table = project(parse_records(records, endpoint), _RECORD_ID, "loaded_at", **_typed_columns(fields[endpoint]))
+            warehouse.replace(f"normalized.{endpoint}", table)
+
+        concurrently(warehouse.spark, write, fields)
+    return profile.withColumnRenamed("owner", "endpoint").drop("keys", "kinds")
+
+
+def flatten_records(warehouse: Warehouse, records: DataFrame, endpoints: Sequence[str]) -> dict[str, DataFrame]:
+    """Write ``flat.<endpoint>`` with nested objects as ``parent__child`` columns, and a child table per array.
+
+    Child rows carry ``parent_row_id`` and ``list_position``. Returns the tables by name.
+    """
+
+    def flatten_endpoint(endpoint: str) -> dict[str, DataFrame]:
+        roots = project(parse_records(records, endpoint), _RECORD_ID, "loaded_at", node=RECORD.value())
+        waiting, written = defaultdict(list, {endpoint: [roots]}), {}
+        while waiting:
+            # A child's name extends its parent's, so the shortest name has all of its rows.
+            name = min(waiting, key=len)
+            table, children = _flatten_level(union_all(waiting.pop(name)))
+            written[name] = warehouse.replace(f"flat.{name}", table)
+            for column, child in children:
+                waiting[f"{name}__{column}"].append(child)
+        return written
+
+    with warehouse.transaction():
+        families = concurrently(warehouse.spark, flatten_endpoint, endpoints)
+    return {name: table for family in families.values() for name, table in family.items()}
+
+
+def evolve_table(warehouse: Warehouse, records: DataFrame, endpoint: str, initial: DataFrame) -> DataFrame:
+    """Upsert records by uid into ``evolving.<endpoint>``, which starts as ``initial``, widening it as needed.
+
+    A field with a value becomes a column and no column is dropped. Where types disagree, whole
+    numbers widen to doubles and anything else to text. Each new layout is added to ``schemas.<endpoint>``.
+    """
+    name = f"evolving.{endpoint}"
+    target = warehouse.read(name) if warehouse.has(name) else initial
+    parsed = identified(parse_records(records, endpoint))
+    fields = [field for field in _by_owner(profile_fields(_top_level(parsed)))[endpoint] if field.data_type]
+    values = _typed_columns(fields) | {"uid": "uid"}
+    # The record's own fields travel in a struct, out of the way of the columns that rank it.
+    packed = ", ".join(f"{literal(column)}, {value}" for column, value in values.items())
+    ranked = project(parsed, "uid", "loaded_at", *PLACE, row_id=ROW_ID, fields=f"named_struct({packed})")
+    batch = first_per_key(ranked, ["uid"], LAST_DELIVERED).select("row_id", "loaded_at", "fields.*")
+
+    stored_types = dict(target.dtypes)
+    widened = {
+        column: f"CAST({identifier(column)} AS {'DOUBLE' if {kind, stored_types[column]} == {'bigint', 'double'} else 'STRING'})"
+        for column, kind in batch.dtypes
+        if stored_types.get(column, kind) != kind
+    }
+    kept = target.join(parsed.select("uid").distinct(), "uid", "left_anti").selectExpr(*map(identifier, target.columns))
+    with warehouse.transaction():
+        merged = warehouse.replace(name, union_all([extend(kept, **widened), extend(batch, **widened)]))
+        _record_layout(warehouse, f"schemas.{endpoint}", merged)
+    return merged
+
+
+def fill_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column other than lineage: the table's rows and how many have a value there."""
+    spark = next(iter(tables.values())).sparkSession
+    reports = [empty_table(spark, "table_name STRING, column_name STRING, row_count BIGINT, filled_count BIGINT")]
+    for name, table in tables.items():
+        if columns := [column for column in table.columns if column not in LINEAGE_COLUMNS]:
+            counts = ", ".join(f"{literal(column)}, count({identifier(column)})" for column in columns)
+            counted = aggregate(table, [], row_count="count(*)", filled=f"map({counts})")
+            reports.append(
+                project(counted, "explode(filled) AS (column_name, filled_count)", "row_count", table_name=literal(name))
+            )
+    return union_all(reports)
+
+
+def _top_level(parsed: DataFrame) -> DataFrame:
+    return project(parsed, "loaded_at", owner="endpoint", members=RECORD.members())
+
+
+def _by_owner(profile: DataFrame) -> dict[object, list[Row]]:
+    fields = profile.orderBy("owner", "column_name").drop("first_loaded_at").take(MAX_FIELDS + 1)
+    if len(fields) > MAX_FIELDS:
+        raise ValueError(f"The records have more than {MAX_FIELDS} distinct fields.")
+    owners = defaultdict(list)
+    for field in fields:
+        owners[field.owner].append(field)
+    return owners
+
+
+def _column_name(name: str) -> str:
+    """A field that would take a lineage column's name, or has none, gets a suffix."""
+    return f"{name}_field" if name in (*LINEAGE_COLUMNS, "") else name
+
+
+def _first_value(places: Sequence[Json], data_type: str) -> str:
+    return f"coalesce({', '.join(place.cast(data_type) for place in places)})"
+
+
+def _typed_columns(fields: Sequence[Row]) -> dict[str, str]:
+    return {
+        _column_name(field.column_name): _first_value(
+            [RECORD.member(key) for key in field.keys], "string" if field.data_type in (None, "json") else field.data_type
+        )
+        for field in fields
+    }
+
+
+def _flatten_level(rows: DataFrame) -> tuple[DataFrame, list[tuple[str, DataFrame]]]:
+    """Flatten the VARIANT ``node`` of some rows: the flat table, and the rows of each array's child table."""
+    scalars, arrays = _leaves(rows)
+    columns = {}
+    for column, (places, kinds) in sorted(scalars.items()):
+        data_type = "DOUBLE" if kinds == {"BIGINT", "DOUBLE"} else min(kinds) if len(kinds) == 1 else "STRING"
+        texts = f"coalesce({', '.join(place.text() for place in places)})"
+        columns[_column_name(column)] = texts if data_type == "STRING" else _first_value(places, data_type)
+
+    element = Json("element")
+    children = [
+        (
+            column,
+            project(
+                rows.selectExpr("row_id", "loaded_at", f"posexplode({place.items()}) AS (list_position, element)"),
+                f"concat(row_id, '/', {slot}, '.', list_position) AS row_id",
+                "loaded_at",
+                "row_id AS parent_row_id",
+                "list_position",
+                node=f"IF({element.is_object()}, element, to_variant_object(named_struct('value', element)))",
+            ),
+        )
+        for slot, (column, place) in enumerate(arrays)
+    ]
+    return project(rows, "* EXCEPT (node)", **columns), children
+
+
+def _leaves(rows: DataFrame) -> tuple[dict[str, tuple[list[Json], set[str]]], list[tuple[str, Json]]]:
+    """Find where scalars and arrays occur under ``node``, with one profiling pass per level of nesting."""
+    scalars, arrays = defaultdict(lambda: ([], set())), []
+    level = [("", Json("node"))]
+    while level:
+        members = ", ".join(place.members() for _, place in level)
+        fields = _by_owner(profile_fields(rows.selectExpr("loaded_at", f"posexplode(array({members})) AS (owner, members)")))
+        parents, level = level, []
+        for owner, (prefix, parent) in enumerate(parents):
+            for field in fields[owner]:
+                column, places = prefix + field.column_name, [parent.member(key) for key in field.keys]
+                if "OBJECT" in field.kinds:
+                    level += [(f"{column}__", place) for place in places]
+                if "ARRAY" in field.kinds:
+                    arrays += [(column, place) for place in places]
+                if kinds := set(field.kinds) - _CONTAINERS:
+                    scalars[column][0].extend(places)
+                    scalars[column][1].update(kinds)
+    return scalars, arrays
+
+
+def _record_layout(warehouse: Warehouse, name: str, table: DataFrame) -> None:
+    layout = table.schema.toDDL()
+    last = warehouse.read(name).orderBy("version", ascending=False).first() if warehouse.has(name) else None
+    if last is None or last.layout != layout:
+        entry = {"version": last.version + 1 if last else 1, "layout": layout}
+        warehouse.upsert(name, constant_table(warehouse.spark, "version INT, layout STRING", [entry]), ["version"])
