@@ -1,3 +1 @@
 """A short-term-rental warehouse on Spark: landed API pages in, tested marts and histories out."""
-
-__version__ = "0.1.0"

@@ -16,14 +16,15 @@ _EMAIL = r"\A[a-z0-9._%+-]{2,}+@[a-z0-9-]{2,}+(?:\.[a-z0-9-]{2,}+)++\z"
 # An address inside free text. The look-behind keeps the search linear in long unbroken words.
 _EMAIL_IN_TEXT = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 
-# A word starts after white space or ASCII punctuation other than an apostrophe, a backtick or '='.
-_WORD_START = r"(?<=[\p{IsWhite_Space}\p{Punct}&&[^'`=]])"
+# Words are separated by white space and by ASCII punctuation other than an apostrophe, a backtick or '='.
+_WORD_OR_SEPARATOR = r"(?s)(?:[^\p{IsWhite_Space}\p{Punct}]|['`=])++|."
 
 
 def clean_name(name: str) -> str:
     """A name with each word capitalised; null for single characters and trial bookings."""
     lowered = f"lower({strip(name)})"
-    words = f"transform(split({lowered}, {literal(_WORD_START)}), word -> {upper_first('word')})"
+    pieces = f"regexp_extract_all({lowered}, {literal(_WORD_OR_SEPARATOR)}, 0)"
+    words = f"transform({pieces}, word -> {upper_first('word')})"
     is_real = f"length({lowered}) >= 2 AND NOT contains({lowered}, {literal(TRIAL_MARKER)})"
     return f"CASE WHEN {is_real} THEN array_join({words}, '') END"
 
@@ -46,7 +47,7 @@ def clean_phone(phone: str) -> str:
     """
     typed = strip(phone)
     return (
-        f"CASE WHEN {typed} RLIKE '[A-Za-z]' THEN NULL"
+        f"CASE WHEN {typed} = '' OR {typed} RLIKE '[A-Za-z]' THEN NULL"
         f" WHEN startswith({typed}, '+2020') THEN concat('+20', substr({typed}, 6))"
         f" WHEN length({typed}) >= 8 THEN concat('+', {digits_only(typed)}) END"
     )

@@ -18,13 +18,10 @@ from staymart.functions.numbers import read_decimal, read_flag, read_whole
 from staymart.functions.sql import literal
 from staymart.functions.times import read_instant
 
-# Spark stops reading at the end of the first JSON value. Parsing a document inside an envelope makes
-# whatever trails it a syntax error.
-_ENVELOPE_OPEN, _ENVELOPE_CLOSE, _ENVELOPE_PATH = '[{"v":', "}]", "$[0].v"
-
 
 def _parsed(column: str) -> str:
-    return f"try_parse_json(concat({literal(_ENVELOPE_OPEN)}, {column}, {literal(_ENVELOPE_CLOSE)}))"
+    """Spark stops reading after the first JSON value. Inside an envelope, whatever trails it is a syntax error."""
+    return f"""try_variant_get(try_parse_json(concat('[{{"v":', {column}, '}}]')), '$[0].v')"""
 
 
 def parse_json(frame: DataFrame, *columns: str) -> DataFrame:
@@ -114,8 +111,7 @@ class Json:
 
     def cast(self, data_type: str, path: str = "") -> str:
         """The value under Spark's own lenient cast."""
-        root = _ENVELOPE_PATH if self.text_column else "$"
-        return f"try_variant_get({self.variant}, {literal(root + self.at(path).path)}, '{data_type}')"
+        return f"try_variant_get({self.variant}, {literal('$' + self.at(path).path)}, '{data_type}')"
 
     def _fraction_as_written(self) -> str:
         """VARIANT prints 1.50 as 1.5, so this rare case quotes the number in the source text and reads that."""

@@ -25,13 +25,12 @@ def read_decimal(text: str) -> str:
 
 def read_whole(text: str) -> str:
     """The whole number that a text spells; null, not rounded, if it has a fraction."""
-    number = read_decimal(text)
-    return f"CASE WHEN {number} % 1 = 0 THEN CAST({number} AS BIGINT) END"
+    return f"try_cast(replace(try_cast({read_decimal(text)} AS STRING), '.000000000') AS BIGINT)"
 
 
 def read_flag(text: str) -> str:
     """The boolean that a text spells as ``true`` or ``false``."""
-    return f"CASE {text} WHEN 'true' THEN TRUE WHEN 'false' THEN FALSE END"
+    return f"try_element_at(map('true', TRUE, 'false', FALSE), {text})"
 
 
 def ratio(numerator: str, denominator: str, places: int) -> str:

@@ -10,6 +10,7 @@ from staymart.operators.frames import empty_table, extend, union_all
 from staymart.operators.joins import upsert
 from staymart.operators.ranking import first_per_key
 from staymart.session import concurrently
+from staymart.sources.calling_codes import CALLING_CODES_TABLE
 from staymart.sources.raw import RawTables
 from staymart.sources.schemas import SCHEMAS, SOURCES
 from staymart.sources.warehouse import Warehouse
@@ -29,6 +30,12 @@ class MergedTables(RawTables):
         self.initial = RawTables(warehouse.spark, initial_folder)
         self._adopted = adopted
 
+    def table(self, name: str) -> DataFrame:
+        """A table of the initial folder, except that published calling codes replace the ones there."""
+        if name == "country_codes" and self.warehouse.has(CALLING_CODES_TABLE):
+            return self.warehouse.read(CALLING_CODES_TABLE)
+        return self.initial.table(name)
+
     def current(self, name: str) -> DataFrame:
         merged = self.warehouse.find(f"raw.{name}")
         return self._origin(name).current(name) if merged is None else merged

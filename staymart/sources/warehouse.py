@@ -114,13 +114,13 @@ class Warehouse:
         table = self._tables[name]
         if table.patch_folder is not None:
             raise ValueError(f"{name} has upserts that plain Parquet readers would miss; replace it first.")
-        qualified = f"{identifier(database)}.{identifier(short_name)}"
-        location = literal(f"{self.root}/{table.folder}")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} LOCATION {literal(f'{self.root}/{layer}')}")
-        if self.spark.catalog.tableExists(qualified):
-            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION {location}")
-        else:
-            self.spark.sql(f"CREATE TABLE {qualified} ({table.schema}) USING parquet LOCATION {location}")
+        database, layer_folder = identifier(database), literal(f"{self.root}/{layer}")
+        qualified, location = f"{database}.{identifier(short_name)}", literal(f"{self.root}/{table.folder}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {layer_folder}")
+        # Dropping an external table leaves its files. A managed one is someone else's, and CREATE fails on it.
+        if self.spark.catalog.tableExists(qualified) and self.spark.catalog.getTable(qualified).tableType == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {qualified}")
+        self.spark.sql(f"CREATE TABLE {qualified} ({table.schema}) USING parquet LOCATION {location}")
 
     def _scan(self, folder: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
