@@ -2,11 +2,8 @@
 
 from staymart.functions.sql import literal
 
-# The characters with Unicode's White_Space property. Spark's trim() only knows the plain space.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# Unicode white space at either end. Spark's trim() only knows the plain space.
+_OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
 
 # How a null is spelt inside a hashed key. Keys that are already published depend on this exact text.
 NULL_IN_KEY = "_dbt_utils_surrogate_key_null_"
@@ -14,7 +11,7 @@ NULL_IN_KEY = "_dbt_utils_surrogate_key_null_"
 
 def strip(text: str) -> str:
     """The text without white space of any kind at either end."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    return f"regexp_replace({text}, {literal(_OUTER_SPACE)}, '')"
 
 
 def null_if_empty(text: str) -> str:

@@ -73,7 +73,7 @@ def load_deltas(taken: TakenBookings, stored: RawTables) -> DataFrame:
     )
     per_uid = project(
         aggregate(arrivals, ["table_name", "uid", "loaded_at"], processed="count(*)"),
-        *["table_name", "loaded_at", "processed"],
+        "table_name", "loaded_at", "processed",
         is_new="row_number() OVER (PARTITION BY table_name, uid ORDER BY loaded_at) = 1",
     )
     loads = taken.rows["raw_leads"].select("loaded_at").distinct()

@@ -49,7 +49,7 @@ def profile_fields(objects: DataFrame) -> DataFrame:
     )
     fields = project(
         shapes.selectExpr("*", "posexplode_outer(shape) AS (slot, field)"),
-        *["owner", "records", "first_load", "field.key", "field.kind"],
+        "owner", "records", "first_load", "field.key", "field.kind",
         column_name="field.name",
         opens_record="coalesce(slot, 0) = 0",
         # Two spellings of one name fill their column once.

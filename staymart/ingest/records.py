@@ -1,4 +1,4 @@
-"""Splitting usable pages into records, and shaping records like the raw tables."""
+"""The usable records of landed loads, and how they are shaped like the raw tables."""
 
 import re
 from collections.abc import Sequence
@@ -7,11 +7,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from staymart.functions.json import Json, parse_json, parse_json_for_filters
+from staymart.functions.json import Json, parse_json_for_filters
 from staymart.functions.sql import literal, one_of
 from staymart.ingest import triage
 from staymart.ingest.endpoints import ENDPOINTS
-from staymart.operators.frames import extend, project
+from staymart.ingest.pages import split_pages
+from staymart.operators.frames import project
 from staymart.operators.joins import join_nulls_equal, matching
 from staymart.sources.schemas import PROPERTY_FEED_KEYS, RAW_COLUMNS, SOURCES
 from staymart.sources.scratch import materialize
@@ -21,11 +22,6 @@ PLACE = ["page_no", "position", "page_id"]
 LAST_DELIVERED = "loaded_at DESC, page_no DESC, position DESC, page_id DESC"
 ROW_ID = "xxhash64(loaded_at, page_id, position)"
 
-# Spark's text JSON functions cut up a page several times faster than VARIANT can print it. But they
-# cannot tell an object from a string that spells one, and they pass fractions through a double.
-# This finds the rare body where either could matter: a string that opens a bracket, or a long number.
-_NEEDS_EXACT_SPLIT = r'"(?:[{\[]|\\u00[57][bB])|\.\d(?:\d{7}|(?<=\d{9}\.\d))'
-
 
 @dataclass(frozen=True)
 class Landed:
@@ -63,33 +59,6 @@ def read_landed(
     return Landed(split_pages(triage.last_attempts(usable), endpoints), answered, aborted)
 
 
-def split_pages(pages: DataFrame, endpoints: Sequence[str]) -> DataFrame:
-    """One row per record of pages whose bodies are well formed, as JSON text with its position on the page.
-
-    An array at the endpoint's path gives its objects, an object gives itself, anything else nothing.
-    """
-    routed = extend(
-        extend(pages, is_exact=f"body RLIKE {literal(_NEEDS_EXACT_SPLIT)}"),
-        body="IF(is_exact, body, NULL)",
-        plain_body="IF(is_exact, NULL, body)",
-    )
-    branches = " ".join(
-        f"WHEN {literal(name)} THEN get_json_object(plain_body, {literal(f'$.{ENDPOINTS[name].records_at}'.rstrip('.'))})"
-        for name in endpoints
-    )
-    located = project(parse_json(routed, "body"), "*", found=f"CASE endpoint {branches} END")
-    item = Json("item")
-    candidates = f"""CASE
-        WHEN is_exact THEN transform({triage.record_candidates(endpoints)}, item -> IF({item.is_object()}, to_json(item), NULL))
-        WHEN startswith(found, '[') THEN from_json(found, 'ARRAY<STRING>')
-        ELSE array(found) END"""
-    return (
-        located.selectExpr("*", f"posexplode({candidates}) AS (position, record)")
-        .where("startswith(record, '{')")
-        .select("page_id", "position", *triage.REQUEST, "page_no", "record")
-    )
-
-
 def parse_records(records: DataFrame, *endpoints: str) -> DataFrame:
     """The records of some endpoints, or of all, with their ``uid`` and ready to be read through ``RECORD``."""
     chosen = records.where(one_of("endpoint", endpoints)) if endpoints else records

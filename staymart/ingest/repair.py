@@ -69,7 +69,7 @@ def repair_report(records: DataFrame, *rules: RepairRule) -> DataFrame:
     return union_all(
         project(
             parse_json(repair(parse_records(records, rule.endpoint), records, rule), "repaired"),
-            *["page_id", "position", "endpoint", "uid", "is_incomplete", "got_detail", "is_replaced"],
+            "page_id", "position", "endpoint", "uid", "is_incomplete", "got_detail", "is_replaced",
             nested_uid=nested.text(rule.nested_id),
             nested_type=nested.text("type"),
         )

@@ -34,10 +34,15 @@ def last_attempts(pages: DataFrame) -> DataFrame:
     return first_per_key(pages, [*REQUEST, "page_no"], "attempt DESC, page_id DESC")
 
 
-def record_candidates(endpoints: Iterable[str]) -> str:
-    """The values at the endpoint's path in a parsed body, as VARIANTs. The objects among them are its records."""
+def at_records_path(endpoints: Iterable[str]) -> Json:
+    """What a parsed body holds at the path of its page's endpoint."""
     branches = " ".join(f"WHEN {literal(name)} THEN {BODY.value(ENDPOINTS[name].records_at)}" for name in endpoints)
-    found = Json(f"CASE endpoint {branches} END")
+    return Json(f"CASE endpoint {branches} END")
+
+
+def record_candidates(endpoints: Iterable[str]) -> str:
+    """``at_records_path`` as an array of VARIANTs. The objects among them are the page's records."""
+    found = at_records_path(endpoints)
     return f"coalesce({found.items()}, array({found.variant}))"
 
 

@@ -28,6 +28,11 @@ def extend(frame: DataFrame, /, **computed: str) -> DataFrame:
     return project(frame, **{name: identifier(name) for name in frame.columns} | computed)
 
 
+def move_to_front(frame: DataFrame, *columns: str) -> DataFrame:
+    """Put some columns first and leave the others in their order."""
+    return frame.selectExpr(*columns, f"* EXCEPT ({', '.join(columns)})")
+
+
 def aggregate(frame: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
     """Group by ``keys`` and compute one column per keyword from its SQL aggregate."""
     return frame.groupBy(*keys).agg(*map(F.expr, _named(measures)))

@@ -9,20 +9,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymart.operators.frames import aggregate, project, union_all
+from staymart.operators.frames import aggregate, union_all
 from staymart.sources.scratch import materialize
 
 ROWS_PER_SALT = 100_000
 
 
-def join_nulls_equal(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Join on like-named columns with null equal to null, keeping the left side's key columns."""
+def join_nulls_equal(left: DataFrame, right: DataFrame, key: Sequence[str], how: str, only: str = "TRUE") -> DataFrame:
+    """Join on like-named columns with null equal to null, keeping the left side's key columns.
+
+    ``only`` is a further condition that a pair of rows must meet.
+    """
     renamed = {column: f"_right_{column}" for column in key}
-    condition = " AND ".join(f"{column} <=> {other}" for column, other in renamed.items())
+    condition = " AND ".join([*(f"{column} <=> {other}" for column, other in renamed.items()), f"({only})"])
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left", only: str = "TRUE") -> DataFrame:
     """Join many ``rows`` to a ``table`` with few rows per key. Null keys match nothing.
 
     Adaptive execution splits a hot key only if both inputs come straight out of a shuffle, which
@@ -30,7 +33,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     condition hashes differently, so that shuffle is always there and the table is measured too.
     """
     keyed = table.where(" AND ".join(f"{column} IS NOT NULL" for column in key))
-    return join_nulls_equal(rows, keyed, key, how)
+    return join_nulls_equal(rows, keyed, key, how, only)
 
 
 def matching(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -52,13 +55,15 @@ def join_children(
         return parents.join(children, key, "left")
 
     hot_keys = materialize(hot_keys)
-    salted_children = project(
-        children.join(hot_keys, key, "left"), "*", _salt=f"pmod(xxhash64({child_id}), coalesce(_salts, 1))"
+    salted_children = children.join(hot_keys, key, "left").selectExpr(
+        "* EXCEPT (_salts)", f"pmod(xxhash64({child_id}), coalesce(_salts, 1)) AS _salt"
+    )
+    salted_parents = parents.join(hot_keys, key, "left").selectExpr(
+        "*", "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
     )
-    # Only salts that some child drew, or the parent would also come out as if it had no children.
-    salts_in_use = materialize(salted_children.where("_salts > 1").select(key, "_salt").distinct())
-    salted_parents = parents.join(salts_in_use, key, "left").fillna({"_salt": 0})
-    return salted_parents.join(salted_children, [key, "_salt"], "left").drop("_salt", "_salts")
+    # A hot parent has children, so a salt that none of them drew must not pass for a childless row.
+    joined = salted_parents.join(salted_children, [key, "_salt"], "left")
+    return joined.where(f"_salts IS NULL OR {child_id} IS NOT NULL").drop("_salt", "_salts")
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -19,23 +19,20 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous``: a struct of the ``carried`` columns of the preceding event of the same group.
 
-    The result is that of ``lag`` over the group ordered by ``time`` and ``ties``, nulls first. But a
-    group is cut into time slices that are sorted independently. Only the first and last event of
-    each slice then meet to close the gaps, so no task sees more than one slice of a group or two
-    rows per slice.
+    The result is that of ``lag`` over the group ordered by ``time`` and ``ties``. But a group is cut
+    into time slices that are sorted independently. Only the first and last event of each slice
+    then meet to close the gaps, so no task sees more than one slice of a group or two rows per
+    slice. An event without a time has no place in the order: it neither has nor is a predecessor.
     """
-    order = ", ".join([time, *ties])
     previous = f"lag(struct({', '.join(carried)}))"
-    in_slice = f"OVER (PARTITION BY {group}, _slice ORDER BY {order})"
+    # Untimed events are scattered by hash, since a group can have any number of them.
+    slices = f"struct(unix_seconds({time}) DIV {slice_seconds:d}, IF({time} IS NULL, hash({', '.join(ties)}), 0))"
+    in_slice = f"OVER (PARTITION BY {group}, _slice ORDER BY {', '.join([time, *ties])})"
     sliced = extend(
-        extend(events, _slice=f"unix_seconds({time}) DIV {slice_seconds:d}"),
-        previous=f"{previous} {in_slice}",
-        _is_last=f"lead(TRUE) {in_slice} IS NULL",
+        extend(events, _slice=slices), previous=f"{previous} {in_slice}", _is_last=f"lead(TRUE) {in_slice} IS NULL"
     )
-    marked = extend(sliced, _is_edge="previous IS NULL OR _is_last")
     # Inner events already know their predecessor and stay in their slice's partition.
-    across_slices = (
-        f"OVER (PARTITION BY {group}, _is_edge, IF(_is_edge, NULL, _slice) ORDER BY _slice, previous IS NOT NULL)"
-    )
-    linked = extend(marked, previous=f"coalesce(previous, {previous} {across_slices})")
-    return linked.drop("_slice", "_is_last", "_is_edge")
+    is_edge = f"{time} IS NOT NULL AND (previous IS NULL OR _is_last)"
+    across_slices = f"OVER (PARTITION BY {group}, IF({is_edge}, NULL, _slice) ORDER BY _slice, previous IS NOT NULL)"
+    linked = extend(sliced, previous=f"IF({time} IS NULL, NULL, coalesce(previous, {previous} {across_slices}))")
+    return linked.drop("_slice", "_is_last")

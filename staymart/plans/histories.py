@@ -68,9 +68,11 @@ def replay_pricing(warehouse: Warehouse, calendar_per_load: DataFrame) -> DataFr
     return extend_history(warehouse, "pricing", observed, _price_versioning(observed))
 
 
-def price_versions(calendar_per_load: DataFrame) -> DataFrame:
-    """What ``replay_pricing`` would make of an empty history, without storing it."""
+def price_versions(calendar_per_load: DataFrame, *columns: str) -> DataFrame:
+    """What ``replay_pricing`` would make of an empty history, unstored; with ``columns``, the history of just those."""
     observed = _observed_prices(calendar_per_load)
+    if columns:
+        observed = observed.select("property_calendar_id", *columns, "valid_from")
     return changed_versions(observed, _price_versioning(observed))
 
 

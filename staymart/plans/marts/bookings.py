@@ -67,14 +67,14 @@ def fct_bookings(leads: DataFrame, orders: DataFrame, properties: DataFrame, age
     )
     return project(
         bookings,
-        *["lead_id", "property_id", "agency_id", "order_id", "external_booking_id", "thread_id"],
-        *["assignee_id", "assignee_type", *PROPERTY_COLUMNS, *AGENCY_COLUMNS],
-        *["lead_type", "lead_current_status", "lead_source", "lead_extra_notes"],
-        *["guest_id", *CONTACT_COLUMNS, "total_guests_count"],
-        *["check_in_date", "check_out_date", "total_nights", "lead_time_days"],
-        *["gross_revenue", *ORDER_AMOUNTS, "average_daily_rate_per_stay", "channel_commission_paid"],
-        *["booked_at_utc", "lead_created_at_utc", "lead_last_updated_at_utc"],
-        *["order_created_at_utc", "order_updated_at_utc"],
+        "lead_id", "property_id", "agency_id", "order_id", "external_booking_id", "thread_id",
+        "assignee_id", "assignee_type", *PROPERTY_COLUMNS, *AGENCY_COLUMNS,
+        "lead_type", "lead_current_status", "lead_source", "lead_extra_notes",
+        "guest_id", *CONTACT_COLUMNS, "total_guests_count",
+        "check_in_date", "check_out_date", "total_nights", "lead_time_days",
+        "gross_revenue", *ORDER_AMOUNTS, "average_daily_rate_per_stay", "channel_commission_paid",
+        "booked_at_utc", "lead_created_at_utc", "lead_last_updated_at_utc",
+        "order_created_at_utc", "order_updated_at_utc",
     )
 
 

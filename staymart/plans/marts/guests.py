@@ -23,7 +23,7 @@ def with_phone_country(rows: DataFrame, calling_codes: DataFrame, phone: str = "
     countries = first_per_key(codes, ["_prefix"], "country_name NULLS LAST, expected_regex NULLS LAST")
 
     lengths, broken_patterns = set(), set()
-    for length, pattern in countries.selectExpr("length(_prefix)", "expected_regex").distinct().collect():
+    for length, pattern in countries.selectExpr("length(_prefix)", "expected_regex").distinct().toLocalIterator():
         lengths.add(length)
         if pattern is not None and not _compiles(rows.sparkSession, pattern):
             broken_patterns.add(pattern)

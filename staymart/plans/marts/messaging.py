@@ -26,10 +26,10 @@ def _timed_messages(messages: DataFrame) -> DataFrame:
 def staff_response_times(messages: DataFrame) -> DataFrame:
     """Whole minutes from a guest's message to the staff message right after it.
 
-    When a guest writes several times in a row, the clock starts at the last of them.
+    When a guest writes several times in a row, the clock starts at the last of them. A message
+    without a time neither answers nor is answered.
     """
-    # Messages without a time sort first and can neither answer nor be answered.
-    answers = _timed_messages(messages.where("created_at_utc IS NOT NULL")).where("response_time_minutes IS NOT NULL")
+    answers = _timed_messages(messages).where("response_time_minutes IS NOT NULL")
     return project(
         answers,
         "thread_id",
@@ -42,7 +42,7 @@ def staff_response_times(messages: DataFrame) -> DataFrame:
     )
 
 
-def dim_threads(threads: DataFrame, messages: DataFrame) -> DataFrame:
+def dim_threads(spans: DataFrame, messages: DataFrame) -> DataFrame:
     """Each thread and lead with figures for the whole thread: size, last sender and mean response time."""
     activity = aggregate(
         _timed_messages(messages),
@@ -53,4 +53,4 @@ def dim_threads(threads: DataFrame, messages: DataFrame) -> DataFrame:
         avg_staff_response_time_minutes=rounded_mean("response_time_minutes", 2),
         total_staff_responses="count(response_time_minutes)",
     )
-    return lookup(threads.drop("extracted_email"), activity, ["thread_id"])
+    return lookup(spans, activity, ["thread_id"])

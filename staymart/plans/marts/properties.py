@@ -77,25 +77,25 @@ def dim_properties(listings: DataFrame, owned: DataFrame, airbnb_data: DataFrame
         .join(owner, "property_id", "left")
     )
     return joined.selectExpr(
-        *["property_id", "agency_id", "internal_property_name", "public_property_name", "property_type"],
+        "property_id", "agency_id", "internal_property_name", "public_property_name", "property_type",
         "is_active AS is_active_on_platform",
         "coalesce(is_active_for_airbnb, FALSE) AS is_active_on_airbnb",
         "booking_dot_com_status",
         *hotel.columns[1:],
-        *["street_address AS address", "address_line_2", "city", "state AS governerate"],
-        *["country_code", "zip_code", "longitude", "latitude"],
+        "street_address AS address", "address_line_2", "city", "state AS governerate",
+        "country_code", "zip_code", "longitude", "latitude",
         "average_review_score AS airbnb_average_review_score",
         "total_reviews_count AS airbnb_total_reviews_count",
         "owner_id",
         f"{full_name('first_name', 'last_name')} AS owner_name",
-        *["owner_email", "owner_phone_number", "is_active_owner"],
+        "owner_email", "owner_phone_number", "is_active_owner",
         f"{percent_label('owner_commission_rate')} AS agency_commission_rate",
-        *["bedrooms_count", "beds_count", "bathrooms_count", "base_guests", "number_of_floors", "size_sqm"],
+        "bedrooms_count", "beds_count", "bathrooms_count", "base_guests", "number_of_floors", "size_sqm",
         "pricing_daily_rate AS base_daily_rate",
         "pricing_currency AS currency",
         "pricing_cleaning_fee AS cleaning_fee",
         "pricing_extra_guest_fee AS extra_guest_fee",
-        *["airbnb_booking_strategy", "booking_dot_com_booking_strategy", "allow_booking_request_out_of_lead_time"],
+        "airbnb_booking_strategy", "booking_dot_com_booking_strategy", "allow_booking_request_out_of_lead_time",
     )
 
 

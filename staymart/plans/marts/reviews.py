@@ -17,11 +17,11 @@ def dim_airbnb_reviews(reviews: DataFrame) -> DataFrame:
     """Guest reviews with date attributes and quality flags. An unrated review is neither perfect nor negative."""
     calendar = calendar_attributes("review_date")
     return reviews.selectExpr(
-        *["review_id", "property_id", "lead_id", "review_date"],
+        "review_id", "property_id", "lead_id", "review_date",
         f"{calendar['year']} AS review_year",
         f"{calendar['month']} AS review_month",
         "date_format(review_date, 'MMMM yyyy') AS review_month_year",
-        *["author_name", "review_content", "private_feedback"],
+        "author_name", "review_content", "private_feedback",
         "review_comments AS sub_category_comments",
         "overall_rating",
         *RATING_CATEGORIES,

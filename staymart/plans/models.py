@@ -77,6 +77,10 @@ class Models:
     def stg_messages(self) -> DataFrame:
         return messages.stg_messages(self.raw.deliveries("raw_messages"))
 
+    @cached_property
+    def thread_spans(self) -> DataFrame:
+        return messages.thread_spans(self.raw.deliveries("raw_messages"))
+
     @cached_property
     def stg_threads(self) -> DataFrame:
         return messages.stg_threads(self.raw.deliveries("raw_messages"))
@@ -87,7 +91,7 @@ class Models:
 
     @cached_property
     def dim_threads(self) -> DataFrame:
-        return messaging.dim_threads(self.stg_threads, self.dim_messages)
+        return messaging.dim_threads(self.thread_spans, self.dim_messages)
 
     @cached_property
     def staff_response_times(self) -> DataFrame:

@@ -63,6 +63,6 @@ def overlapping_bookings(stay_dates: DataFrame) -> DataFrame:
     counted = with_overlaps(stay_dates, "property_id", "check_in_date", "check_out_date")
     return project(
         counted.where("overlap_count > 0"),
-        *["lead_id", "property_id", "check_in_date", "check_out_date", "overlap_count"],
+        "lead_id", "property_id", "check_in_date", "check_out_date", "overlap_count",
         first_conflict_date="first_shared_day",
     )

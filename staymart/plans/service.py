@@ -28,7 +28,7 @@ def staff_response_scorecard(responses: DataFrame, leads: DataFrame, employees:
     credited = materialize(
         project(
             lookup(responses, assigned, ["lead_id"]),
-            *["employee_id", "full_name", "thread_id", "response_time_minutes"],
+            "employee_id", "full_name", "thread_id", "response_time_minutes",
             month_start=month_start("responded_at"),
         )
     )

@@ -6,7 +6,7 @@ from staymart.functions.contacts import clean_email, clean_name, clean_phone, gu
 from staymart.functions.json import Json, parse_json
 from staymart.functions.sql import recode
 from staymart.functions.times import read_date, read_instant
-from staymart.operators.frames import extend, project
+from staymart.operators.frames import extend, move_to_front, project
 from staymart.operators.ranking import first_per_key
 
 # Leads that reach the platform through its API come from the agency's own website.
@@ -69,6 +69,5 @@ def identified_leads(leads: DataFrame, threads: DataFrame) -> DataFrame:
 
 def stg_leads(identified: DataFrame) -> DataFrame:
     """The published columns of ``identified_leads``."""
-    ids = ["lead_id", "property_id", "guest_id"]
-    details = identified.drop(*ids, "promo_code", "gave_email", "thread_id", "thread_email")
-    return identified.selectExpr(*ids, *details.columns)
+    published = identified.drop("promo_code", "gave_email", "thread_id", "thread_email")
+    return move_to_front(published, "lead_id", "property_id", "guest_id")

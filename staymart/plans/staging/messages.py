@@ -6,7 +6,7 @@ from staymart.functions.contacts import first_email_in
 from staymart.functions.json import Json, parse_json
 from staymart.functions.text import surrogate_key
 from staymart.functions.times import read_instant
-from staymart.operators.frames import aggregate, project
+from staymart.operators.frames import aggregate, move_to_front, project
 from staymart.operators.joins import lookup
 from staymart.operators.ranking import first_per_key
 
@@ -61,8 +61,8 @@ def latest_thread_email(deliveries: DataFrame) -> DataFrame:
     return aggregate(addresses, ["thread_id"], extracted_email=newest).where("extracted_email IS NOT NULL")
 
 
-def stg_threads(deliveries: DataFrame) -> DataFrame:
-    """One row per thread and lead, with its time span, its size and the thread's newest email address."""
+def thread_spans(deliveries: DataFrame) -> DataFrame:
+    """One row per thread and lead, with its time span and size. No message content is read."""
     messages = project(
         deliveries.where("thread_uid IS NOT NULL AND lead_uid IS NOT NULL"),
         "uid",
@@ -77,12 +77,10 @@ def stg_threads(deliveries: DataFrame) -> DataFrame:
         last_updated_at_utc="max(sent_at)",
         message_count="count(DISTINCT uid)",
     )
-    return lookup(spans, latest_thread_email(deliveries), ["thread_id"]).selectExpr(
-        f"{surrogate_key('thread_id', 'lead_id')} AS thread_sk",
-        "thread_id",
-        "lead_id",
-        "extracted_email",
-        "created_at_utc",
-        "last_updated_at_utc",
-        "message_count",
-    )
+    return spans.selectExpr(f"{surrogate_key('thread_id', 'lead_id')} AS thread_sk", "*")
+
+
+def stg_threads(deliveries: DataFrame) -> DataFrame:
+    """``thread_spans`` with the newest email address of the whole thread."""
+    threads = lookup(thread_spans(deliveries), latest_thread_email(deliveries), ["thread_id"])
+    return move_to_front(threads, "thread_sk", "thread_id", "lead_id", "extracted_email")

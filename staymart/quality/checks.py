@@ -88,7 +88,7 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     failures = "coalesce(failures_by_test[test], 0)"
     return project(
         declared.join(tallies, "probe", "left"),
-        *["model", "column_name", "test"],
+        "model", "column_name", "test",
         failures=failures,
         status=f"IF({failures} = 0, 'pass', 'fail')",
     )

@@ -27,8 +27,8 @@ SCHEDULES = (
         26,
         50,
         (
-            *("raw_properties", "raw_property_calendar", "raw_property_reviews", "descriptions", "channel_links"),
-            *("ownership", "rules", "amenities", "channel_settings", "channel_status", "scores", "owners"),
+            "raw_properties", "raw_property_calendar", "raw_property_reviews", "descriptions", "channel_links",
+            "ownership", "rules", "amenities", "channel_settings", "channel_status", "scores", "owners",
         ),
     ),
     Schedule("twice_monthly", 15 * 24, 20 * 24, ("agencies", "employees", "promo_codes")),
@@ -37,19 +37,20 @@ SCHEDULES = (
 
 def source_freshness(raw: RawTables, as_of: datetime, schedules: tuple[Schedule, ...] = SCHEDULES) -> DataFrame:
     """Grade each scheduled source pass, warn or error by the age of its newest load. No load is an error."""
-    deliveries = union_all(
-        project(raw.table(table), "loaded_at", source_name="feed" if "feed" in columns else literal(table))
-        for table, columns in RAW_COLUMNS.items()
+    limits = [
+        {"source_name": name, "raw_table": SOURCES[name].table, **schedule._asdict()}
+        for schedule in schedules
+        for name in schedule.sources
+    ]
+    scheduled = constant_table(
+        raw.spark, "source_name STRING, raw_table STRING, name STRING, warn_hours INT, error_hours INT", limits
     )
-    limits = constant_table(
-        raw.spark,
-        "name STRING, warn_hours INT, error_hours INT, sources ARRAY<STRING>",
-        (schedule._asdict() for schedule in schedules),
-    ).selectExpr("*", "explode(sources) AS source_name")
-    newest = aggregate(deliveries, ["source_name"], last_loaded_at="max(loaded_at)")
+    deliveries = union_all(project(raw.table(table), "*", raw_table=literal(table)) for table in RAW_COLUMNS)
+    named = project(deliveries, "raw_table", "loaded_at", source_name="coalesce(feed, raw_table)")
+    newest = aggregate(named, ["raw_table", "source_name"], last_loaded_at="max(loaded_at)")
     age = f"(unix_micros({literal(as_of)}) - unix_micros(last_loaded_at)) / 3600000000"
     return project(
-        limits.join(newest, "source_name", "left"),
+        scheduled.join(newest, ["raw_table", "source_name"], "left"),
         "source_name",
         schedule="name",
         last_loaded_at="last_loaded_at",

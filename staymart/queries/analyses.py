@@ -39,7 +39,8 @@ def price_at_booking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each booking's rent against the calendar prices in force at the moment it was booked."""
     models = models_of(spark, data_dir)
     rented = occupancy.rented_stays(models.typed_leads, models.stg_orders)
-    return finance.price_at_booking(rented, price_versions(models.raw.per_load("raw_property_calendar")))
+    prices = price_versions(models.raw.per_load("raw_property_calendar"), "price_amount")
+    return finance.price_at_booking(rented, prices)
 
 
 def lead_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

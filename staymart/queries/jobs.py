@@ -31,8 +31,8 @@ def daily_properties_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "warehouse")
     warehouse = run_daily(spark, data_dir, folder, data_dir, backfill=BACKFILL, run_at=RUN_AT).warehouse
     overview = warehouse.read("marts.dim_properties").select(
-        *["property_id", "public_property_name", "owner_id", "booking_dot_com_status", "base_daily_rate"],
-        *["airbnb_average_review_score", "airbnb_total_reviews_count"],
+        "property_id", "public_property_name", "owner_id", "booking_dot_com_status", "base_daily_rate",
+        "airbnb_average_review_score", "airbnb_total_reviews_count",
     )
     for figures in (
         warehouse.read("marts.dim_property_amenities").select("property_id", "has_wifi"),

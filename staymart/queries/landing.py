@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart.functions.sql import one_of
-from staymart.ingest import cursors, discovery, messages, triage
+from staymart.ingest import cursors, discovery, messages, triage, usage
 from staymart.ingest.bookings import BOOKINGS, load_deltas, take_bookings
 from staymart.ingest.merged import MergedTables
 from staymart.ingest.properties import due_requests, save_sync_dates
@@ -27,6 +27,11 @@ def response_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage.response_triage(read_table(spark, data_dir, "api_pages"))
 
 
+def api_call_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls, retries and failures of each load by endpoint, against the API's hourly quota."""
+    return usage.api_call_usage(read_table(spark, data_dir, "api_pages"))
+
+
 def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per usable record of the landed pages, with its place, its uid and its JSON text."""
     parsed = parse_records(_landed(spark, data_dir).records)

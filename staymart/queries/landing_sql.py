@@ -46,6 +46,18 @@ FROM (SELECT {_SAME_REQUEST},
             FROM ({JUDGED_PAGES}) GROUP BY {_SAME_REQUEST}))
 """
 
+API_CALL_USAGE = f"""
+WITH attempts AS (SELECT DISTINCT * FROM {table("api_pages")})
+SELECT *, calls_in_last_hour / 10000 AS quota_used
+FROM (SELECT *, (SELECT count(*) FROM attempts a
+                 WHERE a.loaded_at <= this.loaded_at AND a.loaded_at > this.loaded_at - INTERVAL 1 HOUR)
+                    AS calls_in_last_hour
+      FROM (SELECT loaded_at, endpoint, count(*) AS calls, count(*) FILTER (attempt > 1) AS retries,
+                   count(*) - count(status) AS timeouts, count(*) FILTER (status = 429) AS rate_limited,
+                   count(*) FILTER (status <> 200 AND status <> 429) AS other_errors
+            FROM attempts GROUP BY loaded_at, endpoint) this)
+"""
+
 PAGE_RECORDS = f"""
 SELECT page_id, (place - 1)::INT AS position, p.loaded_at, p.endpoint, p.parent_uid, page_no,
        {text("item", "uid")} AS record_uid, item::VARCHAR AS record

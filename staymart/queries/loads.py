@@ -11,7 +11,7 @@ from staymart.ingest.merged import MergedTables
 from staymart.ingest.messages import LATER_MESSAGES, messages_loader
 from staymart.ingest.properties import PROPERTIES, REVIEWS, calendar_loader
 from staymart.ingest.sync import Backfill
-from staymart.operators.frames import extend, project, union_all
+from staymart.operators.frames import extend, move_to_front, project, union_all
 from staymart.plans.staging.messages import CONTENT, CREATED_AT
 from staymart.queries.defaults import BACKFILL, scratch_warehouse
 from staymart.sources.schemas import SOURCES
@@ -53,7 +53,7 @@ def bookings_load(spark: SparkSession, data_dir: str) -> DataFrame:
     transactions = extend(tables.current("raw_transactions"), table_name="'raw_transactions'", parent_uid="order_uid")
     return project(
         union_all([leads, orders, transactions]),
-        *["table_name", "uid", "parent_uid", "loaded_at", "status"],
+        "table_name", "uid", "parent_uid", "loaded_at", "status",
         amount=as_decimal("amount"),
         assignee_uid="assignee_uid",
     )
@@ -85,7 +85,7 @@ def calendar_load(spark: SparkSession, data_dir: str, backfill: Backfill | None
     """Merge the calendar entries of the properties that were due. One row per property and day."""
     calendar = _loaded(spark, data_dir, calendar_loader(backfill)).current("raw_property_calendar")
     typed = extend(calendar, pricing__value=as_decimal("pricing__value"))
-    return typed.selectExpr("property_uid", "date", "* EXCEPT (row_id, property_uid, date)")
+    return move_to_front(typed.drop("row_id"), "property_uid", "date")
 
 
 def reviews_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def _labelled(tables: MergedTables, feed: str) -> DataFrame:
 def _message_outline(tables: MergedTables) -> DataFrame:
     return project(
         parse_json(tables.current("raw_messages"), "content"),
-        *["uid", "thread_uid", "lead_uid", "loaded_at", "status", "sender_type"],
+        "uid", "thread_uid", "lead_uid", "loaded_at", "status", "sender_type",
         created_at_utc=CREATED_AT,
         message_text=CONTENT.text("text"),
     )

@@ -14,8 +14,8 @@ from staymart.sources.raw import RawTables
 
 # The sources whose ``property_uid`` must lead to a property.
 PROPERTY_CHILDREN = (
-    *("raw_property_calendar", "raw_property_reviews", "ownership", "amenities", "channel_links"),
-    *("descriptions", "rules", "channel_status", "channel_settings", "scores"),
+    "raw_property_calendar", "raw_property_reviews", "ownership", "amenities", "channel_links",
+    "descriptions", "rules", "channel_status", "channel_settings", "scores",
 )
 
 
@@ -48,7 +48,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
         stg_properties=missing_values(
             models.stg_properties, "property_id", "agency_id", "internal_property_name", "property_type"
         ),
-        stg_threads=missing_values(models.stg_threads, "thread_sk", "created_at_utc", "last_updated_at_utc"),
+        stg_threads=missing_values(models.thread_spans, "thread_sk", "created_at_utc", "last_updated_at_utc"),
         dim_messages=missing_values(models.dim_messages, "message_sk", "thread_id", "lead_id", "created_at_utc"),
         fct_pricing=missing_values(models.fct_pricing, "property_calendar_id", "calendar_date"),
     )

@@ -15,6 +15,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A JSON object that repeats a key is still well formed.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # The JVM's own Unicode case mapping is all that is needed. ICU's takes many seconds to load on each executor.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Unlike the default INT96, this encoding has statistics, so filters on load time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams that accept any lateness never expire their state, so it has to live on disk.

@@ -26,6 +26,10 @@ class SharedPath:
         """Bytes held in the file, or anywhere under the folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths under this folder that a glob pattern matches."""
+        return [status.getPath().toString() for status in self._files.globStatus(self._path.suffix(f"/{pattern}")) or ()]
+
     def qualified(self) -> str:
         """The absolute path, with the scheme of its file system."""
         return self._files.makeQualified(self._path).toString()

@@ -13,19 +13,29 @@ from staymart.sources.schemas import SCHEMAS, SOURCES
 
 NEWEST_DELIVERY = "loaded_at DESC, row_id DESC"
 
+# Fetchers often land JSON lines. A line that is not a row of its table is a fault and not dirty data.
+FILE_FORMATS = ("parquet", "json")
+READ_OPTIONS = {"mode": "FAILFAST"}
 
-def read_table(spark: SparkSession, folder: str | None, table: str, file_format: str = "parquet") -> DataFrame:
-    """Read ``<folder>/<table>.<file_format>``, a file or a folder of files, with its declared schema.
 
-    A table that nothing was loaded into yet is empty. A folder that does not exist is an error.
+def locate_table(spark: SparkSession, folder: str, table: str) -> tuple[str, str] | None:
+    """The path and format of ``<folder>/<table>.<format>``, which is a file or a folder of files.
+
+    None if nothing was loaded into the table yet. A folder that does not exist is an error.
     """
+    for file_format in FILE_FORMATS:
+        if SharedPath(spark, path := f"{folder}/{table}.{file_format}").exists():
+            return path, file_format
+    if not SharedPath(spark, folder).exists():
+        raise FileNotFoundError(folder)
+    return None
+
+
+def read_table(spark: SparkSession, folder: str | None, table: str) -> DataFrame:
+    """Read a table with its declared schema. A missing table, or one of no folder, is empty."""
     configure(spark)
-    if folder is not None:
-        path = f"{folder}/{table}.{file_format}"
-        if SharedPath(spark, path).exists():
-            return spark.read.schema(SCHEMAS[table]).format(file_format).load(path)
-        if not SharedPath(spark, folder).exists():
-            raise FileNotFoundError(folder)
+    if folder is not None and (located := locate_table(spark, folder, table)):
+        return spark.read.load(*located, SCHEMAS[table], **READ_OPTIONS)
     return empty_table(spark, SCHEMAS[table])
 
 

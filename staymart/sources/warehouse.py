@@ -122,6 +122,15 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE {qualified}")
         self.spark.sql(f"CREATE TABLE {qualified} ({table.schema}) USING parquet LOCATION {location}")
 
+    def superseded_folders(self) -> list[str]:
+        """The table folders that this handle's commit does not name, for a retention job to expire by age.
+
+        Young ones may still be read by a running query, or belong to a run that has yet to commit.
+        """
+        live = {folder for table in self._committed.values() for folder in (table.folder, table.patch_folder)}
+        written = SharedPath(self.spark, self.root).matches("*/*/" + "[0-9]" * 8 + "-*")
+        return [path for path in written if path.removeprefix(f"{self.root}/") not in live]
+
     def _scan(self, folder: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
 

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from staymart.functions.json import parse_json_for_filters
 from staymart.functions.sql import literal, one_of
 from staymart.functions.text import surrogate_key
-from staymart.ingest.records import LAST_DELIVERED, RECORD, as_raw, identified, parse_records, split_pages
-from staymart.ingest.triage import BODY
+from staymart.ingest.pages import split_pages
+from staymart.ingest.records import LAST_DELIVERED, RECORD, as_raw, identified, parse_records
+from staymart.ingest.triage import at_records_path
 from staymart.operators.frames import aggregate, project, union_all
 from staymart.plans.histories import price_versions
 from staymart.plans.marts.bookings import fct_order_transactions
@@ -27,9 +28,10 @@ STREAMED_ENDPOINTS = {
 
 
 def _served_records(pages: DataFrame) -> DataFrame:
-    """A stream cannot wait for a load's fate, so every page that was served whole counts."""
+    """A stream cannot wait for a load's fate, so every page that was served with its whole list counts."""
     served = pages.where(f"status = 200 AND {one_of('endpoint', STREAMED_ENDPOINTS)}")
-    whole = parse_json_for_filters(served, "body").where(BODY.is_object()).select(*pages.columns)
+    has_list = f"{at_records_path(STREAMED_ENDPOINTS).items()} IS NOT NULL"
+    whole = parse_json_for_filters(served, "body").where(has_list).select(*pages.columns)
     return split_pages(whole, list(STREAMED_ENDPOINTS))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staymart.session import configure
 from staymart.sources.files import SharedPath
-from staymart.sources.raw import read_table
+from staymart.sources.raw import READ_OPTIONS, locate_table, read_table
 from staymart.sources.schemas import SCHEMAS
 from staymart.sources.warehouse import Warehouse
 
@@ -19,6 +19,18 @@ DEFAULT_READ_OPTIONS = {"maxBytesPerTrigger": str(64 * 2**30)}
 _KEEP_OLD_FILES = {"maxFileAge": "36500d"}
 
 
+def stream_table(spark: SparkSession, folder: str, table: str, options: Mapping[str, str]) -> DataFrame:
+    """Follow the files of a table with its declared schema. Its folder must exist, but may be empty."""
+    located = locate_table(configure(spark), folder, table)
+    if located is None:
+        raise FileNotFoundError(f"{folder} has no table {table} to follow.")
+    path, file_format = located
+    if not SharedPath(spark, path).is_folder():
+        # The file source follows folders and patterns, so a single file is named by a pattern.
+        path = f"{folder}/{{{table}.{file_format}}}"
+    return spark.readStream.load(path, file_format, SCHEMAS[table], **READ_OPTIONS | _KEEP_OLD_FILES | dict(options))
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """Follow the files of ``table``, ``prepare`` the stream, and ``apply`` each batch to the warehouse.
@@ -54,13 +66,8 @@ class StreamJob:
             finally:
                 batch.unpersist()
 
-        path = f"{landing_dir}/{self.table}.parquet"
-        if not SharedPath(spark, path).is_folder():
-            # The file source follows folders and patterns, so a single file is named by a pattern.
-            path = f"{landing_dir}/{{{self.table}.parquet}}"
-        reader = configure(spark).readStream.schema(SCHEMAS[self.table]).options(**_KEEP_OLD_FILES, **read_options)
         return (
-            self.prepare(reader.parquet(path))
+            self.prepare(stream_table(spark, landing_dir, self.table, read_options))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{warehouse_dir}/checkpoints/{self.name}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))

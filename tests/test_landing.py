@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from staymart.ingest.sync import Backfill
-from staymart.queries import landing
+from staymart.queries import landing, streams
 from tests.support import at, bag, delivery, dicts, page, tuples, write_tables
 
 LOAD, LATER_LOAD = "2026-02-02", "2026-02-03"
@@ -73,6 +73,27 @@ def test_records_are_the_objects_at_the_path_with_their_values_intact(spark, tmp
     ]
 
 
+@pytest.mark.parametrize("note", ["plain", '[opens a bracket] \\" 1.0'])
+def test_a_fraction_stays_a_fraction_however_its_page_is_split(spark, tmp_path, note):
+    body = {"orders": [{"note": note, "count": -10, "total": 10.0, "rate": 1e-30}]}
+    folder = write_tables(tmp_path, api_pages=[page(LOAD, "orders", body, "a")])
+    (record,) = (json.loads(row["record"]) for row in dicts(landing.page_records(spark, folder)))
+    assert [record] == body["orders"] and isinstance(record["total"], float) and isinstance(record["count"], int)
+
+
+def test_pages_may_land_as_json_lines(spark, tmp_path):
+    line = page(LOAD, "orders", json.dumps(ONE_ORDER), "a") | {"loaded_at": f"{LOAD}T00:00:00Z"}
+    (tmp_path / "api_pages.json").write_text(json.dumps(line))
+    assert tuples(landing.page_records(spark, str(tmp_path)), "loaded_at", "record_uid") == bag((at(LOAD), "o"))
+    assert tuples(streams.stream_landed_pages(spark, str(tmp_path)), "loaded_at", "uid") == bag((at(LOAD), "o"))
+
+
+def test_the_quota_hour_reaches_back_over_midnight(spark, tmp_path):
+    pages = [page(time, "leads") for time in ("2026-02-01 23:10", "2026-02-01 23:30", "2026-02-02 00:10")]
+    usage = dicts(landing.api_call_usage(spark, write_tables(tmp_path, api_pages=pages + pages)), "loaded_at")
+    assert [(load["calls"], load["calls_in_last_hour"]) for load in usage] == [(1, 1), (1, 2), (1, 2)]
+
+
 def test_leads_pass_at_the_cursor_and_threads_only_after_it(spark, tmp_path):
     def leads(*days):
         return {"leads": [{"metadata": {"updatedUtcDateTime": day}} for day in days]}

@@ -82,10 +82,10 @@ def test_with_previous_equals_lag_for_any_slice(table, chance, slice_seconds):
     start = at("1969-12-31 23:55")
     times = [None, *(start + timedelta(seconds=chance.randrange(900)) for _ in range(60))]
     events = [(chance.choice("hhhhhhab"), chance.choice(times), number) for number in range(300)]
-    expected = {}
+    expected = {number: None for _, _, number in events}
     for group in "hab":
-        ordered = sorted((time is not None, time or start, number) for name, time, number in events if name == group)
-        expected |= {later: earlier for earlier, later in pairwise([None, *(event[2] for event in ordered)])}
+        ordered = sorted((time, number) for name, time, number in events if name == group and time is not None)
+        expected |= {later: earlier for (_, earlier), (_, later) in pairwise(ordered)}
     linked = with_previous(table("g STRING, t TIMESTAMP, id INT", events), "g", "t", ["id"], ["id"], slice_seconds)
     assert {row["id"]: row["previous"] and row["previous"]["id"] for row in dicts(linked)} == expected
 

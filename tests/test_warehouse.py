@@ -47,6 +47,14 @@ def test_the_newest_commit_is_found_and_old_frames_keep_their_version(spark, war
     assert [version.count() for version in versions] == [1, 2, 3, 4, 5, 6]
 
 
+def test_superseded_folders_are_listed_and_left_alone(spark, warehouse):
+    with warehouse.transaction():
+        old = warehouse.replace("raw.a", numbered(spark, 0, 1))
+        warehouse.replace("raw.a", numbered(spark, 0, 2))
+    (folder,) = warehouse.superseded_folders()
+    assert spark.read.parquet(folder).inputFiles() == old.inputFiles()
+
+
 def test_overlapping_runs_may_write_different_tables_but_not_the_same(spark, warehouse):
     first, second, third = warehouse, reopened(warehouse), reopened(warehouse)
     with first.transaction():
