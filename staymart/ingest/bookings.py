@@ -79,7 +79,10 @@ def load_deltas(taken: TakenBookings, stored: RawTables) -> DataFrame:
     loads = taken.rows["raw_leads"].select("loaded_at").distinct()
     every_table = loads.selectExpr("loaded_at", f"explode({array_of(taken.rows)}) AS table_name", "0L AS processed")
     per_load = aggregate(
-        union_all([per_uid, every_table]), ["table_name", "loaded_at"], processed="sum(processed)", new="count_if(is_new)"
+        union_all([per_uid, every_table]),
+        ["table_name", "loaded_at"],
+        processed="sum(processed)",
+        new="count_if(is_new)",
     )
     size = "sum(new) OVER (PARTITION BY table_name ORDER BY loaded_at)"
     return project(

@@ -20,7 +20,8 @@ from staymart.sources.scratch import materialize
 CURSOR_KEY = "cursor"
 INITIAL_CURSOR = datetime(2020, 1, 1, tzinfo=UTC)
 
-LEAD_PARTICIPANTS = f"filter({RECORD.items('participants')}, party -> {Json('party').any_text('participantType')} = 'LEAD')"
+_IS_LEAD = f"{Json('party').any_text('participantType')} = 'LEAD'"
+LEAD_PARTICIPANTS = f"filter({RECORD.items('participants')}, party -> {_IS_LEAD})"
 
 
 class CursorRule(NamedTuple):

@@ -47,7 +47,9 @@ def load_properties(landed: Landed, tables: MergedTables) -> None:
     )
 
 
-def due_requests(landed: Landed, tables: MergedTables, feeds: Sequence[str], backfill: Backfill | None = None) -> DataFrame:
+def due_requests(
+    landed: Landed, tables: MergedTables, feeds: Sequence[str], backfill: Backfill | None = None
+) -> DataFrame:
     """The ``accepted_requests`` of some feeds, against the properties and sync dates in the warehouse."""
     inserted = project(tables.state(INSERTED_PROPERTIES), uid="state_key", known_since="cursor_at")
     known = tables.current("raw_properties").select("uid").join(inserted, "uid", "left")

@@ -31,7 +31,9 @@ class StopsAfterLeads(MergedTables):
         raise Stopped
 
 
-def recovery_drill(spark: SparkSession, landing_dir: str, warehouse_dir: str, initial_dir: str | None = None) -> DataFrame:
+def recovery_drill(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str, initial_dir: str | None = None
+) -> DataFrame:
     """Apply the booking loads one by one, stop inside the last that is not aborted, and resume from the files.
 
     Returns the ledger of the loads of leads, which must be that of a run that was never stopped.

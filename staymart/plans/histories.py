@@ -46,7 +46,8 @@ def snapshot_bookings(warehouse: Warehouse, bookings: DataFrame) -> DataFrame:
         " THEN 'no update time' END",
     )
     set_aside = warehouse.replace(SET_ASIDE_LEADS, reasons.where("reason IS NOT NULL"))
-    observed = project(lookup(bookings, set_aside, ["lead_id"], "left_anti"), "*", valid_from="lead_last_updated_at_utc")
+    recorded = lookup(bookings, set_aside, ["lead_id"], "left_anti")
+    observed = project(recorded, "*", valid_from="lead_last_updated_at_utc")
     return extend_history(warehouse, "bookings", observed, Versioning(("lead_id",)))
 
 

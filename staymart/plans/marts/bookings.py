@@ -56,7 +56,8 @@ def fct_bookings(leads: DataFrame, orders: DataFrame, properties: DataFrame, age
 
     Where no clean email address is known, the one found in the thread is shown as it was written.
     """
-    labelled = lookup(lookup(leads, property_labels(properties), ["property_id"]), agency_labels(agencies), ["agency_id"])
+    housed = lookup(leads, property_labels(properties), ["property_id"])
+    labelled = lookup(housed, agency_labels(agencies), ["agency_id"])
     party = " + ".join(f"coalesce(guest_{age}_count, 0)" for age in ("adult", "children", "infant"))
     bookings = extend(
         priced_leads(labelled, orders),

@@ -61,7 +61,8 @@ def dim_guests(bookings: DataFrame, order_transactions: DataFrame, calling_codes
         "total_paid_per_stays": zero_if_null("sum(net_transaction_amount)"),
         "profile_created_at": "min(lead_created_at_utc)",
     }
-    return with_phone_country(aggregate(paid, identity, **history), calling_codes).select(*identity, *PHONE_COLUMNS, *history)
+    profiles = with_phone_country(aggregate(paid, identity, **history), calling_codes)
+    return profiles.select(*identity, *PHONE_COLUMNS, *history)
 
 
 def _compiles(spark: SparkSession, pattern: str) -> bool:

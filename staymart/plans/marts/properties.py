@@ -34,7 +34,8 @@ BANS = {"is_children_friendly": "CHILDREN_NOT_ALLOWED", "is_infant_friendly": "I
 
 def with_listing(properties: DataFrame, descriptions: DataFrame, statuses: DataFrame) -> DataFrame:
     """Add each property's public name and its status on the hotel channel."""
-    names = descriptions.where(f"desc_language = {literal(PUBLIC_LOCALE)}").select("property_id", "public_property_name")
+    public = descriptions.where(f"desc_language = {literal(PUBLIC_LOCALE)}")
+    names = public.select("property_id", "public_property_name")
     states = project(statuses, "booking_dot_com_status", property_id="property_uid")
     return properties.join(names, "property_id", "left").join(states, "property_id", "left")
 

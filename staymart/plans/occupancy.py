@@ -17,7 +17,8 @@ def stays(leads: DataFrame) -> DataFrame:
 def rented_stays(leads: DataFrame, orders: DataFrame) -> DataFrame:
     """``stays`` with the gross rent of all their orders, 0 if they have none."""
     rents = aggregate(orders, ["lead_id"], rent="sum(rent_gross_amount)")
-    return project(stays(leads).join(rents, "lead_id", "left"), "* EXCEPT (rent)", rent_gross_amount=zero_if_null("rent"))
+    rented = stays(leads).join(rents, "lead_id", "left")
+    return project(rented, "* EXCEPT (rent)", rent_gross_amount=zero_if_null("rent"))
 
 
 def property_monthly_performance(pricing: DataFrame, rented: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def listed_properties(properties: DataFrame) -> DataFrame:
 def recent_messages(messages: DataFrame, count: int = 100) -> DataFrame:
     """The newest of the current raw messages. Only the winners' content is parsed."""
     timed = project(
-        messages, message_id="uid", thread_id="thread_uid", lead_id="lead_uid", created_at_utc=CREATED_AT, content="content"
+        messages, "content", message_id="uid", thread_id="thread_uid", lead_id="lead_uid", created_at_utc=CREATED_AT
     )
     newest = top_rows(timed, "created_at_utc DESC, message_id, thread_id, lead_id", count)
     return project(parse_json(newest, "content"), *newest.drop("content").columns, message_text=CONTENT.text("text"))
@@ -77,7 +77,8 @@ def unread_threads(deliveries: DataFrame, threads: DataFrame) -> DataFrame:
 def promo_code_usage(promo_codes: DataFrame, leads: DataFrame, orders: DataFrame, count: int = 20) -> DataFrame:
     """The promo codes on most orders. A code that a guest mistyped is no use."""
     with_promo = matching(leads.select("lead_id", "promo_code"), promo_codes, ["promo_code"])
-    uses = aggregate(lookup(orders.select("lead_id"), with_promo, ["lead_id"], "inner"), ["promo_code"], uses="count(*)")
+    discounted = lookup(orders.select("lead_id"), with_promo, ["lead_id"], "inner")
+    uses = aggregate(discounted, ["promo_code"], uses="count(*)")
     return top_rows(uses, "uses DESC, promo_code", count)
 
 

@@ -64,7 +64,8 @@ def identified_leads(leads: DataFrame, threads: DataFrame) -> DataFrame:
     latest = first_per_key(threads, ["lead_id"], "last_updated_at_utc DESC, thread_id DESC")
     threaded = leads.join(project(latest, "lead_id", "thread_id", thread_email="extracted_email"), "lead_id", "left")
     recovered = extend(threaded, guest_email=f"IF(gave_email, guest_email, {clean_email('thread_email')})")
-    return extend(recovered, guest_id=guest_key("guest_email", "guest_phone_number", "guest_first_name", "guest_last_name"))
+    guest_id = guest_key("guest_email", "guest_phone_number", "guest_first_name", "guest_last_name")
+    return extend(recovered, guest_id=guest_id)
 
 
 def stg_leads(identified: DataFrame) -> DataFrame:

@@ -52,14 +52,13 @@ def with_fees(orders: DataFrame, rules: Sequence[FeeRule] = FEE_RULES) -> DataFr
             array())""",
     )
     is_stale = "(slot > 0 AND fee.fee_name <=> get(by_name, slot - 1).fee_name)"
+    cleaning_line = _fee_line("-1", "string(NULL)", "'CLEANING'", "cleaning_fee")
+    other_line = _fee_line("fee.position", "fee.fee_name", fee_category("fee.fee_name", rules), "fee.amount")
+    other_lines = f"transform(filter(by_name, (fee, slot) -> NOT {is_stale}), fee -> {other_line})"
     return project(
         ranked,
         *orders.columns,
-        fee_lines=f"""concat(
-            array({_fee_line("-1", "string(NULL)", "'CLEANING'", "cleaning_fee")}),
-            transform(
-                filter(by_name, (fee, slot) -> NOT {is_stale}),
-                fee -> {_fee_line("fee.position", "fee.fee_name", fee_category("fee.fee_name", rules), "fee.amount")}))""",
+        fee_lines=f"concat(array({cleaning_line}), {other_lines})",
         stale_fees=f"filter(by_name, (fee, slot) -> {is_stale})",
     )
 

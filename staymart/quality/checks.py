@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from staymart.functions.sql import literal
 from staymart.operators.frames import aggregate, constant_table, project, union_all
+from staymart.plans.models import Models
 
 
 class ModelColumn(NamedTuple):
@@ -42,30 +43,28 @@ def foreign_key(model: str, column: str, parent: ModelColumn, nullable: bool = F
     return [Check(ModelColumn(model, column), "relationships", parent), *([] if nullable else required(model, column))]
 
 
-def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+class _Probe(NamedTuple):
+    """A column whose values are counted next to those of ``domain``; with no domain, only its nulls are."""
+
+    subject: ModelColumn
+    domain: ModelColumn | None
+
+    @classmethod
+    def of(cls, check: Check) -> "_Probe":
+        return cls(check.subject, None if check.test == "not_null" else check.parent or check.subject)
+
+
+def run_checks(models: Models, checks: Sequence[Check]) -> DataFrame:
     """One row per check with its number of failures and a pass or fail status.
 
     Failures are repeated values for ``unique``, null rows for ``not_null`` and orphaned rows for
-    ``relationships``. Each model is scanned once, whatever the number of checks on it: its tested
-    values are unpivoted and counted, and a child's values are compared with its parent's by
-    meeting them in the same small window partition.
+    ``relationships``. Each model is scanned once, whatever the number of checks on it.
     """
-    # A probe is a column and the column whose values it is grouped with; None where only nulls matter.
-    probe_of = {check: (check.subject, None if check.test == "not_null" else check.parent or check.subject) for check in checks}
-    parents = [(check.parent, check.parent) for check in checks if check.parent]
-    probes = list(dict.fromkeys([*probe_of.values(), *parents]))
-
-    entries = defaultdict(list)
-    for number, (subject, grouped_with) in enumerate(probes):
-        value = f"string({subject.column})" if grouped_with else f"IF({subject.column} IS NULL, '', NULL)"
-        domain = probes.index((grouped_with, grouped_with)) if grouped_with else number
-        entries[subject.model].append(f"{number}, {domain}, {value}")
-    values = union_all(
-        models[model].selectExpr(f"stack({len(stacked)}, {', '.join(stacked)}) AS (probe, domain, value)")
-        for model, stacked in entries.items()
-    )
+    parents = [_Probe(check.parent, check.parent) for check in checks if check.parent]
+    probes = list(dict.fromkeys([*map(_Probe.of, checks), *parents]))
+    # A child's values meet its parent's in a window that holds one row per probe.
     counted = project(
-        aggregate(values.where("value IS NOT NULL"), ["probe", "domain", "value"], occurrences="count(*)"),
+        aggregate(_probed_values(models, probes), ["probe", "domain", "value"], occurrences="count(*)"),
         "*",
         in_parent="bool_or(probe = domain) OVER (PARTITION BY domain, value)",
     )
@@ -78,22 +77,33 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
             'relationships', sum(IF(in_parent, 0, occurrences)))""",
     )
     declared = constant_table(
-        values.sparkSession,
-        "model STRING, column_name STRING, test STRING, probe INT",
-        (
-            {"model": check.subject.model, "column_name": check.subject.column, "test": check.test, "probe": probes.index(probe)}
-            for check, probe in probe_of.items()
-        ),
+        tallies.sparkSession,
+        "model STRING, column STRING, test STRING, probe INT",
+        ({**check.subject._asdict(), "test": check.test, "probe": probes.index(_Probe.of(check))} for check in checks),
     )
     failures = "coalesce(failures_by_test[test], 0)"
     return project(
         declared.join(tallies, "probe", "left"),
-        "model", "column_name", "test",
+        "model", "`column` AS column_name", "test",
         failures=failures,
         status=f"IF({failures} = 0, 'pass', 'fail')",
     )
 
 
+def _probed_values(models: Models, probes: list[_Probe]) -> DataFrame:
+    """Unpivot the probed columns into ``value``, with each ``probe`` and ``domain`` as its index in the list."""
+    entries = defaultdict(list)
+    for number, ((model, column), domain) in enumerate(probes):
+        if domain is None:
+            entries[model].append(f"{number}, {number}, IF({column} IS NULL, '', NULL)")
+        else:
+            entries[model].append(f"{number}, {probes.index(_Probe(domain, domain))}, string({column})")
+    return union_all(
+        models[model].selectExpr(f"stack({len(stacked)}, {', '.join(stacked)}) AS (probe, domain, value)")
+        for model, stacked in entries.items()
+    ).where("value IS NOT NULL")
+
+
 def repeated_keys(rows: DataFrame, *key: str) -> DataFrame:
     """The keys without nulls that occur more than once, a composite one joined by ``|``."""
     counted = aggregate(rows.where(" AND ".join(f"{column} IS NOT NULL" for column in key)), key, row_count="count(*)")

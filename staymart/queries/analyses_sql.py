@@ -46,7 +46,8 @@ SELECT order_id, currency, total_amount,
            AS expected_amount,
        coalesce(stale, 0)::{DECIMAL} AS duplicate_fee_amount,
        (total_amount - expected_amount - duplicate_fee_amount)::{DECIMAL} AS unexplained_amount,
-       coalesce(net_transaction_amount, 0) AS net_paid_amount, (expected_amount - net_paid_amount)::{DECIMAL} AS balance,
+       coalesce(net_transaction_amount, 0) AS net_paid_amount,
+       (expected_amount - net_paid_amount)::{DECIMAL} AS balance,
        CASE sign(balance) WHEN 0 THEN 'settled' WHEN -1 THEN 'overpaid' ELSE 'underpaid' END AS payment_state
 FROM ({staging.STG_ORDERS})
 LEFT JOIN (SELECT order_id, sum(amount) AS stale FROM ({staging.OTHER_FEES}) WHERE preference > 1 GROUP BY ALL)

@@ -51,7 +51,9 @@ def pricing_history(spark: SparkSession, data_dir: str, stored_until: datetime =
     return warehouse.read("history.pricing")
 
 
-def promo_codes_history(spark: SparkSession, data_dir: str, stored_until: datetime = EARLIER_SNAPSHOTS[-1]) -> DataFrame:
+def promo_codes_history(
+    spark: SparkSession, data_dir: str, stored_until: datetime = EARLIER_SNAPSHOTS[-1]
+) -> DataFrame:
     """The type-2 history of each promo's status, discount and end: stored up to a time, then extended."""
     raw, warehouse = RawTables(spark, data_dir), scratch_warehouse(spark)
     for loads in _split_at(raw.per_load("promo_codes"), stored_until):
@@ -62,12 +64,13 @@ def promo_codes_history(spark: SparkSession, data_dir: str, stored_until: dateti
 
 def property_catalogue_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type-2 histories of property fees, photos and rooms, one table each, stacked."""
-    raw = RawTables(spark, data_dir)
-    with scratch_warehouse(spark).transaction() as warehouse:
-        tables = concurrently(
-            spark, lambda feed: histories.replay_catalogue(warehouse, feed, raw.per_load(feed)), histories.CATALOGUE_FEEDS
-        )
-    return union_all(tables.values())
+    raw, warehouse = RawTables(spark, data_dir), scratch_warehouse(spark)
+
+    def replay(feed: str) -> DataFrame:
+        return histories.replay_catalogue(warehouse, feed, raw.per_load(feed))
+
+    with warehouse.transaction():
+        return union_all(concurrently(spark, replay, histories.CATALOGUE_FEEDS).values())
 
 
 def rate_multipliers_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ def _three_runs(mart: str, inputs: tuple[str, ...]) -> str:
 
 
 BOOKINGS_HISTORY = _versions_on_time(
-    f"FROM ({_three_runs(marts.FCT_BOOKINGS, _BOOKING_INPUTS)}) QUALIFY count(*) OVER (PARTITION BY lead_id, run_at) = 1",
+    f"""FROM ({_three_runs(marts.FCT_BOOKINGS, _BOOKING_INPUTS)})
+        QUALIFY count(*) OVER (PARTITION BY lead_id, run_at) = 1""",
     "lead_id",
     "lead_last_updated_at_utc",
 )

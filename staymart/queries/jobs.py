@@ -34,13 +34,12 @@ def daily_properties_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "property_id", "public_property_name", "owner_id", "booking_dot_com_status", "base_daily_rate",
         "airbnb_average_review_score", "airbnb_total_reviews_count",
     )
+    nights = warehouse.read("marts.fct_pricing")
     for figures in (
         warehouse.read("marts.dim_property_amenities").select("property_id", "has_wifi"),
         warehouse.read("marts.dim_property_policies").select("property_id", "is_pet_friendly"),
         warehouse.read("marts.dim_booking_dot_com_reviews").select("property_id", "overall_score"),
-        aggregate(
-            warehouse.read("marts.fct_pricing"), ["property_id"], calendar_days="count(*)", booked_days="count_if(is_booked)"
-        ),
+        aggregate(nights, ["property_id"], calendar_days="count(*)", booked_days="count_if(is_booked)"),
     ):
         overview = overview.join(figures, "property_id", "left")
     return overview.fillna(0, ["calendar_days", "booked_days"])

@@ -4,8 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staymart.discovery import flatten, normalize
+from staymart.discovery.evolve import evolve_table
+from staymart.discovery.fields import fill_counts
 from staymart.functions.sql import one_of
-from staymart.ingest import cursors, discovery, messages, triage, usage
+from staymart.ingest import cursors, messages, triage, usage
 from staymart.ingest.bookings import BOOKINGS, load_deltas, take_bookings
 from staymart.ingest.merged import MergedTables
 from staymart.ingest.properties import due_requests, save_sync_dates
@@ -99,7 +102,7 @@ def advance_sync_state(spark: SparkSession, data_dir: str, backfill: Backfill |
 
 def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer and write a table per endpoint, and list the columns found with their types and fill."""
-    return discovery.normalize_records(scratch_warehouse(spark), _landed(spark, data_dir).stored().records)
+    return normalize.normalize_records(scratch_warehouse(spark), _landed(spark, data_dir).stored().records)
 
 
 def flatten_records(
@@ -107,13 +110,13 @@ def flatten_records(
 ) -> DataFrame:
     """Write nested records as flat tables and child tables, and list their columns with their fill."""
     records = _landed(spark, data_dir, *endpoints).stored().records
-    return discovery.fill_counts(discovery.flatten_records(scratch_warehouse(spark), records, endpoints))
+    return fill_counts(spark, flatten.flatten_records(scratch_warehouse(spark), records, endpoints))
 
 
 def leads_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert all landed leads, adding a column for each new field, and list the widened table's columns."""
     stored = RawTables(spark, data_dir).current("raw_leads")
     records = _landed(spark, data_dir, "leads").stored().records
-    widened = discovery.evolve_table(scratch_warehouse(spark), records, "leads", stored)
+    widened = evolve_table(scratch_warehouse(spark), records, "leads", stored)
     is_new = f"NOT {one_of('column_name', stored.columns)} AS is_new"
-    return discovery.fill_counts({"leads": widened}).selectExpr("column_name", is_new, "row_count", "filled_count")
+    return fill_counts(spark, {"leads": widened}).selectExpr("column_name", is_new, "row_count", "filled_count")

@@ -89,7 +89,8 @@ cursors(endpoint, turn, cursor_before) AS (
     UNION ALL
     SELECT endpoint, turn + 1, coalesce(max(updated_at) FILTER ({_PASSES}), cursor_before)
     FROM cursors JOIN listed USING (endpoint, turn) GROUP BY endpoint, turn, cursor_before),
-checked AS MATERIALIZED (SELECT *, coalesce({_PASSES}, FALSE) AS passes FROM listed JOIN cursors USING (endpoint, turn)),
+checked AS MATERIALIZED (
+    SELECT *, coalesce({_PASSES}, FALSE) AS passes FROM listed JOIN cursors USING (endpoint, turn)),
 taken_threads AS (
     SELECT * FROM (SELECT *, {text(f"{_LEAD_PARTIES}[1]", "participantUid")} AS lead_uid
                    FROM checked WHERE endpoint = 'threads' AND passes AND record_uid IS NOT NULL
@@ -140,7 +141,8 @@ def sync_steps(is_known: str = "parent_uid IN (SELECT uid FROM raw_properties)")
                IF(last_synced IS DISTINCT FROM loaded_at::DATE, loaded_at, NULL)
         FROM synced JOIN requests USING (endpoint, parent_uid, turn)),
     accepted AS (
-        SELECT endpoint, parent_uid, accepted_load AS loaded_at, last_synced FROM synced WHERE accepted_load IS NOT NULL)
+        SELECT endpoint, parent_uid, accepted_load AS loaded_at, last_synced
+        FROM synced WHERE accepted_load IS NOT NULL)
     """
 
 
@@ -150,8 +152,8 @@ SELECT endpoint AS feed, loaded_at, cursor_before, count(*) AS records_seen, cou
 FROM checked GROUP BY endpoint, loaded_at, cursor_before
 """
 
-IS_UNREAD = f"""coalesce(
-    list_contains([{text("r", "status")} FOR r IN {elements("record", "participantsReadStatuses")}], 'UNREAD'), FALSE)"""
+_READ_STATUSES = f"[{text('r', 'status')} FOR r IN {elements('record', 'participantsReadStatuses')}]"
+IS_UNREAD = f"coalesce(list_contains({_READ_STATUSES}, 'UNREAD'), FALSE)"
 
 CHANGED_THREADS = f"""{STEPS}
 SELECT loaded_at, record_uid AS uid, lead_uid, updated_at AS last_update_at, {IS_UNREAD} AS is_unread FROM taken_threads

@@ -49,7 +49,9 @@ def bookings_load(spark: SparkSession, data_dir: str) -> DataFrame:
         parent_uid="property_uid",
         assignee_uid=Json.column("assignee").text("uid"),
     )
-    orders = extend(tables.current("raw_orders"), table_name="'raw_orders'", parent_uid="lead_uid", amount="total_amount")
+    orders = extend(
+        tables.current("raw_orders"), table_name="'raw_orders'", parent_uid="lead_uid", amount="total_amount"
+    )
     transactions = extend(tables.current("raw_transactions"), table_name="'raw_transactions'", parent_uid="order_uid")
     return project(
         union_all([leads, orders, transactions]),

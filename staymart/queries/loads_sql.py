@@ -79,7 +79,8 @@ WHERE endpoint IN ('channel_links', 'ownership', 'rules', 'amenities', 'channel_
 """
 
 SCORE_RECORDS = f"""
-SELECT {_PLACE}, endpoint AS feed, parent_uid AS property_uid, record AS payload FROM {_ACCEPTED} WHERE endpoint = 'scores'
+SELECT {_PLACE}, endpoint AS feed, parent_uid AS property_uid, record AS payload
+FROM {_ACCEPTED} WHERE endpoint = 'scores'
 """
 
 
@@ -122,7 +123,8 @@ SELECT 'raw_leads' AS table_name, uid, property_uid AS parent_uid, loaded_at, st
        {text("assignee", "uid")} AS assignee_uid
 FROM {MERGED_LEADS}
 UNION ALL SELECT 'raw_orders', uid, lead_uid, loaded_at, NULL, {decimal("total_amount")}, NULL FROM {MERGED_ORDERS}
-UNION ALL SELECT 'raw_transactions', uid, order_uid, loaded_at, status, {decimal("amount")}, NULL FROM {MERGED_TRANSACTIONS}
+UNION ALL SELECT 'raw_transactions', uid, order_uid, loaded_at, status, {decimal("amount")}, NULL
+FROM {MERGED_TRANSACTIONS}
 """
 
 _MESSAGE_OUTLINE = f"""uid, thread_uid, lead_uid, loaded_at, status, sender_type,
@@ -140,7 +142,8 @@ MESSAGES_INCREMENTAL_LOAD = f"{STEPS} SELECT {_MESSAGE_OUTLINE} FROM {MERGED_MES
 PROPERTIES_LOAD = f"""{STEPS}
 SELECT 'properties' AS feed, uid, NULL AS record_key, loaded_at, name AS label FROM {MERGED_PROPERTIES}
 UNION ALL
-SELECT feed, uid, NULL, loaded_at, {text("payload", "email")} FROM {merged_agency_records("'owners'")} WHERE feed = 'owners'
+SELECT feed, uid, NULL, loaded_at, {text("payload", "email")}
+FROM {merged_agency_records("'owners'")} WHERE feed = 'owners'
 UNION ALL
 SELECT feed, property_uid, {_RECORD_KEY}, loaded_at,
        CASE feed WHEN 'descriptions' THEN {text("payload", "name")}
@@ -155,7 +158,8 @@ WHERE feed IN ('descriptions', 'channel_links', 'ownership', 'rules', 'amenities
 """
 
 CALENDAR_LOAD = f"""{sync_steps()}
-SELECT property_uid, date, * EXCLUDE (row_id, property_uid, date) REPLACE ({decimal("pricing__value")} AS pricing__value)
+SELECT property_uid, date,
+       * EXCLUDE (row_id, property_uid, date) REPLACE ({decimal("pricing__value")} AS pricing__value)
 FROM {MERGED_CALENDAR}
 """
 

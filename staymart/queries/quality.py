@@ -57,10 +57,14 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The agency, owner and property ids that current rows point to but that do not exist."""
     models = models_of(spark, data_dir)
-    of_agencies = {"raw_properties": (models.stg_properties, "agency_id"), "employees": (models.stg_employees, "agency_id")}
-    of_owners = {"ownership": (models.stg_property_owners, "owner_id")}
-    of_properties = {name: (models.raw.current(name), "property_uid") for name in PROPERTY_CHILDREN}
-    children = {"agencies": of_agencies, "owners": of_owners, "raw_properties": of_properties}
+    children = {
+        "agencies": {
+            "raw_properties": (models.stg_properties, "agency_id"),
+            "employees": (models.stg_employees, "agency_id"),
+        },
+        "owners": {"ownership": (models.stg_property_owners, "owner_id")},
+        "raw_properties": {name: (models.raw.current(name), "property_uid") for name in PROPERTY_CHILDREN},
+    }
     return union_all(
         orphaned_keys(pointing, models.raw.deliveries(parent), "uid").selectExpr(
             "child", f"{literal(parent)} AS parent", "missing_key", "row_count"

@@ -109,7 +109,8 @@ _SOURCE_ROWS = {
 }
 
 _LAST_LOADS = " UNION ALL ".join(
-    f"SELECT '{name}' AS source_name, max(loaded_at) AS last_loaded_at FROM {rows}" for name, rows in _SOURCE_ROWS.items()
+    f"SELECT '{name}' AS source_name, max(loaded_at) AS last_loaded_at FROM {rows}"
+    for name, rows in _SOURCE_ROWS.items()
 )
 
 SOURCE_FRESHNESS = f"""

@@ -32,8 +32,8 @@ def _clean_name(value: str) -> str:
 
 def _clean_email(value: str) -> str:
     shape = r"[a-z0-9._%+-]{2,}@[a-z0-9-]{2,}(\.[a-z0-9-]{2,})+"
-    cleaned = f"CASE WHEN e NOT LIKE 'test%' AND e NOT LIKE '%staffmail%' AND regexp_full_match(e, '{shape}') THEN e END"
-    return f"list_transform([lower({trimmed(value)})], lambda e: {cleaned})[1]"
+    is_usable = f"e NOT LIKE 'test%' AND e NOT LIKE '%staffmail%' AND regexp_full_match(e, '{shape}')"
+    return f"list_transform([lower({trimmed(value)})], lambda e: IF({is_usable}, e, NULL))[1]"
 
 
 CLEAN_GUEST_CONTACTS = f"""

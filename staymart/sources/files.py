@@ -28,7 +28,8 @@ class SharedPath:
 
     def matches(self, pattern: str) -> list[str]:
         """The paths under this folder that a glob pattern matches."""
-        return [status.getPath().toString() for status in self._files.globStatus(self._path.suffix(f"/{pattern}")) or ()]
+        found = self._files.globStatus(self._path.suffix(f"/{pattern}"))
+        return [status.getPath().toString() for status in found or ()]
 
     def qualified(self) -> str:
         """The absolute path, with the scheme of its file system."""

@@ -77,7 +77,13 @@ THREAD_ACTIVITY = StreamJob(
     "thread_activity",
     "raw_messages",
     _thread_messages,
-    GroupSummary("live.thread_activity", ("thread_id", "uid"), "loaded_at, row_id", "thread_id", _thread_activity),
+    GroupSummary(
+        "live.thread_activity",
+        key=("thread_id", "uid"),
+        order="loaded_at, row_id",
+        group="thread_id",
+        summarise=_thread_activity,
+    ),
 )
 """Keeps ``live.thread_activity``, an inbox: each thread's size, last message and whether a guest is waiting."""
 
@@ -85,7 +91,13 @@ ORDER_PAYMENTS = StreamJob(
     "order_payments",
     "raw_transactions",
     lambda deliveries: stg_transactions(deliveries, "loaded_at", "row_id"),
-    GroupSummary("live.order_payments", ("transaction_id",), NEWEST_DELIVERY, "order_id", fct_order_transactions),
+    GroupSummary(
+        "live.order_payments",
+        key=("transaction_id",),
+        order=NEWEST_DELIVERY,
+        group="order_id",
+        summarise=fct_order_transactions,
+    ),
 )
 """Keeps ``live.order_payments``. A transaction that fails later or moves to another order is taken back."""
 
@@ -94,7 +106,11 @@ PRICING_HISTORY = StreamJob(
     "raw_property_calendar",
     lambda deliveries: project(deliveries, "*", property_calendar_id=surrogate_key("property_uid", "date")),
     GroupSummary(
-        "live.pricing_history", ("property_calendar_id", "loaded_at"), "row_id DESC", "property_calendar_id", price_versions
+        "live.pricing_history",
+        key=("property_calendar_id", "loaded_at"),
+        order="row_id DESC",
+        group="property_calendar_id",
+        summarise=price_versions,
     ),
 )
 """Keeps ``live.pricing_history``. A late delivery may split a version or move its start."""

@@ -39,10 +39,9 @@ class GroupSummary:
 
     def __call__(self, warehouse: Warehouse, arrivals: DataFrame) -> None:
         rows_table = f"{self.table}_rows"
-        if not warehouse.has(rows_table):
-            warehouse.replace(self.table, self.summarise(keep_best(warehouse, rows_table, arrivals, self.key, self.order)))
-            return
+        # Taken before the upsert, so that it includes the groups that revised rows are leaving.
         touched = with_rivals(warehouse, rows_table, arrivals, self.key).select(self.group).distinct()
         in_force = keep_best(warehouse, rows_table, arrivals, self.key, self.order)
-        summaries = self.summarise(matching(in_force, touched, [self.group]))
-        warehouse.upsert(self.table, summaries, [self.group], removed=touched)
+        if warehouse.has(self.table):
+            in_force = matching(in_force, touched, [self.group])
+        warehouse.upsert(self.table, self.summarise(in_force), [self.group], removed=touched)

@@ -4,7 +4,10 @@ import json
 
 import pytest
 
-from staymart.ingest import discovery
+from staymart.discovery.evolve import evolve_table
+from staymart.discovery.fields import fill_counts
+from staymart.discovery.flatten import flatten_records
+from staymart.discovery.normalize import normalize_records
 from staymart.operators.frames import constant_table
 from tests.support import at, bag, dicts, tuples
 
@@ -28,7 +31,7 @@ def test_types_follow_all_values(warehouse, landed):
         {"whole": 2, "fraction": 3, "mixed": [1], "nested": [], "address2Line": "x", "address2_line": "y"},
         {},
     )
-    report = discovery.normalize_records(warehouse, records)
+    report = normalize_records(warehouse, records)
     assert tuples(report, "column_name", "data_type", "record_count", "filled_count") == bag(
         ("whole", "bigint", 3, 2),
         ("fraction", "double", 3, 2),
@@ -45,7 +48,7 @@ def test_types_follow_all_values(warehouse, landed):
 
 
 def test_awkward_field_names_get_columns_of_their_own(warehouse, landed):
-    discovery.normalize_records(warehouse, landed({"rowId": "theirs", "a.b`c'": 1, "": 2, "frame": 3}))
+    normalize_records(warehouse, landed({"rowId": "theirs", "a.b`c'": 1, "": 2, "frame": 3}))
     (row,) = dicts(warehouse.read("normalized.things").drop("loaded_at"))
     assert row == {"row_id": "1/0", "row_id_field": "theirs", "a.b`c'": 1, "_field": 2, "frame": 3}
 
@@ -55,25 +58,30 @@ def test_child_rows_lead_back_to_their_parents(warehouse, landed):
         {"uid": "a", "quietHours": {"from": {"hour": 22}}, "shifts": [{"days": [1, 2]}, None, "tbd"], "none": []},
         {"uid": "b", "quietHours": "never", "shifts": [{"days": [[3]]}]},
     )
-    tables = discovery.flatten_records(warehouse, records, ["things"])
-    assert set(tables) == {"things", "things__none", "things__shifts", "things__shifts__days", "things__shifts__days__value"}
-    assert tuples(tables["things"], "uid", "quiet_hours", "quiet_hours__from__hour") == bag(("a", None, 22), ("b", "never", None))
-
-    things = {row["row_id"]: row["uid"] for row in dicts(tables["things"])}
-    shifts = {row["row_id"]: (things[row["parent_row_id"]], row["list_position"]) for row in dicts(tables["things__shifts"])}
-    days = {(*shifts[row["parent_row_id"]], row["list_position"]): row["value"] for row in dicts(tables["things__shifts__days"])}
+    tables = flatten_records(warehouse, records, ["things"])
+    suffixes = {"", "__none", "__shifts", "__shifts__days", "__shifts__days__value"}
+    assert set(tables) == {f"things{suffix}" for suffix in suffixes}
+    top_level = tuples(tables["things"], "uid", "quiet_hours", "quiet_hours__from__hour")
+    assert top_level == bag(("a", None, 22), ("b", "never", None))
+
+    thing_rows, shift_rows, day_rows = (dicts(tables[f"things{name}"]) for name in ("", "__shifts", "__shifts__days"))
+    things = {row["row_id"]: row["uid"] for row in thing_rows}
+    shifts = {row["row_id"]: (things[row["parent_row_id"]], row["list_position"]) for row in shift_rows}
+    days = {(*shifts[row["parent_row_id"]], row["list_position"]): row["value"] for row in day_rows}
     assert sorted(shifts.values()) == [("a", 0), ("a", 1), ("a", 2), ("b", 0)]
     assert days == {("a", 0, 0): 1, ("a", 0, 1): 2, ("b", 0, 0): None}
-    assert ("things__shifts", "value", 4, 1) in tuples(discovery.fill_counts(tables))
+    assert ("things__shifts", "value", 4, 1) in tuples(fill_counts(warehouse.spark, tables))
 
 
 def test_a_table_widens_without_losing_rows_columns_or_values(spark, warehouse, landed):
     stored = [{"uid": "kept", "note": "old"}, {"uid": "replaced", "note": "old"}]
     initial = constant_table(spark, "row_id BIGINT, loaded_at TIMESTAMP, uid STRING, note STRING", stored)
-    first = landed({"uid": "replaced", "outvoted": 1}, {"uid": "replaced", "doorCode": 17, "never": None}, {"uid": "", "x": 1})
+    first = landed(
+        {"uid": "replaced", "outvoted": 1}, {"uid": "replaced", "doorCode": 17, "never": None}, {"uid": "", "x": 1}
+    )
     second = landed({"uid": "new", "doorCode": "A1", "position": 4}, loaded_at="2026-02-03")
     for batch in (first, second, second):
-        table = discovery.evolve_table(warehouse, batch, "things", initial)
+        table = evolve_table(warehouse, batch, "things", initial)
 
     assert table.columns == ["row_id", "loaded_at", "uid", "note", "door_code", "outvoted", "position"]
     expected = bag(("kept", "old", None, None), ("replaced", None, "17", None), ("new", None, "A1", 4))

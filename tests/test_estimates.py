@@ -39,7 +39,8 @@ def test_distinct_guests_are_within_five_percent_at_every_depth(spark, large):
 def test_response_percentiles_are_real_values_near_their_rank(spark, large):
     minutes = defaultdict(list)
     for answer in dicts(analyses.staff_response_times(spark, large), "response_time_minutes"):
-        minutes[answer["message_channel"], answer["responded_at"].date().replace(day=1)].append(answer["response_time_minutes"])
+        month = answer["responded_at"].date().replace(day=1)
+        minutes[answer["message_channel"], month].append(answer["response_time_minutes"])
 
     estimates = dicts(analyses.approx_response_percentiles(spark, large))
     assert len(estimates) == len(minutes)
@@ -77,7 +78,8 @@ def test_prices_of_unseen_homes_beat_the_currency_median(spark, large):
     medians = {currency: median(prices) for currency, prices in known.items()}
 
     def error(guess):
-        return fmean(abs(math.log(guess(night) / float(night["price_amount"]))) for night in nights if night["is_holdout"])
+        tested = (night for night in nights if night["is_holdout"])
+        return fmean(abs(math.log(guess(night) / float(night["price_amount"]))) for night in tested)
 
     assert error(lambda night: night["predicted_price"]) <= 0.6 * error(lambda night: medians[night["currency"]])
 
@@ -92,7 +94,12 @@ def test_negative_reviews_rank_above_the_others(spark, large):
 @pytest.mark.parametrize(
     ("model", "table", "key", "tampered"),
     [
-        (analyses.lead_conversion_model, "raw_leads", "uid", {"status": "DECLINED", "type": "X", "booked_utc_date_time": None}),
+        (
+            analyses.lead_conversion_model,
+            "raw_leads",
+            "uid",
+            {"status": "DECLINED", "type": "X", "booked_utc_date_time": None},
+        ),
         (analyses.nightly_price_model, "raw_property_calendar", "property_uid", {"pricing__value": 1.0}),
         (analyses.negative_review_model, "raw_property_reviews", "uid", {"rating": 1}),
     ],
@@ -110,7 +117,9 @@ def test_models_fall_back_when_there_is_nothing_to_learn_from(spark, tmp_path):
         tmp_path,
         raw_leads=[delivery(uid=unseen, status="BOOKED"), delivery(uid="open", status="NEW")],
         raw_properties=[delivery(uid=unseen)],
-        raw_property_calendar=[delivery(property_uid=unseen, date="2026-01-01", pricing__value=9.0, pricing__currency="EUR")],
+        raw_property_calendar=[
+            delivery(property_uid=unseen, date="2026-01-01", pricing__value=9.0, pricing__currency="EUR")
+        ],
         raw_property_reviews=[delivery(uid="unrated", property_uid=unseen, public_review="...")],
     )
     assert [row.probability for row in analyses.lead_conversion_model(spark, folder).collect()] == [0.5, 0.5]

@@ -26,7 +26,9 @@ def check(spark):
     return compare
 
 
-@pytest.mark.parametrize("value", ["it's", "back\\slash\\%", "${spark.master}", "two\nlines", "رسوم", "", 7, True, None])
+@pytest.mark.parametrize(
+    "value", ["it's", "back\\slash\\%", "${spark.master}", "two\nlines", "رسوم", "", 7, True, None]
+)
 def test_literals_survive_the_sql_parser(spark, value):
     assert spark.range(1).selectExpr(literal(value)).first()[0] == value
 
@@ -150,7 +152,8 @@ def test_json_containers_and_malformed_documents_read_as_null(check):
 
 def test_json_numbers_and_flags_may_be_quoted(check):
     exact = "123456789012345.123456789"
-    check(DOCUMENT.decimal("a"), {f'{{"a": {exact}}}': Decimal(exact), '{"a": "2.5"}': Decimal("2.5"), '{"a": true}': None})
+    amounts = {f'{{"a": {exact}}}': Decimal(exact), '{"a": "2.5"}': Decimal("2.5"), '{"a": true}': None}
+    check(DOCUMENT.decimal("a"), amounts)
     check(DOCUMENT.flag("a"), {'{"a": "true"}': True, '{"a": false}': False, '{"a": 1}': None})
 
 

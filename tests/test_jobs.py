@@ -62,7 +62,8 @@ def test_the_command_line_starts_a_warehouse_from_nothing(spark, tmp_path):
         page("2026-02-02", "leads", {"leads": [lead]}),
         page("2026-02-02 00:03", "lead_messages", {"messages": [{"uid": "m", "threadUid": "t"}]}, "a"),
     ]
-    landing, folder, codes = write_tables(tmp_path / "landing", api_pages=pages), str(tmp_path / "warehouse"), tmp_path / "codes.csv"
+    landing = write_tables(tmp_path / "landing", api_pages=pages)
+    folder, codes = str(tmp_path / "warehouse"), tmp_path / "codes.csv"
     codes.write_text("country_name,iso_2,calling_code,expected_regex\nNilea,XA,20,^1[0-9]{9}$\n")
 
     main(["seed", str(codes), "--warehouse", folder])

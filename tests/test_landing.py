@@ -44,7 +44,8 @@ def test_each_endpoint_has_its_own_error_policy(spark, tmp_path):
         ("fine", "ok", 1, True),
         ("no object", "abort", 0, True),
     )
-    assert tuples(landing.page_records(spark, folder), "parent_uid", "page_no") == bag(("retried", 1), ("broken off", 1))
+    records = landing.page_records(spark, folder)
+    assert tuples(records, "parent_uid", "page_no") == bag(("retried", 1), ("broken off", 1))
 
 
 def test_records_are_the_objects_at_the_path_with_their_values_intact(spark, tmp_path):
@@ -101,13 +102,14 @@ def test_leads_pass_at_the_cursor_and_threads_only_after_it(spark, tmp_path):
     def thread(day, party="LEAD"):
         return {"lastUpdateDate": day, "participants": [{"participantType": party}]}
 
+    threads = [thread("2026-01-10"), thread("2026-01-11"), thread("2026-01-20", "OWNER")]
     folder = write_tables(
         tmp_path,
         sync_state=[{"feed": "threads", "state_key": "cursor", "cursor_at": at("2026-01-10")}],
         api_pages=[
             page(LOAD, "leads", leads("2026-01-12", "2019-12-31", "soon", "2026-01-11")),
             page(LATER_LOAD, "leads", leads("2026-01-12T02:00:00+02:00", "2026-01-11")),
-            page(LOAD, "threads", {"threads": [thread("2026-01-10"), thread("2026-01-11"), thread("2026-01-20", "OWNER")]}),
+            page(LOAD, "threads", {"threads": threads}),
             page(LATER_LOAD, "threads", {"threads": [thread("2026-01-05")]}),
         ],
     )
@@ -149,7 +151,9 @@ def test_only_incomplete_objects_are_repaired_and_only_from_their_own_load(spark
     )
 
 
-@pytest.mark.parametrize("dates", [("2023-01-01", "2026-01-02"), ("2026-01-02", "2023-01-01"), ("01/02/2025", "2025-03-01")])
+@pytest.mark.parametrize(
+    "dates", [("2023-01-01", "2026-01-02"), ("2026-01-02", "2023-01-01"), ("01/02/2025", "2025-03-01")]
+)
 def test_a_backfill_must_be_iso_dates_at_most_three_years_apart(dates):
     Backfill.parse("2023-01-01", "2026-01-01")
     with pytest.raises(ValueError):

@@ -23,11 +23,13 @@ def lead(uid, updated, **fields):
 
 @pytest.fixture
 def bookings_dir(tmp_path):
+    first_leads = [lead("a", "2026-02-01", status="BOOKED", assignee={}), lead("", "2026-01-20")]
+    last_leads = [lead("a", "2026-01-25", status="STALE"), lead("b", "2026-02-02", status="NEW")]
     return write_tables(
         tmp_path / "input",
         raw_leads=[delivery(uid="a", status="NEW", extra_notes="old"), delivery(uid="untouched", status="NEW")],
         api_pages=[
-            page(FIRST, "leads", {"leads": [lead("a", "2026-02-01", status="BOOKED", assignee={}), lead("", "2026-01-20")]}),
+            page(FIRST, "leads", {"leads": first_leads}),
             page(FIRST, "lead_detail", {"assignee": {"uid": "e1"}}, "a"),
             page(FIRST, "orders", {"orders": [{"uid": "o1", "leadUid": "wrong", "totalAmount": "10.5"}]}, "a"),
             page(FIRST, "orders", {"orders": [{"uid": "o2"}]}, "untouched"),
@@ -35,14 +37,16 @@ def bookings_dir(tmp_path):
             page(FIRST, "transactions", {"transactions": [{"uid": "t2"}]}, "o2"),
             page(ABORTED, "leads", {"leads": [lead("lost", "2026-02-03")]}),
             page(ABORTED, "orders", None, "lost", status=429),
-            page(LAST, "leads", {"leads": [lead("a", "2026-01-25", status="STALE"), lead("b", "2026-02-02", status="NEW")]}),
+            page(LAST, "leads", {"leads": last_leads}),
         ],
     )
 
 
 def assert_bookings_loaded(tables):
     leads = tuples(tables.current("raw_leads"), "uid", "status", "extra_notes", "assignee")
-    assert leads == bag(("a", "BOOKED", None, '{"uid":"e1"}'), ("b", "NEW", None, None), ("untouched", "NEW", None, None))
+    assert leads == bag(
+        ("a", "BOOKED", None, '{"uid":"e1"}'), ("b", "NEW", None, None), ("untouched", "NEW", None, None)
+    )
     assert tuples(tables.current("raw_orders"), "uid", "lead_uid", "total_amount") == bag(("o1", "a", 10.5))
     assert tuples(tables.current("raw_transactions"), "uid", "order_uid") == bag(("t1", "o1"))
     assert tuples(tables.state("leads"), "cursor_at") == bag((at("2026-02-02"),))
@@ -91,7 +95,11 @@ def test_messages_come_by_lead_first_and_by_changed_thread_later(spark, warehous
     def messages(*uids, status):
         return {"messages": [{"uid": uid, "threadUid": "t", "status": status} for uid in uids]}
 
-    threads = [thread("t", ("AGENCY", "x"), ("LEAD", "a")), thread("no lead"), thread("nameless", ("LEAD", None), ("LEAD", "a"))]
+    threads = [
+        thread("t", ("AGENCY", "x"), ("LEAD", "a")),
+        thread("no lead"),
+        thread("nameless", ("LEAD", None), ("LEAD", "a")),
+    ]
     folder = write_tables(
         tmp_path / "input",
         raw_leads=[delivery(uid="a")],

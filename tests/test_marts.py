@@ -35,7 +35,8 @@ def test_revenue_counts_each_fee_once(spark, tmp_path):
         fees={"cleaningFee": {"grossAmount": 30}, "otherFees": fees},
     )
     folder = write_tables(tmp_path, raw_leads=[delivery(uid="a"), delivery(uid="b")], raw_orders=[order])
-    figures = ["total_service_fee", "total_pet_fee", "gross_revenue", "channel_commission_paid", "average_daily_rate_per_stay"]
+    figures = ["total_service_fee", "total_pet_fee", "gross_revenue"]
+    figures += ["channel_commission_paid", "average_daily_rate_per_stay"]
     expected = bag(("o", 20, 15, 365, 45, 100), (None, 0, 0, 0, 0, None))
     assert tuples(marts.fct_bookings(spark, folder), "order_id", *figures) == expected
 
@@ -51,13 +52,15 @@ def test_a_lead_with_two_threads_stays_one_row_and_borrows_the_latest_address(sp
             message("m4", "12:00:00", text="no address"),
         ],
     )
-    assert tuples(staging.stg_leads(spark, folder), "lead_id", "guest_email") == bag(("a", "new@mail.example"), ("b", None))
+    leads = tuples(staging.stg_leads(spark, folder), "lead_id", "guest_email")
+    assert leads == bag(("a", "new@mail.example"), ("b", None))
     bookings = tuples(marts.fct_bookings(spark, folder), "lead_id", "thread_id", "guest_email")
     assert bookings == bag(("a", "t", "new@mail.example"), ("b", "t", "New@Mail.example"))
 
 
 def test_only_successful_sales_and_refunds_move_money(spark, tmp_path):
-    moves = [("1", "SALE", 200.0), ("2", "SALE", 100.0), ("3", "REFUND", 50.0), ("4", "PAYMENT", 10.0), ("5", "SALE", 999.0)]
+    moves = [("1", "SALE", 200.0), ("2", "SALE", 100.0), ("3", "REFUND", 50.0)]
+    moves += [("4", "PAYMENT", 10.0), ("5", "SALE", 999.0)]
     rows = [delivery(uid=uid, order_uid="o", type=kind, status="SUCCESS", amount=amount) for uid, kind, amount in moves]
     rows.append(delivery("2026-01-02", uid="5", order_uid="o", type="SALE", status="FAILED", amount=999.0))
     rows.append(delivery(uid="6", order_uid="unreadable", type="SALE", status="SUCCESS", amount=float("nan")))
@@ -78,7 +81,10 @@ def test_the_response_clock_starts_at_the_last_guest_message(spark, tmp_path):
 
 def test_a_redelivered_message_keeps_its_first_status_and_an_edit_is_a_second_row(spark, tmp_path):
     versions = [("2026-01-02", "SENT", "hello"), ("2026-01-01", "CREATED", "hello"), ("2026-01-03", "SENT", "Hello")]
-    rows = [message("m", "10:00:00", text=text, loaded_at=day, status=status, attachments=[]) for day, status, text in versions]
+    rows = [
+        message("m", "10:00:00", text=text, loaded_at=day, status=status, attachments=[])
+        for day, status, text in versions
+    ]
     messages = marts.dim_messages(spark, write_tables(tmp_path, raw_messages=rows))
     assert tuples(messages, "message_status", "message_text", "attachment_url") == bag(
         ("CREATED", "hello", None), ("SENT", "Hello", None)
@@ -86,12 +92,13 @@ def test_a_redelivered_message_keeps_its_first_status_and_an_edit_is_a_second_ro
 
 
 def test_the_longest_calling_code_wins_and_a_broken_pattern_fails_nothing(spark, tmp_path):
-    codes = [("Short", 1, "^[0-9]{10}$"), (None, 1, "x"), ("Long", 1242, "^[0-9]{6-7}$"), ("Broken", 44, "("), ("None", None, "")]
+    codes = [("Short", 1, "^[0-9]{10}$"), (None, 1, "x"), ("Long", 1242, "^[0-9]{6-7}$")]
+    codes += [("Broken", 44, "("), ("None", None, "")]
     phones = ["+1 415 555 0100", "+1 242 555 0100", "+1 415 555 01", "+44 7700 900123", "+999 123 456 789"]
     folder = write_tables(
         tmp_path,
         raw_leads=[delivery(uid=phone, guest_information={"phoneNumber": phone}) for phone in phones],
-        country_codes=[{"country_name": name, "calling_code": code, "expected_regex": shape} for name, code, shape in codes],
+        country_codes=[dict(zip(["country_name", "calling_code", "expected_regex"], code)) for code in codes],
     )
     assert tuples(staging.phone_country_match(spark, folder).drop("guest_phone_number")) == bag(
         ("1", "4155550100", "Short", True),
@@ -104,7 +111,10 @@ def test_the_longest_calling_code_wins_and_a_broken_pattern_fails_nothing(spark,
 
 def test_a_rule_counts_once_any_channel_has_a_setting(spark, tmp_path):
     rules = {"ALLOWS_PETS": {"AIRBNB": False}, "CHILDREN_NOT_ALLOWED": {"AIRBNB": "true"}, "ALLOWS_SMOKING": {}}
-    rows = [delivery(feed="rules", property_uid="p", record_key=rule, payload={"channels": on}) for rule, on in rules.items()]
+    rows = [
+        delivery(feed="rules", property_uid="p", record_key=rule, payload={"channels": channels})
+        for rule, channels in rules.items()
+    ]
     policies = marts.dim_property_policies(spark, write_tables(tmp_path, raw_property_records=rows))
     flags = ["is_pet_friendly", "is_children_friendly", "is_smoking_allowed", "is_channel_sync_consistent"]
     assert tuples(policies, *flags, "airbnb_rule_count") == bag((True, False, False, False, 1))
@@ -112,7 +122,11 @@ def test_a_rule_counts_once_any_channel_has_a_setting(spark, tmp_path):
 
 def test_score_flags_use_the_unrounded_share(spark, tmp_path):
     rows = [
-        delivery(feed="scores", property_uid=str(score), payload={"reviewScore": {"score": score}, "contentScore": {"maxScore": top}})
+        delivery(
+            feed="scores",
+            property_uid=str(score),
+            payload={"reviewScore": {"score": score}, "contentScore": {"maxScore": top}},
+        )
         for score, top in [(90, 100), (89.96, 100), (50, 100), (9, 0)]
     ]
     graded = marts.dim_booking_dot_com_reviews(spark, write_tables(tmp_path, raw_property_records=rows))
@@ -126,7 +140,8 @@ def test_booking_history_sets_ambiguous_leads_aside_and_is_safe_to_repeat(spark,
         return delivery(loaded_at, uid=uid, status=status, metadata={"updatedUtcDateTime": updated})
 
     leads = [lead("a", "2026-01-01", "2025-12-30"), lead("a", "2026-01-02", "2025-12-30", "MISSED")]
-    leads += [lead("a", "2026-01-03", "2026-01-02", "BOOKED"), lead("b", "2026-01-01", None), lead("c", "2026-01-01", "2026-01-01")]
+    leads += [lead("a", "2026-01-03", "2026-01-02", "BOOKED")]
+    leads += [lead("b", "2026-01-01", None), lead("c", "2026-01-01", "2026-01-01")]
     orders = [delivery(uid="o1", lead_uid="c"), delivery(uid="o2", lead_uid="c")]
     raw = RawTables(spark, write_tables(tmp_path / "input", raw_leads=leads, raw_orders=orders))
     for day in ("2026-01-02", "2026-01-03", "2026-01-04", "2026-01-04"):
@@ -135,7 +150,8 @@ def test_booking_history_sets_ambiguous_leads_aside_and_is_safe_to_repeat(spark,
     assert tuples(history, "lead_current_status", "valid_from", "valid_to") == bag(
         ("NEW", at("2025-12-30"), at("2026-01-02")), ("BOOKED", at("2026-01-02"), None)
     )
-    assert tuples(warehouse.read(kept_histories.SET_ASIDE_LEADS)) == bag(("b", "no update time"), ("c", "several orders"))
+    set_aside = warehouse.read(kept_histories.SET_ASIDE_LEADS)
+    assert tuples(set_aside) == bag(("b", "no update time"), ("c", "several orders"))
 
 
 def test_an_incremental_update_redoes_only_touched_leads_and_equals_a_rebuild(spark, warehouse, tmp_path):
@@ -150,7 +166,9 @@ def test_an_incremental_update_redoes_only_touched_leads_and_equals_a_rebuild(sp
             message("m2", "11:00:00", text="ana@mail.example", lead="writes", loaded_at=later),
         ],
         raw_properties=[delivery(uid="p", address={"city": "Old"}), delivery(later, uid="p", address={"city": "New"})],
-        raw_agency_records=[delivery(day, feed="agencies", uid="same", payload={"name": "A"}) for day in ("2026-01-01", later)],
+        raw_agency_records=[
+            delivery(day, feed="agencies", uid="same", payload={"name": "A"}) for day in ("2026-01-01", later)
+        ],
     )
     raw = RawTables(spark, folder)
     assert {row["lead_id"] for row in dicts(touched_leads(raw, since))} == {*names, "moves"} - {"idle"}

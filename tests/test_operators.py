@@ -92,7 +92,10 @@ def test_with_previous_equals_lag_for_any_slice(table, chance, slice_seconds):
 
 def test_overlaps_equal_comparing_all_pairs(table, chance):
     starts = [date(2026, 1, 1) + timedelta(days=chance.randrange(60)) for _ in range(120)]
-    stays = [(n, chance.choice("hhhhabcdef"), day, day + timedelta(days=chance.randint(1, 6))) for n, day in enumerate(starts)]
+    stays = [
+        (number, chance.choice("hhhhabcdef"), day, day + timedelta(days=chance.randint(1, 6)))
+        for number, day in enumerate(starts)
+    ]
     expected = []
     for number, home, start, end in stays:
         shared = [max(start, s) for n, h, s, e in stays if h == home and n != number and s < end and start < e]

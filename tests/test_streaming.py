@@ -31,7 +31,9 @@ def result_of(job, warehouse):
     if job is not jobs.LANDED_PAGES:
         return warehouse.read(f"live.{job.name}")
     amount = as_decimal("coalesce(total_amount, amount)")
-    return jobs.live_records(warehouse).selectExpr("endpoint", "uid", "loaded_at", "parent_uid", "status", f"{amount} AS amount")
+    return jobs.live_records(warehouse).selectExpr(
+        "endpoint", "uid", "loaded_at", "parent_uid", "status", f"{amount} AS amount"
+    )
 
 
 @pytest.mark.parametrize("name", jobs.STREAMS)
@@ -73,4 +75,6 @@ def test_a_late_price_splits_a_version(feed):
 
     feed(jobs.PRICING_HISTORY, [price("2026-01-01", 10.0), price("2026-01-03", 10.0)])
     history = feed(jobs.PRICING_HISTORY, [price("2026-01-02", 20.0)]).read("live.pricing_history")
-    assert tuples(history, "price_amount", "valid_to") == bag((10, at("2026-01-02")), (20, at("2026-01-03")), (10, None))
+    assert tuples(history, "price_amount", "valid_to") == bag(
+        (10, at("2026-01-02")), (20, at("2026-01-03")), (10, None)
+    )

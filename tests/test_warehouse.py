@@ -89,7 +89,8 @@ def test_a_registered_table_follows_its_replacement(spark, warehouse):
     for size in (2, 3):
         warehouse.replace("marts.a", numbered(spark, 0, size).toDF("id", f"note_{size}"))
         warehouse.register("marts.a", "registered")
-        assert (spark.table("registered.a").count(), spark.table("registered.a").columns) == (size, ["id", f"note_{size}"])
+        table = spark.table("registered.a")
+        assert (table.count(), table.columns) == (size, ["id", f"note_{size}"])
 
 
 def test_a_table_name_cannot_leave_the_warehouse(spark, warehouse, tmp_path):
@@ -115,7 +116,11 @@ def test_a_missing_table_is_empty_but_a_missing_folder_is_an_error(spark, tmp_pa
 
 
 def write_codes(path: Path) -> str:
-    lines = ["country_name,iso_2,calling_code,expected_regex", '" Île, ""Grande"" ",,44,^7\\d{8-9}$', '"",XB,,^[0-9]{7}$']
+    lines = [
+        "country_name,iso_2,calling_code,expected_regex",
+        '" Île, ""Grande"" ",,44,^7\\d{8-9}$',
+        '"",XB,,^[0-9]{7}$',
+    ]
     path.write_text("\n".join(lines), encoding="utf-8")
     return str(path)
 
