@@ -24,6 +24,8 @@ class MergedTables(RawTables):
     start empty.
     """
 
+    repeats_keys = False
+
     def __init__(self, warehouse: Warehouse, initial_folder: str | None = None, adopted: Collection[str] = SOURCES):
         super().__init__(warehouse.spark, initial_folder)
         self.warehouse = warehouse

@@ -5,10 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart.functions.sql import literal
-from staymart.jobs.publish import Gate, JobResult, build_marts, check_models, log_failures
+from staymart.jobs.publish import Gate, JobResult, build_marts, log_failures, pass_through_gate
 from staymart.jobs.scheduled import DAILY_MARTS, HOURLY_MARTS, TWICE_MONTHLY_MARTS
 from staymart.operators.frames import aggregate, constant_table, project, union_all
 from staymart.plans.models import Models
+from staymart.quality.checks import run_checks
 from staymart.quality.suites import STAGING_CHECKS
 from staymart.sources.calling_codes import publish_calling_codes
 from staymart.sources.raw import RawTables
@@ -38,7 +39,7 @@ def build_warehouse(
 
     for name in STAGING_VIEWS:
         models[name].createOrReplaceTempView(f"{prefix}staging__{name}")
-    checks = check_models(models, STAGING_CHECKS, gate)
+    checks = pass_through_gate(run_checks(models, STAGING_CHECKS), gate)
 
     with warehouse.transaction():
         checks += build_marts(warehouse, models, MARTS, gate)

@@ -5,8 +5,10 @@ from collections.abc import Callable, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
 from staymart.plans.models import Models
-from staymart.quality.checks import Check, run_checks
+from staymart.quality.checks import run_checks
 from staymart.quality.suites import MART_CHECKS
 from staymart.session import concurrently
 from staymart.sources.warehouse import Warehouse
@@ -51,11 +53,9 @@ def stop_on_failure(model: str, results: list[CheckResult]) -> None:
         raise ChecksFailed(f"{model} fails {', '.join(failed)}")
 
 
-def check_models(models: Models, checks: Sequence[Check], gate: Gate) -> list[CheckResult]:
-    """Run checks together and hand each model's results to the gate."""
-    if not checks:
-        return []
-    results = sorted(CheckResult(*row) for row in run_checks(models, checks).drop("status").collect())
+def pass_through_gate(report: DataFrame, gate: Gate) -> list[CheckResult]:
+    """Compute a report from ``run_checks``, which has one row per check, and show each model's results to the gate."""
+    results = sorted(CheckResult(*row) for row in report.drop("status").collect())
     for model, of_model in groupby(results, key=lambda result: result.model):
         gate(model, list(of_model))
     return results
@@ -73,6 +73,7 @@ def build_marts(warehouse: Warehouse, models: Models, marts: Sequence[str], gate
         for name, table in tables.items():
             models[name] = table
         written.update(names)
-        results += check_models(models, [check for check in waiting if check.models <= written], gate)
-        waiting = [check for check in waiting if not check.models <= written]
+        if ready := [check for check in waiting if check.models <= written]:
+            results += pass_through_gate(run_checks(models, ready), gate)
+            waiting = [check for check in waiting if check not in ready]
     return results

@@ -62,7 +62,7 @@ def predict_prices(pricing: DataFrame, properties: DataFrame) -> DataFrame:
     levels = aggregate(cells, ["currency"], level=mean_log_price)
     training = project(lookup(cells, levels, ["currency"]), "*", label="log_price - level")
     hasher = FeatureHasher(numFeatures=2**16, inputCols=features, outputCol="features")
-    learner = LinearRegression(weightCol="weight", regParam=0.005, solver="l-bfgs", maxIter=30, tol=1e-4)
+    learner = LinearRegression(weightCol="weight", regParam=0.005, solver="l-bfgs", maxIter=20, tol=1e-4)
     model = learner.fit(hasher.transform(training))
     scored = lookup(model.transform(hasher.transform(examples)), levels, ["currency"])
     return project(scored, *shown, predicted_price=f"exp(coalesce(level, double({overall_level!r})) + prediction)")

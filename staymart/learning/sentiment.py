@@ -41,6 +41,6 @@ def score_reviews(reviews: DataFrame) -> DataFrame:
         ]
     )
     terms = project(to_words.transform(materialize(labelled)), "*", terms="concat(words, pairs)")
-    learner = LogisticRegression(regParam=0.001, standardization=False, maxIter=30, tol=1e-4)
+    learner = LogisticRegression(regParam=0.001, standardization=False, maxIter=20, tol=1e-4)
     scored = with_probability(to_vector.transform(terms), "is_negative", learner)
     return scored.select("review_id", "is_negative", "is_holdout", "probability")

@@ -29,19 +29,23 @@ def touched_leads(raw: RawTables, since: datetime) -> DataFrame:
     something that a booking shows of them differs.
     """
     is_new = f"loaded_at >= {literal(since)}"
-    leads, orders, messages = map(raw.deliveries, ["raw_leads", "raw_orders", "raw_messages"])
+    leads = raw.deliveries("raw_leads")
     placed = project(leads, lead_id="uid", property_id="property_uid", agency_id="agency_uid")
     now, before = Models(raw), Models(raw.before(since))
 
-    def relabelled(labels: Callable[[DataFrame], DataFrame], model: str) -> DataFrame:
-        return labels(now[model]).subtract(labels(before[model]))
+    def sharing_a_new_row(name: str, group: str) -> DataFrame:
+        rows = raw.deliveries(name)
+        return project(matching(_lead_links(rows, group), rows.where(is_new), [group]), lead_id="lead_uid")
+
+    def relabelled(labels: Callable[[DataFrame], DataFrame], model: str, key: str) -> DataFrame:
+        return matching(placed, labels(now[model]).subtract(labels(before[model])), [key]).select("lead_id")
 
     touched = [
         project(leads.where(is_new), lead_id="uid"),
-        project(matching(orders, orders.where(is_new), ["uid"]), lead_id="lead_uid"),
-        project(matching(messages, messages.where(is_new), ["thread_uid"]), lead_id="lead_uid"),
-        matching(placed, relabelled(property_labels, "stg_properties"), ["property_id"]).select("lead_id"),
-        matching(placed, relabelled(agency_labels, "stg_agencies"), ["agency_id"]).select("lead_id"),
+        sharing_a_new_row("raw_orders", "uid"),
+        sharing_a_new_row("raw_messages", "thread_uid"),
+        relabelled(property_labels, "stg_properties", "property_id"),
+        relabelled(agency_labels, "stg_agencies", "agency_id"),
     ]
     return union_all(touched).where("lead_id IS NOT NULL").distinct()
 
@@ -50,9 +54,10 @@ def bookings_of(raw: RawTables, lead_ids: DataFrame) -> DataFrame:
     """The booking rows of some leads. The large inputs are cut down before anything is parsed or sorted."""
     wanted = project(lead_ids, uid="lead_id", lead_uid="lead_id")
 
-    def related(name: str, by: str) -> DataFrame:
-        rows = raw.deliveries(name)
-        return matching(rows, matching(rows, wanted, ["lead_uid"]), [by])
+    def related(name: str, group: str) -> DataFrame:
+        # Written first, so that Spark knows how few they are before it decides to shuffle the table.
+        groups = materialize(matching(_lead_links(raw.deliveries(name), group), wanted, ["lead_uid"]).select(group))
+        return matching(raw.deliveries(name), groups, [group])
 
     models = Models(raw)
     leads = matching(raw.deliveries("raw_leads"), wanted, ["uid"])
@@ -62,6 +67,11 @@ def bookings_of(raw: RawTables, lead_ids: DataFrame) -> DataFrame:
     return models.fct_bookings
 
 
+def _lead_links(deliveries: DataFrame, group: str) -> DataFrame:
+    """Each order or thread with every lead that it was ever delivered for."""
+    return deliveries.select(group, "lead_uid").distinct()
+
+
 def update_fct_bookings(warehouse: Warehouse, raw: RawTables, since: datetime) -> DataFrame:
     """Bring the published fact up to date with the deliveries from ``since`` on, and return it.
 

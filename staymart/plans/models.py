@@ -75,7 +75,7 @@ class Models:
 
     @cached_property
     def stg_messages(self) -> DataFrame:
-        return messages.stg_messages(self.raw.deliveries("raw_messages"))
+        return messages.stg_messages(self.raw.deliveries("raw_messages"), self.raw.repeats_keys)
 
     @cached_property
     def thread_spans(self) -> DataFrame:

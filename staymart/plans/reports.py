@@ -77,8 +77,8 @@ def unread_threads(deliveries: DataFrame, threads: DataFrame) -> DataFrame:
 def promo_code_usage(promo_codes: DataFrame, leads: DataFrame, orders: DataFrame, count: int = 20) -> DataFrame:
     """The promo codes on most orders. A code that a guest mistyped is no use."""
     with_promo = matching(leads.select("lead_id", "promo_code"), promo_codes, ["promo_code"])
-    discounted = lookup(orders.select("lead_id"), with_promo, ["lead_id"], "inner")
-    uses = aggregate(discounted, ["promo_code"], uses="count(*)")
+    ordered = aggregate(orders, ["lead_id"], orders="count(*)")
+    uses = aggregate(with_promo.join(ordered, "lead_id"), ["promo_code"], uses="sum(orders)")
     return top_rows(uses, "uses DESC, promo_code", count)
 
 

@@ -14,22 +14,23 @@ CREATED_AT = read_instant("created_utc_date_time")
 CONTENT = Json.column("content")
 
 
-def stg_messages(deliveries: DataFrame) -> DataFrame:
+def stg_messages(deliveries: DataFrame, has_copies: bool = True) -> DataFrame:
     """The first delivered copy of each message.
 
     A redelivery with another status is a copy. One with an edited text is kept as a second row
-    with the same ``message_sk``.
+    with the same ``message_sk``. Input that is known to have no copies needs no shuffle.
     """
-    unpacked = project(
+    messages = project(
         parse_json(deliveries, "content"),
         *deliveries.columns,
         message_subject=CONTENT.text("subject"),
         message_text=CONTENT.text("text"),
     )
     identity = ["uid", "thread_uid", "lead_uid", "created_utc_date_time"]
-    originals = first_per_key(unpacked, [*identity, "sender_type", "message_text"], "loaded_at, row_id")
+    if has_copies:
+        messages = first_per_key(messages, [*identity, "sender_type", "message_text"], "loaded_at, row_id")
     return project(
-        parse_json(originals, "attachments"),
+        parse_json(messages, "attachments"),
         message_sk=surrogate_key(*identity),
         message_id="uid",
         thread_id="thread_uid",

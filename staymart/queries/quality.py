@@ -5,12 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart.functions.sql import literal
+from staymart.jobs.publish import Gate, pass_through_gate
 from staymart.operators.frames import union_all
 from staymart.quality import sources
 from staymart.quality.checks import missing_values, orphaned_keys, repeated_keys, run_checks
 from staymart.quality.suites import MART_CHECKS, STAGING_CHECKS
 from staymart.queries.defaults import FRESHNESS_CHECKED_AT, models_of
 from staymart.sources.raw import RawTables
+from staymart.sources.scratch import materialize
 
 # The sources whose ``property_uid`` must lead to a property.
 PROPERTY_CHILDREN = (
@@ -19,9 +21,16 @@ PROPERTY_CHILDREN = (
 )
 
 
-def mart_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The failures of every test declared on the marts. Nothing is published, so a caller can still stop."""
-    return run_checks(models_of(spark, data_dir), MART_CHECKS)
+def mart_quality_report(spark: SparkSession, data_dir: str, gate: Gate | None = None) -> DataFrame:
+    """The failures of every test declared on the marts, before any is published.
+
+    A ``gate`` such as ``stop_on_failure`` sees each mart's results and may raise to stop the caller.
+    """
+    report = run_checks(models_of(spark, data_dir), MART_CHECKS)
+    if gate is not None:
+        report = materialize(report)
+        pass_through_gate(report, gate)
+    return report
 
 
 def staging_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

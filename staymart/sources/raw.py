@@ -45,6 +45,8 @@ class RawTables:
     With ``loaded_before`` they appear as they were at that instant. Without a folder all are empty.
     """
 
+    repeats_keys = True
+
     def __init__(self, spark: SparkSession, folder: str | None, loaded_before: datetime | None = None):
         self.spark = spark
         self._folder = folder

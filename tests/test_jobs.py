@@ -10,6 +10,7 @@ from staymart.jobs.publish import ChecksFailed, stop_on_failure
 from staymart.jobs.scheduled import run_daily, run_hourly, run_twice_monthly
 from staymart.quality.suites import MART_CHECKS, STAGING_CHECKS
 from staymart.queries.defaults import BACKFILL, RUN_AT
+from staymart.queries.quality import mart_quality_report
 from staymart.sources.warehouse import Warehouse
 from tests.support import bag, delivery, dicts, page, tuples, write_tables
 
@@ -54,6 +55,12 @@ def test_a_strict_gate_keeps_the_loads_but_publishes_no_marts(spark, tmp_path):
     assert warehouse.read("marts.dim_employees").count() == 1
 
 
+def test_the_mart_report_can_stop_its_caller(spark, tmp_path):
+    folder = write_tables(tmp_path, raw_leads=[delivery(uid="a", agency_uid="known")])
+    with pytest.raises(ChecksFailed, match="fct_bookings fails not_null on property_id$"):
+        mart_quality_report(spark, folder, gate=stop_on_failure)
+
+
 def test_the_command_line_starts_a_warehouse_from_nothing(spark, tmp_path):
     # The guest and the calling code are made up.
     guest = {"lastName": "Nobody", "phoneNumber": "+20 100 123 4567"}

@@ -1,6 +1,7 @@
 """Every query that SQL can state gives the same rows in Spark and in DuckDB."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -27,6 +28,19 @@ def exact_queries():
                 yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, damaged):
+    """Tables this small keep only a core or two busy, so the selected comparisons run side by side."""
+
+    def compare(query, statement):
+        assert_matches_sql(query(spark, damaged), statement, damaged)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {case["query"]: pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "statement"), list(exact_queries()))
-def test_query_agrees_with_sql_on_damaged_tables(spark, damaged, query, statement):
-    assert_matches_sql(query(spark, damaged), statement, damaged)
+def test_query_agrees_with_sql_on_damaged_tables(comparisons, query, statement):
+    comparisons[query].result()
