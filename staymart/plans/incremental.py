@@ -80,6 +80,8 @@ def update_fct_bookings(warehouse: Warehouse, raw: RawTables, since: datetime) -
     """
     if not warehouse.has(BOOKINGS_TABLE):
         raise ValueError(f"{BOOKINGS_TABLE} must be built in full before it can be updated.")
+    if not raw.repeats_keys:
+        raise ValueError("An update needs every delivery: merged tables forget which lead an order has left.")
     touched = materialize(touched_leads(raw, since))
     with warehouse.transaction():
         return warehouse.upsert(BOOKINGS_TABLE, bookings_of(raw, touched), ["lead_id"], removed=touched)

@@ -17,13 +17,6 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The JVM's own Unicode case mapping is all that is needed. ICU's takes many seconds to load on each executor.
     "spark.sql.icu.caseMappings.enabled": "false",
-    # Unlike the default INT96, this encoding has statistics, so filters on load time skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Streams that accept any lateness never expire their state, so it has to live on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 MAX_CONCURRENT_ACTIONS = 8
@@ -42,6 +35,8 @@ def build_session(app_name: str = "staymart", settings: Mapping[str, str] | None
         "spark.ui.enabled": "false",
         # A job runs a few hundred distinct stages, more than the default cache of compiled code holds.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Unlike the default INT96, this encoding has statistics, so filters on times skip row groups.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     }
     return configure(SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate())
 

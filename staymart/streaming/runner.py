@@ -18,6 +18,14 @@ DEFAULT_READ_OPTIONS = {"maxBytesPerTrigger": str(64 * 2**30)}
 # The file source ignores files that are a week older than its newest, which would lose late deliveries.
 _KEEP_OLD_FILES = {"maxFileAge": "36500d"}
 
+# A stream that accepts any lateness never expires its state, so the state has to live on disk.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def stream_table(spark: SparkSession, folder: str, table: str, options: Mapping[str, str]) -> DataFrame:
     """Follow the files of a table with its declared schema. Its folder must exist, but may be empty."""
@@ -66,6 +74,8 @@ class StreamJob:
             finally:
                 batch.unpersist()
 
+        for name, value in _STATE_DEFAULTS.items():
+            spark.conf.set(name, spark.conf.get(name, value))
         return (
             self.prepare(stream_table(spark, landing_dir, self.table, read_options))
             .writeStream.outputMode(self.output_mode)
