@@ -2,8 +2,8 @@
 
 from staymart.functions.sql import literal
 
-# Unicode white space at either end. Spark's trim() only knows the plain space.
-_OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+# From the first to the last character that is not Unicode white space. Spark's trim() only knows the plain space.
+_INNER_TEXT = r"(?sU)\S(?:.*\S)?"
 
 # How a null is spelt inside a hashed key. Keys that are already published depend on this exact text.
 NULL_IN_KEY = "_dbt_utils_surrogate_key_null_"
@@ -11,7 +11,7 @@ NULL_IN_KEY = "_dbt_utils_surrogate_key_null_"
 
 def strip(text: str) -> str:
     """The text without white space of any kind at either end."""
-    return f"regexp_replace({text}, {literal(_OUTER_SPACE)}, '')"
+    return f"regexp_extract({text}, {literal(_INNER_TEXT)}, 0)"
 
 
 def null_if_empty(text: str) -> str:

@@ -17,6 +17,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The JVM's own Unicode case mapping is all that is needed. ICU's takes many seconds to load on each executor.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Wide JSON projections fuse into methods above the size that the JVM compiles. Unfused, they run faster.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 MAX_CONCURRENT_ACTIONS = 8

@@ -16,7 +16,7 @@ from staymart.plans.staging.orders import stg_transactions
 from staymart.session import concurrently
 from staymart.sources.raw import NEWEST_DELIVERY
 from staymart.sources.warehouse import Warehouse
-from staymart.streaming.maintain import GroupSummary, keep_best
+from staymart.streaming.maintain import GroupSummary, first_sightings, keep_best
 from staymart.streaming.runner import StreamJob
 
 # The streamed endpoints, with the columns that do not come from the record's like-named fields.
@@ -119,7 +119,7 @@ _VOLUME_KEY = ["window_start", "message_channel", "sender_type"]
 
 
 def _hourly_volume(deliveries: DataFrame) -> DataFrame:
-    """Exact distinct counts: each message and each thread passes ``dropDuplicates`` once per hour and group."""
+    """Exact distinct counts: each message and each thread is counted when first seen in an hour and group."""
     timed = project(deliveries, "uid", "thread_uid", "sender_type", message_channel="type", sent_at=CREATED_AT)
     members = project(
         timed,
@@ -129,7 +129,7 @@ def _hourly_volume(deliveries: DataFrame) -> DataFrame:
         window_start="date_trunc('HOUR', sent_at)",
     )
     return aggregate(
-        members.where("window_start IS NOT NULL AND member IS NOT NULL").dropDuplicates(),
+        first_sightings(members.where("window_start IS NOT NULL AND member IS NOT NULL")),
         _VOLUME_KEY,
         message_count="count_if(kind = 'message')",
         thread_count="count_if(kind = 'thread')",

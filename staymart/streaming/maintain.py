@@ -1,8 +1,9 @@
-"""Batch steps that give the same tables in whatever order, and however often, rows arrive."""
+"""Steps that give the same tables in whatever order, and however often, rows arrive."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from staymart.operators.frames import union_all
@@ -11,6 +12,20 @@ from staymart.operators.ranking import first_per_key
 from staymart.sources.warehouse import Warehouse
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it.
+
+    The stateful ``dropDuplicates`` has no step before its shuffle, so a flood of copies would all
+    go to one task. Copies are therefore thinned out first, within each Arrow batch.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_rows, stream.schema).dropDuplicates()
+
+
 def with_rivals(warehouse: Warehouse, table: str, arrivals: DataFrame, key: Sequence[str]) -> DataFrame:
     """The arrivals together with the stored rows that have their keys."""
     stored = warehouse.find(table)
