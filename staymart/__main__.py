@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from staymart.ingest.sync import Backfill
 from staymart.jobs.full_build import build_warehouse
+from staymart.jobs.monitoring import check_freshness, publish_fetch_plan
 from staymart.jobs.publish import log_failures, stop_on_failure
 from staymart.jobs.scheduled import run_daily, run_hourly, run_twice_monthly
 from staymart.session import build_session
@@ -16,8 +17,12 @@ from staymart.sources.warehouse import Warehouse
 from staymart.streaming.jobs import STREAMS
 
 
-def _daily(spark: SparkSession, backfill: Sequence[str] | None, **options) -> None:
-    run_daily(spark, backfill=Backfill.parse(*backfill) if backfill else None, **options)
+class _ParseBackfill(argparse.Action):
+    def __call__(self, parser, namespace, values, option_string=None):
+        try:
+            setattr(namespace, self.dest, Backfill.parse(*values))
+        except ValueError as error:
+            raise argparse.ArgumentError(self, str(error)) from error
 
 
 def _stream(spark: SparkSession, name: str, **options) -> None:
@@ -29,10 +34,13 @@ def _seed(spark: SparkSession, csv: str, warehouse_dir: str) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    warehouse, landing, initial, gate = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    warehouse, landing, initial, backfill, gate = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     warehouse.add_argument("--warehouse", dest="warehouse_dir", required=True, help="folder that is written to")
     landing.add_argument("--landing", dest="landing_dir", required=True, help="folder in which new files land")
     initial.add_argument("--initial", dest="initial_dir", help="raw tables from before the warehouse existed")
+    backfill.add_argument(
+        "--backfill", nargs=2, metavar=("FROM", "TO"), action=_ParseBackfill, help="dates fetched for a new calendar"
+    )
     gate.add_argument(
         "--strict",
         dest="gate",
@@ -51,9 +59,10 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("hourly", run_hourly, "bookings, payments, guests and messages", landing, initial, gate)
-    daily = command("daily", _daily, "properties, prices and reviews", landing, initial, gate)
-    daily.add_argument("--backfill", nargs=2, metavar=("FROM", "TO"), help="dates fetched for a new calendar")
+    command("daily", run_daily, "properties, prices and reviews", landing, initial, backfill, gate)
     command("twice-monthly", run_twice_monthly, "agencies, employees and promo codes", landing, initial, gate)
+    command("fetch-plan", publish_fetch_plan, "publish the calendars, reviews and scores due today", initial, backfill)
+    command("freshness", check_freshness, "fail if a source has fallen behind its schedule", initial)
     build = command("build", build_warehouse, "rebuild and test everything from raw tables", gate)
     build.add_argument("--raw", dest="raw_dir", required=True, help="folder of raw tables")
     stream = command("stream", _stream, "keep a live table current", landing)

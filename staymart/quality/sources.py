@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from staymart.functions.sql import literal
 from staymart.operators.frames import aggregate, constant_table, project, union_all
 from staymart.sources.raw import RawTables
-from staymart.sources.schemas import RAW_COLUMNS, SOURCES
+from staymart.sources.schemas import SOURCES
 
 
 class Schedule(NamedTuple):
@@ -37,20 +37,17 @@ SCHEDULES = (
 
 def source_freshness(raw: RawTables, as_of: datetime, schedules: tuple[Schedule, ...] = SCHEDULES) -> DataFrame:
     """Grade each scheduled source pass, warn or error by the age of its newest load. No load is an error."""
-    limits = [
-        {"source_name": name, "raw_table": SOURCES[name].table, **schedule._asdict()}
+    limits = [{"source_name": name, **schedule._asdict()} for schedule in schedules for name in schedule.sources]
+    scheduled = constant_table(raw.spark, "source_name STRING, name STRING, warn_hours INT, error_hours INT", limits)
+    deliveries = union_all(
+        project(raw.deliveries(name), "loaded_at", source_name=literal(name))
         for schedule in schedules
         for name in schedule.sources
-    ]
-    scheduled = constant_table(
-        raw.spark, "source_name STRING, raw_table STRING, name STRING, warn_hours INT, error_hours INT", limits
     )
-    deliveries = union_all(project(raw.table(table), "*", raw_table=literal(table)) for table in RAW_COLUMNS)
-    named = project(deliveries, "raw_table", "loaded_at", source_name="coalesce(feed, raw_table)")
-    newest = aggregate(named, ["raw_table", "source_name"], last_loaded_at="max(loaded_at)")
+    newest = aggregate(deliveries, ["source_name"], last_loaded_at="max(loaded_at)")
     age = f"(unix_micros({literal(as_of)}) - unix_micros(last_loaded_at)) / 3600000000"
     return project(
-        scheduled.join(newest, ["raw_table", "source_name"], "left"),
+        scheduled.join(newest, "source_name", "left"),
         "source_name",
         schedule="name",
         last_loaded_at="last_loaded_at",

@@ -1,18 +1,23 @@
 """The scheduled jobs as an operator meets them: run twice, stopped by a gate, and started from nothing."""
 
 from collections import Counter
+from datetime import date
 
 import pytest
 
 from staymart.__main__ import main
+from staymart.ingest.loads import apply_loads
+from staymart.ingest.merged import MergedTables
+from staymart.ingest.properties import REVIEWS
 from staymart.jobs.full_build import MARTS, STAGING_VIEWS, build_warehouse
+from staymart.jobs.monitoring import StaleSources, check_freshness, publish_fetch_plan
 from staymart.jobs.publish import ChecksFailed, stop_on_failure
 from staymart.jobs.scheduled import run_daily, run_hourly, run_twice_monthly
 from staymart.quality.suites import MART_CHECKS, STAGING_CHECKS
 from staymart.queries.defaults import BACKFILL, RUN_AT
 from staymart.queries.quality import mart_quality_report
 from staymart.sources.warehouse import Warehouse
-from tests.support import bag, delivery, dicts, page, tuples, write_tables
+from tests.support import at, bag, delivery, dicts, page, tuples, write_tables
 
 
 def contents(warehouse: Warehouse) -> dict[str, Counter]:
@@ -80,6 +85,25 @@ def test_the_command_line_starts_a_warehouse_from_nothing(spark, tmp_path):
     assert tuples(warehouse.read("marts.dim_guests"), "inferred_country", "is_valid") == bag(("Nilea", True))
 
 
+def test_the_fetch_plan_and_freshness_follow_the_loads(spark, warehouse, tmp_path):
+    pages = [page("2026-02-02", "reviews", {"reviews": [{"uid": "r"}]}, "p")]
+    folder = write_tables(tmp_path / "input", raw_properties=[delivery(uid="p")], api_pages=pages)
+    tables = MergedTables(warehouse, folder)
+    apply_loads(tables, tables.table("api_pages"), [REVIEWS])
+
+    plan = publish_fetch_plan(spark, warehouse.root, folder, BACKFILL, today=date(2026, 2, 2))
+    assert tuples(plan, "feed", "is_backfill") == bag(("calendar", True), ("scores", False))
+    with pytest.raises(StaleSources, match="raw_properties") as stale:
+        check_freshness(spark, warehouse.root, folder, as_of=at("2026-02-03"))
+    assert "raw_property_reviews" not in str(stale.value)
+
+
+def test_the_command_line_rejects_a_long_backfill_before_any_work(capsys):
+    with pytest.raises(SystemExit):
+        main(["daily", "--landing", "unused", "--warehouse", "unused", "--backfill", "2020-01-01", "2025-12-31"])
+    assert "may span 1096 days" in capsys.readouterr().err
+
+
 def test_a_full_build_replaces_what_sql_sees(spark, tmp_path):
     for leads in (["a", "b"], ["c"]):
         raw_dir = write_tables(tmp_path / leads[0], raw_leads=[delivery(uid=uid) for uid in leads])
