@@ -121,8 +121,8 @@ def bag(*rows: tuple) -> Counter:
 def run_sql(statement: str, folder: Path | str) -> tuple[list[str], list[dict]]:
     """The columns and rows of a statement, run in an in-memory DuckDB that sees a data folder's tables."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         rows = database.execute(statement).fetchall()
         columns = [column[0] for column in database.description]
     return columns, [dict(zip(columns, row)) for row in rows]

@@ -20,21 +20,6 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.fixture
-def settings(spark):
-    """Change session settings for one test."""
-    changed = []
-
-    def change(values):
-        changed.extend(values)
-        for name, value in values.items():
-            spark.conf.set(name, value)
-
-    yield change
-    for name in changed:
-        spark.conf.unset(name)
-
-
 def test_no_model_forces_a_broadcast_leaves_the_jvm_or_funnels_into_one_task(spark, damaged, plan_of, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     models = models_of(spark, damaged)
