@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.llm.arrays import run_bounds, shingle_hashes, similar_to, sorted_sets
+from staymart.llm.candidates import BLOCK_ITEMS, Candidates
 from staymart.llm.frames import checkpoint, unwrap, wrap
 from staymart.llm.postings import shared_postings
 from staymart.llm.text import WORD_CHARACTER, fingerprint, readable, split_words, text_slices
-from staymart.llm.tiles import BLOCK_ITEMS, compare_tiles, tiles_by_key, with_links
-from staymart.operators.frames import aggregate, extend, project, union_all
+from staymart.llm.tiles import with_links
+from staymart.llm.union_find import with_leaders
+from staymart.operators.frames import aggregate, extend, union_all
 from staymart.operators.joins import lookup
 from staymart.operators.ranking import first_per_key
 
@@ -103,7 +105,8 @@ def jaccard_join(
     components, and a null id names a component only if it has no other. Other columns pass through, unless
     they are named like the added ones.
     """
-    rows, nodes = _link_texts(docs, similarity, id_column, text_column, block_items)
+    rows, nodes, candidates = _prepare(docs, similarity, id_column, text_column, block_items)
+    nodes = checkpoint(with_links(nodes, candidates.count_links(similarity.links)))
     labelled = extend(
         lookup(rows, nodes, ["node"]),
         n_shingles="coalesce(size, 0)",
@@ -119,17 +122,21 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Keep exactly one row of each component of ``jaccard_join``, one with its smallest id. Wordless rows stay."""
-    rows, nodes = _link_texts(docs, similarity, id_column, text_column, BLOCK_ITEMS)
+    """Keep exactly one row of each component of ``jaccard_join``, one with its smallest id. Wordless rows stay.
+
+    No links are counted, so a large group of near copies costs time in proportion to its size and not its square.
+    """
+    rows, nodes, candidates = _prepare(docs, similarity, id_column, text_column, BLOCK_ITEMS)
+    nodes = with_leaders(nodes, candidates.connect(similarity.links))
     distinct = first_per_key(rows.where("node IS NOT NULL"), ["node"], "id NULLS LAST")
     leading = distinct.join(nodes.where("node <> leader.node"), "node", "left_anti")
     return unwrap(union_all([leading, rows.where("node IS NULL")]))
 
 
-def _link_texts(
+def _prepare(
     docs: DataFrame, similarity: ShingleSimilarity, id_column: str, text_column: str, block_items: int
-) -> tuple[DataFrame, DataFrame]:
-    """The rows with the ``node`` of their text, and the nodes with their size, links and component's leader."""
+) -> tuple[DataFrame, DataFrame, Candidates]:
+    """The rows with the ``node`` of their text, the nodes with their size and first id, and their candidates."""
     node = F.when(F.col(text_column).rlike(WORD_CHARACTER), fingerprint(text_column))
     rows = wrap(docs, id=F.col(id_column), node=node, payload=readable(text_column))
     texts = rows.where(F.col("original")[text_column].rlike(WORD_CHARACTER)).drop("original")
@@ -144,9 +151,7 @@ def _link_texts(
         extend(texts, item=item), lambda part: similarity.prefixes(part, order.value), expected or 0
     )
     items = extend(nodes.drop("leader"), item=item, band=similarity.band("size"))
-    members, tiles = tiles_by_key(postings, items, block_items)
-    suspects = lookup(texts.drop("id"), members, ["node"], "inner").dropDuplicates(["node"])
-    return rows.drop("payload"), checkpoint(with_links(nodes, compare_tiles(suspects, tiles, similarity.links)))
+    return rows.drop("payload"), nodes, Candidates(postings, items, texts, block_items)
 
 
 def _census(texts: DataFrame, similarity: ShingleSimilarity) -> tuple[DataFrame, np.ndarray]:

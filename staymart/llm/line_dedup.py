@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.llm.arrays import GOLDEN, offsets_of, scramble, shingle_hashes, similar_to, sorted_distinct, sorted_sets
+from staymart.llm.candidates import BLOCK_ITEMS, Candidates
 from staymart.llm.frames import checkpoint, unwrap, wrap
 from staymart.llm.postings import shared_postings
 from staymart.llm.text import WORD_CHARACTER, fingerprint, readable, utf8_of
-from staymart.llm.tiles import BLOCK_ITEMS, compare_tiles, tiles_by_key
 from staymart.llm.union_find import with_leaders
 from staymart.operators.frames import aggregate, extend, project
 from staymart.operators.joins import join_nulls_equal, lookup
@@ -115,9 +115,8 @@ def dedup_lines(
 
     item = "xxhash64(node)"
     postings = shared_postings(extend(lines, item=item), similarity.band_keys, places.count() * similarity.bands)
-    members, tiles = tiles_by_key(postings, extend(nodes.drop("leader"), item=item, band="0"), block_items)
-    suspects = lookup(lines.select("node", "payload"), members, ["node"], "inner").dropDuplicates(["node"])
-    leaders = with_leaders(nodes.select("node", "leader"), compare_tiles(suspects, tiles, similarity.links))
+    candidates = Candidates(postings, extend(nodes.drop("leader"), item=item, band="0"), lines, block_items)
+    leaders = with_leaders(nodes.select("node", "leader"), candidates.connect(similarity.links))
 
     surplus = lookup(places, leaders, ["node"], "inner").where("NOT place <=> leader").select("place.*")
     removed = checkpoint(aggregate(surplus, ["id", "text_hash"], removed_lines="sort_array(collect_set(line_no))"))
