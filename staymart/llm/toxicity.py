@@ -27,7 +27,7 @@ from staymart.llm.text import map_texts, readable, split_words, text_slices
 from staymart.operators.frames import aggregate
 
 # A term is this many leading characters of a word and its closing space. The longest is in effect the word.
-TERM_LENGTHS = (4, 6, 32)
+TERM_LENGTHS = (3, 4, 5, 6, 7, 8, 32)
 
 _PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„…–—"
 _SHORT_TEXT_WORDS = 100
@@ -40,17 +40,19 @@ class Training:
     """Bounds on what is held in one place, and the optimiser's settings.
 
     At most ``max_positives`` confirmed examples are used, drawn by hash. Of their ``max_candidates`` most
-    common terms, the ``max_terms`` best whose G statistic reaches ``min_evidence`` become features.
+    common terms, the ``max_terms`` best become features. A term needs a G statistic of ``min_evidence``, and
+    an estimated ``min_precision`` of the texts that hold it must be toxic.
     """
 
     max_positives: int = 10_000
     max_candidates: int = 100_000
     max_terms: int = 1024
     min_evidence: float = 10.0
+    min_precision: float = 0.25
     shard_rows: int = 50_000
     steps: int = 300
-    learning_rate: float = 0.05
-    decay: float = 1e-5
+    learning_rate: float = 0.1
+    decay: float = 3e-5
 
 
 class Features(NamedTuple):
@@ -113,8 +115,7 @@ def fit_toxicity(
     n_rows = rows.count()
     terms = _telling_terms(positives, rows, n_rows, prior, training)
     if not len(terms):
-        odds = np.clip([prior, 1 - prior], 1e-9, None)
-        return ToxicityModel([], np.log(odds[:1] / odds[1]))
+        return ToxicityModel([], np.array([_log_odds(prior)]))
 
     features = map_texts("text", lambda texts: _to_lists(term_features(texts, terms)[1]), _FEATURES).alias("features")
     examples = _from_lists(positives.select("id", features).toArrow().sort_by("id")["features"])
@@ -138,10 +139,11 @@ def minimise_risk(
 ) -> np.ndarray:
     """Adam on the non-negative risk with the sigmoid loss. Each unlabelled row stands for ``counts`` texts.
 
-    Term weights stay at or above zero, so adding harmless words to a text never vouches for it.
+    Term weights stay at or above zero, so that no word vouches for a text.
     """
     shares = counts / counts.sum()
     weights, mean, square = np.zeros((3, width + 1))
+    weights[-1] = _log_odds(prior)
     for step in range(1, training.steps + 1):
         toxic, any_text = _sigmoid(positives.margins(weights)), _sigmoid(unlabelled.margins(weights))
         toxic_gradient = positives.gradient(toxic * (1 - toxic) * prior / positives.height, width)
@@ -178,7 +180,7 @@ def term_features(texts: pa.Array, known: pa.Array | None = None) -> tuple[pa.Ar
 
 
 def _telling_terms(positives: DataFrame, rows: DataFrame, n_rows: int, prior: float, training: Training) -> pa.Array:
-    """Terms whose texts are estimated to be mostly toxic, on evidence that chance would rarely give."""
+    """The terms that are more common in the positives than in all rows, by more than chance would make them."""
     frequent = _term_counts(positives, None).where(f"texts >= {_MIN_EXAMPLES}")
     candidates = frequent.orderBy(F.desc("texts"), "term").limit(training.max_candidates).toArrow().sort_by("term")
     terms = candidates["term"].combine_chunks().cast(pa.large_string())
@@ -189,7 +191,8 @@ def _telling_terms(positives: DataFrame, rows: DataFrame, n_rows: int, prior: fl
     in_toxic = candidates["texts"].to_numpy() / (n_positives + 1)
     in_all = _term_counts(rows, terms).toArrow().sort_by("term")["texts"].to_numpy() / (n_rows + 1)
     divergence = in_toxic * np.log(in_toxic / in_all) + (1 - in_toxic) * np.log((1 - in_toxic) / (1 - in_all))
-    evidence = np.where(2 * prior * in_toxic >= in_all, 2 * n_positives * divergence * (in_toxic > in_all), 0)
+    is_precise = (in_toxic > in_all) & (prior * in_toxic >= training.min_precision * in_all)
+    evidence = 2 * n_positives * divergence * is_precise
     best = np.argsort(-evidence, kind="stable")[: training.max_terms]
     return terms.take(best[evidence[best] >= training.min_evidence])
 
@@ -220,5 +223,9 @@ def _from_lists(lists: pa.ChunkedArray) -> Features:
     return Features(len(lists), pc.list_parent_indices(lists).to_numpy(), terms, values)
 
 
+def _log_odds(share: float) -> float:
+    return np.log(max(share, 1e-9) / max(1 - share, 1e-9))
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
