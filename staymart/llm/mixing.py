@@ -70,11 +70,11 @@ def mix_sources(
     sources = checkpoint(extend(sources, weight="greatest(double(weight), 0)"))
     sources = extend(source_targets(sources, budget_share, max_epochs), rest="try_mod(target, source_size)")
 
-    thresholds = _thresholds(draws.where("size > 0"), sources.select("source", "rest"), bucket_bits)
+    thresholds = _thresholds(draws.where("size > 0"), sources.where("rest > 0").select("source", "rest"), bucket_bits)
     plan = join_nulls_equal(sources, thresholds, ["source"], "left")
     plan = checkpoint(extend(plan, epochs="int(round(try_divide(target - rest, source_size)))"))
     mixed = join_nulls_equal(rows, plan, ["source"], "left")
-    mixed = extend(mixed, copies="coalesce(epochs + int(draw < threshold), 0)")
+    mixed = extend(mixed, copies="coalesce(epochs, 0) + int(draw < coalesce(threshold, 0))")
     return unwrap(mixed, "size", "source_size", "target", "copies")
 
 

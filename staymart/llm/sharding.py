@@ -37,8 +37,8 @@ def assign_shards(
 ) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, the row's place in its shard from 0 without gaps.
 
-    Rows with equal groups, null included, stay together. Groups come by their smallest order value, and rows
-    within them by their own; nulls come first and ties in any order. A null size or one under 1 counts as 1.
+    Rows with equal groups, null included, stay together. Groups come by their smallest non-null order value,
+    and rows within them by their own; nulls come first and ties in any order. A size under 1, or null, counts as 1.
     A group too large for the capacity fills a shard alone, so that the others stay even. Shards stay empty
     only if there are too few groups. Other columns pass through, unless named like the added ones; as they
     are sorted along, it is cheapest to pass keys and join the texts afterwards.
