@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from staymart.discovery.fields import fields_by_owner, profile_records, typed_columns
+from staymart.discovery.fields import MAX_FIELDS, fields_by_owner, profile_records, typed_columns, with_marked_record
 from staymart.functions.sql import identifier, literal
 from staymart.ingest.records import LAST_DELIVERED, PLACE, ROW_ID, identified, parse_records
 from staymart.operators.frames import constant_table, extend, project
@@ -11,15 +11,18 @@ from staymart.operators.ranking import first_per_key
 from staymart.sources.warehouse import Warehouse
 
 
-def evolve_table(warehouse: Warehouse, records: DataFrame, endpoint: str, initial: DataFrame) -> DataFrame:
+def evolve_table(
+    warehouse: Warehouse, records: DataFrame, endpoint: str, initial: DataFrame, max_fields: int = MAX_FIELDS
+) -> DataFrame:
     """Upsert an endpoint's records by uid into ``evolving.<endpoint>``, which starts as ``initial``.
 
-    A field with a value becomes a column and no column is dropped. Where types disagree, whole
-    numbers widen to doubles and anything else to text. Each new layout is added to ``schemas.<endpoint>``.
+    A field with a value becomes a column and no column is dropped. Where types disagree the column becomes
+    text, since even a double would round large whole numbers. Each new layout is added to ``schemas.<endpoint>``.
+    Records with more than ``max_fields`` between them raise ``ValueError``.
     """
     name = f"evolving.{endpoint}"
     target = warehouse.read(name) if warehouse.has(name) else initial
-    batch = _last_delivered(identified(parse_records(records, endpoint)), endpoint)
+    batch = _last_delivered(with_marked_record(identified(parse_records(records, endpoint))), endpoint, max_fields)
     casts = _widening_casts(target, batch)
     with warehouse.transaction():
         merged = warehouse.replace(name, upsert(extend(target, **casts), extend(batch, **casts), ["uid"]))
@@ -27,10 +30,11 @@ def evolve_table(warehouse: Warehouse, records: DataFrame, endpoint: str, initia
     return merged
 
 
-def _last_delivered(parsed: DataFrame, endpoint: str) -> DataFrame:
+def _last_delivered(parsed: DataFrame, endpoint: str, max_fields: int) -> DataFrame:
     """The last record of each uid, with a column for every field that any record has a value for."""
-    fields = [field for field in fields_by_owner(profile_records(parsed))[endpoint] if field.data_type]
-    values = typed_columns(fields) | {"uid": "uid"}
+    if (fields := fields_by_owner(profile_records(parsed), max_fields)[endpoint]) is None:
+        raise ValueError(f"The records of {endpoint} have more than {max_fields} distinct fields.")
+    values = typed_columns([field for field in fields if field.data_type], widen_to_double=False) | {"uid": "uid"}
     # The record's own fields travel in a struct, out of the way of the columns that rank it.
     packed = ", ".join(f"{literal(column)}, {value}" for column, value in values.items())
     ranked = project(parsed, "uid", "loaded_at", *PLACE, row_id=ROW_ID, fields=f"named_struct({packed})")
@@ -38,12 +42,9 @@ def _last_delivered(parsed: DataFrame, endpoint: str) -> DataFrame:
 
 
 def _widening_casts(target: DataFrame, batch: DataFrame) -> dict[str, str]:
-    stored_types, casts = dict(target.dtypes), {}
-    for column, landed_type in batch.dtypes:
-        types = {landed_type, stored_types.get(column, landed_type)}
-        if len(types) > 1:
-            casts[column] = f"CAST({identifier(column)} AS {'DOUBLE' if types == {'bigint', 'double'} else 'STRING'})"
-    return casts
+    stored_types = dict(target.dtypes)
+    clashing = [column for column, landed_type in batch.dtypes if stored_types.get(column, landed_type) != landed_type]
+    return {column: f"string({identifier(column)})" for column in clashing}
 
 
 def _record_layout(warehouse: Warehouse, name: str, table: DataFrame) -> None:

@@ -1,16 +1,18 @@
 """Finding the fields of JSON records. It is an aggregation, so only the list of fields leaves the executors."""
 
+import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from staymart.functions.json import Json
+from staymart.functions.json_text import unmark, unmark_scalar
 from staymart.functions.sql import identifier, literal
 from staymart.ingest.records import RECORD
 from staymart.operators.frames import aggregate, empty_table, extend, project, union_all
 
-# More fields than this means that some object is a map keyed by data, which no table can hold.
+# An object with more fields than this is a map keyed by data, which no table can hold as columns.
 MAX_FIELDS = 10_000
 
 LINEAGE_COLUMNS = ("row_id", "loaded_at", "parent_row_id", "list_position")
@@ -18,6 +20,10 @@ LINEAGE_COLUMNS = ("row_id", "loaded_at", "parent_row_id", "list_position")
 # A record's place in the landed pages. Unlike a hash it cannot collide, so child rows can point to it.
 RECORD_ID = "concat(page_id, '/', position) AS row_id"
 
+# Records are read from their marked text, which alone tells ``1.0`` from ``1`` and keeps every digit.
+MARKED_RECORD = Json("record_marked")
+
+_RESERVED_NAME = f"(?:{'|'.join(LINEAGE_COLUMNS)}|)(?:_field)*"
 _WORD_BREAK = r"(?<=[\p{Ll}0-9])(?=[A-Z])"
 
 
@@ -47,8 +53,9 @@ def profile_fields(objects: DataFrame) -> DataFrame:
     data_type = """CASE
         WHEN cardinality(kinds) = 0 THEN NULL
         WHEN forall(kinds, kind -> kind IN ('OBJECT', 'ARRAY')) THEN 'json'
-        WHEN cardinality(kinds) = 1 THEN lower(kinds[0])
-        WHEN kinds = array('BIGINT', 'DOUBLE') THEN 'double'
+        WHEN kinds = array('BOOLEAN') THEN 'boolean'
+        WHEN forall(kinds, kind -> kind IN ('BIGINT', 'HUGEINT')) THEN 'bigint'
+        WHEN forall(kinds, kind -> kind IN ('BIGINT', 'HUGEINT', 'DOUBLE')) THEN 'double'
         ELSE 'string' END"""
     return columns.selectExpr(
         "owner", "column_name",
@@ -58,34 +65,55 @@ def profile_fields(objects: DataFrame) -> DataFrame:
     ).where("column_name IS NOT NULL")
 
 
-def profile_records(parsed: DataFrame) -> DataFrame:
-    """``profile_fields`` of the top level of parsed records, each owned by its endpoint."""
-    return profile_fields(project(parsed, "loaded_at", owner="endpoint", members=RECORD.members()))
+def with_marked_record(records: DataFrame) -> DataFrame:
+    """Make records readable through ``MARKED_RECORD``."""
+    return project(records, "*", record_marked=RECORD.marked)
+
+
+def profile_records(marked: DataFrame) -> DataFrame:
+    """``profile_fields`` of the top level of marked records, each owned by its endpoint."""
+    return profile_fields(project(marked, "loaded_at", owner="endpoint", members=MARKED_RECORD.members()))
 
 
-def fields_by_owner(profile: DataFrame) -> dict[object, list[Row]]:
-    """Fetch a profile, to build select lists from. An owner without fields has an empty list."""
-    fields = profile.orderBy("owner", "column_name").take(MAX_FIELDS + 1)
-    if len(fields) > MAX_FIELDS:
-        raise ValueError(f"The records have more than {MAX_FIELDS} distinct fields.")
+def fields_by_owner(profile: DataFrame, max_fields: int = MAX_FIELDS) -> dict[object, list[Row] | None]:
+    """Fetch a profile, to build select lists from. An owner with more than ``max_fields`` has None instead."""
+    ranked = project(profile, "*", rank="row_number() OVER (PARTITION BY owner ORDER BY column_name)")
     owners = defaultdict(list)
-    for field in fields:
+    for field in sorted(ranked.where(f"rank <= {max_fields + 1:d}").collect(), key=lambda field: field.rank):
         owners[field.owner].append(field)
-    return owners
+    return owners | {owner: None for owner, fields in owners.items() if len(fields) > max_fields}
 
 
 def column_name(name: str) -> str:
-    """A field that would take a lineage column's name, or has none, gets a suffix."""
-    return f"{name}_field" if name in (*LINEAGE_COLUMNS, "") else name
+    """A field that would take a lineage column's name, or has none, gets a suffix. So does one that has it already."""
+    return f"{name}_field" if re.fullmatch(_RESERVED_NAME, name) else name
+
+
+def field_name(column: str) -> str:
+    """SQL that undoes ``column_name``."""
+    return f"regexp_replace({column}, {literal(rf'\A({_RESERVED_NAME})_field\z')}, '$1')"
+
+
+def stored_type(kinds: Collection[str], widen_to_double: bool = True) -> str:
+    """The column type for some kinds of value. Mixtures, and whole numbers beyond 64 bits, are kept as text."""
+    if widen_to_double and set(kinds) == {"BIGINT", "DOUBLE"}:
+        return "DOUBLE"
+    return next((kind for kind in ("BIGINT", "DOUBLE", "BOOLEAN") if set(kinds) == {kind}), "STRING")
+
+
+def scalar_value(place: Json, data_type: str, nested: str = "NULL") -> str:
+    """The scalar at a place in a marked document, or ``nested`` if an object or array is there."""
+    text = f"IF({place.is_object()} OR {place.items()} IS NOT NULL, {nested}, {unmark_scalar(place.any_text())})"
+    return f"try_cast({text} AS {data_type})"
 
 
-def typed_columns(fields: Sequence[Row]) -> dict[str, str]:
-    """The expression for each top-level field of a parsed record. Objects and arrays stay JSON text."""
+def typed_columns(fields: Sequence[Row], widen_to_double: bool = True) -> dict[str, str]:
+    """The expression for each top-level field of a marked record. Objects and arrays stay JSON text."""
     columns = {}
     for field in fields:
-        data_type = "string" if field.data_type in (None, "json") else field.data_type
-        spellings = ", ".join(RECORD.member(key).cast(data_type) for key in field.keys)
-        columns[column_name(field.column_name)] = f"coalesce({spellings})"
+        data_type, places = stored_type(field.kinds, widen_to_double), map(MARKED_RECORD.member, field.keys)
+        spellings = (scalar_value(place, data_type, unmark(place.any_text())) for place in places)
+        columns[column_name(field.column_name)] = f"coalesce({', '.join(spellings)})"
     return columns
 
 
@@ -106,7 +134,10 @@ def _shapes(objects: DataFrame) -> DataFrame:
     kind = f"""CASE
         WHEN {value.is_object()} THEN 'OBJECT'
         WHEN {value.items()} IS NOT NULL THEN 'ARRAY'
-        ELSE replace(substring_index(schema_of_variant(member.value), '(', 1), 'DECIMAL', 'DOUBLE') END"""
+        WHEN {value.any_text()} = '#-0:' THEN 'BIGINT'
+        WHEN {value.any_text()} RLIKE '^#[^:]' THEN 'DOUBLE'
+        WHEN startswith(schema_of_variant(member.value), 'D') THEN 'HUGEINT'
+        ELSE schema_of_variant(member.value) END"""
     shaped = extend(objects, shape=f"transform(map_entries(members), member -> struct(member.key, {kind} AS kind))")
     named = extend(
         aggregate(shaped, ["owner", "shape"], records="count(*)", first_load="min(loaded_at)"),

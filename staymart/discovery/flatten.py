@@ -6,9 +6,18 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from staymart.discovery.fields import RECORD_ID, column_name, fields_by_owner, profile_fields
+from staymart.discovery.fields import (
+    MAX_FIELDS,
+    RECORD_ID,
+    column_name,
+    fields_by_owner,
+    profile_fields,
+    scalar_value,
+    stored_type,
+)
 from staymart.functions.json import Json
-from staymart.ingest.records import RECORD, parse_records
+from staymart.functions.sql import literal
+from staymart.ingest.records import RECORD
 from staymart.operators.frames import project, union_all
 from staymart.session import concurrently
 from staymart.sources.warehouse import Warehouse
@@ -26,21 +35,23 @@ class _Place(NamedTuple):
         return self.kinds - {"OBJECT", "ARRAY"}
 
 
-def flatten_records(warehouse: Warehouse, records: DataFrame, endpoints: Sequence[str]) -> dict[str, DataFrame]:
+def flatten_records(
+    warehouse: Warehouse, records: DataFrame, endpoints: Sequence[str], max_fields: int = MAX_FIELDS
+) -> dict[str, DataFrame]:
     """Write ``flat.<endpoint>`` and its child tables ``flat.<endpoint>__<column>``, and return them by name.
 
     Child rows carry ``parent_row_id`` and ``list_position``. An element that is no object is a
-    field named ``value``.
+    field named ``value``. An object with more than ``max_fields`` over all records raises ``ValueError``.
     """
 
     def flatten_endpoint(endpoint: str) -> dict[str, DataFrame]:
-        roots = project(parse_records(records, endpoint), RECORD_ID, "loaded_at", node=RECORD.value())
+        roots = project(records.where(f"endpoint = {literal(endpoint)}"), RECORD_ID, "loaded_at", node=RECORD.marked)
         waiting, written = defaultdict(list, {endpoint: [roots]}), {}
         while waiting:
             # A child's name extends its parent's, so the shortest name has all of its rows.
             name = min(waiting, key=len)
             rows = union_all(waiting.pop(name))
-            places = list(_places(rows))
+            places = list(_places(rows, name, max_fields))
             flat = project(rows, "* EXCEPT (node)", **_scalar_columns(places))
             written[name] = warehouse.replace(f"flat.{name}", flat)
             for number, place in enumerate(places):
@@ -53,13 +64,15 @@ def flatten_records(warehouse: Warehouse, records: DataFrame, endpoints: Sequenc
     return {name: table for family in families.values() for name, table in family.items()}
 
 
-def _places(rows: DataFrame) -> Iterator[_Place]:
-    """Every path through the objects of the VARIANT ``node``, found with one pass per level of nesting."""
+def _places(rows: DataFrame, table: str, max_fields: int) -> Iterator[_Place]:
+    """Every path through the objects of the marked ``node``, found with one pass per level of nesting."""
     objects = [("", Json("node"))]
     while objects:
         members = ", ".join(value.members() for _, value in objects)
         level = rows.selectExpr("loaded_at", f"posexplode(array({members})) AS (owner, members)")
-        fields = fields_by_owner(profile_fields(level))
+        fields = fields_by_owner(profile_fields(level), max_fields)
+        if None in fields.values():
+            raise ValueError(f"An object in {table} has more than {max_fields} distinct fields.")
         found = [
             _Place(prefix + field.column_name, parent.member(key), set(field.kinds))
             for owner, (prefix, parent) in enumerate(objects)
@@ -79,10 +92,8 @@ def _scalar_columns(places: Sequence[_Place]) -> dict[str, str]:
 
     columns = {}
     for name, sources in sorted(by_column.items()):
-        kinds = set().union(*(place.scalar_kinds for place in sources))
-        data_type = "DOUBLE" if kinds == {"BIGINT", "DOUBLE"} else kinds.pop() if len(kinds) == 1 else "STRING"
-        values = (place.value.text() if data_type == "STRING" else place.value.cast(data_type) for place in sources)
-        columns[name] = f"coalesce({', '.join(values)})"
+        data_type = stored_type(set().union(*(place.scalar_kinds for place in sources)))
+        columns[name] = f"coalesce({', '.join(scalar_value(place.value, data_type) for place in sources)})"
     return columns
 
 

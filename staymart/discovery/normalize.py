@@ -1,25 +1,41 @@
 """One table per endpoint, with a typed column per top-level field."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
-from staymart.discovery.fields import RECORD_ID, fields_by_owner, profile_records, typed_columns
-from staymart.ingest.records import parse_records
+from staymart.discovery.fields import (
+    MAX_FIELDS,
+    RECORD_ID,
+    fields_by_owner,
+    profile_records,
+    typed_columns,
+    with_marked_record,
+)
+from staymart.functions.sql import literal
 from staymart.operators.frames import project
 from staymart.session import concurrently
 from staymart.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
-def normalize_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+def normalize_records(warehouse: Warehouse, records: DataFrame, max_fields: int = MAX_FIELDS) -> DataFrame:
     """Write ``normalized.<endpoint>``, with nested values kept as JSON text.
 
-    Returns the schemas found, which are also stored as ``schemas.normalized``.
+    An endpoint with more than ``max_fields`` keeps its records whole, in a column ``record``. Returns the
+    schemas found for all endpoints, which are also stored as ``schemas.normalized``.
     """
+    marked = with_marked_record(records)
     with warehouse.transaction():
-        profile = warehouse.replace("schemas.normalized", profile_records(parse_records(records)))
-        fields = fields_by_owner(profile)
+        profile = warehouse.replace("schemas.normalized", profile_records(marked))
+        fields = fields_by_owner(profile, max_fields)
 
         def write(endpoint: str) -> None:
-            table = project(parse_records(records, endpoint), RECORD_ID, "loaded_at", **typed_columns(fields[endpoint]))
+            if fields[endpoint] is None:
+                log.warning("%s has more than %d fields, so its records are stored whole.", endpoint, max_fields)
+            columns = {"record": "record"} if fields[endpoint] is None else typed_columns(fields[endpoint])
+            table = project(marked.where(f"endpoint = {literal(endpoint)}"), RECORD_ID, "loaded_at", **columns)
             warehouse.replace(f"normalized.{endpoint}", table)
 
         concurrently(warehouse.spark, write, fields)

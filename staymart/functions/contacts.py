@@ -35,7 +35,7 @@ def clean_email(email: str, blocked: Sequence[str] = STAFF_EMAIL_FRAGMENTS) -> s
     conditions = [
         f"{lowered} RLIKE {literal(_EMAIL)}",
         f"NOT startswith({lowered}, {literal(TRIAL_MARKER)})",
-        *(f"NOT contains({lowered}, {literal(fragment)})" for fragment in blocked),
+        *(f"NOT contains({lowered}, {literal(fragment.lower())})" for fragment in blocked),
     ]
     return f"CASE WHEN {' AND '.join(conditions)} THEN {lowered} END"
 

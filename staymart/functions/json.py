@@ -10,23 +10,20 @@ Numbers and booleans may be bare or quoted.
 """
 
 import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from staymart.functions.json_text import mark, unmark, unmark_scalar
 from staymart.functions.numbers import read_decimal, read_flag, read_whole
 from staymart.functions.sql import literal
 from staymart.functions.times import read_instant
 
 
-def _parsed(column: str) -> str:
-    """Spark stops reading after the first JSON value. Inside an envelope, whatever trails it is a syntax error."""
-    return f"""try_variant_get(try_parse_json(concat('[{{"v":', {column}, '}}]')), '$[0].v')"""
-
-
 def parse_json(frame: DataFrame, *columns: str) -> DataFrame:
     """Add the parsed form of JSON text columns. Spark prunes the ones that nothing reads."""
-    return frame.selectExpr("*", *(f"{_parsed(column)} AS {column}_parsed" for column in columns))
+    return _parse(frame, columns, "{}")
 
 
 def parse_json_for_filters(frame: DataFrame, column: str) -> DataFrame:
@@ -35,21 +32,41 @@ def parse_json_for_filters(frame: DataFrame, column: str) -> DataFrame:
     Catalyst pushes a filter below a projection by copying the projected expression into it, which
     would parse the text again for every field tested. It does not push one below a generator.
     """
-    return frame.selectExpr("*", f"explode(array({_parsed(column)})) AS {column}_parsed")
+    return _parse(frame, [column], "explode(array({}))")
+
+
+def _parse(frame: DataFrame, columns: Sequence[str], wrapper: str) -> DataFrame:
+    """Spark stops reading after the first JSON value, and would accept whatever trails it.
+
+    So a text is parsed as the first element of an array, with its own hash as the second. That hash turns up in
+    its place only if the text is exactly one value, since no text can spell its own hash.
+    """
+    sealed = (f"try_parse_json(concat('[', {name}, ',', xxhash64({name}), ']')) AS {name}_sealed" for name in columns)
+    opened = []
+    for name in columns:
+        envelope = Json(f"{name}_sealed")
+        value = f"IF({envelope.cast('BIGINT', '[1]')} = xxhash64({name}), {envelope.value('[0]')}, NULL)"
+        opened.append(f"{wrapper.format(value)} AS {name}_parsed")
+    envelopes = ", ".join(f"{name}_sealed" for name in columns)
+    return frame.selectExpr("*", *sealed).selectExpr(f"* EXCEPT ({envelopes})", *opened)
 
 
 @dataclass(frozen=True)
 class Json:
-    """A place inside a parsed document. Paths are dotted, with indexes in brackets: ``fees.otherFees[0]``."""
+    """A place inside a parsed document. Paths are dotted, with indexes in brackets: ``fees.otherFees[0]``.
+
+    VARIANT forgets how a number was spelt. ``marked`` is the same document parsed from its marked text, which
+    remembers, and is evaluated only where a number has to come out as text.
+    """
 
     variant: str
     path: str = ""
-    text_column: str | None = None
+    marked: str | None = None
 
     @classmethod
     def column(cls, name: str) -> "Json":
         """The document of a column that went through ``parse_json``."""
-        return cls(f"{name}_parsed", text_column=name)
+        return cls(f"{name}_parsed", marked=f"try_parse_json({mark(name)})")
 
     def at(self, path: str) -> "Json":
         """The place further down a path."""
@@ -59,15 +76,29 @@ class Json:
         """The value under one object key, which may hold any character."""
         if re.fullmatch(r"\w+", key, re.ASCII):
             return self.at(key)
-        return Json(f"try_element_at({self.members()}, {literal(key)})")
+        return self.pick(lambda place: f"try_element_at({place.members()}, {literal(key)})")
+
+    def pick(self, choose: Callable[["Json"], str]) -> "Json":
+        """The value that ``choose`` finds from this place, where no fixed path leads to it."""
+        return Json(choose(self), marked=self.marked and choose(self.as_marked()))
+
+    def each(self, path: str, read: Callable[["Json"], str]) -> str:
+        """An array of what ``read`` makes of each element of an array, whose index it may use as ``position``."""
+        element = Json("item", marked=f"get({self.as_marked().items(path)}, position)")
+        return f"transform({self.items(path)}, (item, position) -> {read(element)})"
+
+    def as_marked(self) -> "Json":
+        """The same place in the marked document."""
+        if self.marked is None:
+            raise ValueError(f"{self.variant} has no source text to read spellings from.")
+        return Json(self.marked, self.path)
 
     def text(self, path: str = "") -> str:
-        """A scalar as text. A number in a parsed column keeps its spelling, trailing zeros included."""
-        place = self.at(path)
-        kind = f"schema_of_variant({place.value()})"
+        """A scalar as text. A number keeps its spelling, trailing zeros included."""
+        kind, as_written = f"schema_of_variant({self.value(path)})", unmark_scalar(self.as_marked().any_text(path))
         return (
-            f"CASE WHEN {kind} IN ('STRING', 'BIGINT', 'BOOLEAN') THEN {place.any_text()}"
-            f" WHEN startswith({kind}, 'D') THEN {place._fraction_as_written()} END"
+            f"CASE WHEN {kind} IN ('STRING', 'BOOLEAN') THEN {self.any_text(path)}"
+            f" WHEN left({kind}, 3) IN ('BIG', 'DEC', 'DOU') THEN {as_written} END"
         )
 
     def decimal(self, path: str = "") -> str:
@@ -87,8 +118,8 @@ class Json:
         return self.cast("STRING", path)
 
     def dump(self, path: str = "") -> str:
-        """The value as JSON text; null for a JSON null."""
-        return f"nullif(to_json({self.value(path)}), 'null')"
+        """The value as JSON text, with numbers as written; null for a JSON null."""
+        return unmark(f"nullif(to_json({self.as_marked().value(path)}), 'null')")
 
     def value(self, path: str = "") -> str:
         """The value as a VARIANT."""
@@ -112,12 +143,3 @@ class Json:
     def cast(self, data_type: str, path: str = "") -> str:
         """The value under Spark's own lenient cast."""
         return f"try_variant_get({self.variant}, {literal('$' + self.at(path).path)}, '{data_type}')"
-
-    def _fraction_as_written(self) -> str:
-        """VARIANT prints 1.50 as 1.5, so this rare case quotes the number in the source text and reads that."""
-        if not self.text_column:
-            return self.any_text()
-        key = self.path.rpartition(".")[2]
-        keyed_number = rf'("\Q{key}\E"\s*:\s*)(-?\d[\w.+-]*)'
-        quoted = f"""regexp_replace({self.text_column}, {literal(keyed_number)}, '$1"$2"')"""
-        return f"get_json_object({quoted}, {literal('$' + self.path)})"

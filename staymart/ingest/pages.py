@@ -1,56 +1,34 @@
-"""Cutting response bodies into the JSON text of their records.
-
-Spark's text JSON functions do this several times faster than VARIANT can print records. But they
-cannot tell an object from a string that spells one, and they pass fractions through a double. So
-the rare body where either could matter goes through VARIANT.
-"""
+"""Cutting response bodies into the JSON text of their records, with every number as it was written."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from staymart.functions.json import Json, parse_json
+from staymart.functions.json_text import mark, unmark
 from staymart.functions.sql import literal
 from staymart.ingest.endpoints import ENDPOINTS
-from staymart.ingest.triage import REQUEST, record_candidates
-from staymart.operators.frames import extend
-
-# A string that opens with a bracket, or a fraction that may have more digits than a double keeps.
-_NEEDS_VARIANT = r'"(?:[{\[]|\\u00[57][bB])|\.\d(?:\d{7}|(?<=\d{9}\.\d))'
-
-# Everything up to the next number with a fraction or exponent that is not inside a string, and that number.
-_NEXT_FRACTION = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*+)'
-
-# VARIANT would print 10.0 as 10, so fractions travel through it as strings with this prefix.
-_VERBATIM = "staymart-verbatim-number:"
+from staymart.ingest.triage import REQUEST
+from staymart.operators.frames import extend, project
 
 
 def split_pages(pages: DataFrame, endpoints: Sequence[str]) -> DataFrame:
-    """One row per record of pages whose bodies are well formed, with its position on the page.
+    """One row per record of pages whose bodies are well-formed objects, with its position on the page.
 
     An array at the endpoint's path gives its objects, an object gives itself, anything else nothing.
     """
-    protected = f"""regexp_replace(body, {literal(_NEXT_FRACTION)}, '$1"{_VERBATIM}$2"')"""
-    routed = extend(
-        extend(pages, needs_variant=f"body RLIKE {literal(_NEEDS_VARIANT)}"),
-        found=f"IF(needs_variant, NULL, {_text_at_records_path(endpoints)})",
-        body=f"IF(needs_variant, {protected}, NULL)",
-    )
-    restored = f"""regexp_replace(to_json(item), '"{_VERBATIM}([^"]*)"', '$1')"""
-    printed = f"transform({record_candidates(endpoints)}, item -> IF({Json('item').is_object()}, {restored}, NULL))"
-    candidates = f"""CASE
-        WHEN needs_variant THEN {printed}
-        WHEN startswith(found, '[') THEN from_json(found, 'ARRAY<STRING>')
-        ELSE array(found) END"""
-    return (
-        parse_json(routed, "body")
-        .selectExpr("*", f"posexplode({candidates}) AS (position, record)")
-        .where("startswith(record, '{')")
-        .select("page_id", "position", *REQUEST, "page_no", "record")
+    branches = " ".join(f"WHEN {literal(name)} THEN {_text_at(ENDPOINTS[name].records_at)}" for name in endpoints)
+    located = extend(extend(pages, body=mark("body")), found=f"CASE endpoint {branches} END")
+    candidates = "IF(startswith(found, '['), from_json(found, 'ARRAY<STRING>'), array(found))"
+    records = located.selectExpr("*", f"posexplode({candidates}) AS (position, record)")
+    return project(
+        records.where("startswith(record, '{')"), "page_id", "position", *REQUEST, "page_no", record=unmark("record")
     )
 
 
-def _text_at_records_path(endpoints: Sequence[str]) -> str:
-    paths = {name: f"$.{ENDPOINTS[name].records_at}".rstrip(".") for name in endpoints}
-    branches = (f"WHEN {literal(name)} THEN get_json_object(body, {literal(path)})" for name, path in paths.items())
-    return f"CASE endpoint {' '.join(branches)} END"
+def _text_at(path: str) -> str:
+    if not path:
+        return f"trim(LEADING {literal(' \t\n\r')} FROM body)"
+    layout = "STRING"
+    for key in reversed(path.split(".")):
+        layout = f"STRUCT<{key} {layout}>"
+    return f"from_json(body, '{layout}').{path}"

@@ -42,7 +42,7 @@ def repair(parsed: DataFrame, records: DataFrame, rule: RepairRule) -> DataFrame
     An incomplete record takes the field from the last detail fetched for it in the same load, even
     if that is null. A detail without the field leaves the record as it is.
     """
-    whole = Json(f"coalesce({RECORD.value(rule.wrapper)}, {RECORD.value()})")
+    whole = RECORD.pick(lambda detail: f"coalesce({detail.value(rule.wrapper)}, {detail.value()})")
     details = project(
         parse_records(records, rule.detail_endpoint),
         "loaded_at",

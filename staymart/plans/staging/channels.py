@@ -86,15 +86,14 @@ def stg_channel_scores(scores: DataFrame, run_at: datetime) -> DataFrame:
 
 def stg_airbnb_reviews(reviews: DataFrame, run_at: datetime) -> DataFrame:
     """Guest reviews with one column per rating category, holding its best rate, and the comments joined."""
-    item = Json("item")
-    rated = project(
-        parse_json(reviews, "rating_categories"),
-        *reviews.columns,
-        ratings=f"""transform({Json.column("rating_categories").items()}, item -> named_struct(
+    ratings = Json.column("rating_categories").each(
+        "",
+        lambda item: f"""named_struct(
             'category', coalesce({item.text("category")}, {literal(RATING_CATEGORIES["rating_communication"])}),
             'rate', {item.whole("rate")},
-            'comment', {item.text("comment")}))""",
+            'comment', {item.text("comment")})""",
     )
+    rated = project(parse_json(reviews, "rating_categories"), *reviews.columns, ratings=ratings)
     best_rates = {
         name: f"array_max(transform(ratings, entry -> IF(entry.category = {literal(category)}, entry.rate, NULL)))"
         for name, category in RATING_CATEGORIES.items()

@@ -32,12 +32,15 @@ def with_fees(orders: DataFrame, rules: Sequence[FeeRule] = FEE_RULES) -> DataFr
     with one name, a charged one beats an uncharged one, a locked one beats an editable one, and
     the earlier one breaks a tie.
     """
-    fees, item = Json.column("fees"), Json("item")
-    listed = f"""transform({fees.items("otherFees")}, (item, position) -> named_struct(
-        'fee_name', {item.text("name")},
-        'amount', {item.decimal("grossAmount")},
-        'is_editable', {item.flag("isEditable")},
-        'position', position))"""
+    fees = Json.column("fees")
+    listed = fees.each(
+        "otherFees",
+        lambda item: f"""named_struct(
+            'fee_name', {item.text("name")},
+            'amount', {item.decimal("grossAmount")},
+            'is_editable', {item.flag("isEditable")},
+            'position', position)""",
+    )
     preference = """CASE
         WHEN fee.amount > 0 AND NOT fee.is_editable THEN 1
         WHEN fee.amount > 0 AND fee.is_editable THEN 2

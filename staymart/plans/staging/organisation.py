@@ -61,7 +61,7 @@ def stg_owners(owners: DataFrame) -> DataFrame:
         parse_json(owners, "payload"),
         "*",
         area_code=PAYLOAD.whole("phoneNumberAreaCode"),
-        permissions=f"transform({PAYLOAD.items('permissionTypes')}, item -> {Json('item').text()})",
+        permissions=PAYLOAD.each("permissionTypes", Json.text),
     )
     return project(
         unpacked,

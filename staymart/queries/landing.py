@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staymart.discovery import flatten, normalize
 from staymart.discovery.evolve import evolve_table
-from staymart.discovery.fields import fill_counts
+from staymart.discovery.fields import field_name, fill_counts
 from staymart.functions.sql import one_of
 from staymart.ingest import cursors, messages, triage, usage
 from staymart.ingest.bookings import BOOKINGS, load_deltas, take_bookings
@@ -15,7 +15,7 @@ from staymart.ingest.properties import due_requests, save_sync_dates
 from staymart.ingest.records import Landed, parse_records, read_landed
 from staymart.ingest.repair import LEAD_ASSIGNEE, PROPERTY_OWNER, EnrichedKeys, RepairRule, coverage, repair_report
 from staymart.ingest.sync import SYNCED_FEEDS, Backfill, sync_report, work_due
-from staymart.operators.frames import project, union_all
+from staymart.operators.frames import extend, project, union_all
 from staymart.queries.defaults import BACKFILL, TODAY, scratch_warehouse
 from staymart.sources.raw import RawTables, read_table
 
@@ -110,7 +110,8 @@ def flatten_records(
 ) -> DataFrame:
     """Write nested records as flat tables and child tables, and list their columns with their fill."""
     records = _landed(spark, data_dir, *endpoints).stored().records
-    return fill_counts(spark, flatten.flatten_records(scratch_warehouse(spark), records, endpoints))
+    filled = fill_counts(spark, flatten.flatten_records(scratch_warehouse(spark), records, endpoints))
+    return extend(filled, column_name=field_name("column_name"))
 
 
 def leads_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:

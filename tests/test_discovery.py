@@ -9,7 +9,8 @@ from staymart.discovery.fields import fill_counts
 from staymart.discovery.flatten import flatten_records
 from staymart.discovery.normalize import normalize_records
 from staymart.operators.frames import constant_table
-from tests.support import at, bag, dicts, tuples
+from staymart.queries import landing
+from tests.support import at, bag, dicts, page, tuples, write_tables
 
 
 @pytest.fixture
@@ -88,3 +89,29 @@ def test_a_table_widens_without_losing_rows_columns_or_values(spark, warehouse,
     assert tuples(table, "uid", "note", "door_code", "position") == expected
     layouts = [row["layout"] for row in dicts(warehouse.read("schemas.things"), "version")]
     assert ["door_code BIGINT" in layout for layout in layouts] == [True, False]
+
+
+def test_whole_numbers_of_any_size_are_whole_and_lose_no_digit(spark, warehouse, landed):
+    report = normalize_records(warehouse, landed({"code": 12345678901234567890, "tag": "#1:"}, {"code": 1}))
+    assert tuples(report, "column_name", "data_type") == bag(("code", "bigint"), ("tag", "string"))
+    assert tuples(warehouse.read("normalized.things"), "code", "tag") == bag(("12345678901234567890", "#1:"), ("1", None))
+
+    initial = constant_table(spark, "row_id BIGINT, loaded_at TIMESTAMP, uid STRING")
+    large = 2**53 + 1
+    evolve_table(warehouse, landed({"uid": "a", "x": large, "y": large}, {"uid": "b", "x": 0.5}), "things", initial)
+    table = evolve_table(warehouse, landed({"uid": "c", "y": 1.0}), "things", initial)
+    assert tuples(table, "x", "y") == bag((str(large), str(large)), ("0.5", None), (None, "1.0"))
+
+
+def test_an_endpoint_with_too_many_fields_is_stored_whole_and_stops_no_other(warehouse, landed):
+    narrow = landed({"a": 1}).selectExpr("* EXCEPT (endpoint)", "'narrow' AS endpoint")
+    report = normalize_records(warehouse, landed({"a": 1, "b": 2, "c": 3}).unionByName(narrow), max_fields=2)
+    assert report.count() == 4
+    assert tuples(warehouse.read("normalized.things"), "record") == bag(('{"a": 1, "b": 2, "c": 3}',))
+    assert tuples(warehouse.read("normalized.narrow"), "a") == bag((1,))
+
+
+def test_fields_named_like_lineage_are_reported_under_their_own_names(spark, tmp_path):
+    pages = [page("2026-02-02", "agencies", {"agencies": [{"rowId": 1, "rowIdField": 2}, {"rowId": 3}]})]
+    report = landing.flatten_records(spark, write_tables(tmp_path, api_pages=pages))
+    assert tuples(report) == bag(("agencies", "row_id", 2, 2), ("agencies", "row_id_field", 2, 1))

@@ -82,6 +82,29 @@ def test_a_fraction_stays_a_fraction_however_its_page_is_split(spark, tmp_path,
     assert [record] == body["orders"] and isinstance(record["total"], float) and isinstance(record["count"], int)
 
 
+def test_every_value_comes_back_as_written_whatever_shares_its_page(spark, tmp_path):
+    numbers = ["1.50", "1.5", "12345678.5", "30.12345678", "1e400", "-0", "-0.0", "1E+2", "123456789012345678901"]
+    strings = ["#1.50:", "#:", "#", '"#1:"', "{}", "[1.0]", "\\", '\\"#:x', "a: 1.0"]
+    values = [*numbers, *map(json.dumps, strings), '"\\u00231:"', '"\\u007b}"']
+    records = [f'{{"uid": {value}, "#1:" : [{value}], "#:[" : {{"{{": {value} }}}}' for value in values]
+    bodies = [f'{{"orders": [{", ".join(some)}]}}' for some in [records, *zip(records)]]
+    folder = write_tables(tmp_path, api_pages=[page(LOAD, "orders", body, page_no=n) for n, body in enumerate(bodies)])
+
+    def spelt(text: str):
+        return json.loads(text, parse_float=str.encode, parse_int=str.encode)
+
+    found = dicts(landing.page_records(spark, folder), "page_id", "position")
+    assert [spelt(row["record"]) for row in found] == list(map(spelt, records)) * 2
+    assert [row["record_uid"] for row in found] == [*numbers, *strings, "#1:", "{}"] * 2
+
+
+def test_a_body_that_goes_on_after_its_object_aborts_the_load(spark, tmp_path):
+    tails = [',"_paging":{}', "}] junk", "] junk", ",1] junk", ",{}", " {}"]
+    pages = [page(LOAD, "agencies", '{"agencies":[{"uid":"a"}]}' + tail, tail) for tail in [*tails, " \n"]]
+    outcomes = tuples(landing.response_triage(spark, write_tables(tmp_path, api_pages=pages)), "parent_uid", "outcome")
+    assert outcomes == bag(*((tail, "abort") for tail in tails), (" \n", "ok"))
+
+
 def test_pages_may_land_as_json_lines(spark, tmp_path):
     line = page(LOAD, "orders", json.dumps(ONE_ORDER), "a") | {"loaded_at": f"{LOAD}T00:00:00Z"}
     (tmp_path / "api_pages.json").write_text(json.dumps(line))
