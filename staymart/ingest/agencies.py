@@ -14,9 +14,9 @@ def listed_records(landed: Landed, feed: str) -> DataFrame:
     return as_raw(identified(parse_records(landed.records, feed)), feed)
 
 
-def load_agency_records(landed: Landed, tables: MergedTables) -> None:
+def load_agency_records(landed: Landed, tables: MergedTables) -> DataFrame:
     """Upsert the three lists. There is no cursor, and a record missing from a list is kept."""
-    tables.merge(**{feed: listed_records(landed, feed) for feed in LISTED_FEEDS})
+    return tables.merge(**{feed: listed_records(landed, feed) for feed in LISTED_FEEDS})
 
 
 AGENCY_RECORDS = Loader("agency_records", LISTED_FEEDS, LISTED_FEEDS, load_agency_records)

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from staymart.functions.sql import array_of, literal
-from staymart.ingest.cursors import changed_records, final_cursor, load_cursors
+from staymart.ingest.cursors import changed_records, cursor_moves, final_cursor, load_cursors
 from staymart.ingest.loads import Loader
 from staymart.ingest.merged import MergedTables
 from staymart.ingest.records import Landed, as_raw, child_records, identified
@@ -40,12 +40,13 @@ def take_bookings(records: DataFrame, stored: RawTables) -> TakenBookings:
     return TakenBookings(rows, cursors)
 
 
-def load_bookings(landed: Landed, tables: MergedTables) -> None:
+def load_bookings(landed: Landed, tables: MergedTables) -> DataFrame:
     """Upsert the three tables, then save the leads' cursor and the ids of the leads that got a detail."""
     taken = take_bookings(landed.records, tables)
-    tables.merge(**taken.rows)
+    inserts = tables.merge(**taken.rows)
     enriched = EnrichedKeys(tables, "leads").additions(taken.rows["raw_leads"])
     tables.save_state(leads=final_cursor(taken.cursors, "leads"), **enriched)
+    return union_all([inserts, cursor_moves(taken.cursors)])
 
 
 BOOKINGS = Loader(

@@ -21,7 +21,7 @@ CURSOR_KEY = "cursor"
 INITIAL_CURSOR = datetime(2020, 1, 1, tzinfo=UTC)
 
 _IS_LEAD = f"{Json('party').any_text('participantType')} = 'LEAD'"
-LEAD_PARTICIPANTS = f"filter({RECORD.items('participants')}, party -> {_IS_LEAD})"
+FIRST_LEAD = RECORD.pick(lambda thread: f"get(filter({thread.items('participants')}, party -> {_IS_LEAD}), 0)")
 
 
 class CursorRule(NamedTuple):
@@ -35,9 +35,7 @@ CURSOR_RULES = {
     "leads": CursorRule(RECORD.instant("metadata.updatedUtcDateTime"), inclusive=True),
     "properties": CursorRule(RECORD.instant("updatedUtcDateTime"), inclusive=True),
     # Threads without a lead are never loaded, so they must not move the cursor either.
-    "threads": CursorRule(
-        f"IF(array_size({LEAD_PARTICIPANTS}) > 0, {RECORD.instant('lastUpdateDate')}, NULL)", inclusive=False
-    ),
+    "threads": CursorRule(f"IF({FIRST_LEAD.has('')}, {RECORD.instant('lastUpdateDate')}, NULL)", inclusive=False),
 }
 
 
@@ -83,6 +81,11 @@ def cursor_report(records: DataFrame, cursors: DataFrame, feeds: Sequence[str])
     return counted.select(*load, "records_seen", "records_passed", "cursor_after")
 
 
+def cursor_moves(cursors: DataFrame) -> DataFrame:
+    """Where each load left its one cursor, for the ledger."""
+    return cursors.select("loaded_at", "cursor_after")
+
+
 def final_cursor(cursors: DataFrame, feed: str) -> DataFrame:
     """The state row that saves where a feed's cursor ended; none if the feed had no records."""
     keyed = project(cursors.where(f"endpoint = {literal(feed)}"), "cursor_after", state_key=literal(CURSOR_KEY))

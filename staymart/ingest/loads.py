@@ -4,22 +4,24 @@ A loader's tables, its sync state and its ledger go into one commit. A run that
 before that commit leaves no trace, and the next run finds the same loads still pending.
 """
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import batched
 
 from pyspark.sql import DataFrame
 
-from staymart.functions.sql import array_of, literal, one_of
+from staymart.functions.sql import literal, one_of
 from staymart.ingest.cursors import CURSOR_KEY, INITIAL_CURSOR
 from staymart.ingest.merged import MergedTables
 from staymart.ingest.records import Landed, read_landed
-from staymart.ingest.triage import load_times
-from staymart.operators.frames import aggregate, empty_table, project, union_all
+from staymart.ingest.triage import first_loads
+from staymart.operators.frames import aggregate, constant_table, empty_table, project, union_all
 from staymart.session import concurrently
 from staymart.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 LOADS_PER_COMMIT = 200
 LEDGER_SCHEMA = "loaded_at TIMESTAMP, load_state STRING, table_rows MAP<STRING, BIGINT>, cursor_after TIMESTAMP"
 
@@ -28,28 +30,31 @@ LEDGER_SCHEMA = "loaded_at TIMESTAMP, load_state STRING, table_rows MAP<STRING,
 class Loader:
     """A step that merges the records of some ``endpoints`` into some ``sources``.
 
-    ``name`` names its ledger and ``cursor`` the feed whose cursor it moves. Loads of the
-    ``superseded`` endpoints are entered in the ledger without being read.
+    ``apply`` returns what each load did: rows of ``loaded_at`` with a ``source`` and its ``inserted`` keys, or
+    with a ``cursor_after``. ``name`` names the ledger and ``cursor`` the feed whose cursor moves. Loads of only
+    the ``superseded`` endpoints are entered in the ledger as such, and never read.
     """
 
     name: str
     endpoints: tuple[str, ...]
     sources: tuple[str, ...]
-    apply: Callable[[Landed, MergedTables], None]
+    apply: Callable[[Landed, MergedTables], DataFrame]
     cursor: str | None = None
     superseded: tuple[str, ...] = ()
 
 
 def ledger(warehouse: Warehouse, loader: Loader) -> DataFrame:
-    """One row per settled load: committed or aborted, with the table sizes and cursor after its commit."""
+    """One row per settled load: committed, aborted or superseded, with the table sizes and cursor after it."""
     settled = warehouse.find(f"ledger.{loader.name}")
     return empty_table(warehouse.spark, LEDGER_SCHEMA) if settled is None else settled
 
 
-def pending_loads(warehouse: Warehouse, pages: DataFrame, loader: Loader) -> list[datetime]:
-    """The loads with pages for a loader that are not in its ledger, oldest first."""
+def pending_loads(
+    warehouse: Warehouse, pages: DataFrame, loader: Loader, count: int = LOADS_PER_COMMIT
+) -> list[datetime]:
+    """The oldest ``count`` loads with pages for a loader that are not in its ledger."""
     landed = pages.where(one_of("endpoint", loader.endpoints + loader.superseded)).select("loaded_at").distinct()
-    return load_times(landed.join(ledger(warehouse, loader), "loaded_at", "left_anti"))
+    return first_loads(landed.join(ledger(warehouse, loader), "loaded_at", "left_anti"), count)
 
 
 def apply_loads(
@@ -57,41 +62,68 @@ def apply_loads(
 ) -> None:
     """Settle every pending load, oldest first. A load's pages must all have landed before this is called.
 
-    Up to ``loads_per_commit`` loads are triaged, split and merged together, with the same result as
-    one by one. The loaders share that work and run in the order given.
+    Up to ``loads_per_commit`` loads are triaged, split and merged together, with the same tables and
+    ledger as one by one. The loaders share that work and run in the order given.
     """
-    warehouse = tables.warehouse
-    pending = concurrently(tables.spark, lambda loader: set(pending_loads(warehouse, pages, loader)), loaders)
     endpoints = sorted({endpoint for loader in loaders for endpoint in loader.endpoints})
-    for batch in batched(sorted(set().union(*pending.values())), loads_per_commit):
-        landed = read_landed(pages, endpoints, batch)
-        if len(landed.aborted) < len(batch):
-            landed = landed.stored()
+
+    def pending_for(loader: Loader) -> list[datetime]:
+        return pending_loads(tables.warehouse, pages, loader, loads_per_commit)
+
+    is_backlog = True
+    while is_backlog and any((pending := concurrently(tables.spark, pending_for, loaders)).values()):
+        batch = sorted(set().union(*pending.values()))[:loads_per_commit]
+        landed = read_landed(pages, endpoints, batch).stored()
+        aborted = first_loads(landed.aborted, len(batch))
         for loader in loaders:
             if loads := [load for load in batch if load in pending[loader]]:
-                _settle(tables, loader, loads, landed.only(loads))
+                _settle(tables, loader, _load_states(pages, loader, loads, aborted), landed.only(loads))
+        is_backlog = len(batch) == loads_per_commit
+
+
+def _load_states(
+    pages: DataFrame, loader: Loader, loads: Sequence[datetime], aborted: Sequence[datetime]
+) -> dict[datetime, str]:
+    read = loads
+    if loader.superseded:
+        own_pages = pages.where(f"{one_of('loaded_at', loads)} AND {one_of('endpoint', loader.endpoints)}")
+        read = first_loads(own_pages, len(loads))
+    return {load: "aborted" if load in aborted else "committed" if load in read else "superseded" for load in loads}
 
 
-def _settle(tables: MergedTables, loader: Loader, loads: list[datetime], landed: Landed) -> None:
+def _settle(tables: MergedTables, loader: Loader, states: Mapping[datetime, str], landed: Landed) -> None:
     with tables.warehouse.transaction():
-        if len(landed.aborted) < len(loads):
-            loader.apply(landed, tables)
-        entries = project(
-            _standing(tables, loader).selectExpr(f"explode({array_of(loads)}) AS loaded_at", "*"),
-            "loaded_at",
-            f"IF({one_of('loaded_at', landed.aborted)}, 'aborted', 'committed') AS load_state",
-            "table_rows",
-            "cursor_after",
-        )
-        tables.warehouse.upsert(f"ledger.{loader.name}", entries, ["loaded_at"])
-
-
-def _standing(tables: MergedTables, loader: Loader) -> DataFrame:
-    """One row with the size of each of a loader's tables and its cursor."""
-    rows = [project(tables.current(name), source=literal(name)) for name in loader.sources]
-    cursor = "timestamp(NULL)"
-    if loader.cursor:
-        rows.append(tables.state(loader.cursor).where(f"state_key = {literal(CURSOR_KEY)}").select("cursor_at"))
-        cursor = f"coalesce(max(cursor_at), {literal(INITIAL_CURSOR)})"
-    sizes = ", ".join(f"{literal(name)}, count_if(source = {literal(name)})" for name in loader.sources)
-    return aggregate(union_all(rows), [], table_rows=f"map({sizes})", cursor_after=cursor)
+        figures = [_opening_figures(tables, loader)]
+        if "committed" in states.values():
+            figures.append(loader.apply(landed, tables))
+        tables.warehouse.upsert(f"ledger.{loader.name}", _entries(union_all(figures), loader, states), ["loaded_at"])
+    if unread := [str(load) for load, state in states.items() if state == "superseded"]:
+        log.warning("The %s loader did not read these superseded loads: %s", loader.name, ", ".join(unread))
+
+
+def _opening_figures(tables: MergedTables, loader: Loader) -> DataFrame:
+    """The sizes and cursor so far, in rows without a load. Tables are counted only for a ledger's first entry."""
+    if (settled := tables.warehouse.find(f"ledger.{loader.name}")) is None:
+        rows = union_all(project(tables.current(name), source=literal(name)) for name in loader.sources)
+        sizes = aggregate(rows, ["source"], inserted="count(*)")
+    else:
+        sizes = aggregate(settled.selectExpr("explode(table_rows) AS (source, size)"), ["source"], inserted="max(size)")
+    if loader.cursor is None:
+        return project(sizes, "*", cursor_after="timestamp(NULL)")
+    saved = tables.state(loader.cursor).where(f"state_key = {literal(CURSOR_KEY)}")
+    return union_all([sizes, aggregate(saved, [], cursor_after=f"coalesce(max(cursor_at), {literal(INITIAL_CURSOR)})")])
+
+
+def _entries(figures: DataFrame, loader: Loader, states: Mapping[datetime, str]) -> DataFrame:
+    """Ledger rows, as running totals of the figures. These are a few rows for each load of one commit."""
+    settled = ({"loaded_at": load, "load_state": state} for load, state in states.items())
+    loads = constant_table(figures.sparkSession, "loaded_at TIMESTAMP, load_state STRING", settled)
+    so_far = "OVER (ORDER BY loaded_at)"
+    sizes = (f"{literal(name)}, sum(IF(source = {literal(name)}, inserted, 0)) {so_far}" for name in loader.sources)
+    return project(
+        union_all([figures, loads]),
+        "loaded_at",
+        "load_state",
+        table_rows=f"map({', '.join(sizes)})",
+        cursor_after=f"max(cursor_after) {so_far}",
+    ).where("load_state IS NOT NULL")

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 
 from staymart.functions.sql import literal
 from staymart.ingest.records import LAST_DELIVERED
-from staymart.operators.frames import empty_table, extend, union_all
-from staymart.operators.joins import upsert
+from staymart.operators.frames import aggregate, empty_table, extend, union_all
+from staymart.operators.joins import join_nulls_equal, upsert
 from staymart.operators.ranking import first_per_key
 from staymart.session import concurrently
-from staymart.sources.calling_codes import CALLING_CODES_TABLE
-from staymart.sources.raw import RawTables
+from staymart.sources.calling_codes import CALLING_CODES_TABLE, default_calling_codes
+from staymart.sources.raw import LOAD_MONTH, RawTables
 from staymart.sources.schemas import SCHEMAS, SOURCES
+from staymart.sources.scratch import materialize
 from staymart.sources.warehouse import Warehouse
 
 
@@ -33,9 +34,12 @@ class MergedTables(RawTables):
         self._adopted = adopted
 
     def table(self, name: str) -> DataFrame:
-        """A table of the initial folder, except that published calling codes replace the ones there."""
-        if name == "country_codes" and self.warehouse.has(CALLING_CODES_TABLE):
-            return self.warehouse.read(CALLING_CODES_TABLE)
+        """A table of the initial folder. Published calling codes come before those there, and the default last."""
+        if name == "country_codes":
+            if self.warehouse.has(CALLING_CODES_TABLE):
+                return self.warehouse.read(CALLING_CODES_TABLE)
+            if not self.initial.has(name):
+                return default_calling_codes(self.spark)
         return self.initial.table(name)
 
     def current(self, name: str) -> DataFrame:
@@ -51,12 +55,14 @@ class MergedTables(RawTables):
         return self.initial.state(feed) if saved is None else saved
 
     def is_empty(self, name: str) -> bool:
-        merged = self.warehouse.find(f"raw.{name}")
-        return (self._origin(name).deliveries(name) if merged is None else merged).isEmpty()
+        return self._known_rows(name).isEmpty()
+
+    def merge(self, **landed: DataFrame) -> DataFrame:
+        """Upsert rows from ``as_raw`` into their sources. Per key, the last delivered replaces the stored row.
 
-    def merge(self, **landed: DataFrame) -> None:
-        """Upsert rows from ``as_raw`` into their sources. Per key, the last delivered replaces the stored row."""
-        concurrently(self.spark, lambda name: self._merge(name, landed[name]), landed)
+        Returns how many keys were ``inserted`` by each ``loaded_at`` into each ``source``.
+        """
+        return union_all(concurrently(self.spark, lambda name: self._merge(name, landed[name]), landed).values())
 
     def save_state(self, **changed: DataFrame) -> None:
         """Upsert state by feed. Rows have a unique ``state_key`` and whichever other state columns apply."""
@@ -68,13 +74,23 @@ class MergedTables(RawTables):
     def _origin(self, name: str) -> RawTables:
         return self.initial if name in self._adopted else RawTables(self.spark, None)
 
-    def _merge(self, name: str, rows: DataFrame) -> None:
+    def _known_rows(self, name: str) -> DataFrame:
+        merged = self.warehouse.find(f"raw.{name}")
+        return self._origin(name).deliveries(name) if merged is None else merged
+
+    def _merge(self, name: str, landed: DataFrame) -> DataFrame:
         source, table = SOURCES[name], f"raw.{name}"
-        if not self.warehouse.has(table):
-            # The initial deliveries need reducing too, so one shuffle does both. They have no page.
-            rows = union_all([rows, self._origin(name).deliveries(name)])
+        known, landed = self._known_rows(name), materialize(landed)
+        # The initial deliveries need reducing too, so one shuffle does both. They have no page.
+        rows = landed if self.warehouse.has(table) else union_all([landed, known])
         winners = first_per_key(rows, source.key, f"page_id IS NULL, {LAST_DELIVERED}, row_id DESC")
-        self.warehouse.upsert(table, winners.selectExpr(*source.columns), source.key)
+        partition = None if source.feed else LOAD_MONTH
+        self.warehouse.upsert(table, winners.selectExpr(*source.columns), source.key, partition=partition)
+
+        updated = join_nulls_equal(known.select(*source.key), landed.select(*source.key), source.key, "left_semi")
+        arrivals = aggregate(landed, source.key, loaded_at="min(loaded_at)")
+        inserted = join_nulls_equal(arrivals, updated.distinct(), source.key, "left_anti")
+        return aggregate(inserted, ["loaded_at"], source=literal(name), inserted="count(*)")
 
     def _save_state(self, feed: str, changed: DataFrame) -> None:
         table, layout = f"state.{feed}", empty_table(self.spark, SCHEMAS["sync_state"])

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 
 from staymart.functions.json import Json
-from staymart.ingest.cursors import LEAD_PARTICIPANTS, changed_records, final_cursor, load_cursors
+from staymart.ingest.cursors import FIRST_LEAD, changed_records, cursor_moves, final_cursor, load_cursors
 from staymart.ingest.loads import Loader
 from staymart.ingest.merged import MergedTables
 from staymart.ingest.records import LAST_DELIVERED, PLACE, RECORD, Landed, as_raw, identified, parse_records
-from staymart.operators.frames import project
+from staymart.operators.frames import project, union_all
 from staymart.operators.joins import lookup, matching
 from staymart.operators.ranking import first_per_key
 
@@ -20,7 +20,7 @@ def thread_facts(parsed_threads: DataFrame) -> DataFrame:
         "loaded_at",
         *PLACE,
         "uid",
-        lead_uid=Json(f"get({LEAD_PARTICIPANTS}, 0)").text("participantUid"),
+        lead_uid=FIRST_LEAD.text("participantUid"),
         last_update_at=RECORD.instant("lastUpdateDate"),
         is_unread=f"exists({RECORD.items('participantsReadStatuses')}, reader -> {has_not_read}) IS TRUE",
     )
@@ -38,24 +38,26 @@ def changed_threads(records: DataFrame, cursors: DataFrame) -> DataFrame:
     return first_per_key(threads, ["loaded_at", "uid"], LAST_DELIVERED).drop(*PLACE).where("lead_uid IS NOT NULL")
 
 
-def load_by_lead(landed: Landed, tables: MergedTables) -> None:
+def load_by_lead(landed: Landed, tables: MergedTables) -> DataFrame:
     """Take the messages that were fetched for each known lead."""
     fetched = matching(landed.records, project(tables.current("raw_leads"), parent_uid="uid"), ["parent_uid"])
     messages = identified(parse_records(fetched, "lead_messages"))
-    tables.merge(raw_messages=as_raw(messages, "raw_messages", lead_uid="parent_uid"))
+    return tables.merge(raw_messages=as_raw(messages, "raw_messages", lead_uid="parent_uid"))
 
 
-def load_by_thread(landed: Landed, tables: MergedTables) -> None:
+def load_by_thread(landed: Landed, tables: MergedTables) -> DataFrame:
     """Take the messages of changed threads, stamped with the thread's lead, then save the threads' cursor."""
     cursors = load_cursors(landed.records, tables, ["threads"])
     threads = project(changed_threads(landed.records, cursors), "loaded_at", "lead_uid", parent_uid="uid")
     fetched = lookup(landed.records, threads, ["loaded_at", "parent_uid"], "inner")
     messages = identified(parse_records(fetched, "thread_messages"))
-    tables.merge(raw_messages=as_raw(messages, "raw_messages", lead_uid="lead_uid"))
+    inserts = tables.merge(raw_messages=as_raw(messages, "raw_messages", lead_uid="lead_uid"))
     tables.save_state(threads=final_cursor(cursors, "threads"))
+    return union_all([inserts, cursor_moves(cursors)])
 
 
-# The two share one ledger: fetching by lead brings every message, so pending thread loads add nothing.
+# The two share one ledger. A first load leaves the threads' cursor alone, so what the thread loads that it
+# supersedes would have brought is fetched again.
 FIRST_MESSAGES = Loader(
     "messages", ("lead_messages",), ("raw_messages",), load_by_lead, superseded=("threads", "thread_messages")
 )

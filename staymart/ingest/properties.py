@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from staymart.functions.sql import literal, one_of
-from staymart.ingest.cursors import changed_records, final_cursor, load_cursors
+from staymart.ingest.cursors import changed_records, cursor_moves, final_cursor, load_cursors
 from staymart.ingest.loads import Loader
 from staymart.ingest.merged import MergedTables
 from staymart.ingest.records import RECORD, Landed, as_raw, child_records, identified, parse_records
@@ -29,14 +29,14 @@ CHILD_FEEDS = {
 INSERTED_PROPERTIES = "inserted_properties"
 
 
-def load_properties(landed: Landed, tables: MergedTables) -> None:
+def load_properties(landed: Landed, tables: MergedTables) -> DataFrame:
     """Upsert changed properties, their child feeds and all owners, then save the properties' cursor."""
     records = landed.records
     cursors = load_cursors(records, tables, ["properties"])
     changed = materialize(as_raw(identified(changed_records(records, cursors, "properties")), "raw_properties"))
     first_loads = aggregate(changed, ["uid"], cursor_at="min(loaded_at)")
     inserted = first_loads.join(tables.current("raw_properties"), "uid", "left_anti")
-    tables.merge(
+    inserts = tables.merge(
         raw_properties=changed,
         owners=as_raw(identified(parse_records(records, "owners")), "owners"),
         **{feed: as_raw(child_records(records, feed, changed).where(keep), feed) for feed, keep in CHILD_FEEDS.items()},
@@ -45,6 +45,7 @@ def load_properties(landed: Landed, tables: MergedTables) -> None:
         properties=final_cursor(cursors, "properties"),
         **{INSERTED_PROPERTIES: inserted.withColumnRenamed("uid", "state_key")},
     )
+    return union_all([inserts, cursor_moves(cursors)])
 
 
 def due_requests(
@@ -62,7 +63,7 @@ def save_sync_dates(tables: MergedTables, accepted: DataFrame, feeds: Sequence[s
     tables.save_state(**{feed: synced_dates(_of_feed(accepted, feed)) for feed in feeds})
 
 
-def load_calendar(landed: Landed, tables: MergedTables, backfill: Backfill | None) -> None:
+def load_calendar(landed: Landed, tables: MergedTables, backfill: Backfill | None) -> DataFrame:
     """Upsert the flattened entries of the calendars that were due, then save their sync dates."""
     accepted = due_requests(landed, tables, ["calendar"], backfill)
     entries = as_raw(
@@ -70,20 +71,22 @@ def load_calendar(landed: Landed, tables: MergedTables, backfill: Backfill | Non
         "raw_property_calendar",
         property_uid=f"IF({RECORD.has('propertyUid')}, {RECORD.text('propertyUid')}, parent_uid)",
     )
-    tables.merge(raw_property_calendar=entries.where("property_uid IS NOT NULL AND date IS NOT NULL"))
+    inserts = tables.merge(raw_property_calendar=entries.where("property_uid IS NOT NULL AND date IS NOT NULL"))
     save_sync_dates(tables, accepted, ["calendar"])
+    return inserts
 
 
-def load_reviews(landed: Landed, tables: MergedTables) -> None:
+def load_reviews(landed: Landed, tables: MergedTables) -> DataFrame:
     """Upsert the guest reviews and channel scores that were due, then save each feed's sync dates."""
     accepted = due_requests(landed, tables, ["reviews", "scores"])
     reviews = identified(child_records(landed.records, "reviews", _of_feed(accepted, "reviews")))
     scores = child_records(landed.records, "scores", _of_feed(accepted, "scores"))
-    tables.merge(
+    inserts = tables.merge(
         raw_property_reviews=as_raw(reviews, "raw_property_reviews", property_uid="parent_uid"),
         scores=as_raw(scores, "scores"),
     )
     save_sync_dates(tables, accepted, ["reviews", "scores"])
+    return inserts
 
 
 def _of_feed(accepted: DataFrame, feed: str) -> DataFrame:

@@ -12,8 +12,8 @@ from staymart.functions.sql import literal, one_of
 from staymart.ingest import triage
 from staymart.ingest.endpoints import ENDPOINTS
 from staymart.ingest.pages import split_pages
-from staymart.operators.frames import project
-from staymart.operators.joins import join_nulls_equal, matching
+from staymart.operators.frames import aggregate, project, union_all
+from staymart.operators.joins import join_nulls_equal, lookup, matching
 from staymart.sources.schemas import PROPERTY_FEED_KEYS, RAW_COLUMNS, SOURCES
 from staymart.sources.scratch import materialize
 
@@ -29,7 +29,7 @@ class Landed:
 
     records: DataFrame
     answered: DataFrame
-    aborted: list[datetime]
+    aborted: DataFrame
 
     def stored(self) -> "Landed":
         """The same with the records written once, by endpoint, for several steps to read."""
@@ -37,7 +37,7 @@ class Landed:
 
     def only(self, loads: Sequence[datetime]) -> "Landed":
         in_loads = one_of("loaded_at", loads)
-        return Landed(self.records.where(in_loads), self.answered.where(in_loads), sorted({*self.aborted} & {*loads}))
+        return Landed(self.records.where(in_loads), self.answered.where(in_loads), self.aborted.where(in_loads))
 
 
 def read_landed(
@@ -45,18 +45,34 @@ def read_landed(
 ) -> Landed:
     """Triage the ``loads``, by default all that called the ``endpoints``, and split those endpoints' pages.
 
-    A failure on any endpoint can abort a load, so every page of these loads is judged.
+    A failure on any endpoint can abort a load, so every page of these loads is judged. Attempts are ranked
+    once, without their bodies. The bodies are then filtered by the ids of the exceptions, which are normally few.
     """
     is_wanted = one_of("endpoint", endpoints)
-    pages = pages.where(one_of("loaded_at", triage.load_times(pages.where(is_wanted)) if loads is None else loads))
-    failures = materialize(triage.failed_requests(triage.judged_pages(pages)))
+    if loads is not None:
+        pages = in_loads = pages.where(one_of("loaded_at", loads))
+    elif set(endpoints) < set(ENDPOINTS):
+        in_loads = matching(pages, materialize(pages.where(is_wanted).select("loaded_at").distinct()), ["loaded_at"])
+    else:
+        in_loads = pages
+    judged = materialize(triage.judged_pages(in_loads).drop("record_count"))
+    failures = triage.failed_requests(judged)
     aborted = triage.aborted_loads(failures)
 
-    live = pages.where(f"{is_wanted} AND NOT {one_of('loaded_at', aborted)}")
-    judged = join_nulls_equal(live, failures, triage.REQUEST, "left")
-    usable = judged.where(f"{triage.BEFORE_FAILURE} AND NOT failure <=> 'skipped'")
-    answered = judged.where("failure IS NULL OR failure = 'tolerated'").select(*triage.REQUEST).distinct()
-    return Landed(split_pages(triage.last_attempts(usable), endpoints), answered, aborted)
+    live = lookup(judged.where(is_wanted), aborted, ["loaded_at"], "left_anti")
+    live = join_nulls_equal(live, failures, triage.REQUEST, "left")
+    usable = live.where(f"{triage.BEFORE_FAILURE} AND NOT failure <=> 'skipped'")
+    answered = live.where("failure IS NULL OR failure = 'tolerated'").select(*triage.REQUEST).distinct()
+    return Landed(split_pages(_once_each(pages.where(is_wanted), usable), endpoints), answered, aborted)
+
+
+def _once_each(pages: DataFrame, usable: DataFrame) -> DataFrame:
+    """One row for each usable page id. Only rows that were landed more than once are shuffled for that."""
+    landed = aggregate(pages, ["page_id"], copies="count(*)")
+    flagged = landed.join(project(usable, "page_id", is_usable="TRUE"), "page_id", "left")
+    exceptions = materialize(flagged.where("copies > 1 OR is_usable IS NULL"))
+    repeated = pages.join(exceptions.where("is_usable"), "page_id", "left_semi").dropDuplicates(["page_id"])
+    return union_all([pages.join(exceptions, "page_id", "left_anti"), repeated])
 
 
 def parse_records(records: DataFrame, *endpoints: str) -> DataFrame:

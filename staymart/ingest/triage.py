@@ -10,10 +10,10 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 
 from staymart.functions.json import Json, parse_json
-from staymart.functions.sql import literal, one_of, recode
+from staymart.functions.sql import literal, recode
 from staymart.ingest.endpoints import ENDPOINTS, RATE_LIMITED
 from staymart.operators.frames import aggregate, project
-from staymart.operators.joins import join_nulls_equal
+from staymart.operators.joins import join_nulls_equal, lookup
 from staymart.operators.ranking import first_per_key
 from staymart.sources.scratch import materialize
 
@@ -22,11 +22,11 @@ BODY = Json.column("body")
 BEFORE_FAILURE = "(failed_page_no IS NULL OR page_no < failed_page_no)"
 
 
-def load_times(rows: DataFrame) -> list[datetime]:
-    """The distinct ``loaded_at`` of some rows, oldest first. Their number follows the schedule, not the data."""
+def first_loads(rows: DataFrame, count: int) -> list[datetime]:
+    """The oldest ``count`` distinct ``loaded_at`` of some rows, in order."""
     epoch = datetime(1970, 1, 1, tzinfo=UTC)
-    times = rows.selectExpr("unix_micros(loaded_at)").distinct().collect()
-    return sorted(epoch + timedelta(microseconds=micros) for (micros,) in times)
+    times = rows.selectExpr("unix_micros(loaded_at) AS micros").distinct().orderBy("micros").take(count)
+    return [epoch + timedelta(microseconds=micros) for (micros,) in times]
 
 
 def last_attempts(pages: DataFrame) -> DataFrame:
@@ -77,9 +77,9 @@ def failed_requests(judged: DataFrame) -> DataFrame:
     )
 
 
-def aborted_loads(failures: DataFrame) -> list[datetime]:
-    """The loads that must not be merged."""
-    return load_times(failures.where("failure = 'abort'"))
+def aborted_loads(failures: DataFrame) -> DataFrame:
+    """The ``loaded_at`` of the loads that must not be merged."""
+    return failures.where("failure = 'abort'").select("loaded_at").distinct()
 
 
 def response_triage(pages: DataFrame) -> DataFrame:
@@ -93,10 +93,10 @@ def response_triage(pages: DataFrame) -> DataFrame:
         record_count=f"sum(IF({BEFORE_FAILURE}, record_count, 0))",
     )
     return project(
-        totals,
+        lookup(totals, project(aborted_loads(failures), "loaded_at", is_aborted="TRUE"), ["loaded_at"]),
         *REQUEST,
         outcome="coalesce(nullif(failure, 'tolerated'), IF(record_count > 0, 'ok', 'empty'))",
         good_pages="good_pages",
         record_count="record_count",
-        load_aborted=one_of("loaded_at", aborted_loads(failures)),
+        load_aborted="is_aborted IS TRUE",
     )

@@ -4,6 +4,7 @@ Run it against a spare warehouse folder on new storage, to see that commits ther
 """
 
 from contextlib import suppress
+from typing import NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from staymart.ingest.bookings import BOOKINGS
 from staymart.ingest.loads import apply_loads, ledger
 from staymart.ingest.merged import MergedTables
 from staymart.ingest.records import read_landed
-from staymart.ingest.triage import load_times
+from staymart.ingest.triage import first_loads
 from staymart.operators.frames import project
 from staymart.operators.joins import matching
 from staymart.sources.raw import read_table
@@ -26,7 +27,7 @@ class Stopped(RuntimeError):
 class StopsAfterLeads(MergedTables):
     """Tables that fail once a load's leads are written, before its orders, transactions and cursor are."""
 
-    def merge(self, **landed: DataFrame) -> None:
+    def merge(self, **landed: DataFrame) -> NoReturn:
         super().merge(raw_leads=landed["raw_leads"])
         raise Stopped
 
@@ -40,13 +41,13 @@ def recovery_drill(
     """
     pages = read_table(spark, landing_dir, "api_pages")
     lead_pages = pages.where("endpoint = 'leads'")
-    loads = load_times(lead_pages)
 
     def run(tables: type[MergedTables], landed: DataFrame) -> None:
         apply_loads(tables(Warehouse(spark, warehouse_dir), initial_dir), landed, [BOOKINGS], loads_per_commit=1)
 
-    if sound_loads := {*loads} - {*read_landed(pages, ["leads"], loads).aborted}:
-        run(MergedTables, pages.where(f"loaded_at < {literal(max(sound_loads))}"))
+    sound_loads = lead_pages.select("loaded_at").subtract(read_landed(pages, ["leads"]).aborted)
+    for last in first_loads(sound_loads.orderBy("loaded_at", ascending=False).limit(1), 1):
+        run(MergedTables, pages.where(f"loaded_at < {literal(last)}"))
         with suppress(Stopped):
             run(StopsAfterLeads, pages)
     run(MergedTables, pages)

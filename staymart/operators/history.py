@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from staymart.operators.frames import extend, project, union_all
+from staymart.operators.joins import join_nulls_equal
 
 
 @dataclass(frozen=True)
@@ -35,11 +36,13 @@ def changed_versions(observations: DataFrame, versioning: Versioning, history: D
 
     Upserting the result on the key and ``valid_from`` extends the history; with no history, the
     result is the whole of it. Observations that were folded in before yield nothing, and keys that
-    are not observed stay open.
+    are not observed stay open and are not even sorted.
     """
     timeline = project(observations.where("valid_from IS NOT NULL"), "*", _is_new="TRUE")
     if history is not None:
+        observed = observations.select(*versioning.key)
         open_versions = history.where("valid_to IS NULL").drop("valid_to")
+        open_versions = join_nulls_equal(open_versions, observed, versioning.key, "left_semi")
         timeline = union_all([timeline, project(open_versions, "*", _is_new="FALSE")])
 
     runs = f"PARTITION BY {', '.join(versioning.key)} ORDER BY _is_new, {versioning.run}"

@@ -22,15 +22,19 @@ from staymart.sources.warehouse import Warehouse
 CATALOGUE_FEEDS = ("fees", "photos", "rooms")
 SET_ASIDE_LEADS = "history.bookings_set_aside"
 
+# A history keeps its open versions in one partition, and the others by the month in which they were closed.
+OPEN = "open"
+CLOSED_IN = f"coalesce(date_format(valid_to, 'yyyy-MM'), '{OPEN}')"
+
 # A promo gets a new version only when the offer changes, not when it is reworded.
 PROMO_VERSIONING = Versioning(("promo_code_id",), tracked=("promo_status", "discount_value", "valid_to_utc"))
 
 
 def extend_history(warehouse: Warehouse, name: str, observations: DataFrame, versioning: Versioning) -> DataFrame:
-    """Fold observations into ``history.<name>``, writing only the versions that they open or close."""
+    """Fold observations into ``history.<name>``. Versions closed in other months are neither read nor written."""
     table = f"history.{name}"
-    changes = changed_versions(observations, versioning, warehouse.find(table))
-    return warehouse.upsert(table, changes, [*versioning.key, "valid_from"])
+    changes = changed_versions(observations, versioning, warehouse.find(table, [OPEN]))
+    return warehouse.upsert(table, changes, [*versioning.key, "valid_from"], partition=CLOSED_IN, sought_in=[OPEN])
 
 
 def snapshot_bookings(warehouse: Warehouse, bookings: DataFrame) -> DataFrame:

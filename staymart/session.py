@@ -6,15 +6,18 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Results depend on these.
 REQUIRED_SETTINGS = {
     # Dates and months are those of the UTC instant.
     "spark.sql.session.timeZone": "UTC",
-    # Joins carry no hints: Spark broadcasts by measured size and splits the partitions of hot keys.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A JSON object that repeats a key is still well formed.
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# These apply only where the session has no value of its own.
+TUNING = {
+    # Joins carry no hints: Spark broadcasts by measured size, and adaptive execution splits hot keys.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM's own Unicode case mapping is all that is needed. ICU's takes many seconds to load on each executor.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Wide JSON projections fuse into methods above the size that the JVM compiles. Unfused, they run faster.
@@ -25,8 +28,9 @@ MAX_CONCURRENT_ACTIONS = 8
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a running session. The table readers call this themselves."""
-    for name, value in REQUIRED_SETTINGS.items():
+    """Apply the required settings and any missing tuning to a session. The table readers call this themselves."""
+    missing = {name: value for name, value in TUNING.items() if spark.conf.get(name, None) is None}
+    for name, value in (missing | REQUIRED_SETTINGS).items():
         spark.conf.set(name, value)
     return spark
 

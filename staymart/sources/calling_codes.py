@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staymart.functions.sql import literal
 from staymart.functions.text import null_if_empty
-from staymart.operators.frames import project
+from staymart.operators.frames import constant_table, project
+from staymart.sources.default_calling_codes import DEFAULT_CALLING_CODES
 from staymart.sources.schemas import SCHEMAS
 from staymart.sources.warehouse import Warehouse
 
@@ -27,6 +28,12 @@ def read_calling_codes(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, SCHEMAS["country_codes"], mode="FAILFAST", enforceSchema=False, **CSV_OPTIONS)
 
 
+def default_calling_codes(spark: SparkSession) -> DataFrame:
+    """The list that ships with the library."""
+    columns = [column.split()[0] for column in SCHEMAS["country_codes"].split(",")]
+    return constant_table(spark, SCHEMAS["country_codes"], (dict(zip(columns, row)) for row in DEFAULT_CALLING_CODES))
+
+
 def tidy_calling_codes(codes: DataFrame, repair: bool = True) -> DataFrame:
     """Turn empty text into null and mend patterns that write a range as ``{8-9}`` for ``{8,9}``.
 

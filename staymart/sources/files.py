@@ -42,15 +42,21 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> bool:
-        """Make the file appear with all of its text at once. Returns false if it is already there."""
-        draft = self._path.suffix(f".{uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+    def replace_text(self, text: str) -> None:
+        """Give the file new content by renaming a draft over it, so that readers see the old text or the new."""
+        hadoop, draft = self._spark._jvm.org.apache.hadoop.fs, self._path.suffix(f".{uuid4().hex}.draft")
+        # The local file system keeps checksums in a second file, which could not be switched in the same step.
+        files = self._files.getRawFileSystem() if self._files.getScheme() == "file" else self._files
+        stream = files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.exists() and self._files.rename(draft, self._path)
+        # HDFS renames over an existing file only when told to.
+        if self._files.getScheme() != "file" or not files.rename(draft, self._path):
+            options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileContext.getFileContext(files.getUri(), files.getConf()).rename(draft, self._path, options)
 
     def new_session_folder(self, prefix: str) -> str:
         """Make a uniquely named folder inside this one, which is removed when the application ends."""

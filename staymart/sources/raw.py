@@ -13,6 +13,9 @@ from staymart.sources.schemas import SCHEMAS, SOURCES
 
 NEWEST_DELIVERY = "loaded_at DESC, row_id DESC"
 
+# Records settle as they age, so a table that is partitioned by this has most of its months left alone by a load.
+LOAD_MONTH = "date_format(loaded_at, 'yyyy-MM')"
+
 # Fetchers often land JSON lines. A line that is not a row of its table is a fault and not dirty data.
 FILE_FORMATS = ("parquet", "json")
 READ_OPTIONS = {"mode": "FAILFAST"}
@@ -56,6 +59,9 @@ class RawTables:
     def before(self, instant: datetime) -> "RawTables":
         return RawTables(self.spark, self._folder, instant)
 
+    def has(self, name: str) -> bool:
+        return self._folder is not None and locate_table(self.spark, self._folder, name) is not None
+
     def table(self, name: str) -> DataFrame:
         """A stored table, whole. Its files are listed once, so all models see the same rows."""
         if name not in self._tables:

@@ -1,53 +1,51 @@
-"""A folder of Parquet tables that change together or not at all.
+"""A folder of plain Parquet tables that change together or not at all.
 
-Spark cannot overwrite a Parquet folder safely while it is being read. So every write goes to a new
-folder, and a numbered commit file says which folders make up each table. Nothing is overwritten or
-deleted: a run that dies leaves only folders that no commit names.
+Spark cannot overwrite a Parquet folder safely while it is being read. So every write goes to a new folder,
+and one pointer file, replaced in a single step, says which folders are current. A run that dies leaves only
+folders that the pointer does not name.
 """
 
 import json
 import re
-from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staymart.functions.sql import identifier, literal
-from staymart.operators.frames import project, union_all
-from staymart.operators.joins import upsert
+from staymart.operators.frames import empty_table, project, union_all
+from staymart.operators.joins import join_nulls_equal
 from staymart.session import configure
 from staymart.sources.files import SharedPath
+from staymart.sources.scratch import materialize
 
-# Upserted rows are kept beside a table until they reach this share of its size; then it is rewritten.
-REWRITE_SHARE = 0.1
+POINTER_FILE = "current.json"
+
+_WHOLE = "all"
 
 
 class ConcurrentChange(RuntimeError):
-    """Another run committed a table after this one read it. Running again starts from the new version."""
+    """Another run replaced a table after this one read it. Running again starts from the new version."""
 
 
-@dataclass(frozen=True)
-class _Table:
+class _Table(NamedTuple):
     schema: str
-    folder: str
-    patch_folder: str | None = None
-    patch_key: list[str] | None = None
+    folders: dict[str, str]
 
 
 class Warehouse:
-    """A handle on the tables under ``root``, named ``layer.table``.
+    """A handle on the tables under ``root``, named ``layer.table``. Only one run may be committing at a time.
 
-    It sees the commit that was newest when it was opened, plus its own writes. Other handles see
-    those writes once the enclosing ``transaction`` has ended.
+    It sees the tables as they were when it was opened, plus its own writes. Other handles see those writes once
+    the enclosing ``transaction`` has ended.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
         self.root = SharedPath(spark, root).qualified()
-        self._version, self._committed = self._newest_commit(0)
+        self._pointer = SharedPath(spark, f"{self.root}/{POINTER_FILE}")
+        self._committed = self._read_pointer()
         self._tables = dict(self._committed)
 
     def names(self) -> list[str]:
@@ -56,47 +54,53 @@ class Warehouse:
     def has(self, name: str) -> bool:
         return name in self._tables
 
-    def read(self, name: str) -> DataFrame:
+    def folders(self, name: str, partitions: Collection[str] | None = None) -> list[str]:
+        """The Parquet folders that hold a table, or some of its partitions."""
+        folders = self._tables[name].folders
+        return [f"{self.root}/{folders[label]}" for label in folders if partitions is None or label in partitions]
+
+    def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table as it stands now. The frame keeps reading this version whatever is written later."""
-        table = self._tables[name]
-        rows = self._scan(table.folder, table.schema)
-        if table.patch_folder is None:
-            return rows
-        return upsert(rows, self._patch(table), table.patch_key).where("_removed IS NOT TRUE").drop("_removed")
+        schema, folders = self._tables[name].schema, self.folders(name, partitions)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
 
-    def find(self, name: str) -> DataFrame | None:
+    def find(self, name: str, partitions: Collection[str] | None = None) -> DataFrame | None:
         """``read``, or None if the table was never written."""
-        return self.read(name) if self.has(name) else None
+        return self.read(name, partitions) if self.has(name) else None
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a table in full and return it as read back."""
-        self._tables[name] = _Table(rows.schema.toDDL(), self._write(name, rows))
+    def replace(self, name: str, rows: DataFrame, partition: str | None = None) -> DataFrame:
+        """Write a table in full and read it back. ``partition`` is SQL for a plain label, such as a month."""
+        self._tables[name] = _Table(rows.schema.toDDL(), self._write(name, rows, partition))
         return self.read(name)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None) -> DataFrame:
+    def upsert(
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        removed: DataFrame | None = None,
+        partition: str | None = None,
+        sought_in: Collection[str] | None = None,
+    ) -> DataFrame:
         """Replace all stored rows of the keys in ``rows``, drop those of the keys in ``removed``, and read back.
 
-        A small change to a large table writes only the changed rows. ``rows`` must have the table's
-        columns, and a table must always be upserted on the same key.
+        Only partitions that gain or lose a row are written again. ``sought_in`` names those that can hold the
+        keys, if the caller knows. A table keeps its columns and its ``partition``.
         """
         if not self.has(name):
-            return self.replace(name, rows)
-        table = self._tables[name]
-        stored = self._scan(table.folder, table.schema)
-        if dict(rows.dtypes) != dict(stored.dtypes) or table.patch_key not in (None, list(key)):
-            raise ValueError(f"An upsert cannot change the columns or the key of {name}; replace the table.")
-
-        patch = project(rows, "*", _removed="FALSE")
-        if removed is not None:
-            patch = union_all([patch, project(removed, *key, _removed="TRUE")])
-        patched = _Table(table.schema, table.folder, self._write(name, patch), list(key))
-        if table.patch_folder is not None:
-            both = upsert(self._patch(table), self._patch(patched), key)
-            patched = _Table(table.schema, table.folder, self._write(name, both), list(key))
-        self._tables[name] = patched
-
-        if self._size(patched.patch_folder) > REWRITE_SHARE * self._size(table.folder):
-            return self.replace(name, self.read(name))
+            return self.replace(name, rows, partition)
+        table, stored = self._tables[name], self.read(name, sought_in)
+        if dict(rows.dtypes) != dict(stored.dtypes) or (partition is None) != (_WHOLE in table.folders):
+            raise ValueError(f"An upsert cannot change the columns or partitioning of {name}; replace the table.")
+
+        rows = materialize(rows)
+        keys = union_all(frame.select(*key) for frame in (rows, removed) if frame is not None)
+        affected = union_all([rows, join_nulls_equal(stored, keys, key, "left_semi")])
+        touched = {label for (label,) in affected.selectExpr(partition or f"'{_WHOLE}'").distinct().collect()}
+        if touched:
+            merged = union_all([join_nulls_equal(self.read(name, touched), keys, key, "left_anti"), rows])
+            untouched = {label: folder for label, folder in table.folders.items() if label not in touched}
+            self._tables[name] = _Table(table.schema, untouched | self._write(name, merged, partition))
         return self.read(name)
 
     @contextmanager
@@ -108,70 +112,35 @@ class Warehouse:
         finally:
             self._tables = dict(self._committed)
 
-    def register(self, name: str, database: str) -> None:
-        """Make a fully written table available to SQL as ``database.table``, in place of its last version."""
-        layer, _, short_name = name.partition(".")
-        table = self._tables[name]
-        if table.patch_folder is not None:
-            raise ValueError(f"{name} has upserts that plain Parquet readers would miss; replace it first.")
-        database, layer_folder = identifier(database), literal(f"{self.root}/{layer}")
-        qualified, location = f"{database}.{identifier(short_name)}", literal(f"{self.root}/{table.folder}")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {layer_folder}")
-        # Dropping an external table leaves its files. A managed one is someone else's, and CREATE fails on it.
-        if self.spark.catalog.tableExists(qualified) and self.spark.catalog.getTable(qualified).tableType == "EXTERNAL":
-            self.spark.sql(f"DROP TABLE {qualified}")
-        self.spark.sql(f"CREATE TABLE {qualified} ({table.schema}) USING parquet LOCATION {location}")
-
     def superseded_folders(self) -> list[str]:
-        """The table folders that this handle's commit does not name, for a retention job to expire by age.
+        """The written folders that hold nothing current, for a retention job to expire by age.
 
         Young ones may still be read by a running query, or belong to a run that has yet to commit.
         """
-        live = {folder for table in self._committed.values() for folder in (table.folder, table.patch_folder)}
-        written = SharedPath(self.spark, self.root).matches("*/*/" + "[0-9]" * 8 + "-*")
-        return [path for path in written if path.removeprefix(f"{self.root}/") not in live]
-
-    def _scan(self, folder: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
-
-    def _patch(self, table: _Table) -> DataFrame:
-        return self._scan(table.patch_folder, f"{table.schema}, _removed BOOLEAN")
-
-    def _size(self, folder: str) -> int:
-        return SharedPath(self.spark, f"{self.root}/{folder}").size()
+        current = (folder for table in self._committed.values() for folder in table.folders.values())
+        live = {"/".join([self.root, *folder.split("/")[:3]]) for folder in current}
+        return [path for path in SharedPath(self.spark, self.root).matches("*/*/version-*") if path not in live]
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _write(self, name: str, rows: DataFrame, partition: str | None) -> dict[str, str]:
         # Table names can come from landed records, so only their plain characters reach the path.
         parts = [re.sub(r"[^a-z0-9_]", "-", part.lower())[:100] for part in name.split(".", 1)]
-        folder = "/".join([*parts, f"{self._version + 1:08d}-{uuid4().hex}"])
-        rows.write.parquet(f"{self.root}/{folder}")
-        return folder
+        folder = "/".join([*parts, f"version-{uuid4().hex}"])
+        if partition is None:
+            rows.write.parquet(f"{self.root}/{folder}")
+            return {_WHOLE: folder}
+        project(rows, "*", part=partition).write.partitionBy("part").parquet(f"{self.root}/{folder}")
+        labels = (path.rpartition("=")[2] for path in SharedPath(self.spark, f"{self.root}/{folder}").matches("part=*"))
+        return {label: f"{folder}/part={label}" for label in labels}
 
     def _commit(self) -> None:
-        changed = {name: table for name, table in self._tables.items() if self._committed.get(name) != table}
-        version, newest = self._version, self._committed
-        while changed:
-            tables = newest | changed
-            listing = json.dumps({name: asdict(table) for name, table in sorted(tables.items())}, indent=1)
-            if self._commit_file(version + 1).create_text(listing):
-                self._version, self._committed = version + 1, tables
-                return
-            # Jobs on different schedules may overlap, as long as they write different tables.
-            behind = version
-            version, newest = self._newest_commit(behind)
-            if version == behind:
-                raise OSError(f"Could not write commit {version + 1} of {self.root}")
-            if clashes := [name for name in changed if newest.get(name) != self._committed.get(name)]:
+        if changed := {name: table for name, table in self._tables.items() if self._committed.get(name) != table}:
+            current = self._read_pointer()
+            if clashes := [name for name in changed if current.get(name) != self._committed.get(name)]:
                 raise ConcurrentChange(", ".join(clashes))
+            tables = dict(sorted((current | changed).items()))
+            self._pointer.replace_text(json.dumps({name: table._asdict() for name, table in tables.items()}, indent=1))
+            self._committed = tables
 
-    def _commit_file(self, version: int) -> SharedPath:
-        return SharedPath(self.spark, f"{self.root}/commits/{version:08d}.json")
-
-    def _newest_commit(self, known: int) -> tuple[int, dict[str, _Table]]:
-        """Commits are numbered without gaps, so the newest is found by bisection and not by listing them."""
-        beyond = known + 1
-        while self._commit_file(beyond).exists():
-            beyond *= 2
-        version = bisect_left(range(beyond), True, lo=known + 1, key=lambda v: not self._commit_file(v).exists()) - 1
-        listing = json.loads(self._commit_file(version).read_text()) if version else {}
-        return version, {name: _Table(**table) for name, table in listing.items()}
+    def _read_pointer(self) -> dict[str, _Table]:
+        listing = json.loads(self._pointer.read_text()) if self._pointer.exists() else {}
+        return {name: _Table(**table) for name, table in listing.items()}

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from staymart.operators.frames import union_all
 from staymart.operators.joins import matching
 from staymart.operators.ranking import first_per_key
+from staymart.sources.raw import LOAD_MONTH
+from staymart.sources.scratch import materialize
 from staymart.sources.warehouse import Warehouse
 
 
@@ -54,9 +56,15 @@ class GroupSummary:
 
     def __call__(self, warehouse: Warehouse, arrivals: DataFrame) -> None:
         rows_table = f"{self.table}_rows"
-        # Taken before the upsert, so that it includes the groups that revised rows are leaving.
-        touched = with_rivals(warehouse, rows_table, arrivals, self.key).select(self.group).distinct()
-        in_force = keep_best(warehouse, rows_table, arrivals, self.key, self.order)
-        if warehouse.has(self.table):
-            in_force = matching(in_force, touched, [self.group])
-        warehouse.upsert(self.table, self.summarise(in_force), [self.group], removed=touched)
+        if not warehouse.has(rows_table):
+            in_force = warehouse.replace(rows_table, first_per_key(arrivals, self.key, self.order), LOAD_MONTH)
+            warehouse.replace(self.table, self.summarise(in_force))
+            return
+        rivals = materialize(with_rivals(warehouse, rows_table, arrivals, self.key))
+        winners = first_per_key(rivals, self.key, self.order)
+        months = [month for (month,) in rivals.selectExpr(LOAD_MONTH).distinct().collect()]
+        in_force = warehouse.upsert(rows_table, winners, self.key, partition=LOAD_MONTH, sought_in=months)
+        # The stored rivals name the groups that revised rows are leaving.
+        touched = rivals.select(self.group).distinct()
+        summaries = self.summarise(matching(in_force, touched, [self.group]))
+        warehouse.upsert(self.table, summaries, [self.group], removed=touched)

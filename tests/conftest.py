@@ -45,13 +45,13 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
-    changed = []
+    before = {}
 
     def change(values):
-        changed.extend(values)
         for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
             spark.conf.set(name, value)
 
     yield change
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -12,7 +12,7 @@ from staymart.jobs.recovery import Stopped, StopsAfterLeads
 from staymart.queries.defaults import BACKFILL
 from staymart.sources.raw import read_table
 from staymart.sources.warehouse import Warehouse
-from tests.support import at, bag, delivery, page, tuples, write_tables
+from tests.support import at, bag, delivery, dicts, page, tuples, write_tables
 
 FIRST, ABORTED, LAST = "2026-02-02", "2026-02-03", "2026-02-04"
 
@@ -51,11 +51,16 @@ def assert_bookings_loaded(tables):
     assert tuples(tables.current("raw_transactions"), "uid", "order_uid") == bag(("t1", "o1"))
     assert tuples(tables.state("leads"), "cursor_at") == bag((at("2026-02-02"),))
     assert tuples(EnrichedKeys(tables, "leads").read()) == bag(("a",))
-    settled = tuples(ledger(tables.warehouse, BOOKINGS), "loaded_at", "load_state")
-    assert settled == bag((at(FIRST), "committed"), (at(ABORTED), "aborted"), (at(LAST), "committed"))
+    settled = [tuple(row.values()) for row in dicts(ledger(tables.warehouse, BOOKINGS), "loaded_at")]
+    others = [("raw_orders", 1), ("raw_transactions", 1)]
+    assert settled == [
+        (at(FIRST), "committed", [("raw_leads", 2), *others], at("2026-02-01")),
+        (at(ABORTED), "aborted", [("raw_leads", 2), *others], at("2026-02-01")),
+        (at(LAST), "committed", [("raw_leads", 3), *others], at("2026-02-02")),
+    ]
 
 
-@pytest.mark.parametrize("loads_per_commit", [1, 10])
+@pytest.mark.parametrize("loads_per_commit", [1, 200])
 def test_loads_cascade_alike_together_or_one_by_one_and_only_once(spark, warehouse, bookings_dir, loads_per_commit):
     tables, pages = MergedTables(warehouse, bookings_dir), read_table(spark, bookings_dir, "api_pages")
     apply_loads(tables, pages, [BOOKINGS], loads_per_commit)
@@ -70,7 +75,7 @@ def test_a_stopped_load_is_invisible_and_is_redone(spark, warehouse, bookings_di
     pages = read_table(spark, bookings_dir, "api_pages")
     with pytest.raises(Stopped):
         apply_loads(StopsAfterLeads(warehouse, bookings_dir), pages, [BOOKINGS])
-    assert list((tmp_path / "warehouse" / "raw" / "raw_leads").glob("*/*.parquet"))
+    assert list((tmp_path / "warehouse" / "raw" / "raw_leads").rglob("*.parquet"))
 
     restarted = MergedTables(Warehouse(spark, warehouse.root), bookings_dir)
     assert tuples(restarted.current("raw_leads"), "status") == bag(("NEW",), ("NEW",))
@@ -119,6 +124,28 @@ def test_messages_come_by_lead_first_and_by_changed_thread_later(spark, warehous
     assert stored == bag(("m1", "a", "CREATED"), ("m2", "a", "SENT"), ("m3", "a", "SENT"))
 
 
+def test_thread_loads_that_a_first_load_passes_over_are_entered_as_superseded(spark, warehouse, tmp_path, caplog):
+    pages = [
+        page(FIRST, "lead_messages", {"messages": [{"uid": "m1"}]}, "a"),
+        page(LAST, "thread_messages", {"messages": [{"uid": "m2"}]}, "t"),
+    ]
+    tables = MergedTables(warehouse, write_tables(tmp_path / "input", raw_leads=[delivery(uid="a")], api_pages=pages))
+    apply_loads(tables, tables.table("api_pages"), [loader := messages_loader(tables)])
+    states = tuples(ledger(warehouse, loader), "loaded_at", "load_state")
+    assert states == bag((at(FIRST), "committed"), (at(LAST), "superseded"))
+    assert f"superseded loads: {LAST}" in caplog.text
+
+
+def test_a_load_keeps_the_spelling_of_numbers_in_keys_and_nested_values(spark, warehouse, tmp_path):
+    updated = '"metadata": {"updatedUtcDateTime": "2026-02-01"}'
+    leads = (f'{{"uid": {uid}, "assignee": {{"uid": "#1:", "rates": [10.0, 1e400]}}, {updated}}}' for uid in (1.5, "1.50"))
+    pages = [page(FIRST, "leads", f'{{"leads": [{", ".join(leads)}]}}')]
+    tables = MergedTables(warehouse, write_tables(tmp_path / "input", api_pages=pages))
+    apply_loads(tables, tables.table("api_pages"), [BOOKINGS])
+    assignee = '{"rates":[10.0,1e400],"uid":"#1:"}'
+    assert tuples(tables.current("raw_leads"), "uid", "assignee") == bag(("1.5", assignee), ("1.50", assignee))
+
+
 def test_a_calendar_counts_only_after_the_load_that_inserted_its_property(spark, warehouse, tmp_path):
     def calendar(*entries):
         return {"calendar": {"entries": list(entries)}}

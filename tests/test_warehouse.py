@@ -5,7 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from staymart.session import configure
 from staymart.sources.calling_codes import publish_calling_codes, read_calling_codes
+from staymart.sources.catalog import register, register_layers
 from staymart.sources.raw import read_table
 from staymart.sources.scratch import materialize, shared_folder
 from staymart.sources.warehouse import ConcurrentChange, Warehouse
@@ -38,7 +40,7 @@ def test_a_failed_transaction_leaves_no_trace(spark, warehouse):
     assert warehouse.read("raw.a").count() == reopened(warehouse).read("raw.a").count() == 2
 
 
-def test_the_newest_commit_is_found_and_old_frames_keep_their_version(spark, warehouse):
+def test_old_frames_keep_their_version(spark, warehouse):
     versions = []
     for size in range(1, 7):
         with warehouse.transaction():
@@ -66,17 +68,25 @@ def test_overlapping_runs_may_write_different_tables_but_not_the_same(spark, war
     assert [reopened(warehouse).read(name).count() for name in ("raw.a", "raw.b")] == [1, 2]
 
 
-def test_small_upserts_leave_a_large_table_unwritten(spark, warehouse):
-    original_files = set(warehouse.replace("raw.a", numbered(spark, 0, 5000)).inputFiles())
-    warehouse.upsert("raw.a", numbered(spark, 4999, 5002, "'first'"), ["id"], removed=spark.range(2, numPartitions=1))
-    table = warehouse.upsert("raw.a", numbered(spark, 1, 2, "'back'"), ["id"], removed=numbered(spark, 5001, 5002))
-    assert original_files < set(table.inputFiles())
-    assert table.count() == 5000
-    assert tuples(table.where("id < 2 OR id > 4998")) == bag((1, "back"), (4999, "first"), (5000, "first"))
+@pytest.mark.parametrize("changed", [1, 2500])
+def test_an_upsert_of_any_size_leaves_a_folder_that_sql_reads_directly(spark, warehouse, changed):
+    warehouse.replace("marts.a", numbered(spark, 0, 5000))
+    warehouse.upsert("marts.a", numbered(spark, 0, changed, "'new'"), ["id"], removed=numbered(spark, 4998, 5001))
+    register(warehouse, ["marts.a"], "upserted_")
+    counts = spark.sql("SELECT count(*), count_if(note = 'new') FROM upserted_marts.a")
+    assert tuples(counts.toDF("rows", "new")) == bag((4998, changed))
 
-    rewritten = warehouse.upsert("raw.a", numbered(spark, 6000, 9000), ["id"])
-    assert original_files.isdisjoint(rewritten.inputFiles())
-    assert tuples(rewritten.where("id < 6000")) == tuples(table)
+
+def test_an_upsert_rewrites_only_the_partitions_that_gain_or_lose_rows(spark, warehouse):
+    warehouse.replace("raw.a", numbered(spark, 0, 7, "string(id DIV 2)"), partition="note")
+    untouched = warehouse.folders("raw.a", ["2"])
+    table = warehouse.upsert("raw.a", numbered(spark, 0, 1, "'1'"), ["id"], numbered(spark, 6, 7), partition="note")
+    assert tuples(table) == bag((1, "0"), (0, "1"), (2, "1"), (3, "1"), (4, "2"), (5, "2"))
+    assert warehouse.folders("raw.a", ["2", "3"]) == untouched
+
+    before = warehouse.folders("raw.a")
+    warehouse.upsert("raw.a", numbered(spark, 0, 0), ["id"], partition="note")
+    assert warehouse.folders("raw.a") == before
 
 
 def test_an_upsert_cannot_change_the_columns(spark, warehouse):
@@ -86,11 +96,18 @@ def test_an_upsert_cannot_change_the_columns(spark, warehouse):
 
 
 def test_a_registered_table_follows_its_replacement(spark, warehouse):
-    for size in (2, 3):
-        warehouse.replace("marts.a", numbered(spark, 0, size).toDF("id", f"note_{size}"))
-        warehouse.register("marts.a", "registered")
-        table = spark.table("registered.a")
-        assert (table.count(), table.columns) == (size, ["id", f"note_{size}"])
+    for size, column in ((2, "note"), (3, "note"), (0, "renamed")):
+        for layer in ("staging", "marts"):
+            warehouse.replace(f"{layer}.a", numbered(spark, 0, size).toDF("id", column))
+        register_layers(warehouse, "registered_")
+        for table in map(spark.table, ["registered_staging.a", "registered_marts.a"]):
+            assert (table.count(), table.columns) == (size, ["id", column])
+
+
+def test_tuning_that_the_caller_chose_is_kept(spark, settings):
+    settings({"spark.sql.codegen.hugeMethodLimit": "1234", "spark.sql.session.timeZone": "Asia/Tokyo"})
+    chosen = configure(spark).conf
+    assert (chosen.get("spark.sql.codegen.hugeMethodLimit"), chosen.get("spark.sql.session.timeZone")) == ("1234", "UTC")
 
 
 def test_a_table_name_cannot_leave_the_warehouse(spark, warehouse, tmp_path):
