@@ -12,11 +12,11 @@ _DAYS_AHEAD = "datediff(check_in_date, to_date(lead_created_at_utc))"
 _NIGHTS = "datediff(check_out_date, check_in_date)"
 
 # Only what is known when a lead comes in. Its type, booking time and external id give the outcome away.
-# Lengths are clipped so that one mistyped year cannot bend the fit.
+# Lengths enter as logarithms, so that one mistyped year cannot bend the fit.
 FEATURES = {
     "source": "coalesce(lead_source, '')",
-    "months_ahead": f"least(greatest({_DAYS_AHEAD}, 0), 365) / 30",
-    "weeks": f"least(greatest({_NIGHTS}, 0), 28) / 7",
+    "days_ahead": f"log1p(greatest({_DAYS_AHEAD}, 0))",
+    "nights": f"log1p(greatest({_NIGHTS}, 0))",
     "lacks_dates": f"{_DAYS_AHEAD} IS NULL OR {_NIGHTS} IS NULL",
     "has_promo": "promo_code IS NOT NULL",
     "has_email": "guest_email IS NOT NULL",

@@ -12,8 +12,8 @@ from staymart.sources.scratch import materialize
 SQUARE_METRES_PER_SQUARE_FOOT = 0.09290304
 
 
-def _log_size(count: str, limit: int) -> str:
-    return f"log1p(least(greatest(double({count}), 0), {limit}))"
+def _log_size(count: str) -> str:
+    return f"log1p(greatest(double({count}), 0))"
 
 
 _AREA = f"size_sqm * IF(size_unit_type = 'SQUARE_FEET', {SQUARE_METRES_PER_SQUARE_FOOT}, 1)"
@@ -26,10 +26,10 @@ HOME_FEATURES = {
     "country": "country_code",
     "state": "state",
     "city": "city",
-    "bedrooms": _log_size("bedrooms_count", 20),
-    "bathrooms": _log_size("bathrooms_count", 20),
-    "guests": _log_size("base_guests", 50),
-    "area": _log_size(_AREA, 2000),
+    "bedrooms": _log_size("bedrooms_count"),
+    "bathrooms": _log_size("bathrooms_count"),
+    "guests": _log_size("base_guests"),
+    "area": _log_size(_AREA),
     "lacks_bedrooms": "bedrooms_count IS NULL",
     "lacks_bathrooms": "bathrooms_count IS NULL",
     "lacks_guests": "base_guests IS NULL",

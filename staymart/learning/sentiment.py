@@ -10,9 +10,9 @@ from staymart.operators.frames import project
 from staymart.plans.marts.reviews import NEGATIVE_RATING
 from staymart.sources.scratch import materialize
 
-# A word, a symbol such as an emoji, or one character of a script that is written without spaces.
+# A word or number, a symbol such as an emoji, or one character of a script that is written without spaces.
 _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
-_TOKEN = rf"[{_UNSPACED}\p{{So}}]|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+"
+_TOKEN = rf"[{_UNSPACED}\p{{So}}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+"
 
 
 def score_reviews(reviews: DataFrame) -> DataFrame:
