@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,7 @@ from staymart.jobs.monitoring import check_freshness, publish_fetch_plan
 from staymart.jobs.publish import log_failures, stop_on_failure
 from staymart.jobs.scheduled import run_daily, run_hourly, run_twice_monthly
 from staymart.session import build_session
+from staymart.settings import Settings
 from staymart.sources.calling_codes import publish_calling_codes, read_calling_codes
 from staymart.sources.warehouse import Warehouse
 from staymart.streaming.jobs import STREAMS
@@ -49,6 +51,10 @@ def _parser() -> argparse.ArgumentParser:
         default=log_failures,
         help="publish no marts if a data test fails",
     )
+    settings = argparse.ArgumentParser(add_help=False, parents=[gate], argument_default=argparse.SUPPRESS)
+    settings.add_argument("--blocked-email-fragments", nargs="*", metavar="TEXT", help="marks addresses of no guest")
+    settings.add_argument("--website-sources", nargs="*", metavar="SOURCE", help="lead sources that are the website")
+    settings.add_argument("--catalog-prefix", help="put before 'staging' and 'marts' in SQL names")
 
     parser = argparse.ArgumentParser(prog="staymart")
     commands = parser.add_subparsers(required=True)
@@ -58,12 +64,12 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(job=job)
         return added
 
-    command("hourly", run_hourly, "bookings, payments, guests and messages", landing, initial, gate)
-    command("daily", run_daily, "properties, prices and reviews", landing, initial, backfill, gate)
-    command("twice-monthly", run_twice_monthly, "agencies, employees and promo codes", landing, initial, gate)
+    command("hourly", run_hourly, "bookings, payments, guests and messages", landing, initial, settings)
+    command("daily", run_daily, "properties, prices and reviews", landing, initial, backfill, settings)
+    command("twice-monthly", run_twice_monthly, "agencies, employees and promo codes", landing, initial, settings)
     command("fetch-plan", publish_fetch_plan, "publish the calendars, reviews and scores due today", initial, backfill)
     command("freshness", check_freshness, "fail if a source has fallen behind its schedule", initial)
-    build = command("build", build_warehouse, "rebuild and test everything from raw tables", gate)
+    build = command("build", build_warehouse, "rebuild and test everything from raw tables", settings)
     build.add_argument("--raw", dest="raw_dir", required=True, help="folder of raw tables")
     stream = command("stream", _stream, "keep a live table current", landing)
     stream.add_argument("name", choices=STREAMS)
@@ -76,6 +82,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     job = options.pop("job")
+    if given := {field.name: options.pop(field.name) for field in fields(Settings) if field.name in options}:
+        options["settings"] = Settings(**given)
     job(build_session(), **options)
 
 

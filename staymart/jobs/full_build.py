@@ -1,22 +1,22 @@
-"""Rebuilding the whole warehouse from raw tables, and naming its layers in the session's catalog."""
+"""Rebuilding the whole warehouse from raw tables."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart.functions.sql import literal
-from staymart.jobs.publish import Gate, JobResult, build_marts, log_failures, pass_through_gate
-from staymart.jobs.scheduled import DAILY_MARTS, HOURLY_MARTS, TWICE_MONTHLY_MARTS
+from staymart.ingest.merged import MergedTables
+from staymart.jobs import scheduled
+from staymart.jobs.publish import Gate, JobResult, log_failures, publish
 from staymart.operators.frames import aggregate, constant_table, project, union_all
 from staymart.plans.models import Models
-from staymart.quality.checks import run_checks
-from staymart.quality.suites import STAGING_CHECKS
+from staymart.settings import Settings
 from staymart.sources.calling_codes import publish_calling_codes
 from staymart.sources.raw import RawTables
 from staymart.sources.warehouse import Warehouse
 
-MARTS = tuple(dict.fromkeys(HOURLY_MARTS + DAILY_MARTS + TWICE_MONTHLY_MARTS))
-STAGING_VIEWS = tuple(name for name in vars(Models) if name.startswith("stg_"))
+STAGING_VIEWS = scheduled.HOURLY_STAGING + scheduled.DAILY_STAGING + scheduled.TWICE_MONTHLY_STAGING
+MARTS = tuple(dict.fromkeys(scheduled.HOURLY_MARTS + scheduled.DAILY_MARTS + scheduled.TWICE_MONTHLY_MARTS))
 
 
 def build_warehouse(
@@ -24,28 +24,16 @@ def build_warehouse(
     raw_dir: str,
     warehouse_dir: str,
     gate: Gate = log_failures,
+    settings: Settings = Settings(),
     run_at: datetime | None = None,
-    prefix: str = "",
 ) -> JobResult:
-    """Test the staging views, then replace and test every mart.
-
-    Afterwards SQL finds the marts as ``<prefix>marts.<name>``. The staging views are
-    ``<prefix>staging__<name>``, since Spark keeps views of DataFrames outside any database.
-    """
-    warehouse = Warehouse(spark, warehouse_dir)
-    raw = RawTables(spark, raw_dir)
-    models = Models(raw, run_at)
-    models["calling_codes"] = publish_calling_codes(warehouse, raw.table("country_codes"))
-
-    for name in STAGING_VIEWS:
-        models[name].createOrReplaceTempView(f"{prefix}staging__{name}")
-    checks = pass_through_gate(run_checks(models, STAGING_CHECKS), gate)
-
-    with warehouse.transaction():
-        checks += build_marts(warehouse, models, MARTS, gate)
-    for name in MARTS:
-        warehouse.register(f"marts.{name}", f"{prefix}marts")
-    return JobResult(warehouse, checks)
+    """Replace and test every staging view and every mart. The raw folder's calling codes, if any, are published."""
+    warehouse, raw = Warehouse(spark, warehouse_dir), RawTables(spark, raw_dir)
+    if raw.has("country_codes"):
+        publish_calling_codes(warehouse, raw.table("country_codes"))
+    models = Models(raw, run_at, settings)
+    models["calling_codes"] = MergedTables(warehouse).table("country_codes")
+    return publish(warehouse, models, STAGING_VIEWS, MARTS, gate)
 
 
 def describe_marts(spark: SparkSession, prefix: str = "") -> DataFrame:

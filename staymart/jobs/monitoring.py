@@ -1,14 +1,19 @@
-"""What a running warehouse tells the outside: what to fetch next, and whether its loads are keeping up."""
+"""What a running warehouse tells the outside: what to fetch next, whether loads keep up, and how models fare."""
 
 import logging
+from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staymart.functions.sql import literal
 from staymart.ingest.merged import MergedTables
 from staymart.ingest.sync import SYNCED_FEEDS, Backfill, work_due
-from staymart.operators.frames import union_all
+from staymart.jobs.publish import CheckResult
+from staymart.operators.frames import aggregate, constant_table, project, union_all
+from staymart.operators.joins import join_nulls_equal
 from staymart.quality.sources import source_freshness
+from staymart.quality.suites import MART_CHECKS, STAGING_CHECKS
 from staymart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -45,3 +50,37 @@ def check_freshness(
         log.warning("%s (%s) was last loaded at %s", source.source_name, source.schedule, source.last_loaded_at)
     if stale := [source.source_name for source in late if source.status == "error"]:
         raise StaleSources(", ".join(stale))
+
+
+def published_models(spark: SparkSession, prefix: str = "") -> dict[tuple[str, str], DataFrame]:
+    """Every tested model by layer and name, as the catalog shows it now."""
+    suites = {"staging": STAGING_CHECKS, "marts": MART_CHECKS}
+    names = dict.fromkeys((layer, check.subject.model) for layer, checks in suites.items() for check in checks)
+    return {(layer, model): spark.table(f"{prefix}{layer}.{model}") for layer, model in names}
+
+
+def model_report(
+    models: Mapping[tuple[str, str], DataFrame], checks: Iterable[CheckResult], earlier: Warehouse | None = None
+) -> DataFrame:
+    """Per model its rows and its latest test results, and per mart the rows that an ``earlier`` handle lacks."""
+    latest, tallies, listed = {check[:3]: check for check in checks}.values(), [], []
+    for (layer, model), rows in models.items():
+        is_compared = earlier is not None and layer == "marts"
+        tallies.append(project(rows, model=literal(model), is_changed="FALSE"))
+        if is_compared:
+            changed = join_nulls_equal(rows, earlier.read(f"marts.{model}"), rows.columns, "left_anti")
+            tallies.append(project(changed, model=literal(model), is_changed="TRUE"))
+        failures = [check.failures for check in latest if check.model == model and check.failures]
+        listed.append({"layer": layer, "model": model, "failures": failures, "is_compared": is_compared})
+
+    counts = aggregate(union_all(tallies), ["model"], held="count_if(NOT is_changed)", changed="count_if(is_changed)")
+    layout = "layer STRING, model STRING, failures ARRAY<BIGINT>, is_compared BOOLEAN"
+    return project(
+        constant_table(counts.sparkSession, layout, listed).join(counts, "model", "left"),
+        "layer",
+        "model",
+        row_count="coalesce(held, 0)",
+        failed_tests="bigint(size(failures))",
+        failures="aggregate(failures, 0L, (total, next) -> total + next)",
+        changed_rows="IF(is_compared, coalesce(changed, 0), NULL)",
+    )

@@ -1,4 +1,4 @@
-"""Building marts: write, test, and only then publish."""
+"""Building the staging layer and the marts: write, test, and only then publish."""
 
 import logging
 from collections.abc import Callable, Sequence
@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame
 
 from staymart.plans.models import Models
 from staymart.quality.checks import run_checks
-from staymart.quality.suites import MART_CHECKS
+from staymart.quality.suites import MART_CHECKS, STAGING_CHECKS
 from staymart.session import concurrently
+from staymart.sources.catalog import register
 from staymart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# These read other marts, so they are built second, from the written tables.
-DERIVED_MARTS = ("dim_guests", "dim_threads")
+# Models that read others of their layer, with the step in which they are built from the written tables.
+BUILD_STEPS = {"identified_leads": 1, "stg_airbnb_data": 1, "stg_leads": 2}
 
 
 class CheckResult(NamedTuple):
@@ -61,19 +62,42 @@ def pass_through_gate(report: DataFrame, gate: Gate) -> list[CheckResult]:
     return results
 
 
-def build_marts(warehouse: Warehouse, models: Models, marts: Sequence[str], gate: Gate) -> list[CheckResult]:
-    """Replace ``marts.<name>`` for each mart, testing each as soon as the tables that its tests need are written.
+def publish(
+    warehouse: Warehouse,
+    models: Models,
+    staging: Sequence[str],
+    marts: Sequence[str],
+    gate: Gate,
+    snapshots: Sequence[Callable[[], object]] = (),
+) -> JobResult:
+    """Replace, name and test some staging models, and then some marts.
 
-    Call this inside a transaction: a gate that raises then stops the build and publishes nothing.
+    Each model is computed once; its tests and the models after it read what was written. Staging is published
+    whatever its tests say, so that failures can be looked into. The marts, and the histories that ``snapshots``
+    extend from them, change together and only if the gate has let both layers pass.
     """
-    results, waiting, written = [], list(MART_CHECKS), set()
-    for is_derived in (False, True):
-        names = [name for name in marts if (name in DERIVED_MARTS) == is_derived]
-        tables = concurrently(warehouse.spark, lambda name: warehouse.replace(f"marts.{name}", models[name]), names)
-        for name, table in tables.items():
+    prefix = models.settings.catalog_prefix
+    with warehouse.transaction():
+        staged = _write_layer(warehouse, models, "staging", staging)
+    register(warehouse, staged, prefix)
+    tests = [check for check in STAGING_CHECKS if check.subject.model in staging]
+    results = pass_through_gate(run_checks(models, tests), gate)
+
+    with warehouse.transaction():
+        built = _write_layer(warehouse, models, "marts", marts)
+        tests = [check for check in MART_CHECKS if check.subject.model in marts]
+        results += pass_through_gate(run_checks(models, tests), gate)
+        concurrently(warehouse.spark, lambda snapshot: snapshot(), snapshots)
+    register(warehouse, built, prefix)
+    return JobResult(warehouse, results)
+
+
+def _write_layer(warehouse: Warehouse, models: Models, layer: str, names: Sequence[str]) -> list[str]:
+    def write(name: str) -> DataFrame:
+        return warehouse.replace(f"{layer}.{name}", models[name])
+
+    for step in range(max(BUILD_STEPS.values()) + 1):
+        due = [name for name in names if BUILD_STEPS.get(name, 0) == step]
+        for name, table in concurrently(warehouse.spark, write, due).items():
             models[name] = table
-        written.update(names)
-        if ready := [check for check in waiting if check.models <= written]:
-            results += pass_through_gate(run_checks(models, ready), gate)
-            waiting = [check for check in waiting if check not in ready]
-    return results
+    return [f"{layer}.{name}" for name in names]

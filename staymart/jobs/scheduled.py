@@ -1,15 +1,18 @@
-"""The three recurring jobs. They share one warehouse folder, and each is safe to run again.
+"""The three recurring jobs. They share one warehouse folder, take turns, and each is safe to run again.
 
-``landing_dir`` holds the ``api_pages`` table. ``initial_dir`` holds the calling codes, and any raw
-tables and sync state from before the warehouse existed. ``gate`` sees each mart's test results
-and may raise to keep the marts and histories as they were; the loads stay applied.
+``landing_dir`` holds the ``api_pages`` table, of which only the loads that started before ``landed_before``
+are taken, if that is given. ``initial_dir`` holds any calling codes, raw tables and sync state from before the
+warehouse existed. ``gate`` sees each model's test results and may raise to keep the marts and histories as
+they were; the loads stay applied.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from staymart.functions.sql import literal
 from staymart.ingest.agencies import AGENCY_RECORDS, listed_records, load_agency_records
 from staymart.ingest.bookings import BOOKINGS
 from staymart.ingest.loads import apply_loads
@@ -18,14 +21,32 @@ from staymart.ingest.messages import messages_loader
 from staymart.ingest.properties import PROPERTIES, REVIEWS, calendar_loader
 from staymart.ingest.records import LAST_DELIVERED, Landed
 from staymart.ingest.sync import Backfill
-from staymart.jobs.publish import Gate, JobResult, build_marts, log_failures
+from staymart.jobs.publish import Gate, JobResult, log_failures, publish
 from staymart.operators.ranking import first_per_key
 from staymart.plans import histories
 from staymart.plans.models import Models
+from staymart.settings import Settings
 from staymart.sources.raw import read_table
 from staymart.sources.warehouse import Warehouse
 
+HOURLY_STAGING = ("identified_leads", "stg_leads", "stg_orders", "stg_transactions", "stg_threads", "stg_messages")
 HOURLY_MARTS = ("fct_bookings", "fct_order_transactions", "dim_guests", "dim_messages", "dim_threads")
+
+DAILY_STAGING = (
+    "stg_properties",
+    "stg_owners",
+    "stg_property_owners",
+    "stg_property_amenities",
+    "stg_property_descriptions",
+    "stg_property_rules",
+    "stg_property_calendar",
+    "stg_channel_links",
+    "stg_channel_status",
+    "stg_channel_settings",
+    "stg_channel_scores",
+    "stg_airbnb_reviews",
+    "stg_airbnb_data",
+)
 DAILY_MARTS = (
     "dim_properties",
     "dim_agencies",
@@ -35,6 +56,8 @@ DAILY_MARTS = (
     "dim_airbnb_reviews",
     "dim_booking_dot_com_reviews",
 )
+
+TWICE_MONTHLY_STAGING = ("stg_agencies", "stg_employees", "stg_promo_codes")
 TWICE_MONTHLY_MARTS = ("dim_agencies", "dim_employees", "dim_promo_codes")
 
 
@@ -44,17 +67,17 @@ def run_hourly(
     warehouse_dir: str,
     initial_dir: str | None = None,
     gate: Gate = log_failures,
+    settings: Settings = Settings(),
+    landed_before: datetime | None = None,
 ) -> JobResult:
-    """Load leads, orders, transactions and messages; rebuild their marts; extend the booking history."""
+    """Load leads, orders, transactions and messages; rebuild their models; extend the booking history."""
     warehouse = Warehouse(spark, warehouse_dir)
     tables = MergedTables(warehouse, initial_dir)
-    apply_loads(tables, read_table(spark, landing_dir, "api_pages"), [BOOKINGS, messages_loader(tables)])
+    apply_loads(tables, _pages(spark, landing_dir, landed_before), [BOOKINGS, messages_loader(tables)])
 
-    models = Models(tables)
-    with warehouse.transaction():
-        checks = build_marts(warehouse, models, HOURLY_MARTS, gate)
-        histories.snapshot_bookings(warehouse, models.fct_bookings)
-    return JobResult(warehouse, checks)
+    models = Models(tables, settings=settings)
+    snapshots = [lambda: histories.snapshot_bookings(warehouse, models.fct_bookings)]
+    return publish(warehouse, models, HOURLY_STAGING, HOURLY_MARTS, gate, snapshots)
 
 
 def run_daily(
@@ -63,20 +86,26 @@ def run_daily(
     warehouse_dir: str,
     initial_dir: str | None = None,
     gate: Gate = log_failures,
+    settings: Settings = Settings(),
+    landed_before: datetime | None = None,
     backfill: Backfill | None = None,
     run_at: datetime | None = None,
+    snapshot_at: datetime | None = None,
 ) -> JobResult:
-    """Load properties, owners, calendars and reviews; rebuild their marts; snapshot properties and prices."""
+    """Load properties, owners, calendars and reviews; rebuild their models; snapshot properties and prices.
+
+    Models are stamped with ``run_at``, by default now, and new versions dated at ``snapshot_at``, by default that.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     tables = MergedTables(warehouse, initial_dir)
-    apply_loads(tables, read_table(spark, landing_dir, "api_pages"), [PROPERTIES, calendar_loader(backfill), REVIEWS])
+    apply_loads(tables, _pages(spark, landing_dir, landed_before), [PROPERTIES, calendar_loader(backfill), REVIEWS])
 
-    models = Models(tables, run_at)
-    with warehouse.transaction():
-        checks = build_marts(warehouse, models, DAILY_MARTS, gate)
-        histories.snapshot_properties(warehouse, models.dim_properties, models.run_at)
-        histories.snapshot_pricing(warehouse, models.fct_pricing, models.run_at)
-    return JobResult(warehouse, checks)
+    models = Models(tables, run_at, settings)
+    snapshots = [
+        lambda: histories.snapshot_properties(warehouse, models.dim_properties, snapshot_at or models.run_at),
+        lambda: histories.snapshot_pricing(warehouse, models.fct_pricing, snapshot_at or models.run_at),
+    ]
+    return publish(warehouse, models, DAILY_STAGING, _with_bookings(warehouse, models, DAILY_MARTS), gate, snapshots)
 
 
 def run_twice_monthly(
@@ -85,23 +114,41 @@ def run_twice_monthly(
     warehouse_dir: str,
     initial_dir: str | None = None,
     gate: Gate = log_failures,
+    settings: Settings = Settings(),
+    landed_before: datetime | None = None,
 ) -> JobResult:
-    """Load agencies, employees and promo codes; extend the promo history load by load; rebuild their marts."""
+    """Load agencies, employees and promo codes; extend the promo history load by load; rebuild their models."""
     warehouse = Warehouse(spark, warehouse_dir)
     tables = MergedTables(warehouse, initial_dir)
     if not warehouse.has("history.promo_codes"):
         with warehouse.transaction():
             histories.replay_promo_codes(warehouse, tables.initial.per_load("promo_codes"))
     loader = replace(AGENCY_RECORDS, apply=_load_with_promo_history)
-    apply_loads(tables, read_table(spark, landing_dir, "api_pages"), [loader])
+    apply_loads(tables, _pages(spark, landing_dir, landed_before), [loader])
+
+    models = Models(tables, settings=settings)
+    marts = _with_bookings(warehouse, models, TWICE_MONTHLY_MARTS)
+    return publish(warehouse, models, TWICE_MONTHLY_STAGING, marts, gate)
+
+
+def _pages(spark: SparkSession, landing_dir: str, landed_before: datetime | None) -> DataFrame:
+    pages = read_table(spark, landing_dir, "api_pages")
+    return pages.where(f"loaded_at < {literal(landed_before)}") if landed_before else pages
+
+
+def _with_bookings(warehouse: Warehouse, models: Models, marts: Sequence[str]) -> Sequence[str]:
+    """Bookings show their property's and agency's names, so once published they are relabelled along with those.
 
-    with warehouse.transaction():
-        checks = build_marts(warehouse, Models(tables), TWICE_MONTHLY_MARTS, gate)
-    return JobResult(warehouse, checks)
+    That opens no version in their history, which follows the leads' own update times.
+    """
+    if (published := warehouse.find("marts.fct_bookings")) is None:
+        return marts
+    models["unlabelled_bookings"] = published
+    return (*marts, "fct_bookings")
 
 
-def _load_with_promo_history(landed: Landed, tables: MergedTables) -> None:
+def _load_with_promo_history(landed: Landed, tables: MergedTables) -> DataFrame:
     """The merged table forgets all but the last load, so the history is extended in the same commit."""
-    load_agency_records(landed, tables)
     per_load = first_per_key(listed_records(landed, "promo_codes"), ["uid", "loaded_at"], LAST_DELIVERED)
     histories.replay_promo_codes(tables.warehouse, per_load)
+    return load_agency_records(landed, tables)

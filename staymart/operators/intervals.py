@@ -1,7 +1,8 @@
-"""Overlaps between date ranges, counted without pairing the ranges."""
+"""Date ranges: their overlaps, counted without pairing them, and their parts by month."""
 
 from pyspark.sql import DataFrame
 
+from staymart.functions.times import month_start
 from staymart.operators.frames import aggregate, project
 from staymart.operators.joins import lookup
 
@@ -32,3 +33,16 @@ def with_overlaps(ranges: DataFrame, group: str, start: str, end: str) -> DataFr
         overlap_count="_started_earlier - _already_over - 1",
         first_shared_day=f"IF(_next_shared < {end}, _next_shared, NULL)",
     )
+
+
+def in_listed_months(ranges: DataFrame, group: str, start: str, end: str, days: DataFrame, day: str) -> DataFrame:
+    """Cut ranges that exclude their ``end`` into the months in which their group has ``days``.
+
+    Each part has its ``month``, ``first_day`` and ``last_day``. A range that meets no such month keeps one row
+    with a null month, so the length of a range costs nothing.
+    """
+    months = project(days, group, month=month_start(day)).distinct()
+    parts = lookup(ranges, months, [group], only=f"month < {end} AND last_day(month) >= {start}")
+    return project(
+        parts, "*", first_day=f"greatest({start}, month)", last_day=f"least(date_sub({end}, 1), last_day(month))"
+    )

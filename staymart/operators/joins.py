@@ -46,10 +46,11 @@ def join_children(
 ) -> DataFrame:
     """Left join one parent per key to any number of children, each with a unique ``child_id``.
 
-    Adaptive execution cannot split the right side of a left join. So this first counts children
-    per key, and if some key has more than ``rows_per_salt``, spreads its children over salts and
-    repeats only that parent once per salt.
+    Adaptive execution cannot split the right side of a left join. So this writes the children
+    once and counts them per key. If some key has more than ``rows_per_salt``, its children are
+    spread over salts and only that parent is repeated once per salt.
     """
+    children = materialize(children)
     hot_keys = aggregate(children, [key], _salts=f"ceil(count(*) / {rows_per_salt:d})").where("_salts > 1")
     if hot_keys.isEmpty():
         return parents.join(children, key, "left")

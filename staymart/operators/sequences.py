@@ -6,33 +6,28 @@ from pyspark.sql import DataFrame
 
 from staymart.operators.frames import extend
 
-SLICE_SECONDS = 300
 
-
-def with_previous(
-    events: DataFrame,
-    group: str,
-    time: str,
-    ties: Sequence[str],
-    carried: Sequence[str],
-    slice_seconds: int = SLICE_SECONDS,
-) -> DataFrame:
+def with_previous(events: DataFrame, group: str, time: str, ties: Sequence[str], carried: Sequence[str]) -> DataFrame:
     """Add ``previous``: a struct of the ``carried`` columns of the preceding event of the same group.
 
-    The result is that of ``lag`` over the group ordered by ``time`` and ``ties``. But a group is cut
-    into time slices that are sorted independently. Only the first and last event of each slice
-    then meet to close the gaps, so no task sees more than one slice of a group or two rows per
-    slice. An event without a time has no place in the order: it neither has nor is a predecessor.
+    The result is that of ``lag`` over the group ordered by ``time`` and ``ties``. But slices are sorted
+    independently, and only a group's first and last event in each then meet to close the gaps. An event
+    without a time has no place in the order: it neither has nor is a predecessor.
     """
-    previous = f"lag(struct({', '.join(carried)}))"
-    # Untimed events are scattered by hash, since a group can have any number of them.
-    slices = f"struct(unix_seconds({time}) DIV {slice_seconds:d}, IF({time} IS NULL, hash({', '.join(ties)}), 0))"
+    previous = f"lag(IF({time} IS NULL, NULL, struct({', '.join(carried)})))"
     in_slice = f"OVER (PARTITION BY {group}, _slice ORDER BY {', '.join([time, *ties])})"
     sliced = extend(
-        extend(events, _slice=slices), previous=f"{previous} {in_slice}", _is_last=f"lead(TRUE) {in_slice} IS NULL"
+        in_slices(events, [group, time, *ties]),
+        previous=f"{previous} {in_slice}",
+        _is_first=f"lag(TRUE) {in_slice} IS NULL",
+        _is_last=f"lead(TRUE) {in_slice} IS NULL",
     )
     # Inner events already know their predecessor and stay in their slice's partition.
-    is_edge = f"{time} IS NOT NULL AND (previous IS NULL OR _is_last)"
-    across_slices = f"OVER (PARTITION BY {group}, IF({is_edge}, NULL, _slice) ORDER BY _slice, previous IS NOT NULL)"
-    linked = extend(sliced, previous=f"IF({time} IS NULL, NULL, coalesce(previous, {previous} {across_slices}))")
-    return linked.drop("_slice", "_is_last")
+    across = f"OVER (PARTITION BY {group}, IF(_is_first OR _is_last, NULL, _slice) ORDER BY _slice, NOT _is_first)"
+    linked = extend(sliced, previous=f"IF(_is_first, {previous} {across}, previous)")
+    return linked.drop("_slice", "_is_first", "_is_last")
+
+
+def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``_slice``, which rises with the whole sort key and cuts the rows into parts of about equal size."""
+    return extend(rows.repartitionByRange(*order), _slice="spark_partition_id()")

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 
 from staymart.functions.text import digits_only
-from staymart.functions.times import month_start
+from staymart.functions.times import month_start, read_date
 from staymart.operators.components import connected_components
 from staymart.operators.frames import aggregate, project, subtotals
 from staymart.operators.joins import lookup
+from staymart.operators.ranking import first_per_key
+from staymart.sources.raw import NEWEST_DELIVERY
 from staymart.sources.scratch import materialize
 
 # Shorter numbers are placeholders or extensions, shared by strangers.
@@ -34,6 +36,43 @@ def lead_funnel(leads: DataFrame, lead_deliveries: DataFrame) -> DataFrame:
     )
 
 
+def booking_pace(lead_deliveries: DataFrame) -> DataFrame:
+    """How each agency's bookings for an arrival month built up, on every day that changed them, as known then.
+
+    Each change of a lead takes its old stay off the books and puts its new one on. Those moves are summed per
+    day before the running totals, so a window holds one row per day however large the agency.
+    """
+    check_in, check_out = read_date("check_in_local_date_time"), read_date("check_out_local_date_time")
+    daily = project(lead_deliveries, "*", as_of_date="to_date(loaded_at)")
+    daily = first_per_key(daily, ["uid", "as_of_date"], NEWEST_DELIVERY)
+    daily = project(daily, "*", arrival_month=month_start(check_in), nights=f"datediff({check_out}, {check_in})")
+    stay = "IF(status = 'BOOKED' AND nights > 0, struct(struct(agency_uid, arrival_month) AS book, nights), NULL)"
+    changes = project(daily, "as_of_date", now=stay, was=f"lag({stay}) OVER (PARTITION BY uid ORDER BY as_of_date)")
+    moves = project(
+        changes,
+        "as_of_date",
+        "stack(2, was.book, -was.nights, now.book, now.nights) AS (book, nights)",
+        is_move="NOT was.book <=> now.book",
+    )
+    days = aggregate(
+        project(moves.where("book IS NOT NULL"), "*", agency_id="book.agency_uid", arrival_month="book.arrival_month"),
+        ["agency_id", "arrival_month", "as_of_date"],
+        bookings_gained="count_if(is_move AND nights > 0)",
+        bookings_lost="count_if(is_move AND nights < 0)",
+        added_nights="sum(nights)",
+    )
+    by_day = "PARTITION BY agency_id, arrival_month ORDER BY unix_date(as_of_date)"
+    return project(
+        days.where("bookings_gained + bookings_lost > 0 OR added_nights <> 0"),
+        "agency_id", "arrival_month", "as_of_date",
+        bookings=f"sum(bookings_gained - bookings_lost) OVER ({by_day})",
+        nights=f"sum(added_nights) OVER ({by_day})",
+        bookings_gained="bookings_gained",
+        bookings_lost="bookings_lost",
+        nights_pickup_7d=f"sum(added_nights) OVER ({by_day} RANGE BETWEEN 6 PRECEDING AND CURRENT ROW)",
+    )
+
+
 def guest_identity_clusters(leads: DataFrame) -> DataFrame:
     """Group the identified leads of one guest or household: those linked by any chain of shared emails and phones.
 

@@ -14,6 +14,8 @@ from staymart.plans.models import Models
 from staymart.plans.staging.leads import typed_leads
 from staymart.plans.staging.messages import stg_threads
 from staymart.plans.staging.orders import stg_orders
+from staymart.settings import Settings
+from staymart.sources.catalog import register
 from staymart.sources.raw import NEWEST_DELIVERY, RawTables
 from staymart.sources.scratch import materialize
 from staymart.sources.warehouse import Warehouse
@@ -50,7 +52,7 @@ def touched_leads(raw: RawTables, since: datetime) -> DataFrame:
     return union_all(touched).where("lead_id IS NOT NULL").distinct()
 
 
-def bookings_of(raw: RawTables, lead_ids: DataFrame) -> DataFrame:
+def bookings_of(raw: RawTables, lead_ids: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """The booking rows of some leads. The large inputs are cut down before anything is parsed or sorted."""
     wanted = project(lead_ids, uid="lead_id", lead_uid="lead_id")
 
@@ -59,9 +61,9 @@ def bookings_of(raw: RawTables, lead_ids: DataFrame) -> DataFrame:
         groups = materialize(matching(_lead_links(raw.deliveries(name), group), wanted, ["lead_uid"]).select(group))
         return matching(raw.deliveries(name), groups, [group])
 
-    models = Models(raw)
+    models = Models(raw, settings=settings)
     leads = matching(raw.deliveries("raw_leads"), wanted, ["uid"])
-    models["typed_leads"] = typed_leads(first_per_key(leads, ["uid"], NEWEST_DELIVERY))
+    models["typed_leads"] = typed_leads(first_per_key(leads, ["uid"], NEWEST_DELIVERY), settings)
     models["stg_orders"] = stg_orders(first_per_key(related("raw_orders", "uid"), ["uid"], NEWEST_DELIVERY))
     models["stg_threads"] = stg_threads(related("raw_messages", "thread_uid"))
     return models.fct_bookings
@@ -72,7 +74,9 @@ def _lead_links(deliveries: DataFrame, group: str) -> DataFrame:
     return deliveries.select(group, "lead_uid").distinct()
 
 
-def update_fct_bookings(warehouse: Warehouse, raw: RawTables, since: datetime) -> DataFrame:
+def update_fct_bookings(
+    warehouse: Warehouse, raw: RawTables, since: datetime, settings: Settings = Settings()
+) -> DataFrame:
     """Bring the published fact up to date with the deliveries from ``since`` on, and return it.
 
     Only the rows of touched leads are rebuilt and replaced. An earlier ``since`` than necessary does
@@ -84,7 +88,9 @@ def update_fct_bookings(warehouse: Warehouse, raw: RawTables, since: datetime) -
         raise ValueError("An update needs every delivery: merged tables forget which lead an order has left.")
     touched = materialize(touched_leads(raw, since))
     with warehouse.transaction():
-        return warehouse.upsert(BOOKINGS_TABLE, bookings_of(raw, touched), ["lead_id"], removed=touched)
+        updated = warehouse.upsert(BOOKINGS_TABLE, bookings_of(raw, touched, settings), ["lead_id"], removed=touched)
+    register(warehouse, [BOOKINGS_TABLE], settings.catalog_prefix)
+    return updated
 
 
 def row_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from staymart.plans.staging.orders import FEE_TOTALS
 ORDER_AMOUNTS = ["rent_gross_amount", "rent_net_amount", "total_fees_amount", *FEE_TOTALS, "total_taxes_amount"]
 PROPERTY_COLUMNS = ["internal_property_name", "property_type", "property_city"]
 AGENCY_COLUMNS = ["agency_name", "base_currency"]
+SHOWN_EMAIL = "coalesce(guest_email, thread_email)"
 
 
 def priced_leads(leads: DataFrame, orders: DataFrame) -> DataFrame:
@@ -51,23 +52,26 @@ def agency_labels(agencies: DataFrame) -> DataFrame:
     return agencies.select("agency_id", *AGENCY_COLUMNS)
 
 
-def fct_bookings(leads: DataFrame, orders: DataFrame, properties: DataFrame, agencies: DataFrame) -> DataFrame:
-    """Every identified lead with each of its orders, its guest, its property and its agency.
+def unlabelled_bookings(leads: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every identified lead with each of its orders and its guest.
 
     Where no clean email address is known, the one found in the thread is shown as it was written.
     """
-    housed = lookup(leads, property_labels(properties), ["property_id"])
-    labelled = lookup(housed, agency_labels(agencies), ["agency_id"])
     party = " + ".join(f"coalesce(guest_{age}_count, 0)" for age in ("adult", "children", "infant"))
-    bookings = extend(
-        priced_leads(labelled, orders),
-        guest_email="coalesce(guest_email, thread_email)",
+    return extend(
+        priced_leads(leads, orders),
+        guest_email=SHOWN_EMAIL,
         total_guests_count=party,
         lead_time_days="bigint(datediff(check_in_date, to_date(booked_at_utc)))",
         lead_last_updated_at_utc="lead_updated_at_utc",
     )
+
+
+def fct_bookings(bookings: DataFrame, properties: DataFrame, agencies: DataFrame) -> DataFrame:
+    """Bookings with the labels of their property and agency, in place of any that they had."""
+    housed = lookup(bookings.drop(*PROPERTY_COLUMNS, *AGENCY_COLUMNS), property_labels(properties), ["property_id"])
     return project(
-        bookings,
+        lookup(housed, agency_labels(agencies), ["agency_id"]),
         "lead_id", "property_id", "agency_id", "order_id", "external_booking_id", "thread_id",
         "assignee_id", "assignee_type", *PROPERTY_COLUMNS, *AGENCY_COLUMNS,
         "lead_type", "lead_current_status", "lead_source", "lead_extra_notes",

@@ -1,13 +1,12 @@
 """Guest profiles, and the country that a phone number points to."""
 
-from pyspark.errors import IllegalArgumentException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from staymart.functions.numbers import zero_if_null
-from staymart.functions.sql import one_of
-from staymart.operators.frames import aggregate, project
+from staymart.operators.frames import aggregate, extend, project
 from staymart.operators.joins import lookup
 from staymart.operators.ranking import first_per_key
+from staymart.plans.marts.bookings import SHOWN_EMAIL
 from staymart.plans.staging.leads import CONTACT_COLUMNS
 
 PHONE_COLUMNS = ["phone_country_code", "local_phone_number", "inferred_country", "is_valid"]
@@ -17,25 +16,23 @@ def with_phone_country(rows: DataFrame, calling_codes: DataFrame, phone: str = "
     """Split a cleaned phone at its longest known calling code and test the rest against that country's pattern.
 
     ``is_valid`` is false for an unknown code, and null without a phone or a usable pattern. The
-    prefix search is one equi-join per length of code in the list, so no row is ever multiplied.
+    codes are listed by their first digit, longest first, so one join finds them and no row is multiplied.
     """
-    codes = project(calling_codes.where("calling_code IS NOT NULL"), "*", _prefix="concat('+', calling_code)")
-    countries = first_per_key(codes, ["_prefix"], "country_name NULLS LAST, expected_regex NULLS LAST")
-
-    lengths, broken_patterns = set(), set()
-    for length, pattern in countries.selectExpr("length(_prefix)", "expected_regex").distinct().toLocalIterator():
-        lengths.add(length)
-        if pattern is not None and not _compiles(rows.sparkSession, pattern):
-            broken_patterns.add(pattern)
-
-    usable = f"IF({one_of('expected_regex', sorted(broken_patterns))}, NULL, expected_regex)"
-    entries = project(
-        countries, "_prefix", _entry=f"named_struct('prefix', _prefix, 'country', country_name, 'pattern', {usable})"
+    codes = project(calling_codes.where("calling_code IS NOT NULL"), "*", prefix="concat('+', calling_code)")
+    countries = project(
+        first_per_key(codes, ["prefix"], "country_name NULLS LAST, expected_regex NULLS LAST"),
+        "prefix",
+        _zone="left(prefix, 2)",
+        country="country_name",
+        # Spark fails a whole job on one bad pattern, so each is tried on the same regex engine first.
+        pattern="try_reflect('java.util.regex.Pattern', 'compile', expected_regex)",
+    )
+    zones = aggregate(countries, ["_zone"], _codes="sort_array(collect_list(struct(prefix, country, pattern)), FALSE)")
+    matched = project(
+        lookup(project(rows, "*", _zone=f"left({phone}, 2)"), zones, ["_zone"]),
+        *rows.columns,
+        _match=f"get(filter(_codes, code -> startswith({phone}, code.prefix)), 0)",
     )
-    matched = project(rows, "*", _match="NULL")
-    for length in sorted(lengths or {0}, reverse=True):
-        tried = lookup(project(matched, "*", _prefix=f"left({phone}, {length})"), entries, ["_prefix"])
-        matched = project(tried, *rows.columns, _match="coalesce(_match, _entry)")
 
     local_number = f"substr({phone}, length(_match.prefix) + 1)"
     return project(
@@ -49,26 +46,24 @@ def with_phone_country(rows: DataFrame, calling_codes: DataFrame, phone: str = "
     )
 
 
-def dim_guests(bookings: DataFrame, order_transactions: DataFrame, calling_codes: DataFrame) -> DataFrame:
-    """One profile per guest with a confirmed booking: phone country, booking history and net payments."""
-    confirmed = bookings.where("lead_current_status = 'BOOKED' AND guest_id IS NOT NULL")
-    paid = lookup(confirmed, order_transactions.select("order_id", "net_transaction_amount"), ["order_id"])
+def dim_guests(
+    leads: DataFrame, orders: DataFrame, order_transactions: DataFrame, calling_codes: DataFrame
+) -> DataFrame:
+    """One profile per guest among the identified leads with a confirmed booking: phone country, history, payments.
+
+    Bookings are counted as in the booking fact: once per order, and once for a lead without any.
+    """
+    paid_orders = orders.select("order_id", "lead_id").join(order_transactions, "order_id", "left")
+    per_lead = aggregate(paid_orders, ["lead_id"], orders="count(*)", paid="sum(net_transaction_amount)")
+    confirmed = extend(leads.where("lead_current_status = 'BOOKED'"), guest_email=SHOWN_EMAIL)
     identity = ["guest_id", *CONTACT_COLUMNS]
     history = {
         "first_booked_at": "min(booked_at_utc)",
         "last_booked_at": "max(booked_at_utc)",
-        "total_bookings": "count(*)",
-        "total_paid_per_stays": zero_if_null("sum(net_transaction_amount)"),
+        "total_bookings": "sum(coalesce(orders, 1))",
+        "total_paid_per_stays": zero_if_null("sum(paid)"),
         "profile_created_at": "min(lead_created_at_utc)",
     }
-    profiles = with_phone_country(aggregate(paid, identity, **history), calling_codes)
-    return profiles.select(*identity, *PHONE_COLUMNS, *history)
-
-
-def _compiles(spark: SparkSession, pattern: str) -> bool:
-    """Spark fails a whole job on one bad pattern, so each is tried on the same regex engine first."""
-    try:
-        spark._jvm.java.util.regex.Pattern.compile(pattern)
-    except IllegalArgumentException:
-        return False
-    return True
+    # Filtering on a count, as Catalyst would push a test of the id down and clean every contact twice.
+    profiles = aggregate(confirmed.join(per_lead, "lead_id", "left"), identity, ids="count(guest_id)", **history)
+    return with_phone_country(profiles.where("ids > 0"), calling_codes).select(*identity, *PHONE_COLUMNS, *history)

@@ -8,19 +8,23 @@ from pyspark.sql import DataFrame
 from staymart.plans.marts import bookings, guests, messaging, reviews
 from staymart.plans.marts import properties as property_marts
 from staymart.plans.staging import channels, leads, messages, orders, organisation, properties
+from staymart.session import concurrently
+from staymart.settings import Settings
 from staymart.sources.calling_codes import tidy_calling_codes
 from staymart.sources.raw import RawTables
+from staymart.sources.scratch import materialize
 
 
 class Models:
-    """The models as lazy DataFrames, each planned on first use.
+    """The models as DataFrames, each planned on first use. Only pricing the leads runs a job at that point.
 
     ``models["name"] = frame`` puts a stored table in a model's place for the models planned after it.
     """
 
-    def __init__(self, raw: RawTables, run_at: datetime | None = None):
+    def __init__(self, raw: RawTables, run_at: datetime | None = None, settings: Settings = Settings()):
         self.raw = raw
         self.run_at = run_at or datetime.now(UTC)
+        self.settings = settings
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -28,6 +32,11 @@ class Models:
     def __setitem__(self, name: str, table: DataFrame) -> None:
         setattr(self, name, table)
 
+    def share(self, *names: str) -> None:
+        """Compute independent models once, side by side, for the several models that will read them."""
+        for name, table in concurrently(self.raw.spark, lambda name: materialize(self[name]), names).items():
+            self[name] = table
+
     @cached_property
     def calling_codes(self) -> DataFrame:
         return tidy_calling_codes(self.raw.table("country_codes"))
@@ -36,11 +45,11 @@ class Models:
 
     @cached_property
     def typed_leads(self) -> DataFrame:
-        return leads.typed_leads(self.raw.current("raw_leads"))
+        return leads.typed_leads(self.raw.current("raw_leads"), self.settings)
 
     @cached_property
     def identified_leads(self) -> DataFrame:
-        return leads.identified_leads(self.typed_leads, self.stg_threads)
+        return leads.identified_leads(self.typed_leads, self.stg_threads, self.settings)
 
     @cached_property
     def stg_leads(self) -> DataFrame:
@@ -59,9 +68,13 @@ class Models:
         """The rows and amounts of ``fct_bookings``, for work that needs no thread, property or agency."""
         return bookings.priced_leads(self.typed_leads, self.stg_orders)
 
+    @cached_property
+    def unlabelled_bookings(self) -> DataFrame:
+        return bookings.unlabelled_bookings(self.identified_leads, self.stg_orders)
+
     @cached_property
     def fct_bookings(self) -> DataFrame:
-        return bookings.fct_bookings(self.identified_leads, self.stg_orders, self.stg_properties, self.stg_agencies)
+        return bookings.fct_bookings(self.unlabelled_bookings, self.stg_properties, self.stg_agencies)
 
     @cached_property
     def fct_order_transactions(self) -> DataFrame:
@@ -69,7 +82,9 @@ class Models:
 
     @cached_property
     def dim_guests(self) -> DataFrame:
-        return guests.dim_guests(self.fct_bookings, self.fct_order_transactions, self.calling_codes)
+        return guests.dim_guests(
+            self.identified_leads, self.stg_orders, self.fct_order_transactions, self.calling_codes
+        )
 
     # Messages
 

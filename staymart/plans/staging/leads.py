@@ -8,14 +8,14 @@ from staymart.functions.sql import recode
 from staymart.functions.times import read_date, read_instant
 from staymart.operators.frames import extend, move_to_front, project
 from staymart.operators.ranking import first_per_key
+from staymart.settings import Settings
 
-# Leads that reach the platform through its API come from the agency's own website.
-SOURCE_LABELS = {"PLATFORM_API": "DIRECT_WEBSITE"}
+WEBSITE_SOURCE = "DIRECT_WEBSITE"
 
 CONTACT_COLUMNS = ["guest_first_name", "guest_last_name", "guest_email", "guest_phone_number"]
 
 
-def typed_leads(leads: DataFrame) -> DataFrame:
+def typed_leads(leads: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """All that a lead's own record says, with the guest's contact details cleaned."""
     guest, assignee, metadata = map(Json.column, ["guest_information", "assignee", "metadata"])
     typed = project(
@@ -25,7 +25,7 @@ def typed_leads(leads: DataFrame) -> DataFrame:
         agency_id="agency_uid",
         external_booking_id="external_booking_id",
         lead_type="type",
-        lead_source=recode("source", SOURCE_LABELS, default="source"),
+        lead_source=recode("source", dict.fromkeys(settings.website_sources, WEBSITE_SOURCE), default="source"),
         lead_current_status="status",
         guest_first_name=guest.text("firstName"),
         guest_last_name=guest.text("lastName"),
@@ -49,13 +49,13 @@ def typed_leads(leads: DataFrame) -> DataFrame:
         typed,
         guest_first_name=clean_name("guest_first_name"),
         guest_last_name=clean_name("guest_last_name"),
-        guest_email=clean_email("guest_email"),
+        guest_email=clean_email("guest_email", settings.blocked_email_fragments),
         guest_phone_number=clean_phone("guest_phone_number"),
         gave_email="guest_email IS NOT NULL",
     )
 
 
-def identified_leads(leads: DataFrame, threads: DataFrame) -> DataFrame:
+def identified_leads(leads: DataFrame, threads: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Typed leads with their ``thread_id``, its ``thread_email`` and a ``guest_id``.
 
     A lead with several threads gets the most recently active one, so that it stays one row. That
@@ -63,7 +63,8 @@ def identified_leads(leads: DataFrame, threads: DataFrame) -> DataFrame:
     """
     latest = first_per_key(threads, ["lead_id"], "last_updated_at_utc DESC, thread_id DESC")
     threaded = leads.join(project(latest, "lead_id", "thread_id", thread_email="extracted_email"), "lead_id", "left")
-    recovered = extend(threaded, guest_email=f"IF(gave_email, guest_email, {clean_email('thread_email')})")
+    from_thread = clean_email("thread_email", settings.blocked_email_fragments)
+    recovered = extend(threaded, guest_email=f"IF(gave_email, guest_email, {from_thread})")
     guest_id = guest_key("guest_email", "guest_phone_number", "guest_first_name", "guest_last_name")
     return extend(recovered, guest_id=guest_id)
 

@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from staymart.learning.conversion import score_leads
 from staymart.learning.prices import predict_prices
 from staymart.learning.sentiment import score_reviews
-from staymart.plans import demand, finance, occupancy, service
+from staymart.plans import calendars, demand, finance, occupancy, service
 from staymart.plans.histories import price_versions
+from staymart.plans.marts.properties import fct_pricing
 from staymart.plans.staging.orders import priced_orders
+from staymart.plans.staging.properties import stg_property_calendar
 from staymart.queries.defaults import models_of, scratch_warehouse
 
 
@@ -32,15 +34,34 @@ def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def owner_monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net rent, agency commission and payout per owner, month and currency."""
     models = models_of(spark, data_dir)
-    return finance.owner_monthly_statements(models.typed_leads, models.stg_orders, models.owned_properties)
+    return finance.owner_monthly_statements(
+        models.typed_leads, models.stg_orders, models.stg_properties, models.owned_properties
+    )
 
 
 def price_at_booking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each booking's rent against the calendar prices in force at the moment it was booked."""
     models = models_of(spark, data_dir)
     rented = occupancy.rented_stays(models.typed_leads, models.stg_orders)
-    prices = price_versions(models.raw.per_load("raw_property_calendar"), "price_amount")
-    return finance.price_at_booking(rented, prices)
+    calendar = models.raw.per_load("raw_property_calendar")
+    return finance.price_at_booking(rented, price_versions(calendar, "property_id", "calendar_date", "price_amount"))
+
+
+def vacancy_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each property's runs of vacant nights, their listed value, and those that minimum stays make unsellable."""
+    calendar = models_of(spark, data_dir).raw.current("raw_property_calendar")
+    return calendars.vacancy_gaps(fct_pricing(stg_property_calendar(calendar, "date"), "date"))
+
+
+def calendar_booking_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nights on which calendar and bookings disagree."""
+    models = models_of(spark, data_dir)
+    return calendars.calendar_booking_audit(models.fct_pricing, occupancy.stays(models.typed_leads))
+
+
+def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each agency's bookings for an arrival month built up day by day, with gains, losses and weekly pickup."""
+    return demand.booking_pace(models_of(spark, data_dir).raw.deliveries("raw_leads"))
 
 
 def lead_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from staymart.queries import marts_sql as marts
 from staymart.queries import staging_sql as staging
-from staymart.queries.dialect_sql import DECIMAL
+from staymart.queries.dialect_sql import DECIMAL, hashed, instant, table
 from staymart.queries.histories_sql import PRICING_HISTORY
 
 STAFF_RESPONSE_TIMES = marts.STAFF_RESPONSES
@@ -117,3 +117,63 @@ LEFT JOIN ({staging.STG_LEADS}) USING (lead_id)
 LEFT JOIN ({marts.DIM_EMPLOYEES}) ON employee_id = assignee_id
 GROUP BY employee_id, month_start, full_name
 """
+
+CALENDAR_BOOKING_AUDIT = f"""
+SELECT * EXCLUDE (is_booked),
+       CASE WHEN stay_count = 0 AND is_booked THEN 'booked_without_stay'
+            WHEN stay_count > 0 AND is_available THEN 'sold_but_available'
+            WHEN stay_count > 0 AND NOT is_booked THEN 'sold_but_not_marked' END AS issue
+FROM (SELECT property_calendar_id, p.property_id, calendar_date, is_available, unavailability_reason, is_booked,
+             count(lead_id) AS stay_count, min(lead_id) AS lead_id
+      FROM ({marts.FCT_PRICING}) p
+      LEFT JOIN ({_STAYS}) s
+        ON s.property_id = p.property_id AND calendar_date >= check_in_date AND calendar_date < check_out_date
+      WHERE calendar_date IS NOT NULL GROUP BY ALL)
+WHERE issue IS NOT NULL
+"""
+
+VACANCY_GAPS = f"""
+WITH days AS MATERIALIZED (
+    SELECT property_id, calendar_date AS day, is_available, price_amount, min_stay_length
+    FROM ({marts.FCT_PRICING}) JOIN raw_property_calendar ON property_calendar_id = {hashed("property_uid", "date")}
+    WHERE calendar_date IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY property_id, calendar_date ORDER BY date) = 1),
+vacant AS (FROM days WHERE is_available),
+ends AS (FROM vacant a ANTI JOIN vacant b ON a.property_id = b.property_id AND b.day = a.day + 1),
+gaps AS (
+    SELECT v.property_id, min(v.day) AS first_night, e.day AS last_night, count(*) AS nights,
+           sum(v.price_amount)::{DECIMAL} AS listed_amount,
+           bool_and(coalesce(v.min_stay_length > e.day - v.day + 1, FALSE)) AS is_too_short
+    FROM vacant v ASOF JOIN ends e ON v.property_id = e.property_id AND v.day <= e.day GROUP BY v.property_id, e.day)
+SELECT * EXCLUDE (is_too_short), is_enclosed AND is_too_short AS is_unsellable
+FROM (SELECT *, (SELECT count(*) = 2 FROM days d WHERE d.property_id = g.property_id AND NOT is_available
+                                                   AND day IN (first_night - 1, last_night + 1)) AS is_enclosed
+      FROM gaps g)
+"""
+
+BOOKING_PACE = f"""
+WITH deliveries AS MATERIALIZED (
+    SELECT *, {instant("check_in_local_date_time")}::DATE AS arrival,
+           {instant("check_out_local_date_time")}::DATE - arrival AS length
+    FROM {table("raw_leads")}),
+days AS (SELECT min(loaded_at)::DATE + unnest(range(max(loaded_at)::DATE - min(loaded_at)::DATE + 1))::INT AS as_of_date
+         FROM deliveries),
+books AS MATERIALIZED (
+    SELECT agency_uid AS agency, date_trunc('month', arrival)::DATE AS month, as_of_date AS day,
+           list(uid) AS uids, sum(length)::BIGINT AS total
+    FROM (FROM days JOIN deliveries ON loaded_at::DATE <= as_of_date
+          QUALIFY row_number() OVER (PARTITION BY uid, as_of_date ORDER BY loaded_at DESC, row_id DESC) = 1)
+    WHERE status = 'BOOKED' AND length > 0 GROUP BY ALL),
+standings AS (
+    SELECT agency_id, arrival_month, as_of_date, coalesce(uids, []) AS leads, coalesce(total, 0) AS nights,
+           coalesce(lag(uids) OVER by_day, []) AS leads_before, coalesce(lag(total) OVER by_day, 0) AS nights_before,
+           coalesce(lag(total, 7) OVER by_day, 0) AS nights_last_week
+    FROM (FROM (SELECT DISTINCT agency AS agency_id, month AS arrival_month FROM books), days)
+    LEFT JOIN books ON agency IS NOT DISTINCT FROM agency_id AND month = arrival_month AND day = as_of_date
+    WINDOW by_day AS (PARTITION BY agency_id, arrival_month ORDER BY as_of_date))
+SELECT agency_id, arrival_month, as_of_date, len(leads) AS bookings, nights,
+       len(leads) - len(list_intersect(leads, leads_before)) AS bookings_gained,
+       len(leads_before) - len(list_intersect(leads, leads_before)) AS bookings_lost,
+       nights - nights_last_week AS nights_pickup_7d
+FROM standings WHERE bookings_gained + bookings_lost > 0 OR nights <> nights_before
+"""

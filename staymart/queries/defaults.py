@@ -1,11 +1,14 @@
 """The dates that queries use unless given others, fixed so that results repeat, and their common set-up."""
 
+from dataclasses import replace
 from datetime import UTC, date, datetime
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 from staymart.ingest.sync import Backfill
 from staymart.plans.models import Models
+from staymart.settings import Settings
 from staymart.sources.raw import RawTables
 from staymart.sources.scratch import scratch_folder
 from staymart.sources.warehouse import Warehouse
@@ -14,6 +17,7 @@ RUN_AT = datetime(2026, 2, 1, tzinfo=UTC)
 EARLIER_SNAPSHOTS = (datetime(2025, 12, 1, tzinfo=UTC), datetime(2026, 1, 1, tzinfo=UTC))
 LAST_FULL_BUILD = datetime(2026, 1, 25, tzinfo=UTC)
 FRESHNESS_CHECKED_AT = datetime(2026, 2, 1, 2, tzinfo=UTC)
+FIRST_CYCLE_UNTIL = datetime(2026, 2, 10, tzinfo=UTC)
 TODAY = date(2026, 1, 31)
 BACKFILL = Backfill.parse("2023-01-01", "2025-12-31")
 
@@ -26,3 +30,8 @@ def models_of(spark: SparkSession, data_dir: str) -> Models:
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse that lasts as long as the application."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
+
+
+def scratch_settings(settings: Settings = Settings()) -> Settings:
+    """The settings with catalog names of their own, so that a rehearsal never replaces a real table."""
+    return replace(settings, catalog_prefix=f"scratch_{uuid4().hex[:12]}_")

@@ -10,7 +10,7 @@ from staymart.operators.frames import union_all
 from staymart.plans import histories
 from staymart.plans.incremental import BOOKINGS_TABLE, row_changes, update_fct_bookings
 from staymart.plans.models import Models
-from staymart.queries.defaults import EARLIER_SNAPSHOTS, LAST_FULL_BUILD, RUN_AT, scratch_warehouse
+from staymart.queries.defaults import EARLIER_SNAPSHOTS, LAST_FULL_BUILD, RUN_AT, scratch_settings, scratch_warehouse
 from staymart.session import concurrently
 from staymart.sources.raw import RawTables
 from staymart.sources.scratch import materialize
@@ -84,7 +84,7 @@ def incremental_fct_bookings(spark: SparkSession, data_dir: str, built_at: datet
     raw = RawTables(spark, data_dir)
     with scratch_warehouse(spark).transaction() as warehouse:
         before = warehouse.replace(BOOKINGS_TABLE, Models(raw.before(built_at)).fct_bookings)
-    after = update_fct_bookings(warehouse, raw, built_at)
+    after = update_fct_bookings(warehouse, raw, built_at, scratch_settings())
     shown = ["lead_current_status", "thread_id", "guest_email", "property_city", "gross_revenue"]
     return row_changes(before, after, ["lead_id", "order_id"]).select("lead_id", "order_id", "change_type", *shown)
 

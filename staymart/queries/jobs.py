@@ -1,21 +1,32 @@
 """Each job run from end to end, with an overview read from the tables that it published."""
 
-from uuid import uuid4
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart.jobs.full_build import build_warehouse, describe_marts
+from staymart.jobs.monitoring import model_report, published_models
 from staymart.jobs.recovery import recovery_drill
 from staymart.jobs.scheduled import run_daily, run_hourly, run_twice_monthly
-from staymart.operators.frames import aggregate
+from staymart.operators.frames import aggregate, union_all
 from staymart.operators.joins import lookup
-from staymart.queries.defaults import BACKFILL, RUN_AT
-from staymart.sources.scratch import scratch_folder
+from staymart.queries.defaults import BACKFILL, FIRST_CYCLE_UNTIL, RUN_AT, scratch_settings
+from staymart.settings import Settings
+from staymart.sources.scratch import materialize, scratch_folder
+
+# An agency whose guests hide behind relay addresses, and whose staff enter website bookings by hand.
+NEW_AGENCY = Settings(blocked_email_fragments=("relay.guest",), website_sources=("DIRECT_MANUAL",))
+
+
+def _rehearsal(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> dict:
+    """The arguments that run a scheduled job over a data folder, in a warehouse and under names of its own."""
+    folders = {"landing_dir": data_dir, "initial_dir": data_dir, "warehouse_dir": scratch_folder(spark, "warehouse")}
+    return {"spark": spark, "settings": scratch_settings(settings), **folders}
 
 
 def hourly_bookings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the hourly job. One row per booking, with its revenue, its net payments and its conversation."""
-    warehouse = run_hourly(spark, data_dir, scratch_folder(spark, "warehouse"), data_dir).warehouse
+    warehouse = run_hourly(**_rehearsal(spark, data_dir)).warehouse
     bookings = warehouse.read("marts.fct_bookings").select(
         "lead_id", "order_id", "thread_id", "guest_id", "assignee_id", "lead_current_status", "gross_revenue"
     )
@@ -28,8 +39,7 @@ def hourly_bookings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_properties_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job. One row per property, with a figure or two from each of its marts."""
-    folder = scratch_folder(spark, "warehouse")
-    warehouse = run_daily(spark, data_dir, folder, data_dir, backfill=BACKFILL, run_at=RUN_AT).warehouse
+    warehouse = run_daily(**_rehearsal(spark, data_dir), backfill=BACKFILL, run_at=RUN_AT).warehouse
     overview = warehouse.read("marts.dim_properties").select(
         "property_id", "public_property_name", "owner_id", "booking_dot_com_status", "base_daily_rate",
         "airbnb_average_review_score", "airbnb_total_reviews_count",
@@ -47,7 +57,7 @@ def daily_properties_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def twice_monthly_agency_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the twice-monthly job. One row per agency, with its staff, active promos and promo versions."""
-    warehouse = run_twice_monthly(spark, data_dir, scratch_folder(spark, "warehouse"), data_dir).warehouse
+    warehouse = run_twice_monthly(**_rehearsal(spark, data_dir)).warehouse
     overview = warehouse.read("marts.dim_agencies").select(
         "agency_id", "agency_name", "phone_number", "total_active_properties"
     )
@@ -63,9 +73,40 @@ def twice_monthly_agency_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and test the whole warehouse under catalog names of its own. One row per published mart."""
-    prefix = f"build_{uuid4().hex[:12]}_"
-    build_warehouse(spark, data_dir, scratch_folder(spark, "warehouse"), run_at=RUN_AT, prefix=prefix)
-    return describe_marts(spark, prefix)
+    settings = scratch_settings()
+    build_warehouse(spark, data_dir, scratch_folder(spark, "warehouse"), settings=settings, run_at=RUN_AT)
+    return describe_marts(spark, settings.catalog_prefix)
+
+
+def shared_warehouse_runs(spark: SparkSession, data_dir: str, first_until: datetime = FIRST_CYCLE_UNTIL) -> DataFrame:
+    """Run the three jobs on one warehouse for the loads before a time, then for the rest. A report after each."""
+    deployment, reports, earlier = _rehearsal(spark, data_dir), [], None
+    for cycle, landed_before in enumerate([first_until, None]):
+        options, snapshot_at = deployment | {"landed_before": landed_before}, first_until + timedelta(weeks=cycle)
+        results = [
+            run_hourly(**options),
+            run_daily(**options, backfill=BACKFILL, run_at=RUN_AT, snapshot_at=snapshot_at),
+            run_twice_monthly(**options),
+        ]
+        models = published_models(spark, deployment["settings"].catalog_prefix)
+        report = model_report(models, [check for result in results for check in result.checks], earlier)
+        reports.append(materialize(report.selectExpr(f"{cycle + 1} AS round_no", "*")))
+        earlier = results[-1].warehouse
+    return union_all(reports)
+
+
+def first_run_warehouse(spark: SparkSession, data_dir: str, settings: Settings = NEW_AGENCY) -> DataFrame:
+    """Start a warehouse from the landed pages alone. One row per booking, with the country of its guest's phone."""
+    deployment = _rehearsal(spark, data_dir, settings) | {"initial_dir": None}
+    run_twice_monthly(**deployment)
+    run_daily(**deployment, backfill=BACKFILL, run_at=RUN_AT)
+    warehouse = run_hourly(**deployment).warehouse
+    bookings = warehouse.read("marts.fct_bookings").select(
+        "lead_id", "order_id", "thread_id", "internal_property_name", "agency_name", "lead_source",
+        "lead_current_status", "guest_id", "guest_email", "guest_phone_number", "gross_revenue",
+    )
+    countries = warehouse.read("marts.dim_guests").select("guest_id", "phone_country_code", "inferred_country")
+    return lookup(bookings, countries.dropDuplicates(["guest_id"]), ["guest_id"])
 
 
 def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from staymart.jobs.monitoring import StaleSources, check_freshness, publish_fetc
 from staymart.jobs.publish import ChecksFailed, stop_on_failure
 from staymart.jobs.scheduled import run_daily, run_hourly, run_twice_monthly
 from staymart.quality.suites import MART_CHECKS, STAGING_CHECKS
+from staymart.queries import jobs
 from staymart.queries.defaults import BACKFILL, RUN_AT
 from staymart.queries.quality import mart_quality_report
 from staymart.sources.warehouse import Warehouse
@@ -24,6 +25,14 @@ def contents(warehouse: Warehouse) -> dict[str, Counter]:
     return {name: Counter(map(repr, dicts(warehouse.read(name)))) for name in warehouse.names()}
 
 
+def booked(uid: str, **fields) -> dict:
+    return {"uid": uid, "status": "BOOKED", "metadata": {"updatedUtcDateTime": "2026-02-01"}, **fields}
+
+
+def home(name: str) -> dict:
+    return {"uid": "p", "name": name, "updatedUtcDateTime": "2026-02-01"}
+
+
 def test_the_suites_declare_each_test_once():
     assert (len(set(STAGING_CHECKS)), len(set(MART_CHECKS))) == (len(STAGING_CHECKS), len(MART_CHECKS)) == (81, 44)
 
@@ -43,20 +52,26 @@ def test_the_jobs_share_a_warehouse_and_a_second_run_changes_nothing(spark, samp
     first = contents(results[-1].warehouse)
     assert {f"marts.{name}" for name in MARTS} <= set(first)
     assert all(first[f"history.{name}"] for name in ("bookings", "properties", "pricing", "promo_codes"))
-    assert len({check[:3] for result in results for check in result.checks}) == len(MART_CHECKS)
+    assert len({check[:3] for result in results for check in result.checks}) == len(STAGING_CHECKS + MART_CHECKS)
     assert contents(run_all()[-1].warehouse) == first
 
 
-def test_a_strict_gate_keeps_the_loads_but_publishes_no_marts(spark, tmp_path):
-    staff = {"employees": [{"uid": "e", "agencyUid": "unknown"}]}
-    landing = write_tables(tmp_path / "landing", api_pages=[page("2026-02-01", "employees", staff)])
+@pytest.mark.parametrize(
+    ("agency", "failing"), [("unknown", ["stg_employees", "dim_employees"]), ("without homes", ["dim_employees"])]
+)
+def test_a_strict_gate_keeps_the_loads_but_publishes_no_marts(spark, tmp_path, agency, failing):
+    pages = [
+        page("2026-02-01", "employees", {"employees": [{"uid": "e", "agencyUid": agency}]}),
+        page("2026-02-01", "agencies", {"agencies": [{"uid": "without homes", "name": "A", "currency": "EUR"}]}),
+    ]
+    landing = write_tables(tmp_path / "landing", api_pages=pages)
     folder = str(tmp_path / "warehouse")
-    with pytest.raises(ChecksFailed, match="dim_employees fails relationships on agency_id"):
+    with pytest.raises(ChecksFailed, match=f"{failing[0]} fails relationships on agency_id"):
         run_twice_monthly(spark, landing, folder, gate=stop_on_failure)
     assert Warehouse(spark, folder).has("raw.employees") and not Warehouse(spark, folder).has("marts.dim_employees")
 
     warehouse, checks = run_twice_monthly(spark, landing, folder)
-    assert [check for check in checks if check.failures] == [("dim_employees", "agency_id", "relationships", 1)]
+    assert [check for check in checks if check.failures] == [(name, "agency_id", "relationships", 1) for name in failing]
     assert warehouse.read("marts.dim_employees").count() == 1
 
 
@@ -69,9 +84,8 @@ def test_the_mart_report_can_stop_its_caller(spark, tmp_path):
 def test_the_command_line_starts_a_warehouse_from_nothing(spark, tmp_path):
     # The guest and the calling code are made up.
     guest = {"lastName": "Nobody", "phoneNumber": "+20 100 123 4567"}
-    lead = {"uid": "a", "status": "BOOKED", "guestInformation": guest, "metadata": {"updatedUtcDateTime": "2026-02-01"}}
     pages = [
-        page("2026-02-02", "leads", {"leads": [lead]}),
+        page("2026-02-02", "leads", {"leads": [booked("a", guestInformation=guest, source="FORM")]}),
         page("2026-02-02 00:03", "lead_messages", {"messages": [{"uid": "m", "threadUid": "t"}]}, "a"),
     ]
     landing = write_tables(tmp_path / "landing", api_pages=pages)
@@ -79,9 +93,9 @@ def test_the_command_line_starts_a_warehouse_from_nothing(spark, tmp_path):
     codes.write_text("country_name,iso_2,calling_code,expected_regex\nNilea,XA,20,^1[0-9]{9}$\n")
 
     main(["seed", str(codes), "--warehouse", folder])
-    main(["hourly", "--landing", landing, "--warehouse", folder])
+    main(["hourly", "--landing", landing, "--warehouse", folder, "--website-sources", "FORM"])
     warehouse = Warehouse(spark, folder)
-    assert tuples(warehouse.read("marts.fct_bookings"), "lead_id", "thread_id") == bag(("a", "t"))
+    assert tuples(warehouse.read("marts.fct_bookings"), "lead_source", "thread_id") == bag(("DIRECT_WEBSITE", "t"))
     assert tuples(warehouse.read("marts.dim_guests"), "inferred_country", "is_valid") == bag(("Nilea", True))
 
 
@@ -109,6 +123,40 @@ def test_a_full_build_replaces_what_sql_sees(spark, tmp_path):
         raw_dir = write_tables(tmp_path / leads[0], raw_leads=[delivery(uid=uid) for uid in leads])
         result = build_warehouse(spark, raw_dir, str(tmp_path / "warehouse"))
         assert len(result.checks) == len(STAGING_CHECKS) + len(MART_CHECKS)
-        for name in ("marts.fct_bookings", "staging__stg_leads"):
+        for name in ("marts.fct_bookings", "staging.stg_leads"):
             assert sorted(row.lead_id for row in spark.sql(f"SELECT lead_id FROM {name}").collect()) == leads
-    assert all(spark.catalog.tableExists(f"staging__{name}") for name in STAGING_VIEWS)
+    assert {spark.catalog.getTable(f"staging.{name}").tableType for name in STAGING_VIEWS} == {"VIEW"}
+
+
+def test_names_show_the_latest_run_and_a_renamed_property_reaches_its_bookings(spark, tmp_path):
+    pages = [
+        page("2026-02-02 01:00", "leads", {"leads": [booked("a", propertyUid="p"), booked("b")]}),
+        page("2026-02-02 02:00", "properties", {"properties": [home("Old name")]}),
+        page("2026-02-12 01:00", "leads", {"leads": [booked("c")]}),
+        page("2026-02-12 02:00", "properties", {"properties": [home("New name")]}),
+    ]
+    report = jobs.shared_warehouse_runs(spark, write_tables(tmp_path, api_pages=pages))
+    assert report.count() == 70
+    assert tuples(report.where("model IN ('stg_leads', 'fct_bookings', 'dim_employees')")) == bag(
+        (1, "staging", "stg_leads", 2, 2, 3, None),
+        (1, "marts", "fct_bookings", 2, 2, 3, None),
+        (1, "marts", "dim_employees", 0, 0, 0, None),
+        (2, "staging", "stg_leads", 3, 2, 5, None),
+        (2, "marts", "fct_bookings", 3, 2, 5, 2),
+        (2, "marts", "dim_employees", 0, 0, 0, 0),
+    )
+
+
+def test_a_new_deployment_uses_its_own_settings_and_the_default_calling_codes(spark, tmp_path):
+    # The guests are made up.
+    hidden = {"lastName": "Nobody", "email": "xx@relay.guest.example", "phoneNumber": "+351 912 345 678"}
+    leads = [
+        booked("a", source="DIRECT_MANUAL", propertyUid="p", guestInformation=hidden),
+        booked("b", source="PLATFORM_API", guestInformation={"email": "xx@staffmail.example"}),
+    ]
+    pages = [page("2026-02-02", "leads", {"leads": leads}), page("2026-02-03", "properties", {"properties": [home("Hut")]})]
+    folder = write_tables(tmp_path, api_pages=pages, raw_leads=[delivery(uid="not landed")])
+    shown = ("lead_source", "internal_property_name", "guest_email", "inferred_country")
+    assert tuples(jobs.first_run_warehouse(spark, folder), *shown) == bag(
+        ("DIRECT_WEBSITE", "Hut", None, "Portugal"), ("PLATFORM_API", None, "xx@staffmail.example", None)
+    )

@@ -14,7 +14,7 @@ from staymart.operators.history import Versioning, changed_versions
 from staymart.operators.intervals import with_overlaps
 from staymart.operators.joins import join_children, lookup, upsert
 from staymart.operators.ranking import exact_quantiles, first_per_key, top_rows
-from staymart.operators.sequences import with_previous
+from staymart.operators.sequences import in_slices, with_previous
 from tests.support import at, bag, dicts, tuples
 
 
@@ -77,19 +77,26 @@ def test_salting_does_not_change_a_left_join(table, rows_per_salt):
     assert tuples(joined) == bag(*children[:61], ("childless", None))
 
 
-@pytest.mark.parametrize("slice_seconds", [1, 45, 10**6])
-def test_with_previous_equals_lag_for_any_slice(table, chance, slice_seconds):
+@pytest.mark.parametrize(("slices", "seconds"), [(1, 900), (7, 900), (200, 900), (7, 1)])
+def test_with_previous_equals_lag_for_any_slices(table, chance, settings, slices, seconds):
+    settings({"spark.sql.shuffle.partitions": slices, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     start = at("1969-12-31 23:55")
-    times = [None, *(start + timedelta(seconds=chance.randrange(900)) for _ in range(60))]
+    times = [None, *(start + timedelta(seconds=chance.randrange(seconds)) for _ in range(60))]
     events = [(chance.choice("hhhhhhab"), chance.choice(times), number) for number in range(300)]
     expected = {number: None for _, _, number in events}
     for group in "hab":
         ordered = sorted((time, number) for name, time, number in events if name == group and time is not None)
         expected |= {later: earlier for (_, earlier), (_, later) in pairwise(ordered)}
-    linked = with_previous(table("g STRING, t TIMESTAMP, id INT", events), "g", "t", ["id"], ["id"], slice_seconds)
+    linked = with_previous(table("g STRING, t TIMESTAMP, id INT", events), "g", "t", ["id"], ["id"])
     assert {row["id"]: row["previous"] and row["previous"]["id"] for row in dicts(linked)} == expected
 
 
+def test_a_thread_with_one_timestamp_spreads_over_slices(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    burst = spark.range(4000).selectExpr("'hot' AS g", "TIMESTAMP '2026-01-01' AS t", "id")
+    assert max(tuples(in_slices(burst, ["g", "t", "id"]), "_slice").values()) < 1000
+
+
 def test_overlaps_equal_comparing_all_pairs(table, chance):
     starts = [date(2026, 1, 1) + timedelta(days=chance.randrange(60)) for _ in range(120)]
     stays = [

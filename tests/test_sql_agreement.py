@@ -10,8 +10,10 @@ from tests.support import assert_matches_sql
 
 AREAS = ("staging", "marts", "reports", "analyses", "histories", "quality", "landing", "loads", "jobs", "streams")
 
-# These are judged by their error bounds or held-out accuracy instead.
-INEXACT = {
+# These are judged by hand-worked cases, error bounds or held-out accuracy instead.
+WITHOUT_SQL = {
+    "shared_warehouse_runs",
+    "first_run_warehouse",
     "approx_distinct_guests",
     "approx_response_percentiles",
     "lead_conversion_model",
@@ -24,7 +26,7 @@ def exact_queries():
     for area in AREAS:
         queries, statements = import_module(f"staymart.queries.{area}"), import_module(f"staymart.queries.{area}_sql")
         for name, query in inspect.getmembers(queries, inspect.isfunction):
-            if query.__module__ == queries.__name__ and not name.startswith("_") and name not in INEXACT:
+            if query.__module__ == queries.__name__ and not name.startswith("_") and name not in WITHOUT_SQL:
                 yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
