@@ -22,11 +22,11 @@ from pyspark.sql.types import StructType
 
 from staymart.llm.frames import checkpoint
 from staymart.llm.text import readable, text_slices
-from staymart.llm.tokenizer import SLICE_BYTES, encoder, read_tokenizer
+from staymart.llm.tokenizer import SLICE_BYTES, Encoder, merge_ranks, read_tokenizer
 from staymart.operators.frames import aggregate, project, union_all
 
 ID_TYPE = np.dtype("<u4")
-PARTITIONS_PER_MERGE = 64
+PARTITIONS_PER_MERGE = 8
 
 _PARTITION_SHIFT = 32
 _WINDOWS_PER_BATCH = 512
@@ -115,16 +115,17 @@ def pack_documents(
     Each row is packed on its own, whether its id is null or repeated; a null text is the end id alone.
     Other columns are ignored. Which pieces share a sequence depends on how the input is partitioned.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    definition = read_tokenizer(tokenizer_path)
+    tokenizer = docs.sparkSession.sparkContext.broadcast((definition, merge_ranks(definition)))
     texts = docs.select(F.col(id_column).alias("doc_id"), readable(text_column).alias("text"))
     schema = StructType.fromDDL(f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {_COLUMNS}")
     layout, end = to_arrow_schema(schema), np.array([end_id], ID_TYPE)
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        encode = None
+        encoder = None
         for batch in batches:
-            encode = encode or encoder(definition.value)
-            encoded = (ids for part in text_slices(batch["text"], SLICE_BYTES) for ids in encode(part))
+            encoder = encoder or Encoder(*tokenizer.value)
+            encoded = (ids for part in text_slices(batch["text"], SLICE_BYTES) for ids in encoder.encode(part))
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
                 yield Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end], dtype=ID_TYPE))
 

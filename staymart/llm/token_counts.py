@@ -16,13 +16,7 @@ from tokenizers import Tokenizer
 
 from staymart.llm.arrays import sums_between
 from staymart.llm.text import readable, text_slices
-from staymart.llm.tokenizer import SLICE_BYTES, cut_words, read_tokenizer
-
-
-def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
-    """The vocabulary strings that encode alone as one token."""
-    merge = tokenizer.model.tokenize
-    return frozenset(token for token in tokenizer.get_vocab(with_added_tokens=False) if len(merge(token)) == 1)
+from staymart.llm.tokenizer import SLICE_BYTES, cut_words, read_tokenizer, whole_tokens
 
 
 class TokenCounter:

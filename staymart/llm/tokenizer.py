@@ -6,12 +6,13 @@ place does not depend on what came before. Texts can therefore be cut there with
 
 import json
 import os
-from collections.abc import Callable, Iterator
 from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer, pre_tokenizers
 
 from staymart.llm.arrays import offsets_of
@@ -22,6 +23,12 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 # The larger a slice, the more of its words repeat.
 SLICE_BYTES = 16 << 20
 
+# The pattern by which the byte-level pre-tokenizer splits text, less its rule for runs of white space.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+
+# One space and a short run of Latin, Greek or Cyrillic, on whose character classes all regex engines agree.
+_ORDINARY_WORD = r"\A [!-~\x{A1}-\x{52F}]{1,100}\z"
+
 _WORDS_PER_CALL = 512
 _WIDE_SPACES = [chr(code).encode() for code in range(0x80, 0x3001) if chr(code).isspace()]
 
@@ -66,26 +73,65 @@ def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words.dictionary.cast(pa.string()), words.indices.to_numpy(), np.searchsorted(cuts, offsets)
 
 
-def encoder(definition: str) -> Callable[[pa.Array], Iterator[np.ndarray]]:
-    """A function from texts to the ids of each, with no special tokens added."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    vocabulary = tokenizer.get_vocab()
-    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-    for token_id, token in tokenizer.get_added_tokens_decoder().items():
-        token_bytes[token_id] = len(token.content.encode())
+def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
+    """The vocabulary strings that encode alone as one token."""
+    merge = tokenizer.model.tokenize
+    return frozenset(token for token in tokenizer.get_vocab(with_added_tokens=False) if len(merge(token)) == 1)
+
+
+def merge_ranks(definition: str) -> dict[bytes, int] | None:
+    """The vocabulary as ranks for ``tiktoken``, or None unless merging by rank is proven to give the same ids.
+
+    It does if ids follow the order of the merges and every token encodes alone as itself: two neighbours that
+    spell a token are then the very pair that its merge names.
+    """
+    tokenizer, model = Tokenizer.from_str(definition), json.loads(definition)["model"]
+    merged = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
+    if merged != sorted(set(merged)) or len(whole_tokens(tokenizer)) < len(model["vocab"]):
+        return None
+    # Printable bytes stand for themselves, and the others for the code points from 256 on.
+    alphabet = set(pre_tokenizers.ByteLevel.alphabet())
+    moved = dict(enumerate((byte for byte in range(256) if chr(byte) not in alphabet), 256))
+    return {token.translate(moved).encode("latin-1"): rank for token, rank in model["vocab"].items()}
+
 
-    def encode(texts: pa.Array) -> Iterator[np.ndarray]:
+class Encoder:
+    """Gives the ids of texts, with no special tokens added.
+
+    With ``ranks`` from ``merge_ranks``, ordinary words go through ``tiktoken``, which is several times faster.
+    """
+
+    def __init__(self, definition: str, ranks: dict[bytes, int] | None):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._by_rank = ranks and tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._specials = {number: token.content for number, token in self._tokenizer.get_added_tokens_decoder().items()}
+        sizes = {number: len(token) for token, number in (ranks or self._tokenizer.get_vocab()).items()}
+        sizes |= {number: len(content.encode()) for number, content in self._specials.items()}
+        self._token_bytes = np.zeros(max(sizes) + 1, np.int32)
+        self._token_bytes[list(sizes)] = list(sizes.values())
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
         words, occurrences, offsets = cut_words(texts)
+        is_ordinary = self._is_ordinary(words)
+        order = np.argsort(~is_ordinary, kind="stable")
+        words, ordinary = words.take(order), is_ordinary.sum()
+
         ids = [np.empty(0, np.uint32)]
-        for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
-            [encoding] = tokenizer.encode_batch_fast([list(some)], is_pretokenized=True, add_special_tokens=False)
+        if ordinary:
+            ids.append(self._by_rank.encode_to_numpy(str(utf8_of(words[:ordinary])[0], "utf-8")))
+        for some in batched(words[ordinary:].to_pylist(), _WORDS_PER_CALL):
+            [encoding] = self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, np.uint32))
         ids = np.concatenate(ids)
-        # Tokens spell their words byte for byte, so lengths tell where each word's tokens start.
-        starts = np.searchsorted(offsets_of(token_bytes[ids]), utf8_of(words)[1])
-        spelled = pa.ListArray.from_arrays(starts, ids).take(occurrences)
-        return iter(np.split(spelled.flatten().to_numpy(), spelled.offsets.to_numpy()[offsets[1:-1]]))
 
-    return encode
+        # Tokens spell their words byte for byte, so lengths tell where each word's tokens start.
+        starts = np.searchsorted(offsets_of(self._token_bytes[ids]), utf8_of(words)[1])
+        spelled = pa.ListArray.from_arrays(starts, ids).take(np.argsort(order)[occurrences])
+        return np.split(spelled.flatten().to_numpy(), spelled.offsets.to_numpy()[offsets[1:-1]])
+
+    def _is_ordinary(self, words: pa.Array) -> np.ndarray:
+        fits = pc.and_(pc.match_substring_regex(words, _ORDINARY_WORD), self._by_rank is not None)
+        for special in self._specials.values():
+            fits = pc.and_not(fits, pc.match_substring(words, special))
+        return fits.to_numpy(zero_copy_only=False)

@@ -12,8 +12,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from staymart.llm.packing import ID_TYPE, Packer, Piece, assemble_sequences, pack_documents
-from staymart.llm.token_counts import TokenCounter, count_tokens, whole_tokens
-from staymart.llm.tokenizer import encoder, read_tokenizer
+from staymart.llm.token_counts import TokenCounter, count_tokens
+from staymart.llm.tokenizer import Encoder, merge_ranks, read_tokenizer, whole_tokens
 from tests.llm.support import ODD_TEXTS, frame, prose
 from tests.support import bag, dicts, tuples
 
@@ -27,24 +27,34 @@ def library() -> Tokenizer:
 
 @pytest.fixture(scope="module")
 def by_words(library):
-    return encoder(read_tokenizer()), TokenCounter(library, whole_tokens(library))
+    definition = read_tokenizer()
+    encoders = [Encoder(definition, ranks) for ranks in (merge_ranks(definition), None)]
+    return encoders, TokenCounter(library, whole_tokens(library))
 
 
 @settings(max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1))
 def test_cutting_between_words_changes_no_token(library, by_words, texts):
-    encode, counter = by_words
+    encoders, counter = by_words
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
-    assert [ids.tolist() for ids in encode(pa.array(texts))] == expected
+    for encoder in encoders:
+        assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == expected
     assert counter.count(pa.array(texts)).tolist() == list(map(len, expected))
 
 
+def test_merging_by_rank_agrees_with_the_library_on_every_character_it_is_used_for(library, by_words):
+    assert merge_ranks(read_tokenizer())
+    texts = [f"x a{chr(code)}b 1{chr(code)}2 !{chr(code)}! {chr(code) * 3}'s" for code in range(0x600)]
+    assert [ids.tolist() for ids in by_words[0][0].encode(pa.array(texts))] == [library.encode(t).ids for t in texts]
+
+
 def test_a_vocabulary_string_that_merges_otherwise_gets_no_shortcut():
     # "b c" merges first and nothing joins "a" to "bc", so the entry "abc" is never reached.
     vocabulary = {token: number for number, token in enumerate(["a", "b", "c", "bc", "ab", "abc"])}
     tokenizer = Tokenizer(models.BPE(vocabulary, [("b", "c"), ("a", "b"), ("ab", "c")]))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
     assert whole_tokens(tokenizer) == vocabulary.keys() - {"abc"}
+    assert merge_ranks(tokenizer.to_str()) is None
     assert TokenCounter(tokenizer, whole_tokens(tokenizer)).count(pa.array(["abc", "ab"])).tolist() == [2, 1]
 
 
