@@ -94,7 +94,8 @@ def test_a_table_widens_without_losing_rows_columns_or_values(spark, warehouse,
 def test_whole_numbers_of_any_size_are_whole_and_lose_no_digit(spark, warehouse, landed):
     report = normalize_records(warehouse, landed({"code": 12345678901234567890, "tag": "#1:"}, {"code": 1}))
     assert tuples(report, "column_name", "data_type") == bag(("code", "bigint"), ("tag", "string"))
-    assert tuples(warehouse.read("normalized.things"), "code", "tag") == bag(("12345678901234567890", "#1:"), ("1", None))
+    stored = tuples(warehouse.read("normalized.things"), "code", "tag")
+    assert stored == bag(("12345678901234567890", "#1:"), ("1", None))
 
     initial = constant_table(spark, "row_id BIGINT, loaded_at TIMESTAMP, uid STRING")
     large = 2**53 + 1

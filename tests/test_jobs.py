@@ -71,7 +71,8 @@ def test_a_strict_gate_keeps_the_loads_but_publishes_no_marts(spark, tmp_path, a
     assert Warehouse(spark, folder).has("raw.employees") and not Warehouse(spark, folder).has("marts.dim_employees")
 
     warehouse, checks = run_twice_monthly(spark, landing, folder)
-    assert [check for check in checks if check.failures] == [(name, "agency_id", "relationships", 1) for name in failing]
+    failed = [check for check in checks if check.failures]
+    assert failed == [(name, "agency_id", "relationships", 1) for name in failing]
     assert warehouse.read("marts.dim_employees").count() == 1
 
 
@@ -154,7 +155,10 @@ def test_a_new_deployment_uses_its_own_settings_and_the_default_calling_codes(sp
         booked("a", source="DIRECT_MANUAL", propertyUid="p", guestInformation=hidden),
         booked("b", source="PLATFORM_API", guestInformation={"email": "xx@staffmail.example"}),
     ]
-    pages = [page("2026-02-02", "leads", {"leads": leads}), page("2026-02-03", "properties", {"properties": [home("Hut")]})]
+    pages = [
+        page("2026-02-02", "leads", {"leads": leads}),
+        page("2026-02-03", "properties", {"properties": [home("Hut")]}),
+    ]
     folder = write_tables(tmp_path, api_pages=pages, raw_leads=[delivery(uid="not landed")])
     shown = ("lead_source", "internal_property_name", "guest_email", "inferred_country")
     assert tuples(jobs.first_run_warehouse(spark, folder), *shown) == bag(

@@ -137,8 +137,8 @@ def test_thread_loads_that_a_first_load_passes_over_are_entered_as_superseded(sp
 
 
 def test_a_load_keeps_the_spelling_of_numbers_in_keys_and_nested_values(spark, warehouse, tmp_path):
-    updated = '"metadata": {"updatedUtcDateTime": "2026-02-01"}'
-    leads = (f'{{"uid": {uid}, "assignee": {{"uid": "#1:", "rates": [10.0, 1e400]}}, {updated}}}' for uid in (1.5, "1.50"))
+    fields = '"assignee": {"uid": "#1:", "rates": [10.0, 1e400]}, "metadata": {"updatedUtcDateTime": "2026-02-01"}'
+    leads = (f'{{"uid": {uid}, {fields}}}' for uid in ("1.5", "1.50"))
     pages = [page(FIRST, "leads", f'{{"leads": [{", ".join(leads)}]}}')]
     tables = MergedTables(warehouse, write_tables(tmp_path / "input", api_pages=pages))
     apply_loads(tables, tables.table("api_pages"), [BOOKINGS])

@@ -4,11 +4,16 @@ import re
 
 import pytest
 
+from staymart.ingest.bookings import BOOKINGS
+from staymart.ingest.loads import apply_loads, ledger
+from staymart.ingest.merged import MergedTables
 from staymart.jobs.full_build import MARTS, STAGING_VIEWS
+from staymart.operators.history import Versioning, changed_versions
 from staymart.operators.joins import lookup
 from staymart.operators.ranking import first_per_key
-from staymart.queries import analyses, landing, reports
+from staymart.queries import analyses, landing, quality, reports
 from staymart.queries.defaults import models_of
+from tests.support import dicts, page, write_tables
 
 
 @pytest.fixture
@@ -45,6 +50,40 @@ def test_fees_are_deduplicated_without_a_shuffle_of_their_own(spark, damaged, pl
     assert plan_of(models_of(spark, damaged).stg_orders, "simple").count("Exchange") == 1
 
 
+def scans(plan: str) -> list[str]:
+    """The input tables that a formatted plan reads, once per scan."""
+    return sorted(re.findall(r"Location: .*/(\w+)\.parquet\]", plan))
+
+
+def test_marts_read_no_table_that_they_do_not_need_or_have_read_already(spark, damaged, plan_of):
+    needed = {"raw_leads", "raw_orders", "raw_transactions", "raw_messages", "country_codes"}
+    assert set(scans(plan_of(models_of(spark, damaged).dim_guests))) == needed
+    assert "raw_orders" not in scans(plan_of(models_of(spark, damaged).fct_bookings))
+    assert not {"raw_leads", "raw_transactions"} & set(scans(plan_of(quality.mart_quality_report(spark, damaged))))
+
+
+def test_page_bodies_are_not_ranked_again_after_triage(spark, damaged, plan_of):
+    assert "Window" not in plan_of(landing.page_records(spark, damaged))
+
+
+def test_only_observed_keys_enter_the_history_window(spark, plan_of):
+    history = spark.range(100).selectExpr("id", "0 AS valid_from", "nullif(id, id) AS valid_to")
+    changes = changed_versions(spark.range(2).selectExpr("id", "1 AS valid_from"), Versioning(("id",)), history)
+    assert re.search(r"(?s)Window.*LeftSemi.*Range \(0, 100", plan_of(changes, "simple"))
+
+
+def test_the_ledger_adds_inserts_to_its_last_entry_and_does_not_recount(spark, warehouse, tmp_path):
+    days = ["2026-02-02", "2026-02-03"]
+    pages = [page(day, "leads", {"leads": [{"uid": day, "metadata": {"updatedUtcDateTime": day}}]}) for day in days]
+    tables = MergedTables(warehouse, write_tables(tmp_path / "input", api_pages=pages))
+    apply_loads(tables, tables.table("api_pages").where(f"loaded_at < '{days[1]}'"), [BOOKINGS])
+    # A size that no count would give.
+    forged = ledger(warehouse, BOOKINGS).selectExpr("* EXCEPT (table_rows)", "map('raw_leads', 500L) AS table_rows")
+    warehouse.replace("ledger.bookings", forged)
+    apply_loads(tables, tables.table("api_pages"), [BOOKINGS])
+    assert dicts(ledger(warehouse, BOOKINGS), "loaded_at")[-1]["table_rows"][0] == ("raw_leads", 501)
+
+
 def test_a_hot_key_is_split_when_the_table_is_too_large_to_broadcast(spark, plan_of, settings):
     settings(
         {

@@ -141,8 +141,8 @@ def test_catalogues_come_in_their_order(run):
         for feed in ("photos", "rooms")
         for home, uid, place in places
     ]
-    assert in_order(run(marts.dim_property_photos, raw_property_records=records), "property_photo_id") == [*zip("ecdba")]
-    assert in_order(run(marts.dim_property_rooms, raw_property_records=records), "room_id") == [*zip("ecdba")]
+    for query, key in ((marts.dim_property_photos, "property_photo_id"), (marts.dim_property_rooms, "room_id")):
+        assert in_order(run(query, raw_property_records=records), key) == [*zip("ecdba")]
     promos = [listed("promo_codes", uid, status=status) for uid, status in zip("abcd", ["OFF", "ON", None, "OFF"])]
     assert in_order(run(marts.dim_promo_codes, raw_agency_records=promos), "promo_code_id") == [*zip("cadb")]
 
@@ -189,9 +189,12 @@ def test_a_stay_is_priced_as_the_calendar_stood_when_it_was_booked(run):
     leads.append(stay("elsewhere", property_uid="q", **booked))
     calendar = [night(1, 10), night(1, 99, loaded_at="2026-01-11"), night(2, 20), night(3, 40)]
     calendar += [night("2026-03-02T00:00:00", 500), night("2027-01-01", 80)]
-    report = run(analyses.price_at_booking, raw_leads=leads, raw_orders=[order("o", "a", 33)], raw_property_calendar=calendar)
+    orders = [order("o", "a", 33)]
+    report = run(analyses.price_at_booking, raw_leads=leads, raw_orders=orders, raw_property_calendar=calendar)
     assert tuples(report.drop("property_id")) == bag(
-        ("a", 2, 2, 30, 33, 3), ("endless", (date.max - march(1)).days, 4, 150, 0, None), ("elsewhere", 2, 0, None, 0, None)
+        ("a", 2, 2, 30, 33, 3),
+        ("endless", (date.max - march(1)).days, 4, 150, 0, None),
+        ("elsewhere", 2, 0, None, 0, None),
     )
 
 
@@ -257,7 +260,8 @@ def test_pace_follows_each_days_last_word_on_a_lead(run):
 
 
 def test_reviews_are_taken_only_for_known_properties_that_are_due(run):
-    pages = [page(LOAD, "reviews", {"reviews": [{"uid": home, "rating": 4}]}, home) for home in ("p", "synced", "unknown")]
+    homes = ("p", "synced", "unknown")
+    pages = [page(LOAD, "reviews", {"reviews": [{"uid": home, "rating": 4}]}, home) for home in homes]
     report = run(
         loads.reviews_load,
         api_pages=[*pages, page(LOAD, "scores", {"reviewScore": {"score": "8.5"}}, "synced")],
@@ -265,7 +269,8 @@ def test_reviews_are_taken_only_for_known_properties_that_are_due(run):
         raw_property_reviews=[delivery(uid=uid, property_uid="p", rating=1) for uid in ("p", "old")],
         sync_state=[{"feed": "reviews", "state_key": "synced", "last_synced": at(LOAD).date()}],
     )
-    assert tuples(report, "feed", "uid", "score") == bag(("reviews", "p", 4), ("reviews", "old", 1), ("scores", "synced", 8.5))
+    merged = bag(("reviews", "p", 4), ("reviews", "old", 1), ("scores", "synced", 8.5))
+    assert tuples(report, "feed", "uid", "score") == merged
 
 
 def test_load_deltas_and_enrichment_count_each_lead_once(run):

@@ -107,7 +107,8 @@ def test_a_registered_table_follows_its_replacement(spark, warehouse):
 def test_tuning_that_the_caller_chose_is_kept(spark, settings):
     settings({"spark.sql.codegen.hugeMethodLimit": "1234", "spark.sql.session.timeZone": "Asia/Tokyo"})
     chosen = configure(spark).conf
-    assert (chosen.get("spark.sql.codegen.hugeMethodLimit"), chosen.get("spark.sql.session.timeZone")) == ("1234", "UTC")
+    assert chosen.get("spark.sql.codegen.hugeMethodLimit") == "1234"
+    assert chosen.get("spark.sql.session.timeZone") == "UTC"
 
 
 def test_a_table_name_cannot_leave_the_warehouse(spark, warehouse, tmp_path):
