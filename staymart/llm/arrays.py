@@ -1,7 +1,5 @@
 """Small numpy routines on many variable-length sequences that are laid end to end in one array."""
 
-from collections.abc import Sequence
-
 import numpy as np
 
 # The constants of the SplitMix64 generator: its odd increment, and its finalizer's shifts and multipliers.
@@ -66,11 +64,3 @@ def sorted_sets(values: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
     """The distinct values of each sequence, in ascending order."""
     offsets = offsets_of(lengths).tolist()
     return [sorted_distinct(values[start:end]) for start, end in zip(offsets, offsets[1:])]
-
-
-def similar_to(one: np.ndarray, others: Sequence[np.ndarray], percent: int) -> np.ndarray:
-    """Which of some sorted, non-empty sets share at least ``percent`` of their union with ``one``."""
-    sizes, probes = np.array([len(other) for other in others]), np.concatenate(others)
-    found = one.take(np.searchsorted(one, probes), mode="clip") == probes
-    shared = np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=np.int64)
-    return 100 * shared >= percent * (len(one) + sizes - shared)

@@ -1,8 +1,7 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-Sets are put in bands by size, and only blocks of equal or adjacent bands form a tile. In a tile, every set
-is hashed into a bitmap. Bits on which two bitmaps differ bound the overlap from above (Sandes et al., "Bitmap
-Filter", 2017), and only pairs that pass are intersected as sorted arrays.
+Sets are put in bands by size, and only blocks of equal or adjacent bands form a tile. In a tile, hashed
+bitmaps bound each overlap from above, and only pairs that pass are intersected as sorted arrays.
 
 Tiles whose blocks share no prefix shingle are left out, as they cannot hold a link (Chaudhuri et al., 2006).
 That keeps the number of tiles from growing with the square of the corpus.
@@ -18,14 +17,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymart.llm.arrays import run_bounds, shingle_hashes, similar_to, sorted_sets
+from staymart.llm.arrays import run_bounds, shingle_hashes, sorted_sets
 from staymart.llm.candidates import BLOCK_ITEMS, Candidates
 from staymart.llm.frames import checkpoint, unwrap, wrap
-from staymart.llm.postings import shared_postings
+from staymart.llm.overlap import SortedSets
+from staymart.llm.postings import shared_postings, text_postings
 from staymart.llm.text import WORD_CHARACTER, fingerprint, readable, split_words, text_slices
 from staymart.llm.tiles import with_links
 from staymart.llm.union_find import with_leaders
-from staymart.operators.frames import aggregate, extend, union_all
+from staymart.operators.frames import aggregate, extend, project, union_all
 from staymart.operators.joins import lookup
 from staymart.operators.ranking import first_per_key
 
@@ -65,30 +65,10 @@ class ShingleSimilarity:
 
     def links(self, texts: pa.Array, lower: range, upper: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """All similar pairs of a tile."""
-        sets = self.sets(texts)
-        sizes, bitmaps = np.array([len(shingles) for shingles in sets]), hashed_bitmaps(sets)
+        sets = SortedSets(self.sets(texts))
         for one in lower:
-            start = max(upper.start, one + 1)
-            most = overlap_bounds(bitmaps[one], sizes[one], bitmaps[start:], sizes[start:])
-            possible = start + np.flatnonzero(100 * most >= self.percent * (sizes[one] + sizes[start:] - most))
-            if len(possible):
-                linked = possible[similar_to(sets[one], [sets[other] for other in possible], self.percent)]
-                yield np.full(len(linked), one), linked
-
-
-def hashed_bitmaps(sets: list[np.ndarray]) -> np.ndarray:
-    """A row of 64-bit words per set, with at least two bits for every element of the largest."""
-    width = max(64, 2 << max(map(len, sets)).bit_length())
-    bits = np.zeros((len(sets), width), bool)
-    for row, shingles in zip(bits, sets):
-        row[shingles & (width - 1)] = True
-    return np.packbits(bits, axis=1).view(np.uint64)
-
-
-def overlap_bounds(bitmap: np.ndarray, size: int, bitmaps: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The most that a set can share with each of others. Every differing bit is an element of just one."""
-    differing = np.bitwise_count(bitmaps ^ bitmap).sum(axis=1, dtype=np.int64)
-    return np.minimum((size + sizes - differing) // 2, np.minimum(size, sizes))
+            linked = sets.similar(one, np.arange(max(upper.start, one + 1), upper.stop), self.percent)
+            yield np.full(len(linked), one), linked
 
 
 def jaccard_join(
@@ -147,9 +127,11 @@ def _prepare(
     [expected] = nodes.selectExpr(f"sum(copies * (size * {100 - similarity.percent} DIV 100 + 1))").first()
 
     item, order = "xxhash64(node)", docs.sparkSession.sparkContext.broadcast(commonness)
-    postings = shared_postings(
-        extend(texts, item=item), lambda part: similarity.prefixes(part, order.value), expected or 0
-    )
+
+    def post(batch: pa.RecordBatch) -> np.ndarray:
+        return text_postings(batch, lambda part: similarity.prefixes(part, order.value))
+
+    postings = shared_postings(project(texts, "payload", item=item), post, expected or 0)
     items = extend(nodes.drop("leader"), item=item, band=similarity.band("size"))
     return rows.drop("payload"), nodes, Candidates(postings, items, texts, block_items)
 

@@ -14,18 +14,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymart.llm.arrays import GOLDEN, offsets_of, scramble, shingle_hashes, similar_to, sorted_distinct, sorted_sets
+from staymart.llm.arrays import GOLDEN, scramble, shingle_hashes, sorted_sets
 from staymart.llm.candidates import BLOCK_ITEMS, Candidates
 from staymart.llm.frames import checkpoint, unwrap, wrap
-from staymart.llm.postings import shared_postings
-from staymart.llm.text import WORD_CHARACTER, fingerprint, readable, utf8_of
+from staymart.llm.overlap import SortedSets
+from staymart.llm.postings import shared_postings, text_postings
+from staymart.llm.text import WORD_CHARACTER, fingerprint, utf8_of
 from staymart.llm.union_find import with_leaders
 from staymart.operators.frames import aggregate, extend, project
-from staymart.operators.joins import join_nulls_equal, lookup
+from staymart.operators.joins import join_nulls_equal, lookup, matching
 
-_THROWS_PER_BIN = 4
-_SHINGLE_BITS = 44
-_ROUND_BITS = 16
+# A bin's value is a hash below the number of the probe that found it, so that the earliest probe wins.
+_HASH_BITS = 24
+_EMPTY = np.uint32(0xFFFFFFFF)
+_PROBE_STAGES = (range(1, 4), range(4, 16), range(16, 64))
+
+# At eight bytes for every character, this much text stays in the processor's cache.
+_SLICE_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -47,42 +52,49 @@ class LineSimilarity:
         return shingle_hashes(code_points + 1, pc.utf8_length(lines).to_numpy(), self.width)
 
     def signatures(self, lines: pa.Array) -> np.ndarray:
-        """MinHash by fast similarity sketching (Dahlgaard et al., 2017), one row of bins per line.
+        """One-permutation MinHash with optimal densification (Shrivastava, 2017), one column of bins per line.
 
-        Each shingle is thrown into one bin, which keeps the smallest hash. A line with few shingles throws
-        them again, in rounds that yield to earlier ones, so that hardly a bin stays empty.
+        Each shingle falls into one bin, which keeps the smallest hash. An empty bin probes others, in an order
+        that is the same for all lines, and copies the first that is filled.
         """
         bins = self.bands * self.rows
         hashes, counts = self.shingles(lines)
-        owners = np.repeat(np.arange(len(lines), dtype=np.uint64), counts)
-        distinct = sorted_distinct(owners << _SHINGLE_BITS | hashes >> (64 - _SHINGLE_BITS))
-        owners, hashes = (distinct >> _SHINGLE_BITS).view(np.int64), distinct & ((1 << _SHINGLE_BITS) - 1)
-
-        rounds = -(-_THROWS_PER_BIN * bins // np.bincount(owners))[owners]
-        round_no = (np.arange(rounds.sum()) - np.repeat(offsets_of(rounds)[:-1], rounds)).view(np.uint64)
-        round_no <<= 64 - _ROUND_BITS
-        throws = scramble(np.repeat(hashes, rounds) | round_no)
-        cells = np.repeat(owners * bins, rounds) + ((throws & 0xFFFF) * bins >> 16).view(np.int64)
-        signatures = np.full(len(lines) * bins, np.iinfo(np.uint64).max)
-        np.minimum.at(signatures, cells, round_no | throws >> _ROUND_BITS)
-        return signatures.reshape(-1, bins)
+        cells = (((hashes >> 32) * bins >> 32) * len(lines)).view(np.int64) + np.repeat(np.arange(len(lines)), counts)
+        filled = np.full((bins, len(lines)), _EMPTY)
+        np.minimum.at(filled.reshape(-1), cells, hashes.astype(np.uint32) >> (32 - _HASH_BITS))
+
+        signatures = filled.copy()
+        for probes in _PROBE_STAGES:
+            sparse = np.flatnonzero(signatures.max(axis=0) == _EMPTY)
+            targets = scramble(np.arange(probes.start * bins, probes.stop * bins, dtype=np.uint64)) % bins
+            found = filled.take(sparse, axis=1)[targets.reshape(-1, bins)]
+            found |= np.array(probes, np.uint32)[:, None, None] << _HASH_BITS
+            signatures[:, sparse] = np.minimum(signatures.take(sparse, axis=1), found.min(axis=0))
+        return signatures
 
     def band_keys(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """One key per line and band, which two lines share if they agree on all bins of the band."""
-        salts = np.arange(self.bands * self.rows, dtype=np.uint64) * GOLDEN
-        keys = scramble(self.signatures(lines) + salts).reshape(-1, self.rows).sum(axis=1)
-        return keys, np.full(len(lines), self.bands)
+        """A key per line and band, which two lines share if they agree on all its bins. An empty band has none."""
+        bands = self.signatures(lines).reshape(self.rows, self.bands, -1)
+        keys = np.arange(self.bands, dtype=np.uint64)[:, None]
+        for row in bands:
+            keys = keys * GOLDEN + row
+        is_filled = bands.min(axis=0).T != _EMPTY
+        return scramble(keys.T[is_filled]), is_filled.sum(axis=1)
+
+    def postings(self, lines: pa.RecordBatch) -> np.ndarray:
+        """Odd keys post each distinct line under its bands. Even keys post each occurrence under its line."""
+        by_band = text_postings(lines, self.band_keys, _SLICE_BYTES)
+        by_band[:, 0] |= 1
+        return np.concatenate([by_band, np.column_stack([lines["item"], lines["occurrence"]])])
 
     def links(self, lines: pa.Array, lower: range, upper: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Verify a tile exactly, passing over pairs that earlier links have connected."""
-        sets = sorted_sets(*self.shingles(lines))
-        component = np.arange(len(sets))
+        sets, component = SortedSets(sorted_sets(*self.shingles(lines))), np.arange(len(lines))
         for one in lower:
             start = max(upper.start, one + 1)
-            apart = start + np.flatnonzero(component[start:] != component[one])
-            if len(apart):
-                linked = apart[similar_to(sets[one], [sets[other] for other in apart], self.percent)]
-                joined = np.zeros(len(sets), bool)
+            linked = sets.similar(one, start + np.flatnonzero(component[start:] != component[one]), self.percent)
+            if len(linked):
+                joined = np.zeros(len(lines), bool)
                 joined[component[linked]] = True
                 component[joined[component]] = component[one]
                 yield np.full(len(linked), one), linked
@@ -104,25 +116,34 @@ def dedup_lines(
     through, unless they are named like the two added ones.
     """
     keyed = wrap(docs, id=F.col(id_column), text=F.col(text_column), text_hash=F.xxhash64(text_column))
-    lines = (
-        keyed.select("id", "text_hash", F.posexplode(F.split(readable("text"), "\n")).alias("line_no", "payload"))
-        .where(F.col("payload").rlike(WORD_CHARACTER))
-        .withColumn("node", fingerprint("payload"))
-    )
-    place = "struct(id IS NULL AS unnamed, id, text_hash, line_no)"
-    places = checkpoint(project(lines, "node", place=place, size="octet_length(payload)"))
-    nodes = checkpoint(aggregate(places, ["node"], leader="min(place)", copies="count(*)", size="max(size)"))
-
-    item = "xxhash64(node)"
-    postings = shared_postings(extend(lines, item=item), similarity.band_keys, places.count() * similarity.bands)
-    candidates = Candidates(postings, extend(nodes.drop("leader"), item=item, band="0"), lines, block_items)
+    suspects, postings = _suspect_lines(keyed, similarity)
+    nodes = checkpoint(aggregate(suspects, ["node", "item"], leader="min(place)", copies="count(*)", size="max(size)"))
+    candidates = Candidates(postings, extend(nodes.drop("leader"), band="0"), suspects, block_items)
     leaders = with_leaders(nodes.select("node", "leader"), candidates.connect(similarity.links))
 
-    surplus = lookup(places, leaders, ["node"], "inner").where("NOT place <=> leader").select("place.*")
+    surplus = lookup(suspects, leaders, ["node"], "inner").where("NOT place <=> leader").select("place.*")
     removed = checkpoint(aggregate(surplus, ["id", "text_hash"], removed_lines="sort_array(collect_set(line_no))"))
     return _without_lines(join_nulls_equal(keyed.drop("text"), removed, ["id", "text_hash"], "left"), text_column)
 
 
+def _suspect_lines(docs: DataFrame, similarity: LineSimilarity) -> tuple[DataFrame, DataFrame]:
+    """Every occurrence of the lines that repeat or share a band with another, and the postings of those bands."""
+    lines = docs.select("id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "payload"))
+    lines = extend(lines.where(F.col("payload").rlike(WORD_CHARACTER)), item="xxhash64(payload) & -2")
+    [count] = docs.selectExpr(r"coalesce(sum(1 + octet_length(text) - octet_length(replace(text, '\n'))), 0)").first()
+
+    posted = project(lines, "item", "payload", occurrence="xxhash64(id, text_hash, line_no)")
+    shared = shared_postings(posted, similarity.postings, count * (similarity.bands + 1))
+    suspects = project(
+        matching(lines, project(shared, item="if(key % 2 = 0, key, item)"), ["item"]),
+        "item",
+        "payload",
+        place="struct(id IS NULL AS unnamed, id, text_hash, line_no)",
+        size="octet_length(payload)",
+    )
+    return checkpoint(suspects.withColumn("node", fingerprint("payload"))), shared.where("key % 2 <> 0")
+
+
 def _without_lines(marked: DataFrame, text_column: str) -> DataFrame:
     text = F.col("original")[text_column]
     split = marked.withColumn("lines", F.split(text, "\n"))

@@ -12,33 +12,36 @@ from pyspark.sql import DataFrame
 
 from staymart.llm.arrays import run_bounds
 from staymart.llm.frames import checkpoint
-from staymart.llm.text import binary_array, text_slices, utf8_of
+from staymart.llm.text import SLICE_BYTES, binary_array, text_slices, utf8_of
 
 POSTINGS_PER_BUCKET = 250_000
 POSTINGS_IN_MEMORY = 1_000_000
 
-_SLICE_BYTES = 1 << 17
-
 # Takes payloads, and returns all their keys end to end and the number of keys of each.
 KeyMaker = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
-def shared_postings(items: DataFrame, make_keys: KeyMaker, expected: int) -> DataFrame:
+def text_postings(batch: pa.RecordBatch, make_keys: KeyMaker, slice_bytes: int = SLICE_BYTES) -> np.ndarray:
+    """Rows of key and item for the ``payload`` text of each distinct ``item`` in a batch."""
+    distinct, first = np.unique(batch["item"].to_numpy(), return_index=True)
+    made = map(make_keys, text_slices(batch["payload"].take(first), slice_bytes))
+    keys, counts = map(np.concatenate, zip(*made))
+    return np.column_stack([keys.view(np.int64), np.repeat(distinct, counts)])
+
+
+def shared_postings(rows: DataFrame, post: Callable[[pa.RecordBatch], np.ndarray], expected: int) -> DataFrame:
     """The distinct ``key`` and ``item`` of every posting whose key another item has too.
 
-    ``items`` has ``item`` and a text ``payload``, and may repeat rows. ``expected``, the number of postings,
-    sets the number of buckets. A hot key sends two postings per sorted run to its own bucket; the others
-    are known to be shared already and go elsewhere.
+    ``post`` turns a batch of rows into postings, and ``expected``, their number, sets the number of buckets.
+    A hot key sends two postings per sorted run to its own bucket; the others are known to be shared already
+    and go elsewhere.
     """
-    buckets = max(expected // POSTINGS_PER_BUCKET, int(items.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    buckets = max(expected // POSTINGS_PER_BUCKET, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in filter(len, batches):
-            distinct, first = np.unique(batch["item"].to_numpy(), return_index=True)
-            made = map(make_keys, text_slices(batch["payload"].take(first), _SLICE_BYTES))
-            keys, counts = map(np.concatenate, zip(*made))
-            held.append(np.column_stack([keys.view(np.int64), np.repeat(distinct, counts)]))
+            held.append(post(batch))
             if sum(map(len, held)) >= POSTINGS_IN_MEMORY:
                 yield from _deal(np.concatenate(held), buckets)
                 held = []
@@ -50,25 +53,26 @@ def shared_postings(items: DataFrame, make_keys: KeyMaker, expected: int) -> Dat
         shared, _ = _sift(data.view(np.int64).reshape(-1, 2))
         return pa.table({"key": shared[:, 0], "item": shared[:, 1]})
 
-    packed = items.select("item", "payload").mapInArrow(post, "bucket BIGINT, postings BINARY")
+    packed = rows.mapInArrow(pack, "bucket BIGINT, postings BINARY")
     return checkpoint(packed.groupBy("bucket").applyInArrow(match, "key BIGINT, item BIGINT").distinct())
 
 
 def _sift(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """In key order: the postings with a shared key, and each key with its smallest and its largest item."""
-    postings = postings[np.argsort(postings[:, 0])]
-    bounds = run_bounds(postings[:, 0])
-    keys = postings[bounds[:-1], 0]
-    smallest, largest = (extreme.reduceat(postings[:, 1], bounds[:-1]) for extreme in (np.minimum, np.maximum))
-    is_shared = smallest != largest
-    extremes = np.column_stack([keys, smallest, keys, largest]).reshape(-1, 2)
-    needed = np.column_stack([np.ones_like(is_shared), is_shared]).ravel()
-    return postings[np.repeat(is_shared, np.diff(bounds))], extremes[needed]
+    """In key order: the postings with a shared key, and for each key one posting, or two of different items."""
+    postings = postings.take(np.argsort(postings[:, 0].copy()), axis=0)
+    keys, items = postings.T
+    opens_key = np.concatenate([[True], keys[1:] != keys[:-1]])
+    key_no = np.cumsum(opens_key)
+    changes = 1 + np.flatnonzero(~opens_key[1:] & (items[1:] != items[:-1]))
+    is_shared, is_witness = np.zeros(key_no[-1] + 1, bool), opens_key.copy()
+    is_shared[key_no[changes]] = True
+    is_witness[changes[run_bounds(key_no[changes])[:-1]]] = True
+    return postings.compress(is_shared[key_no], axis=0), postings.compress(is_witness, axis=0)
 
 
 def _deal(postings: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
-    shared, extremes = _sift(postings)
-    for dealt, rotation in ((extremes, 0), (shared, int(postings.sum()) % buckets)):
+    shared, witnesses = _sift(postings)
+    for dealt, rotation in ((witnesses, 0), (shared, int(postings.sum()) % buckets)):
         bucket = (((dealt[:, 0] >> 33) + (1 << 30)) * buckets) >> 31
         bounds = run_bounds(bucket)
         packed = binary_array(dealt, 16 * bounds)

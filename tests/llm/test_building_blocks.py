@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from staymart.llm.arrays import shingle_hashes, sorted_sets
 from staymart.llm.candidates import Candidates
 from staymart.llm.frames import numbered
-from staymart.llm.postings import shared_postings
+from staymart.llm.postings import shared_postings, text_postings
 from staymart.llm.text import count_words, split_words, text_slices
 from staymart.llm.union_find import find_roots, union_find
 from tests.llm.support import brute_force_links, frame, shingles, words_of
@@ -74,7 +74,8 @@ def test_exactly_the_postings_of_shared_keys_come_back(spark):
 
     postings = {(key, item) for item, own in keys.items() for key in own}
     holders = Counter(key for key, _ in postings)
-    found = shared_postings(frame(spark, rows + rows[:40], item=LONG, payload=pa.string()), make_keys, 500)
+    repeating = frame(spark, rows + rows[:40], item=LONG, payload=pa.string())
+    found = shared_postings(repeating, lambda batch: text_postings(batch, make_keys), 500)
     assert tuples(found) == Counter(posting for posting in postings if holders[posting[0]] > 1)
 
 

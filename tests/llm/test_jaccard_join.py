@@ -8,13 +8,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from staymart.llm.jaccard_join import (
-    ShingleSimilarity,
-    drop_near_duplicates,
-    hashed_bitmaps,
-    jaccard_join,
-    overlap_bounds,
-)
+from staymart.llm.jaccard_join import ShingleSimilarity, drop_near_duplicates, jaccard_join
+from staymart.llm.overlap import SortedSets
 from tests.llm.support import ODD_TEXTS, are_similar, brute_force_links, edited, frame, prose, shingles, words_of
 from tests.support import bag, dicts, tuples
 
@@ -61,11 +56,11 @@ def test_an_empty_table_gives_no_rows(spark):
 
 @given(st.lists(st.sets(st.integers(0, 400), min_size=1), min_size=2, max_size=5))
 def test_bitmaps_never_understate_an_overlap(sets):
-    bitmaps = hashed_bitmaps([np.array(sorted(members), np.uint64) for members in sets])
-    bounds = overlap_bounds(bitmaps[0], len(sets[0]), bitmaps, np.array(list(map(len, sets))))
+    tile = SortedSets([np.array(sorted(members), np.uint64) for members in sets])
+    bounds = tile.overlap_bounds(0, np.arange(len(sets)))
     assert all(bound >= len(sets[0] & other) for bound, other in zip(bounds, sets))
 
 
 def test_bitmaps_rule_out_unrelated_sets_of_one_size():
-    bitmaps = hashed_bitmaps(list(np.random.default_rng(0).integers(0, 2**63, (50, 500), np.uint64)))
-    assert overlap_bounds(bitmaps[0], 500, bitmaps[1:], np.full(49, 500)).max() < 350
+    tile = SortedSets(list(np.sort(np.random.default_rng(0).integers(0, 2**63, (50, 500), np.uint64))))
+    assert tile.overlap_bounds(0, np.arange(1, 50)).max() < 350

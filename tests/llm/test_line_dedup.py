@@ -27,7 +27,8 @@ def test_one_line_of_each_component_stays_as_by_brute_force(spark):
 
     texts = ["\n".join(line() for _ in range(chance.randint(1, 8))) for _ in range(110)] + ODD_TEXTS * 2
     lines = [(doc, no, line) for doc, text in enumerate(texts) for no, line in enumerate((text or "").split("\n"))]
-    _, first = brute_force_links([shingles(line, WIDTH) if words_of(line) else set() for *_, line in lines], are_similar)
+    sets = [shingles(line, WIDTH) if words_of(line) else set() for *_, line in lines]
+    _, first = brute_force_links(sets, are_similar)
     gone = {place[:2] for number, place in enumerate(lines) if first[number] != number}
     expected = [
         (
@@ -56,7 +57,8 @@ def test_an_empty_table_gives_no_rows(spark):
 @pytest.mark.parametrize("shared", [8, 40, 160, 1600])
 def test_banding_finds_pairs_right_at_the_threshold_and_leaves_strangers_apart(shared):
     chance, similarity, own = random.Random(shared), LineSimilarity(), shared // 8
-    wholes = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyzé", k=shared + 2 * own + WIDTH - 1)) for _ in range(1500)]
+    length = shared + 2 * own + WIDTH - 1
+    wholes = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyzé", k=length)) for _ in range(1500)]
     assert are_similar(shingles(wholes[0][own:], WIDTH), shingles(wholes[0][:-own], WIDTH))
 
     def keys(lines: list[str]) -> np.ndarray:
