@@ -1,7 +1,8 @@
 """From keys that items share to the tiles in which those items are compared.
 
 An item's home is its most popular key, so a group of similar items fills few blocks however many keys it
-shares. A home with too many items for one block is salted into several.
+shares. A home with too many items for one block is salted into several. Small homes around the same popular
+neighbour share blocks, or each would have that neighbour's items sent to a tile of its own.
 """
 
 from dataclasses import dataclass, replace
@@ -73,13 +74,17 @@ class Candidates:
     def _blocks(self, joined: str) -> tuple[DataFrame, DataFrame]:
         """The posted items with their ``block``, and the blocks that each key reaches."""
         popularity = "shiftleft(ceil(log2(count(*))), 57) | shiftrightunsigned(key, 7)"
-        ranked = lookup(self.postings, aggregate(self.postings, ["key"], home=popularity), ["key"])
-        homes = aggregate(ranked, ["item"], home="max(home)")
-        housed, group = checkpoint(extend(self.items, joined=joined).join(homes, "item")), ["home", "band", "joined"]
-
-        salts = aggregate(housed, group, salts=f"ceil(sum(greatest(size / {BLOCK_SIZE}, 1 / {self.block_items:d})))")
-        salted = extend(lookup(housed, salts, group), salt="pmod(xxhash64(item), salts)")
-        members = checkpoint(extend(salted, block=_block("salt")))
+        ranked = lookup(self.postings, aggregate(self.postings, ["key"], rank=popularity), ["key"])
+        ranked = checkpoint(project(ranked, "item", "rank", home="max(rank) OVER (PARTITION BY item)"))
+        housed = extend(self.items, joined=joined).join(ranked.select("item", "home").distinct(), "item")
+
+        home, area = ["home", "band", "joined"], ["area", "band", "joined"]
+        loads = aggregate(housed, home, load=f"sum(greatest(size / {BLOCK_SIZE}, 1 / {self.block_items:d}))")
+        neighbours = aggregate(ranked, ["rank"], neighbour="max(home)").withColumnRenamed("rank", "home")
+        areas = extend(loads.join(neighbours, "home"), area="if(load > 0.5, home, ~neighbour)")
+        areas = lookup(areas, aggregate(areas, area, salts="ceil(sum(load))"), area)
+        salted = extend(lookup(housed, areas, home), salt="pmod(xxhash64(if(area = home, item, home)), salts)")
+        members = checkpoint(project(salted, "item", "node", "copies", "salt", *area, block=_block("salt")))
         reached = self.postings.join(members, "item").select("key", "block", "salt", "band", "joined")
         return members, checkpoint(reached.distinct())
 
@@ -89,7 +94,7 @@ class Candidates:
 
 
 def _block(salt: str) -> str:
-    return f"xxhash64(home, band, joined, {salt})"
+    return f"xxhash64(area, band, joined, {salt})"
 
 
 def _tiles(members: DataFrame, reached: DataFrame) -> DataFrame:
