@@ -1,9 +1,9 @@
 """Distributed union-find.
 
-A round has two steps. *Union*: edges are dealt out by their larger end, and each task joins up what it
-holds with an in-memory union-find. *Find*: a join moves every node up to its parent's parent. Rounds
-repeat until each node points straight at its root. Edges never multiply, and each round is written to
-shared storage.
+Each task first joins up the edges that it holds with an in-memory union-find, before any shuffle. Then rounds
+of two steps follow. *Find*: a join moves every node up to its parent's parent. *Union*: edges are dealt out by
+their larger end, and tasks join them up again. Rounds repeat until each node points straight at its root.
+Edges never multiply, and each round is written to shared storage.
 """
 
 from collections.abc import Iterator
@@ -50,13 +50,12 @@ def union_find(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> Data
 
     edges = project(edges.where("node <> root"), larger="greatest(node, root)", smaller="least(node, root)")
     edges = edges.toDF("node", "root")
-    while True:
-        dealt = edges.distinct().repartition("node").sortWithinPartitions("node")
-        forest = checkpoint(dealt.mapInArrow(unite, edges.schema).distinct())
-        if _is_flat(forest):
-            return union_all([forest, project(forest, "root", node="root").distinct()])
+    forest = checkpoint(edges.coalesce(edges.count() // edges_in_memory + 1).mapInArrow(unite, edges.schema))
+    while not _is_flat(forest):
         parents = project(aggregate(forest, ["node"], above="min(root)"), "above", root="node")
-        edges = project(lookup(forest, parents, ["root"]), "node", root="coalesce(above, root)")
+        raised = project(lookup(forest, parents, ["root"]), "node", root="coalesce(above, root)")
+        forest = checkpoint(raised.repartition("node").sortWithinPartitions("node").mapInArrow(unite, edges.schema))
+    return union_all([forest, project(forest, "root", node="root").distinct()])
 
 
 def with_leaders(nodes: DataFrame, edges: DataFrame) -> DataFrame:
