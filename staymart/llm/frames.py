@@ -9,18 +9,25 @@ from pyspark.sql import functions as F
 from staymart.operators.frames import aggregate, constant_table, extend
 from staymart.sources.scratch import materialize
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = (
+    # Once a table is written, nothing reads the shuffle files that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+    # A task that is run again may batch its rows differently. Its readers must then all start over.
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch",
+)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Write a frame to the shared scratch folder, read it back, and free the shuffle files that led to it."""
     settings = frame.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    unset = [name for name in _WHILE_WRITING if settings.get(name, None) is None]
+    for name in unset:
+        settings.set(name, "true")
     try:
         return materialize(frame)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        for name in unset:
+            settings.unset(name)
 
 
 def wrap(frame: DataFrame, /, **working: Column) -> DataFrame:

@@ -25,7 +25,9 @@ def test_weights_cycle_in_code_point_order_with_null_last(spark):
     assert tuples(cycling_weights(docs, (5, 2, 1))) == bag(*zip(["Z", "a10", "a2", "b", "é", None], (5, 2, 1) * 2))
 
 
-@pytest.mark.parametrize(("share", "targets"), [(1, [30, 450, 520, 0]), (0.01, [6.25, 2.5, 1.25, 0]), (9, [30, 450, 2520, 0])])
+@pytest.mark.parametrize(
+    ("share", "targets"), [(1, [30, 450, 520, 0]), (0.01, [6.25, 2.5, 1.25, 0]), (9, [30, 450, 2520, 0])]
+)
 def test_what_a_source_cannot_supply_is_shared_again_until_all_can(spark, share, targets):
     rows = [("a", 10, 5.0), ("b", 150, 2.0), ("c", 840, 1.0), ("d", 0, 5.0)]
     sources = frame(spark, rows, source=TEXT, source_size=LONG, weight=pa.float64())

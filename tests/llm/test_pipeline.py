@@ -45,8 +45,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert Counter(row["doc_id"] for row in results["packing"] if row["start"] == 0) == present["source_mix"]
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1], ids=lambda value: getattr(value, "__name__", ""))
-def test_a_stage_takes_odd_rows_and_leaves_other_columns_alone(spark, name, stage):
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
+def test_a_stage_takes_odd_rows_and_leaves_other_columns_alone(spark, stage):
     texts = [*ODD_TEXTS, prose(random.Random(14), 20_000)]
     extra = ["kept", "copies", "size", "n_lines", "original", "node", "id"]
     docs = documents(spark, [*enumerate(texts), *enumerate(texts), (None, "no id")])

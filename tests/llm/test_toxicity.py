@@ -30,7 +30,8 @@ def test_unconfirmed_toxic_documents_are_found_among_the_unlabelled(spark):
     rows = [(number, document(number in toxic)) for number in range(1000)]
     odd = [(None, text) for text in [*ODD_TEXTS, prose(chance, 30_000)]]
     docs = frame(spark, rows + odd + rows[:20]).selectExpr("*", "'stale' AS score", "0 AS features")
-    model = fit_toxicity(docs, ids(spark, [*toxic[:60], 0, None, -1]), 0.125, Training(max_positives=50, shard_rows=600))
+    confirmed = ids(spark, [*toxic[:60], 0, None, -1])
+    model = fit_toxicity(docs, confirmed, 0.125, Training(max_positives=50, shard_rows=600))
 
     scores = dicts(model.score(docs))
     assert all(0 <= row["score"] <= 1 for row in scores)

@@ -69,7 +69,7 @@ def test_scores_are_personalised_pagerank_along_and_against_the_links(spark):
 
     scores = propagate(
         frame(spark, [tuple(map(str, link)) for link in links], source=TEXT, target=TEXT),
-        frame(spark, [(str(host), *seeded[:, host]) for host in range(hosts)], host=TEXT, trust=NUMBER, distrust=NUMBER),
+        frame(spark, list(zip(map(str, range(hosts)), *seeded)), host=TEXT, trust=NUMBER, distrust=NUMBER),
         Propagation(damping=0.5, tolerance=0.002),
     )
     found = np.zeros((2, hosts))
@@ -82,4 +82,5 @@ def test_scores_are_personalised_pagerank_along_and_against_the_links(spark):
 
 def test_no_pages_and_no_rules(spark):
     assert dicts(filter_urls(pages(spark, []), URL_RULES)) == []
-    assert tuples(filter_urls(pages(spark, [linking("a.test", "b.test")]), []), "rule", "verdict") == bag((None, "allow"))
+    judged = filter_urls(pages(spark, [linking("a.test", "b.test")]), [])
+    assert tuples(judged, "rule", "verdict") == bag((None, "allow"))
