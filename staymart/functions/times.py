@@ -35,3 +35,8 @@ def calendar_attributes(day: str) -> dict[str, str]:
         "day_of_week": f"bigint(dayofweek({day}))",
         "is_weekend": f"dayofweek({day}) IN (1, 7)",
     }
+
+
+def month_label(time: str, missing: str = "undated") -> str:
+    """The month as ``2026-01``, to name a partition by."""
+    return f"coalesce(date_format({time}, 'yyyy-MM'), {literal(missing)})"

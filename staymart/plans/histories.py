@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from staymart.functions.json import Json, parse_json_for_filters
 from staymart.functions.sql import literal
+from staymart.functions.times import month_label
 from staymart.operators.frames import aggregate, project
 from staymart.operators.history import Versioning, changed_versions
 from staymart.operators.joins import lookup
@@ -24,7 +25,7 @@ SET_ASIDE_LEADS = "history.bookings_set_aside"
 
 # A history keeps its open versions in one partition, and the others by the month in which they were closed.
 OPEN = "open"
-CLOSED_IN = f"coalesce(date_format(valid_to, 'yyyy-MM'), '{OPEN}')"
+CLOSED_IN = month_label("valid_to", OPEN)
 
 # A promo gets a new version only when the offer changes, not when it is reworded.
 PROMO_VERSIONING = Versioning(("promo_code_id",), tracked=("promo_status", "discount_value", "valid_to_utc"))

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart.functions.sql import literal
+from staymart.functions.times import month_label
 from staymart.operators.frames import empty_table
 from staymart.operators.ranking import first_per_key
 from staymart.session import configure
@@ -14,7 +15,7 @@ from staymart.sources.schemas import SCHEMAS, SOURCES
 NEWEST_DELIVERY = "loaded_at DESC, row_id DESC"
 
 # Records settle as they age, so a table that is partitioned by this has most of its months left alone by a load.
-LOAD_MONTH = "date_format(loaded_at, 'yyyy-MM')"
+LOAD_MONTH = month_label("loaded_at")
 
 # Fetchers often land JSON lines. A line that is not a row of its table is a fault and not dirty data.
 FILE_FORMATS = ("parquet", "json")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from staymart.functions.json import parse_json_for_filters
 from staymart.functions.sql import literal, one_of
 from staymart.functions.text import surrogate_key
+from staymart.functions.times import month_label
 from staymart.ingest.pages import split_pages
 from staymart.ingest.records import LAST_DELIVERED, RECORD, as_raw, identified, parse_records
 from staymart.ingest.triage import at_records_path
@@ -83,6 +84,7 @@ THREAD_ACTIVITY = StreamJob(
         order="loaded_at, row_id",
         group="thread_id",
         summarise=_thread_activity,
+        dated_by="last_message_at",
     ),
 )
 """Keeps ``live.thread_activity``, an inbox: each thread's size, last message and whether a guest is waiting."""
@@ -97,6 +99,7 @@ ORDER_PAYMENTS = StreamJob(
         order=NEWEST_DELIVERY,
         group="order_id",
         summarise=fct_order_transactions,
+        dated_by="last_transaction_at",
     ),
 )
 """Keeps ``live.order_payments``. A transaction that fails later or moves to another order is taken back."""
@@ -111,6 +114,7 @@ PRICING_HISTORY = StreamJob(
         order="row_id DESC",
         group="property_calendar_id",
         summarise=price_versions,
+        dated_by="calendar_date",
     ),
 )
 """Keeps ``live.pricing_history``. A late delivery may split a version or move its start."""
@@ -137,7 +141,7 @@ def _hourly_volume(deliveries: DataFrame) -> DataFrame:
 
 
 def _upsert_volume(warehouse: Warehouse, counts: DataFrame) -> None:
-    warehouse.upsert("live.message_volume", counts, _VOLUME_KEY)
+    warehouse.upsert("live.message_volume", counts, _VOLUME_KEY, partition=month_label("window_start"))
 
 
 MESSAGE_VOLUME = StreamJob("message_volume", "raw_messages", _hourly_volume, _upsert_volume, output_mode="update")

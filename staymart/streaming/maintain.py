@@ -6,6 +6,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from staymart.functions.times import month_label
 from staymart.operators.frames import union_all
 from staymart.operators.joins import matching
 from staymart.operators.ranking import first_per_key
@@ -28,15 +29,18 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(distinct_rows, stream.schema).dropDuplicates()
 
 
-def with_rivals(warehouse: Warehouse, table: str, arrivals: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The arrivals together with the stored rows that have their keys."""
-    stored = warehouse.find(table)
-    return arrivals if stored is None else union_all([matching(stored, arrivals, key), arrivals])
-
-
 def keep_best(warehouse: Warehouse, table: str, arrivals: DataFrame, key: Sequence[str], order: str) -> DataFrame:
-    """Upsert so that each key holds its first row under ``order``, be that the stored one or an arrival."""
-    return warehouse.upsert(table, first_per_key(with_rivals(warehouse, table, arrivals, key), key, order), key)
+    """Upsert so that each key holds its first row under ``order``, be that the stored one or an arrival.
+
+    Returns the rivals: the arrivals and the stored rows with their keys. These are looked up once, and only
+    the months in which they were loaded are read again.
+    """
+    if not warehouse.has(table):
+        return warehouse.replace(table, first_per_key(arrivals, key, order), LOAD_MONTH)
+    rivals = materialize(union_all([matching(warehouse.read(table), arrivals, key), arrivals]))
+    months = [month for (month,) in rivals.selectExpr(LOAD_MONTH).distinct().collect()]
+    warehouse.upsert(table, first_per_key(rivals, key, order), key, partition=LOAD_MONTH, sought_in=months)
+    return rivals
 
 
 @dataclass(frozen=True)
@@ -46,6 +50,7 @@ class GroupSummary:
     A revision cannot be subtracted from a minimum or a version chain, so the rows in force, one per
     ``key`` and chosen by ``order``, are kept in a second table. A batch summarises again only the
     groups that it adds to or takes from, and a huge group is spread over tasks like any other input.
+    Summaries are partitioned by the month of their column ``dated_by``.
     """
 
     table: str
@@ -53,18 +58,13 @@ class GroupSummary:
     order: str
     group: str
     summarise: Callable[[DataFrame], DataFrame]
+    dated_by: str
 
     def __call__(self, warehouse: Warehouse, arrivals: DataFrame) -> None:
         rows_table = f"{self.table}_rows"
-        if not warehouse.has(rows_table):
-            in_force = warehouse.replace(rows_table, first_per_key(arrivals, self.key, self.order), LOAD_MONTH)
-            warehouse.replace(self.table, self.summarise(in_force))
-            return
-        rivals = materialize(with_rivals(warehouse, rows_table, arrivals, self.key))
-        winners = first_per_key(rivals, self.key, self.order)
-        months = [month for (month,) in rivals.selectExpr(LOAD_MONTH).distinct().collect()]
-        in_force = warehouse.upsert(rows_table, winners, self.key, partition=LOAD_MONTH, sought_in=months)
         # The stored rivals name the groups that revised rows are leaving.
-        touched = rivals.select(self.group).distinct()
-        summaries = self.summarise(matching(in_force, touched, [self.group]))
-        warehouse.upsert(self.table, summaries, [self.group], removed=touched)
+        touched = keep_best(warehouse, rows_table, arrivals, self.key, self.order).select(self.group)
+        in_force = warehouse.read(rows_table)
+        if warehouse.has(self.table):
+            in_force = matching(in_force, touched, [self.group])
+        warehouse.upsert(self.table, self.summarise(in_force), [self.group], touched, month_label(self.dated_by))
