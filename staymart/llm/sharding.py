@@ -8,7 +8,7 @@ point the optimistic answer is the exact one.
 
 import json
 from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
@@ -32,6 +32,68 @@ class Run(NamedTuple):
     size: int
 
 
+class Summary:
+    """Runs end to end. Cuts are running sizes, and may fall anywhere except inside a run of one group."""
+
+    def __init__(self, runs: Iterable[Run], shards: int):
+        self.runs, self.shards = sorted(runs), shards
+        self.bounds = list(accumulate((run.size for run in self.runs), initial=0))
+        total = self.bounds[-1]
+        self.capacity = bisect_left(range(total), True, lo=1, key=lambda tried: self._greedy(tried)[-1] == total)
+        self.cuts = self._evened(self._using_spare_shards(self._greedy(self.capacity)))
+
+    def starts(self) -> list[int]:
+        return [self.runs[bisect_left(self.bounds, cut)].start for cut in self.cuts[:-1]]
+
+    def doubtful(self, fan_out: int) -> list[Run]:
+        """Runs that hold a cut or may hide an oversized group, and then the nearest others, where cuts may move."""
+        needed, nearby = [], []
+        for run, start, end in zip(self.runs, self.bounds, self.bounds[1:]):
+            following = bisect_right(self.cuts, start)
+            if run.groups > 1 and (self.cuts[following] < end or run.size >= self.capacity):
+                needed.append(run)
+            elif run.groups > 1:
+                nearby.append((min(start - self.cuts[following - 1], self.cuts[following] - end), run))
+        nearby = [run for _, run in sorted(nearby)]
+        rows = list(accumulate(min(run.groups, fan_out) for run in nearby))
+        return needed and sorted(needed + nearby[: bisect_right(rows, 2 * fan_out * self.shards)])
+
+    def _greedy(self, capacity: int) -> list[int]:
+        """Each shard takes all that fits, and at least one group."""
+        cuts = [0]
+        while cuts[-1] < self.bounds[-1] and len(cuts) <= self.shards:
+            places = self._places_around(min(cuts[-1] + capacity, self.bounds[-1]))
+            cuts.append(next(cut for cut in places if cut > cuts[-1]))
+        return cuts
+
+    def _using_spare_shards(self, cuts: list[int]) -> list[int]:
+        """Halve the largest shards that can be divided, for as long as some would stay empty."""
+        while spare := self.shards + 1 - len(cuts):
+            largest_first = sorted(pairwise(cuts), key=lambda shard: shard[0] - shard[1])
+            middles = (self._nearest((start + end) // 2, start + 1, end - 1) for start, end in largest_first)
+            if not (added := list(filter(None, middles))[:spare]):
+                break
+            cuts = sorted(cuts + added)
+        return cuts
+
+    def _evened(self, cuts: list[int]) -> list[int]:
+        """Greedy cuts leave all slack to the last shard. Move them back to share it, within the same capacity."""
+        excess = list(accumulate((max(end - start - self.capacity, 0) for start, end in pairwise(cuts)), initial=0))
+        for shard in reversed(range(1, len(cuts) - 1)):
+            end = cuts[shard + 1]
+            fair, earliest = end - (end - excess[shard]) // (shard + 1), max(end - self.capacity, cuts[shard - 1] + 1)
+            cuts[shard] = self._nearest(fair, earliest, cuts[shard]) or cuts[shard]
+        return cuts
+
+    def _nearest(self, wanted: int, low: int, high: int) -> int | None:
+        places = (cut for cut in self._places_around(min(max(wanted, low), high)) if low <= cut <= high)
+        return min(places, key=lambda cut: abs(cut - wanted), default=None)
+
+    def _places_around(self, cut: int) -> list[int]:
+        index = bisect_right(self.bounds, cut) - 1
+        return self.bounds[index : index + 2] if self.bounds[index] < cut and self.runs[index].groups == 1 else [cut]
+
+
 def assign_shards(
     rows: DataFrame, shards: int, size_column: str, group_column: str, order_column: str, fan_out: int = FAN_OUT
 ) -> DataFrame:
@@ -64,68 +126,13 @@ def write_shards(assigned: DataFrame, path: str) -> None:
 
 def minimax_starts(groups: DataFrame, shards: int, fan_out: int = FAN_OUT) -> list[int]:
     """The ``start`` of each shard's first group, for groups with a distinct ``start`` and a positive ``size``."""
-    runs = [Run(*groups.selectExpr("min(start)", "max(start)", "count(*)", "sum(size)").first())]
-    if not runs[0].groups:
+    whole = Run(*groups.selectExpr("min(start)", "max(start)", "count(*)", "sum(size)").first())
+    if not whole.groups:
         return [0]
-    while True:
-        bounds = list(accumulate((run.size for run in runs), initial=0))
-        capacity = _smallest_capacity(runs, bounds, shards)
-        cuts = _use_spare_shards(_greedy_cuts(runs, bounds, capacity, shards), runs, bounds, shards)
-        if not (doubtful := _runs_to_resolve(runs, bounds, cuts, capacity, fan_out)):
-            return [runs[bisect_left(bounds, cut)].start for cut in cuts[:-1]]
-        runs = sorted({*runs} - {*doubtful} | _split_runs(groups, sorted(doubtful), fan_out))
-
-
-def _smallest_capacity(runs: Sequence[Run], bounds: Sequence[int], shards: int) -> int:
-    def is_feasible(capacity: int) -> bool:
-        return _greedy_cuts(runs, bounds, capacity, shards)[-1] == bounds[-1]
-
-    return bisect_left(range(bounds[-1]), True, lo=1, key=is_feasible)
-
-
-def _greedy_cuts(runs: Sequence[Run], bounds: Sequence[int], capacity: int, shards: int) -> list[int]:
-    """The running sizes at which shards start and end if each takes all that fits, and at least one group."""
-    cuts = [0]
-    while cuts[-1] < bounds[-1] and len(cuts) <= shards:
-        reach = min(cuts[-1] + capacity, bounds[-1])
-        index = bisect_right(bounds, reach) - 1
-        if bounds[index] < reach and runs[index].groups == 1:
-            reach = bounds[index] if bounds[index] > cuts[-1] else bounds[index + 1]
-        cuts.append(reach)
-    return cuts
-
-
-def _use_spare_shards(cuts: list[int], runs: Sequence[Run], bounds: Sequence[int], shards: int) -> list[int]:
-    """Halve the largest shards that can be divided, for as long as some would stay empty."""
-
-    def middle(start: int, end: int) -> int | None:
-        half = (start + end) // 2
-        index = bisect_right(bounds, half) - 1
-        places = bounds[index : index + 2] if runs[index].groups == 1 else [half]
-        return min((cut for cut in places if start < cut < end), key=lambda cut: abs(cut - half), default=None)
-
-    while spare := shards + 1 - len(cuts):
-        halved = sorted((start - end, cut) for start, end in pairwise(cuts) if (cut := middle(start, end)))
-        if not halved:
-            break
-        cuts = sorted(cuts + [cut for _, cut in halved[:spare]])
-    return cuts
-
-
-def _runs_to_resolve(
-    runs: Sequence[Run], bounds: Sequence[int], cuts: Sequence[int], capacity: int, fan_out: int
-) -> list[Run]:
-    """Runs that hold a cut or may hide an oversized group, and then the nearest others, where cuts may move."""
-    needed, nearby = [], []
-    for run, start, end in zip(runs, bounds, bounds[1:]):
-        following = bisect_right(cuts, start)
-        if run.groups > 1 and (cuts[following] < end or run.size >= capacity):
-            needed.append(run)
-        elif run.groups > 1:
-            nearby.append((min(start - cuts[following - 1], cuts[following] - end), run))
-    nearby = [run for _, run in sorted(nearby)]
-    rows = list(accumulate(min(run.groups, fan_out) for run in nearby))
-    return needed and needed + nearby[: bisect_right(rows, 2 * fan_out * len(cuts))]
+    summary = Summary([whole], shards)
+    while doubtful := summary.doubtful(fan_out):
+        summary = Summary({*summary.runs} - {*doubtful} | _split_runs(groups, doubtful, fan_out), shards)
+    return summary.starts()
 
 
 def _split_runs(groups: DataFrame, runs: Sequence[Run], fan_out: int) -> set[Run]:

@@ -1,9 +1,9 @@
 """Distributed union-find.
 
-Each task first joins up the edges that it holds with an in-memory union-find, before any shuffle. Then rounds
+Each task first joins up the edges that it holds with an in-memory union-find, before any shuffle. Then passes
 of two steps follow. *Find*: a join moves every node up to its parent's parent. *Union*: edges are dealt out by
-their larger end, and tasks join them up again. Rounds repeat until each node points straight at its root.
-Edges never multiply, and each round is written to shared storage.
+their larger end, and tasks join them up again. Passes repeat until each node points straight at its root.
+Edges never multiply, and each pass is written to shared storage.
 """
 
 from collections.abc import Iterator

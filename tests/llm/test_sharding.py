@@ -2,12 +2,14 @@
 
 import random
 from collections import defaultdict
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from staymart.llm.sharding import assign_shards, minimax_starts, write_shards
+from staymart.llm.sharding import Run, Summary, assign_shards, minimax_starts, write_shards
 from tests.llm.support import frame
 from tests.support import bag, dicts, tuples
 
@@ -33,6 +35,22 @@ def test_no_contiguous_cut_has_a_smaller_largest_shard(spark, groups, shards, sp
     assert len(filled) == min(groups, shards) and min(filled) > 0
 
 
+def shard_sizes(sizes: list[int], shards: int) -> list[int]:
+    cuts = Summary((Run(start, start, 1, size) for start, size in enumerate(sizes)), shards).cuts
+    return [end - start for start, end in pairwise(cuts)]
+
+
+@given(st.lists(st.integers(1, 9) | st.integers(1, 500), min_size=1, max_size=30), st.integers(1, 8))
+def test_a_resolved_summary_is_cut_optimally_and_uses_every_shard(sizes, shards):
+    filled = shard_sizes(sizes, shards)
+    assert set(accumulate(filled)) <= set(accumulate(sizes)) and min(filled) > 0
+    assert (len(filled), max(filled)) == (min(len(sizes), shards), best_largest_shard(sizes, shards))
+
+
+def test_the_slack_is_shared_and_not_left_to_the_last_shard():
+    assert sorted(shard_sizes([1] * 21, 5)) == [4, 4, 4, 4, 5]
+
+
 def test_a_huge_group_gets_its_own_shard_and_the_rest_stay_even(spark, tmp_path):
     rows = [(number, "huge" if number % 3 == 0 else str(number), 10) for number in range(300)]
     assigned = assign_shards(frame(spark, rows, id=LONG, text=pa.string(), size=LONG), 5, "size", "text", "id")
