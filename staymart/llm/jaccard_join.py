@@ -4,7 +4,8 @@ Sets are put in bands by size, and only blocks of equal or adjacent bands form a
 bitmaps bound each overlap from above, and only pairs that pass are intersected as sorted arrays.
 
 Tiles whose blocks share no prefix shingle are left out, as they cannot hold a link (Chaudhuri et al., 2006).
-That keeps the number of tiles from growing with the square of the corpus.
+That keeps the number of tiles from growing with the square of the corpus. Prefixes are longer than they need be,
+so that a text which merely quotes a passage shares too little of its own to enter any tile (Wang et al., 2012).
 """
 
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymart.llm.arrays import run_bounds, shingle_hashes, sorted_sets
+from staymart.llm.arrays import offsets_of, run_bounds, scramble, shingle_hashes, sorted_sets
 from staymart.llm.candidates import BLOCK_ITEMS, Candidates
 from staymart.llm.frames import checkpoint, unwrap, wrap
 from staymart.llm.overlap import SortedSets
@@ -34,6 +35,9 @@ _SLOTS = 1 << 22
 _CENSUS_BYTES = 8 << 20
 _COMMON_IN_SLICE = 3
 
+# A prefix has an extra shingle for every so many of its set.
+_EXTRA_EVERY = 10
+
 
 @dataclass(frozen=True)
 class ShingleSimilarity:
@@ -46,18 +50,29 @@ class ShingleSimilarity:
     percent: int = 80
 
     def sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """The top byte of a hash falls with the shingle's length, so that long ones, which are rarer, sort first."""
         words = split_words(pc.ascii_lower(texts))
         spellings = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        return sorted_sets(*shingle_hashes(hashes[words.ids], words.counts, self.width))
+        shingles, counts = shingle_hashes(hashes[words.ids], words.counts, self.width)
+
+        before = offsets_of(pc.binary_length(words.vocabulary).to_numpy()[words.ids])
+        starts = np.arange(len(shingles)) + np.repeat(offsets_of(words.counts - counts)[:-1], counts)
+        lengths = before[starts + np.repeat(np.minimum(words.counts, self.width), counts)] - before[starts]
+        return sorted_sets((255 - lengths.clip(max=255)).astype(np.uint64) << 56 | shingles >> 8, counts)
 
     def prefixes(self, texts: pa.Array, commonness: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rarest shingles of each text: one more than a similar text can lack."""
+        """The rarest shingles of each text: one more than a similar text can lack, and the extra ones."""
         prefixes = []
         for shingles in self.sets(texts):
             rarest_first = np.argsort(commonness[shingles & (_SLOTS - 1)], kind="stable")
-            prefixes.append(shingles[rarest_first[: len(shingles) * (100 - self.percent) // 100 + 1]])
-        return np.concatenate(prefixes), np.array([len(prefix) for prefix in prefixes])
+            length = len(shingles) * (100 - self.percent) // 100 + 1 + len(shingles) // _EXTRA_EVERY
+            prefixes.append(shingles[rarest_first[:length]])
+        return scramble(np.concatenate(prefixes)), np.array([len(prefix) for prefix in prefixes])
+
+    def least_shared(self, size: str) -> str:
+        """How many shingles a prefix must have in common with that of even the smallest similar set."""
+        return f"1 + ({size} * {self.percent} DIV 100) DIV {_EXTRA_EVERY}"
 
     def band(self, size: str) -> str:
         """Bands are a little wider than the size ratio of similar sets, so rounding cannot part them by two."""
@@ -124,7 +139,8 @@ def _prepare(
     sizes, commonness = _census(texts, similarity)
     leader = "struct(min(id) IS NULL AS unnamed, min(id) AS id, node)"
     nodes = checkpoint(aggregate(sizes, ["node"], leader=leader, copies="count(*)", size="max(size)"))
-    [expected] = nodes.selectExpr(f"sum(copies * (size * {100 - similarity.percent} DIV 100 + 1))").first()
+    posted_percent = 100 - similarity.percent + 100 // _EXTRA_EVERY
+    [expected] = nodes.selectExpr(f"sum(copies * (size * {posted_percent} DIV 100 + 1))").first()
 
     item, order = "xxhash64(node)", docs.sparkSession.sparkContext.broadcast(commonness)
 
@@ -133,6 +149,8 @@ def _prepare(
 
     postings = shared_postings(project(texts, "payload", item=item), post, expected or 0)
     items = extend(nodes.drop("leader"), item=item, band=similarity.band("size"))
+    hopeful = aggregate(postings, ["item"], shared="count(*)").join(items, "item")
+    postings = checkpoint(postings.join(hopeful.where(f"shared >= {similarity.least_shared('size')}"), "item", "semi"))
     return rows.drop("payload"), nodes, Candidates(postings, items, texts, block_items)
 
 
