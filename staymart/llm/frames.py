@@ -3,12 +3,16 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymart.operators.frames import aggregate, constant_table, extend
+from staymart.operators.frames import aggregate, constant_table, extend, project
 from staymart.sources.scratch import materialize
 
+SIEVE_BYTES = 16 << 20
+
 _WHILE_WRITING = (
     # Once a table is written, nothing reads the shuffle files that led to it.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
@@ -41,6 +45,25 @@ def unwrap(frame: DataFrame, *results: str) -> DataFrame:
     return frame.select(*(F.col("original")[name].alias(name) for name in names), *results)
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose key is ``wanted``, and a few others, found without a shuffle ahead of the exact join.
+
+    Wanted keys are hashed into a bitmap of at most ``SIEVE_BYTES``. The fuller it gets, the more others pass.
+    """
+    words = min(wanted.count() // 2 + 1, SIEVE_BYTES // 8)
+    slot = f"pmod(xxhash64({key}), {64 * words})"
+    marks = project(wanted, word=f"{slot} DIV 64", bit=f"shiftleft(1L, int({slot} % 64))")
+    marks, bitmap = aggregate(marks, ["word"], bits="bit_or(bit)").toArrow(), np.zeros(words, np.int64)
+    bitmap[marks["word"].to_numpy()] = marks["bits"].to_numpy()
+    shipped = rows.sparkSession.sparkContext.broadcast(bitmap)
+
+    def is_marked(slots: pa.Array) -> pa.Array:
+        word, bit = np.divmod(slots.to_numpy(), 64)
+        return pa.array(shipped.value[word] >> bit & 1 == 1)
+
+    return rows.where(F.arrow_udf(is_marked, "BOOLEAN")(F.expr(slot)))
+
+
 def numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``position``, which counts from 0 without gaps in the given order. Tied rows come in any order.
 

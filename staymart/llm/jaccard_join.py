@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from staymart.llm.arrays import offsets_of, run_bounds, scramble, shingle_hashes, sorted_sets
 from staymart.llm.candidates import BLOCK_ITEMS, Candidates
-from staymart.llm.frames import checkpoint, unwrap, wrap
+from staymart.llm.frames import checkpoint, sieved, unwrap, wrap
 from staymart.llm.overlap import SortedSets
 from staymart.llm.postings import shared_postings, text_postings
 from staymart.llm.text import WORD_CHARACTER, fingerprint, readable, split_words, text_slices
@@ -149,9 +149,10 @@ def _prepare(
 
     postings = shared_postings(project(texts, "payload", item=item), post, expected or 0)
     items = extend(nodes.drop("leader"), item=item, band=similarity.band("size"))
-    hopeful = aggregate(postings, ["item"], shared="count(*)").join(items, "item")
-    postings = checkpoint(postings.join(hopeful.where(f"shared >= {similarity.least_shared('size')}"), "item", "semi"))
-    return rows.drop("payload"), nodes, Candidates(postings, items, texts, block_items)
+    counted = aggregate(postings, ["item"], shared="count(*)").join(items, "item")
+    hopeful = checkpoint(counted.where(f"shared >= {similarity.least_shared('size')}"))
+    postings = checkpoint(postings.join(hopeful, "item", "left_semi"))
+    return rows.drop("payload"), nodes, Candidates(postings, hopeful, sieved(texts, hopeful, "node"), block_items)
 
 
 def _census(texts: DataFrame, similarity: ShingleSimilarity) -> tuple[DataFrame, np.ndarray]:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from staymart.llm.arrays import shingle_hashes, sorted_sets
 from staymart.llm.candidates import Candidates
-from staymart.llm.frames import numbered
+from staymart.llm.frames import numbered, sieved
 from staymart.llm.postings import shared_postings, text_postings
 from staymart.llm.text import count_words, split_words, text_slices
 from staymart.llm.union_find import find_roots, union_find
@@ -63,6 +63,11 @@ def test_positions_have_no_gaps_across_ranges_and_ties(spark, settings):
     assert [row["value"] for row in rows] == [None] * 5 + sorted(values[5:])
 
 
+def test_a_sieve_passes_every_wanted_row_and_few_others(spark):
+    passed = {row["id"] for row in dicts(sieved(spark.range(10_000), spark.range(0, 10_000, 20), "id"))}
+    assert passed >= set(range(0, 10_000, 20)) and len(passed) < 1000
+
+
 def test_exactly_the_postings_of_shared_keys_come_back(spark):
     chance = random.Random(2)
     keys = {item: [chance.randrange(-400, 400) << 54 for _ in range(3)] + [5] * (item % 3 == 0) for item in range(150)}
