@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -17,7 +18,8 @@ from staymart.ingest.merged import MergedTables
 from staymart.ingest.records import Landed, read_landed
 from staymart.ingest.triage import first_loads
 from staymart.operators.frames import aggregate, constant_table, empty_table, project, union_all
-from staymart.session import concurrently
+from staymart.session import concurrently, side_by_side
+from staymart.sources.scratch import materialize
 from staymart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -73,8 +75,8 @@ def apply_loads(
     is_backlog = True
     while is_backlog and any((pending := concurrently(tables.spark, pending_for, loaders)).values()):
         batch = sorted(set().union(*pending.values()))[:loads_per_commit]
-        landed = read_landed(pages, endpoints, batch).stored()
-        aborted = first_loads(landed.aborted, len(batch))
+        landed = read_landed(pages, endpoints, batch)
+        landed, aborted = side_by_side(tables.spark, landed.stored, partial(first_loads, landed.aborted, len(batch)))
         for loader in loaders:
             if loads := [load for load in batch if load in pending[loader]]:
                 _settle(tables, loader, _load_states(pages, loader, loads, aborted), landed.only(loads))
@@ -93,10 +95,11 @@ def _load_states(
 
 def _settle(tables: MergedTables, loader: Loader, states: Mapping[datetime, str], landed: Landed) -> None:
     with tables.warehouse.transaction():
-        figures = [_opening_figures(tables, loader)]
+        steps = [partial(materialize, _opening_figures(tables, loader))]
         if "committed" in states.values():
-            figures.append(loader.apply(landed, tables))
-        tables.warehouse.upsert(f"ledger.{loader.name}", _entries(union_all(figures), loader, states), ["loaded_at"])
+            steps.append(partial(loader.apply, landed, tables))
+        figures = union_all(side_by_side(tables.spark, *steps))
+        tables.warehouse.upsert(f"ledger.{loader.name}", _entries(figures, loader, states), ["loaded_at"])
     if unread := [str(load) for load, state in states.items() if state == "superseded"]:
         log.warning("The %s loader did not read these superseded loads: %s", loader.name, ", ".join(unread))
 

@@ -1,6 +1,7 @@
 """The warehouse's own raw layer: one row per key, kept up to date by upserts."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -9,7 +10,7 @@ from staymart.ingest.records import LAST_DELIVERED
 from staymart.operators.frames import aggregate, empty_table, extend, union_all
 from staymart.operators.joins import join_nulls_equal, upsert
 from staymart.operators.ranking import first_per_key
-from staymart.session import concurrently
+from staymart.session import concurrently, side_by_side
 from staymart.sources.calling_codes import CALLING_CODES_TABLE, default_calling_codes
 from staymart.sources.raw import LOAD_MONTH, RawTables
 from staymart.sources.schemas import SCHEMAS, SOURCES
@@ -80,17 +81,23 @@ class MergedTables(RawTables):
 
     def _merge(self, name: str, landed: DataFrame) -> DataFrame:
         source, table = SOURCES[name], f"raw.{name}"
-        known, landed = self._known_rows(name), materialize(landed)
-        # The initial deliveries need reducing too, so one shuffle does both. They have no page.
-        rows = landed if self.warehouse.has(table) else union_all([landed, known])
+        known = self._known_rows(name)
+        if self.warehouse.has(table):
+            rows = landed = materialize(landed)
+        else:
+            # The initial deliveries need reducing too, so one shuffle does both. They have no page.
+            rows = union_all([landed, known])
         winners = first_per_key(rows, source.key, f"page_id IS NULL, {LAST_DELIVERED}, row_id DESC")
-        partition = None if source.feed else LOAD_MONTH
-        self.warehouse.upsert(table, winners.selectExpr(*source.columns), source.key, partition=partition)
+        winners, partition = winners.selectExpr(*source.columns), None if source.feed else LOAD_MONTH
 
-        updated = join_nulls_equal(known.select(*source.key), landed.select(*source.key), source.key, "left_semi")
-        arrivals = aggregate(landed, source.key, loaded_at="min(loaded_at)")
-        inserted = join_nulls_equal(arrivals, updated.distinct(), source.key, "left_anti")
-        return aggregate(inserted, ["loaded_at"], source=literal(name), inserted="count(*)")
+        def count_inserts() -> DataFrame:
+            arrivals = aggregate(landed, source.key, loaded_at="min(loaded_at)")
+            updated = join_nulls_equal(known.select(*source.key), landed.select(*source.key), source.key, "left_semi")
+            inserted = join_nulls_equal(arrivals, updated.distinct(), source.key, "left_anti")
+            return materialize(aggregate(inserted, ["loaded_at"], source=literal(name), inserted="count(*)"))
+
+        write = partial(self.warehouse.upsert, table, winners, source.key, partition=partition)
+        return side_by_side(self.spark, count_inserts, write)[0]
 
     def _save_state(self, feed: str, changed: DataFrame) -> None:
         table, layout = f"state.{feed}", empty_table(self.spark, SCHEMAS["sync_state"])

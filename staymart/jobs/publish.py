@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from staymart.plans.models import Models
 from staymart.quality.checks import run_checks
 from staymart.quality.suites import MART_CHECKS, STAGING_CHECKS
-from staymart.session import concurrently
+from staymart.session import concurrently, side_by_side
 from staymart.sources.catalog import register
 from staymart.sources.warehouse import Warehouse
 
@@ -87,7 +87,7 @@ def publish(
         built = _write_layer(warehouse, models, "marts", marts)
         tests = [check for check in MART_CHECKS if check.subject.model in marts]
         results += pass_through_gate(run_checks(models, tests), gate)
-        concurrently(warehouse.spark, lambda snapshot: snapshot(), snapshots)
+        side_by_side(warehouse.spark, *snapshots)
     register(warehouse, built, prefix)
     return JobResult(warehouse, results)
 

@@ -57,3 +57,8 @@ def concurrently[Item, Result](
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
     return {item: future.result() for item, future in running.items()}
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """``concurrently`` for a few different actions. Results come in their order."""
+    return list(concurrently(spark, lambda action: action(), actions).values())
