@@ -13,18 +13,16 @@ from staymart.sources.scratch import materialize
 
 SIEVE_BYTES = 16 << 20
 
-_WHILE_WRITING = (
-    # Once a table is written, nothing reads the shuffle files that led to it.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
-    # A task that is run again may batch its rows differently. Its readers must then all start over.
-    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch",
-)
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Write a frame to the shared scratch folder, read it back, and free the shuffle files that led to it."""
+def checkpoint(frame: DataFrame, *switched_on: str) -> DataFrame:
+    """Write a frame to the shared scratch folder, read it back, and free the shuffle files that led to it.
+
+    The ``switched_on`` settings hold during the write, unless the session has values of its own for them.
+    """
     settings = frame.sparkSession.conf
-    unset = [name for name in _WHILE_WRITING if settings.get(name, None) is None]
+    unset = [name for name in (_FREE_SHUFFLES, *switched_on) if settings.get(name, None) is None]
     for name in unset:
         settings.set(name, "true")
     try:

@@ -31,6 +31,7 @@ _PROBE_STAGES = (range(1, 4), range(4, 16), range(16, 64))
 
 # At eight bytes for every character, this much text stays in the processor's cache.
 _SLICE_BYTES = 1 << 16
+_SMALL_PAIR_BYTES = 1500
 
 
 @dataclass(frozen=True)
@@ -89,6 +90,13 @@ class LineSimilarity:
 
     def links(self, lines: pa.Array, lower: range, upper: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Verify a tile exactly, passing over pairs that earlier links have connected."""
+        if len(lines) == 2 and lines.nbytes < _SMALL_PAIR_BYTES:
+            # Most tiles are one short pair. Plain sets give the same answer for less than it costs to set up arrays.
+            one, other = map(self._shingle_set, lines.to_pylist())
+            shared = len(one & other)
+            if 100 * shared >= self.percent * (len(one) + len(other) - shared):
+                yield np.array([0]), np.array([1])
+            return
         sets, component = SortedSets(sorted_sets(*self.shingles(lines))), np.arange(len(lines))
         for one in lower:
             start = max(upper.start, one + 1)
@@ -99,6 +107,9 @@ class LineSimilarity:
                 component[joined[component]] = component[one]
                 yield np.full(len(linked), one), linked
 
+    def _shingle_set(self, line: str) -> set[str]:
+        return {line[start : start + self.width] for start in range(max(len(line) - self.width, 0) + 1)}
+
 
 def dedup_lines(
     docs: DataFrame,
@@ -129,7 +140,9 @@ def dedup_lines(
 def _suspect_lines(docs: DataFrame, similarity: LineSimilarity) -> tuple[DataFrame, DataFrame]:
     """Every occurrence of the lines that repeat or share a band with another, and the postings of those bands."""
     lines = docs.select("id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "payload"))
-    lines = extend(lines.where(F.col("payload").rlike(WORD_CHARACTER)), item="xxhash64(payload) & -2")
+    # The first character settles it for nearly every line, without a regex.
+    has_word = (F.ascii("payload") > ord(" ")) | F.col("payload").rlike(WORD_CHARACTER)
+    lines = extend(lines.where(has_word), item="xxhash64(payload) & -2")
     [count] = docs.selectExpr(r"coalesce(sum(1 + octet_length(text) - octet_length(replace(text, '\n'))), 0)").first()
 
     posted = project(lines, "item", "payload", occurrence="xxhash64(id, text_hash, line_no)")
