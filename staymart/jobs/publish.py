@@ -2,23 +2,21 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from staymart.plans.models import Models
-from staymart.quality.checks import run_checks
+from staymart.quality.checks import Check, run_checks
 from staymart.quality.suites import MART_CHECKS, STAGING_CHECKS
-from staymart.session import concurrently, side_by_side
+from staymart.session import side_by_side
 from staymart.sources.catalog import register
 from staymart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Models that read others of their layer, with the step in which they are built from the written tables.
-BUILD_STEPS = {"identified_leads": 1, "stg_airbnb_data": 1, "stg_leads": 2}
-
 
 class CheckResult(NamedTuple):
     model: str
@@ -76,28 +74,23 @@ def publish(
     whatever its tests say, so that failures can be looked into. The marts, and the histories that ``snapshots``
     extend from them, change together and only if the gate has let both layers pass.
     """
-    prefix = models.settings.catalog_prefix
+    spark, prefix = warehouse.spark, models.settings.catalog_prefix
+
+    def test(suite: Sequence[Check], names: Sequence[str]) -> list[CheckResult]:
+        return pass_through_gate(run_checks(models, [check for check in suite if check.subject.model in names]), gate)
+
     with warehouse.transaction():
         staged = _write_layer(warehouse, models, "staging", staging)
-    register(warehouse, staged, prefix)
-    tests = [check for check in STAGING_CHECKS if check.subject.model in staging]
-    results = pass_through_gate(run_checks(models, tests), gate)
+    name_staging = partial(register, warehouse, staged, prefix)
+    _, staging_results = side_by_side(spark, name_staging, partial(test, STAGING_CHECKS, staging))
 
     with warehouse.transaction():
         built = _write_layer(warehouse, models, "marts", marts)
-        tests = [check for check in MART_CHECKS if check.subject.model in marts]
-        results += pass_through_gate(run_checks(models, tests), gate)
-        side_by_side(warehouse.spark, *snapshots)
+        mart_results, *_ = side_by_side(spark, partial(test, MART_CHECKS, marts), *snapshots)
     register(warehouse, built, prefix)
-    return JobResult(warehouse, results)
+    return JobResult(warehouse, staging_results + mart_results)
 
 
 def _write_layer(warehouse: Warehouse, models: Models, layer: str, names: Sequence[str]) -> list[str]:
-    def write(name: str) -> DataFrame:
-        return warehouse.replace(f"{layer}.{name}", models[name])
-
-    for step in range(max(BUILD_STEPS.values()) + 1):
-        due = [name for name in names if BUILD_STEPS.get(name, 0) == step]
-        for name, table in concurrently(warehouse.spark, write, due).items():
-            models[name] = table
+    models.store(names, lambda name, rows: warehouse.replace(f"{layer}.{name}", rows))
     return [f"{layer}.{name}" for name in names]

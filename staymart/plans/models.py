@@ -1,5 +1,6 @@
 """Which model reads which: every staging view and mart, wired to a set of raw tables."""
 
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import cached_property
 
@@ -14,6 +15,9 @@ from staymart.sources.calling_codes import tidy_calling_codes
 from staymart.sources.raw import RawTables
 from staymart.sources.scratch import materialize
 
+# Models that read the one before them.
+CHAINS = (("stg_threads", "identified_leads", "stg_leads"), ("stg_airbnb_reviews", "stg_airbnb_data"))
+
 
 class Models:
     """The models as DataFrames, each planned on first use. Only pricing the leads runs a job at that point.
@@ -31,11 +35,24 @@ class Models:
 
     def __setitem__(self, name: str, table: DataFrame) -> None:
         setattr(self, name, table)
+        # Stored threads hold their spans, which saves aggregating all messages again.
+        if name == "stg_threads":
+            self.thread_spans = table.drop("extracted_email")
+
+    def store(self, names: Sequence[str], write: Callable[[str, DataFrame], DataFrame]) -> None:
+        """Replace models by the tables that ``write`` makes of them. Only those of one chain wait for each other."""
+
+        def write_in_turn(chain: Sequence[str]) -> None:
+            for name in chain:
+                if name in names:
+                    self[name] = write(name, self[name])
+
+        unchained = [(name,) for name in names if not any(name in chain for chain in CHAINS)]
+        concurrently(self.raw.spark, write_in_turn, [*CHAINS, *unchained])
 
     def share(self, *names: str) -> None:
-        """Compute independent models once, side by side, for the several models that will read them."""
-        for name, table in concurrently(self.raw.spark, lambda name: materialize(self[name]), names).items():
-            self[name] = table
+        """Compute models once into scratch tables, for the several models that will read them."""
+        self.store(names, lambda _, rows: materialize(rows))
 
     @cached_property
     def calling_codes(self) -> DataFrame:

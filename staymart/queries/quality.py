@@ -27,7 +27,7 @@ def mart_quality_report(spark: SparkSession, data_dir: str, gate: Gate | None =
     A ``gate`` such as ``stop_on_failure`` sees each mart's results and may raise to stop the caller.
     """
     models = models_of(spark, data_dir)
-    models.share("identified_leads", "stg_properties", "stg_agencies", "fct_order_transactions")
+    models.share("stg_threads", "identified_leads", "stg_properties", "stg_agencies", "fct_order_transactions")
     report = run_checks(models, MART_CHECKS)
     if gate is not None:
         report = materialize(report)

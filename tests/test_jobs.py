@@ -76,6 +76,19 @@ def test_a_strict_gate_keeps_the_loads_but_publishes_no_marts(spark, tmp_path, a
     assert warehouse.read("marts.dim_employees").count() == 1
 
 
+def test_a_gate_that_stops_the_marts_discards_their_snapshot_too(spark, tmp_path):
+    def refuse_bookings(model, results):
+        if model == "fct_bookings":
+            raise ChecksFailed(model)
+
+    landing = write_tables(tmp_path / "landing", api_pages=[page("2026-02-02", "leads", {"leads": [booked("a")]})])
+    folder = str(tmp_path / "warehouse")
+    with pytest.raises(ChecksFailed):
+        run_hourly(spark, landing, folder, gate=refuse_bookings)
+    assert not [name for name in Warehouse(spark, folder).names() if name.startswith(("marts.", "history."))]
+    assert tuples(spark.table("staging.stg_leads"), "lead_id") == bag(("a",))
+
+
 def test_the_mart_report_can_stop_its_caller(spark, tmp_path):
     folder = write_tables(tmp_path, raw_leads=[delivery(uid="a", agency_uid="known")])
     with pytest.raises(ChecksFailed, match="fct_bookings fails not_null on property_id$"):

@@ -13,7 +13,7 @@ from staymart.operators.joins import lookup
 from staymart.operators.ranking import first_per_key
 from staymart.queries import analyses, landing, quality, reports
 from staymart.queries.defaults import models_of
-from tests.support import dicts, page, write_tables
+from tests.support import dicts, page, tuples, write_tables
 
 
 @pytest.fixture
@@ -62,6 +62,14 @@ def test_marts_read_no_table_that_they_do_not_need_or_have_read_already(spark, d
     assert not {"raw_leads", "raw_transactions"} & set(scans(plan_of(quality.mart_quality_report(spark, damaged))))
 
 
+def test_threads_are_built_from_stored_staging_without_another_pass_over_the_messages(spark, damaged, plan_of):
+    stored, direct = models_of(spark, damaged), models_of(spark, damaged).dim_threads
+    stored.share("stg_threads", "stg_messages")
+    assert scans(plan_of(stored.dim_threads)) == []
+    assert stored.dim_threads.dtypes == direct.dtypes
+    assert tuples(stored.dim_threads) == tuples(direct)
+
+
 def test_page_bodies_are_not_ranked_again_after_triage(spark, damaged, plan_of):
     assert "Window" not in plan_of(landing.page_records(spark, damaged))
 
