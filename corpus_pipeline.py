@@ -2,8 +2,13 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last
 return the columns that they were given.
+
+    spark-submit corpus_pipeline.py --input /data/corpus --output /data/prepared
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +16,12 @@ from staymart.llm.frames import checkpoint, unwrap, wrap
 from staymart.llm.jaccard_join import drop_near_duplicates
 from staymart.llm.line_dedup import dedup_lines
 from staymart.llm.mixing import cycling_weights, mix_sources, repeat_copies
-from staymart.llm.packing import pack_documents
+from staymart.llm.packing import assemble_sequences, pack_documents
 from staymart.llm.quality import apply_quality_rules
 from staymart.llm.queries import SOURCE_WEIGHTS, read_corpus, with_checksums
 from staymart.llm.text import WORD_CHARACTER, word_count
-from staymart.session import configure
+from staymart.session import build_session, configure
+from staymart.sources.warehouse import Warehouse
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,6 +74,39 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def prepare(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """``run`` with lasting results: the table of every stage by its name, and last the padded ``sequences``.
+
+    Each is committed to the warehouse in ``output_dir`` as ``corpus.<name>`` once it is whole, so a run that dies
+    resumes after its last finished stage. Finished tables are never rebuilt: give other documents a new folder.
+    """
+    warehouse, docs, tables = Warehouse(spark, output_dir), read_corpus(spark, data_dir), {}
+    for name, stage in [*STAGES, ("sequences", _assemble)]:
+        if not warehouse.has(table := f"corpus.{name}"):
+            with warehouse.transaction():
+                warehouse.replace(table, stage(spark, docs, data_dir))
+        docs = tables[name] = warehouse.read(table)
+    return tables
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """``prepare`` from the command line. Prints the rows that each stage left and the folder that holds them."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--input", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a run to resume")
+    options = parser.parse_args(arguments)
+
+    spark = build_session("corpus-pipeline")
+    tables = prepare(spark, options.input, options.output)
+    warehouse = Warehouse(spark, options.output)
+    for name, table in tables.items():
+        print(name, table.count(), *warehouse.folders(f"corpus.{name}"), sep="\t")
+
+
+def _assemble(spark: SparkSession, pieces: DataFrame, sf_dir: str) -> DataFrame:
+    return assemble_sequences(pieces)
+
+
 def _working_copy(spark: SparkSession, docs: DataFrame, *columns: str) -> DataFrame:
     """The columns that an operator reads, beside the whole row, which the operator's results then cannot displace."""
     configure(spark)
