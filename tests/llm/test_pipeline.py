@@ -59,3 +59,25 @@ def test_a_stage_takes_odd_rows_and_leaves_other_columns_alone(spark, stage):
 def test_no_documents_give_no_pieces(spark, tmp_path):
     pq.write_table(pa.schema(COLUMNS).empty_table(), tmp_path / "documents.parquet")
     assert dicts(corpus_pipeline.run(spark, str(tmp_path))) == []
+
+
+def test_a_run_that_died_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    chance, output = random.Random(15), str(tmp_path / "prepared")
+    texts = [prose(chance, 60), prose(chance, 60), "too short"]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    first, last = corpus_pipeline.STAGES[0], corpus_pipeline.STAGES[-1]
+
+    def die_while_writing(spark, docs, sf_dir):
+        return docs.selectExpr("string(raise_error('planned stop')) AS text")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, (last[0], die_while_writing)])
+    with pytest.raises(Exception, match="planned stop"):
+        corpus_pipeline.prepare(spark, str(tmp_path), output)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first[0], die_while_writing), last])
+    capsys.readouterr()
+    corpus_pipeline.main(["--input", str(tmp_path), "--output", output])
+    report = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    assert [line[:2] for line in report] == [["quality_rules", "2"], ["packing", "2"], ["sequences", "1"]]
+    [sequence] = dicts(spark.read.parquet(report[-1][2]))
+    assert sorted(sequence["doc_ids"]) == [0, 1] and len(sequence["ids"]) == 4 * 2048
