@@ -16,6 +16,7 @@ from staymart.operators.frames import aggregate, extend, project, union_all
 from staymart.operators.joins import join_nulls_equal
 
 BUCKET_BITS = 12
+MAX_EPOCHS = 3
 
 _HASH_BITS = 60
 
@@ -48,7 +49,7 @@ def mix_sources(
     weights: DataFrame,
     size: Column,
     budget_share: float = 1.0,
-    max_epochs: float = 3,
+    max_epochs: float = MAX_EPOCHS,
     source_column: str = "source",
     key_columns: Sequence[str] = ("doc_id", "text"),
     seed: int = 0,
@@ -78,9 +79,20 @@ def mix_sources(
     return unwrap(mixed, "size", "source_size", "target", "copies")
 
 
-def repeat_copies(mixed: DataFrame) -> DataFrame:
-    """The mix itself: every row as often as its ``copies`` say, numbered from 0 in ``copy_no``."""
-    return mixed.where("copies > 0").withColumn("copy_no", F.expr("explode(sequence(0, copies - 1))"))
+def repeat_copies(mixed: DataFrame, passes: int = MAX_EPOCHS) -> DataFrame:
+    """The mix itself: every row as often as its ``copies`` say, numbered from 0 in ``copy_no``.
+
+    Copies that followed each other would often be packed into one sequence, where a model can read one off the
+    other. So they are dealt over several ``passes`` through the rows, which parts them without a shuffle.
+    """
+    if passes < 1:
+        raise ValueError("There must be at least one pass.")
+
+    def pass_from(first: int) -> DataFrame:
+        numbers = F.expr(f"explode(sequence({first}, copies - 1, {passes:d}))")
+        return mixed.where(f"copies > {first}").withColumn("copy_no", numbers)
+
+    return union_all(map(pass_from, range(passes)))
 
 
 def _thresholds(draws: DataFrame, budgets: DataFrame, bucket_bits: int) -> DataFrame:

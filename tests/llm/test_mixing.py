@@ -58,6 +58,14 @@ def test_a_smaller_budget_takes_a_subset(spark):
     assert small and small.keys() < large.keys()
 
 
+def test_every_copy_is_made_and_the_first_three_of_a_row_lie_in_different_partitions(spark):
+    rows = spark.range(0, 9, 1, 2).selectExpr("id", "int(nullif(id, 8)) AS copies", "'stale' AS copy_no")
+    repeated = repeat_copies(rows).withColumn("part", F.spark_partition_id())
+    assert tuples(repeated, "id", "copy_no") == bag(*((row, copy) for row in range(8) for copy in range(row)))
+    places = [(row["id"], row["part"]) for row in dicts(repeated) if row["copy_no"] < 3]
+    assert len(places) == len(set(places))
+
+
 def test_nulls_repeats_unweighted_sources_and_clashing_columns(spark):
     rows = [(1, "a", 5), (1, "a", 5), (None, "a", None), (2, "unweighted", 10), (3, "wordless", 0)]
     result = mixed(spark, rows, {"a": 1, "wordless": 1, "absent": 4})
