@@ -116,3 +116,7 @@ def _working_copy(spark: SparkSession, docs: DataFrame, *columns: str) -> DataFr
 def _without(field: str) -> Column:
     """The whole row with a large field blanked, so that it is not shuffled twice."""
     return F.col("original").withField(field, F.lit(None).cast("string"))
+
+
+if __name__ == "__main__":
+    main()
