@@ -1,6 +1,8 @@
 """The corpus pipeline, stage by stage, on planted cases."""
 
 import random
+import subprocess
+import sys
 from collections import Counter
 
 import pyarrow as pa
@@ -81,3 +83,7 @@ def test_a_run_that_died_resumes_after_its_last_finished_stage(spark, tmp_path,
     assert [line[:2] for line in report] == [["quality_rules", "2"], ["packing", "2"], ["sequences", "1"]]
     [sequence] = dicts(spark.read.parquet(report[-1][2]))
     assert sorted(sequence["doc_ids"]) == [0, 1] and len(sequence["ids"]) == 4 * 2048
+
+
+def test_the_file_runs_as_a_script():
+    assert "--output" in subprocess.check_output([sys.executable, corpus_pipeline.__file__, "--help"], text=True)
