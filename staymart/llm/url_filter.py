@@ -7,6 +7,7 @@ Rank", 2006). Everything here is built-in DataFrame code.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import isfinite, ulp
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -36,10 +37,10 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class Propagation:
-    """A host passes on ``damping`` of what reaches it, until ``tolerance`` of the seeds' weight is still moving.
+    """A host passes on ``damping`` of what reaches it, until verdicts are final and scores within ``tolerance``.
 
-    Scores are in units of one full seed, whatever the size of the graph. A host is blocked when its distrust
-    exceeds its trust by ``margin`` or more.
+    Scores and the tolerance are in units of one full seed, whatever the size of the graph. A host is blocked
+    when its distrust exceeds its trust by ``margin`` or more.
     """
 
     damping: float = 0.85
@@ -84,7 +85,7 @@ def filter_urls(
 
     scores = propagate(host_links(located), shares.where("host <> ''"), propagation)
     scored = extend(lookup(ruled, scores, ["host"]), trust="coalesce(trust, 0)", distrust="coalesce(distrust, 0)")
-    by_links = f"if(distrust > 0 AND distrust - trust >= {propagation.margin}, 'block', 'allow')"
+    by_links = f"if({_is_blocked('trust', 'distrust', propagation.margin)}, 'block', 'allow')"
     judged = extend(scored, rule="decision.rule", verdict=f"coalesce(decision.verdict, {by_links})")
     return unwrap(judged, "host", "path", "rule", "verdict", "trust", "distrust")
 
@@ -100,26 +101,58 @@ def propagate(links: DataFrame, seeds: DataFrame, propagation: Propagation = Pro
     """The ``trust`` and ``distrust`` of every ``host`` that the seeds' weight reaches over distinct links.
 
     Scores are the sum of waves. Each wave is one join and one sum, and is written to shared storage. Weight
-    that reaches a host with nowhere to go stays there.
+    that reaches a host with nowhere to go stays there. Waves go on until all later ones together could neither
+    add more than the tolerance to a score nor, but for rounding, change a verdict. Seeds must be finite.
     """
     both_ways = "stack(2, TRUE, source, target, FALSE, target, source) AS (trusting, host, neighbour)"
     flows, key = checkpoint(links).selectExpr(both_ways), ["trusting", "host"]
     flows = checkpoint(lookup(flows, aggregate(flows, key, share=f"double({propagation.damping}) / count(*)"), key))
 
     wave = seeds.selectExpr("host", "stack(2, TRUE, double(trust), FALSE, double(distrust)) AS (trusting, weight)")
-    waves = [checkpoint(aggregate(wave.where("weight > 0"), key, weight="sum(weight)"))]
-    seeded = moving = _totals(waves[0])
-    while any(weight > propagation.tolerance * seeded[trusting] for trusting, weight in moving.items()):
-        passed = project(lookup(flows, waves[-1], key, "inner"), "trusting", host="neighbour", weight="weight * share")
-        waves.append(checkpoint(aggregate(passed, key, weight="sum(weight)")))
-        moving = _totals(waves[-1])
-
-    scores = {"trust": "sum(if(trusting, weight, 0))", "distrust": "sum(if(trusting, 0, weight))"}
-    return checkpoint(aggregate(union_all(waves), ["host"], **scores))
+    wave = checkpoint(aggregate(wave.where("weight > 0"), key, weight="sum(weight)"))
+    parts, ahead, bound = [_as_scores(wave)], _weight_ahead(wave, propagation.damping), propagation.tolerance
+    while True:
+        while max(ahead) > bound:
+            passed = project(lookup(flows, wave, key, "inner"), "trusting", host="neighbour", weight="weight * share")
+            wave = checkpoint(aggregate(passed, key, weight="sum(weight)"))
+            parts.append(_as_scores(wave))
+            ahead = _weight_ahead(wave, propagation.damping)
+
+        scores = checkpoint(aggregate(union_all(parts), ["host"], trust="sum(trust)", distrust="sum(distrust)"))
+        # A score that tends to exactly the margin stays in doubt until what is ahead is lost in rounding.
+        if max(ahead) < ulp(1.0) or _in_doubt(scores, flows, *ahead, propagation.margin).isEmpty():
+            return scores
+        parts, bound = [scores], max(ahead) / 10
+
+
+def _as_scores(wave: DataFrame) -> DataFrame:
+    return project(wave, "host", trust="if(trusting, weight, 0)", distrust="if(trusting, 0, weight)")
+
+
+def _weight_ahead(wave: DataFrame, damping: float) -> list[float]:
+    """The most trust and distrust that all later waves can hold, as each has at most ``damping`` of the last."""
+    moving = dict(aggregate(wave, ["trusting"], weight="sum(weight)").collect())
+    if not all(map(isfinite, moving.values())):
+        raise ValueError("Propagation ends only with finite seeds.")
+    return [moving.get(trusting, 0.0) * damping / (1 - damping) for trusting in (True, False)]
+
+
+def _in_doubt(scores: DataFrame, flows: DataFrame, trust: float, distrust: float, margin: float) -> DataFrame:
+    """The hosts whose verdict would turn if their links brought them this much more ``trust`` or ``distrust``."""
+    gains = project(
+        flows,
+        host="neighbour",
+        more_trust=f"if(trusting, double({trust}), 0)",
+        more_distrust=f"if(trusting, 0, double({distrust}))",
+    )
+    measures = {name: f"coalesce(max({name}), 0)" for name in ("trust", "distrust", "more_trust", "more_distrust")}
+    at_best = _is_blocked("trust + more_trust", "distrust", margin)
+    at_worst = _is_blocked("trust", "distrust + more_distrust", margin)
+    return aggregate(union_all([scores, gains]), ["host"], **measures).where(f"({at_best}) <> ({at_worst})")
 
 
-def _totals(wave: DataFrame) -> dict[bool, float]:
-    return dict(aggregate(wave, ["trusting"], weight="sum(weight)").collect())
+def _is_blocked(trust: str, distrust: str, margin: float) -> str:
+    return f"({distrust}) > 0 AND ({distrust}) - ({trust}) >= {margin}"
 
 
 def _ascii_lower(text: str) -> str:

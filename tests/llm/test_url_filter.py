@@ -60,6 +60,46 @@ def test_linking_to_blocked_hosts_blocks_unless_trusted_hosts_vouch(spark, capsy
     assert "Python" not in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("unlinked", [0, 3000])
+def test_unlinked_seed_hosts_leave_a_chain_as_it_is(spark, unlinked):
+    distrusted = [linking("a.com", "b.com"), linking("b.com", "spam.net"), linking("spam.net")]
+    trusted = [linking("library.org", "c.com"), linking("c.com", "d.com"), linking("d.com", "junk.net")]
+    others = [linking(f"host{number}.{domain}") for number in range(unlinked) for domain in ("net", "org")]
+    rules = [UrlRule("block", "net"), UrlRule("allow", "org")]
+    judged = filter_urls(pages(spark, [*distrusted, *trusted, linking("junk.net"), *others]), rules)
+    chain = dicts(judged.where("endswith(host, '.com')"))
+    assert {row["host"]: (row["verdict"], row["trust"], row["distrust"]) for row in chain} == {
+        "a.com": ("block", 0, pytest.approx(0.7225)),
+        "b.com": ("block", 0, pytest.approx(0.85)),
+        "c.com": ("allow", pytest.approx(0.85), pytest.approx(0.7225)),
+        "d.com": ("allow", pytest.approx(0.7225), pytest.approx(0.85)),
+    }
+
+
+@pytest.mark.parametrize(
+    ("seeded", "verdict"),
+    [
+        ([("a.test", 0.0, 0.18751)], "block"),
+        ([("a.test", 0.0, 0.18749)], "allow"),
+        ([("a.test", 0.0, 0.375), ("b.test", 0.37502, 0.0)], "allow"),
+        ([("a.test", 0.0, 0.375), ("b.test", 0.37498, 0.0)], "block"),
+    ],
+)
+def test_a_verdict_within_the_tolerance_of_the_margin_is_followed_to_its_end(spark, seeded, verdict):
+    # In this ring a host ends with 4/3 of its own seed and 2/3 of the other's, which is 0.000013 off the margin.
+    ring = pages(spark, [linking("a.test", "b.test"), linking("b.test", "a.test")])
+    seeds = frame(spark, seeded, host=TEXT, trust=NUMBER, distrust=NUMBER)
+    judged = filter_urls(ring, [], seeds, Propagation(damping=0.5))
+    assert ("a.test", verdict) in tuples(judged, "host", "verdict")
+
+
+@pytest.mark.parametrize("weight", [float("inf"), float("nan")])
+def test_a_seed_that_would_never_fade_is_refused(spark, weight):
+    seeds = frame(spark, [("a.test", 0.0, weight)], host=TEXT, trust=NUMBER, distrust=NUMBER)
+    with pytest.raises(ValueError, match="finite"):
+        filter_urls(pages(spark, [linking("a.test")]), [], seeds)
+
+
 def test_scores_are_personalised_pagerank_along_and_against_the_links(spark):
     chance, hosts = random.Random(11), 30
     links = {tuple(chance.sample(range(hosts), 2)) for _ in range(60)} | {(host, 0) for host in range(1, 12)}
