@@ -10,7 +10,7 @@ corpus. The whole corpus is dealt into shards, each shard trains a linear model,
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import ceil
 from typing import NamedTuple
@@ -21,10 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymart.llm.arrays import offsets_of, run_bounds
-from staymart.llm.frames import checkpoint
-from staymart.llm.text import map_texts, readable, split_words, text_slices
-from staymart.operators.frames import aggregate
+from staymart.llm.arrays import offsets_of, run_bounds, scramble, sums_between
+from staymart.llm.frames import SIEVE_BYTES, checkpoint
+from staymart.llm.text import map_texts, readable, split_words, text_slices, utf8_of
+from staymart.operators.frames import aggregate, extend, project
 
 # A term is this many leading characters of a word and its closing space. The longest is in effect the word.
 TERM_LENGTHS = (3, 4, 5, 6, 7, 8, 32)
@@ -39,14 +39,12 @@ _FEATURES = "ARRAY<STRUCT<term BIGINT, value DOUBLE>>"
 class Training:
     """Bounds on what is held in one place, and the optimiser's settings.
 
-    At most ``max_positives`` confirmed examples are used, drawn by hash. Of their ``max_candidates`` most
-    common terms, the ``max_terms`` best become features. A term needs a G statistic of ``min_evidence``, and
-    an estimated ``min_precision`` of the texts that hold it must be toxic.
+    At most ``max_positives`` confirmed examples are used, drawn by hash. Every term that three or more of
+    them hold becomes a feature if it has a G statistic of ``min_evidence`` and an estimated ``min_precision``
+    of the texts that hold it are toxic.
     """
 
     max_positives: int = 10_000
-    max_candidates: int = 100_000
-    max_terms: int = 1024
     min_evidence: float = 10.0
     min_precision: float = 0.25
     shard_rows: int = 50_000
@@ -180,36 +178,59 @@ def term_features(texts: pa.Array, known: pa.Array | None = None) -> tuple[pa.Ar
 
 
 def _telling_terms(positives: DataFrame, rows: DataFrame, n_rows: int, prior: float, training: Training) -> pa.Array:
-    """The terms that are more common in the positives than in all rows, by more than chance would make them."""
-    frequent = _term_counts(positives, None).where(f"texts >= {_MIN_EXAMPLES}")
-    candidates = frequent.orderBy(F.desc("texts"), "term").limit(training.max_candidates).toArrow().sort_by("term")
-    terms = candidates["term"].combine_chunks().cast(pa.large_string())
-    if not len(terms):
-        return terms
+    """All terms that are more common in the positives than in all rows, by more than chance would make them.
+
+    The two counts are joined and weighed on the executors, so only the terms that pass are collected.
+    """
+    candidates = aggregate(_term_tallies(positives), ["term"], texts="sum(texts)")
+    candidates = checkpoint(candidates.where(f"texts >= {_MIN_EXAMPLES}"))
+    if candidates.isEmpty():
+        return pa.array([], pa.large_string())
 
     n_positives = positives.count()
-    in_toxic = candidates["texts"].to_numpy() / (n_positives + 1)
-    in_all = _term_counts(rows, terms).toArrow().sort_by("term")["texts"].to_numpy() / (n_rows + 1)
-    divergence = in_toxic * np.log(in_toxic / in_all) + (1 - in_toxic) * np.log((1 - in_toxic) / (1 - in_all))
-    is_precise = (in_toxic > in_all) & (prior * in_toxic >= training.min_precision * in_all)
-    evidence = 2 * n_positives * divergence * is_precise
-    best = np.argsort(-evidence, kind="stable")[: training.max_terms]
-    return terms.take(best[evidence[best] >= training.min_evidence])
+    in_toxic = project(candidates, "term", in_toxic=f"texts / {n_positives + 1}")
+    in_all = aggregate(_term_tallies(rows, _term_sieve(candidates)), ["term"], in_all=f"sum(texts) / {n_rows + 1}")
+    divergence = "in_toxic * ln(in_toxic / in_all) + (1 - in_toxic) * ln((1 - in_toxic) / (1 - in_all))"
+    weighed = extend(in_toxic.join(in_all, "term"), evidence=f"{2 * n_positives} * ({divergence})")
+    is_precise = f"in_toxic > in_all AND double({prior}) * in_toxic >= double({training.min_precision}) * in_all"
+    telling = weighed.where(f"{is_precise} AND evidence >= {training.min_evidence}").select("term", "evidence")
+    ranked = telling.toArrow().sort_by([("evidence", "descending"), ("term", "ascending")])
+    return ranked["term"].cast(pa.large_string()).combine_chunks()
+
+
+def _term_sieve(wanted: DataFrame) -> Callable[[pa.Array], np.ndarray]:
+    """A test that every ``wanted`` term passes, and a few others, so that a task need not hold all that it meets.
+
+    Wanted terms are hashed into at most ``SIEVE_BYTES`` slots. The fuller those get, the more others pass.
+    """
+    size = min(32 * wanted.count(), SIEVE_BYTES)
+
+    def slots(terms: pa.Array) -> np.ndarray:
+        data, offsets = utf8_of(terms)
+        places = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
+        hashes = scramble((places << 8 | data).view(np.uint64)).view(np.int64)
+        return (sums_between(hashes, offsets) % size).astype(np.int32)
+
+    marked = np.zeros(size, bool)
+    marked[wanted.select(map_texts("term", slots, "INT").alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
+    shipped = wanted.sparkSession.sparkContext.broadcast(marked)
+    return lambda terms: shipped.value[slots(terms)]
 
 
-def _term_counts(rows: DataFrame, known: pa.Array | None) -> DataFrame:
-    """The number of ``texts`` that hold each ``term``, or each known one."""
+def _term_tallies(rows: DataFrame, sieve: Callable[[pa.Array], np.ndarray] | None = None) -> DataFrame:
+    """For each batch of rows, the number of ``texts`` that hold each ``term``, or each that passes the sieve."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             tallies = []
             for texts in text_slices(batch["text"]):
-                terms, features = term_features(texts, known)
-                tallies.append(pa.table([terms, np.bincount(features.terms, minlength=len(terms))], ["term", "n"]))
+                terms, features = term_features(texts)
+                tally = pa.table([terms, np.bincount(features.terms, minlength=len(terms))], ["term", "n"])
+                tallies.append(tally.filter(sieve(terms)) if sieve else tally)
             totals = pa.concat_tables(tallies).group_by("term", use_threads=False).aggregate([("n", "sum")])
             yield from pa.table({"term": totals["term"].cast(pa.string()), "texts": totals["n_sum"]}).to_batches()
 
-    return aggregate(rows.select("text").mapInArrow(count, "term STRING, texts BIGINT"), ["term"], texts="sum(texts)")
+    return rows.select("text").mapInArrow(count, "term STRING, texts BIGINT")
 
 
 def _to_lists(features: Features) -> pa.Array:

@@ -1,6 +1,7 @@
 """Positive-unlabelled learning, judged on documents whose labels it never saw."""
 
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,24 @@ def test_unconfirmed_toxic_documents_are_found_among_the_unlabelled(spark):
     assert len(flagged & set(toxic[60:])) >= 0.95 * len(toxic[60:])
 
 
+@pytest.mark.parametrize(("clean_words", "insults"), [(1000, 1), (20, 12)], ids=["many clean words", "many insults"])
+def test_rare_insults_count_however_large_the_vocabulary(spark, clean_words, insults):
+    chance = random.Random(13)
+
+    # Both the clean words and the insults are made up from random letters.
+    def words(count: int) -> str:
+        return " ".join("".join(chance.choices(string.ascii_lowercase, k=10)) for _ in range(count))
+
+    # Among the examples each passage occurs five times and each rant only four.
+    passages, rants = [words(clean_words) for _ in range(24)], [words(insults) for _ in range(30)]
+    texts = [f"{passage} {rant}" for passage, rant in zip(passages * 5, rants * 4)] + passages * 55
+    model = fit_toxicity(frame(spark, list(enumerate(texts))), ids(spark, range(120)), 120 / len(texts))
+
+    assert {f"{insult} " for rant in rants for insult in rant.split()} <= set(model.terms)
+    scores = dicts(model.score(frame(spark, list(enumerate(rants + passages)))))
+    assert {row["text"] for row in scores if row["score"] >= 0.5} == set(rants)
+
+
 def test_the_risk_correction_tells_hidden_positives_from_clean_text():
     # A fifth of the unlabelled texts hold the one term. Taking them all as clean would leave it in doubt.
     marked = Features(1, np.array([0]), np.array([0]), np.array([1.0]))
