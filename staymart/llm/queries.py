@@ -9,6 +9,7 @@ from staymart.llm.line_dedup import dedup_lines
 from staymart.llm.mixing import cycling_weights, mix_sources
 from staymart.llm.packing import pack_documents
 from staymart.llm.quality import apply_quality_rules
+from staymart.llm.sentence_pieces import decode_pieces, encode_pieces
 from staymart.llm.sharding import assign_shards
 from staymart.llm.text import fingerprint, word_count
 from staymart.llm.text_measures import text_statistics
@@ -110,3 +111,14 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     [prior] = labels.selectExpr("coalesce(avg(int(toxic = 1)), 0)").first()
     scored = fit_toxicity(docs, labels.where("toxic = 1"), prior).score(docs)
     return project(scored, "doc_id", held_out=_HELD_OUT, score="score", predicted="int(score >= 0.5)")
+
+
+def sentence_piece_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's number of SentencePiece ids, with checksums of those ids and of the text decoded from them."""
+    return project(
+        decode_pieces(encode_pieces(read_corpus(spark, sf_dir).select("doc_id", "text"), packed=True).drop("text")),
+        "doc_id",
+        n_tokens="length(ids) DIV 4",
+        ids_sha256="sha2(ids, 256)",
+        decoded_sha256="sha2(decoded, 256)",
+    )

@@ -58,6 +58,12 @@ def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all texts end to end, and the offsets between the texts."""
+    wide = str(utf8_of(texts)[0], "utf-8").encode("utf-32-le")
+    return np.frombuffer(wide, "<u4"), offsets_of(pc.utf8_length(texts).to_numpy())
+
+
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The stretches of a contiguous array between byte ``offsets`` as binary values, without copying."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data.reshape(-1))]
