@@ -9,14 +9,18 @@ from staymart.operators.joins import lookup
 from staymart.operators.ranking import first_per_key
 
 
+def nights_of(pricing: DataFrame) -> DataFrame:
+    """One row per property and night. ``pricing`` also has the ``date`` as written, whose smallest spelling counts."""
+    return first_per_key(pricing.where("calendar_date IS NOT NULL"), ["property_id", "calendar_date"], "date")
+
+
 def vacancy_gaps(pricing: DataFrame) -> DataFrame:
     """Each run of vacant nights with its listed value, and whether minimum stays make it impossible to sell.
 
-    ``pricing`` also has the ``date`` as written, whose smallest spelling speaks for a night. A gap between two
-    taken nights is unsellable if no night in it allows a stay short enough to end in time. A window holds one
-    row per day of a property.
+    A gap between two taken nights is unsellable if no night in it allows a stay short enough to end in time.
+    A window holds one row per day of a property.
     """
-    nights = first_per_key(pricing.where("calendar_date IS NOT NULL"), ["property_id", "calendar_date"], "date")
+    nights = nights_of(pricing)
     in_order = "OVER (PARTITION BY property_id ORDER BY calendar_date)"
     taken_night = "IF(NOT is_available, calendar_date, NULL)"
     placed = project(

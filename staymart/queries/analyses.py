@@ -6,8 +6,10 @@ from staymart.learning.conversion import score_leads
 from staymart.learning.prices import predict_prices
 from staymart.learning.sentiment import score_reviews
 from staymart.plans import calendars, demand, finance, occupancy, service
+from staymart.plans.comparables import comparable_homes, comparable_prices
 from staymart.plans.histories import price_versions
 from staymart.plans.marts.properties import fct_pricing
+from staymart.plans.models import Models
 from staymart.plans.staging.orders import priced_orders
 from staymart.plans.staging.properties import stg_property_calendar
 from staymart.queries.defaults import models_of, scratch_warehouse
@@ -49,8 +51,13 @@ def price_at_booking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vacancy_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each property's runs of vacant nights, their listed value, and those that minimum stays make unsellable."""
-    calendar = models_of(spark, data_dir).raw.current("raw_property_calendar")
-    return calendars.vacancy_gaps(fct_pricing(stg_property_calendar(calendar, "date"), "date"))
+    return calendars.vacancy_gaps(_pricing_with_written_dates(models_of(spark, data_dir)))
+
+
+def comparable_home_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each home's nightly price against the nearest homes of its size on the same night, and how many are booked."""
+    models = models_of(spark, data_dir)
+    return comparable_prices(_pricing_with_written_dates(models), comparable_homes(models.stg_properties))
 
 
 def calendar_booking_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +119,7 @@ def nightly_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def negative_review_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every written review's learnt chance of being negative, unrated ones included."""
     return score_reviews(models_of(spark, data_dir).dim_airbnb_reviews)
+
+
+def _pricing_with_written_dates(models: Models) -> DataFrame:
+    return fct_pricing(stg_property_calendar(models.raw.current("raw_property_calendar"), "date"), "date")

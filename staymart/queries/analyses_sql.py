@@ -177,3 +177,29 @@ SELECT agency_id, arrival_month, as_of_date, len(leads) AS bookings, nights,
        nights - nights_last_week AS nights_pickup_7d
 FROM standings WHERE bookings_gained + bookings_lost > 0 OR nights <> nights_before
 """
+
+COMPARABLE_HOME_PRICES = f"""
+WITH homes AS MATERIALIZED (
+    SELECT property_id, bedrooms_count, radians(latitude::DOUBLE) AS north, radians(longitude::DOUBLE) AS east
+    FROM ({staging.STG_PROPERTIES})
+    WHERE is_active AND bedrooms_count IS NOT NULL AND abs(latitude) <= 90 AND abs(longitude) <= 180),
+comparables AS (
+    SELECT a.property_id, b.property_id AS peer_id, round(2 * 6371000 * asin(sqrt(least(1,
+           sin((b.north - a.north) / 2) ** 2 + cos(a.north) * cos(b.north) * sin((b.east - a.east) / 2) ** 2)))) AS away
+    FROM homes a JOIN homes b USING (bedrooms_count) WHERE a.property_id <> b.property_id AND away <= 10000
+    QUALIFY row_number() OVER (PARTITION BY a.property_id ORDER BY away, peer_id) <= 10),
+priced AS MATERIALIZED (
+    FROM (SELECT property_id, calendar_date, currency, price_amount, is_booked
+          FROM ({marts.FCT_PRICING})
+          JOIN raw_property_calendar ON property_calendar_id = {hashed("property_uid", "date")}
+          WHERE calendar_date IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY property_id, calendar_date ORDER BY date) = 1)
+    WHERE currency IS NOT NULL AND price_amount > 0),
+peers AS (
+    SELECT c.property_id, calendar_date, currency, count(*) AS peers, count(*) FILTER (is_booked) AS booked,
+           first(peer_id ORDER BY away, peer_id) AS nearest_peer_id, median(price_amount::DOUBLE) AS median_price
+    FROM comparables c JOIN priced p ON p.property_id = peer_id GROUP BY ALL)
+SELECT property_id, calendar_date, currency, price_amount, coalesce(peers, 0) AS peer_count,
+       coalesce(booked, 0) AS booked_peers, nearest_peer_id, median_price, price_amount / median_price AS price_index
+FROM priced SEMI JOIN homes USING (property_id) LEFT JOIN peers USING (property_id, calendar_date, currency)
+"""
