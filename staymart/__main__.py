@@ -11,7 +11,7 @@ from staymart.ingest.sync import Backfill
 from staymart.jobs.full_build import build_warehouse
 from staymart.jobs.monitoring import check_freshness, publish_fetch_plan
 from staymart.jobs.publish import log_failures, stop_on_failure
-from staymart.jobs.scheduled import run_daily, run_hourly, run_twice_monthly
+from staymart.jobs.scheduled import merge_landed, run_daily, run_hourly, run_twice_monthly
 from staymart.session import build_session
 from staymart.settings import Settings
 from staymart.sources.calling_codes import publish_calling_codes, read_calling_codes
@@ -51,10 +51,13 @@ def _parser() -> argparse.ArgumentParser:
         default=log_failures,
         help="publish no marts if a data test fails",
     )
-    settings = argparse.ArgumentParser(add_help=False, parents=[gate], argument_default=argparse.SUPPRESS)
+    settings = argparse.ArgumentParser(add_help=False, argument_default=argparse.SUPPRESS)
     settings.add_argument("--blocked-email-fragments", nargs="*", metavar="TEXT", help="marks addresses of no guest")
     settings.add_argument("--website-sources", nargs="*", metavar="SOURCE", help="lead sources that are the website")
-    settings.add_argument("--catalog-prefix", help="put before 'staging' and 'marts' in SQL names")
+    settings.add_argument("--catalog-prefix", help="put before each layer in SQL names")
+    settings.add_argument("--quarantine", action="store_true", help="keep the records that the loads refuse")
+    scheduled = argparse.ArgumentParser(add_help=False, parents=[landing, initial, gate, settings])
+    scheduled.add_argument("--full-refresh", action="store_true", help="rebuild the marts whatever has changed")
 
     parser = argparse.ArgumentParser(prog="staymart")
     commands = parser.add_subparsers(required=True)
@@ -64,12 +67,13 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(job=job)
         return added
 
-    command("hourly", run_hourly, "bookings, payments, guests and messages", landing, initial, settings)
-    command("daily", run_daily, "properties, prices and reviews", landing, initial, backfill, settings)
-    command("twice-monthly", run_twice_monthly, "agencies, employees and promo codes", landing, initial, settings)
+    command("hourly", run_hourly, "bookings, payments, guests and messages", scheduled)
+    command("daily", run_daily, "properties, prices and reviews", scheduled, backfill)
+    command("twice-monthly", run_twice_monthly, "agencies, employees and promo codes", scheduled)
+    command("load", merge_landed, "merge all pending loads, and no more", landing, initial, backfill, settings)
     command("fetch-plan", publish_fetch_plan, "publish the calendars, reviews and scores due today", initial, backfill)
     command("freshness", check_freshness, "fail if a source has fallen behind its schedule", initial)
-    build = command("build", build_warehouse, "rebuild and test everything from raw tables", settings)
+    build = command("build", build_warehouse, "rebuild and test everything from raw tables", gate, settings)
     build.add_argument("--raw", dest="raw_dir", required=True, help="folder of raw tables")
     stream = command("stream", _stream, "keep a live table current", landing)
     stream.add_argument("name", choices=STREAMS)

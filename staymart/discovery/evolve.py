@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from staymart.discovery.fields import MAX_FIELDS, fields_by_owner, profile_records, typed_columns, with_marked_record
+from staymart.discovery.fields import MAX_FIELDS, fields_by_owner, profile_records, typed_columns
 from staymart.functions.sql import identifier, literal
-from staymart.ingest.records import LAST_DELIVERED, PLACE, ROW_ID, identified, parse_records
+from staymart.ingest.records import LAST_DELIVERED, PLACE, ROW_ID, identified, records_of
 from staymart.operators.frames import constant_table, extend, project
 from staymart.operators.joins import upsert
 from staymart.operators.ranking import first_per_key
@@ -22,7 +22,7 @@ def evolve_table(
     """
     name = f"evolving.{endpoint}"
     target = warehouse.read(name) if warehouse.has(name) else initial
-    batch = _last_delivered(with_marked_record(identified(parse_records(records, endpoint))), endpoint, max_fields)
+    batch = _last_delivered(identified(records_of(records, endpoint)), endpoint, max_fields)
     casts = _widening_casts(target, batch)
     with warehouse.transaction():
         merged = warehouse.replace(name, upsert(extend(target, **casts), extend(batch, **casts), ["uid"]))

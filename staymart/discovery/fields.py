@@ -20,10 +20,10 @@ LINEAGE_COLUMNS = ("row_id", "loaded_at", "parent_row_id", "list_position")
 # A record's place in the landed pages. Unlike a hash it cannot collide, so child rows can point to it.
 RECORD_ID = "concat(page_id, '/', position) AS row_id"
 
-# Records are read from their marked text, which alone tells ``1.0`` from ``1`` and keeps every digit.
-MARKED_RECORD = Json("record_marked")
+# The map that holds the fields for which a table has no column.
+OVERFLOW = "overflow"
 
-_RESERVED_NAME = f"(?:{'|'.join(LINEAGE_COLUMNS)}|)(?:_field)*"
+_RESERVED_NAME = f"(?:{'|'.join(LINEAGE_COLUMNS)}|{OVERFLOW}|)(?:_field)*"
 _WORD_BREAK = r"(?<=[\p{Ll}0-9])(?=[A-Z])"
 
 
@@ -65,14 +65,9 @@ def profile_fields(objects: DataFrame) -> DataFrame:
     ).where("column_name IS NOT NULL")
 
 
-def with_marked_record(records: DataFrame) -> DataFrame:
-    """Make records readable through ``MARKED_RECORD``."""
-    return project(records, "*", record_marked=RECORD.marked)
-
-
-def profile_records(marked: DataFrame) -> DataFrame:
-    """``profile_fields`` of the top level of marked records, each owned by its endpoint."""
-    return profile_fields(project(marked, "loaded_at", owner="endpoint", members=MARKED_RECORD.members()))
+def profile_records(records: DataFrame) -> DataFrame:
+    """``profile_fields`` of the top level of records, each owned by its endpoint."""
+    return profile_fields(project(records, "loaded_at", owner="endpoint", members=RECORD.members()))
 
 
 def fields_by_owner(profile: DataFrame, max_fields: int = MAX_FIELDS) -> dict[object, list[Row] | None]:
@@ -108,10 +103,10 @@ def scalar_value(place: Json, data_type: str, nested: str = "NULL") -> str:
 
 
 def typed_columns(fields: Sequence[Row], widen_to_double: bool = True) -> dict[str, str]:
-    """The expression for each top-level field of a marked record. Objects and arrays stay JSON text."""
+    """The expression for each top-level field of a record. Objects and arrays stay JSON text."""
     columns = {}
     for field in fields:
-        data_type, places = stored_type(field.kinds, widen_to_double), map(MARKED_RECORD.member, field.keys)
+        data_type, places = stored_type(field.kinds, widen_to_double), map(RECORD.member, field.keys)
         spellings = (scalar_value(place, data_type, unmark(place.any_text())) for place in places)
         columns[column_name(field.column_name)] = f"coalesce({', '.join(spellings)})"
     return columns
@@ -135,6 +130,7 @@ def _shapes(objects: DataFrame) -> DataFrame:
         WHEN {value.is_object()} THEN 'OBJECT'
         WHEN {value.items()} IS NOT NULL THEN 'ARRAY'
         WHEN {value.any_text()} = '#-0:' THEN 'BIGINT'
+        WHEN {value.any_text()} RLIKE '^#-?[0-9]+:' THEN 'HUGEINT'
         WHEN {value.any_text()} RLIKE '^#[^:]' THEN 'DOUBLE'
         WHEN startswith(schema_of_variant(member.value), 'D') THEN 'HUGEINT'
         ELSE schema_of_variant(member.value) END"""

@@ -16,8 +16,7 @@ from staymart.discovery.fields import (
     stored_type,
 )
 from staymart.functions.json import Json
-from staymart.functions.sql import literal
-from staymart.ingest.records import RECORD
+from staymart.ingest.records import RECORD, records_of
 from staymart.operators.frames import project, union_all
 from staymart.session import concurrently
 from staymart.sources.warehouse import Warehouse
@@ -45,7 +44,7 @@ def flatten_records(
     """
 
     def flatten_endpoint(endpoint: str) -> dict[str, DataFrame]:
-        roots = project(records.where(f"endpoint = {literal(endpoint)}"), RECORD_ID, "loaded_at", node=RECORD.marked)
+        roots = project(records_of(records, endpoint), RECORD_ID, "loaded_at", node=RECORD.variant)
         waiting, written = defaultdict(list, {endpoint: [roots]}), {}
         while waiting:
             # A child's name extends its parent's, so the shortest name has all of its rows.

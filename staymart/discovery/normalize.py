@@ -1,42 +1,61 @@
-"""One table per endpoint, with a typed column per top-level field."""
+"""One table per endpoint, with a typed column per top-level field and a map for the fields beyond those."""
 
-import logging
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from staymart.discovery.fields import (
     MAX_FIELDS,
+    OVERFLOW,
     RECORD_ID,
+    column_name,
     fields_by_owner,
     profile_records,
+    stored_type,
     typed_columns,
-    with_marked_record,
 )
-from staymart.functions.sql import literal
-from staymart.operators.frames import project
+from staymart.functions.json import MarkedJson
+from staymart.functions.sql import one_of
+from staymart.ingest.records import RECORD, records_of
+from staymart.operators.frames import constant_table, extend, project
 from staymart.session import concurrently
+from staymart.sources.scratch import materialize
 from staymart.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def normalize_records(warehouse: Warehouse, records: DataFrame, max_fields: int = MAX_FIELDS) -> DataFrame:
-    """Write ``normalized.<endpoint>``, with nested values kept as JSON text.
+    """Write ``normalized.<endpoint>``, with nested values kept as JSON text, and return the fields found.
 
-    An endpoint with more than ``max_fields`` keeps its records whole, in a column ``record``. Returns the
-    schemas found for all endpoints, which are also stored as ``schemas.normalized``.
+    The ``max_fields`` fields that are filled most often become typed columns. Every table also has the map
+    ``overflow``, from key to JSON text, with all other fields and any second spelling of a column's name. So the
+    layout is the same at any width and no value is lost. ``schemas.normalized`` lists each field with the column
+    that it is ``stored_in`` and that column's ``stored_type``.
     """
-    marked = with_marked_record(records)
+    profile = materialize(profile_records(records))
+    by_use = "row_number() OVER (PARTITION BY owner ORDER BY filled_count DESC, column_name)"
+    typed = fields_by_owner(extend(profile, use=by_use).where(f"use <= {max_fields:d}"), max_fields)
+
+    def write(endpoint: str) -> None:
+        columns = typed_columns(typed[endpoint]) | {OVERFLOW: _other_fields(typed[endpoint])}
+        table = project(records_of(records, endpoint), RECORD_ID, "loaded_at", **columns)
+        warehouse.replace(f"normalized.{endpoint}", table)
+
+    places = constant_table(
+        warehouse.spark,
+        "owner STRING, column_name STRING, stored_in STRING, stored_type STRING",
+        (_place_of(field) for fields in typed.values() for field in fields),
+    )
+    placed = profile.join(places, ["owner", "column_name"], "left")
     with warehouse.transaction():
-        profile = warehouse.replace("schemas.normalized", profile_records(marked))
-        fields = fields_by_owner(profile, max_fields)
+        concurrently(warehouse.spark, write, typed)
+        in_overflow = {"stored_in": OVERFLOW, "stored_type": "MAP<STRING, STRING>"}
+        warehouse.replace("schemas.normalized", placed.fillna(in_overflow))
+    return profile.withColumnRenamed("owner", "endpoint").drop("keys", "kinds")
 
-        def write(endpoint: str) -> None:
-            if fields[endpoint] is None:
-                log.warning("%s has more than %d fields, so its records are stored whole.", endpoint, max_fields)
-            columns = {"record": "record"} if fields[endpoint] is None else typed_columns(fields[endpoint])
-            table = project(marked.where(f"endpoint = {literal(endpoint)}"), RECORD_ID, "loaded_at", **columns)
-            warehouse.replace(f"normalized.{endpoint}", table)
 
-        concurrently(warehouse.spark, write, fields)
-    return profile.withColumnRenamed("owner", "endpoint").drop("keys", "kinds")
+def _other_fields(typed: list[Row]) -> str:
+    others = f"map_filter({RECORD.members()}, (key, value) -> NOT {one_of('key', (field.keys[0] for field in typed))})"
+    return f"transform_values({others}, (key, value) -> {MarkedJson('value').dump()})"
+
+
+def _place_of(field: Row) -> dict[str, str]:
+    stored = {"stored_in": column_name(field.column_name), "stored_type": stored_type(field.kinds)}
+    return {"owner": field.owner, "column_name": field.column_name, **stored}

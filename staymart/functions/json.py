@@ -143,3 +143,32 @@ class Json:
     def cast(self, data_type: str, path: str = "") -> str:
         """The value under Spark's own lenient cast."""
         return f"try_variant_get({self.variant}, {literal('$' + self.at(path).path)}, '{data_type}')"
+
+
+class MarkedJson(Json):
+    """A place inside a document that was parsed only from its marked text, which serves every reader.
+
+    There, text that starts like an object or an array is one, and text that starts with ``#`` carries a mark.
+    """
+
+    def as_marked(self) -> Json:
+        return self
+
+    def pick(self, choose: Callable[[Json], str]) -> Json:
+        return MarkedJson(choose(self))
+
+    def each(self, path: str, read: Callable[[Json], str]) -> str:
+        return f"transform({self.items(path)}, (item, position) -> {read(MarkedJson('item'))})"
+
+    def text(self, path: str = "") -> str:
+        found = self.any_text(path)
+        return (
+            f"CASE WHEN left({found}, 1) NOT IN ('#', '{{', '[') THEN {found}"
+            f" WHEN startswith({found}, '#') THEN {unmark_scalar(found)} END"
+        )
+
+    def decimal(self, path: str = "") -> str:
+        return read_decimal(unmark_scalar(self.any_text(path)))
+
+    def whole(self, path: str = "") -> str:
+        return read_whole(unmark_scalar(self.any_text(path)))

@@ -10,7 +10,8 @@ from staymart.functions.sql import literal
 
 _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?\d[\d.eE+-]*+"
-_PLAIN_INTEGER = r"(?:-?[1-9]\d*+|0)(?![.eE])"
+# An integer of more digits than a decimal holds would be read as a double.
+_PLAIN_INTEGER = r"(?:-?[1-9]\d{0,37}+|0)(?![\d.eE])"
 _AMBIGUOUS_START = r"[#{\[]|\\u00(?:23|[57][bB])"
 _KEY_END = r"\s*+:"
 

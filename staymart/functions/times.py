@@ -37,6 +37,6 @@ def calendar_attributes(day: str) -> dict[str, str]:
     }
 
 
-def month_label(time: str, missing: str = "undated") -> str:
-    """The month as ``2026-01``, to name a partition by."""
-    return f"coalesce(date_format({time}, 'yyyy-MM'), {literal(missing)})"
+def month_label(time: str) -> str:
+    """The month as ``2026-01``, to name a folder by."""
+    return f"replace(date_format({time}, 'yyyy-MM'), '+')"

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 
 from staymart.ingest.loads import Loader
 from staymart.ingest.merged import MergedTables
-from staymart.ingest.records import Landed, as_raw, identified, parse_records
+from staymart.ingest.quarantine import LACKS_UID, refused
+from staymart.ingest.records import Landed, as_raw, identified, records_of
 
 LISTED_FEEDS = ("agencies", "employees", "promo_codes")
 
 
 def listed_records(landed: Landed, feed: str) -> DataFrame:
     """Every landed record of a feed that has a uid, as raw rows."""
-    return as_raw(identified(parse_records(landed.records, feed)), feed)
+    return as_raw(identified(records_of(landed.records, feed)), feed)
 
 
 def load_agency_records(landed: Landed, tables: MergedTables) -> DataFrame:
@@ -19,4 +20,8 @@ def load_agency_records(landed: Landed, tables: MergedTables) -> DataFrame:
     return tables.merge(**{feed: listed_records(landed, feed) for feed in LISTED_FEEDS})
 
 
-AGENCY_RECORDS = Loader("agency_records", LISTED_FEEDS, LISTED_FEEDS, load_agency_records)
+def refuse_agency_records(landed: Landed, tables: MergedTables) -> DataFrame:
+    return refused(records_of(landed.records, *LISTED_FEEDS), no_key=LACKS_UID)
+
+
+AGENCY_RECORDS = Loader("agency_records", LISTED_FEEDS, LISTED_FEEDS, load_agency_records, refuse_agency_records)

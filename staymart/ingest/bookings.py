@@ -8,7 +8,8 @@ from staymart.functions.sql import array_of, literal
 from staymart.ingest.cursors import changed_records, cursor_moves, final_cursor, load_cursors
 from staymart.ingest.loads import Loader
 from staymart.ingest.merged import MergedTables
-from staymart.ingest.records import Landed, as_raw, child_records, identified
+from staymart.ingest.quarantine import LACKS_UID, refused, refused_by_cursor, with_parent_flag
+from staymart.ingest.records import Landed, as_raw, child_records, identified, records_of
 from staymart.ingest.repair import LEAD_ASSIGNEE, EnrichedKeys, repair
 from staymart.operators.frames import aggregate, project, union_all
 from staymart.sources.raw import RawTables
@@ -49,11 +50,21 @@ def load_bookings(landed: Landed, tables: MergedTables) -> DataFrame:
     return union_all([inserts, cursor_moves(taken.cursors)])
 
 
+def refuse_bookings(landed: Landed, tables: MergedTables) -> DataFrame:
+    """What ``take_bookings`` leaves of the leads, orders and transactions."""
+    rows, cursors = take_bookings(landed.records, tables)
+    parents = {"orders": rows["raw_leads"], "transactions": rows["raw_orders"]}
+    children = union_all(with_parent_flag(records_of(landed.records, name), parents[name]) for name in parents)
+    leads = refused_by_cursor(landed.records, cursors, "leads")
+    return union_all([leads, refused(children, no_key=LACKS_UID, no_parent="is_orphan")])
+
+
 BOOKINGS = Loader(
     name="bookings",
     endpoints=("leads", "lead_detail", "orders", "transactions"),
     sources=("raw_leads", "raw_orders", "raw_transactions"),
     apply=load_bookings,
+    refuse=refuse_bookings,
     cursor="leads",
 )
 

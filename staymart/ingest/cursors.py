@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from staymart.functions.json import Json
 from staymart.functions.sql import literal
-from staymart.ingest.records import RECORD, parse_records
+from staymart.ingest.records import RECORD, records_of
 from staymart.operators.frames import aggregate, project, union_all
 from staymart.sources.raw import RawTables
 from staymart.sources.scratch import materialize
@@ -42,7 +42,7 @@ CURSOR_RULES = {
 def load_cursors(records: DataFrame, stored: RawTables, feeds: Sequence[str]) -> DataFrame:
     """``cursor_before`` and ``cursor_after`` for each ``endpoint`` among the feeds and each of its loads."""
     updates = union_all(
-        project(parse_records(records, feed), "endpoint", "loaded_at", updated_at=CURSOR_RULES[feed].updated_at)
+        project(records_of(records, feed), "endpoint", "loaded_at", updated_at=CURSOR_RULES[feed].updated_at)
         for feed in feeds
     )
     saved = project(
@@ -62,7 +62,7 @@ def mark_changed(records: DataFrame, cursors: DataFrame, feed: str) -> DataFrame
     """A feed's parsed records with their load's cursors and ``is_changed``. An unreadable time is no change."""
     rule = CURSOR_RULES[feed]
     return project(
-        parse_records(records.join(cursors, ["endpoint", "loaded_at"]), feed),
+        records_of(records.join(cursors, ["endpoint", "loaded_at"]), feed),
         "*",
         is_changed=f"({rule.updated_at} {'>=' if rule.inclusive else '>'} cursor_before) IS TRUE",
     )

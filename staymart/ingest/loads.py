@@ -1,6 +1,6 @@
 """Applying landed loads exactly once.
 
-A loader's tables, its sync state and its ledger go into one commit. A run that stops anywhere
+The tables, sync state and ledgers of a job's loaders go into one commit. A run that stops anywhere
 before that commit leaves no trace, and the next run finds the same loads still pending.
 """
 
@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame
 from staymart.functions.sql import literal, one_of
 from staymart.ingest.cursors import CURSOR_KEY, INITIAL_CURSOR
 from staymart.ingest.merged import MergedTables
+from staymart.ingest.quarantine import keep_refused
 from staymart.ingest.records import Landed, read_landed
-from staymart.ingest.triage import first_loads
-from staymart.operators.frames import aggregate, constant_table, empty_table, project, union_all
+from staymart.ingest.triage import aborted_loads, failed_requests, first_loads, judged_pages
+from staymart.operators.frames import Measures, aggregate, constant_table, empty_table, project, union_all
+from staymart.operators.joins import matching
 from staymart.session import concurrently, side_by_side
 from staymart.sources.scratch import materialize
 from staymart.sources.warehouse import Warehouse
@@ -34,15 +36,19 @@ class Loader:
 
     ``apply`` returns what each load did: rows of ``loaded_at`` with a ``source`` and its ``inserted`` keys, or
     with a ``cursor_after``. ``name`` names the ledger and ``cursor`` the feed whose cursor moves. Loads of only
-    the ``superseded`` endpoints are entered in the ledger as such, and never read.
+    the ``superseded`` endpoints are entered in the ledger as such, and never read. ``refuse`` gives, before the
+    merge, the quarantine rows of the records that it will not take. A loader that ``follows`` others reads what
+    they have merged.
     """
 
     name: str
     endpoints: tuple[str, ...]
     sources: tuple[str, ...]
     apply: Callable[[Landed, MergedTables], DataFrame]
+    refuse: Callable[[Landed, MergedTables], DataFrame]
     cursor: str | None = None
     superseded: tuple[str, ...] = ()
+    follows: bool = False
 
 
 def ledger(warehouse: Warehouse, loader: Loader) -> DataFrame:
@@ -60,29 +66,52 @@ def pending_loads(
 
 
 def apply_loads(
-    tables: MergedTables, pages: DataFrame, loaders: Sequence[Loader], loads_per_commit: int = LOADS_PER_COMMIT
+    tables: MergedTables,
+    pages: DataFrame,
+    loaders: Sequence[Loader],
+    loads_per_commit: int = LOADS_PER_COMMIT,
+    quarantine: bool = False,
 ) -> None:
     """Settle every pending load, oldest first. A load's pages must all have landed before this is called.
 
-    Up to ``loads_per_commit`` loads are triaged, split and merged together, with the same tables and
-    ledger as one by one. The loaders share that work and run in the order given.
+    Up to ``loads_per_commit`` loads are triaged, split and merged together, with the same tables and ledger as one
+    by one. The loaders share that work and run side by side. With ``quarantine`` they keep what they refuse.
     """
     endpoints = sorted({endpoint for loader in loaders for endpoint in loader.endpoints})
 
     def pending_for(loader: Loader) -> list[datetime]:
         return pending_loads(tables.warehouse, pages, loader, loads_per_commit)
 
+    def settle(loader: Loader) -> None:
+        if loads := [load for load in batch if load in pending[loader]]:
+            if quarantine:
+                keep_refused(tables.warehouse, loader.name, loader.refuse(landed.only(loads), tables))
+            _settle(tables, loader, _load_states(pages, loader, loads, aborted), landed.only(loads))
+
     is_backlog = True
     while is_backlog and any((pending := concurrently(tables.spark, pending_for, loaders)).values()):
         batch = sorted(set().union(*pending.values()))[:loads_per_commit]
         landed = read_landed(pages, endpoints, batch)
         landed, aborted = side_by_side(tables.spark, landed.stored, partial(first_loads, landed.aborted, len(batch)))
-        for loader in loaders:
-            if loads := [load for load in batch if load in pending[loader]]:
-                _settle(tables, loader, _load_states(pages, loader, loads, aborted), landed.only(loads))
+        with tables.warehouse.transaction():
+            for follows in (False, True):
+                concurrently(tables.spark, settle, [loader for loader in loaders if loader.follows == follows])
         is_backlog = len(batch) == loads_per_commit
 
 
+def enter_unread_loads(warehouse: Warehouse, pages: DataFrame, loaders: Sequence[Loader]) -> None:
+    """Enter the loads without a page for any of the loaders in a ledger of their own, as unread or aborted."""
+    endpoints = [endpoint for loader in loaders for endpoint in loader.endpoints + loader.superseded]
+    unread = aggregate(pages, ["loaded_at"], is_read=f"bool_or({one_of('endpoint', endpoints)})").where("NOT is_read")
+    ledgers = (warehouse.read(name) for name in warehouse.names() if name.startswith("ledger."))
+    no_entries, size = empty_table(warehouse.spark, LEDGER_SCHEMA), Measures(loads="count(*)")
+    unread = materialize(size(unread.join(union_all([no_entries, *ledgers]), "loaded_at", "left_anti")))
+    if size.values["loads"]:
+        aborted = aborted_loads(failed_requests(judged_pages(matching(pages, unread, ["loaded_at"]))))
+        states = unread.select("loaded_at").join(project(aborted, "*", load_state="'aborted'"), "loaded_at", "left")
+        _extend_ledger(warehouse, "unread", union_all([no_entries, states.fillna("unread")]))
+
+
 def _load_states(
     pages: DataFrame, loader: Loader, loads: Sequence[datetime], aborted: Sequence[datetime]
 ) -> dict[datetime, str]:
@@ -94,16 +123,22 @@ def _load_states(
 
 
 def _settle(tables: MergedTables, loader: Loader, states: Mapping[datetime, str], landed: Landed) -> None:
-    with tables.warehouse.transaction():
-        steps = [partial(materialize, _opening_figures(tables, loader))]
-        if "committed" in states.values():
-            steps.append(partial(loader.apply, landed, tables))
-        figures = union_all(side_by_side(tables.spark, *steps))
-        tables.warehouse.upsert(f"ledger.{loader.name}", _entries(figures, loader, states), ["loaded_at"])
+    # The opening figures are planned now, and so read the tables as they are before the merge.
+    steps = [partial(materialize, _opening_figures(tables, loader))]
+    if "committed" in states.values():
+        steps.append(partial(loader.apply, landed, tables))
+    figures = union_all(side_by_side(tables.spark, *steps))
+    _extend_ledger(tables.warehouse, loader.name, _entries(figures, loader, states))
     if unread := [str(load) for load, state in states.items() if state == "superseded"]:
         log.warning("The %s loader did not read these superseded loads: %s", loader.name, ", ".join(unread))
 
 
+def _extend_ledger(warehouse: Warehouse, name: str, entries: DataFrame) -> None:
+    """A ledger has one row per load, so it stays one small file."""
+    settled = [warehouse.read(f"ledger.{name}")] if warehouse.has(f"ledger.{name}") else []
+    warehouse.replace(f"ledger.{name}", union_all([*settled, entries]).coalesce(1))
+
+
 def _opening_figures(tables: MergedTables, loader: Loader) -> DataFrame:
     """The sizes and cursor so far, in rows without a load. Tables are counted only for a ledger's first entry."""
     if (settled := tables.warehouse.find(f"ledger.{loader.name}")) is None:

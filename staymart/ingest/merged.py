@@ -1,18 +1,20 @@
-"""The warehouse's own raw layer: one row per key, kept up to date by upserts."""
+"""The warehouse's own raw layer: one row per key, kept up to date by upserts that say what they changed."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from staymart.functions.sql import literal
+from staymart.ingest.changes import PendingChanges
 from staymart.ingest.records import LAST_DELIVERED
-from staymart.operators.frames import aggregate, empty_table, extend, union_all
+from staymart.operators.frames import Measures, aggregate, empty_table, extend, project, union_all
 from staymart.operators.joins import join_nulls_equal, upsert
 from staymart.operators.ranking import first_per_key
 from staymart.session import concurrently, side_by_side
+from staymart.sources.buckets import Layout
 from staymart.sources.calling_codes import CALLING_CODES_TABLE, default_calling_codes
-from staymart.sources.raw import LOAD_MONTH, RawTables
+from staymart.sources.raw import RawTables
 from staymart.sources.schemas import SCHEMAS, SOURCES
 from staymart.sources.scratch import materialize
 from staymart.sources.warehouse import Warehouse
@@ -32,6 +34,7 @@ class MergedTables(RawTables):
         super().__init__(warehouse.spark, initial_folder)
         self.warehouse = warehouse
         self.initial = RawTables(warehouse.spark, initial_folder)
+        self.changes = PendingChanges(warehouse)
         self._adopted = adopted
 
     def table(self, name: str) -> DataFrame:
@@ -51,19 +54,37 @@ class MergedTables(RawTables):
         """A merged table remembers only the delivery that won."""
         return self.current(name)
 
+    def rows_of(self, name: str, keys: DataFrame) -> DataFrame:
+        """The current rows that equal one of ``keys`` in its columns, read from only the buckets that can hold them."""
+        if self.warehouse.has(f"raw.{name}"):
+            return self.warehouse.rows_of(f"raw.{name}", keys)
+        return join_nulls_equal(self.current(name), keys, keys.columns, "left_semi")
+
     def state(self, feed: str) -> DataFrame:
         saved = self.warehouse.find(f"state.{feed}")
         return self.initial.state(feed) if saved is None else saved
 
     def is_empty(self, name: str) -> bool:
-        return self._known_rows(name).isEmpty()
+        merged = self.warehouse.find(f"raw.{name}")
+        return (self._origin(name).deliveries(name) if merged is None else merged).isEmpty()
 
     def merge(self, **landed: DataFrame) -> DataFrame:
         """Upsert rows from ``as_raw`` into their sources. Per key, the last delivered replaces the stored row.
 
         Returns how many keys were ``inserted`` by each ``loaded_at`` into each ``source``.
         """
-        return union_all(concurrently(self.spark, lambda name: self._merge(name, landed[name]), landed).values())
+
+        def merge_one(name: str) -> DataFrame:
+            touched = (self._upsert if self.warehouse.has(f"raw.{name}") else self._first_merge)(name, landed[name])
+            keys = aggregate(touched, SOURCES[name].key, loaded_at="min(arrived_at)", old="bool_or(arrived_at IS NULL)")
+            return aggregate(keys.where("NOT old"), ["loaded_at"], source=literal(name), inserted="count(*)")
+
+        return union_all(concurrently(self.spark, merge_one, landed).values())
+
+    def take_over(self, names: Iterable[str]) -> None:
+        """Copy in the current rows of the sources that no merge has brought into the warehouse yet."""
+        missing = [name for name in names if not self.warehouse.has(f"raw.{name}")]
+        concurrently(self.spark, lambda name: self._start(name, self.current(name)), missing)
 
     def save_state(self, **changed: DataFrame) -> None:
         """Upsert state by feed. Rows have a unique ``state_key`` and whichever other state columns apply."""
@@ -75,29 +96,27 @@ class MergedTables(RawTables):
     def _origin(self, name: str) -> RawTables:
         return self.initial if name in self._adopted else RawTables(self.spark, None)
 
-    def _known_rows(self, name: str) -> DataFrame:
-        merged = self.warehouse.find(f"raw.{name}")
-        return self._origin(name).deliveries(name) if merged is None else merged
-
-    def _merge(self, name: str, landed: DataFrame) -> DataFrame:
-        source, table = SOURCES[name], f"raw.{name}"
-        known = self._known_rows(name)
-        if self.warehouse.has(table):
-            rows = landed = materialize(landed)
-        else:
-            # The initial deliveries need reducing too, so one shuffle does both. They have no page.
-            rows = union_all([landed, known])
-        winners = first_per_key(rows, source.key, f"page_id IS NULL, {LAST_DELIVERED}, row_id DESC")
-        winners, partition = winners.selectExpr(*source.columns), None if source.feed else LOAD_MONTH
-
-        def count_inserts() -> DataFrame:
-            arrivals = aggregate(landed, source.key, loaded_at="min(loaded_at)")
-            updated = join_nulls_equal(known.select(*source.key), landed.select(*source.key), source.key, "left_semi")
-            inserted = join_nulls_equal(arrivals, updated.distinct(), source.key, "left_anti")
-            return materialize(aggregate(inserted, ["loaded_at"], source=literal(name), inserted="count(*)"))
-
-        write = partial(self.warehouse.upsert, table, winners, source.key, partition=partition)
-        return side_by_side(self.spark, count_inserts, write)[0]
+    def _start(self, name: str, rows: DataFrame) -> None:
+        self.warehouse.replace(f"raw.{name}", rows.selectExpr(*SOURCES[name].columns), Layout((SOURCES[name].cluster,)))
+        self.changes.add_everything(name)
+
+    def _first_merge(self, name: str, landed: DataFrame) -> DataFrame:
+        key, initial = SOURCES[name].key, self._origin(name).deliveries(name)
+        # The initial deliveries need reducing too, so one shuffle does both. They have no page.
+        winners = first_per_key(union_all([landed, initial]), key, f"page_id IS NULL, {LAST_DELIVERED}, row_id DESC")
+        replaced = join_nulls_equal(initial.select(*key), landed.select(*key), key, "left_semi")
+        touched = union_all([project(landed, *key, arrived_at="loaded_at"), replaced])
+        return side_by_side(self.spark, partial(materialize, touched), partial(self._start, name, winners))[0]
+
+    def _upsert(self, name: str, landed: DataFrame) -> DataFrame:
+        source, size = SOURCES[name], Measures(rows="count(*)")
+        landed = materialize(size(landed))
+        if not size.values["rows"]:
+            return project(landed, *source.key, arrived_at="loaded_at")
+        replaced = self.rows_of(name, landed.select(*source.key))
+        winners = first_per_key(landed, source.key, LAST_DELIVERED).selectExpr(*source.columns)
+        write = partial(self.warehouse.upsert, f"raw.{name}", winners, source.key)
+        return side_by_side(self.spark, partial(self.changes.add, name, landed, replaced), write)[0]
 
     def _save_state(self, feed: str, changed: DataFrame) -> None:
         table, layout = f"state.{feed}", empty_table(self.spark, SCHEMAS["sync_state"])

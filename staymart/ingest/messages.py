@@ -6,7 +6,8 @@ from staymart.functions.json import Json
 from staymart.ingest.cursors import FIRST_LEAD, changed_records, cursor_moves, final_cursor, load_cursors
 from staymart.ingest.loads import Loader
 from staymart.ingest.merged import MergedTables
-from staymart.ingest.records import LAST_DELIVERED, PLACE, RECORD, Landed, as_raw, identified, parse_records
+from staymart.ingest.quarantine import LACKS_UID, refused, with_parent_flag
+from staymart.ingest.records import LAST_DELIVERED, PLACE, RECORD, Landed, as_raw, identified, records_of
 from staymart.operators.frames import project, union_all
 from staymart.operators.joins import lookup, matching
 from staymart.operators.ranking import first_per_key
@@ -28,7 +29,7 @@ def thread_facts(parsed_threads: DataFrame) -> DataFrame:
 
 def latest_threads(records: DataFrame) -> DataFrame:
     """``thread_facts`` of the last delivered record of each thread, whatever the cursor."""
-    threads = thread_facts(parse_records(records, "threads").where("uid IS NOT NULL"))
+    threads = thread_facts(records_of(records, "threads").where("uid IS NOT NULL"))
     return first_per_key(threads, ["uid"], LAST_DELIVERED).drop(*PLACE)
 
 
@@ -41,7 +42,7 @@ def changed_threads(records: DataFrame, cursors: DataFrame) -> DataFrame:
 def load_by_lead(landed: Landed, tables: MergedTables) -> DataFrame:
     """Take the messages that were fetched for each known lead."""
     fetched = matching(landed.records, project(tables.current("raw_leads"), parent_uid="uid"), ["parent_uid"])
-    messages = identified(parse_records(fetched, "lead_messages"))
+    messages = identified(records_of(fetched, "lead_messages"))
     return tables.merge(raw_messages=as_raw(messages, "raw_messages", lead_uid="parent_uid"))
 
 
@@ -50,18 +51,43 @@ def load_by_thread(landed: Landed, tables: MergedTables) -> DataFrame:
     cursors = load_cursors(landed.records, tables, ["threads"])
     threads = project(changed_threads(landed.records, cursors), "loaded_at", "lead_uid", parent_uid="uid")
     fetched = lookup(landed.records, threads, ["loaded_at", "parent_uid"], "inner")
-    messages = identified(parse_records(fetched, "thread_messages"))
+    messages = identified(records_of(fetched, "thread_messages"))
     inserts = tables.merge(raw_messages=as_raw(messages, "raw_messages", lead_uid="lead_uid"))
     tables.save_state(threads=final_cursor(cursors, "threads"))
     return union_all([inserts, cursor_moves(cursors)])
 
 
+def refuse_by_lead(landed: Landed, tables: MergedTables) -> DataFrame:
+    known = project(tables.current("raw_leads"), parent_uid="uid", is_known="TRUE")
+    messages = lookup(records_of(landed.records, "lead_messages"), known, ["parent_uid"])
+    return refused(messages, no_key=LACKS_UID, no_parent="is_known IS NULL")
+
+
+def refuse_by_thread(landed: Landed, tables: MergedTables) -> DataFrame:
+    threads = changed_threads(landed.records, load_cursors(landed.records, tables, ["threads"]))
+    messages = with_parent_flag(records_of(landed.records, "thread_messages"), threads)
+    return refused(messages, no_key=LACKS_UID, no_parent="is_orphan")
+
+
 # The two share one ledger. A first load leaves the threads' cursor alone, so what the thread loads that it
 # supersedes would have brought is fetched again.
 FIRST_MESSAGES = Loader(
-    "messages", ("lead_messages",), ("raw_messages",), load_by_lead, superseded=("threads", "thread_messages")
+    name="messages",
+    endpoints=("lead_messages",),
+    sources=("raw_messages",),
+    apply=load_by_lead,
+    refuse=refuse_by_lead,
+    superseded=("threads", "thread_messages"),
+    follows=True,
+)
+LATER_MESSAGES = Loader(
+    name="messages",
+    endpoints=("threads", "thread_messages"),
+    sources=("raw_messages",),
+    apply=load_by_thread,
+    refuse=refuse_by_thread,
+    cursor="threads",
 )
-LATER_MESSAGES = Loader("messages", ("threads", "thread_messages"), ("raw_messages",), load_by_thread, "threads")
 
 
 def messages_loader(tables: MergedTables) -> Loader:

@@ -1,28 +1,32 @@
-"""Cutting response bodies into the JSON text of their records, with every number as it was written."""
+"""Cutting response bodies into their records, which are parsed once and keep every number as it was written."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from staymart.functions.json import MarkedJson
 from staymart.functions.json_text import mark, unmark
 from staymart.functions.sql import literal
 from staymart.ingest.endpoints import ENDPOINTS
 from staymart.ingest.triage import REQUEST
 from staymart.operators.frames import extend, project
 
+# Every step of a load reads a record through this, from the VARIANT column ``record_marked``.
+RECORD = MarkedJson("record_marked")
+
 
 def split_pages(pages: DataFrame, endpoints: Sequence[str]) -> DataFrame:
-    """One row per record of pages whose bodies are well-formed objects, with its position on the page.
+    """One row per record of pages whose bodies are well-formed objects: its position, text, parsed form and ``uid``.
 
     An array at the endpoint's path gives its objects, an object gives itself, anything else nothing.
     """
     branches = " ".join(f"WHEN {literal(name)} THEN {_text_at(ENDPOINTS[name].records_at)}" for name in endpoints)
     located = extend(extend(pages, body=mark("body")), found=f"CASE endpoint {branches} END")
     candidates = "IF(startswith(found, '['), from_json(found, 'ARRAY<STRING>'), array(found))"
-    records = located.selectExpr("*", f"posexplode({candidates}) AS (position, record)")
-    return project(
-        records.where("startswith(record, '{')"), "page_id", "position", *REQUEST, "page_no", record=unmark("record")
-    )
+    records = located.selectExpr("*", f"posexplode({candidates}) AS (position, cut)").where("startswith(cut, '{')")
+    place = ["page_id", "position", *REQUEST, "page_no"]
+    parsed = project(records, *place, record=unmark("cut"), record_marked="try_parse_json(cut)")
+    return project(parsed, "*", uid=RECORD.text("uid"))
 
 
 def _text_at(path: str) -> str:

@@ -9,9 +9,11 @@ from staymart.functions.sql import literal, one_of
 from staymart.ingest.cursors import changed_records, cursor_moves, final_cursor, load_cursors
 from staymart.ingest.loads import Loader
 from staymart.ingest.merged import MergedTables
-from staymart.ingest.records import RECORD, Landed, as_raw, child_records, identified, parse_records
+from staymart.ingest.quarantine import LACKS_UID, refused, refused_by_cursor, with_parent_flag
+from staymart.ingest.records import RECORD, Landed, as_raw, child_records, identified, records_of
 from staymart.ingest.sync import Backfill, accepted_requests, synced_dates
 from staymart.operators.frames import aggregate, project, union_all
+from staymart.operators.joins import lookup
 from staymart.sources.scratch import materialize
 
 # The feeds that are fetched for every changed property, with the condition for keeping a record.
@@ -28,6 +30,8 @@ CHILD_FEEDS = {
 # The state feed that holds, as ``cursor_at``, the load in which each property first appeared.
 INSERTED_PROPERTIES = "inserted_properties"
 
+_ENTRY_PROPERTY = f"IF({RECORD.has('propertyUid')}, {RECORD.text('propertyUid')}, parent_uid)"
+
 
 def load_properties(landed: Landed, tables: MergedTables) -> DataFrame:
     """Upsert changed properties, their child feeds and all owners, then save the properties' cursor."""
@@ -38,7 +42,7 @@ def load_properties(landed: Landed, tables: MergedTables) -> DataFrame:
     inserted = first_loads.join(tables.current("raw_properties"), "uid", "left_anti")
     inserts = tables.merge(
         raw_properties=changed,
-        owners=as_raw(identified(parse_records(records, "owners")), "owners"),
+        owners=as_raw(identified(records_of(records, "owners")), "owners"),
         **{feed: as_raw(child_records(records, feed, changed).where(keep), feed) for feed, keep in CHILD_FEEDS.items()},
     )
     tables.save_state(
@@ -52,9 +56,7 @@ def due_requests(
     landed: Landed, tables: MergedTables, feeds: Sequence[str], backfill: Backfill | None = None
 ) -> DataFrame:
     """The ``accepted_requests`` of some feeds, against the properties and sync dates in the warehouse."""
-    inserted = project(tables.state(INSERTED_PROPERTIES), uid="state_key", known_since="cursor_at")
-    known = tables.current("raw_properties").select("uid").join(inserted, "uid", "left")
-    answered = landed.answered.where(one_of("endpoint", feeds))
+    answered, known = landed.answered.where(one_of("endpoint", feeds)), _known_properties(tables)
     return materialize(accepted_requests(answered, known, union_all(map(tables.state, feeds)), backfill))
 
 
@@ -66,11 +68,8 @@ def save_sync_dates(tables: MergedTables, accepted: DataFrame, feeds: Sequence[s
 def load_calendar(landed: Landed, tables: MergedTables, backfill: Backfill | None) -> DataFrame:
     """Upsert the flattened entries of the calendars that were due, then save their sync dates."""
     accepted = due_requests(landed, tables, ["calendar"], backfill)
-    entries = as_raw(
-        child_records(landed.records, "calendar", accepted),
-        "raw_property_calendar",
-        property_uid=f"IF({RECORD.has('propertyUid')}, {RECORD.text('propertyUid')}, parent_uid)",
-    )
+    entries = child_records(landed.records, "calendar", accepted)
+    entries = as_raw(entries, "raw_property_calendar", property_uid=_ENTRY_PROPERTY)
     inserts = tables.merge(raw_property_calendar=entries.where("property_uid IS NOT NULL AND date IS NOT NULL"))
     save_sync_dates(tables, accepted, ["calendar"])
     return inserts
@@ -89,6 +88,43 @@ def load_reviews(landed: Landed, tables: MergedTables) -> DataFrame:
     return inserts
 
 
+def refuse_properties(landed: Landed, tables: MergedTables) -> DataFrame:
+    """What ``load_properties`` leaves of the properties, their child feeds and the owners."""
+    records = landed.records
+    cursors = load_cursors(records, tables, ["properties"])
+    changed = identified(changed_records(records, cursors, "properties"))
+    is_kept = " ".join(f"WHEN {literal(feed)} THEN {keep}" for feed, keep in CHILD_FEEDS.items())
+    children = with_parent_flag(records_of(records, *CHILD_FEEDS), changed)
+    return union_all(
+        [
+            refused_by_cursor(records, cursors, "properties"),
+            refused(records_of(records, "owners"), no_key=LACKS_UID),
+            refused(children, no_parent="is_orphan", filtered=f"NOT CASE endpoint {is_kept} END"),
+        ]
+    )
+
+
+def refuse_undue(
+    landed: Landed, tables: MergedTables, feeds: Sequence[str], backfill: Backfill | None = None
+) -> DataFrame:
+    """The calendar entries, reviews or scores that lack a key, or whose request was not among the ``due_requests``."""
+    due = project(due_requests(landed, tables, feeds, backfill), "loaded_at", endpoint="feed", parent_uid="uid")
+    known = project(_known_properties(tables), "known_since", parent_uid="uid", is_known="TRUE")
+    records = lookup(records_of(landed.records, *feeds), project(due, "*", is_due="TRUE"), due.columns)
+    lacks_night = f"{_ENTRY_PROPERTY} IS NULL OR {RECORD.text('date')} IS NULL"
+    return refused(
+        lookup(records, known, ["parent_uid"]),
+        no_key=f"CASE endpoint WHEN 'calendar' THEN {lacks_night} WHEN 'reviews' THEN {LACKS_UID} END",
+        no_parent="is_known IS NULL OR known_since >= loaded_at",
+        not_due="is_due IS NULL",
+    )
+
+
+def _known_properties(tables: MergedTables) -> DataFrame:
+    inserted = project(tables.state(INSERTED_PROPERTIES), uid="state_key", known_since="cursor_at")
+    return tables.current("raw_properties").select("uid").join(inserted, "uid", "left")
+
+
 def _of_feed(accepted: DataFrame, feed: str) -> DataFrame:
     return accepted.where(f"feed = {literal(feed)}")
 
@@ -98,11 +134,26 @@ PROPERTIES = Loader(
     endpoints=("properties", "owners", *CHILD_FEEDS),
     sources=("raw_properties", "owners", *CHILD_FEEDS),
     apply=load_properties,
+    refuse=refuse_properties,
     cursor="properties",
 )
-REVIEWS = Loader("reviews", ("reviews", "scores"), ("raw_property_reviews", "scores"), load_reviews)
+REVIEWS = Loader(
+    name="reviews",
+    endpoints=("reviews", "scores"),
+    sources=("raw_property_reviews", "scores"),
+    apply=load_reviews,
+    refuse=partial(refuse_undue, feeds=("reviews", "scores")),
+    follows=True,
+)
 
 
 def calendar_loader(backfill: Backfill | None) -> Loader:
     """The calendar load. Without a backfill range it fails on a calendar that was never synced."""
-    return Loader("calendar", ("calendar",), ("raw_property_calendar",), partial(load_calendar, backfill=backfill))
+    return Loader(
+        name="calendar",
+        endpoints=("calendar",),
+        sources=("raw_property_calendar",),
+        apply=partial(load_calendar, backfill=backfill),
+        refuse=partial(refuse_undue, feeds=("calendar",), backfill=backfill),
+        follows=True,
+    )

@@ -7,17 +7,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from staymart.functions.json import Json, parse_json_for_filters
 from staymart.functions.sql import literal, one_of
 from staymart.ingest import triage
 from staymart.ingest.endpoints import ENDPOINTS
-from staymart.ingest.pages import split_pages
+from staymart.ingest.pages import RECORD, split_pages
 from staymart.operators.frames import aggregate, project, union_all
 from staymart.operators.joins import join_nulls_equal, lookup, matching
 from staymart.sources.schemas import PROPERTY_FEED_KEYS, RAW_COLUMNS, SOURCES
 from staymart.sources.scratch import materialize
 
-RECORD = Json.column("record")
 PLACE = ["page_no", "position", "page_id"]
 LAST_DELIVERED = "loaded_at DESC, page_no DESC, position DESC, page_id DESC"
 ROW_ID = "xxhash64(loaded_at, page_id, position)"
@@ -32,7 +30,7 @@ class Landed:
     aborted: DataFrame
 
     def stored(self) -> "Landed":
-        """The same with the records written once, by endpoint, for several steps to read."""
+        """The same with the parsed records written once, by endpoint, for several steps to read."""
         return Landed(materialize(self.records, "endpoint"), self.answered, self.aborted)
 
     def only(self, loads: Sequence[datetime]) -> "Landed":
@@ -75,10 +73,9 @@ def _once_each(pages: DataFrame, usable: DataFrame) -> DataFrame:
     return union_all([pages.join(exceptions, "page_id", "left_anti"), repeated])
 
 
-def parse_records(records: DataFrame, *endpoints: str) -> DataFrame:
-    """The records of some endpoints, or of all, with their ``uid`` and ready to be read through ``RECORD``."""
-    chosen = records.where(one_of("endpoint", endpoints)) if endpoints else records
-    return project(parse_json_for_filters(chosen, "record"), "*", uid=RECORD.text("uid"))
+def records_of(records: DataFrame, *endpoints: str) -> DataFrame:
+    """The records of some endpoints."""
+    return records.where(one_of("endpoint", endpoints))
 
 
 def identified(parsed: DataFrame) -> DataFrame:
@@ -89,7 +86,7 @@ def identified(parsed: DataFrame) -> DataFrame:
 def child_records(records: DataFrame, endpoint: str, parents: DataFrame) -> DataFrame:
     """The parsed records that a load fetched from an endpoint for the ``uid`` of a parent it took."""
     taken = project(parents, "loaded_at", parent_uid="uid")
-    return parse_records(matching(records, taken, ["loaded_at", "parent_uid"]), endpoint)
+    return records_of(matching(records, taken, ["loaded_at", "parent_uid"]), endpoint)
 
 
 def as_raw(parsed: DataFrame, name: str, *kept: str, **overrides: str) -> DataFrame:

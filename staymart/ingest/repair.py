@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from staymart.functions.json import Json, parse_json
 from staymart.ingest.merged import MergedTables
-from staymart.ingest.records import LAST_DELIVERED, PLACE, RECORD, parse_records
+from staymart.ingest.records import LAST_DELIVERED, PLACE, RECORD, records_of
 from staymart.operators.frames import aggregate, project, union_all
 from staymart.operators.joins import lookup
 from staymart.operators.ranking import first_per_key
@@ -44,7 +44,7 @@ def repair(parsed: DataFrame, records: DataFrame, rule: RepairRule) -> DataFrame
     """
     whole = RECORD.pick(lambda detail: f"coalesce({detail.value(rule.wrapper)}, {detail.value()})")
     details = project(
-        parse_records(records, rule.detail_endpoint),
+        records_of(records, rule.detail_endpoint),
         "loaded_at",
         *PLACE,
         uid="parent_uid",
@@ -68,7 +68,7 @@ def repair_report(records: DataFrame, *rules: RepairRule) -> DataFrame:
     nested = Json.column("repaired")
     return union_all(
         project(
-            parse_json(repair(parse_records(records, rule.endpoint), records, rule), "repaired"),
+            parse_json(repair(records_of(records, rule.endpoint), records, rule), "repaired"),
             "page_id", "position", "endpoint", "uid", "is_incomplete", "got_detail", "is_replaced",
             nested_uid=nested.text(rule.nested_id),
             nested_type=nested.text("type"),

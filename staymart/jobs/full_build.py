@@ -1,22 +1,30 @@
 """Rebuilding the whole warehouse from raw tables."""
 
+from contextlib import ExitStack
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart.functions.sql import literal
 from staymart.ingest.merged import MergedTables
-from staymart.jobs import scheduled
-from staymart.jobs.publish import Gate, JobResult, log_failures, publish
+from staymart.jobs.publish import Gate, Job, JobResult, log_failures, publish
+from staymart.jobs.scheduled import JOBS
 from staymart.operators.frames import aggregate, constant_table, project, union_all
 from staymart.plans.models import Models
 from staymart.settings import Settings
 from staymart.sources.calling_codes import publish_calling_codes
+from staymart.sources.files import SharedPath
 from staymart.sources.raw import RawTables
 from staymart.sources.warehouse import Warehouse
 
-STAGING_VIEWS = scheduled.HOURLY_STAGING + scheduled.DAILY_STAGING + scheduled.TWICE_MONTHLY_STAGING
-MARTS = tuple(dict.fromkeys(scheduled.HOURLY_MARTS + scheduled.DAILY_MARTS + scheduled.TWICE_MONTHLY_MARTS))
+_MODELS = dict.fromkeys(model for job in JOBS for model in job.steps[0] if not model.only_amends)
+FULL_BUILD = Job(
+    "full_build",
+    sources=(),
+    staging=tuple(view for job in JOBS for view in job.staging),
+    steps=(tuple(_MODELS), *(step for job in JOBS for step in job.steps[1:])),
+)
+STAGING_VIEWS, MARTS = FULL_BUILD.staging, FULL_BUILD.marts
 
 
 def build_warehouse(
@@ -27,13 +35,23 @@ def build_warehouse(
     settings: Settings = Settings(),
     run_at: datetime | None = None,
 ) -> JobResult:
-    """Replace and test every staging view and every mart. The raw folder's calling codes, if any, are published."""
+    """Replace and test every staging view and every mart. The raw folder's calling codes, if any, are published.
+
+    The scheduled jobs wait meanwhile. Their next runs rebuild their own marts, from the merged tables.
+    """
     warehouse, raw = Warehouse(spark, warehouse_dir), RawTables(spark, raw_dir)
-    if raw.has("country_codes"):
-        publish_calling_codes(warehouse, raw.table("country_codes"))
-    models = Models(raw, run_at, settings)
-    models["calling_codes"] = MergedTables(warehouse).table("country_codes")
-    return publish(warehouse, models, STAGING_VIEWS, MARTS, gate)
+    with ExitStack() as turns:
+        for job in JOBS:
+            turns.enter_context(warehouse.locked(job.name))
+        with warehouse.transaction():
+            for job in JOBS:
+                warehouse.set_note(job.note, None)
+        if raw.has("country_codes"):
+            publish_calling_codes(warehouse, raw.table("country_codes"))
+        models = Models(raw, run_at, settings)
+        models["calling_codes"] = MergedTables(warehouse).table("country_codes")
+        located = SharedPath(spark, raw_dir).qualified()
+        return publish(warehouse, FULL_BUILD, models, gate, {}, full_refresh=True, raw_dir=located)
 
 
 def describe_marts(spark: SparkSession, prefix: str = "") -> DataFrame:

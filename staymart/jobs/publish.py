@@ -1,22 +1,28 @@
-"""Building the staging layer and the marts: write, test, and only then publish."""
+"""Publishing a job's models: write what has to change, test, and only then commit."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import partial
 from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from staymart.ingest.changes import PendingChanges
+from staymart.jobs.names import declare_views, register_names
 from staymart.plans.models import Models
+from staymart.plans.refresh import Refresh, StoredModel
 from staymart.quality.checks import Check, run_checks
 from staymart.quality.suites import MART_CHECKS, STAGING_CHECKS
 from staymart.session import side_by_side
-from staymart.sources.catalog import register
+from staymart.sources.calling_codes import CALLING_CODES_TABLE
 from staymart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_RESULTS_NOTE = "checks.failures"
+
 
 class CheckResult(NamedTuple):
     model: str
@@ -26,17 +32,46 @@ class CheckResult(NamedTuple):
 
 
 class JobResult(NamedTuple):
-    """The warehouse as a job left it, and the outcome of every test that it ran."""
+    """The warehouse as a job left it, and the outcome of every test on its models or that its changes could sway."""
 
     warehouse: Warehouse
     checks: list[CheckResult]
 
 
+class Job(NamedTuple):
+    """The ``sources`` that a job merges, its ``staging`` views, and its stored models in ``steps``."""
+
+    name: str
+    sources: tuple[str, ...]
+    staging: tuple[str, ...]
+    steps: tuple[tuple[StoredModel, ...], ...]
+
+    @property
+    def note(self) -> str:
+        """The warehouse note that says how its marts were last built. Without it they are rebuilt."""
+        return f"jobs.{self.name}"
+
+    @property
+    def models(self) -> list[StoredModel]:
+        return [model for step in self.steps for model in step]
+
+    @property
+    def marts(self) -> list[str]:
+        """The marts that it builds and tests, without those that it only amends."""
+        return [model.name for model in self.models if model.layer == "marts" and not model.only_amends]
+
+    @property
+    def checks(self) -> list[Check]:
+        own = {*self.staging, *self.marts}
+        return [check for check in STAGING_CHECKS + MART_CHECKS if check.subject.model in own]
+
+
 class ChecksFailed(RuntimeError):
     """A model failed a test and the caller asked to stop."""
 
 
 type Gate = Callable[[str, list[CheckResult]], None]
+type Snapshots = Mapping[StoredModel, Callable[[Refresh], object]]
 
 
 def log_failures(model: str, results: list[CheckResult]) -> None:
@@ -52,45 +87,103 @@ def stop_on_failure(model: str, results: list[CheckResult]) -> None:
         raise ChecksFailed(f"{model} fails {', '.join(failed)}")
 
 
-def pass_through_gate(report: DataFrame, gate: Gate) -> list[CheckResult]:
-    """Compute a report from ``run_checks``, which has one row per check, and show each model's results to the gate."""
-    results = sorted(CheckResult(*row) for row in report.drop("status").collect())
-    for model, of_model in groupby(results, key=lambda result: result.model):
+def results_of(report: DataFrame) -> list[CheckResult]:
+    """Compute a report from ``run_checks``, which has one row per check."""
+    return [CheckResult(*row) for row in report.drop("status").collect()]
+
+
+def pass_through_gate(results: Iterable[CheckResult], gate: Gate) -> None:
+    """Show each model's results to the gate."""
+    for model, of_model in groupby(sorted(results), key=lambda result: result.model):
         gate(model, list(of_model))
-    return results
 
 
 def publish(
     warehouse: Warehouse,
+    job: Job,
     models: Models,
-    staging: Sequence[str],
-    marts: Sequence[str],
     gate: Gate,
-    snapshots: Sequence[Callable[[], object]] = (),
+    snapshots: Snapshots,
+    full_refresh: bool = False,
+    raw_dir: str | None = None,
 ) -> JobResult:
-    """Replace, name and test some staging models, and then some marts.
-
-    Each model is computed once; its tests and the models after it read what was written. Staging is published
-    whatever its tests say, so that failures can be looked into. The marts, and the histories that ``snapshots``
-    extend from them, change together and only if the gate has let both layers pass.
-    """
-    spark, prefix = warehouse.spark, models.settings.catalog_prefix
-
-    def test(suite: Sequence[Check], names: Sequence[str]) -> list[CheckResult]:
-        return pass_through_gate(run_checks(models, [check for check in suite if check.subject.model in names]), gate)
+    """Bring a job's models up to date with the pending changes of its sources, test them, and name them for SQL.
 
-    with warehouse.transaction():
-        staged = _write_layer(warehouse, models, "staging", staging)
-    name_staging = partial(register, warehouse, staged, prefix)
-    _, staging_results = side_by_side(spark, name_staging, partial(test, STAGING_CHECKS, staging))
+    Everything is rebuilt on a first run, after a change of settings or calling codes, or with ``full_refresh``.
+    With nothing pending nothing is read or written, and the gate sees the results that were last recorded.
 
-    with warehouse.transaction():
-        built = _write_layer(warehouse, models, "marts", marts)
-        mart_results, *_ = side_by_side(spark, partial(test, MART_CHECKS, marts), *snapshots)
-    register(warehouse, built, prefix)
-    return JobResult(warehouse, staging_results + mart_results)
-
-
-def _write_layer(warehouse: Warehouse, models: Models, layer: str, names: Sequence[str]) -> list[str]:
-    models.store(names, lambda name, rows: warehouse.replace(f"{layer}.{name}", rows))
-    return [f"{layer}.{name}" for name in names]
+    Raw tables and staging views are named whatever the tests say, so that failures can be looked into. The marts, and
+    the histories that ``snapshots`` extend from those that changed, are committed together once the gate has passed.
+    """
+    pending, recipe = PendingChanges(warehouse), _recipe(warehouse, job, models)
+    changed = [source for source in job.sources if pending.exist(source)]
+    if full_refresh or warehouse.note(job.note) != recipe or any(map(pending.are_everything, changed)):
+        changed = None
+    name = partial(register_names, warehouse.spark, warehouse.root, models.settings.catalog_prefix)
+    inputs = {*(f"raw.{source}" for source in job.sources), *(f"staging.{view}" for view in job.staging)}
+    inputs, outputs = inputs | {"ledger", "quarantine"}, {"history", *(model.table for model in job.models)}
+    if changed == []:
+        name(inputs | outputs)
+        return JobResult(warehouse, _judge(warehouse, job, job.checks, gate))
+
+    def build() -> list[CheckResult]:
+        # Jobs share marts and read each other's sources, so they take turns here and each sees all that came before.
+        with warehouse.locked("marts"), warehouse.transaction():
+            results = _judge(warehouse, job, _refresh_and_test(warehouse, job, models, changed, snapshots), gate)
+            warehouse.set_note(job.note, recipe)
+            for source in job.sources:
+                pending.clear(source)
+        return results
+
+    declare_views(warehouse, models, job.staging, raw_dir)
+    results, _ = side_by_side(warehouse.spark, build, partial(name, inputs))
+    name(outputs)
+    return JobResult(warehouse, results)
+
+
+def _recipe(warehouse: Warehouse, job: Job, models: Models) -> dict:
+    """All that a job's tables and test results depend on besides its sources."""
+    codes = warehouse.describe(CALLING_CODES_TABLE).parts if warehouse.has(CALLING_CODES_TABLE) else ()
+    return {
+        "rules": models.settings.rules,
+        "calling_codes": [part.folder for part in codes],
+        "tables": [model.table for model in job.models],
+        "checks": [check.name for check in job.checks],
+    }
+
+
+def _refresh_and_test(
+    warehouse: Warehouse, job: Job, models: Models, changed: Collection[str] | None, snapshots: Snapshots
+) -> list[Check]:
+    """Write the models and record the failures of all tests that this can sway. Returns those and the job's own."""
+    failures, nulls = dict(warehouse.note(_RESULTS_NOTE) or {}), defaultdict(dict)
+    known = [check for check in STAGING_CHECKS + MART_CHECKS if check in job.checks or check.name in failures]
+    counted = [check for check in known if check in MART_CHECKS and check.test == "not_null"]
+    for check in counted:
+        nulls[check.subject.model][check.subject.column] = failures.get(check.name, 0)
+    refresh = Refresh(warehouse, models, changed, nulls)
+    refresh.run(job.steps)
+
+    on_staging = [check for check in known if check.models & set(job.staging)]
+    on_marts = [check for check in known if check.models & refresh.written and check not in on_staging + counted]
+    marts = {model: warehouse.read(f"marts.{model}") for model in set().union(*(check.models for check in on_marts))}
+    extend = [partial(snapshot, refresh) for model, snapshot in snapshots.items() if model.name in refresh.written]
+    tested = side_by_side(warehouse.spark, partial(_scan, models, on_staging), partial(_scan, marts, on_marts), *extend)
+
+    failures |= {check.name: nulls[check.subject.model][check.subject.column] for check in counted}
+    warehouse.set_note(_RESULTS_NOTE, failures | tested[0] | tested[1])
+    return [check for check in known if check in job.checks + on_staging + on_marts]
+
+
+def _scan(models: Models | Mapping[str, DataFrame], checks: Sequence[Check]) -> dict[str, int]:
+    results = results_of(run_checks(models, checks)) if checks else ()
+    return {".".join(result[:3]): result.failures for result in results}
+
+
+def _judge(warehouse: Warehouse, job: Job, checks: Sequence[Check], gate: Gate) -> list[CheckResult]:
+    """The recorded results of some checks. The gate sees those of the job's staging views, then those of its marts."""
+    failures = warehouse.note(_RESULTS_NOTE)
+    results = [CheckResult(*check.subject, check.test, failures[check.name]) for check in checks]
+    for layer in (job.staging, job.marts):
+        pass_through_gate((result for result in results if result.model in layer), gate)
+    return results

@@ -1,12 +1,17 @@
-"""The three recurring jobs. They share one warehouse folder, take turns, and each is safe to run again.
+"""The three recurring jobs. They share one warehouse folder, may overlap, and each is safe to run again.
+
+A second run of the same job waits for the first. Different jobs merge their loads side by side and take turns
+only to write their marts.
 
 ``landing_dir`` holds the ``api_pages`` table, of which only the loads that started before ``landed_before``
 are taken, if that is given. ``initial_dir`` holds any calling codes, raw tables and sync state from before the
 warehouse existed. ``gate`` sees each model's test results and may raise to keep the marts and histories as
-they were; the loads stay applied.
+they were; the loads stay applied, and the next run catches up with them. ``full_refresh`` rebuilds the job's marts
+whatever has changed, as is needed after a model's code has.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime
 
@@ -15,50 +20,59 @@ from pyspark.sql import DataFrame, SparkSession
 from staymart.functions.sql import literal
 from staymart.ingest.agencies import AGENCY_RECORDS, listed_records, load_agency_records
 from staymart.ingest.bookings import BOOKINGS
-from staymart.ingest.loads import apply_loads
+from staymart.ingest.loads import Loader, apply_loads, enter_unread_loads
 from staymart.ingest.merged import MergedTables
 from staymart.ingest.messages import messages_loader
 from staymart.ingest.properties import PROPERTIES, REVIEWS, calendar_loader
 from staymart.ingest.records import LAST_DELIVERED, Landed
 from staymart.ingest.sync import Backfill
-from staymart.jobs.publish import Gate, JobResult, log_failures, publish
+from staymart.jobs.names import register_names
+from staymart.jobs.publish import Gate, Job, JobResult, log_failures, publish
 from staymart.operators.ranking import first_per_key
-from staymart.plans import histories
+from staymart.plans import histories, stored
 from staymart.plans.models import Models
+from staymart.plans.refresh import Refresh
+from staymart.session import concurrently
 from staymart.settings import Settings
 from staymart.sources.raw import read_table
+from staymart.sources.scratch import scratch_scope
 from staymart.sources.warehouse import Warehouse
 
-HOURLY_STAGING = ("identified_leads", "stg_leads", "stg_orders", "stg_transactions", "stg_threads", "stg_messages")
-HOURLY_MARTS = ("fct_bookings", "fct_order_transactions", "dim_guests", "dim_messages", "dim_threads")
-
-DAILY_STAGING = (
-    "stg_properties",
-    "stg_owners",
-    "stg_property_owners",
-    "stg_property_amenities",
-    "stg_property_descriptions",
-    "stg_property_rules",
-    "stg_property_calendar",
-    "stg_channel_links",
-    "stg_channel_status",
-    "stg_channel_settings",
-    "stg_channel_scores",
-    "stg_airbnb_reviews",
-    "stg_airbnb_data",
+HOURLY = Job(
+    "hourly",
+    sources=(*BOOKINGS.sources, "raw_messages"),
+    staging=("stg_leads", "stg_orders", "stg_transactions", "stg_threads", "stg_messages"),
+    steps=(
+        (stored.THREAD_SUMMARIES, stored.PAYMENTS, stored.MESSAGES),
+        (stored.BOOKINGS, stored.THREADS),
+        (stored.GUESTS,),
+    ),
+)
+
+DAILY = Job(
+    "daily",
+    sources=(*PROPERTIES.sources, "raw_property_calendar", *REVIEWS.sources),
+    staging=(
+        "stg_properties", "stg_owners", "stg_property_owners", "stg_property_amenities", "stg_property_descriptions",
+        "stg_property_rules", "stg_property_calendar", "stg_channel_links", "stg_channel_status",
+        "stg_channel_settings", "stg_channel_scores", "stg_airbnb_reviews", "stg_airbnb_data",
+    ),
+    steps=(
+        (
+            stored.PROPERTIES, stored.AGENCIES, stored.AMENITIES, stored.POLICIES, stored.PRICES,
+            stored.GUEST_REVIEWS, stored.CHANNEL_REVIEWS, stored.BOOKING_LABELS,
+        ),
+    ),
 )
-DAILY_MARTS = (
-    "dim_properties",
-    "dim_agencies",
-    "dim_property_amenities",
-    "dim_property_policies",
-    "fct_pricing",
-    "dim_airbnb_reviews",
-    "dim_booking_dot_com_reviews",
+
+TWICE_MONTHLY = Job(
+    "twice_monthly",
+    sources=AGENCY_RECORDS.sources,
+    staging=("stg_agencies", "stg_employees", "stg_promo_codes"),
+    steps=((stored.AGENCIES, stored.EMPLOYEES, stored.PROMO_CODES, stored.BOOKING_LABELS),),
 )
 
-TWICE_MONTHLY_STAGING = ("stg_agencies", "stg_employees", "stg_promo_codes")
-TWICE_MONTHLY_MARTS = ("dim_agencies", "dim_employees", "dim_promo_codes")
+JOBS = (HOURLY, DAILY, TWICE_MONTHLY)
 
 
 def run_hourly(
@@ -69,15 +83,17 @@ def run_hourly(
     gate: Gate = log_failures,
     settings: Settings = Settings(),
     landed_before: datetime | None = None,
+    full_refresh: bool = False,
 ) -> JobResult:
-    """Load leads, orders, transactions and messages; rebuild their models; extend the booking history."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    tables = MergedTables(warehouse, initial_dir)
-    apply_loads(tables, _pages(spark, landing_dir, landed_before), [BOOKINGS, messages_loader(tables)])
+    """Load leads, orders, transactions and messages; redo the mart rows that they touch; extend the booking history."""
+
+    def snapshot(refresh: Refresh) -> None:
+        histories.snapshot_bookings(refresh.warehouse, refresh.rows_to_snapshot(stored.BOOKINGS, "lead_id"))
 
-    models = Models(tables, settings=settings)
-    snapshots = [lambda: histories.snapshot_bookings(warehouse, models.fct_bookings)]
-    return publish(warehouse, models, HOURLY_STAGING, HOURLY_MARTS, gate, snapshots)
+    with _turn_of(HOURLY, spark, warehouse_dir, initial_dir) as tables:
+        _merge(HOURLY, tables, _pages(spark, landing_dir, landed_before), _loaders(HOURLY, tables), settings)
+        models = Models(tables, settings=settings)
+        return publish(tables.warehouse, HOURLY, models, gate, {stored.BOOKINGS: snapshot}, full_refresh)
 
 
 def run_daily(
@@ -91,21 +107,25 @@ def run_daily(
     backfill: Backfill | None = None,
     run_at: datetime | None = None,
     snapshot_at: datetime | None = None,
+    full_refresh: bool = False,
 ) -> JobResult:
-    """Load properties, owners, calendars and reviews; rebuild their models; snapshot properties and prices.
+    """Load properties, owners, calendars and reviews; refresh their marts; snapshot properties and prices.
 
     Models are stamped with ``run_at``, by default now, and new versions dated at ``snapshot_at``, by default that.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    tables = MergedTables(warehouse, initial_dir)
-    apply_loads(tables, _pages(spark, landing_dir, landed_before), [PROPERTIES, calendar_loader(backfill), REVIEWS])
 
-    models = Models(tables, run_at, settings)
-    snapshots = [
-        lambda: histories.snapshot_properties(warehouse, models.dim_properties, snapshot_at or models.run_at),
-        lambda: histories.snapshot_pricing(warehouse, models.fct_pricing, snapshot_at or models.run_at),
-    ]
-    return publish(warehouse, models, DAILY_STAGING, _with_bookings(warehouse, models, DAILY_MARTS), gate, snapshots)
+    def snapshot_properties(refresh: Refresh) -> None:
+        properties = refresh.rows_to_snapshot(stored.PROPERTIES)
+        histories.snapshot_properties(refresh.warehouse, properties, snapshot_at or refresh.models.run_at)
+
+    def snapshot_prices(refresh: Refresh) -> None:
+        prices = refresh.rows_to_snapshot(stored.PRICES, *stored.PRICES.key)
+        histories.snapshot_pricing(refresh.warehouse, prices, snapshot_at or refresh.models.run_at)
+
+    with _turn_of(DAILY, spark, warehouse_dir, initial_dir) as tables:
+        _merge(DAILY, tables, _pages(spark, landing_dir, landed_before), _loaders(DAILY, tables, backfill), settings)
+        snapshots = {stored.PROPERTIES: snapshot_properties, stored.PRICES: snapshot_prices}
+        return publish(tables.warehouse, DAILY, Models(tables, run_at, settings), gate, snapshots, full_refresh)
 
 
 def run_twice_monthly(
@@ -116,19 +136,44 @@ def run_twice_monthly(
     gate: Gate = log_failures,
     settings: Settings = Settings(),
     landed_before: datetime | None = None,
+    full_refresh: bool = False,
 ) -> JobResult:
-    """Load agencies, employees and promo codes; extend the promo history load by load; rebuild their models."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    tables = MergedTables(warehouse, initial_dir)
-    if not warehouse.has("history.promo_codes"):
-        with warehouse.transaction():
-            histories.replay_promo_codes(warehouse, tables.initial.per_load("promo_codes"))
-    loader = replace(AGENCY_RECORDS, apply=_load_with_promo_history)
-    apply_loads(tables, _pages(spark, landing_dir, landed_before), [loader])
+    """Load agencies, employees and promo codes; extend the promo history load by load; refresh their marts."""
+    with _turn_of(TWICE_MONTHLY, spark, warehouse_dir, initial_dir) as tables:
+        if not (warehouse := tables.warehouse).has("history.promo_codes"):
+            with warehouse.transaction():
+                histories.replay_promo_codes(warehouse, tables.initial.per_load("promo_codes"))
+        loader = replace(AGENCY_RECORDS, apply=_load_with_promo_history)
+        _merge(TWICE_MONTHLY, tables, _pages(spark, landing_dir, landed_before), [loader], settings)
+        return publish(warehouse, TWICE_MONTHLY, Models(tables, settings=settings), gate, {}, full_refresh)
 
-    models = Models(tables, settings=settings)
-    marts = _with_bookings(warehouse, models, TWICE_MONTHLY_MARTS)
-    return publish(warehouse, models, TWICE_MONTHLY_STAGING, marts, gate)
+
+def merge_landed(
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str,
+    initial_dir: str | None = None,
+    settings: Settings = Settings(),
+    landed_before: datetime | None = None,
+    backfill: Backfill | None = None,
+) -> None:
+    """Merge the pending loads of all three jobs and move the raw names, which the staging views follow.
+
+    Marts and histories stay as they are until their job next runs.
+    """
+
+    def merge(job: Job) -> None:
+        with _turn_of(job, spark, warehouse_dir, initial_dir) as tables:
+            _merge(job, tables, _pages(spark, landing_dir, landed_before), _loaders(job, tables, backfill), settings)
+
+    concurrently(spark, merge, JOBS)
+    register_names(spark, warehouse_dir, settings.catalog_prefix, only={"raw", "ledger", "quarantine"})
+
+
+@contextmanager
+def _turn_of(job: Job, spark: SparkSession, warehouse_dir: str, initial_dir: str | None) -> Iterator[MergedTables]:
+    with scratch_scope(spark), Warehouse(spark, warehouse_dir).locked(job.name) as warehouse:
+        yield MergedTables(warehouse, initial_dir)
 
 
 def _pages(spark: SparkSession, landing_dir: str, landed_before: datetime | None) -> DataFrame:
@@ -136,15 +181,19 @@ def _pages(spark: SparkSession, landing_dir: str, landed_before: datetime | None
     return pages.where(f"loaded_at < {literal(landed_before)}") if landed_before else pages
 
 
-def _with_bookings(warehouse: Warehouse, models: Models, marts: Sequence[str]) -> Sequence[str]:
-    """Bookings show their property's and agency's names, so once published they are relabelled along with those.
+def _loaders(job: Job, tables: MergedTables, backfill: Backfill | None = None) -> list[Loader]:
+    if job is HOURLY:
+        return [BOOKINGS, messages_loader(tables)]
+    return [PROPERTIES, calendar_loader(backfill), REVIEWS] if job is DAILY else [AGENCY_RECORDS]
 
-    That opens no version in their history, which follows the leads' own update times.
-    """
-    if (published := warehouse.find("marts.fct_bookings")) is None:
-        return marts
-    models["unlabelled_bookings"] = published
-    return (*marts, "fct_bookings")
+
+def _merge(job: Job, tables: MergedTables, pages: DataFrame, loaders: Sequence[Loader], settings: Settings) -> None:
+    """Apply a job's loads. The daily job also completes the ledger with those that are no job's to read."""
+    apply_loads(tables, pages, loaders, quarantine=settings.quarantine)
+    with tables.warehouse.transaction():
+        tables.take_over(job.sources)
+        if job is DAILY:
+            enter_unread_loads(tables.warehouse, pages, [loader for each in JOBS for loader in _loaders(each, tables)])
 
 
 def _load_with_promo_history(landed: Landed, tables: MergedTables) -> DataFrame:

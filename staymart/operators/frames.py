@@ -4,7 +4,7 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.functions.sql import identifier
@@ -44,6 +44,24 @@ def subtotals(frame: DataFrame, keys: Sequence[str], /, **measures: str) -> Data
     return frame.rollup(*keys).agg(*map(F.expr, _named({"depth": depth, **measures}))).select("depth", *keys, *measures)
 
 
+class Measures:
+    """SQL aggregates of a frame that are taken while it is written, and so need no pass of their own.
+
+    Call it on the frame just before the write: only in an action's last stage does a retried task count once.
+    """
+
+    def __init__(self, **measures: str):
+        self._measures, self._observation = measures, Observation()
+
+    def __call__(self, frame: DataFrame) -> DataFrame:
+        return frame.observe(self._observation, *map(F.expr, _named(self._measures))) if self._measures else frame
+
+    @property
+    def values(self) -> dict[str, object]:
+        """The measures by name. This waits for the write to end."""
+        return self._observation.get if self._measures else {}
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)

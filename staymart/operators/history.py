@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from staymart.operators.frames import extend, project, union_all
-from staymart.operators.joins import join_nulls_equal
 
 
 @dataclass(frozen=True)
@@ -40,10 +39,11 @@ def changed_versions(observations: DataFrame, versioning: Versioning, history: D
     """
     timeline = project(observations.where("valid_from IS NOT NULL"), "*", _is_new="TRUE")
     if history is not None:
-        observed = observations.select(*versioning.key)
-        open_versions = history.where("valid_to IS NULL").drop("valid_to")
-        open_versions = join_nulls_equal(open_versions, observed, versioning.key, "left_semi")
-        timeline = union_all([timeline, project(open_versions, "*", _is_new="FALSE")])
+        stored = project(history.where("valid_to IS NULL").drop("valid_to"), "*", _is_new="FALSE")
+        # Only plain equality can use the history's buckets, so keys with a null pass by the join.
+        observed = stored.join(observations.select(*versioning.key), list(versioning.key), "left_semi")
+        with_null = stored.where(" OR ".join(f"{column} IS NULL" for column in versioning.key))
+        timeline = union_all([timeline, observed, with_null])
 
     runs = f"PARTITION BY {', '.join(versioning.key)} ORDER BY _is_new, {versioning.run}"
     latest_so_far = f"max(valid_from) OVER ({runs} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

@@ -5,6 +5,7 @@ changes nothing. The caller's transaction commits the result.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -18,28 +19,37 @@ from staymart.operators.ranking import first_per_key
 from staymart.plans.marts.properties import fct_pricing
 from staymart.plans.staging.organisation import stg_promo_codes, stg_rate_multipliers
 from staymart.plans.staging.properties import stg_property_calendar
+from staymart.session import side_by_side
+from staymart.sources.buckets import Layout
 from staymart.sources.warehouse import Warehouse
 
 CATALOGUE_FEEDS = ("fees", "photos", "rooms")
 SET_ASIDE_LEADS = "history.bookings_set_aside"
 
-# A history keeps its open versions in one partition, and the others by the month in which they were closed.
-OPEN = "open"
-CLOSED_IN = month_label("valid_to", OPEN)
+# Closed versions are archived by the month in which they were closed.
+CLOSED_IN = month_label("valid_to")
 
 # A promo gets a new version only when the offer changes, not when it is reworded.
 PROMO_VERSIONING = Versioning(("promo_code_id",), tracked=("promo_status", "discount_value", "valid_to_utc"))
 
 
 def extend_history(warehouse: Warehouse, name: str, observations: DataFrame, versioning: Versioning) -> DataFrame:
-    """Fold observations into ``history.<name>``. Versions closed in other months are neither read nor written."""
+    """Fold observations into ``history.<name>``.
+
+    Open versions are bucketed by key, and observations are dealt to meet them there, so no stored version is
+    shuffled. Only the buckets in which a version opens are written again. Closed versions are never read.
+    """
     table = f"history.{name}"
-    changes = changed_versions(observations, versioning, warehouse.find(table, [OPEN]))
-    return warehouse.upsert(table, changes, [*versioning.key, "valid_from"], partition=CLOSED_IN, sought_in=[OPEN])
+    if not warehouse.has(table):
+        layout = Layout(versioning.key, archive=CLOSED_IN, co_located=True)
+        return warehouse.replace(table, changed_versions(observations, versioning), layout)
+    with warehouse.live_rows(table) as open_versions:
+        changes = changed_versions(warehouse.describe(table).like_buckets(observations), versioning, open_versions)
+        return warehouse.upsert(table, changes, versioning.key)
 
 
 def snapshot_bookings(warehouse: Warehouse, bookings: DataFrame) -> DataFrame:
-    """Version the booking fact by each lead's own update time.
+    """Version the booking fact, or all its rows of some leads, by each lead's own update time.
 
     A lead with several orders or no update time has no single state to record. Its history is left
     alone, and it is listed with the reason in the ``SET_ASIDE_LEADS`` table.
@@ -50,10 +60,15 @@ def snapshot_bookings(warehouse: Warehouse, bookings: DataFrame) -> DataFrame:
         reason="CASE WHEN count(*) > 1 THEN 'several orders' WHEN count(lead_last_updated_at_utc) = 0"
         " THEN 'no update time' END",
     )
-    set_aside = warehouse.replace(SET_ASIDE_LEADS, reasons.where("reason IS NOT NULL"))
+    set_aside = reasons.where("reason IS NOT NULL")
     recorded = lookup(bookings, set_aside, ["lead_id"], "left_anti")
     observed = project(recorded, "*", valid_from="lead_last_updated_at_utc")
-    return extend_history(warehouse, "bookings", observed, Versioning(("lead_id",)))
+    history, _ = side_by_side(
+        warehouse.spark,
+        partial(extend_history, warehouse, "bookings", observed, Versioning(("lead_id",))),
+        partial(warehouse.upsert, SET_ASIDE_LEADS, set_aside, ["lead_id"], removed=bookings),
+    )
+    return history
 
 
 def snapshot_properties(warehouse: Warehouse, properties: DataFrame, run_at: datetime) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Keeping the booking fact up to date without rebuilding it."""
+"""Keeping a booking fact that was built from logs of deliveries up to date. ``refresh`` does so for merged tables."""
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -15,7 +15,7 @@ from staymart.plans.staging.leads import typed_leads
 from staymart.plans.staging.messages import stg_threads
 from staymart.plans.staging.orders import stg_orders
 from staymart.settings import Settings
-from staymart.sources.catalog import register
+from staymart.sources.catalog import Catalog
 from staymart.sources.raw import NEWEST_DELIVERY, RawTables
 from staymart.sources.scratch import materialize
 from staymart.sources.warehouse import Warehouse
@@ -85,11 +85,11 @@ def update_fct_bookings(
     if not warehouse.has(BOOKINGS_TABLE):
         raise ValueError(f"{BOOKINGS_TABLE} must be built in full before it can be updated.")
     if not raw.repeats_keys:
-        raise ValueError("An update needs every delivery: merged tables forget which lead an order has left.")
+        raise ValueError("This update reads every delivery. The scheduled jobs follow the changes of merged tables.")
     touched = materialize(touched_leads(raw, since))
     with warehouse.transaction():
         updated = warehouse.upsert(BOOKINGS_TABLE, bookings_of(raw, touched, settings), ["lead_id"], removed=touched)
-    register(warehouse, [BOOKINGS_TABLE], settings.catalog_prefix)
+    Catalog(warehouse, settings.catalog_prefix).register([BOOKINGS_TABLE])
     return updated
 
 

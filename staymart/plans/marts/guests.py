@@ -56,6 +56,17 @@ def dim_guests(
     paid_orders = orders.select("order_id", "lead_id").join(order_transactions, "order_id", "left")
     per_lead = aggregate(paid_orders, ["lead_id"], orders="count(*)", paid="sum(net_transaction_amount)")
     confirmed = extend(leads.where("lead_current_status = 'BOOKED'"), guest_email=SHOWN_EMAIL)
+    return _profiles(confirmed.join(per_lead, "lead_id", "left"), calling_codes)
+
+
+def guests_of_bookings(bookings: DataFrame, order_transactions: DataFrame, calling_codes: DataFrame) -> DataFrame:
+    """``dim_guests`` from rows of the booking fact, where that is stored already."""
+    paid = project(order_transactions, "order_id", paid="net_transaction_amount")
+    confirmed = project(bookings.where("lead_current_status = 'BOOKED'"), "*", orders="1L")
+    return _profiles(lookup(confirmed, paid, ["order_id"]), calling_codes)
+
+
+def _profiles(confirmed: DataFrame, calling_codes: DataFrame) -> DataFrame:
     identity = ["guest_id", *CONTACT_COLUMNS]
     history = {
         "first_booked_at": "min(booked_at_utc)",
@@ -65,5 +76,5 @@ def dim_guests(
         "profile_created_at": "min(lead_created_at_utc)",
     }
     # Filtering on a count, as Catalyst would push a test of the id down and clean every contact twice.
-    profiles = aggregate(confirmed.join(per_lead, "lead_id", "left"), identity, ids="count(guest_id)", **history)
+    profiles = aggregate(confirmed, identity, ids="count(guest_id)", **history)
     return with_phone_country(profiles.where("ids > 0"), calling_codes).select(*identity, *PHONE_COLUMNS, *history)

@@ -23,6 +23,10 @@ class Check(NamedTuple):
     test: str
     parent: ModelColumn | None = None
 
+    @property
+    def name(self) -> str:
+        return ".".join([*self.subject, self.test])
+
     @property
     def models(self) -> set[str]:
         return {self.subject.model, (self.parent or self.subject).model}
@@ -54,7 +58,7 @@ class _Probe(NamedTuple):
         return cls(check.subject, None if check.test == "not_null" else check.parent or check.subject)
 
 
-def run_checks(models: Models, checks: Sequence[Check]) -> DataFrame:
+def run_checks(models: Models | Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One row per check with its number of failures and a pass or fail status.
 
     Failures are repeated values for ``unique``, null rows for ``not_null`` and orphaned rows for

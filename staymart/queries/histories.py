@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart.functions.sql import literal
+from staymart.jobs import backfill
 from staymart.operators.frames import union_all
 from staymart.plans import histories
 from staymart.plans.incremental import BOOKINGS_TABLE, row_changes, update_fct_bookings
@@ -13,33 +14,18 @@ from staymart.plans.models import Models
 from staymart.queries.defaults import EARLIER_SNAPSHOTS, LAST_FULL_BUILD, RUN_AT, scratch_settings, scratch_warehouse
 from staymart.session import concurrently
 from staymart.sources.raw import RawTables
-from staymart.sources.scratch import materialize
-
-
-def _mart_per_run(raw: RawTables, mart: str, earlier: Sequence[datetime], last: datetime) -> dict[datetime, DataFrame]:
-    """A mart as each run saw it: from the rows loaded before each earlier run, and from all rows for the last."""
-    seen = {run_at: raw.before(run_at) for run_at in earlier} | {last: raw}
-    return concurrently(raw.spark, lambda run_at: materialize(Models(seen[run_at], run_at)[mart]), seen)
 
 
 def bookings_history(spark: SparkSession, data_dir: str, earlier: Sequence[datetime] = EARLIER_SNAPSHOTS) -> DataFrame:
     """The type-2 history of the booking fact, versioned by each lead's update time."""
-    warehouse = scratch_warehouse(spark)
-    for bookings in _mart_per_run(RawTables(spark, data_dir), "fct_bookings", earlier, RUN_AT).values():
-        with warehouse.transaction():
-            histories.snapshot_bookings(warehouse, bookings)
-    return warehouse.read("history.bookings")
+    return backfill.bookings_history(scratch_warehouse(spark), RawTables(spark, data_dir), earlier)
 
 
 def properties_history(
     spark: SparkSession, data_dir: str, earlier: Sequence[datetime] = EARLIER_SNAPSHOTS, last: datetime = RUN_AT
 ) -> DataFrame:
     """The type-2 history of the property master, with a version for any change between runs."""
-    warehouse = scratch_warehouse(spark)
-    for run_at, properties in _mart_per_run(RawTables(spark, data_dir), "dim_properties", earlier, last).items():
-        with warehouse.transaction():
-            histories.snapshot_properties(warehouse, properties, run_at)
-    return warehouse.read("history.properties")
+    return backfill.properties_history(scratch_warehouse(spark), RawTables(spark, data_dir), earlier, last)
 
 
 def pricing_history(spark: SparkSession, data_dir: str, stored_until: datetime = LAST_FULL_BUILD) -> DataFrame:

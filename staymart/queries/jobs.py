@@ -1,18 +1,26 @@
 """Each job run from end to end, with an overview read from the tables that it published."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import partial
+from threading import Barrier
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staymart.ingest.quarantine import read_quarantine
+from staymart.jobs.backfill import start_warehouse
 from staymart.jobs.full_build import build_warehouse, describe_marts
 from staymart.jobs.monitoring import model_report, published_models
+from staymart.jobs.names import describe_names
 from staymart.jobs.recovery import recovery_drill
-from staymart.jobs.scheduled import run_daily, run_hourly, run_twice_monthly
-from staymart.operators.frames import aggregate, union_all
+from staymart.jobs.scheduled import JOBS, merge_landed, run_daily, run_hourly, run_twice_monthly
+from staymart.operators.frames import aggregate, project, union_all
 from staymart.operators.joins import lookup
-from staymart.queries.defaults import BACKFILL, FIRST_CYCLE_UNTIL, RUN_AT, scratch_settings
+from staymart.queries.defaults import BACKFILL, EARLIER_SNAPSHOTS, FIRST_CYCLE_UNTIL, RUN_AT, scratch_settings
+from staymart.session import side_by_side
 from staymart.settings import Settings
 from staymart.sources.scratch import materialize, scratch_folder
+from staymart.sources.warehouse import Warehouse
 
 # An agency whose guests hide behind relay addresses, and whose staff enter website bookings by hand.
 NEW_AGENCY = Settings(blocked_email_fragments=("relay.guest",), website_sources=("DIRECT_MANUAL",))
@@ -109,6 +117,56 @@ def first_run_warehouse(spark: SparkSession, data_dir: str, settings: Settings =
     return lookup(bookings, countries.dropDuplicates(["guest_id"]), ["guest_id"])
 
 
+def concurrent_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start the three jobs and a second hourly run together. One row per booking, with a figure from five marts."""
+    deployment, starting_line = _rehearsal(spark, data_dir), Barrier(4)
+    daily = partial(run_daily, backfill=BACKFILL, run_at=RUN_AT)
+
+    def start(job: Callable[..., object]) -> None:
+        starting_line.wait()
+        job(**deployment)
+
+    side_by_side(spark, *(partial(start, job) for job in (run_hourly, daily, run_twice_monthly, run_hourly)))
+    mart = Warehouse(spark, deployment["warehouse_dir"]).read
+    overview = mart("marts.fct_bookings").select(
+        "lead_id", "order_id", "property_id", "agency_id", "internal_property_name", "agency_name",
+        "lead_current_status", "gross_revenue", "thread_id", "assignee_id",
+    )
+    for name, key, figures in (
+        ("fct_order_transactions", ["order_id"], ["net_transaction_amount"]),
+        ("dim_threads", ["thread_id", "lead_id"], ["total_message_count"]),
+        ("dim_properties", ["property_id"], ["base_daily_rate", "airbnb_total_reviews_count"]),
+        ("dim_agencies", ["agency_id"], ["phone_number AS agency_phone_number", "total_active_properties"]),
+    ):
+        overview = lookup(overview, mart(f"marts.{name}").selectExpr(*key, *figures), key)
+    roles = project(mart("marts.dim_employees"), assignee_id="employee_id", assignee_role="employee_role")
+    return lookup(overview, roles, ["assignee_id"]).drop("thread_id", "assignee_id")
+
+
+def warehouse_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open a warehouse to SQL, then merge all loads and republish nothing. One row per name, as SQL reads it then."""
+    deployment = _rehearsal(spark, data_dir)
+    start_warehouse(spark, data_dir, deployment["warehouse_dir"], EARLIER_SNAPSHOTS, RUN_AT, deployment["settings"])
+    merge_landed(**deployment, backfill=BACKFILL)
+    names = [
+        *(f"raw.{source}" for job in JOBS for source in job.sources),
+        "raw.loads",
+        *(f"staging.{view}" for job in JOBS for view in job.staging),
+        *(f"snapshots.{name}_history" for name in ("bookings", "properties", "pricing", "promo_codes")),
+    ]
+    return describe_names(spark, names, deployment["settings"].catalog_prefix)
+
+
+def rejected_records_quarantine(
+    spark: SparkSession, data_dir: str, first_until: datetime = FIRST_CYCLE_UNTIL
+) -> DataFrame:
+    """Merge the loads before a time and then the rest, keeping what they refuse. One row per refused record."""
+    deployment = _rehearsal(spark, data_dir, Settings(quarantine=True))
+    for landed_before in (first_until, None):
+        merge_landed(**deployment, landed_before=landed_before, backfill=BACKFILL)
+    return read_quarantine(Warehouse(spark, deployment["warehouse_dir"]))
+
+
 def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the booking load halfway through a load and resume it. One row per load, from the ledger."""
     return recovery_drill(spark, data_dir, scratch_folder(spark, "warehouse"), data_dir)

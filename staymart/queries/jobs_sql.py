@@ -1,10 +1,13 @@
 """The jobs' overviews in DuckDB SQL: the marts' statements, with merged tables in place of the stored ones."""
 
+from staymart.queries import histories_sql as histories
 from staymart.queries import loads_sql as loads
 from staymart.queries import marts_sql as marts
-from staymart.queries.dialect_sql import LAST_DELIVERED
+from staymart.queries import staging_sql as staging
+from staymart.queries.dialect_sql import LAST_DELIVERED, text
 from staymart.queries.histories_sql import STORED_PROMO_RUNS, promo_history_of
 from staymart.queries.landing_sql import RESPONSE_TRIAGE, STEPS, sync_steps
+from staymart.sources.schemas import SOURCES
 
 
 def _over(steps: str, statement: str, **merged: str) -> str:
@@ -28,11 +31,11 @@ HOURLY_BOOKINGS_JOB = _over(
     raw_messages=loads.MERGED_MESSAGES,
 )
 
+_IS_KNOWN = """parent_uid IN (SELECT uid FROM raw_properties) OR EXISTS (
+    FROM taken_properties p WHERE p.record_uid = request.parent_uid AND p.loaded_at < request.loaded_at)"""
+
 DAILY_PROPERTIES_JOB = _over(
-    sync_steps(
-        """parent_uid IN (SELECT uid FROM raw_properties) OR EXISTS (
-               FROM taken_properties p WHERE p.record_uid = request.parent_uid AND p.loaded_at < request.loaded_at)"""
-    ),
+    sync_steps(_IS_KNOWN),
     f"""
     SELECT property_id, public_property_name, owner_id, booking_dot_com_status, base_daily_rate,
            airbnb_average_review_score, airbnb_total_reviews_count, has_wifi, is_pet_friendly, overall_score,
@@ -92,3 +95,115 @@ SELECT loaded_at, IF(load_aborted, 'aborted', 'committed') AS load_state, {_uids
                 (SELECT cursor_before FROM cursors WHERE endpoint = 'leads' AND turn = 1)) AS cursor_after
 FROM (SELECT DISTINCT loaded_at, load_aborted FROM ({RESPONSE_TRIAGE}) WHERE endpoint = 'leads') settled
 """
+
+_ALL_MERGED = {
+    "raw_leads": loads.MERGED_LEADS,
+    "raw_orders": loads.MERGED_ORDERS,
+    "raw_transactions": loads.MERGED_TRANSACTIONS,
+    "raw_messages": loads.MERGED_MESSAGES,
+    "raw_properties": loads.MERGED_PROPERTIES,
+    "raw_property_calendar": loads.MERGED_CALENDAR,
+    "raw_property_reviews": loads.MERGED_REVIEWS,
+    "raw_property_records": loads.merged_property_records(loads.CHILD_RECORDS, loads.SCORE_RECORDS),
+    "raw_agency_records": loads.merged_agency_records("'owners', 'agencies', 'employees', 'promo_codes'"),
+}
+
+CONCURRENT_JOBS = _over(
+    sync_steps(_IS_KNOWN),
+    f"""
+    SELECT lead_id, order_id, property_id, agency_id, internal_property_name, agency_name, lead_current_status,
+           gross_revenue, net_transaction_amount, total_message_count, base_daily_rate, airbnb_total_reviews_count,
+           phone_number AS agency_phone_number, total_active_properties, employee_role AS assignee_role
+    FROM ({marts.FCT_BOOKINGS})
+    LEFT JOIN ({marts.FCT_ORDER_TRANSACTIONS}) USING (order_id)
+    LEFT JOIN ({marts.DIM_THREADS}) USING (thread_id, lead_id)
+    LEFT JOIN (SELECT property_id, base_daily_rate, airbnb_total_reviews_count FROM ({marts.DIM_PROPERTIES}))
+         USING (property_id)
+    LEFT JOIN (SELECT agency_id, phone_number, total_active_properties FROM ({marts.DIM_AGENCIES})) USING (agency_id)
+    LEFT JOIN (SELECT employee_id, employee_role FROM ({marts.DIM_EMPLOYEES})) ON employee_id = assignee_id
+    """,
+    **_ALL_MERGED,
+)
+
+# Each source with the staging model that has one row for each of its rows.
+_STAGED_AS = {
+    "raw_leads": "stg_leads",
+    "raw_orders": "stg_orders",
+    "raw_transactions": "stg_transactions",
+    "raw_messages": "stg_messages",
+    "raw_properties": "stg_properties",
+    "raw_property_calendar": "stg_property_calendar",
+    "raw_property_reviews": "stg_airbnb_reviews",
+    "descriptions": "stg_property_descriptions",
+    "channel_links": "stg_channel_links",
+    "ownership": "stg_property_owners",
+    "rules": "stg_property_rules",
+    "amenities": "stg_property_amenities",
+    "channel_settings": "stg_channel_settings",
+    "channel_status": "stg_channel_status",
+    "scores": "stg_channel_scores",
+    "owners": "stg_owners",
+    "agencies": "stg_agencies",
+    "employees": "stg_employees",
+    "promo_codes": "stg_promo_codes",
+}
+
+
+def _named_rows() -> str:
+    feeds = {name: f"(FROM {source.table} WHERE feed = '{name}')" for name, source in SOURCES.items() if source.feed}
+    rows = {name: feeds.get(name, name) for name in _STAGED_AS}
+    ledger = f"(SELECT DISTINCT loaded_at, load_aborted FROM ({RESPONSE_TRIAGE}))"
+    raw = rows | {"loads": "(SELECT loaded_at FROM ledger)"}
+    staged = {model: rows[name] for name, model in _STAGED_AS.items()}
+    staged |= {"stg_threads": f"({staging.STG_THREADS})", "stg_airbnb_data": f"({staging.STG_AIRBNB_DATA})"}
+    selects = [
+        *(
+            f"""SELECT 'raw' AS layer, '{name}' AS name, count(*) AS row_count,
+                       count(*) FILTER (NOT load_aborted) AS committed_rows, NULL::BIGINT AS open_versions,
+                       max(loaded_at) AS newest_at
+                FROM {source} LEFT JOIN ledger USING (loaded_at)"""
+            for name, source in raw.items()
+        ),
+        *(f"SELECT 'staging', '{name}', count(*), NULL, NULL, NULL FROM {source}" for name, source in staged.items()),
+    ]
+    return f"FROM (WITH ledger AS MATERIALIZED {ledger} {' UNION ALL '.join(selects)})"
+
+
+WAREHOUSE_BY_NAME = f"FROM ({_over(sync_steps(_IS_KNOWN), _named_rows(), **_ALL_MERGED)})" + "".join(
+    f"""
+    UNION ALL SELECT 'snapshots', '{name}', count(*), NULL, count(*) FILTER (valid_to IS NULL), max(valid_from)
+    FROM ({getattr(histories, name.upper())})"""
+    for name in ("bookings_history", "properties_history", "pricing_history", "promo_codes_history")
+)
+
+
+def _was_taken(parents: str) -> str:
+    return f"EXISTS (FROM {parents} p WHERE p.loaded_at = request.loaded_at AND p.record_uid = request.parent_uid)"
+
+
+_CHILD_FEEDS = """
+    'descriptions', 'channel_links', 'ownership', 'rules', 'amenities', 'channel_settings', 'channel_status'"""
+
+REJECTED_RECORDS_QUARANTINE = f"""{sync_steps(_IS_KNOWN)}
+FROM (
+    SELECT page_id, position, loaded_at, endpoint, parent_uid, record_uid, CASE
+        WHEN endpoint = 'calendar' AND ({text("record", "date")} IS NULL
+             OR IF(json_exists(record, '$.propertyUid'), {text("record", "propertyUid")}, parent_uid) IS NULL)
+             THEN 'no_key'
+        WHEN endpoint NOT IN ({_CHILD_FEEDS}, 'calendar', 'scores') AND coalesce(record_uid, '') = '' THEN 'no_key'
+        WHEN NOT passes THEN IF(updated_at IS NULL, 'unreadable_time', 'before_cursor')
+        WHEN endpoint = 'orders' AND NOT {_was_taken("taken_leads")}
+             OR endpoint = 'transactions' AND NOT {_was_taken("taken_orders")}
+             OR endpoint = 'thread_messages' AND NOT {_was_taken("taken_threads")}
+             OR endpoint IN ({_CHILD_FEEDS}) AND NOT {_was_taken("taken_properties")}
+             OR endpoint IN ('calendar', 'reviews', 'scores') AND ({_IS_KNOWN}) IS NOT TRUE THEN 'no_parent'
+        WHEN endpoint IN ('calendar', 'reviews', 'scores') AND last_synced IS NULL THEN 'not_due'
+        WHEN endpoint = 'descriptions' AND {text("record", "locale")} = 'en-US'
+             OR endpoint = 'channel_settings' AND {text("record", "hotelId")} IS NULL THEN 'filtered'
+        END AS reason, record
+    FROM records request
+    LEFT JOIN (SELECT page_id, position, updated_at, passes FROM checked) USING (page_id, position)
+    LEFT JOIN accepted USING (loaded_at, endpoint, parent_uid)
+    WHERE endpoint NOT IN ('threads', 'lead_detail', 'property_detail', 'lead_messages'))
+WHERE reason IS NOT NULL
+"""

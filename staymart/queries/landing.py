@@ -12,7 +12,7 @@ from staymart.ingest import cursors, messages, triage, usage
 from staymart.ingest.bookings import BOOKINGS, load_deltas, take_bookings
 from staymart.ingest.merged import MergedTables
 from staymart.ingest.properties import due_requests, save_sync_dates
-from staymart.ingest.records import Landed, parse_records, read_landed
+from staymart.ingest.records import Landed, read_landed
 from staymart.ingest.repair import LEAD_ASSIGNEE, PROPERTY_OWNER, EnrichedKeys, RepairRule, coverage, repair_report
 from staymart.ingest.sync import SYNCED_FEEDS, Backfill, sync_report, work_due
 from staymart.operators.frames import extend, project, union_all
@@ -37,8 +37,8 @@ def api_call_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per usable record of the landed pages, with its place, its uid and its JSON text."""
-    parsed = parse_records(_landed(spark, data_dir).records)
-    return project(parsed, "page_id", "position", *triage.REQUEST, "page_no", record_uid="uid", record="record")
+    records = _landed(spark, data_dir).records
+    return project(records, "page_id", "position", *triage.REQUEST, "page_no", record_uid="uid", record="record")
 
 
 def sync_cursors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,8 @@ MERGED_MESSAGES = _merged(
 MERGED_PROPERTIES = _merged(
     "raw_properties",
     "uid",
-    f"""SELECT {_PLACE}, {_texts(uid="uid", name="name")}, {_nested(pricing="pricing", airbnb_data="airbnbData")}
+    f"""SELECT {_PLACE}, {_texts(uid="uid", name="name", agency_uid="agencyUid")},
+               {flag("record", "isActive")} AS is_active, {_nested(pricing="pricing", airbnb_data="airbnbData")}
         FROM taken_properties""",
 )
 

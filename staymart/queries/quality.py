@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart.functions.sql import literal
-from staymart.jobs.publish import Gate, pass_through_gate
+from staymart.jobs.publish import Gate, pass_through_gate, results_of
 from staymart.operators.frames import union_all
 from staymart.quality import sources
 from staymart.quality.checks import missing_values, orphaned_keys, repeated_keys, run_checks
@@ -31,7 +31,7 @@ def mart_quality_report(spark: SparkSession, data_dir: str, gate: Gate | None =
     report = run_checks(models, MART_CHECKS)
     if gate is not None:
         report = materialize(report)
-        pass_through_gate(report, gate)
+        pass_through_gate(results_of(report), gate)
     return report
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,6 +13,9 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A JSON object that repeats a key is still well formed.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Parsed records are stored and read back whole, so that a value's type does not depend on the rows around it.
+    "spark.sql.variant.writeShredding.enabled": "false",
+    "spark.sql.variant.pushVariantIntoScan": "false",
 }
 
 # These apply only where the session has no value of its own.
@@ -55,7 +59,9 @@ def concurrently[Item, Result](
     Every action has ended by the time this returns or raises the first failure.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        running = {
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items
+        }
     return {item: future.result() for item, future in running.items()}
 
 

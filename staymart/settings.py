@@ -11,10 +11,16 @@ class Settings:
     """Every job of a warehouse should be given the same settings.
 
     An address that holds one of the ``blocked_email_fragments`` identifies no guest. Leads from the
-    ``website_sources`` came through the agency's own website and are relabelled so. SQL finds the layers
-    as ``<catalog_prefix>staging`` and ``<catalog_prefix>marts``.
+    ``website_sources`` came through the agency's own website and are relabelled so. SQL finds each layer
+    as ``<catalog_prefix><layer>``. With ``quarantine``, the loads keep the records that they refuse.
     """
 
     blocked_email_fragments: Sequence[str] = STAFF_EMAIL_FRAGMENTS
     website_sources: Sequence[str] = ("PLATFORM_API",)
     catalog_prefix: str = ""
+    quarantine: bool = False
+
+    @property
+    def rules(self) -> dict[str, list[str]]:
+        """The settings that decide what the models hold."""
+        return {name: list(getattr(self, name)) for name in ("blocked_email_fragments", "website_sources")}

@@ -1,41 +1,101 @@
-"""Naming the warehouse's staging models and marts in the session's catalog, for SQL.
+"""Naming the warehouse's tables in the session's catalog, for SQL.
 
-With a metastore behind the session the names last. Without one, ``register_layers`` brings them back in any
-later session.
+Every name moves from one committed version to the next in a single statement. A table in one folder is an external
+table whose location moves. A table in many folders is a view of a partitioned external table: new folders are
+added to that as partitions, which nothing reads until the view is altered to list them.
 """
 
+import hashlib
+import json
 from collections.abc import Iterable
 
-from staymart.functions.sql import identifier, literal
+from pyspark.sql import SparkSession
+
+from staymart.functions.sql import identifier, literal, one_of
 from staymart.session import concurrently
+from staymart.sources.buckets import add_partitions
 from staymart.sources.warehouse import Warehouse
 
+# The ``period`` of rows that are not archived.
+LIVE_PERIOD = "open"
+
+_FILES_LAYER = "files"
 
-def register_layers(warehouse: Warehouse, prefix: str = "") -> None:
-    """``register`` everything that the warehouse holds in its ``staging`` and ``marts`` layers."""
-    register(warehouse, [name for name in warehouse.names() if name.startswith(("staging.", "marts."))], prefix)
 
+class Catalog:
+    """The names ``<prefix><layer>.<table>`` of one warehouse. With a metastore behind the session they last."""
 
-def register(warehouse: Warehouse, names: Iterable[str], prefix: str = "") -> None:
-    """Point ``<prefix><layer>.<table>`` at the current folder of unpartitioned tables. Staging models are views."""
-    spark, names = warehouse.spark, list(names)
-    for layer in {name.partition(".")[0] for name in names}:
-        location = literal(f"{warehouse.root}/{layer}")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(prefix + layer)} LOCATION {location}")
+    def __init__(self, warehouse: Warehouse, prefix: str = ""):
+        self.warehouse, self.spark, self._prefix = warehouse, warehouse.spark, prefix
 
-    def point(name: str) -> None:
+    def qualified(self, name: str) -> str:
+        """``layer.table`` as SQL spells it."""
         layer, _, table = name.partition(".")
-        qualified, (folder,) = f"{identifier(prefix + layer)}.{identifier(table)}", warehouse.folders(name)
-        if layer == "staging":
-            spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS SELECT * FROM parquet.{identifier(folder)}")
+        return f"{identifier(self._prefix + layer)}.{identifier(table)}"
+
+    def register(self, names: Iterable[str]) -> None:
+        """Point names at the warehouse's tables as they stand. One with an archive gains the column ``period``."""
+        concurrently(self.spark, self._register, names)
+
+    def define_view(self, name: str, statement: str) -> None:
+        """Create a view, or change its statement in one step."""
+        described = _describe(self.spark, self.qualified(name))
+        if described.get("type") != "VIEW":
+            self._create(name, described, f"VIEW {self.qualified(name)} AS {statement}")
+        elif described["view_text"] != statement:
+            self.spark.sql(f"ALTER VIEW {self.qualified(name)} AS {statement}")
+
+    def define_table(self, name: str, schema: str, path: str, source: str = "parquet") -> None:
+        """Create an external table, or move it to another path in one step."""
+        described, shape = _describe(self.spark, self.qualified(name)), _digest(schema, source)
+        if described.get("table_properties", {}).get("shape") != shape:
+            stored = f"USING {source} LOCATION {literal(path)} TBLPROPERTIES (shape = '{shape}')"
+            self._create(name, described, f"TABLE {self.qualified(name)} ({schema}) {stored}")
+        else:
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {literal(path)}")
+
+    def _register(self, name: str) -> None:
+        table, root = self.warehouse.describe(name), self.warehouse.root
+        if table.buckets == len(table.parts) == 1 and not table.layout.archive:
+            self.define_table(name, table.schema, *self.warehouse.folders(name))
             return
-        schema = warehouse.read(name).schema
+
+        files_name = f"{_FILES_LAYER}.{name.replace('.', '_')}_{_digest(root, table.schema)}"
+        if not self.spark.catalog.tableExists(files := self.qualified(files_name)):
+            stored = f"USING parquet PARTITIONED BY (period, folder) LOCATION {literal(root)}"
+            self._create(files_name, {}, f"TABLE {files} ({table.schema}, period STRING, folder STRING) {stored}")
+        wanted = {_digest(part.folder): part for part in table.parts}
+        listed = {spec.rpartition("=")[2] for (spec,) in self.spark.sql(f"SHOW PARTITIONS {files}").collect()}
+        added = {
+            f"period = '{LIVE_PERIOD if part.is_live else part.label}', folder = '{key}'": f"{root}/{part.folder}"
+            for key, part in wanted.items()
+            if key not in listed
+        }
+        add_partitions(self.spark, files, added)
+
+        # The folders that the view has listed until now stay for one more move, as queries may be reading them.
+        shown = _describe(self.spark, self.qualified(name)).get("view_text", "").split("'")
+        hidden = "folder" if table.layout.archive else "period, folder"
+        self.define_view(name, f"SELECT * EXCEPT ({hidden}) FROM {files} WHERE {one_of('folder', wanted)}")
+        if expired := ", ".join(f"PARTITION (folder = '{key}')" for key in listed.difference(wanted, shown)):
+            self.spark.sql(f"ALTER TABLE {files} DROP IF EXISTS {expired}")
+
+    def _create(self, name: str, described: dict, definition: str) -> None:
+        layer = name.partition(".")[0]
+        location = literal(f"{self.warehouse.root}/{layer}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self._prefix + layer)} LOCATION {location}")
         # A managed table is someone else's, and CREATE fails on it. Dropping an external one leaves its files.
-        if spark.catalog.tableExists(qualified) and spark.catalog.getTable(qualified).tableType == "EXTERNAL":
-            if spark.table(qualified).schema == schema:
-                spark.sql(f"ALTER TABLE {qualified} SET LOCATION {literal(folder)}")
-                return
-            spark.sql(f"DROP TABLE {qualified}")
-        spark.sql(f"CREATE TABLE {qualified} ({schema.toDDL()}) USING parquet LOCATION {literal(folder)}")
-
-    concurrently(spark, point, names)
+        if kind := {"VIEW": "VIEW", "EXTERNAL": "TABLE"}.get(described.get("type")):
+            self.spark.sql(f"DROP {kind} {self.qualified(name)}")
+        self.spark.sql(f"CREATE {definition}")
+
+
+def _describe(spark: SparkSession, qualified: str) -> dict:
+    if not spark.catalog.tableExists(qualified):
+        return {}
+    [(description,)] = spark.sql(f"DESCRIBE EXTENDED {qualified} AS JSON").collect()
+    return json.loads(description)
+
+
+def _digest(*texts: str) -> str:
+    return hashlib.sha256("\n".join(texts).encode()).hexdigest()[:16]

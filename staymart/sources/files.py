@@ -3,6 +3,8 @@
 They go through Hadoop's file system layer, so every path that Spark can read works here too.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -31,6 +33,11 @@ class SharedPath:
         found = self._files.globStatus(self._path.suffix(f"/{pattern}"))
         return [status.getPath().toString() for status in found or ()]
 
+    def modification_times(self) -> dict[str, float]:
+        """The files of this folder by name, each with the second at which the store last saw it written."""
+        listed = self._plain_files().listStatus(self._path)
+        return {status.getPath().getName(): status.getModificationTime() / 1000 for status in listed}
+
     def qualified(self) -> str:
         """The absolute path, with the scheme of its file system."""
         return self._files.makeQualified(self._path).toString()
@@ -45,8 +52,7 @@ class SharedPath:
     def replace_text(self, text: str) -> None:
         """Give the file new content by renaming a draft over it, so that readers see the old text or the new."""
         hadoop, draft = self._spark._jvm.org.apache.hadoop.fs, self._path.suffix(f".{uuid4().hex}.draft")
-        # The local file system keeps checksums in a second file, which could not be switched in the same step.
-        files = self._files.getRawFileSystem() if self._files.getScheme() == "file" else self._files
+        files = self._plain_files()
         stream = files.create(draft, False)
         try:
             stream.write(text.encode())
@@ -58,9 +64,31 @@ class SharedPath:
             options[0] = hadoop.Options.Rename.OVERWRITE
             hadoop.FileContext.getFileContext(files.getUri(), files.getConf()).rename(draft, self._path, options)
 
+    def touch(self) -> None:
+        """Write an empty file, in place of any that is there."""
+        self._plain_files().create(self._path, True).close()
+
+    def remove_touched(self) -> None:
+        """Take back the file that ``touch`` wrote."""
+        self._plain_files().delete(self._path, False)
+
     def new_session_folder(self, prefix: str) -> str:
         """Make a uniquely named folder inside this one, which is removed when the application ends."""
         folder = self._path.suffix(f"/{prefix}-{uuid4().hex}")
         self._files.mkdirs(folder)
         self._files.deleteOnExit(folder)
         return folder.toString()
+
+    @contextmanager
+    def new_passing_folder(self, prefix: str) -> Iterator[str]:
+        """Make a uniquely named folder inside this one, and remove it when the block ends."""
+        folder = self._path.suffix(f"/{prefix}-{uuid4().hex}")
+        self._files.mkdirs(folder)
+        try:
+            yield folder.toString()
+        finally:
+            self._files.delete(folder, True)
+
+    def _plain_files(self):
+        """The local file system keeps checksums in a second file, which could not be changed in the same step."""
+        return self._files.getRawFileSystem() if self._files.getScheme() == "file" else self._files

@@ -1,11 +1,11 @@
 """The raw tables: logs of every record that a load delivered."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart.functions.sql import literal
-from staymart.functions.times import month_label
 from staymart.operators.frames import empty_table
 from staymart.operators.ranking import first_per_key
 from staymart.session import configure
@@ -14,9 +14,6 @@ from staymart.sources.schemas import SCHEMAS, SOURCES
 
 NEWEST_DELIVERY = "loaded_at DESC, row_id DESC"
 
-# Records settle as they age, so a table that is partitioned by this has most of its months left alone by a load.
-LOAD_MONTH = month_label("loaded_at")
-
 # Fetchers often land JSON lines. A line that is not a row of its table is a fault and not dirty data.
 FILE_FORMATS = ("parquet", "json")
 READ_OPTIONS = {"mode": "FAILFAST"}
@@ -90,3 +87,18 @@ class RawTables:
     def state(self, feed: str) -> DataFrame:
         """What the loaders remember about one feed."""
         return self.table("sync_state").where(f"feed = {literal(feed)}")
+
+
+class CurrentRows(RawTables):
+    """Sources that are given as they stand, with one row per key: a slice of the merged tables, or their SQL names."""
+
+    repeats_keys = False
+
+    def __init__(self, spark: SparkSession, sources: Mapping[str, DataFrame]):
+        super().__init__(spark, None)
+        self._sources = sources
+
+    def current(self, name: str) -> DataFrame:
+        return self._sources[name]
+
+    deliveries = current

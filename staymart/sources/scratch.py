@@ -1,6 +1,9 @@
 """Working space for one application, in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -10,6 +13,8 @@ from staymart.sources.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without naming one."""
@@ -22,8 +27,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path that nothing else uses. What is written there lasts until the application ends."""
-    return f"{_session_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex}"
+    """A path that nothing else uses. What is written there lasts until the ``scratch_scope`` or application ends."""
+    return f"{_scope.get() or _session_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables that are made inside the block once it ends, so that a long run's do not pile up."""
+    with SharedPath(spark, _session_folder(spark, shared_folder(spark))).new_passing_folder("scope") as folder:
+        entered = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(entered)
 
 
 def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:

@@ -7,38 +7,37 @@ folders that the pointer does not name.
 
 import json
 import re
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from staymart.operators.frames import empty_table, project, union_all
+from staymart.operators.frames import Measures, empty_table, project, union_all
 from staymart.operators.joins import join_nulls_equal
 from staymart.session import configure
+from staymart.sources.buckets import Layout, Table, co_located_rows, write_parts
 from staymart.sources.files import SharedPath
+from staymart.sources.locks import FolderLock
 from staymart.sources.scratch import materialize
 
 POINTER_FILE = "current.json"
 
-_WHOLE = "all"
+_NOTE = "note:"
+
+type Watch = Callable[[DataFrame], DataFrame]
 
 
 class ConcurrentChange(RuntimeError):
     """Another run replaced a table after this one read it. Running again starts from the new version."""
 
 
-class _Table(NamedTuple):
-    schema: str
-    folders: dict[str, str]
-
-
 class Warehouse:
-    """A handle on the tables under ``root``, named ``layer.table``. Only one run may be committing at a time.
+    """A handle on the tables under ``root``, named ``layer.table``. Any number of runs may commit to it.
 
-    It sees the tables as they were when it was opened, plus its own writes. Other handles see those writes once
-    the enclosing ``transaction`` has ended.
+    It sees the tables as they were when it was opened, last committed or last took a lock, plus its own writes.
+    Other handles see those writes once the enclosing ``transaction`` has ended.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -46,63 +45,110 @@ class Warehouse:
         self.root = SharedPath(spark, root).qualified()
         self._pointer = SharedPath(spark, f"{self.root}/{POINTER_FILE}")
         self._committed = self._read_pointer()
-        self._tables = dict(self._committed)
+        self._written: dict[str, Table | dict | None] = {}
+        self._locks: list[FolderLock] = []
 
     def names(self) -> list[str]:
-        return sorted(self._tables)
+        return sorted(name for name, entry in (self._committed | self._written).items() if isinstance(entry, Table))
 
     def has(self, name: str) -> bool:
-        return name in self._tables
+        return self._entry(name) is not None
+
+    def describe(self, name: str) -> Table:
+        """A table's columns, layout and folders."""
+        if not self.has(name):
+            raise KeyError(name)
+        return self._entry(name)
 
-    def folders(self, name: str, partitions: Collection[str] | None = None) -> list[str]:
-        """The Parquet folders that hold a table, or some of its partitions."""
-        folders = self._tables[name].folders
-        return [f"{self.root}/{folders[label]}" for label in folders if partitions is None or label in partitions]
+    def folders(self, name: str, labels: Collection[str] | None = None) -> list[str]:
+        """The Parquet folders that hold a table, or some of its buckets and periods."""
+        parts = self.describe(name).parts
+        return [f"{self.root}/{part.folder}" for part in parts if labels is None or part.label in labels]
 
-    def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, name: str, labels: Collection[str] | None = None) -> DataFrame:
         """A table as it stands now. The frame keeps reading this version whatever is written later."""
-        schema, folders = self._tables[name].schema, self.folders(name, partitions)
-        return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
+        return self._read_folders(name, self.folders(name, labels))
 
-    def find(self, name: str, partitions: Collection[str] | None = None) -> DataFrame | None:
+    def find(self, name: str) -> DataFrame | None:
         """``read``, or None if the table was never written."""
-        return self.read(name, partitions) if self.has(name) else None
-
-    def replace(self, name: str, rows: DataFrame, partition: str | None = None) -> DataFrame:
-        """Write a table in full and read it back. ``partition`` is SQL for a plain label, such as a month."""
-        self._tables[name] = _Table(rows.schema.toDDL(), self._write(name, rows, partition))
+        return self.read(name) if self.has(name) else None
+
+    def rows_of(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows that equal one of ``keys`` in its columns. If those include the cluster, few buckets are read."""
+        table, labels = self.describe(name), None
+        if table.buckets > 1 and set(table.layout.cluster) <= set(keys.columns):
+            as_stored = StructType([StructType.fromDDL(table.schema)[column] for column in table.layout.cluster])
+            labels = {label for (label,) in keys.to(as_stored).selectExpr(table.bucket).distinct().collect()}
+        return join_nulls_equal(self.read(name, labels), keys, keys.columns, "left_semi")
+
+    def live_rows(self, name: str, labels: Collection[str] | None = None) -> AbstractContextManager[DataFrame]:
+        """A context in which a table's buckets, or some of them, are read as such where it is co-located."""
+        table = self.describe(name)
+        labels = table.live_labels if labels is None else labels
+        if table.is_co_located:
+            return co_located_rows(self.spark, table, self.root, labels)
+        return nullcontext(self.read(name, labels))
+
+    def replace(self, name: str, rows: DataFrame, layout: Layout = Layout(), watch: Watch | None = None) -> DataFrame:
+        """Write a table in full and read it back. ``watch``, such as ``Measures``, sees each row as it is written."""
+        buckets = self.describe(name).buckets if self.has(name) and layout.cluster else 1
+        table = Table(rows.schema.toNullable().toDDL(), layout, buckets)
+        self._store(name, table, table.like_buckets(rows), watch=watch)
+        self._resize(name)
         return self.read(name)
 
+    def append(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
+        """Add rows without touching the stored ones, and read back those that were added."""
+        table = self._entry(name) or Table(rows.schema.toNullable().toDDL(), layout)
+        self._store(name, table, rows)
+        return self._read_folders(name, self.folders(name)[len(table.parts) :])
+
     def upsert(
         self,
         name: str,
         rows: DataFrame,
         key: Sequence[str],
         removed: DataFrame | None = None,
-        partition: str | None = None,
-        sought_in: Collection[str] | None = None,
+        layout: Layout | None = None,
     ) -> DataFrame:
-        """Replace all stored rows of the keys in ``rows``, drop those of the keys in ``removed``, and read back.
+        """Replace the live rows of the keys in ``rows``, drop those of the keys in ``removed``, and read back.
 
-        Only partitions that gain or lose a row are written again. ``sought_in`` names those that can hold the
-        keys, if the caller knows. A table keeps its columns and its ``partition``.
+        Only the buckets of those keys are read and written. A table that is not clustered yet gets the ``layout``,
+        by default one clustered on the whole key. After that it keeps its columns and its layout.
         """
+        layout = layout or Layout(tuple(key))
         if not self.has(name):
-            return self.replace(name, rows, partition)
-        table, stored = self._tables[name], self.read(name, sought_in)
-        if dict(rows.dtypes) != dict(stored.dtypes) or (partition is None) != (_WHOLE in table.folders):
-            raise ValueError(f"An upsert cannot change the columns or partitioning of {name}; replace the table.")
-
-        rows = materialize(rows)
-        keys = union_all(frame.select(*key) for frame in (rows, removed) if frame is not None)
-        affected = union_all([rows, join_nulls_equal(stored, keys, key, "left_semi")])
-        touched = {label for (label,) in affected.selectExpr(partition or f"'{_WHOLE}'").distinct().collect()}
-        if touched:
-            merged = union_all([join_nulls_equal(self.read(name, touched), keys, key, "left_anti"), rows])
-            untouched = {label: folder for label, folder in table.folders.items() if label not in touched}
-            self._tables[name] = _Table(table.schema, untouched | self._write(name, merged, partition))
+            return self.replace(name, rows, layout)
+        if not (table := self.describe(name)).layout.cluster:
+            table = table._replace(layout=layout)
+        columns = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(table.schema)}
+        if dict(rows.dtypes) != columns or not set(table.layout.cluster) <= set(key):
+            raise ValueError(f"An upsert cannot change the columns or the cluster of {name}; replace the table.")
+
+        removals = [] if removed is None else [project(removed, *key, _stays="FALSE")]
+        seen = Measures(buckets=f"collect_set({table.bucket})")
+        batch = materialize(seen(union_all([project(rows, "*", _stays="TRUE"), *removals])))
+        if touched := set(seen.values["buckets"]):
+            with self.live_rows(name, touched) as stored:
+                self._store(name, table, _merged(table, stored, batch, key), replacing=touched)
+            self._resize(name)
         return self.read(name)
 
+    def drop(self, name: str) -> None:
+        """Forget a table, if it exists. Its folders stay."""
+        self._written[name] = None
+
+    def note(self, name: str) -> dict | None:
+        """A few JSON values that are committed along with the tables."""
+        return self._entry(_NOTE + name)
+
+    def note_names(self) -> list[str]:
+        entries = self._committed | self._written
+        return sorted(name.removeprefix(_NOTE) for name, entry in entries.items() if isinstance(entry, dict))
+
+    def set_note(self, name: str, values: dict | None) -> None:
+        self._written[_NOTE + name] = json.loads(json.dumps(values))
+
     @contextmanager
     def transaction(self) -> Iterator["Warehouse"]:
         """Commit the writes made inside the block together, or forget them all if it raises."""
@@ -110,37 +156,75 @@ class Warehouse:
             yield self
             self._commit()
         finally:
-            self._tables = dict(self._committed)
+            self._written = {}
+
+    @contextmanager
+    def locked(self, name: str) -> Iterator["Warehouse"]:
+        """Wait until no other run holds the named lock, and see all that was committed until then."""
+        with FolderLock(self.spark, f"{self.root}/locks/{name}") as lock:
+            # What this handle has written already stays based on the version that it read.
+            self._committed = self._read_pointer() | {name: self._committed.get(name) for name in self._written}
+            self._locks.append(lock)
+            try:
+                yield self
+            finally:
+                self._locks.remove(lock)
 
     def superseded_folders(self) -> list[str]:
         """The written folders that hold nothing current, for a retention job to expire by age.
 
         Young ones may still be read by a running query, or belong to a run that has yet to commit.
         """
-        current = (folder for table in self._committed.values() for folder in table.folders.values())
-        live = {"/".join([self.root, *folder.split("/")[:3]]) for folder in current}
+        tables = (entry for entry in self._committed.values() if isinstance(entry, Table))
+        live = {"/".join([self.root, *part.folder.split("/")[:3]]) for table in tables for part in table.parts}
         return [path for path in SharedPath(self.spark, self.root).matches("*/*/version-*") if path not in live]
 
-    def _write(self, name: str, rows: DataFrame, partition: str | None) -> dict[str, str]:
+    def _entry(self, name: str) -> Table | dict | None:
+        return self._written.get(name, self._committed.get(name))
+
+    def _read_folders(self, name: str, folders: Sequence[str]) -> DataFrame:
+        schema = self.describe(name).schema
+        return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
+
+    def _store(
+        self, name: str, table: Table, rows: DataFrame, replacing: Collection[str] = (), watch: Watch | None = None
+    ) -> None:
         # Table names can come from landed records, so only their plain characters reach the path.
-        parts = [re.sub(r"[^a-z0-9_]", "-", part.lower())[:100] for part in name.split(".", 1)]
-        folder = "/".join([*parts, f"version-{uuid4().hex}"])
-        if partition is None:
-            rows.write.parquet(f"{self.root}/{folder}")
-            return {_WHOLE: folder}
-        project(rows, "*", part=partition).write.partitionBy("part").parquet(f"{self.root}/{folder}")
-        labels = (path.rpartition("=")[2] for path in SharedPath(self.spark, f"{self.root}/{folder}").matches("part=*"))
-        return {label: f"{folder}/part={label}" for label in labels}
+        steps = [re.sub(r"[^a-z0-9_]", "-", step.lower())[:100] for step in name.split(".", 1)]
+        written = write_parts(table, rows, self.root, "/".join([*steps, f"version-{uuid4().hex}"]), watch or Measures())
+        kept = tuple(part for part in table.parts if part.label not in replacing)
+        self._written[name] = table._replace(parts=kept + written)
+
+    def _resize(self, name: str) -> None:
+        table = self.describe(name)
+        if (buckets := table.buckets_needed(self.spark)) > table.buckets:
+            wider = table._replace(buckets=buckets)
+            self._store(name, wider, wider.like_buckets(self.read(name, table.live_labels)), table.live_labels)
 
     def _commit(self) -> None:
-        if changed := {name: table for name, table in self._tables.items() if self._committed.get(name) != table}:
-            current = self._read_pointer()
-            if clashes := [name for name in changed if current.get(name) != self._committed.get(name)]:
-                raise ConcurrentChange(", ".join(clashes))
-            tables = dict(sorted((current | changed).items()))
-            self._pointer.replace_text(json.dumps({name: table._asdict() for name, table in tables.items()}, indent=1))
-            self._committed = tables
-
-    def _read_pointer(self) -> dict[str, _Table]:
+        if changed := {name: entry for name, entry in self._written.items() if self._committed.get(name) != entry}:
+            with FolderLock(self.spark, f"{self.root}/locks/commit") as commit_lock:
+                current = self._read_pointer()
+                if clashes := [name for name in changed if current.get(name) != self._committed.get(name)]:
+                    raise ConcurrentChange(", ".join(clashes))
+                entries = {name: entry for name, entry in sorted((current | changed).items()) if entry is not None}
+                tables = {name: entry._asdict() for name, entry in entries.items() if isinstance(entry, Table)}
+                for lock in (*self._locks, commit_lock):
+                    lock.verify()
+                self._pointer.replace_text(json.dumps(entries | tables))
+            self._committed = entries
+
+    def _read_pointer(self) -> dict[str, Table | dict | None]:
         listing = json.loads(self._pointer.read_text()) if self._pointer.exists() else {}
-        return {name: _Table(**table) for name, table in listing.items()}
+        return {name: entry if name.startswith(_NOTE) else Table.from_json(**entry) for name, entry in listing.items()}
+
+
+def _merged(table: Table, stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key is not in the batch, and the rows of the batch that stay."""
+    if table.is_co_located:
+        # A null-safe join could not use the buckets, but a window over two inputs that are dealt alike does.
+        stays = f"coalesce(_stays, count(_stays) OVER (PARTITION BY {', '.join(key)}) = 0)"
+        marked = project(union_all([table.like_buckets(batch), stored]), "* EXCEPT (_stays)", _stays=stays)
+        return marked.where("_stays").drop("_stays")
+    kept = join_nulls_equal(stored, batch.select(*key), key, "left_anti")
+    return union_all([kept, batch.where("_stays").drop("_stays")])

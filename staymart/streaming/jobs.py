@@ -1,13 +1,14 @@
 """The streams, each of which maintains tables in the warehouse's ``live`` layer."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from staymart.functions.json import parse_json_for_filters
 from staymart.functions.sql import literal, one_of
 from staymart.functions.text import surrogate_key
-from staymart.functions.times import month_label
 from staymart.ingest.pages import split_pages
-from staymart.ingest.records import LAST_DELIVERED, RECORD, as_raw, identified, parse_records
+from staymart.ingest.records import PLACE, RECORD, as_raw, identified, records_of
 from staymart.ingest.triage import at_records_path
 from staymart.operators.frames import aggregate, project, union_all
 from staymart.plans.histories import price_versions
@@ -15,9 +16,9 @@ from staymart.plans.marts.bookings import fct_order_transactions
 from staymart.plans.staging.messages import CREATED_AT
 from staymart.plans.staging.orders import stg_transactions
 from staymart.session import concurrently
-from staymart.sources.raw import NEWEST_DELIVERY
+from staymart.sources.buckets import Layout
 from staymart.sources.warehouse import Warehouse
-from staymart.streaming.maintain import GroupSummary, first_sightings, keep_best
+from staymart.streaming.maintain import GroupSummary, best_so_far, first_sightings
 from staymart.streaming.runner import StreamJob
 
 # The streamed endpoints, with the columns that do not come from the record's like-named fields.
@@ -33,14 +34,14 @@ def _served_records(pages: DataFrame) -> DataFrame:
     served = pages.where(f"status = 200 AND {one_of('endpoint', STREAMED_ENDPOINTS)}")
     has_list = f"{at_records_path(STREAMED_ENDPOINTS).items()} IS NOT NULL"
     whole = parse_json_for_filters(served, "body").where(has_list).select(*pages.columns)
-    return split_pages(whole, list(STREAMED_ENDPOINTS))
+    records = identified(split_pages(whole, list(STREAMED_ENDPOINTS))).drop("record")
+    return best_so_far(records, ["endpoint", "uid"], ["loaded_at", *PLACE])
 
 
 def _upsert_records(warehouse: Warehouse, records: DataFrame) -> None:
     def upsert(endpoint: str) -> None:
-        parsed = identified(parse_records(records, endpoint))
-        rows = as_raw(parsed, f"raw_{endpoint}", "parent_uid", **STREAMED_ENDPOINTS[endpoint])
-        keep_best(warehouse, f"live.{endpoint}", rows, ["uid"], LAST_DELIVERED)
+        rows = as_raw(records_of(records, endpoint), f"raw_{endpoint}", "parent_uid", **STREAMED_ENDPOINTS[endpoint])
+        warehouse.upsert(f"live.{endpoint}", rows, ["uid"])
 
     concurrently(warehouse.spark, upsert, STREAMED_ENDPOINTS)
 
@@ -74,48 +75,42 @@ def _thread_activity(messages: DataFrame) -> DataFrame:
     )
 
 
-THREAD_ACTIVITY = StreamJob(
+def _summary_job(name: str, table: str, rows: Callable[[DataFrame], DataFrame], **how) -> StreamJob:
+    summary = GroupSummary(f"live.{name}", **how)
+    return StreamJob(name, table, lambda deliveries: summary.in_force(rows(deliveries)), summary.apply)
+
+
+THREAD_ACTIVITY = _summary_job(
     "thread_activity",
     "raw_messages",
     _thread_messages,
-    GroupSummary(
-        "live.thread_activity",
-        key=("thread_id", "uid"),
-        order="loaded_at, row_id",
-        group="thread_id",
-        summarise=_thread_activity,
-        dated_by="last_message_at",
-    ),
+    key=("thread_id", "uid"),
+    rank=("loaded_at", "row_id"),
+    choose="min_by",
+    group="thread_id",
+    summarise=_thread_activity,
 )
 """Keeps ``live.thread_activity``, an inbox: each thread's size, last message and whether a guest is waiting."""
 
-ORDER_PAYMENTS = StreamJob(
+ORDER_PAYMENTS = _summary_job(
     "order_payments",
     "raw_transactions",
     lambda deliveries: stg_transactions(deliveries, "loaded_at", "row_id"),
-    GroupSummary(
-        "live.order_payments",
-        key=("transaction_id",),
-        order=NEWEST_DELIVERY,
-        group="order_id",
-        summarise=fct_order_transactions,
-        dated_by="last_transaction_at",
-    ),
+    key=("transaction_id",),
+    rank=("loaded_at", "row_id"),
+    group="order_id",
+    summarise=fct_order_transactions,
 )
 """Keeps ``live.order_payments``. A transaction that fails later or moves to another order is taken back."""
 
-PRICING_HISTORY = StreamJob(
+PRICING_HISTORY = _summary_job(
     "pricing_history",
     "raw_property_calendar",
     lambda deliveries: project(deliveries, "*", property_calendar_id=surrogate_key("property_uid", "date")),
-    GroupSummary(
-        "live.pricing_history",
-        key=("property_calendar_id", "loaded_at"),
-        order="row_id DESC",
-        group="property_calendar_id",
-        summarise=price_versions,
-        dated_by="calendar_date",
-    ),
+    key=("property_calendar_id", "loaded_at"),
+    rank=("row_id",),
+    group="property_calendar_id",
+    summarise=price_versions,
 )
 """Keeps ``live.pricing_history``. A late delivery may split a version or move its start."""
 
@@ -141,10 +136,10 @@ def _hourly_volume(deliveries: DataFrame) -> DataFrame:
 
 
 def _upsert_volume(warehouse: Warehouse, counts: DataFrame) -> None:
-    warehouse.upsert("live.message_volume", counts, _VOLUME_KEY, partition=month_label("window_start"))
+    warehouse.upsert("live.message_volume", counts, _VOLUME_KEY, layout=Layout(("window_start",)))
 
 
-MESSAGE_VOLUME = StreamJob("message_volume", "raw_messages", _hourly_volume, _upsert_volume, output_mode="update")
+MESSAGE_VOLUME = StreamJob("message_volume", "raw_messages", _hourly_volume, _upsert_volume)
 """Keeps ``live.message_volume``: messages and threads per hour, channel and sender, without redeliveries."""
 
 STREAMS = {job.name: job for job in (LANDED_PAGES, THREAD_ACTIVITY, ORDER_PAYMENTS, PRICING_HISTORY, MESSAGE_VOLUME)}

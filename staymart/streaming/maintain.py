@@ -6,12 +6,8 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from staymart.functions.times import month_label
-from staymart.operators.frames import union_all
-from staymart.operators.joins import matching
-from staymart.operators.ranking import first_per_key
-from staymart.sources.raw import LOAD_MONTH
-from staymart.sources.scratch import materialize
+from staymart.operators.frames import aggregate, project
+from staymart.sources.buckets import Layout
 from staymart.sources.warehouse import Warehouse
 
 
@@ -29,42 +25,44 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(distinct_rows, stream.schema).dropDuplicates()
 
 
-def keep_best(warehouse: Warehouse, table: str, arrivals: DataFrame, key: Sequence[str], order: str) -> DataFrame:
-    """Upsert so that each key holds its first row under ``order``, be that the stored one or an arrival.
+def best_so_far(
+    stream: DataFrame, key: Sequence[str], rank: Sequence[str], choose: str = "max_by", **also: str
+) -> DataFrame:
+    """For each key that a batch touches, its row of greatest ``rank`` in all batches, or with ``min_by`` its least.
 
-    Returns the rivals: the arrivals and the stored rows with their keys. These are looked up once, and only
-    the months in which they were loaded are read again.
+    It is an aggregation for the update mode: an arrival meets its rival in Spark's state store, so no table is
+    searched, and a hot key is reduced before the shuffle. ``also`` names further aggregates of a key's rows.
     """
-    if not warehouse.has(table):
-        return warehouse.replace(table, first_per_key(arrivals, key, order), LOAD_MONTH)
-    rivals = materialize(union_all([matching(warehouse.read(table), arrivals, key), arrivals]))
-    months = [month for (month,) in rivals.selectExpr(LOAD_MONTH).distinct().collect()]
-    warehouse.upsert(table, first_per_key(rivals, key, order), key, partition=LOAD_MONTH, sought_in=months)
-    return rivals
+    others = [column for column in stream.columns if column not in key]
+    best = f"{choose}(struct({', '.join(others)}), struct({', '.join(rank)}))"
+    return aggregate(stream, key, best=best, **also).select(*key, "best.*", *also)
 
 
 @dataclass(frozen=True)
 class GroupSummary:
     """A table of summaries per ``group`` over rows that a later arrival can revise.
 
-    A revision cannot be subtracted from a minimum or a version chain, so the rows in force, one per
-    ``key`` and chosen by ``order``, are kept in a second table. A batch summarises again only the
-    groups that it adds to or takes from, and a huge group is spread over tasks like any other input.
-    Summaries are partitioned by the month of their column ``dated_by``.
+    A revision cannot be subtracted from a minimum or a version chain, so the rows in force, the ``best_so_far`` of
+    each key, are kept in a second table that is clustered by group. A batch summarises again only the groups that
+    it adds to or takes from, out of only their buckets, and a huge group is spread over tasks like any other input.
     """
 
     table: str
     key: tuple[str, ...]
-    order: str
+    rank: tuple[str, ...]
     group: str
     summarise: Callable[[DataFrame], DataFrame]
-    dated_by: str
+    choose: str = "max_by"
 
-    def __call__(self, warehouse: Warehouse, arrivals: DataFrame) -> None:
-        rows_table = f"{self.table}_rows"
-        # The stored rivals name the groups that revised rows are leaving.
-        touched = keep_best(warehouse, rows_table, arrivals, self.key, self.order).select(self.group)
-        in_force = warehouse.read(rows_table)
+    def in_force(self, stream: DataFrame) -> DataFrame:
+        """The state also remembers the ``groups`` that a key has been seen in, as its row may have to leave one."""
+        return best_so_far(stream, self.key, self.rank, self.choose, groups=f"collect_set(struct({self.group}))")
+
+    def apply(self, warehouse: Warehouse, in_force: DataFrame) -> None:
+        rows_table, within = f"{self.table}_rows", [column for column in self.key if column != self.group]
+        left = project(in_force, *within, "inline(groups)")
+        rows = warehouse.upsert(rows_table, in_force.drop("groups"), left.columns, left, Layout((self.group,)))
+        touched = left.select(self.group).distinct()
         if warehouse.has(self.table):
-            in_force = matching(in_force, touched, [self.group])
-        warehouse.upsert(self.table, self.summarise(in_force), [self.group], touched, month_label(self.dated_by))
+            rows = warehouse.rows_of(rows_table, touched)
+        warehouse.upsert(self.table, self.summarise(rows), [self.group], touched)

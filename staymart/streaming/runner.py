@@ -10,6 +10,7 @@ from staymart.session import configure
 from staymart.sources.files import SharedPath
 from staymart.sources.raw import READ_OPTIONS, locate_table, read_table
 from staymart.sources.schemas import SCHEMAS
+from staymart.sources.scratch import materialize, scratch_scope
 from staymart.sources.warehouse import Warehouse
 
 # A backlog is worked off in batches of this size, each committed before the next starts.
@@ -41,7 +42,7 @@ def stream_table(spark: SparkSession, folder: str, table: str, options: Mapping[
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Follow the files of ``table``, ``prepare`` the stream, and ``apply`` each batch to the warehouse.
+    """Follow the files of ``table``, ``prepare`` an aggregation, and ``apply`` the rows that each batch updates.
 
     After a crash Spark replays the batch that it had not finished, so ``apply`` must give the same
     tables when it sees a batch twice.
@@ -51,7 +52,6 @@ class StreamJob:
     table: str
     prepare: Callable[[DataFrame], DataFrame]
     apply: Callable[[Warehouse, DataFrame], None]
-    output_mode: str = "append"
 
     def start(
         self,
@@ -67,18 +67,14 @@ class StreamJob:
         """
 
         def commit(batch: DataFrame, _batch_id: int) -> None:
-            batch.persist()
-            try:
-                with Warehouse(spark, warehouse_dir).transaction() as warehouse:
-                    self.apply(warehouse, batch)
-            finally:
-                batch.unpersist()
+            with scratch_scope(spark), Warehouse(spark, warehouse_dir).transaction() as warehouse:
+                self.apply(warehouse, materialize(batch))
 
         for name, value in _STATE_DEFAULTS.items():
             spark.conf.set(name, spark.conf.get(name, value))
         return (
             self.prepare(stream_table(spark, landing_dir, self.table, read_options))
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .option("checkpointLocation", f"{warehouse_dir}/checkpoints/{self.name}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(commit)

@@ -8,7 +8,9 @@ from staymart.discovery.evolve import evolve_table
 from staymart.discovery.fields import fill_counts
 from staymart.discovery.flatten import flatten_records
 from staymart.discovery.normalize import normalize_records
-from staymart.operators.frames import constant_table
+from staymart.functions.json import Json
+from staymart.ingest.pages import RECORD
+from staymart.operators.frames import constant_table, extend
 from staymart.queries import landing
 from tests.support import at, bag, dicts, page, tuples, write_tables
 
@@ -17,11 +19,12 @@ from tests.support import at, bag, dicts, page, tuples, write_tables
 def landed(spark):
     def build(*records, loaded_at="2026-02-02"):
         place = {"page_id": 1, "page_no": 1, "endpoint": "things", "loaded_at": at(loaded_at)}
-        return constant_table(
+        texts = constant_table(
             spark,
             "page_id BIGINT, position INT, page_no INT, endpoint STRING, loaded_at TIMESTAMP, record STRING",
             (place | {"position": position, "record": json.dumps(record)} for position, record in enumerate(records)),
         )
+        return extend(extend(texts, record_marked=Json.column("record").marked), uid=RECORD.text("uid"))
 
     return build
 
@@ -49,8 +52,9 @@ def test_types_follow_all_values(warehouse, landed):
 
 
 def test_awkward_field_names_get_columns_of_their_own(warehouse, landed):
-    normalize_records(warehouse, landed({"rowId": "theirs", "a.b`c'": 1, "": 2, "frame": 3}))
+    normalize_records(warehouse, landed({"rowId": "theirs", "a.b`c'": 1, "": 2, "frame": 3, "overflow": 4}))
     (row,) = dicts(warehouse.read("normalized.things").drop("loaded_at"))
+    assert (row.pop("overflow"), row.pop("overflow_field")) == ([], 4)
     assert row == {"row_id": "1/0", "row_id_field": "theirs", "a.b`c'": 1, "_field": 2, "frame": 3}
 
 
@@ -92,10 +96,10 @@ def test_a_table_widens_without_losing_rows_columns_or_values(spark, warehouse,
 
 
 def test_whole_numbers_of_any_size_are_whole_and_lose_no_digit(spark, warehouse, landed):
-    report = normalize_records(warehouse, landed({"code": 12345678901234567890, "tag": "#1:"}, {"code": 1}))
+    report = normalize_records(warehouse, landed({"code": 12345678901234567890, "tag": "#1:"}, {"code": 10**40}))
     assert tuples(report, "column_name", "data_type") == bag(("code", "bigint"), ("tag", "string"))
     stored = tuples(warehouse.read("normalized.things"), "code", "tag")
-    assert stored == bag(("12345678901234567890", "#1:"), ("1", None))
+    assert stored == bag(("12345678901234567890", "#1:"), (str(10**40), None))
 
     initial = constant_table(spark, "row_id BIGINT, loaded_at TIMESTAMP, uid STRING")
     large = 2**53 + 1
@@ -104,12 +108,21 @@ def test_whole_numbers_of_any_size_are_whole_and_lose_no_digit(spark, warehouse,
     assert tuples(table, "x", "y") == bag((str(large), str(large)), ("0.5", None), (None, "1.0"))
 
 
-def test_an_endpoint_with_too_many_fields_is_stored_whole_and_stops_no_other(warehouse, landed):
+def test_fields_beyond_the_columns_overflow_into_a_map_and_the_schema_says_where(warehouse, landed):
     narrow = landed({"a": 1}).selectExpr("* EXCEPT (endpoint)", "'narrow' AS endpoint")
-    report = normalize_records(warehouse, landed({"a": 1, "b": 2, "c": 3}).unionByName(narrow), max_fields=2)
-    assert report.count() == 4
-    assert tuples(warehouse.read("normalized.things"), "record") == bag(('{"a": 1, "b": 2, "c": 3}',))
-    assert tuples(warehouse.read("normalized.narrow"), "a") == bag((1,))
+    wide = landed({"a": "{x", "bB": 2, "b_b": 5, "c": 3, "d": [10**40]}, {"bB": 4, "c": 0.5})
+    assert normalize_records(warehouse, wide.unionByName(narrow), max_fields=2).count() == 5
+
+    stored = dicts(warehouse.read("normalized.things").drop("loaded_at"), "row_id")
+    assert stored == [
+        {"row_id": "1/0", "b_b": 2, "c": 3.0, "overflow": [("a", '"{x"'), ("b_b", "5"), ("d", f"[{10**40}]")]},
+        {"row_id": "1/1", "b_b": 4, "c": 0.5, "overflow": []},
+    ]
+    assert warehouse.read("normalized.narrow").columns == ["row_id", "loaded_at", "a", "overflow"]
+    schema = warehouse.read("schemas.normalized").where("owner = 'things' AND column_name <> 'd'")
+    assert tuples(schema, "column_name", "stored_in", "stored_type") == bag(
+        ("a", "overflow", "MAP<STRING, STRING>"), ("b_b", "b_b", "BIGINT"), ("c", "c", "DOUBLE")
+    )
 
 
 def test_fields_named_like_lineage_are_reported_under_their_own_names(spark, tmp_path):

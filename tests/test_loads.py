@@ -138,12 +138,13 @@ def test_thread_loads_that_a_first_load_passes_over_are_entered_as_superseded(sp
 
 def test_a_load_keeps_the_spelling_of_numbers_in_keys_and_nested_values(spark, warehouse, tmp_path):
     fields = '"assignee": {"uid": "#1:", "rates": [10.0, 1e400]}, "metadata": {"updatedUtcDateTime": "2026-02-01"}'
-    leads = (f'{{"uid": {uid}, {fields}}}' for uid in ("1.5", "1.50"))
+    uids = ["1.5", "1.50", str(10**40), str(10**40 + 1)]
+    leads = (f'{{"uid": {uid}, {fields}}}' for uid in uids)
     pages = [page(FIRST, "leads", f'{{"leads": [{", ".join(leads)}]}}')]
     tables = MergedTables(warehouse, write_tables(tmp_path / "input", api_pages=pages))
     apply_loads(tables, tables.table("api_pages"), [BOOKINGS])
     assignee = '{"rates":[10.0,1e400],"uid":"#1:"}'
-    assert tuples(tables.current("raw_leads"), "uid", "assignee") == bag(("1.5", assignee), ("1.50", assignee))
+    assert tuples(tables.current("raw_leads"), "uid", "assignee") == bag(*((uid, assignee) for uid in uids))
 
 
 def test_a_calendar_counts_only_after_the_load_that_inserted_its_property(spark, warehouse, tmp_path):

@@ -7,12 +7,14 @@ import pytest
 from staymart.ingest.bookings import BOOKINGS
 from staymart.ingest.loads import apply_loads, ledger
 from staymart.ingest.merged import MergedTables
+from staymart.ingest.records import as_raw, identified, read_landed
 from staymart.jobs.full_build import MARTS, STAGING_VIEWS
 from staymart.operators.history import Versioning, changed_versions
 from staymart.operators.joins import lookup
 from staymart.operators.ranking import first_per_key
 from staymart.queries import analyses, landing, quality, reports
 from staymart.queries.defaults import models_of
+from staymart.sources.raw import read_table
 from tests.support import dicts, page, tuples, write_tables
 
 
@@ -74,6 +76,12 @@ def test_page_bodies_are_not_ranked_again_after_triage(spark, damaged, plan_of):
     assert "Window" not in plan_of(landing.page_records(spark, damaged))
 
 
+def test_stored_records_reach_a_raw_table_without_being_parsed_again(spark, damaged, plan_of):
+    records = read_landed(read_table(spark, damaged, "api_pages"), ["orders"]).stored().records
+    assert "parseJson" in plan_of(landing.page_records(spark, damaged))
+    assert "parseJson" not in plan_of(as_raw(identified(records), "raw_orders"))
+
+
 def test_only_observed_keys_enter_the_history_window(spark, plan_of):
     history = spark.range(100).selectExpr("id", "0 AS valid_from", "nullif(id, id) AS valid_to")
     changes = changed_versions(spark.range(2).selectExpr("id", "1 AS valid_from"), Versioning(("id",)), history)

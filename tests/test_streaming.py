@@ -7,6 +7,7 @@ import pytest
 
 from staymart.functions.numbers import as_decimal
 from staymart.queries import streams_sql
+from staymart.sources.buckets import BUCKET_SETTING
 from staymart.streaming import jobs
 from tests.support import arrow_table, assert_matches_sql, at, bag, delivery, read_rows, tuples
 
@@ -69,6 +70,24 @@ def test_a_payment_is_taken_back_when_it_moves_or_fails(feed):
     assert paid_after(payment("2026-01-04", "second", "FAILED")) == bag()
 
 
+def test_an_arrival_meets_its_rival_in_the_state_store_and_only_its_own_bucket_is_read(feed, settings, tmp_path):
+    def payment(loaded_at, number, amount):
+        uid, order = f"t{number}", f"o{number}"
+        return delivery(loaded_at, uid=uid, order_uid=order, type="SALE", status="SUCCESS", amount=amount)
+
+    settings({BUCKET_SETTING: "40000"})
+    first = feed(jobs.ORDER_PAYMENTS, [payment("2026-01-02", number, 5.0) for number in range(12_000)])
+    rows = first.read("live.order_payments_rows")
+    [(own_file,)] = rows.where("order_id = 'o7'").selectExpr("input_file_name()").collect()
+    others = [file for file in tmp_path.glob("warehouse/live/*_rows/*/*/*.parquet") if not own_file.endswith(str(file))]
+    assert others
+    for file in others:
+        file.write_text("Deliberately damaged, so that reading this bucket fails.")
+
+    later = feed(jobs.ORDER_PAYMENTS, [payment("2026-01-03", 7, 9.0)], [payment("2026-01-01", 7, 1.0)])
+    assert tuples(later.read("live.order_payments"), "total_paid_amount") == {(5,): 11_999, (9,): 1}
+
+
 def test_a_late_price_splits_a_version(feed):
     def price(loaded_at, amount):
         return delivery(loaded_at, property_uid="p", date="2026-03-01", pricing__value=amount)

@@ -5,11 +5,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from staymart.session import configure
+from staymart.session import configure, side_by_side
 from staymart.sources.calling_codes import publish_calling_codes, read_calling_codes
-from staymart.sources.catalog import register, register_layers
+from staymart.sources.catalog import Catalog
+from staymart.sources.files import SharedPath
 from staymart.sources.raw import read_table
-from staymart.sources.scratch import materialize, shared_folder
+from staymart.sources.scratch import materialize, scratch_scope, shared_folder
 from staymart.sources.warehouse import ConcurrentChange, Warehouse
 from tests.support import bag, tuples
 
@@ -72,23 +73,11 @@ def test_overlapping_runs_may_write_different_tables_but_not_the_same(spark, war
 def test_an_upsert_of_any_size_leaves_a_folder_that_sql_reads_directly(spark, warehouse, changed):
     warehouse.replace("marts.a", numbered(spark, 0, 5000))
     warehouse.upsert("marts.a", numbered(spark, 0, changed, "'new'"), ["id"], removed=numbered(spark, 4998, 5001))
-    register(warehouse, ["marts.a"], "upserted_")
+    Catalog(warehouse, "upserted_").register(["marts.a"])
     counts = spark.sql("SELECT count(*), count_if(note = 'new') FROM upserted_marts.a")
     assert tuples(counts.toDF("rows", "new")) == bag((4998, changed))
 
 
-def test_an_upsert_rewrites_only_the_partitions_that_gain_or_lose_rows(spark, warehouse):
-    warehouse.replace("raw.a", numbered(spark, 0, 7, "string(id DIV 2)"), partition="note")
-    untouched = warehouse.folders("raw.a", ["2"])
-    table = warehouse.upsert("raw.a", numbered(spark, 0, 1, "'1'"), ["id"], numbered(spark, 6, 7), partition="note")
-    assert tuples(table) == bag((1, "0"), (0, "1"), (2, "1"), (3, "1"), (4, "2"), (5, "2"))
-    assert warehouse.folders("raw.a", ["2", "3"]) == untouched
-
-    before = warehouse.folders("raw.a")
-    warehouse.upsert("raw.a", numbered(spark, 0, 0), ["id"], partition="note")
-    assert warehouse.folders("raw.a") == before
-
-
 def test_an_upsert_cannot_change_the_columns(spark, warehouse):
     warehouse.replace("raw.a", numbered(spark, 0, 2))
     with pytest.raises(ValueError, match="cannot change"):
@@ -99,7 +88,7 @@ def test_a_registered_table_follows_its_replacement(spark, warehouse):
     for size, column in ((2, "note"), (3, "note"), (0, "renamed")):
         for layer in ("staging", "marts"):
             warehouse.replace(f"{layer}.a", numbered(spark, 0, size).toDF("id", column))
-        register_layers(warehouse, "registered_")
+        Catalog(warehouse, "registered_").register(warehouse.names())
         for table in map(spark.table, ["registered_staging.a", "registered_marts.a"]):
             assert (table.count(), table.columns) == (size, ["id", column])
 
@@ -121,6 +110,14 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_frees_only_the_scratch_tables_made_inside_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        [inside] = side_by_side(spark, lambda: materialize(spark.range(3)))
+    assert not any(SharedPath(spark, file).exists() for file in inside.inputFiles())
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
