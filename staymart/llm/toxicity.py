@@ -6,70 +6,46 @@ model from memorising its positives (Kiryo et al., "Positive-Unlabeled Learning
 Estimator", 2017).
 
 Features are the words and word beginnings that are markedly more common in confirmed examples than in the
-corpus. The whole corpus is dealt into shards, each shard trains a linear model, and the models are averaged.
+corpus, and a text scores as its worst passage does. One linear model is trained at any size: each step sums the
+risk and its gradient over all partitions.
 """
 
-import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from math import ceil
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymart.llm.arrays import offsets_of, run_bounds, scramble, sums_between
+from staymart.llm.arrays import scramble, sums_between
 from staymart.llm.frames import SIEVE_BYTES, checkpoint
-from staymart.llm.text import map_texts, readable, split_words, text_slices, utf8_of
+from staymart.llm.terms import Passages, passage_features, texts_per_term
+from staymart.llm.text import map_texts, readable, text_slices, utf8_of
 from staymart.operators.frames import aggregate, extend, project
+from staymart.operators.joins import matching
 
-# A term is this many leading characters of a word and its closing space. The longest is in effect the word.
-TERM_LENGTHS = (3, 4, 5, 6, 7, 8, 32)
-
-_PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„…–—"
-_SHORT_TEXT_WORDS = 100
 _MIN_EXAMPLES = 3
-_FEATURES = "ARRAY<STRUCT<term BIGINT, value DOUBLE>>"
 
 
 @dataclass(frozen=True)
 class Training:
-    """Bounds on what is held in one place, and the optimiser's settings.
+    """The bound on labelled rows, the tests that make a term a feature, and the optimiser's settings.
 
-    At most ``max_positives`` confirmed examples are used, drawn by hash. Every term that three or more of
-    them hold becomes a feature if it has a G statistic of ``min_evidence`` and an estimated ``min_precision``
-    of the texts that hold it are toxic.
+    At most ``max_positives`` confirmed examples are used, drawn by the hash of their text. Every term that three
+    or more of them hold becomes a feature if it has a G statistic of ``min_evidence`` and an estimated
+    ``min_precision`` of the texts that hold it are toxic. Each of the ``steps`` is one pass over the features.
     """
 
     max_positives: int = 10_000
     min_evidence: float = 10.0
     min_precision: float = 0.25
-    shard_rows: int = 50_000
-    steps: int = 300
-    learning_rate: float = 0.1
+    steps: int = 30
+    learning_rate: float = 0.4
     decay: float = 3e-5
 
 
-class Features(NamedTuple):
-    """A sparse matrix of ``height`` texts by terms."""
-
-    height: int
-    rows: np.ndarray
-    terms: np.ndarray
-    values: np.ndarray
-
-    def margins(self, weights: np.ndarray) -> np.ndarray:
-        """The linear score of each row. The last weight is the bias."""
-        return np.bincount(self.rows, self.values * weights[self.terms], self.height) + weights[-1]
-
-    def gradient(self, slopes: np.ndarray, width: int) -> np.ndarray:
-        """The gradient by the weights, given that by each row's margin."""
-        return np.append(np.bincount(self.terms, self.values * slopes[self.rows], width), slopes.sum())
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """A weight for each term, and after those the bias."""
@@ -78,15 +54,16 @@ class ToxicityModel:
     weights: np.ndarray
 
     def score(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
-        """Add ``score``, from 0 to 1, of each whole text. Nothing is shuffled.
+        """Add ``score``, from 0 to 1, of each whole text. Nothing is shuffled, and an empty table stays empty.
 
-        It depends on the text alone. Null and empty texts get the score of the bias. Other columns pass
-        through, unless named like the added one.
+        It depends on the text alone, and no words appended to a text lower it, however many. Null and empty texts
+        get the score of the bias. Other columns pass through, unless named like the added one.
         """
+        model = docs.sparkSession.sparkContext.broadcast((pa.array(self.terms, pa.large_string()), self.weights))
 
         def score_texts(texts: pa.Array) -> np.ndarray:
-            _, features = term_features(texts, pa.array(self.terms, pa.large_string()))
-            return _sigmoid(features.margins(self.weights))
+            terms, weights = model.value
+            return _sigmoid(passage_features(texts, terms).strongest(weights)[0] + weights[-1])
 
         return docs.withColumn("score", map_texts(text_column, score_texts, "DOUBLE"))
 
@@ -103,51 +80,38 @@ def fit_toxicity(
 
     ``prior`` is the share of toxic documents in the corpus. Null, repeated and unknown ids in ``confirmed``
     add nothing, and of several texts under a confirmed id one is used. If no term sets the examples apart, as
-    when there are none, the model gives every text the prior.
+    when there are none or the table is empty, the model gives every text the prior.
     """
     rows = docs.select(F.col(id_column).alias("id"), readable(text_column).alias("text"))
-    ids = confirmed.select(F.col(id_column).alias("id")).dropna().distinct()
-    ids = ids.orderBy(F.xxhash64("id"), "id").limit(training.max_positives)
-    positives = checkpoint(aggregate(rows.join(F.broadcast(ids), "id", "left_semi"), ["id"], text="max(text)"))
+    drawn = matching(project(rows, "id", draw="xxhash64(text)"), confirmed.select(F.col(id_column).alias("id")), ["id"])
+    drawn = aggregate(drawn, ["id"], draw="min(draw)").orderBy("draw", "id").limit(training.max_positives)
+    positives = checkpoint(aggregate(rows.join(F.broadcast(drawn), "id", "left_semi"), ["id"], text="max(text)"))
 
-    n_rows = rows.count()
-    terms = _telling_terms(positives, rows, n_rows, prior, training)
+    terms = _telling_terms(positives, rows, rows.count(), prior, training)
     if not len(terms):
         return ToxicityModel([], np.array([_log_odds(prior)]))
 
-    features = map_texts("text", lambda texts: _to_lists(term_features(texts, terms)[1]), _FEATURES).alias("features")
-    examples = _from_lists(positives.select("id", features).toArrow().sort_by("id")["features"])
-    examples = docs.sparkSession.sparkContext.broadcast(tuple(examples))
-
-    def train(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("draw")
-        mixture, counts = _from_lists(shard["features"]), shard["count"].to_numpy()
-        weights = minimise_risk(Features(*examples.value), mixture, counts, len(terms), prior, training)
-        return pa.table({"term": np.arange(len(weights)), "weight": weights * counts.sum() / n_rows})
-
-    shard = F.pmod(F.xxhash64("id", "text"), ceil(n_rows / training.shard_rows)).alias("shard")
-    unlabelled = rows.select(shard, features).groupBy("shard", "features").count()
-    shards = unlabelled.withColumn("draw", F.xxhash64("features")).groupBy("shard")
-    averaged = aggregate(shards.applyInArrow(train, "term BIGINT, weight DOUBLE"), ["term"], weight="sum(weight)")
-    return ToxicityModel(terms.to_pylist(), averaged.toArrow().sort_by("term")["weight"].to_numpy().round(9))
+    known = docs.sparkSession.sparkContext.broadcast(terms)
+    features = map_texts("text", lambda texts: passage_features(texts, known.value).pack(), "BINARY").alias("features")
+    both = project(positives, "text", is_confirmed="TRUE").union(project(rows, "text", is_confirmed="FALSE"))
+    examples = checkpoint(both.select("is_confirmed", features).groupBy("is_confirmed", "features").count())
+    weights = minimise_risk(partial(mean_scores, examples), len(terms), prior, training)
+    return ToxicityModel(terms.to_pylist(), weights.round(9))
 
 
 def minimise_risk(
-    positives: Features, unlabelled: Features, counts: np.ndarray, width: int, prior: float, training: Training
+    measure: Callable[[np.ndarray], np.ndarray], width: int, prior: float, training: Training
 ) -> np.ndarray:
-    """Adam on the non-negative risk with the sigmoid loss. Each unlabelled row stands for ``counts`` texts.
+    """Adam on the non-negative risk with the sigmoid loss. ``measure`` gives the ``mean_scores`` of some weights.
 
     Term weights stay at or above zero, so that no word vouches for a text.
     """
-    shares = counts / counts.sum()
     weights, mean, square = np.zeros((3, width + 1))
     weights[-1] = _log_odds(prior)
     for step in range(1, training.steps + 1):
-        toxic, any_text = _sigmoid(positives.margins(weights)), _sigmoid(unlabelled.margins(weights))
-        toxic_gradient = positives.gradient(toxic * (1 - toxic) * prior / positives.height, width)
-        clean_gradient = unlabelled.gradient(any_text * (1 - any_text) * shares, width) - toxic_gradient
-        clean_risk = shares @ any_text - prior * toxic.mean()
-        gradient = clean_gradient - toxic_gradient if clean_risk >= 0 else -clean_gradient
+        any_text, toxic = measure(weights)
+        clean = any_text - prior * toxic
+        gradient = (clean - prior * toxic if clean[0] >= 0 else -clean)[1:]
         gradient[:-1] += training.decay * weights[:-1]
 
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
@@ -156,25 +120,33 @@ def minimise_risk(
     return weights
 
 
-def term_features(texts: pa.Array, known: pa.Array | None = None) -> tuple[pa.Array, Features]:
-    """The ``known`` terms, or all that occur, and their values in each text.
+def mean_scores(examples: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """A row for the unlabelled texts and one for the confirmed: their mean score, and then its gradient.
 
-    A value grows with the term's count and shrinks with the text's length, as any term may turn up in a long text.
+    Each example has its ``features``, whether it ``is_confirmed``, and the ``count`` of texts that it stands for.
     """
-    words = split_words(texts)
-    bare = pc.utf8_trim(pc.utf8_lower(words.vocabulary), _PUNCTUATION)
-    closed = pc.binary_join_element_wise(bare, *(pa.scalar(text, bare.type) for text in ("", " ")))
-    beginnings = pa.concat_arrays([pc.utf8_slice_codeunits(closed, 0, length) for length in TERM_LENGTHS])
-    known = pc.unique(beginnings) if known is None else known
-    terms = pc.index_in(beginnings, known).fill_null(-1).to_numpy().reshape(len(TERM_LENGTHS), -1).copy()
-    terms[1:][terms[1:] == terms[:-1]] = -1
-
-    found = (terms_of_length[words.ids] for terms_of_length in terms)
-    cells = np.sort(np.concatenate([words.owners[term >= 0] << 32 | term[term >= 0] for term in found]))
-    bounds = run_bounds(cells)
-    rows, terms = cells[bounds[:-1]] >> 32, cells[bounds[:-1]] & 0xFFFFFFFF
-    values = np.log2(1 + np.diff(bounds)) / np.sqrt(np.maximum(words.counts / _SHORT_TEXT_WORDS, 1))[rows]
-    return known, Features(len(texts), rows, terms, values)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((2, len(weights) + 2))
+        for batch in batches:
+            sides = batch["is_confirmed"].to_numpy(zero_copy_only=False) == np.array([[False], [True]])
+            totals += score_totals(Passages.unpack(batch["features"]), sides * batch["count"].to_numpy(), weights)
+        slots = np.flatnonzero(totals)
+        yield pa.record_batch([slots, totals.take(slots)], ["slot", "total"])
+
+    summed = aggregate(examples.mapInArrow(add_up, "slot BIGINT, total DOUBLE"), ["slot"], total="sum(total)").toArrow()
+    totals = np.zeros((2, len(weights) + 2))
+    totals.put(summed["slot"].to_numpy(), summed["total"].to_numpy())
+    return totals[:, 1:] / totals[:, :1]
+
+
+def score_totals(features: Passages, counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each row of ``counts`` per text: the number of texts, the sum of their scores, and that sum's gradient."""
+    evidence, values = features.strongest(weights)
+    scores = _sigmoid(evidence + weights[-1])
+    slopes = counts * scores * (1 - scores)
+    by_term = [np.bincount(features.terms, values * side[features.texts], len(weights) - 1) for side in slopes]
+    return np.column_stack([counts.sum(axis=1), counts @ scores, by_term, slopes.sum(axis=1)])
 
 
 def _telling_terms(positives: DataFrame, rows: DataFrame, n_rows: int, prior: float, training: Training) -> pa.Array:
@@ -224,8 +196,8 @@ def _term_tallies(rows: DataFrame, sieve: Callable[[pa.Array], np.ndarray] | Non
         for batch in filter(len, batches):
             tallies = []
             for texts in text_slices(batch["text"]):
-                terms, features = term_features(texts)
-                tally = pa.table([terms, np.bincount(features.terms, minlength=len(terms))], ["term", "n"])
+                terms, counts = texts_per_term(texts)
+                tally = pa.table([terms, counts], ["term", "n"])
                 tallies.append(tally.filter(sieve(terms)) if sieve else tally)
             totals = pa.concat_tables(tallies).group_by("term", use_threads=False).aggregate([("n", "sum")])
             yield from pa.table({"term": totals["term"].cast(pa.string()), "texts": totals["n_sum"]}).to_batches()
@@ -233,17 +205,6 @@ def _term_tallies(rows: DataFrame, sieve: Callable[[pa.Array], np.ndarray] | Non
     return rows.select("text").mapInArrow(count, "term STRING, texts BIGINT")
 
 
-def _to_lists(features: Features) -> pa.Array:
-    entries = pa.StructArray.from_arrays([features.terms, features.values], ["term", "value"])
-    return pa.ListArray.from_arrays(offsets_of(np.bincount(features.rows, minlength=features.height)), entries)
-
-
-def _from_lists(lists: pa.ChunkedArray) -> Features:
-    lists = lists.combine_chunks()
-    terms, values = (entries.to_numpy() for entries in lists.flatten().flatten())
-    return Features(len(lists), pc.list_parent_indices(lists).to_numpy(), terms, values)
-
-
 def _log_odds(share: float) -> float:
     return np.log(max(share, 1e-9) / max(1 - share, 1e-9))
 

@@ -2,12 +2,15 @@
 
 import random
 import string
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 
-from staymart.llm.toxicity import Features, Training, fit_toxicity, minimise_risk
+from staymart.llm.terms import Passages, passage_features, texts_per_term
+from staymart.llm.toxicity import Training, fit_toxicity, minimise_risk, score_totals
 from tests.llm.support import ODD_TEXTS, frame, prose
 from tests.support import dicts
 
@@ -32,7 +35,7 @@ def test_unconfirmed_toxic_documents_are_found_among_the_unlabelled(spark):
     odd = [(None, text) for text in [*ODD_TEXTS, prose(chance, 30_000)]]
     docs = frame(spark, rows + odd + rows[:20]).selectExpr("*", "'stale' AS score", "0 AS features")
     confirmed = ids(spark, [*toxic[:60], 0, None, -1])
-    model = fit_toxicity(docs, confirmed, 0.125, Training(max_positives=50, shard_rows=600))
+    model = fit_toxicity(docs, confirmed, 0.125, Training(max_positives=50))
 
     scores = dicts(model.score(docs))
     assert all(0 <= row["score"] <= 1 for row in scores)
@@ -40,6 +43,52 @@ def test_unconfirmed_toxic_documents_are_found_among_the_unlabelled(spark):
     assert flagged <= set(toxic)
     assert len(flagged & set(toxic[60:])) >= 0.95 * len(toxic[60:])
 
+    # Other separators, none at all, and long clean padding hide no toxic text.
+    caught, padding = [rows[number][1] for number in flagged], prose(chance, 5000)
+    disguised = [text.replace(" ", separator) for text in caught for separator in ("\xa0", "\u3000", ",")]
+    disguised += [f"{text} {padding}" for text in caught] + [padding.replace(" ", "") + "".join(INSULTS)]
+    assert min(row["score"] for row in dicts(model.score(frame(spark, list(enumerate(disguised)))))) >= 0.5
+
+
+def test_the_model_is_the_same_for_any_partitioning_and_numbering(spark):
+    chance = random.Random(14)
+    texts = [f"{prose(chance, 40)} {chance.choice(INSULTS) * (number < 30)}" for number in range(200)]
+
+    def fit(partitions: int, renumber):
+        docs = frame(spark, [(renumber(number), text) for number, text in enumerate(texts)], partitions)
+        return fit_toxicity(docs, ids(spark, map(renumber, range(25))), 0.15, Training(max_positives=20, steps=4))
+
+    one, other = fit(1, lambda number: number), fit(7, lambda number: 999 - 3 * number)
+    assert one.terms == other.terms != [] and one.weights == pytest.approx(other.weights, abs=1e-8)
+
+
+def plain_passages(text: str) -> list[Counter]:
+    words = []
+    for run in regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower()):
+        words += [run] if len(run) < 32 else [run[start : start + 8] for start in range(len(run))]
+    terms = [{f"{word} "[:length] for length in (3, 4, 5, 6, 7, 8, 32)} for word in words]
+    return [Counter(term for own in terms[start : start + 256] for term in own) for start in range(0, len(words), 128)]
+
+
+def test_features_scores_and_gradient_equal_a_plain_version():
+    chance = random.Random(15)
+    texts = [*filter(None, ODD_TEXTS), "", prose(chance, 700), prose(chance, 60).replace(" ", ""), "É" * 31 + "é"]
+    plain, array = [plain_passages(text) for text in texts], pa.array(texts, pa.large_string())
+    terms, holders = texts_per_term(array)
+    assert dict(zip(terms.to_pylist(), holders)) == Counter(term for own in plain for term in set().union(*own))
+
+    known = terms.take(np.argsort(-holders)[:40])
+    weights = np.append(np.random.default_rng(0).uniform(0, 0.1, len(known)), -1)
+
+    def total_score(weights: np.ndarray) -> float:
+        values = [[[np.log2(1 + passage[term]) for term in known.to_pylist()] for passage in own] for own in plain]
+        margins = np.array([max((row @ weights[:-1] for row in own), default=0) for own in values]) + weights[-1]
+        return np.sum(1 / (1 + np.exp(-margins)))
+
+    slopes = [(total_score(weights + nudge) - total_score(weights - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(41)]
+    [totals] = score_totals(Passages.unpack(passage_features(array, known).pack()), np.ones((1, len(texts))), weights)
+    assert totals == pytest.approx([len(texts), total_score(weights), *slopes], abs=1e-6)
+
 
 @pytest.mark.parametrize(("clean_words", "insults"), [(1000, 1), (20, 12)], ids=["many clean words", "many insults"])
 def test_rare_insults_count_however_large_the_vocabulary(spark, clean_words, insults):
@@ -61,8 +110,8 @@ def test_rare_insults_count_however_large_the_vocabulary(spark, clean_words, ins
 
 def test_the_risk_correction_tells_hidden_positives_from_clean_text():
     # A fifth of the unlabelled texts hold the one term. Taking them all as clean would leave it in doubt.
-    marked = Features(1, np.array([0]), np.array([0]), np.array([1.0]))
-    weights = minimise_risk(marked, marked._replace(height=2), np.array([20, 80]), 1, 0.2, Training())
+    texts, counts = Passages(2, *np.array([[0], [0], [0], [1]])), np.array([[0.2, 0.8], [1, 0]])
+    weights = minimise_risk(lambda weights: score_totals(texts, counts, weights)[:, 1:], 1, 0.2, Training())
     assert weights.sum() > 2 and weights[-1] < -2
 
 
