@@ -92,23 +92,26 @@ def jaccard_join(
     id_column: str = "doc_id",
     text_column: str = "text",
     block_items: int = BLOCK_ITEMS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Add ``n_shingles``, ``n_links`` (other rows linked directly) and ``component_id`` (smallest id reachable).
 
-    Equal texts are compared once and count as links of each other, repeated rows too. A null or wordless text
-    has no shingles and links with nothing. Links go by text alone, so rows under one id may lie in different
-    components, and a null id names a component only if it has no other. Other columns pass through, unless
-    they are named like the added ones.
+    Counting links compares all pairs of a group of near copies. Without ``count_links`` there is no ``n_links``,
+    and the same components cost time in proportion to such a group's size.
+
+    Equal texts are compared once and count as links of each other, repeated rows too. Texts of any length are read
+    whole; a null or wordless one has no shingles and links with nothing. Links go by text alone, so rows under one
+    id may lie in different components, and a null id names a component only if it has no other. Other columns pass
+    through, unless they are named like the added ones. An empty table stays empty.
     """
     rows, nodes, candidates = _prepare(docs, similarity, id_column, text_column, block_items)
-    nodes = checkpoint(with_links(nodes, candidates.count_links(similarity.links)))
-    labelled = extend(
-        lookup(rows, nodes, ["node"]),
-        n_shingles="coalesce(size, 0)",
-        n_links="coalesce(n_links, 0)",
-        component_id="coalesce(leader.id, id)",
-    )
-    return unwrap(labelled, "n_shingles", "n_links", "component_id")
+    results = {"n_shingles": "coalesce(size, 0)"}
+    if count_links:
+        nodes, results["n_links"] = with_links(nodes, candidates.count_links(similarity.links)), "coalesce(n_links, 0)"
+    else:
+        nodes = with_leaders(nodes, candidates.connect(similarity.links))
+    labelled = extend(lookup(rows, checkpoint(nodes), ["node"]), **results, component_id="coalesce(leader.id, id)")
+    return unwrap(labelled, *results, "component_id")
 
 
 def drop_near_duplicates(

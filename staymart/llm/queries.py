@@ -100,8 +100,8 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's group and number of links, at 80% Jaccard similarity of five-word shingles."""
-    return jaccard_join(read_corpus(spark, sf_dir)).select("doc_id", "n_shingles", "component_id", "n_links")
+    """Each document's group at 80% Jaccard similarity of five-word shingles."""
+    return jaccard_join(read_corpus(spark, sf_dir), count_links=False).select("doc_id", "n_shingles", "component_id")
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

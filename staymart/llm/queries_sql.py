@@ -35,7 +35,7 @@ links AS MATERIALIZED (
     SELECT a.id, b.id AS other FROM postings a JOIN postings b USING (shingle) WHERE a.id <> b.id
     GROUP BY a.id, b.id, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))),
 {_COMPONENTS}
-SELECT id AS doc_id, len(shingles) AS n_shingles, component_id, n_links FROM items JOIN groups USING (id)
+SELECT id AS doc_id, len(shingles) AS n_shingles, component_id FROM items JOIN groups USING (id)
 """
 
 QUALITY_VERDICTS = r"""

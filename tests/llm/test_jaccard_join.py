@@ -33,6 +33,21 @@ def test_links_and_components_equal_brute_force(spark, width, percent):
     assert tuples(found, *RESULT) == bag(*zip(range(len(texts)), map(len, sets), n_links, first))
 
 
+def test_components_alone_cost_comparisons_in_proportion_to_a_crowd(spark):
+    chance, compared = random.Random(9), spark.sparkContext.accumulator(0)
+
+    class Counting(ShingleSimilarity):
+        def links(self, texts, lower, upper):
+            compared.add(len(lower) * len(upper))
+            return super().links(texts, lower, upper)
+
+    template = prose(chance, 60)
+    texts = [f"{template} copy{number}" for number in range(2000)] + [prose(chance, 60)]
+    found = jaccard_join(frame(spark, list(enumerate(texts))), Counting(), block_items=16, count_links=False)
+    assert tuples(found, "component_id") == {(0,): 2000, (2000,): 1}
+    assert compared.value < 50 * len(texts)
+
+
 def test_the_threshold_is_inclusive_and_the_end_of_a_long_text_counts(spark):
     words = [f"w{number}" for number in range(100_004)]
     lengths = {1: 100_004, 2: 80_004, 3: 64_003}
