@@ -1,13 +1,15 @@
 """From raw documents to packed training sequences.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last
-return the columns that they were given.
+return the columns that they were given, whatever their names. Every stage reads texts of any length whole, and
+turns an empty table into an empty one.
 
     spark-submit corpus_pipeline.py --input /data/corpus --output /data/prepared
 """
 
 import argparse
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,22 +19,33 @@ from staymart.llm.jaccard_join import drop_near_duplicates
 from staymart.llm.line_dedup import dedup_lines
 from staymart.llm.mixing import cycling_weights, mix_sources, repeat_copies
 from staymart.llm.packing import assemble_sequences, pack_documents
-from staymart.llm.quality import apply_quality_rules
+from staymart.llm.quality import PROSE_RULES, apply_quality_rules, first_rejection
 from staymart.llm.queries import SOURCE_WEIGHTS, read_corpus, with_checksums
-from staymart.llm.text import WORD_CHARACTER, word_count
+from staymart.llm.text import map_texts, word_count
 from staymart.session import build_session, configure
 from staymart.sources.warehouse import Warehouse
 
+SCRAP_PERCENT = 20
+
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, among them those with a null or empty text."""
+    """Drop the documents that a quality rule rejects, among them null and empty texts. Repeats are judged alike."""
     return unwrap(apply_quality_rules(_working_copy(spark, docs, "text")).where("kept"))
 
 
 def remove_duplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of every set of similar lines, update ``n_chars``, and drop documents that lose all their words."""
-    cleaned = dedup_lines(_working_copy(spark, docs, "doc_id", "text").withColumn("original", _without("text")))
-    cleaned = cleaned.where((F.size("removed_lines") == 0) | F.col("text").rlike(WORD_CHARACTER))
+    """Keep the first by id of every set of similar lines, update ``n_chars``, and drop the scraps that this leaves.
+
+    A scrap is a document that lost lines and now fails a quality rule, or has under ``SCRAP_PERCENT`` of its text
+    left: that is what remains of a near copy, which the next stage could no longer recognise. Documents that lose
+    no line all stay, null and empty texts among them, and rows that repeat whole are treated alike.
+    """
+    rows = _working_copy(spark, docs, "doc_id", "text")
+    cleaned = dedup_lines(rows.withColumns({"original": _without("text"), "bytes_before": F.octet_length("text")}))
+    is_changed = F.size("removed_lines") > 0
+    verdict = map_texts(F.when(is_changed, F.col("text")), partial(first_rejection, cascade=PROSE_RULES), "STRING")
+    is_gutted = F.octet_length("text") < F.col("bytes_before") * (SCRAP_PERCENT / 100)
+    cleaned = cleaned.where(~(is_changed & (is_gutted | verdict.isNotNull())))
     updated = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         updated = updated.withField("n_chars", F.length("text").cast("bigint"))
@@ -40,19 +53,22 @@ def remove_duplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies. Wordless documents stay."""
+    """Keep one row, with the smallest id, of every group of near copies or repeats. Wordless documents stay."""
     configure(spark)
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample and repeat documents until the sources have their weights. A repeat keeps its document's id."""
+    """Sample and repeat documents until the sources have their weights. A repeat keeps its document's id.
+
+    A null source is a source, and a null text weighs nothing. Rows that repeat whole are taken equally often.
+    """
     rows = _working_copy(spark, docs, "doc_id", "text", "source")
     return unwrap(repeat_copies(mix_sources(rows, cycling_weights(docs, SOURCE_WEIGHTS), word_count("text"))))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a sequence, with its token ids. Every repeat of a document is packed."""
+    """One row per piece of a sequence, with its token ids. Every repeat is packed, and a null text as empty."""
     configure(spark)
     return with_checksums(pack_documents(docs))
 
