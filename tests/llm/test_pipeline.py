@@ -47,6 +47,24 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert Counter(row["doc_id"] for row in results["packing"] if row["start"] == 0) == present["source_mix"]
 
 
+def test_a_near_copy_with_rewritten_lines_leaves_no_scrap(spark):
+    chance = random.Random(16)
+    lines, own = [prose(chance, 30) for _ in range(20)], prose(chance, 80)
+    texts = [lines, [*lines[:-1], prose(chance, 15)], [prose(chance, 70), *lines[2:]], [own, lines[0]], ["short"]]
+    docs = documents(spark, list(enumerate(map("\n".join, texts))))
+    kept = dicts(corpus_pipeline.remove_duplicate_lines(spark, docs, "unused"))
+    assert {row["doc_id"]: row["text"] for row in kept} == {0: "\n".join(lines), 3: own, 4: "short"}
+
+
+def test_packing_takes_odd_rows_and_clashing_columns(spark):
+    texts = [*enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS), (None, prose(random.Random(14), 20_000))]
+    docs = documents(spark, texts).selectExpr("*", "'mine' AS ids", "'mine' AS start")
+    pieces = dicts(corpus_pipeline.pack(spark, docs, "unused"))
+    first = [piece for piece in pieces if piece["start"] == 0]
+    assert Counter(piece["doc_id"] for piece in first) == Counter(doc_id for doc_id, _ in texts)
+    assert sum(piece["length"] for piece in pieces) == sum(piece["doc_tokens"] for piece in first)
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
 def test_a_stage_takes_odd_rows_and_leaves_other_columns_alone(spark, stage):
     texts = [*ODD_TEXTS, prose(random.Random(14), 20_000)]

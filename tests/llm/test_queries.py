@@ -2,14 +2,17 @@
 
 import zlib
 from collections import Counter, defaultdict
+from hashlib import sha256
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from staymart.llm import queries, queries_sql
+from staymart.llm.sentence_pieces import read_piece_model
 from staymart.llm.tokenizer import read_tokenizer
 from tests.llm.support import words_of
-from tests.support import assert_matches_sql, dicts, read_rows
+from tests.support import assert_matches_sql, dicts, read_rows, tuples
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +44,15 @@ def test_tokens_are_counted_and_packed_as_the_library_encodes_them(spark, folder
     assert sum(counts.values()) > 0.99 * 2048 * len({piece["sequence_id"] for piece in pieces})
 
 
+def test_sentence_piece_digests_are_those_of_the_library(spark, folder, docs):
+    library, expected = SentencePieceProcessor(model_proto=read_piece_model().file), Counter()
+    for doc_id, row in docs.items():
+        ids = library.encode(row["text"], add_bos=True, add_eos=True)
+        packed, decoded = b"".join(token.to_bytes(4, "little") for token in ids), library.decode(ids).encode()
+        expected[doc_id, len(ids), sha256(packed).hexdigest(), sha256(decoded).hexdigest()] += 1
+    assert tuples(queries.sentence_piece_digests(spark, folder)) == expected
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark, folder, docs):
     sizes, groups, homes = Counter(), Counter(), defaultdict(set)
     for row in dicts(queries.shard_layout(spark, folder)):
