@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from staymart.ingest.sync import Backfill
 from staymart.jobs.full_build import build_warehouse
 from staymart.jobs.monitoring import check_freshness, publish_fetch_plan
+from staymart.jobs.names import register_names
 from staymart.jobs.publish import log_failures, stop_on_failure
 from staymart.jobs.scheduled import merge_landed, run_daily, run_hourly, run_twice_monthly
 from staymart.session import build_session
@@ -78,6 +79,8 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "keep a live table current", landing)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="such as '1 minute'; without it the stream stops once it has caught up")
+    names = command("names", register_names, "point the catalog's names at the warehouse as it stands")
+    names.add_argument("--prefix", default="", help="put before each layer in SQL names")
     seed = command("seed", _seed, "publish the calling codes from a CSV file")
     seed.add_argument("csv")
     return parser

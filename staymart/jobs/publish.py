@@ -92,6 +92,11 @@ def results_of(report: DataFrame) -> list[CheckResult]:
     return [CheckResult(*row) for row in report.drop("status").collect()]
 
 
+def recorded_failures(warehouse: Warehouse) -> dict[str, int]:
+    """The failures of every test as of the last published marts, by ``model.column.test``."""
+    return dict(warehouse.note(_RESULTS_NOTE) or {})
+
+
 def pass_through_gate(results: Iterable[CheckResult], gate: Gate) -> None:
     """Show each model's results to the gate."""
     for model, of_model in groupby(sorted(results), key=lambda result: result.model):
@@ -156,7 +161,7 @@ def _refresh_and_test(
     warehouse: Warehouse, job: Job, models: Models, changed: Collection[str] | None, snapshots: Snapshots
 ) -> list[Check]:
     """Write the models and record the failures of all tests that this can sway. Returns those and the job's own."""
-    failures, nulls = dict(warehouse.note(_RESULTS_NOTE) or {}), defaultdict(dict)
+    failures, nulls = recorded_failures(warehouse), defaultdict(dict)
     known = [check for check in STAGING_CHECKS + MART_CHECKS if check in job.checks or check.name in failures]
     counted = [check for check in known if check in MART_CHECKS and check.test == "not_null"]
     for check in counted:
@@ -182,7 +187,7 @@ def _scan(models: Models | Mapping[str, DataFrame], checks: Sequence[Check]) ->
 
 def _judge(warehouse: Warehouse, job: Job, checks: Sequence[Check], gate: Gate) -> list[CheckResult]:
     """The recorded results of some checks. The gate sees those of the job's staging views, then those of its marts."""
-    failures = warehouse.note(_RESULTS_NOTE)
+    failures = recorded_failures(warehouse)
     results = [CheckResult(*check.subject, check.test, failures[check.name]) for check in checks]
     for layer in (job.staging, job.marts):
         pass_through_gate((result for result in results if result.model in layer), gate)

@@ -22,6 +22,9 @@ DEFAULT_BUCKET_BYTES = 32 << 20
 # Beyond this many, buckets grow instead.
 MAX_BUCKETS = 1 << 16
 
+# The location of an external table whose partitions all lie elsewhere.
+NO_FOLDER = "files/none"
+
 
 class Layout(NamedTuple):
     """Rows with equal ``cluster`` columns share a bucket; without any there is one bucket.
@@ -122,7 +125,7 @@ def co_located_rows(spark: SparkSession, table: Table, root: str, labels: Collec
     with _passing_name(spark) as name:
         spark.sql(
             f"""CREATE TABLE {name} ({table.schema}, part STRING) USING parquet PARTITIONED BY (part)
-            CLUSTERED BY ({cluster}) INTO {table.buckets} BUCKETS LOCATION {literal(root)}"""
+            CLUSTERED BY ({cluster}) INTO {table.buckets} BUCKETS LOCATION {literal(f"{root}/{NO_FOLDER}")}"""
         )
         chosen = (part for part in table.parts if part.label in labels)
         add_partitions(spark, name, {f"part = '{part.label}'": f"{root}/{part.folder}" for part in chosen})

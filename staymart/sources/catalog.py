@@ -2,7 +2,8 @@
 
 Every name moves from one committed version to the next in a single statement. A table in one folder is an external
 table whose location moves. A table in many folders is a view of a partitioned external table: new folders are
-added to that as partitions, which nothing reads until the view is altered to list them.
+added to that as partitions, which nothing reads until the view is altered to list them. Only when a table changes
+its columns or first outgrows one folder is its name dropped and made anew.
 """
 
 import hashlib
@@ -13,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from staymart.functions.sql import identifier, literal, one_of
 from staymart.session import concurrently
-from staymart.sources.buckets import add_partitions
+from staymart.sources.buckets import NO_FOLDER, add_partitions
 from staymart.sources.warehouse import Warehouse
 
 # The ``period`` of rows that are not archived.
@@ -62,7 +63,7 @@ class Catalog:
 
         files_name = f"{_FILES_LAYER}.{name.replace('.', '_')}_{_digest(root, table.schema)}"
         if not self.spark.catalog.tableExists(files := self.qualified(files_name)):
-            stored = f"USING parquet PARTITIONED BY (period, folder) LOCATION {literal(root)}"
+            stored = f"USING parquet PARTITIONED BY (period, folder) LOCATION {literal(f'{root}/{NO_FOLDER}')}"
             self._create(files_name, {}, f"TABLE {files} ({table.schema}, period STRING, folder STRING) {stored}")
         wanted = {_digest(part.folder): part for part in table.parts}
         listed = {spec.rpartition("=")[2] for (spec,) in self.spark.sql(f"SHOW PARTITIONS {files}").collect()}

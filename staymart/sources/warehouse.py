@@ -176,8 +176,10 @@ class Warehouse:
         Young ones may still be read by a running query, or belong to a run that has yet to commit.
         """
         tables = (entry for entry in self._committed.values() if isinstance(entry, Table))
-        live = {"/".join([self.root, *part.folder.split("/")[:3]]) for table in tables for part in table.parts}
-        return [path for path in SharedPath(self.spark, self.root).matches("*/*/version-*") if path not in live]
+        live = {f"{self.root}/{part.folder}" for table in tables for part in table.parts}
+        in_use, root = {folder.partition("/part=")[0] for folder in live}, SharedPath(self.spark, self.root)
+        parts = (path for path in root.matches("*/*/version-*/part=*") if path.partition("/part=")[0] in in_use)
+        return sorted(set(root.matches("*/*/version-*")) - in_use | set(parts) - live)
 
     def _entry(self, name: str) -> Table | dict | None:
         return self._written.get(name, self._committed.get(name))

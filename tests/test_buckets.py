@@ -46,6 +46,9 @@ def test_a_small_upsert_reads_and_writes_about_as_many_rows_in_a_table_ten_times
         after = set(warehouse.folders(name))
         costs.append(spark.read.parquet(*before - after).count() + spark.read.parquet(*after - before).count())
     assert costs[1] < 2 * costs[0]
+    with warehouse.transaction():
+        pass
+    assert before - after <= set(warehouse.superseded_folders()) and after.isdisjoint(warehouse.superseded_folders())
 
     warehouse.upsert(name, notes(spark, 0, 0), ["id"])
     assert set(warehouse.folders(name)) == after

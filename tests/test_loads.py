@@ -1,12 +1,15 @@
 """Loaders over several runs: what they take, and that nothing is applied twice or in part."""
 
+import json
+
 import pytest
 
 from staymart.ingest.bookings import BOOKINGS
 from staymart.ingest.loads import apply_loads, ledger, pending_loads
 from staymart.ingest.merged import MergedTables
 from staymart.ingest.messages import messages_loader
-from staymart.ingest.properties import PROPERTIES, calendar_loader
+from staymart.ingest.properties import PROPERTIES, REVIEWS, calendar_loader
+from staymart.ingest.quarantine import read_quarantine
 from staymart.ingest.repair import EnrichedKeys
 from staymart.jobs.recovery import Stopped, StopsAfterLeads
 from staymart.queries.defaults import BACKFILL
@@ -168,3 +171,37 @@ def test_a_calendar_counts_only_after_the_load_that_inserted_its_property(spark,
     assert tuples(tables.current("raw_property_calendar"), "property_uid", "date") == bag(("p", "d2"), ("q", "d4"))
     assert tuples(tables.current("descriptions"), "record_key") == bag(("en_US",), (None,))
     assert tables.is_empty("channel_settings")
+
+
+def test_refused_records_are_kept_once_with_the_first_reason_that_applies(spark, warehouse, tmp_path):
+    def home(uid, updated):
+        return {"uid": uid, "updatedUtcDateTime": updated}
+
+    def compact(record):
+        return json.dumps(record, separators=(",", ":"))
+
+    homes = [home("p", "2026-02-01"), home("", "never"), home("timeless", "never"), home("old", "2019-01-01")]
+    pages = [
+        page(FIRST, "properties", {"properties": homes}),
+        page(FIRST, "descriptions", {"propertyDescriptions": [{"locale": "en-US"}, {"locale": "fr"}]}, "p"),
+        page(FIRST, "descriptions", {"propertyDescriptions": [{"locale": "en-US"}]}, "old"),
+        page(FIRST, "reviews", {"reviews": [{"uid": "too soon"}]}, "p"),
+        page(LAST, "reviews", {"reviews": [{"uid": "taken"}, {"rating": 5}]}, "p"),
+        page(f"{LAST} 12:00", "reviews", {"reviews": [{"uid": "again"}]}, "p"),
+    ]
+    tables = MergedTables(warehouse, write_tables(tmp_path / "input", api_pages=pages + pages[:1]))
+    for until in (LAST, "2026-03-01", "2026-03-01"):
+        landed = tables.table("api_pages").where(f"loaded_at < '{until}'")
+        apply_loads(tables, landed, [PROPERTIES, REVIEWS], quarantine=True)
+
+    assert tuples(tables.current("raw_property_reviews"), "uid") == bag(("taken",))
+    assert tuples(read_quarantine(warehouse), "parent_uid", "reason", "record") == bag(
+        (None, "no_key", compact(homes[1])),
+        (None, "unreadable_time", compact(homes[2])),
+        (None, "before_cursor", compact(homes[3])),
+        ("p", "filtered", '{"locale":"en-US"}'),
+        ("old", "no_parent", '{"locale":"en-US"}'),
+        ("p", "no_parent", '{"uid":"too soon"}'),
+        ("p", "no_key", '{"rating":5}'),
+        ("p", "not_due", '{"uid":"again"}'),
+    )

@@ -4,6 +4,7 @@ All guests, addresses and messages here are made up.
 """
 
 from collections import Counter
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +12,7 @@ import pytest
 from staymart.ingest.merged import MergedTables
 from staymart.jobs import publish
 from staymart.jobs.names import register_names
-from staymart.jobs.publish import ChecksFailed, results_of
+from staymart.jobs.publish import ChecksFailed, recorded_failures, results_of
 from staymart.jobs.scheduled import JOBS, run_daily, run_hourly, run_twice_monthly
 from staymart.plans.models import Models
 from staymart.plans.refresh import Refresh
@@ -20,6 +21,7 @@ from staymart.quality.suites import MART_CHECKS
 from staymart.queries.defaults import BACKFILL, RUN_AT
 from staymart.session import concurrently, side_by_side
 from staymart.settings import Settings
+from staymart.sources.buckets import BUCKET_SETTING
 from staymart.sources.warehouse import POINTER_FILE, Warehouse
 from tests.support import at, bag, delivery, page, tuples, write_tables
 
@@ -191,3 +193,24 @@ def test_an_idle_run_writes_nothing_and_reports_the_same_tests(updated):
     before = on_disk()
     assert updated.hourly().checks == updated.results[0].checks
     assert on_disk() == before
+
+
+def test_following_the_sample_loads_through_small_buckets_equals_a_full_rebuild(spark, damaged, tmp_path, settings):
+    settings({BUCKET_SETTING: "40000"})
+    arguments, own_names = (spark, damaged, str(tmp_path), damaged), Settings(catalog_prefix="sampled_")
+    for landed_before in (at("2026-02-10"), at("2026-03-01")):
+        daily = partial(run_daily, backfill=BACKFILL, run_at=RUN_AT, snapshot_at=landed_before)
+        options = {"settings": own_names, "landed_before": landed_before}
+        concurrently(spark, lambda job: job(*arguments, **options), [run_hourly, daily, run_twice_monthly])
+
+    warehouse = Warehouse(spark, str(tmp_path))
+    rebuilt = Models(MergedTables(warehouse, damaged), RUN_AT)
+    rebuilt.share("stg_threads", "identified_leads", "stg_properties")
+    assert all(warehouse.describe(name).buckets > 1 for name in ("raw.raw_messages", "marts.fct_bookings"))
+
+    def compare(mart: str) -> None:
+        assert tuples(spark.table(f"sampled_marts.{mart}")) == tuples(rebuilt[mart]), mart
+
+    concurrently(spark, compare, marts := {mart for job in JOBS for mart in job.marts})
+    tested = results_of(run_checks({mart: warehouse.read(f"marts.{mart}") for mart in marts}, MART_CHECKS))
+    assert {".".join(result[:3]): result.failures for result in tested}.items() <= recorded_failures(warehouse).items()
