@@ -11,6 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staymart.ingest.loads import LEDGER_SCHEMA
 from staymart.operators.frames import union_all
 from staymart.plans.models import Models
 from staymart.session import concurrently
@@ -35,7 +36,7 @@ def declare_views(warehouse: Warehouse, models: Models, names: Sequence[str], ra
 def register_names(
     spark: SparkSession, warehouse_dir: str, prefix: str = "", only: Collection[str] | None = None
 ) -> None:
-    """Point the names of a warehouse, or ``only`` those of some tables and views, at what was last committed.
+    """Point the names of a warehouse, or ``only`` some names and layers, at what was last committed.
 
     The folder is all that this needs, so any session can call it. Runs take turns, and so never move a name back.
     """
@@ -58,7 +59,7 @@ def register_names(
         if refused := wanted["quarantine"]:
             catalog.define_view("raw.quarantine", f"SELECT * FROM {_stacked(catalog, refused)}")
         # The ledger moves last, so a load that it shows as committed is there under every other name.
-        if ledgers:
+        if only is None or "ledger" in only:
             catalog.register(ledgers)
             catalog.define_view("raw.loads", _loads_statement(catalog, ledgers))
 
@@ -94,8 +95,7 @@ class _NamedDeliveries(RawTables):
         if located := locate_table(self.spark, self._folder, name):
             self._catalog.define_table(f"delivered.{name}", SCHEMAS[name], *located)
         else:
-            no_rows = f"SELECT inline(from_json('[]', 'ARRAY<STRUCT<{SCHEMAS[name]}>>'))"
-            self._catalog.define_view(f"delivered.{name}", no_rows)
+            self._catalog.define_view(f"delivered.{name}", _no_rows(SCHEMAS[name]))
 
 
 def _staging_statement(catalog: Catalog, name: str) -> str:
@@ -107,10 +107,11 @@ def _staging_statement(catalog: Catalog, name: str) -> str:
 
 
 def _loads_statement(catalog: Catalog, ledgers: Sequence[str]) -> str:
+    entries = _stacked(catalog, ledgers) if ledgers else f"({_no_rows(f'{LEDGER_SCHEMA}, loader STRING')})"
     return (
         "SELECT loaded_at, IF(bool_or(load_state = 'aborted'), 'aborted', 'committed') AS load_state,"
         " sort_array(collect_list(IF(load_state = 'committed', loader, NULL))) AS merged_by"
-        f" FROM {_stacked(catalog, ledgers)} GROUP BY loaded_at"
+        f" FROM {entries} GROUP BY loaded_at"
     )
 
 
@@ -118,3 +119,7 @@ def _stacked(catalog: Catalog, tables: Sequence[str]) -> str:
     """The tables that each loader keeps for itself, as one."""
     selects = (f"SELECT *, '{name.partition('.')[2]}' AS loader FROM {catalog.qualified(name)}" for name in tables)
     return f"({' UNION ALL '.join(selects)})"
+
+
+def _no_rows(schema: str) -> str:
+    return f"SELECT inline(from_json('[]', 'ARRAY<STRUCT<{schema}>>'))"
