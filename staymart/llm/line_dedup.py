@@ -125,6 +125,7 @@ def dedup_lines(
     Lines without a word always stay, a null text stays null with 0 lines, and a text that loses every line
     becomes empty. Rows equal in id and text are one document and get the same result. Other columns pass
     through, unless they are named like the two added ones.
+    Texts of any length are read whole, and an empty table stays empty.
     """
     keyed = wrap(docs, id=F.col(id_column), text=F.col(text_column), text_hash=F.xxhash64(text_column))
     suspects, postings = _suspect_lines(keyed, similarity)

@@ -61,6 +61,7 @@ def mix_sources(
     Each source ends within half a row of its target. Rows with equal keys draw the same hash and count as one
     row in this. A null or negative size counts as 0. The choice depends only on keys and seed, so reruns agree.
     Other columns pass through, unless they are named like the added ones.
+    A row is never cut, however large, and an empty table stays empty.
     """
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key_columns), 64 - _HASH_BITS)
     rows = wrap(docs, source=F.col(source_column), draw=draw, size=F.greatest(size.cast("bigint"), F.lit(0)))

@@ -114,6 +114,7 @@ def pack_documents(
     ``offset`` in the sequence ``sequence_id``, and its ``ids`` as little-endian unsigned 32-bit integers.
     Each row is packed on its own, whether its id is null or repeated; a null text is the end id alone.
     Other columns are ignored. Which pieces share a sequence depends on how the input is partitioned.
+    A text of any length is packed whole, over as many sequences as it needs. An empty table gives no pieces.
     """
     definition = read_tokenizer(tokenizer_path)
     tokenizer = docs.sparkSession.sparkContext.broadcast((definition, merge_ranks(definition)))

@@ -111,6 +111,7 @@ def apply_quality_rules(
 
     Every row is judged on its own text, repeated rows too, and a null text as an empty one. Other columns
     pass through, unless they are named like the added ones.
+    Texts of any length are read whole, and an empty table stays empty.
     """
     cascade = [profile.rule for profile in profile_rules(docs, rules, text_column, sample_rows)]
     verdict = map_texts(text_column, lambda texts: first_rejection(texts, cascade), "STRING")

@@ -103,7 +103,7 @@ def assign_shards(
     and rows within them by their own; nulls come first and ties in any order. A size under 1, or null, counts as 1.
     A group too large for the capacity fills a shard alone, so that the others stay even. Shards stay empty
     only if there are too few groups. Other columns pass through, unless named like the added ones; as they
-    are sorted along, it is cheapest to pass keys and join the texts afterwards.
+    are sorted along, it is cheapest to pass keys and join the texts afterwards. An empty table stays empty.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

@@ -48,6 +48,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, text_column
 
     No special token is added, and the string of one inside a text counts as that token. A null text has no
     tokens, and repeated rows are each counted. Other columns pass through, unless named like the added one.
+    Texts of any length are read whole, and an empty table stays empty.
     """
     definition = read_tokenizer(tokenizer_path)
     proven = docs.sparkSession.sparkContext.broadcast((definition, whole_tokens(Tokenizer.from_str(definition))))

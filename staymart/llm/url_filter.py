@@ -67,6 +67,7 @@ def filter_urls(
     ``distrust`` in ``seeds``, which is where long lists belong. A null URL or one without ``://`` has an empty
     host and path and is allowed; null HTML has no links. Repeated rows each get a result. Other columns pass
     through, unless they are named like the added ones.
+    URLs and HTML of any length are read whole, and an empty table stays empty.
     """
     located = extend(
         wrap(pages, url=F.col(url_column), html=F.col(html_column)),
