@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from staymart.llm.frames import checkpoint
 from staymart.llm.text import readable, text_slices
-from staymart.llm.tokenizer import SLICE_BYTES, Encoder, merge_ranks, read_tokenizer
+from staymart.llm.tokenizer import Encoder, merge_ranks, read_tokenizer
 from staymart.operators.frames import aggregate, project, union_all
 
 ID_TYPE = np.dtype("<u4")
@@ -126,7 +126,7 @@ def pack_documents(
         encoder = None
         for batch in batches:
             encoder = encoder or Encoder(*tokenizer.value)
-            encoded = (ids for part in text_slices(batch["text"], SLICE_BYTES) for ids in encoder.encode(part))
+            encoded = (ids for part in text_slices(batch["text"]) for ids in encoder.encode(part))
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
                 yield Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end], dtype=ID_TYPE))
 
