@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from staymart.operators.frames import aggregate, project, union_all
 from staymart.operators.joins import lookup
-from staymart.sources.scratch import materialize
+from staymart.sources.scratch import loop_table, materialize
 
 
 def connected_components(edges: DataFrame, source: str, target: str) -> DataFrame:
@@ -18,10 +18,11 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
     Roots themselves and nodes without an edge to another node are not listed.
     """
     links = project(edges, node=f"greatest({source}, {target})", root=f"least({source}, {target})")
-    links = materialize(links.where("node <> root").distinct())
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
+    with loop_table(edges.sparkSession) as store:
+        links = store(links.where("node <> root").distinct())
+        while not _are_stars(links):
+            links = store(_small_star(_large_star(links)))
+        return materialize(links)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Working space for one application, in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
@@ -34,7 +34,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch tables that are made inside the block once it ends, so that a long run's do not pile up."""
-    with SharedPath(spark, _session_folder(spark, shared_folder(spark))).new_passing_folder("scope") as folder:
+    with _passing_folder(spark, "scope") as folder:
         entered = _scope.set(folder)
         try:
             yield
@@ -48,11 +48,33 @@ def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. It also gives later steps column
     pruning and a true size to choose their joins by.
     """
-    path = scratch_folder(frame.sparkSession, "table")
+    return _written(frame, scratch_folder(frame.sparkSession, "table"), *partition_by)
+
+
+@contextmanager
+def loop_table(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for the state of a loop. Each call frees the table of the call before, once its own is whole.
+
+    The last table is freed when the block ends, so a result has to be stored elsewhere by then.
+    """
+    with ExitStack() as latest:
+
+        def replace(frame: DataFrame) -> DataFrame:
+            with latest.pop_all():
+                return _written(frame, f"{latest.enter_context(_passing_folder(spark, 'loop'))}/table")
+
+        yield replace
+
+
+def _written(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     frame.write.partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def _passing_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    return SharedPath(spark, _session_folder(spark, shared_folder(spark))).new_passing_folder(label)
+
+
 @cache
 def _session_folder(spark: SparkSession, shared: str) -> str:
     return SharedPath(spark, shared).new_session_folder("staymart")
