@@ -1,33 +1,78 @@
-"""Neighbouring rows of ordered groups, without putting a whole group in one task."""
+"""Neighbouring rows of ordered groups, in one shuffle and without putting a whole group in one task.
+
+A few rows, picked by their hash, cut the order into slices, and each is the last row of its own slice. So the
+first row of a slice finds its predecessor among the cuts, and slices never have to meet.
+"""
 
 from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from staymart.operators.frames import Measures, aggregate, extend, project
+from staymart.sources.scratch import materialize
+
+ROWS_PER_SLICE = 100_000
+
+# Every task holds all cuts. Beyond this many, slices grow instead; any choice of cuts gives the same result.
+MAX_CUTS = (1 << 15) - 1
+
 
-from pyspark.sql import DataFrame
+class Cuts(NamedTuple):
+    """``size`` sort keys of real rows, stored in order as the one array of a one-row ``table``."""
 
-from staymart.operators.frames import extend
+    order: Sequence[str]
+    table: DataFrame
+    size: int
 
+    @classmethod
+    def pick(cls, rows: DataFrame, order: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE) -> "Cuts":
+        """About one key in ``rows_per_slice``, found in one pass. Only those keys leave their tasks."""
+        drawn = project(rows, key=f"struct({', '.join(order)})", draw=f"xxhash64({', '.join(order)})")
+        picked = drawn.where(f"draw % {rows_per_slice:d} = 0").distinct().orderBy("draw").limit(MAX_CUTS)
+        measured = Measures(size="max(size(keys))")
+        table = materialize(measured(aggregate(picked, [], keys="sort_array(collect_list(key))")))
+        return cls(order, table, measured.values["size"])
 
-def with_previous(events: DataFrame, group: str, time: str, ties: Sequence[str], carried: Sequence[str]) -> DataFrame:
+    def key(self, number: Column) -> Column:
+        """The key that ends the slice of this number, or null."""
+        return F.get(self.table.scalar(), number)
+
+    def in_slices(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``, the number of cuts that sort before the row, by a binary search that needs no shuffle."""
+        rows, own_key, found = extend(rows, _slice="0"), F.struct(*self.order), F.col("_slice")
+        for bit in reversed(range(self.size.bit_length())):
+            further = found + (1 << bit)
+            rows = rows.withColumn("_slice", F.when(self.key(further - 1) < own_key, further).otherwise(found))
+        return rows
+
+
+def with_previous(
+    events: DataFrame,
+    group: str,
+    time: str,
+    ties: Sequence[str],
+    carried: Sequence[str],
+    rows_per_slice: int = ROWS_PER_SLICE,
+) -> DataFrame:
     """Add ``previous``: a struct of the ``carried`` columns of the preceding event of the same group.
 
-    The result is that of ``lag`` over the group ordered by ``time`` and ``ties``. But slices are sorted
-    independently, and only a group's first and last event in each then meet to close the gaps. An event
-    without a time has no place in the order: it neither has nor is a predecessor.
+    The result is that of ``lag`` over the group ordered by ``time`` and ``ties``. An event without a time has no
+    place in the order: it neither has nor is a predecessor. The events are read twice, first at this call for the
+    cuts, so store them beforehand if they are costly to compute.
     """
-    previous = f"lag(IF({time} IS NULL, NULL, struct({', '.join(carried)})))"
-    in_slice = f"OVER (PARTITION BY {group}, _slice ORDER BY {', '.join([time, *ties])})"
-    sliced = extend(
-        in_slices(events, [group, time, *ties]),
-        previous=f"{previous} {in_slice}",
+    order = list(dict.fromkeys([time, *ties, *carried]))
+    cuts = Cuts.pick(events, list(dict.fromkeys([group, *order])), rows_per_slice)
+    in_slice = f"OVER (PARTITION BY {group}, _slice ORDER BY {', '.join(order)})"
+    linked = extend(
+        cuts.in_slices(events),
+        previous=f"lag(IF({time} IS NULL, NULL, struct({', '.join(carried)}))) {in_slice}",
         _is_first=f"lag(TRUE) {in_slice} IS NULL",
-        _is_last=f"lead(TRUE) {in_slice} IS NULL",
     )
-    # Inner events already know their predecessor and stay in their slice's partition.
-    across = f"OVER (PARTITION BY {group}, IF(_is_first OR _is_last, NULL, _slice) ORDER BY _slice, NOT _is_first)"
-    linked = extend(sliced, previous=f"IF(_is_first, {previous} {across}, previous)")
-    return linked.drop("_slice", "_is_first", "_is_last")
-
-
-def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``_slice``, which rises with the whole sort key and cuts the rows into parts of about equal size."""
-    return extend(rows.repartitionByRange(*order), _slice="spark_partition_id()")
+    if cuts.size:
+        cut = cuts.key(F.col("_slice") - 1)
+        follows_cut = F.col("_is_first") & cut[group].eqNullSafe(F.col(group)) & cut[time].isNotNull()
+        from_cut = F.struct(*(cut[name].alias(name) for name in carried))
+        linked = linked.withColumn("previous", F.when(follows_cut, from_cut).otherwise(F.col("previous")))
+    return linked.drop("_slice", "_is_first")

@@ -11,9 +11,14 @@ from staymart.operators.sequences import with_previous
 _SAME_TIME_ORDER = ["message_id", "lead_id", "sender_type", "message_channel"]
 
 
+def message_headers(messages: DataFrame) -> DataFrame:
+    """Who wrote each message, where and when: all that is needed to put a thread in order."""
+    return messages.select("thread_id", "created_at_utc", *_SAME_TIME_ORDER)
+
+
 def _timed_messages(messages: DataFrame) -> DataFrame:
     """The messages of threads, with ``response_time_minutes`` on staff messages that directly follow a guest's."""
-    threaded = messages.where("thread_id IS NOT NULL").select("thread_id", "created_at_utc", *_SAME_TIME_ORDER)
+    threaded = message_headers(messages).where("thread_id IS NOT NULL")
     carried = ["message_id", "sender_type", "created_at_utc"]
     minutes = elapsed_minutes("previous.created_at_utc", "created_at_utc")
     return project(

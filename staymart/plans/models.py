@@ -20,7 +20,7 @@ CHAINS = (("stg_threads", "identified_leads", "stg_leads"), ("stg_airbnb_reviews
 
 
 class Models:
-    """The models as DataFrames, each planned on first use. Only pricing the leads runs a job at that point.
+    """The models as DataFrames, each planned on first use. Only pricing leads and ordering messages run jobs then.
 
     ``models["name"] = frame`` puts a stored table in a model's place for the models planned after it.
     """
@@ -121,13 +121,19 @@ class Models:
     def dim_messages(self) -> DataFrame:
         return self.stg_messages
 
+    @cached_property
+    def message_headers(self) -> DataFrame:
+        """The messages without their content. Where copies have to be removed, that is done once for all readers."""
+        headers = messaging.message_headers(self.dim_messages)
+        return materialize(headers) if self.raw.repeats_keys else headers
+
     @cached_property
     def dim_threads(self) -> DataFrame:
-        return messaging.dim_threads(self.thread_spans, self.dim_messages)
+        return messaging.dim_threads(self.thread_spans, self.message_headers)
 
     @cached_property
     def staff_response_times(self) -> DataFrame:
-        return messaging.staff_response_times(self.dim_messages)
+        return messaging.staff_response_times(self.message_headers)
 
     # Properties
 

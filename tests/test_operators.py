@@ -8,13 +8,16 @@ from itertools import pairwise
 
 import pytest
 
+from staymart.operators import sequences
 from staymart.operators.components import connected_components
 from staymart.operators.frames import constant_table, empty_table, subtotals
 from staymart.operators.history import Versioning, changed_versions
 from staymart.operators.intervals import with_overlaps
 from staymart.operators.joins import join_children, lookup, upsert
 from staymart.operators.ranking import exact_quantiles, first_per_key, top_rows
-from staymart.operators.sequences import in_slices, with_previous
+from staymart.operators.sequences import Cuts, with_previous
+from staymart.sources.files import SharedPath
+from staymart.sources.scratch import loop_table
 from tests.support import at, bag, dicts, tuples
 
 
@@ -78,23 +81,45 @@ def test_salting_does_not_change_a_left_join(table, rows_per_salt):
 
 
 @pytest.mark.parametrize(("slices", "seconds"), [(1, 900), (7, 900), (200, 900), (7, 1)])
-def test_with_previous_equals_lag_for_any_slices(table, chance, settings, slices, seconds):
-    settings({"spark.sql.shuffle.partitions": slices, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_with_previous_equals_lag_for_any_slices(table, chance, slices, seconds):
     start = at("1969-12-31 23:55")
     times = [None, *(start + timedelta(seconds=chance.randrange(seconds)) for _ in range(60))]
-    events = [(chance.choice("hhhhhhab"), chance.choice(times), number) for number in range(300)]
+    events = [(chance.choice([*"hhhhhhab", None]), chance.choice(times), number) for number in range(300)]
     expected = {number: None for _, _, number in events}
-    for group in "hab":
+    for group in [*"hab", None]:
         ordered = sorted((time, number) for name, time, number in events if name == group and time is not None)
         expected |= {later: earlier for (_, earlier), (_, later) in pairwise(ordered)}
-    linked = with_previous(table("g STRING, t TIMESTAMP, id INT", events), "g", "t", ["id"], ["id"])
+    linked = with_previous(table("g STRING, t TIMESTAMP, id INT", events), "g", "t", ["id"], ["id"], 300 // slices)
     assert {row["id"]: row["previous"] and row["previous"]["id"] for row in dicts(linked)} == expected
 
 
-def test_a_thread_with_one_timestamp_spreads_over_slices(spark, settings):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_a_thread_with_one_timestamp_spreads_over_slices(spark):
     burst = spark.range(4000).selectExpr("'hot' AS g", "TIMESTAMP '2026-01-01' AS t", "id")
-    assert max(tuples(in_slices(burst, ["g", "t", "id"]), "_slice").values()) < 1000
+    assert max(tuples(Cuts.pick(burst, ["g", "t", "id"], 100).in_slices(burst), "_slice").values()) < 1000
+
+
+def test_events_are_shuffled_once_and_bounding_the_cuts_changes_nothing(spark, monkeypatch, capsys):
+    monkeypatch.setattr(sequences, "MAX_CUTS", 5)
+    twice = spark.range(200).selectExpr("'hot' AS g", "id DIV 2 AS t")
+    assert Cuts.pick(twice, ["g", "t"], 1).size == 5
+    linked = with_previous(twice, "g", "t", [], ["t"], rows_per_slice=1)
+    linked.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert tuples(linked, "t", linked["previous.t"].alias("before")) == bag(
+        (0, None), *((time, time) for time in range(100)), *((time, time - 1) for time in range(1, 100))
+    )
+    assert dicts(with_previous(twice.limit(0), "g", "t", [], ["t"])) == []
+
+
+def test_a_loop_keeps_only_its_latest_table(spark):
+    state, files = spark.range(3), []
+    with loop_table(spark) as replace:
+        for _ in range(3):
+            state = replace(state.selectExpr("id + 1 AS id"))
+            files.append(SharedPath(spark, state.inputFiles()[0]))
+        assert [file.exists() for file in files] == [False, False, True]
+        assert tuples(state) == bag((3,), (4,), (5,))
+    assert not files[-1].exists()
 
 
 def test_overlaps_equal_comparing_all_pairs(table, chance):

@@ -64,6 +64,14 @@ def test_marts_read_no_table_that_they_do_not_need_or_have_read_already(spark, d
     assert not {"raw_leads", "raw_transactions"} & set(scans(plan_of(quality.mart_quality_report(spark, damaged))))
 
 
+def test_the_mart_tests_remove_copies_of_messages_once(spark, damaged, plan_of):
+    assert "raw_messages" not in scans(plan_of(quality.mart_quality_report(spark, damaged)))
+
+
+def test_response_times_shuffle_the_message_headers_once(spark, damaged, plan_of):
+    assert plan_of(models_of(spark, damaged).staff_response_times, "simple").count("Exchange") == 1
+
+
 def test_threads_are_built_from_stored_staging_without_another_pass_over_the_messages(spark, damaged, plan_of):
     stored, direct = models_of(spark, damaged), models_of(spark, damaged).dim_threads
     stored.share("stg_threads", "stg_messages")
