@@ -9,7 +9,7 @@ from hashlib import md5
 
 import pytest
 
-from staymart.queries import histories, marts, quality, staging
+from staymart.queries import analyses, histories, marts, quality, staging
 from tests.support import at, bag, delivery, tuples, write_tables
 
 OLD, MID, NEW = "2025-11-01", "2025-12-15", "2026-01-15"
@@ -156,3 +156,38 @@ def test_values_are_those_worked_by_hand(spark, folder, query):
 def test_sources_are_counted_by_delivery_and_by_key(spark, folder):
     counts = quality.table_row_counts(spark, folder).where("source_name IN ('raw_properties', 'fees', 'raw_leads')")
     assert tuples(counts) == bag(("raw_properties", 5, 2), ("fees", 4, 2), ("raw_leads", 0, 0))
+
+
+def test_the_scorecard_credits_assignees_and_keeps_other_answers_under_nobody(spark, tmp_path):
+    def exchange(thread, lead, asked, answered):
+        shared = {"thread_uid": thread, "lead_uid": lead}
+        return [
+            delivery(OLD, uid=f"{thread}{time}", sender_type=sender, created_utc_date_time=time, **shared)
+            for sender, time in (("GUEST", asked), ("AGENCY", answered))
+        ]
+
+    messages = [
+        *exchange("t1", "l1", "2025-10-01T10:00:00", "2025-10-01T10:10:00"),
+        *exchange("t1", "l1", "2025-10-01T10:00:00", "2025-10-01T10:10:00"),
+        *exchange("t1", "l1", "2025-10-02T10:00:00", "2025-10-02T10:20:00"),
+        *exchange("t2", "l1", "2025-10-03T10:00:00", "2025-10-03T11:00:00"),
+        *exchange("t2", "l1", "2025-10-31T23:58:00", "2025-11-01T00:03:00"),
+        *exchange("t3", "l2", "2025-10-05T10:00:00", "2025-10-05T10:01:00"),
+        *exchange("t4", "l3", "2025-10-05T10:00:00", "2025-10-05T10:02:00"),
+        *exchange("t5", None, "2025-10-05T10:00:00", "2025-10-05T10:09:00"),
+        *exchange("t6", "l1", "yesterday", "2025-10-06T10:00:00"),
+    ]
+    leads = [
+        delivery(OLD, uid="l1", assignee={"uid": "left"}),
+        delivery(NEW, uid="l1", assignee={"uid": "e1"}),
+        delivery(NEW, uid="l2", assignee={"uid": "left"}),
+        delivery(NEW, uid="l3", assignee=BROKEN),
+    ]
+    staff = [listed("employees", "e1", {"firstName": "Ana", "lastName": "Nobody"})]
+    tables = write_tables(tmp_path, raw_messages=messages, raw_leads=leads, raw_agency_records=staff)
+    figures = ("response_count", "thread_count", "avg_minutes", "median_minutes", "p90_minutes")
+    assert tuples(analyses.staff_response_scorecard(spark, tables), "employee_id", "month_start", *figures) == bag(
+        ("e1", date(2025, 10, 1), 3, 2, 30.0, 20, 60),
+        ("e1", date(2025, 11, 1), 1, 1, 5.0, 5, 5),
+        (None, date(2025, 10, 1), 3, 3, 4.0, 2, 9),
+    )
