@@ -13,23 +13,22 @@ from staymart.sources.scratch import materialize
 
 SIEVE_BYTES = 16 << 20
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Switched on once per session, unless it has values of its own, and never off: other queries may be relying on them.
+SESSION_SWITCHES = (
+    # A write frees the shuffle files that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+    # A task that is run again may batch its rows differently. Its readers must then all start over.
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch",
+)
 
 
-def checkpoint(frame: DataFrame, *switched_on: str) -> DataFrame:
-    """Write a frame to the shared scratch folder, read it back, and free the shuffle files that led to it.
-
-    The ``switched_on`` settings hold during the write, unless the session has values of its own for them.
-    """
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Write a frame to the shared scratch folder, read it back, and free the shuffle files that led to it."""
     settings = frame.sparkSession.conf
-    unset = [name for name in (_FREE_SHUFFLES, *switched_on) if settings.get(name, None) is None]
-    for name in unset:
-        settings.set(name, "true")
-    try:
-        return materialize(frame)
-    finally:
-        for name in unset:
-            settings.unset(name)
+    for name in SESSION_SWITCHES:
+        if settings.get(name, None) is None:
+            settings.set(name, "true")
+    return materialize(frame)
 
 
 def wrap(frame: DataFrame, /, **working: Column) -> DataFrame:
@@ -44,7 +43,12 @@ def unwrap(frame: DataFrame, *results: str) -> DataFrame:
 
 
 def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """All rows whose key is ``wanted``, and a few others, found without a shuffle ahead of the exact join.
+    """All rows whose key is ``wanted``, and a few others, found without a shuffle ahead of the exact join."""
+    return rows.where(sieve(wanted, key))
+
+
+def sieve(wanted: DataFrame, key: str) -> Column:
+    """A condition that holds for every ``wanted`` key, null included, and for few others. It is never null.
 
     Wanted keys are hashed into a bitmap of at most ``SIEVE_BYTES``. The fuller it gets, the more others pass.
     """
@@ -53,13 +57,13 @@ def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     marks = project(wanted, word=f"{slot} DIV 64", bit=f"shiftleft(1L, int({slot} % 64))")
     marks, bitmap = aggregate(marks, ["word"], bits="bit_or(bit)").toArrow(), np.zeros(words, np.int64)
     bitmap[marks["word"].to_numpy()] = marks["bits"].to_numpy()
-    shipped = rows.sparkSession.sparkContext.broadcast(bitmap)
+    shipped = wanted.sparkSession.sparkContext.broadcast(bitmap)
 
     def is_marked(slots: pa.Array) -> pa.Array:
         word, bit = np.divmod(slots.to_numpy(), 64)
         return pa.array(shipped.value[word] >> bit & 1 == 1)
 
-    return rows.where(F.arrow_udf(is_marked, "BOOLEAN")(F.expr(slot)))
+    return F.arrow_udf(is_marked, "BOOLEAN")(F.expr(slot))
 
 
 def numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:

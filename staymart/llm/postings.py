@@ -17,9 +17,6 @@ from staymart.llm.text import SLICE_BYTES, binary_array, text_slices, utf8_of
 POSTINGS_PER_BUCKET = 250_000
 POSTINGS_IN_MEMORY = 1_000_000
 
-# A task that is run again may batch its rows differently. Its readers must then all start over.
-_RETRY_READERS = "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch"
-
 # Takes payloads, and returns all their keys end to end and the number of keys of each.
 KeyMaker = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -58,7 +55,7 @@ def shared_postings(rows: DataFrame, post: Callable[[pa.RecordBatch], np.ndarray
 
     packed = rows.mapInArrow(pack, "bucket BIGINT, postings BINARY")
     shared = packed.groupBy("bucket").applyInArrow(match, "key BIGINT, item BIGINT")
-    return checkpoint(shared.distinct(), _RETRY_READERS)
+    return checkpoint(shared.distinct())
 
 
 def _sift(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
