@@ -85,6 +85,31 @@ def test_a_window_with_too_much_room_is_topped_up_and_a_long_document_is_cut():
     assert windows_of(Packer(10, 1, max_padding=2), [7, 6, 23]) == [[7, 3], [10], [10], [3, 3]]
 
 
+def plainly_packed(lengths: list[int], size: int, open_windows: int, max_padding: int) -> list[list[int]]:
+    """Best fit by looking at every open window. Of equally full ones, the one that has waited longest is chosen."""
+    emitted, waiting = [], []
+    for left in lengths:
+        while left:
+            fitting = [window for window in waiting if sum(window) + left <= size]
+            if not fitting and (len(waiting) < open_windows or left >= size):
+                window = []
+            else:
+                waiting.remove(window := max(fitting or waiting, key=sum))
+            if window and not fitting and size - sum(window) <= max_padding:
+                emitted.append(window)
+                continue
+            window.append(min(left, size - sum(window)))
+            left -= window[-1]
+            (emitted if sum(window) == size else waiting).append(window)
+    return emitted + sorted(waiting, key=sum, reverse=True)
+
+
+@given(st.lists(st.integers(1, 70), min_size=10), st.integers(1, 5), st.integers(0, 31))
+def test_placement_equals_a_plain_packer(lengths, open_windows, max_padding):
+    limits = (32, open_windows, max_padding)
+    assert windows_of(Packer(*limits), lengths) == plainly_packed(lengths, *limits)
+
+
 @given(st.lists(st.integers(1, 70)), st.integers(1, 5), st.integers(0, 8))
 def test_only_the_open_windows_stay_loose_and_merging_leaves_one(lengths, open_windows, max_padding):
     packer = Packer(32, open_windows, max_padding)
