@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from staymart.llm.arrays import GOLDEN, scramble, shingle_hashes, sorted_sets
 from staymart.llm.candidates import BLOCK_ITEMS, Candidates
-from staymart.llm.frames import checkpoint, unwrap, wrap
+from staymart.llm.frames import checkpoint, sieve, sieved, unwrap, wrap
 from staymart.llm.overlap import SortedSets
 from staymart.llm.postings import shared_postings, text_postings
 from staymart.llm.text import WORD_CHARACTER, fingerprint, utf8_of
 from staymart.llm.union_find import with_leaders
-from staymart.operators.frames import aggregate, extend, project
-from staymart.operators.joins import join_nulls_equal, lookup, matching
+from staymart.operators.frames import aggregate, extend, project, union_all
+from staymart.operators.joins import join_nulls_equal, lookup
 
 # A bin's value is a hash below the number of the probe that found it, so that the earliest probe wins.
 _HASH_BITS = 24
@@ -135,7 +135,10 @@ def dedup_lines(
 
     surplus = lookup(suspects, leaders, ["node"], "inner").where("NOT place <=> leader").select("place.*")
     removed = checkpoint(aggregate(surplus, ["id", "text_hash"], removed_lines="sort_array(collect_set(line_no))"))
-    return _without_lines(join_nulls_equal(keyed.drop("text"), removed, ["id", "text_hash"], "left"), text_column)
+    # Only the documents that may lose a line are shuffled to meet their list.
+    rows, is_touched = keyed.drop("text"), sieve(removed, "xxhash64(id, text_hash)")
+    touched = join_nulls_equal(rows.where(is_touched), removed, ["id", "text_hash"], "left")
+    return _without_lines(union_all([touched, rows.where(~is_touched)]), text_column)
 
 
 def _suspect_lines(docs: DataFrame, similarity: LineSimilarity) -> tuple[DataFrame, DataFrame]:
@@ -148,8 +151,9 @@ def _suspect_lines(docs: DataFrame, similarity: LineSimilarity) -> tuple[DataFra
 
     posted = project(lines, "item", "payload", occurrence="xxhash64(id, text_hash, line_no)")
     shared = shared_postings(posted, similarity.postings, count * (similarity.bands + 1))
+    wanted = checkpoint(project(shared, item="if(key % 2 = 0, key, item)").distinct())
     suspects = project(
-        matching(lines, project(shared, item="if(key % 2 = 0, key, item)"), ["item"]),
+        lookup(sieved(lines, wanted, "item"), wanted, ["item"], "left_semi"),
         "item",
         "payload",
         place="struct(id IS NULL AS unnamed, id, text_hash, line_no)",

@@ -105,3 +105,11 @@ def test_a_run_that_died_resumes_after_its_last_finished_stage(spark, tmp_path,
 
 def test_the_file_runs_as_a_script():
     assert "--output" in subprocess.check_output([sys.executable, corpus_pipeline.__file__, "--help"], text=True)
+
+
+def test_documents_that_lose_no_line_are_neither_shuffled_nor_judged_again(spark, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = frame(spark, [(1, "a shared line\nand its own"), (2, "a shared line")])
+    corpus_pipeline.remove_duplicate_lines(spark, checkpoint(docs), "").explain()
+    untouched = capsys.readouterr().out.split("\n   +- ")[-1]
+    assert "Exchange" not in untouched and untouched.count("ArrowEvalPython") == 1
