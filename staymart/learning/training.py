@@ -1,10 +1,11 @@
 """What the models share: the held-out split and a classifier that copes with too little data."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from staymart.operators.frames import aggregate, project
+from staymart.sources.scratch import scratch_folder
 
 
 def is_holdout(key: str) -> str:
@@ -22,5 +23,8 @@ def with_probability(examples: DataFrame, label: str, learner: LogisticRegressio
     rows, positives = aggregate(training, [], rows="count(*)", positives="count_if(label = 1)").first()
     if positives in (0, rows):
         return project(examples, "*", probability=f"{positives + 1}L / {rows + 2}L")
-    scored = learner.fit(training).transform(examples)
+    # A fresh model's training summary holds the session, which cannot be sent to tasks once it has observed metrics.
+    # The saved model has no summary.
+    learner.fit(training).save(folder := scratch_folder(examples.sparkSession, "model"))
+    scored = LogisticRegressionModel.load(folder).transform(examples)
     return scored.select(*examples.columns, vector_to_array("probability")[1].alias("probability"))

@@ -8,7 +8,9 @@ from statistics import fmean, median
 
 import pytest
 
+from staymart.operators.frames import Measures
 from staymart.queries import analyses, staging
+from staymart.sources.scratch import materialize
 from tests.support import delivery, dicts, read_rows, write_tables
 
 
@@ -141,3 +143,9 @@ def test_reviews_are_read_to_their_end_in_any_script_and_case(spark, tmp_path):
         scores[review["review_id"].split("/")[0]].add(review["probability"])
     assert all(len(distinct) == 1 for distinct in scores.values()) and scores["Dirty room"] == scores["DIRTY ROOM"]
     assert min(scores["Dirty room"] | scores["很脏"]) > max(scores["Lovely room"] | scores["很好"])
+
+
+def test_a_model_scores_in_a_session_that_has_observed_metrics(spark, tmp_path):
+    materialize(Measures(rows="count(*)")(spark.range(1)))
+    leads = [delivery(uid=str(number), status="BOOKED" if number % 2 else "CLOSED") for number in range(20)]
+    assert len(dicts(analyses.lead_conversion_model(spark, write_tables(tmp_path, raw_leads=leads)))) == 20
