@@ -2,11 +2,11 @@
 
 A document leaves the cascade at the first rule that rejects it. For independent rules the cheapest order is
 by rejections per unit of cost, and both are estimated on a sample. The order changes the work done and which
-rule gets the blame, never the verdict.
+rule gets the blame, never the verdict. A count that several rules or a report need is taken once per text.
 """
 
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staymart.llm.frames import unwrap, wrap
 from staymart.llm.text import count_words, map_texts, readable, text_slices
 from staymart.llm.text_measures import (
     count_capitals,
@@ -30,13 +31,22 @@ SAMPLE_ROWS = 2000
 
 _PROFILE_TASKS = 2
 
+# Takes an array of texts, and returns one number per text.
+Measure = Callable[[pa.Array], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Rule:
-    """A named test that takes an array of texts and tells which of them it rejects."""
+    """A named test that tells which texts it rejects. It takes their ``measures``, or with none the texts."""
 
     name: str
-    rejects: Callable[[pa.Array], np.ndarray]
+    rejects: Callable[..., np.ndarray]
+    measures: Sequence[Measure] = ()
+
+    def apply(self, texts: pa.Array, known: dict[Measure, np.ndarray]) -> np.ndarray:
+        """Which texts are rejected. Measures that are not ``known`` yet are taken and added there."""
+        known.update({measure: measure(texts) for measure in self.measures if measure not in known})
+        return self.rejects(*[known[measure] for measure in self.measures] or [texts])
 
 
 @dataclass(frozen=True)
@@ -48,20 +58,23 @@ class RuleProfile:
     cost: float
 
 
-def _odd_word_length(texts: pa.Array) -> np.ndarray:
-    characters, words = count_word_characters(texts), count_words(texts)
+def _over_half(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    return 2 * part > whole
+
+
+def _odd_word_length(characters: np.ndarray, words: np.ndarray) -> np.ndarray:
     return (characters < 3 * words) | (characters > 12 * words)
 
 
 # In the manner of Rae et al. (2021), without rules that depend on the language.
 PROSE_RULES = (
-    Rule("too_few_words", lambda texts: count_words(texts) < 50),
-    Rule("repeated_phrases", lambda texts: 2 * count_repeated_words(texts) > count_words(texts)),
-    Rule("repeated_lines", lambda texts: 2 * count_duplicate_lines(texts) > count_lines(texts)),
-    Rule("many_symbols", lambda texts: 10 * count_symbols(texts) > count_words(texts)),
-    Rule("odd_word_length", _odd_word_length),
-    Rule("mostly_capitals", lambda texts: 2 * count_capitals(texts) > count_word_characters(texts)),
-    Rule("few_letters", lambda texts: 2 * count_non_letters(texts) > count_word_characters(texts)),
+    Rule("too_few_words", lambda words: words < 50, (count_words,)),
+    Rule("repeated_phrases", _over_half, (count_repeated_words, count_words)),
+    Rule("repeated_lines", _over_half, (count_duplicate_lines, count_lines)),
+    Rule("many_symbols", lambda symbols, words: 10 * symbols > words, (count_symbols, count_words)),
+    Rule("odd_word_length", _odd_word_length, (count_word_characters, count_words)),
+    Rule("mostly_capitals", _over_half, (count_capitals, count_word_characters)),
+    Rule("few_letters", _over_half, (count_non_letters, count_word_characters)),
 )
 
 
@@ -78,7 +91,7 @@ def profile_rules(
             for texts in text_slices(batch["text"]):
                 for position, rule in enumerate(rules):
                     started = time.thread_time()
-                    rejected = int(rule.rejects(texts).sum())
+                    rejected = int(rule.apply(texts, {}).sum())
                     trial = [position, len(texts), rejected, time.thread_time() - started]
                     yield pa.record_batch([[value] for value in trial], ["position", "tried", "rejected", "seconds"])
 
@@ -93,26 +106,41 @@ def profile_rules(
     return sorted(profiles, key=lambda profile: (-profile.rejection_rate / max(profile.cost, 1e-12), profile.cost))
 
 
-def first_rejection(texts: pa.Array, cascade: Sequence[Rule]) -> pa.Array:
+def first_rejection(
+    texts: pa.Array, cascade: Sequence[Rule], known: Mapping[Measure, np.ndarray] | None = None
+) -> pa.Array:
     """The name of the first rule to reject each text, or null. A rule sees only what those before it let pass."""
-    names, passing = np.full(len(texts), None), np.arange(len(texts))
+    names, passing, known = np.full(len(texts), None), np.arange(len(texts)), dict(known or {})
     for rule in cascade:
-        if len(passing):
-            rejected = rule.rejects(texts)
+        if len(passing) and (rejected := rule.apply(texts, known)).any():
             names[passing[rejected]] = rule.name
             passing, texts = passing[~rejected], texts.filter(~rejected)
+            known = {measure: values[~rejected] for measure, values in known.items()}
     return pa.array(names, pa.string())
 
 
 def apply_quality_rules(
-    docs: DataFrame, rules: Sequence[Rule] = PROSE_RULES, text_column: str = "text", sample_rows: int = SAMPLE_ROWS
+    docs: DataFrame,
+    rules: Sequence[Rule] = PROSE_RULES,
+    text_column: str = "text",
+    sample_rows: int = SAMPLE_ROWS,
+    reported: Mapping[str, Measure] | None = None,
 ) -> DataFrame:
     """Add ``rejected_by``, a rule that rejects the whole text or null, and ``kept``. Only the sample is shuffled.
 
+    The ``reported`` counts are added under their names for every text, rejected or not, and the rules reuse them.
     Every row is judged on its own text, repeated rows too, and a null text as an empty one. Other columns
     pass through, unless they are named like the added ones.
     Texts of any length are read whole, and an empty table stays empty.
     """
     cascade = [profile.rule for profile in profile_rules(docs, rules, text_column, sample_rows)]
-    verdict = map_texts(text_column, lambda texts: first_rejection(texts, cascade), "STRING")
-    return docs.withColumn("rejected_by", verdict).withColumn("kept", F.isnull("rejected_by"))
+    counts = dict(reported or {})
+
+    def judge(texts: pa.Array) -> pa.Array:
+        known = {measure: measure(texts) for measure in counts.values()}
+        columns = [known[measure].astype(np.int64) for measure in counts.values()]
+        return pa.StructArray.from_arrays([*columns, first_rejection(texts, cascade, known)], [*counts, "rejected_by"])
+
+    fields = ", ".join([*(f"{name} BIGINT" for name in counts), "rejected_by STRING"])
+    judged = wrap(docs, verdict=map_texts(text_column, judge, fields)).select("original", "verdict.*")
+    return unwrap(judged.withColumn("kept", F.isnull("rejected_by")), *counts, "rejected_by", "kept")

@@ -12,7 +12,7 @@ from staymart.llm.quality import apply_quality_rules
 from staymart.llm.sentence_pieces import decode_pieces, encode_pieces
 from staymart.llm.sharding import assign_shards
 from staymart.llm.text import fingerprint, word_count
-from staymart.llm.text_measures import text_statistics
+from staymart.llm.text_measures import TEXT_STATISTICS
 from staymart.llm.token_counts import count_tokens
 from staymart.llm.toxicity import fit_toxicity
 from staymart.llm.url_filter import UrlRule, filter_urls
@@ -70,9 +70,9 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document passes the prose rules, with its counts and whether length or repetition fails it."""
-    judged = apply_quality_rules(read_corpus(spark, sf_dir)).withColumn("counts", text_statistics("text"))
-    base_failed = "counts.n_words < 50 OR 2 * counts.n_repeat_words > counts.n_words"
-    return project(judged, "doc_id", "counts.*", base_failed=base_failed, kept="kept")
+    judged = apply_quality_rules(read_corpus(spark, sf_dir), reported=TEXT_STATISTICS)
+    base_failed = "n_words < 50 OR 2 * n_repeat_words > n_words"
+    return project(judged, "doc_id", *TEXT_STATISTICS, base_failed=base_failed, kept="kept")
 
 
 def shard_layout(spark: SparkSession, sf_dir: str) -> DataFrame:

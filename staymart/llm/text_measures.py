@@ -5,10 +5,9 @@ import string
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
 
 from staymart.llm.arrays import sorted_distinct, sums_between
-from staymart.llm.text import WORD_CHARACTER, count_words, is_space, map_texts, split_words, utf8_of
+from staymart.llm.text import WORD_CHARACTER, count_words, is_space, split_words, utf8_of
 
 SYMBOLS = "#*$%&|<>"
 PHRASE_WORDS = 3
@@ -64,20 +63,14 @@ def count_repeated_words(texts: pa.Array) -> np.ndarray:
     return np.bincount(words.owners[covered], minlength=len(texts))
 
 
-def text_statistics(text: Column | str) -> Column:
-    """A struct of the counts that a quality report shows for every document."""
-    measures = {
-        "n_words": count_words,
-        "word_chars": count_word_characters,
-        "n_symbols": count_symbols,
-        "n_dup_lines": count_duplicate_lines,
-        "n_repeat_words": count_repeated_words,
-    }
-
-    def measure_all(texts: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays([measure(texts) for measure in measures.values()], list(measures))
-
-    return map_texts(text, measure_all, ", ".join(f"{name} BIGINT" for name in measures))
+# The counts that a quality report shows for every document.
+TEXT_STATISTICS = {
+    "n_words": count_words,
+    "word_chars": count_word_characters,
+    "n_symbols": count_symbols,
+    "n_dup_lines": count_duplicate_lines,
+    "n_repeat_words": count_repeated_words,
+}
 
 
 def _count_ascii(texts: pa.Array, characters: str) -> np.ndarray:

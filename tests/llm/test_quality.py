@@ -74,6 +74,24 @@ def test_a_rule_sees_only_what_earlier_rules_let_pass():
     assert seen == [["ab", "b", "a"], ["b"]]
 
 
+def test_a_count_is_taken_once_and_only_for_the_texts_that_reach_it():
+    measured = []
+
+    def length(texts):
+        measured.append(texts.to_pylist())
+        return np.array(list(map(len, measured[-1])))
+
+    cascade = [
+        Rule("marked", lambda texts: np.array(["!" in text for text in texts.to_pylist()])),
+        Rule("short", lambda size: size < 2, [length]),
+        Rule("long", lambda size: size > 2, [length]),
+    ]
+    texts, verdicts = pa.array(["a!", "a", "abc", "ab"]), ["marked", "short", "long", None]
+    assert first_rejection(texts, cascade).to_pylist() == verdicts
+    assert first_rejection(texts, cascade, {length: np.array([2, 1, 3, 2])}).to_pylist() == verdicts
+    assert measured == [["a", "abc", "ab"]]
+
+
 def test_rules_are_ordered_by_rejections_per_cost(spark):
     def rule(name: str, tenths_rejected: int, seconds: float) -> Rule:
         def rejects(texts):
