@@ -88,8 +88,10 @@ def shard_layout(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many of each document's words go into a mix as large as the corpus, weighted by ``SOURCE_WEIGHTS``."""
-    docs = read_corpus(spark, sf_dir)
-    mixed = mix_sources(docs, cycling_weights(docs, SOURCE_WEIGHTS), word_count("text"))
+    docs = read_corpus(spark, sf_dir).withColumn("words", word_count("text"))
+    counted = checkpoint(project(docs, "doc_id", "source", "words", text_hash="xxhash64(text)"))
+    weights = cycling_weights(counted, SOURCE_WEIGHTS)
+    mixed = mix_sources(counted, weights, counted["words"], key_columns=("doc_id", "text_hash"))
     return project(mixed, "doc_id", "size", "source_size", "target", taken="size * copies", copies="copies")
 
 

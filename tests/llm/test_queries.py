@@ -4,6 +4,8 @@ import zlib
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -12,7 +14,7 @@ from staymart.llm import queries, queries_sql
 from staymart.llm.sentence_pieces import read_piece_model
 from staymart.llm.tokenizer import read_tokenizer
 from tests.llm.support import words_of
-from tests.support import assert_matches_sql, dicts, read_rows, tuples
+from tests.support import assert_matches_sql, bag, dicts, read_rows, tuples
 
 
 @pytest.fixture(scope="module")
@@ -75,6 +77,26 @@ def test_the_mix_is_as_large_as_the_corpus_and_meets_each_target(spark, folder,
     assert taken == pytest.approx(targets, abs=max(row["size"] for row in rows) / 2)
 
 
+def test_a_null_text_is_sharded_and_mixed_as_an_empty_one(spark, tmp_path):
+    rows = {"doc_id": [1, 2, 3], "text": [None, "", "two words"], "source": [None, "a", "a"]}
+    pq.write_table(pa.table(rows), tmp_path / "documents.parquet")
+    assert tuples(queries.shard_layout(spark, str(tmp_path)), "doc_id", "size") == bag((1, 8), (2, 8), (3, 17))
+    mixed = queries.source_mix(spark, str(tmp_path))
+    assert tuples(mixed, "doc_id", "size", "target", "taken") == bag((1, 0, 0.0, 0), (2, 0, 2.0, 0), (3, 2, 2.0, 2))
+    assert not any("documents.parquet" in file for file in mixed.inputFiles())
+
+
+def test_every_document_comes_back_once_and_no_line_twice(spark, folder, docs):
+    rows, seen = dicts(queries.deduplicated_lines(spark, folder)), Counter()
+    assert sorted(row["doc_id"] for row in rows) == sorted(docs)
+    for row in rows:
+        lines, removed = docs[row["doc_id"]]["text"].split("\n"), set(row["removed_lines"])
+        kept = [line for number, line in enumerate(lines) if number not in removed]
+        assert (row["text"], row["n_lines"]) == ("\n".join(kept), len(lines))
+        seen.update(filter(words_of, kept))
+    assert set(seen.values()) == {1}
+
+
 def test_toxicity_is_accurate_on_held_out_labels(spark, samples):
     folder = str(samples / "sf0.1")
     truth = {row["doc_id"]: row["toxic"] for row in read_rows(folder, "labels")}
