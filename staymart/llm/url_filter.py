@@ -5,19 +5,23 @@ Distrust flows against links from blocked hosts, to those that point at them (Kr
 Rank", 2006). Everything here is built-in DataFrame code.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from math import isfinite, ulp
 from typing import Literal
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.sql import literal
 from staymart.llm.frames import checkpoint, unwrap, wrap
-from staymart.operators.frames import aggregate, extend, project, union_all
-from staymart.operators.joins import lookup
+from staymart.operators.frames import Measures, aggregate, extend, project, union_all
+from staymart.operators.joins import ROWS_PER_SALT, lookup
+from staymart.sources.scratch import loop_table
 
+_SENDER = ("trusting", "host")
 _HOST_AND_PATH = literal(r"://([^/?#]*+)([^?#]*+)")
 _LINKED_HOST = literal(r"""(?i)<a(?=\s)[^<>]*?\shref\s*+=\s*+["']?+\s*+(?:https?:)?//([^/?#"'\s<>]++)""")
 
@@ -98,44 +102,77 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.where("source <> '' AND source <> target").distinct()
 
 
-def propagate(links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()) -> DataFrame:
+def propagate(
+    links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation(), links_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
     """The ``trust`` and ``distrust`` of every ``host`` that the seeds' weight reaches over distinct links.
 
-    Scores are the sum of waves. Each wave is one join and one sum, and is written to shared storage. Weight
-    that reaches a host with nowhere to go stays there. Waves go on until all later ones together could neither
-    add more than the tolerance to a score nor, but for rounding, change a verdict. Seeds must be finite.
+    Scores are the sum of waves. One table in shared storage holds each host's latest wave and running score, and
+    replaces the table before it. The links are shuffled once for all waves, a hub's in parts of ``links_per_salt``.
+    Weight that reaches a host with nowhere to go stays there. Waves go on until all later ones together could
+    neither add more than the tolerance to a score nor, but for rounding, change a verdict. Seeds must be finite.
     """
+    flows, hubs = _flows(links, propagation.damping, links_per_salt)
+    seeded = seeds.selectExpr("host", "stack(2, TRUE, double(trust), FALSE, double(distrust)) AS (trusting, weight)")
+
+    with loop_table(links.sparkSession) as store, _passing_on(flows, hubs) as pass_on:
+
+        def add_wave(wave: DataFrame, *earlier: DataFrame) -> tuple[DataFrame, list[float]]:
+            rows = union_all([extend(wave, score="weight"), *earlier])
+            moving = Measures(trust="sum(if(trusting, weight, 0))", distrust="sum(if(trusting, 0, weight))")
+            stored = store(moving(aggregate(rows, _SENDER, weight="sum(weight)", score="sum(score)")))
+            return stored, [_weight_ahead(moving.values[kind], propagation.damping) for kind in ("trust", "distrust")]
+
+        (state, ahead), bound = add_wave(seeded.where("weight > 0")), propagation.tolerance
+        while True:
+            while max(ahead) > bound:
+                state, ahead = add_wave(pass_on(state.where("weight > 0")), state.drop("weight"))
+            scores = aggregate(
+                state, ["host"], trust="sum(if(trusting, score, 0))", distrust="sum(if(trusting, 0, score))"
+            )
+            # A score that tends to exactly the margin stays in doubt until what is ahead is lost in rounding.
+            if max(ahead) < ulp(1.0) or _in_doubt(scores, flows, *ahead, propagation.margin).isEmpty():
+                return checkpoint(scores)
+            bound = max(ahead) / 10
+
+
+def _flows(links: DataFrame, damping: float, links_per_salt: int) -> tuple[DataFrame, DataFrame]:
+    """Each link in both directions with its ``share`` and ``salt``, and the hubs with their number of ``salts``."""
     both_ways = "stack(2, TRUE, source, target, FALSE, target, source) AS (trusting, host, neighbour)"
-    flows, key = checkpoint(links).selectExpr(both_ways), ["trusting", "host"]
-    flows = checkpoint(lookup(flows, aggregate(flows, key, share=f"double({propagation.damping}) / count(*)"), key))
-
-    wave = seeds.selectExpr("host", "stack(2, TRUE, double(trust), FALSE, double(distrust)) AS (trusting, weight)")
-    wave = checkpoint(aggregate(wave.where("weight > 0"), key, weight="sum(weight)"))
-    parts, ahead, bound = [_as_scores(wave)], _weight_ahead(wave, propagation.damping), propagation.tolerance
-    while True:
-        while max(ahead) > bound:
-            passed = project(lookup(flows, wave, key, "inner"), "trusting", host="neighbour", weight="weight * share")
-            wave = checkpoint(aggregate(passed, key, weight="sum(weight)"))
-            parts.append(_as_scores(wave))
-            ahead = _weight_ahead(wave, propagation.damping)
-
-        scores = checkpoint(aggregate(union_all(parts), ["host"], trust="sum(trust)", distrust="sum(distrust)"))
-        # A score that tends to exactly the margin stays in doubt until what is ahead is lost in rounding.
-        if max(ahead) < ulp(1.0) or _in_doubt(scores, flows, *ahead, propagation.margin).isEmpty():
-            return scores
-        parts, bound = [scores], max(ahead) / 10
-
-
-def _as_scores(wave: DataFrame) -> DataFrame:
-    return project(wave, "host", trust="if(trusting, weight, 0)", distrust="if(trusting, 0, weight)")
-
-
-def _weight_ahead(wave: DataFrame, damping: float) -> list[float]:
-    """The most trust and distrust that all later waves can hold, as each has at most ``damping`` of the last."""
-    moving = dict(aggregate(wave, ["trusting"], weight="sum(weight)").collect())
-    if not all(map(isfinite, moving.values())):
+    flows = checkpoint(links).selectExpr(both_ways)
+    senders = checkpoint(
+        aggregate(flows, _SENDER, share=f"double({damping}) / count(*)", salts=f"ceil(count(*) / {links_per_salt:d})")
+    )
+    salted = extend(lookup(flows, senders, _SENDER), salt="pmod(xxhash64(neighbour), salts)")
+    return checkpoint(salted.drop("salts")), checkpoint(senders.where("salts > 1").drop("share"))
+
+
+@contextmanager
+def _passing_on(flows: DataFrame, hubs: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A step from one wave to the weights of the next, which moves the wave to the links and not the links.
+
+    The links stay sorted on the executors' disks. Parts that are lost with one are dealt again from the table.
+    """
+    key, parts = [*_SENDER, "salt"], int(flows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = flows.repartition(parts, *key).sortWithinPartitions(*key).persist(StorageLevel.DISK_ONLY)
+
+    def pass_on(wave: DataFrame) -> DataFrame:
+        salted = extend(lookup(wave, hubs, _SENDER), salt="explode(sequence(0L, coalesce(salts, 1) - 1))")
+        return project(dealt.join(salted, key), "trusting", host="neighbour", weight="weight * share")
+
+    try:
+        # Spark relies on the layout of a cached table only once it has been computed.
+        dealt.count()
+        yield pass_on
+    finally:
+        dealt.unpersist()
+
+
+def _weight_ahead(moving: float | None, damping: float) -> float:
+    """The most weight that all later waves can hold, as each has at most ``damping`` of the last."""
+    if not isfinite(moving or 0.0):
         raise ValueError("Propagation ends only with finite seeds.")
-    return [moving.get(trusting, 0.0) * damping / (1 - damping) for trusting in (True, False)]
+    return (moving or 0.0) * damping / (1 - damping)
 
 
 def _in_doubt(scores: DataFrame, flows: DataFrame, trust: float, distrust: float, margin: float) -> DataFrame:

@@ -1,13 +1,14 @@
 """URL rules worked by hand, and link propagation against solving the linear system. All hosts are made up."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from staymart.llm.queries import URL_RULES
-from staymart.llm.url_filter import Propagation, UrlRule, filter_urls, propagate
+from staymart.llm.url_filter import Propagation, UrlRule, _flows, _passing_on, filter_urls, propagate
 from tests.llm.support import frame
 from tests.support import bag, dicts, tuples
 
@@ -100,7 +101,8 @@ def test_a_seed_that_would_never_fade_is_refused(spark, weight):
         filter_urls(pages(spark, [linking("a.test")]), [], seeds)
 
 
-def test_scores_are_personalised_pagerank_along_and_against_the_links(spark):
+@pytest.mark.parametrize("links_per_salt", [2, 1000])
+def test_scores_are_personalised_pagerank_along_and_against_the_links(spark, links_per_salt):
     chance, hosts = random.Random(11), 30
     links = {tuple(chance.sample(range(hosts), 2)) for _ in range(60)} | {(host, 0) for host in range(1, 12)}
     adjacent, seeded = np.zeros((hosts, hosts)), np.zeros((2, hosts))
@@ -111,6 +113,7 @@ def test_scores_are_personalised_pagerank_along_and_against_the_links(spark):
         frame(spark, [tuple(map(str, link)) for link in links], source=TEXT, target=TEXT),
         frame(spark, list(zip(map(str, range(hosts)), *seeded)), host=TEXT, trust=NUMBER, distrust=NUMBER),
         Propagation(damping=0.5, tolerance=0.002),
+        links_per_salt,
     )
     found = np.zeros((2, hosts))
     for row in dicts(scores):
@@ -120,6 +123,24 @@ def test_scores_are_personalised_pagerank_along_and_against_the_links(spark):
         assert score == pytest.approx(np.linalg.solve(np.eye(hosts) - 0.5 * steps.T, seeds), abs=0.003)
 
 
+def test_a_hub_is_split_and_a_wave_moves_no_link(spark, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    flows, hubs = _flows(spark.range(400).selectExpr("'hub' AS source", "string(id) AS target"), 0.5, 50)
+    assert max(tuples(flows, "trusting", "host", "salt").values()) < 100
+    with _passing_on(flows, hubs) as pass_on:
+        passed = pass_on(frame(spark, [(True, "hub", 800.0)], trusting=pa.bool_(), host=TEXT, weight=NUMBER))
+        passed.explain()
+        above_links = re.search(r"(?s)SortMergeJoin.*?InMemoryTableScan", capsys.readouterr().out).group()
+        assert "Exchange" not in above_links
+        assert tuples(passed) == bag(*((True, str(host), 1.0) for host in range(400)))
+
+
+def test_blocking_wins_between_rules_of_equal_length(spark):
+    rules = [UrlRule("allow", "a.test", "/"), UrlRule("block", "test", "/x/")]
+    judged = filter_urls(pages(spark, [("http://a.test/x/", None)]), rules)
+    assert tuples(judged, "rule", "verdict") == bag(("test/x/", "block"))
+
+
 def test_no_pages_and_no_rules(spark):
     assert dicts(filter_urls(pages(spark, []), URL_RULES)) == []
     judged = filter_urls(pages(spark, [linking("a.test", "b.test")]), [])
