@@ -6,22 +6,23 @@ marts. So they survive a crash or a failed gate in between, and add up over any
 
 from pyspark.sql import DataFrame
 
-from staymart.operators.frames import empty_table, project, union_all
-from staymart.sources.schemas import SOURCES
+from staymart.operators.frames import aggregate, empty_table, signed
+from staymart.sources.schemas import RAW_COLUMNS, SCHEMAS, SOURCES
 from staymart.sources.warehouse import Warehouse
 
 
 class PendingChanges:
-    """Per source, the keys and parents of the rows that arrived and of those that they replaced."""
+    """Per source, the rows that merges brought, with a ``_sign`` of 1, and those that they replaced, with -1.
+
+    A record that was delivered again as it stood has one row, with 0.
+    """
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
 
-    def add(self, source: str, arrived: DataFrame, replaced: DataFrame) -> DataFrame:
-        """Enter a merge and read that entry back. Only arrivals have an ``arrived_at``."""
-        links = SOURCES[source].links
-        entry = union_all([project(arrived, *links, arrived_at="loaded_at"), replaced.select(*links)])
-        return self._warehouse.append(f"changes.{source}", entry)
+    def add(self, source: str, merged: DataFrame, replaced: DataFrame) -> DataFrame:
+        """Enter a merge of one row per key, and read that entry back."""
+        return self._warehouse.append(f"changes.{source}", _offset(source, signed(merged, replaced)))
 
     def add_everything(self, source: str) -> None:
         """Enter that a source was written whole."""
@@ -33,12 +34,26 @@ class PendingChanges:
     def exist(self, source: str) -> bool:
         return self._warehouse.has(f"changes.{source}") or self.are_everything(source)
 
-    def read(self, source: str) -> DataFrame:
-        """The rows entered by ``add``, with repeats."""
+    def delivered(self, source: str) -> DataFrame:
+        """All rows entered by ``add``."""
         if self._warehouse.has(f"changes.{source}"):
             return self._warehouse.read(f"changes.{source}")
-        return empty_table(self._warehouse.spark, ", ".join(f"{link} STRING" for link in SOURCES[source].links))
+        return empty_table(self._warehouse.spark, f"{SCHEMAS[SOURCES[source].table]}, _sign BIGINT")
+
+    def altered(self, source: str) -> DataFrame:
+        """The rows that a merge altered, even if a later one undid it: another job may have read them in between."""
+        return self.delivered(source).where("_sign <> 0")
+
+    def net(self, source: str) -> DataFrame:
+        """What all pending merges amount to: per key, at most one row gained and one lost."""
+        return _offset(source, self.altered(source)).where("_sign <> 0")
 
     def clear(self, source: str) -> None:
         self._warehouse.drop(f"changes.{source}")
         self._warehouse.set_note(f"changes.{source}", None)
+
+
+def _offset(source: str, rows: DataFrame) -> DataFrame:
+    """Add up the signs of rows that differ only in their delivery."""
+    content = list(RAW_COLUMNS[SOURCES[source].table])
+    return aggregate(rows, content, row_id="max(row_id)", loaded_at="max(loaded_at)", _sign="sum(_sign)")

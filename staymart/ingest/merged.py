@@ -60,6 +60,10 @@ class MergedTables(RawTables):
             return self.warehouse.rows_of(f"raw.{name}", keys)
         return join_nulls_equal(self.current(name), keys, keys.columns, "left_semi")
 
+    def cluster_rows(self, name: str, values: DataFrame) -> DataFrame:
+        """``rows_of`` some values of a source's cluster column, given under any name."""
+        return self.rows_of(name, values.toDF(SOURCES[name].cluster))
+
     def state(self, feed: str) -> DataFrame:
         saved = self.warehouse.find(f"state.{feed}")
         return self.initial.state(feed) if saved is None else saved
@@ -111,12 +115,14 @@ class MergedTables(RawTables):
     def _upsert(self, name: str, landed: DataFrame) -> DataFrame:
         source, size = SOURCES[name], Measures(rows="count(*)")
         landed = materialize(size(landed))
+        arrivals = project(landed, *source.key, arrived_at="loaded_at")
         if not size.values["rows"]:
-            return project(landed, *source.key, arrived_at="loaded_at")
+            return arrivals
         replaced = self.rows_of(name, landed.select(*source.key))
         winners = first_per_key(landed, source.key, LAST_DELIVERED).selectExpr(*source.columns)
         write = partial(self.warehouse.upsert, f"raw.{name}", winners, source.key)
-        return side_by_side(self.spark, partial(self.changes.add, name, landed, replaced), write)[0]
+        entry, _ = side_by_side(self.spark, partial(self.changes.add, name, winners, replaced), write)
+        return union_all([arrivals, entry.where("_sign <= 0").select(*source.key)])
 
     def _save_state(self, feed: str, changed: DataFrame) -> None:
         table, layout = f"state.{feed}", empty_table(self.spark, SCHEMAS["sync_state"])

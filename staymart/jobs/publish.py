@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 
 from staymart.ingest.changes import PendingChanges
 from staymart.jobs.names import declare_views, register_names
+from staymart.plans.deltas import ModelChanges
 from staymart.plans.models import Models
 from staymart.plans.refresh import Refresh, StoredModel
 from staymart.quality.checks import Check, run_checks
 from staymart.quality.suites import MART_CHECKS, STAGING_CHECKS
+from staymart.quality.upkeep import failure_gains
 from staymart.session import side_by_side
 from staymart.sources.calling_codes import CALLING_CODES_TABLE
 from staymart.sources.warehouse import Warehouse
@@ -171,9 +173,15 @@ def _refresh_and_test(
 
     on_staging = [check for check in known if check.models & set(job.staging)]
     on_marts = [check for check in known if check.models & refresh.written and check not in on_staging + counted]
-    marts = {model: warehouse.read(f"marts.{model}") for model in set().union(*(check.models for check in on_marts))}
+    if changed is None:
+        tests = [partial(_scan, models, on_staging), partial(_scan_marts, warehouse, on_marts)]
+    else:
+        # Another job's view moves with every merge, published or not, so no recorded count is a safe start for it.
+        across_jobs = [check for check in on_staging if not check.models <= set(job.staging)]
+        recorded = {check: failures[check.name] for check in on_staging + on_marts if check not in across_jobs}
+        tests = [partial(_scan, models, across_jobs), partial(_follow, ModelChanges(refresh, changed), job, recorded)]
     extend = [partial(snapshot, refresh) for model, snapshot in snapshots.items() if model.name in refresh.written]
-    tested = side_by_side(warehouse.spark, partial(_scan, models, on_staging), partial(_scan, marts, on_marts), *extend)
+    tested = side_by_side(warehouse.spark, *tests, *extend)
 
     failures |= {check.name: nulls[check.subject.model][check.subject.column] for check in counted}
     warehouse.set_note(_RESULTS_NOTE, failures | tested[0] | tested[1])
@@ -185,6 +193,16 @@ def _scan(models: Models | Mapping[str, DataFrame], checks: Sequence[Check]) ->
     return {".".join(result[:3]): result.failures for result in results}
 
 
+def _scan_marts(warehouse: Warehouse, checks: Sequence[Check]) -> dict[str, int]:
+    names = {model for check in checks for model in check.models}
+    return _scan({name: warehouse.read(f"marts.{name}") for name in names}, checks)
+
+
+def _follow(changes: ModelChanges, job: Job, recorded: Mapping[Check, int]) -> dict[str, int]:
+    gains = failure_gains(list(recorded), changes.deltas(job.staging), changes.rows_of)
+    return {check.name: failures + gains[check] for check, failures in recorded.items()}
+
+
 def _judge(warehouse: Warehouse, job: Job, checks: Sequence[Check], gate: Gate) -> list[CheckResult]:
     """The recorded results of some checks. The gate sees those of the job's staging views, then those of its marts."""
     failures = recorded_failures(warehouse)

@@ -115,7 +115,7 @@ def run_daily(
     """
 
     def snapshot_properties(refresh: Refresh) -> None:
-        properties = refresh.rows_to_snapshot(stored.PROPERTIES)
+        properties = refresh.rows_to_snapshot(stored.PROPERTIES, *stored.PROPERTIES.key)
         histories.snapshot_properties(refresh.warehouse, properties, snapshot_at or refresh.models.run_at)
 
     def snapshot_prices(refresh: Refresh) -> None:

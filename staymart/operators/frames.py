@@ -67,6 +67,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
 
 
+def signed(gained: DataFrame, lost: DataFrame) -> DataFrame:
+    """Stack rows with a ``_sign`` of 1 and -1, so that equal rows cancel in a sum."""
+    return union_all([project(gained, "*", _sign="1"), project(lost, "*", _sign="-1")])
+
+
 def constant_table(spark: SparkSession, schema: str, rows: Iterable[Mapping[str, object]] = ()) -> DataFrame:
     """A few rows of configuration as a table. Unlike ``createDataFrame`` it needs no Python worker."""
     encoded = json.dumps(list(rows), default=lambda time: time.isoformat())

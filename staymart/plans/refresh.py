@@ -3,7 +3,7 @@
 A model whose sources did not change is left alone. For the others a rule names a *scope*, such as the leads that
 were touched, and runs the ordinary model over only the raw rows of that scope. Those rows less the stored ones of
 the scope are the model's *delta*: it is all that is written, and the models after it take their scope from it.
-A model without a rule is rebuilt, which suits sources that are delivered whole anyway.
+A row that is stamped with a run's time therefore keeps that of the run which last redid it.
 """
 
 from collections.abc import Callable, Collection, Sequence
@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from staymart.operators.frames import Measures, aggregate, project, union_all
+from staymart.operators.frames import Measures, aggregate, signed
 from staymart.plans.models import Models
 from staymart.session import concurrently
 from staymart.sources.buckets import Layout
@@ -36,8 +36,8 @@ class StoredModel(NamedTuple):
 
     name: str
     sources: tuple[str, ...]
-    key: tuple[str, ...] = ()
-    redo: Callable[["Refresh"], Redone] | None = None
+    key: tuple[str, ...]
+    redo: Callable[["Refresh"], Redone]
     build: Callable[["Refresh"], DataFrame] | None = None
     only_amends: bool = False
     layer: str = "marts"
@@ -59,8 +59,9 @@ class Refresh:
     ):
         self.warehouse, self.models, self.tables, self.nulls = warehouse, models, models.raw, nulls
         self.written: set[str] = set()
+        self.deltas: dict[str, DataFrame] = {}
         self._changed = changed
-        self._deltas: dict[str, DataFrame] = {}
+        self._stored_as: dict[str, str] = {}
 
     def run(self, steps: Sequence[Sequence[StoredModel]]) -> None:
         """Refresh the models of each step side by side. Later steps read what was written."""
@@ -71,13 +72,17 @@ class Refresh:
         """The models over some rows of the sources."""
         return Models(CurrentRows(self.warehouse.spark, sources), self.models.run_at, self.models.settings)
 
+    def table_of(self, name: str) -> str:
+        """The table of one of this run's models, or of another job's mart."""
+        return self._stored_as.get(name, f"marts.{name}")
+
     def delta(self, model: StoredModel) -> DataFrame:
         """The rows that this run's update has added to a model or taken from it."""
-        return self._deltas[model.name] if model.name in self._deltas else self.warehouse.read(model.table, ())
+        return self.deltas[model.name] if model.name in self.deltas else self.warehouse.read(model.table, ())
 
     def rows_to_snapshot(self, model: StoredModel, *group: str) -> DataFrame:
         """All rows of a model that was rebuilt, or the groups of rows in which its update changed one."""
-        if model.name in self._deltas:
+        if model.name in self.deltas:
             return self.warehouse.rows_of(model.table, self.delta(model).select(*group))
         return self.warehouse.read(model.table)
 
@@ -87,8 +92,9 @@ class Refresh:
         if self._changed is None:
             self._rebuild(model)
         elif not set(model.sources).isdisjoint(self._changed):
-            (self._update if model.redo else self._rebuild)(model)
+            self._update(model)
         self.models[model.name] = self.warehouse.read(model.table)
+        self._stored_as[model.name] = model.table
 
     def _rebuild(self, model: StoredModel) -> None:
         rows = model.build(self) if model.build else self.models[model.name]
@@ -100,12 +106,12 @@ class Refresh:
     def _update(self, model: StoredModel) -> None:
         scope, rows = model.redo(self)
         stored, nulls = self.warehouse.rows_of(model.table, scope), self.nulls.get(model.name, {})
-        signed = union_all([project(rows, "*", _sign="1"), project(stored, "*", _sign="-1")])
+        balance = aggregate(signed(rows, stored), rows.columns, _sign="sum(_sign)")
         gains = Measures(_rows="count(*)", **{column: f"sum(IF({column} IS NULL, _sign, 0))" for column in nulls})
-        delta = materialize(gains(aggregate(signed, rows.columns, _sign="sum(_sign)").where("_sign <> 0")))
+        delta = materialize(gains(balance.where("_sign <> 0")))
         if (gained := gains.values)["_rows"]:
             added, removed = delta.where("_sign > 0").drop("_sign"), delta.where("_sign < 0")
             self.warehouse.upsert(model.table, added, model.key, removed)
             self.nulls[model.name] = {column: count + gained[column] for column, count in nulls.items()}
-            self._deltas[model.name] = delta
+            self.deltas[model.name] = delta
             self.written.add(model.name)

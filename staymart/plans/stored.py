@@ -1,41 +1,72 @@
 """The models that are kept as tables: what each follows, and which of its rows a change can reach."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from staymart.operators.frames import project, union_all
+from staymart.operators.joins import matching
 from staymart.plans.marts.bookings import fct_bookings
 from staymart.plans.marts.guests import guests_of_bookings
 from staymart.plans.models import Models
 from staymart.plans.refresh import Redone, Refresh, StoredModel
 from staymart.sources.scratch import materialize
 
+# The sources of the property master that name their property, each with the column that does.
+_PROPERTY_PARTS = {"raw_properties": "uid"} | dict.fromkeys(
+    ("descriptions", "ownership", "channel_status", "channel_settings", "raw_property_reviews"), "property_uid"
+)
+
+
+def _per_key(name: str, key: str, **links: str) -> StoredModel:
+    """A model with one row per ``key``, made of the rows of each source that hold it in the column ``links`` names."""
+
+    def redo(refresh: Refresh) -> Redone:
+        scope = _touched(refresh, key, links)
+        return Redone(scope, refresh.over(**_rows_in(refresh, scope, links))[name])
+
+    return StoredModel(name, tuple(links), (key,), redo)
+
+
+def _touched(refresh: Refresh, key: str, links: Mapping[str, str], *also: DataFrame) -> DataFrame:
+    """A record that moves, such as a payment between orders, touches the key that it joins and the one it leaves."""
+    named = (project(refresh.tables.changes.altered(source), **{key: column}) for source, column in links.items())
+    return materialize(union_all([*named, *also]).distinct())
+
+
+def _rows_in(refresh: Refresh, scope: DataFrame, links: Mapping[str, str]) -> dict[str, DataFrame]:
+    return {source: refresh.tables.rows_of(source, scope.toDF(column)) for source, column in links.items()}
+
+
+def _redo_properties(refresh: Refresh) -> Redone:
+    """Owners reach their properties through the links, since the mart does not show an owner who was unknown so far."""
+    owners = project(refresh.tables.changes.altered("owners"), owner_id="uid")
+    owned = matching(refresh.models.stg_property_owners, owners, ["owner_id"]).select("property_id")
+    scope = _touched(refresh, "property_id", _PROPERTY_PARTS, owned)
+    parts = _rows_in(refresh, scope, _PROPERTY_PARTS)
+    linked = project(refresh.over(**parts).stg_property_owners, uid="owner_id").distinct()
+    return Redone(scope, refresh.over(**parts, owners=refresh.tables.rows_of("owners", linked)).dim_properties)
+
 
 def _redo_messages(refresh: Refresh) -> Redone:
-    keys = refresh.tables.changes.read("raw_messages").select("thread_uid", "uid", "lead_uid")
+    keys = refresh.tables.changes.delivered("raw_messages").select("thread_uid", "uid", "lead_uid")
     rows = refresh.over(raw_messages=refresh.tables.rows_of("raw_messages", keys)).dim_messages
     return Redone(keys.toDF(*MESSAGES.key), rows)
 
 
 def _redo_whole_threads(refresh: Refresh, model: str) -> Redone:
     """A message can change what its thread shows for every one of the thread's leads."""
-    threads = refresh.tables.changes.read("raw_messages").select("thread_uid").dropna().distinct()
+    threads = refresh.tables.changes.delivered("raw_messages").select("thread_uid").dropna().distinct()
     messages = refresh.tables.rows_of("raw_messages", threads)
     return Redone(threads.toDF("thread_id"), refresh.over(raw_messages=messages)[model])
 
 
-def _redo_payments(refresh: Refresh) -> Redone:
-    """A transaction touches the order that it has joined and the one that it has left."""
-    orders = refresh.tables.changes.read("raw_transactions").select("order_uid").distinct()
-    transactions = refresh.tables.rows_of("raw_transactions", orders)
-    return Redone(orders.toDF("order_id"), refresh.over(raw_transactions=transactions).fct_order_transactions)
-
-
 def _redo_bookings(refresh: Refresh) -> Redone:
     """A lead is touched by its own record, by an order that it gains or loses, and by a change in its threads."""
     tables = refresh.tables
     touched = [
-        project(tables.changes.read("raw_leads"), lead_id="uid"),
-        project(tables.changes.read("raw_orders"), lead_id="lead_uid"),
+        project(tables.changes.altered("raw_leads"), lead_id="uid"),
+        project(tables.changes.altered("raw_orders"), lead_id="lead_uid"),
         refresh.delta(THREAD_SUMMARIES).select("lead_id"),
     ]
     scope = union_all(touched).distinct()
@@ -50,7 +81,7 @@ def _redo_labels(refresh: Refresh) -> Redone:
     """Only published rows are relabelled, so that nothing gets out which the hourly job's gate has held back."""
     changes, published = refresh.tables.changes, refresh.warehouse
     touched = (
-        published.rows_of(BOOKINGS.table, project(changes.read(source), **{column: "uid"})).select("lead_id")
+        published.rows_of(BOOKINGS.table, project(changes.altered(source), **{column: "uid"})).select("lead_id")
         for source, column in (("raw_properties", "property_id"), ("agencies", "agency_id"))
     )
     scope = materialize(union_all(touched).distinct())
@@ -70,7 +101,7 @@ def _redo_guests(refresh: Refresh) -> Redone:
 
 
 def _redo_prices(refresh: Refresh) -> Redone:
-    nights = refresh.tables.changes.read("raw_property_calendar").select("property_uid", "date")
+    nights = refresh.tables.changes.altered("raw_property_calendar").select("property_uid", "date")
     rows = refresh.over(raw_property_calendar=refresh.tables.rows_of("raw_property_calendar", nights)).fct_pricing
     rows = materialize(rows)
     return Redone(rows.select(*PRICES.key), rows)
@@ -112,7 +143,7 @@ THREADS = StoredModel(
     lambda refresh: _redo_whole_threads(refresh, "dim_threads"),
 )
 MESSAGES = StoredModel("dim_messages", ("raw_messages",), ("thread_id", "message_id", "lead_id"), _redo_messages)
-PAYMENTS = StoredModel("fct_order_transactions", ("raw_transactions",), ("order_id",), _redo_payments)
+PAYMENTS = _per_key("fct_order_transactions", "order_id", raw_transactions="order_uid")
 BOOKINGS = StoredModel(
     "fct_bookings", ("raw_leads", "raw_orders", "raw_messages"), ("lead_id", "order_id"), _redo_bookings
 )
@@ -133,17 +164,11 @@ BOOKING_LABELS = StoredModel(
 PRICES = StoredModel(
     "fct_pricing", ("raw_property_calendar",), ("calendar_date", "property_id", "property_calendar_id"), _redo_prices
 )
-PROPERTIES = StoredModel(
-    "dim_properties",
-    (
-        "raw_properties", "descriptions", "ownership", "owners", "channel_status", "channel_settings",
-        "raw_property_reviews",
-    ),
-)
-AMENITIES = StoredModel("dim_property_amenities", ("raw_properties", "amenities"))
-POLICIES = StoredModel("dim_property_policies", ("rules",))
-GUEST_REVIEWS = StoredModel("dim_airbnb_reviews", ("raw_property_reviews",))
-CHANNEL_REVIEWS = StoredModel("dim_booking_dot_com_reviews", ("scores",))
-AGENCIES = StoredModel("dim_agencies", ("agencies", "raw_properties"))
-EMPLOYEES = StoredModel("dim_employees", ("employees",))
-PROMO_CODES = StoredModel("dim_promo_codes", ("promo_codes",))
+PROPERTIES = StoredModel("dim_properties", (*_PROPERTY_PARTS, "owners"), ("property_id",), _redo_properties)
+AMENITIES = _per_key("dim_property_amenities", "property_id", raw_properties="uid", amenities="property_uid")
+POLICIES = _per_key("dim_property_policies", "property_id", rules="property_uid")
+GUEST_REVIEWS = _per_key("dim_airbnb_reviews", "review_id", raw_property_reviews="uid")
+CHANNEL_REVIEWS = _per_key("dim_booking_dot_com_reviews", "property_id", scores="property_uid")
+AGENCIES = _per_key("dim_agencies", "agency_id", agencies="uid", raw_properties="agency_uid")
+EMPLOYEES = _per_key("dim_employees", "employee_id", employees="uid")
+PROMO_CODES = _per_key("dim_promo_codes", "promo_code_id", promo_codes="uid")

@@ -47,28 +47,34 @@ def foreign_key(model: str, column: str, parent: ModelColumn, nullable: bool = F
     return [Check(ModelColumn(model, column), "relationships", parent), *([] if nullable else required(model, column))]
 
 
-class _Probe(NamedTuple):
+class Probe(NamedTuple):
     """A column whose values are counted next to those of ``domain``; with no domain, only its nulls are."""
 
     subject: ModelColumn
     domain: ModelColumn | None
 
     @classmethod
-    def of(cls, check: Check) -> "_Probe":
+    def of(cls, check: Check) -> "Probe":
         return cls(check.subject, None if check.test == "not_null" else check.parent or check.subject)
 
 
+def probes_of(checks: Sequence[Check]) -> list[Probe]:
+    """The distinct probes that some checks need, those of their parents included."""
+    parents = [Probe(check.parent, check.parent) for check in checks if check.parent]
+    return list(dict.fromkeys([*map(Probe.of, checks), *parents]))
+
+
 def run_checks(models: Models | Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One row per check with its number of failures and a pass or fail status.
 
     Failures are repeated values for ``unique``, null rows for ``not_null`` and orphaned rows for
     ``relationships``. Each model is scanned once, whatever the number of checks on it.
     """
-    parents = [_Probe(check.parent, check.parent) for check in checks if check.parent]
-    probes = list(dict.fromkeys([*map(_Probe.of, checks), *parents]))
+    probes = probes_of(checks)
+    values = probed_values({probe.subject.model: models[probe.subject.model] for probe in probes}, probes)
     # A child's values meet its parent's in a window that holds one row per probe.
     counted = project(
-        aggregate(_probed_values(models, probes), ["probe", "domain", "value"], occurrences="count(*)"),
+        aggregate(values, ["probe", "domain", "value"], occurrences="count(*)"),
         "*",
         in_parent="bool_or(probe = domain) OVER (PARTITION BY domain, value)",
     )
@@ -83,7 +89,7 @@ def run_checks(models: Models | Mapping[str, DataFrame], checks: Sequence[Check]
     declared = constant_table(
         tallies.sparkSession,
         "model STRING, column STRING, test STRING, probe INT",
-        ({**check.subject._asdict(), "test": check.test, "probe": probes.index(_Probe.of(check))} for check in checks),
+        ({**check.subject._asdict(), "test": check.test, "probe": probes.index(Probe.of(check))} for check in checks),
     )
     failures = "coalesce(failures_by_test[test], 0)"
     return project(
@@ -94,17 +100,18 @@ def run_checks(models: Models | Mapping[str, DataFrame], checks: Sequence[Check]
     )
 
 
-def _probed_values(models: Models, probes: list[_Probe]) -> DataFrame:
-    """Unpivot the probed columns into ``value``, with each ``probe`` and ``domain`` as its index in the list."""
+def probed_values(models: Mapping[str, DataFrame], probes: list[Probe], *kept: str) -> DataFrame:
+    """Unpivot these models' probed columns into ``value``, with each ``probe`` and ``domain`` as its list index."""
     entries = defaultdict(list)
     for number, ((model, column), domain) in enumerate(probes):
         if domain is None:
             entries[model].append(f"{number}, {number}, IF({column} IS NULL, '', NULL)")
         else:
-            entries[model].append(f"{number}, {probes.index(_Probe(domain, domain))}, string({column})")
+            entries[model].append(f"{number}, {probes.index(Probe(domain, domain))}, string({column})")
     return union_all(
-        models[model].selectExpr(f"stack({len(stacked)}, {', '.join(stacked)}) AS (probe, domain, value)")
+        models[model].selectExpr(*kept, f"stack({len(stacked)}, {', '.join(stacked)}) AS (probe, domain, value)")
         for model, stacked in entries.items()
+        if model in models
     ).where("value IS NOT NULL")
 
 

@@ -90,7 +90,10 @@ class RawTables:
 
 
 class CurrentRows(RawTables):
-    """Sources that are given as they stand, with one row per key: a slice of the merged tables, or their SQL names."""
+    """Sources that are given as they stand, with one row per key: a slice of the merged tables, or their SQL names.
+
+    A source that is not given is empty.
+    """
 
     repeats_keys = False
 
@@ -99,6 +102,6 @@ class CurrentRows(RawTables):
         self._sources = sources
 
     def current(self, name: str) -> DataFrame:
-        return self._sources[name]
+        return self._sources[name] if name in self._sources else self.table(SOURCES[name].table)
 
     deliveries = current

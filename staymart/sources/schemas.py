@@ -124,20 +124,13 @@ SCHEMAS = {
 class Source:
     """One kind of record: the raw table it is delivered to, its key, and its feed if the table is shared.
 
-    A merged table keeps the rows of one ``cluster`` value together; it is the key column that a load has few values
-    of. ``parent`` is a column outside the key by which a mart groups the records.
+    A merged table keeps the rows of one ``cluster`` value together: the key column that a load has few values of.
     """
 
     table: str
     key: tuple[str, ...]
     feed: str | None = None
     cluster: str = "uid"
-    parent: str | None = None
-
-    @property
-    def links(self) -> tuple[str, ...]:
-        """The columns that lead from a record to the mart rows that it affects."""
-        return (*self.key, self.parent) if self.parent else self.key
 
     @property
     def columns(self) -> list[str]:
@@ -161,8 +154,8 @@ PROPERTY_FEED_KEYS = {
 
 SOURCES = {
     "raw_leads": Source("raw_leads", ("uid",)),
-    "raw_orders": Source("raw_orders", ("uid",), parent="lead_uid"),
-    "raw_transactions": Source("raw_transactions", ("uid",), parent="order_uid"),
+    "raw_orders": Source("raw_orders", ("uid",)),
+    "raw_transactions": Source("raw_transactions", ("uid",)),
     "raw_messages": Source("raw_messages", ("uid", "thread_uid", "lead_uid"), cluster="thread_uid"),
     "raw_properties": Source("raw_properties", ("uid",)),
     "raw_property_calendar": Source("raw_property_calendar", ("property_uid", "date"), cluster="date"),

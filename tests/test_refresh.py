@@ -3,6 +3,7 @@
 All guests, addresses and messages here are made up.
 """
 
+import json
 from collections import Counter
 from functools import partial
 from types import SimpleNamespace
@@ -17,7 +18,7 @@ from staymart.jobs.scheduled import JOBS, run_daily, run_hourly, run_twice_month
 from staymart.plans.models import Models
 from staymart.plans.refresh import Refresh
 from staymart.quality.checks import run_checks
-from staymart.quality.suites import MART_CHECKS
+from staymart.quality.suites import MART_CHECKS, STAGING_CHECKS
 from staymart.queries.defaults import BACKFILL, RUN_AT
 from staymart.session import concurrently, side_by_side
 from staymart.settings import Settings
@@ -40,6 +41,12 @@ def stored_tables() -> dict[str, list[dict]]:
     def message(uid, thread, owner):
         return delivery(uid=uid, thread_uid=thread, lead_uid=owner, created_utc_date_time="2026-01-01")
 
+    def home(uid, agency):
+        return delivery(uid=uid, agency_uid=agency, name="Old name", is_active=True, airbnb_data={"airbnbId": uid})
+
+    def listed(feed, uid, **fields):
+        return delivery(feed=feed, uid=uid, payload=json.dumps({"uid": uid, **fields}, separators=(",", ":")))
+
     leads = [lead(uid, guest(uid)) for uid in ("renamed", "loser", "payer", "resent", "idle")]
     owners = {"moving": "loser", "paid": "payer", "untouched": "idle"}
     return {
@@ -49,11 +56,21 @@ def stored_tables() -> dict[str, list[dict]]:
             delivery(uid=f"of {order}", order_uid=order, type="SALE", status="SUCCESS", amount=10.0) for order in owners
         ],
         "raw_messages": [message("m1", "shared", "silent"), message("m2", "other", "idle"), message("m3", None, None)],
-        "raw_properties": [delivery(uid="p1", agency_uid="a", name="Old name", is_active=True)],
+        "raw_properties": [home("p1", "a"), home("sold", "b"), *(home(uid, "c") for uid in ("claimed", "calm", "rated"))],
+        "raw_property_reviews": [
+            delivery(uid="misfiled", property_uid="rated", rating=1), delivery(uid="old", property_uid="calm", rating=5)
+        ],
+        "raw_property_records": [
+            delivery(feed="ownership", property_uid="claimed", payload={"owner": {"uid": "late"}}),
+            delivery(feed="ownership", property_uid="calm", payload={"owner": {"uid": "same"}}),
+            delivery(feed="rules", property_uid="unlisted", record_key="X", payload={"channels": {"AIRBNB": True}}),
+        ],
         "raw_property_calendar": [
             delivery(property_uid="p1", date=day, pricing__value=50.0) for day in ("2026-03-01", "2026-03-02", "soon")
         ],
-        "raw_agency_records": [delivery(feed="agencies", uid="a", payload={"name": "Old agency"})],
+        "raw_agency_records": [
+            *(listed("agencies", uid, name="Old agency") for uid in "abc"), listed("owners", "same", firstName="Sam")
+        ],
     }
 
 
@@ -70,16 +87,23 @@ def landed_pages() -> list[dict]:
     payment = {"uid": "of paid", "type": "SALE", "status": "SUCCESS", "amount": 25}
     nights = [{"date": day, "pricing": {"value": price}} for day, price in (("2026-03-01", 50), ("soon", 60), ("x", 1))]
     home = {"uid": "p1", "agencyUid": "a", "name": "New name", "isActive": True, "updatedUtcDateTime": LOAD}
+    homes = [home | {"uid": uid} for uid in ("p1", "sold", "unlisted")]
+    owners = [{"uid": "same", "firstName": "Sam"}, {"uid": "late", "firstName": "Lee"}]
+    agencies = [{"uid": "a", "name": "New agency"}, {"uid": "c", "name": "Old agency"}]
     return [
         page(LOAD, "leads", {"leads": [*leads, lead("new", "new", agency=None)]}),
         page(LOAD, "orders", {"orders": [{"uid": "moving", "rent": {"grossPrice": 200}}]}, "new"),
         page(LOAD, "transactions", {"transactions": [payment]}, "moving"),
         page(f"{LOAD} 01:00", "threads", {"threads": [thread]}),
         page(f"{LOAD} 01:00", "thread_messages", {"messages": messages}, "shared"),
-        page(f"{LOAD} 02:00", "properties", {"properties": [home]}),
+        page(f"{LOAD} 02:00", "properties", {"properties": homes}),
+        page(f"{LOAD} 02:00", "owners", {"owners": owners}),
+        page(f"{LOAD} 02:00", "amenities", {"amenities": [{"uid": "twice", "amenity": "HAS_POOL"}]}, "p1"),
+        page(f"{LOAD} 02:00", "amenities", {"amenities": [{"uid": "twice", "amenity": "HAS_POOL"}]}, "sold"),
         page(f"{LOAD} 03:00", "calendar", {"calendar": {"entries": nights}}, "p1"),
-        page(f"{LOAD} 04:00", "agencies", {"agencies": [{"uid": "a", "name": "New agency"}]}),
+        page(f"{LOAD} 04:00", "agencies", {"agencies": agencies}),
         page(f"{LOAD} 05:00", "property_detail", {}, "p1", status=429),
+        page(f"{LOAD} 06:00", "reviews", {"reviews": [{"uid": "misfiled", "rating": 1}]}, "p1"),
     ]
 
 
@@ -153,6 +177,31 @@ def test_only_touched_leads_orders_and_threads_are_redone(updated):
     assert not [name for name in updated.warehouse.names() if name.startswith("changes.")]
 
 
+def test_only_touched_properties_and_agencies_are_redone_and_a_redelivery_touches_none(updated):
+    assert updated.redone["dim_properties"] == {(home,) for home in ("p1", "sold", "unlisted", "claimed", "rated")}
+    assert updated.redone["dim_airbnb_reviews"] == {("misfiled",)}
+    assert updated.redone["dim_agencies"] == {("a",)}
+    assert tuples(updated.warehouse.read("marts.dim_agencies"), "agency_id", "total_active_properties") == bag(
+        ("a", 3), ("c", 3)
+    )
+    homes = updated.warehouse.read("marts.dim_properties").where("agency_id = 'c'")
+    assert tuples(homes, "property_id", "owner_id", "airbnb_total_reviews_count") == bag(
+        ("claimed", "late", 0), ("calm", "same", 1), ("rated", None, 0)
+    )
+    closed = updated.warehouse.read("history.properties").where("valid_to IS NOT NULL")
+    assert tuples(closed, "property_id") == bag(("p1",), ("sold",), ("claimed",), ("rated",))
+
+
+def test_every_test_result_stays_true_and_only_the_one_across_jobs_is_scanned(updated):
+    scanned = results_of(run_checks(updated.rebuilt, STAGING_CHECKS + MART_CHECKS))
+    recorded = recorded_failures(updated.warehouse)
+    assert recorded == {".".join(result[:3]): result.failures for result in scanned}
+    assert recorded["stg_property_amenities.property_amenity_id.unique"] == 1
+    assert recorded["stg_property_owners.owner_id.relationships"] == 0
+    assert recorded["dim_property_policies.property_id.relationships"] == 0
+    assert [check.name for check in updated.scanned] == ["stg_properties.agency_id.relationships"]
+
+
 def test_changes_reach_rows_that_no_load_named(updated):
     bookings = updated.warehouse.read("marts.fct_bookings").where("lead_id IN ('loser', 'silent')")
     assert tuples(bookings, "order_id", "guest_email", "internal_property_name", "agency_name") == bag(
@@ -174,7 +223,7 @@ def test_histories_gain_a_version_for_what_changed(spark, updated):
 
 def test_the_ledger_names_every_load(spark, updated):
     loads = spark.sql("SELECT hour(loaded_at), load_state, array_join(merged_by, ' ') FROM followed_raw.loads")
-    merged = enumerate(["bookings", "messages", "properties", "calendar", "agency_records"])
+    merged = [*enumerate(["bookings", "messages", "properties", "calendar", "agency_records"]), (6, "reviews")]
     assert tuples(loads) == bag(*((hour, "committed", loader) for hour, loader in merged), (5, "aborted", ""))
 
 
@@ -212,5 +261,7 @@ def test_following_the_sample_loads_through_small_buckets_equals_a_full_rebuild(
         assert tuples(spark.table(f"sampled_marts.{mart}")) == tuples(rebuilt[mart]), mart
 
     concurrently(spark, compare, marts := {mart for job in JOBS for mart in job.marts})
-    tested = results_of(run_checks({mart: warehouse.read(f"marts.{mart}") for mart in marts}, MART_CHECKS))
-    assert {".".join(result[:3]): result.failures for result in tested}.items() <= recorded_failures(warehouse).items()
+    for mart in marts:
+        rebuilt[mart] = warehouse.read(f"marts.{mart}")
+    tested = results_of(run_checks(rebuilt, STAGING_CHECKS + MART_CHECKS))
+    assert {".".join(result[:3]): result.failures for result in tested} == recorded_failures(warehouse)
