@@ -101,7 +101,9 @@ class MergedTables(RawTables):
         return self.initial if name in self._adopted else RawTables(self.spark, None)
 
     def _start(self, name: str, rows: DataFrame) -> None:
-        self.warehouse.replace(f"raw.{name}", rows.selectExpr(*SOURCES[name].columns), Layout((SOURCES[name].cluster,)))
+        source = SOURCES[name]
+        layout = Layout((source.cluster,), searched=source.parents)
+        self.warehouse.replace(f"raw.{name}", rows.selectExpr(*source.columns), layout)
         self.changes.add_everything(name)
 
     def _first_merge(self, name: str, landed: DataFrame) -> DataFrame:

@@ -32,6 +32,7 @@ class StoredModel(NamedTuple):
 
     ``key`` tells its rows apart, and the table is clustered on its first column. ``redo`` is the rule for an update,
     and ``build`` any other way to all rows than the model's own. One that ``only_amends`` waits for its table to exist.
+    ``searched`` are the other columns by which rules look its rows up.
     """
 
     name: str
@@ -41,6 +42,7 @@ class StoredModel(NamedTuple):
     build: Callable[["Refresh"], DataFrame] | None = None
     only_amends: bool = False
     layer: str = "marts"
+    searched: tuple[str, ...] = ()
 
     @property
     def table(self) -> str:
@@ -99,7 +101,7 @@ class Refresh:
     def _rebuild(self, model: StoredModel) -> None:
         rows = model.build(self) if model.build else self.models[model.name]
         nulls = Measures(**{column: f"count_if({column} IS NULL)" for column in self.nulls.get(model.name, ())})
-        self.warehouse.replace(model.table, rows, Layout(model.key[:1]), watch=nulls)
+        self.warehouse.replace(model.table, rows, Layout(model.key[:1], searched=model.searched), watch=nulls)
         self.nulls[model.name] = nulls.values
         self.written.add(model.name)
 

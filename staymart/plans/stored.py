@@ -135,6 +135,7 @@ THREAD_SUMMARIES = StoredModel(
     ("thread_id", "lead_id"),
     lambda refresh: _redo_whole_threads(refresh, "stg_threads"),
     layer="work",
+    searched=("lead_id",),
 )
 THREADS = StoredModel(
     "dim_threads",
@@ -145,7 +146,11 @@ THREADS = StoredModel(
 MESSAGES = StoredModel("dim_messages", ("raw_messages",), ("thread_id", "message_id", "lead_id"), _redo_messages)
 PAYMENTS = _per_key("fct_order_transactions", "order_id", raw_transactions="order_uid")
 BOOKINGS = StoredModel(
-    "fct_bookings", ("raw_leads", "raw_orders", "raw_messages"), ("lead_id", "order_id"), _redo_bookings
+    "fct_bookings",
+    ("raw_leads", "raw_orders", "raw_messages"),
+    ("lead_id", "order_id"),
+    _redo_bookings,
+    searched=("order_id", "guest_id", "property_id", "agency_id"),
 )
 GUESTS = StoredModel(
     "dim_guests",
@@ -157,8 +162,8 @@ GUESTS = StoredModel(
 
 # Bookings show their property's and agency's names. Relabelling opens no version in their history, which follows
 # the leads' own update times.
-BOOKING_LABELS = StoredModel(
-    "fct_bookings", ("raw_properties", "agencies"), BOOKINGS.key, _redo_labels, _relabel_all, only_amends=True
+BOOKING_LABELS = BOOKINGS._replace(
+    sources=("raw_properties", "agencies"), redo=_redo_labels, build=_relabel_all, only_amends=True
 )
 
 PRICES = StoredModel(

@@ -22,6 +22,13 @@ DEFAULT_BUCKET_BYTES = 32 << 20
 # Beyond this many, buckets grow instead.
 MAX_BUCKETS = 1 << 16
 
+# A search hands at most this many values to the Parquet reader, which skips the row groups that hold none of them.
+MAX_PUSHED_VALUES = 10_000
+
+# So that even that many values let nine in ten row groups be skipped.
+_FALSE_POSITIVE_RATE = 0.1 / MAX_PUSHED_VALUES
+_MAX_FILTER_BYTES = 4 << 20
+
 # The location of an external table whose partitions all lie elsewhere.
 NO_FOLDER = "files/none"
 
@@ -32,11 +39,13 @@ class Layout(NamedTuple):
     ``archive`` is SQL for a period such as ``2026-01``, or null for a row that may still change. Archived rows are
     appended to their period and never rewritten. A ``co_located`` table, which must have few rows per cluster, is
     also bucketed in Spark's own sense: joins and windows on the cluster then need no shuffle of it.
+    ``searched`` are other columns by which rows are looked up. Once there are several buckets they get Bloom filters.
     """
 
     cluster: tuple[str, ...] = ()
     archive: str | None = None
     co_located: bool = False
+    searched: tuple[str, ...] = ()
 
 
 class Part(NamedTuple):
@@ -61,7 +70,8 @@ class Table(NamedTuple):
 
     @classmethod
     def from_json(cls, schema: str, layout: list, buckets: int, parts: list) -> "Table":
-        return cls(schema, Layout(tuple(layout[0]), *layout[1:]), buckets, tuple(Part(*part) for part in parts))
+        settings = (tuple(value) if isinstance(value, list) else value for value in layout)
+        return cls(schema, Layout(*settings), buckets, tuple(Part(*part) for part in parts))
 
     @property
     def bucket(self) -> str:
@@ -94,7 +104,7 @@ def write_parts(
 
     The rows of a co-located table should come dealt ``like_buckets``, which gives each bucket one file.
     """
-    spark, path, (cluster, archive, _) = rows.sparkSession, f"{root}/{folder}", table.layout
+    spark, path, (cluster, archive, *_) = rows.sparkSession, f"{root}/{folder}", table.layout
     if table.buckets == 1 and not archive:
         watch(rows).write.parquet(path)
         return (Part("0", folder, SharedPath(spark, path).size()),)
@@ -109,7 +119,7 @@ def write_parts(
         if table.buckets > 1:
             # Rebalancing gives a bucket one file, or several tasks if a hot cluster has made it large.
             labelled = labelled.hint("rebalance", "part").sortWithinPartitions("part", *cluster)
-        watch(labelled).write.partitionBy("part").parquet(path)
+        watch(labelled).write.options(**_bloom_filters(table.layout)).partitionBy("part").parquet(path)
 
     labels = sorted(found.rpartition("=")[2] for found in SharedPath(spark, path).matches("part=*"))
     archived = {label: SharedPath(spark, f"{path}/part={label}").size() for label in labels if not label.isdigit()}
@@ -138,6 +148,14 @@ def add_partitions(spark: SparkSession, name: str, folders: Mapping[str, str]) -
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {added}")
 
 
+def _bloom_filters(layout: Layout) -> dict[str, object]:
+    """Parquet's options for filters that are sized to the values of each row group."""
+    options = {"adaptive.enabled": True, "max.bytes": _MAX_FILTER_BYTES}
+    for column in layout.searched:
+        options |= {f"enabled#{column}": True, f"fpp#{column}": _FALSE_POSITIVE_RATE}
+    return {f"parquet.bloom.filter.{name}": value for name, value in options.items()}
+
+
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:
     """A name for an external table. Dropping it afterwards leaves the files."""

@@ -125,12 +125,14 @@ class Source:
     """One kind of record: the raw table it is delivered to, its key, and its feed if the table is shared.
 
     A merged table keeps the rows of one ``cluster`` value together: the key column that a load has few values of.
+    ``parents`` are the columns outside the key by which marts look the records up.
     """
 
     table: str
     key: tuple[str, ...]
     feed: str | None = None
     cluster: str = "uid"
+    parents: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -154,12 +156,12 @@ PROPERTY_FEED_KEYS = {
 
 SOURCES = {
     "raw_leads": Source("raw_leads", ("uid",)),
-    "raw_orders": Source("raw_orders", ("uid",)),
-    "raw_transactions": Source("raw_transactions", ("uid",)),
+    "raw_orders": Source("raw_orders", ("uid",), parents=("lead_uid",)),
+    "raw_transactions": Source("raw_transactions", ("uid",), parents=("order_uid",)),
     "raw_messages": Source("raw_messages", ("uid", "thread_uid", "lead_uid"), cluster="thread_uid"),
-    "raw_properties": Source("raw_properties", ("uid",)),
+    "raw_properties": Source("raw_properties", ("uid",), parents=("agency_uid",)),
     "raw_property_calendar": Source("raw_property_calendar", ("property_uid", "date"), cluster="date"),
-    "raw_property_reviews": Source("raw_property_reviews", ("uid",)),
+    "raw_property_reviews": Source("raw_property_reviews", ("uid",), parents=("property_uid",)),
     **{
         feed: Source(
             "raw_property_records", ("property_uid", "record_key") if field else ("property_uid",), feed, "property_uid"

@@ -14,10 +14,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from staymart.functions.sql import one_of
 from staymart.operators.frames import Measures, empty_table, project, union_all
 from staymart.operators.joins import join_nulls_equal
 from staymart.session import configure
-from staymart.sources.buckets import Layout, Table, co_located_rows, write_parts
+from staymart.sources.buckets import MAX_PUSHED_VALUES, Layout, Table, co_located_rows, write_parts
 from staymart.sources.files import SharedPath
 from staymart.sources.locks import FolderLock
 from staymart.sources.scratch import materialize
@@ -74,11 +75,20 @@ class Warehouse:
         return self.read(name) if self.has(name) else None
 
     def rows_of(self, name: str, keys: DataFrame) -> DataFrame:
-        """The rows that equal one of ``keys`` in its columns. If those include the cluster, few buckets are read."""
+        """The rows that equal one of ``keys`` in its columns.
+
+        If those include the cluster, few buckets are read. In a searched column, up to ``MAX_PUSHED_VALUES`` are
+        looked for in the files' Bloom filters, and few row groups are read. Anything else is joined to a scan.
+        """
         table, labels = self.describe(name), None
         if table.buckets > 1 and set(table.layout.cluster) <= set(keys.columns):
             as_stored = StructType([StructType.fromDDL(table.schema)[column] for column in table.layout.cluster])
             labels = {label for (label,) in keys.to(as_stored).selectExpr(table.bucket).distinct().collect()}
+        elif table.buckets > 1 and len(keys.columns) == 1 and (column := keys.columns[0]) in table.layout.searched:
+            values = {value for (value,) in keys.distinct().take(MAX_PUSHED_VALUES + 1)}
+            if len(values) <= MAX_PUSHED_VALUES:
+                is_wanted = one_of(column, sorted(values - {None}))
+                return self.read(name).where(f"{is_wanted} OR {column} IS NULL" if None in values else is_wanted)
         return join_nulls_equal(self.read(name, labels), keys, keys.columns, "left_semi")
 
     def live_rows(self, name: str, labels: Collection[str] | None = None) -> AbstractContextManager[DataFrame]:

@@ -9,7 +9,7 @@ from staymart.operators.history import Versioning, changed_versions
 from staymart.plans.histories import extend_history
 from staymart.sources.buckets import BUCKET_SETTING, Layout
 from staymart.sources.catalog import Catalog
-from staymart.sources.warehouse import _merged
+from staymart.sources.warehouse import Warehouse, _merged
 from tests.support import at, bag, tuples
 
 PRICED = Versioning(("id",), tracked=("price",))
@@ -90,3 +90,29 @@ def test_one_changed_price_rewrites_one_bucket_of_a_history_and_shuffles_none(sp
     february = spark.sql("SELECT id, valid_to FROM bucketed_history.prices WHERE period = '2026-02'")
     assert tuples(february) == bag((7, at("2026-02-01")))
     assert all("part=2026-02" in file for file in february.inputFiles())
+
+
+def rows_scanned(frame) -> int:
+    """Run a filtered scan, and tell how many rows the Parquet reader had to hand to the filter."""
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_a_search_off_the_cluster_reads_few_row_groups_and_finds_the_same_rows(spark, warehouse, settings, monkeypatch):
+    settings({BUCKET_SETTING: "40000"})
+    orders = spark.range(30_000).selectExpr("id", "IF(id = 0, NULL, md5(string(id))) AS lead")
+    with warehouse.transaction():
+        warehouse.replace("raw.orders", orders, Layout(("id",), searched=("lead",)))
+    reopened = Warehouse(spark, warehouse.root)
+    assert reopened.describe("raw.orders") == warehouse.describe("raw.orders")
+    reopened.upsert("raw.orders", spark.sql("SELECT 8L AS id, md5('7') AS lead"), ["id"])
+
+    def search(condition: str):
+        return reopened.rows_of("raw.orders", orders.where(condition).select("lead"))
+
+    assert rows_scanned(search("id = 7")) < 30_000 / 5
+    assert search("FALSE").isEmpty()
+    for most_pushed in (3, 2):
+        monkeypatch.setattr("staymart.sources.warehouse.MAX_PUSHED_VALUES", most_pushed)
+        assert tuples(search("id IN (0, 7, 8)"), "id") == bag((0,), (7,), (8,))
