@@ -10,30 +10,70 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders
 
 from staymart.llm.arrays import sums_between
-from staymart.llm.text import readable, text_slices
-from staymart.llm.tokenizer import SLICE_BYTES, cut_words, read_tokenizer, whole_tokens
+from staymart.llm.text import readable, text_slices, utf8_of
+from staymart.llm.tokenizer import SLICE_BYTES, cut_words, merge_ranks, read_tokenizer, whole_tokens
+
+# The pre-tokens of a plain word are evident: its letters with the space before them, and any line break before or
+# sign after them, which is a single byte and so one token.
+_SIGNS = ".,;:!?"
+_PLAIN_WORD = rf"\A[ \n][A-Za-zÀ-ÖØ-öø-ɏΑ-Ρα-ωА-я]{{1,100}}[{_SIGNS}]?\z"
 
 
 class TokenCounter:
-    """Counts tokens as the tokenizer would give them, given its proven ``whole`` tokens."""
+    """Counts tokens as the tokenizer would give them, given its proven ``whole`` tokens.
+
+    Plain words are matched together in Arrow. With ``ranks`` from ``merge_ranks``, those that are no whole token are
+    also merged together, in one call. Any other word is taken apart by the tokenizer itself.
+    """
 
-    def __init__(self, tokenizer: Tokenizer, whole: frozenset[str]):
-        specials = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len)
-        self._around_specials = re.compile("|".join(map(re.escape, reversed(specials))) or "(?!)").split
+    def __init__(self, tokenizer: Tokenizer, whole: frozenset[str], ranks: dict[bytes, int] | None = None):
+        self._specials = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len)
+        self._around_specials = re.compile("|".join(map(re.escape, reversed(self._specials))) or "(?!)").split
         self._pre_tokenize = tokenizer.pre_tokenizer.pre_tokenize_str
         self._merge = tokenizer.model.tokenize
-        self._whole = whole
+        self._whole, decode = whole, decoders.ByteLevel().decode
+        self._whole_texts = pa.array([decode([token]) for token in whole], pa.string())
+        self._by_rank = None
+        if ranks:
+            self._by_rank = tiktoken.Encoding("plain", pat_str="\n| ?[^ \n]+", mergeable_ranks=ranks, special_tokens={})
+            self._opens_word = np.zeros(max(ranks.values()) + 1, bool)
+            self._opens_word[[rank for token, rank in ranks.items() if token[0] in b" \n"]] = True
 
     def count(self, texts: pa.Array) -> np.ndarray:
         words, occurrences, offsets = cut_words(texts)
-        counts = np.fromiter(map(self._count_word, words.to_numpy(zero_copy_only=False)), np.int32, len(words))
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        for special in self._specials:
+            is_plain = pc.and_not(is_plain, pc.match_substring(words, special))
+        is_plain, counts = np.asarray(is_plain), np.empty(len(words), np.int32)
+        counts[is_plain] = self._count_plain(words.filter(is_plain))
+        counts[~is_plain] = self._count_each(words.filter(~is_plain))
         return sums_between(counts[occurrences], offsets)
 
+    def _count_plain(self, words: pa.Array) -> np.ndarray:
+        unsigned = pc.ascii_rtrim(words, _SIGNS)
+        stems = unsigned.dictionary_encode()
+        to_merge = ~np.asarray(pc.is_in(pc.ascii_ltrim(stems.dictionary, "\n"), self._whole_texts))
+        counts = 1 + np.asarray(pc.starts_with(stems.dictionary, "\n"))
+        if to_merge.any():
+            merge = self._count_by_rank if self._by_rank else self._count_each
+            counts[to_merge] = merge(stems.dictionary.filter(to_merge))
+        return counts[stems.indices.to_numpy()] + np.asarray(pc.not_equal(words, unsigned))
+
+    def _count_by_rank(self, stems: pa.Array) -> np.ndarray:
+        """Only the first token of each starts with white space, which tells them apart again."""
+        ids = self._by_rank.encode_to_numpy(str(utf8_of(stems)[0], "utf-8"))
+        return np.diff(np.flatnonzero(self._opens_word[ids]), append=len(ids))
+
+    def _count_each(self, words: pa.Array) -> np.ndarray:
+        return np.fromiter(map(self._count_word, words.to_numpy(zero_copy_only=False)), np.int32, len(words))
+
     def _count_word(self, word: str) -> int:
         parts = self._around_specials(word)
         count = len(parts) - 1
@@ -51,11 +91,12 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, text_column
     Texts of any length are read whole, and an empty table stays empty.
     """
     definition = read_tokenizer(tokenizer_path)
-    proven = docs.sparkSession.sparkContext.broadcast((definition, whole_tokens(Tokenizer.from_str(definition))))
+    whole = whole_tokens(Tokenizer.from_str(definition))
+    proven = docs.sparkSession.sparkContext.broadcast((definition, whole, merge_ranks(definition)))
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        shipped, whole = proven.value
-        counter = TokenCounter(Tokenizer.from_str(shipped), whole)
+        shipped, *proofs = proven.value
+        counter = TokenCounter(Tokenizer.from_str(shipped), *proofs)
         for texts in batches:
             yield pa.array(np.concatenate([counter.count(part) for part in text_slices(texts, SLICE_BYTES)]))
 

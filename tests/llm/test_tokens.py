@@ -28,18 +28,26 @@ def library() -> Tokenizer:
 @pytest.fixture(scope="module")
 def by_words(library):
     definition = read_tokenizer()
-    encoders = [Encoder(definition, ranks) for ranks in (merge_ranks(definition), None)]
-    return encoders, TokenCounter(library, whole_tokens(library))
+    choices, whole = (merge_ranks(definition), None), whole_tokens(library)
+    return [Encoder(definition, ranks) for ranks in choices], [TokenCounter(library, whole, ranks) for ranks in choices]
 
 
 @settings(max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1))
 def test_cutting_between_words_changes_no_token(library, by_words, texts):
-    encoders, counter = by_words
+    encoders, counters = by_words
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     for encoder in encoders:
         assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == expected
-    assert counter.count(pa.array(texts)).tolist() == list(map(len, expected))
+    for counter in counters:
+        assert counter.count(pa.array(texts)).tolist() == list(map(len, expected))
+
+
+def test_plain_words_are_counted_like_the_library_with_any_letter_lead_and_sign(library, by_words):
+    stems = ["the", "theatre", "zzqx", "a" * 100, "a" * 101, *(f"{chr(code)}a{chr(code)}" for code in range(0x460))]
+    texts = [f"x{lead}{stem}{sign}" for stem in stems for lead in (" ", "\n", " \n") for sign in ("", ".", "?!", "'s")]
+    for counter in by_words[1]:
+        assert counter.count(pa.array(texts)).tolist() == [len(ids) for ids in library.encode_batch_fast(texts)]
 
 
 def test_merging_by_rank_agrees_with_the_library_on_every_character_it_is_used_for(library, by_words):
