@@ -5,7 +5,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.operators.frames import aggregate, constant_table, extend, project
@@ -24,13 +24,17 @@ SESSION_SWITCHES = (
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Write a frame to the shared scratch folder, read it back, and free the shuffle files that led to it."""
-    settings = frame.sparkSession.conf
-    for name in SESSION_SWITCHES:
-        if settings.get(name, None) is None:
-            settings.set(name, "true")
+    apply_switches(frame.sparkSession)
     return materialize(frame)
 
 
+def apply_switches(spark: SparkSession) -> None:
+    """Turn on those ``SESSION_SWITCHES`` for which the session has no value."""
+    for name in SESSION_SWITCHES:
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, "true")
+
+
 def wrap(frame: DataFrame, /, **working: Column) -> DataFrame:
     """Put the caller's columns into one struct, ``original``, where no working column can clash with them."""
     return frame.select(F.struct("*").alias("original"), *(column.alias(name) for name, column in working.items()))

@@ -3,7 +3,7 @@
 Each task first joins up the edges that it holds with an in-memory union-find, before any shuffle. Then passes
 of two steps follow. *Find*: a join moves every node up to its parent's parent. *Union*: edges are dealt out by
 their larger end, and tasks join them up again. Passes repeat until each node points straight at its root.
-Edges never multiply, and each pass is written to shared storage.
+Edges never multiply, and each pass is written to shared storage in place of the one before.
 """
 
 from collections.abc import Iterator
@@ -13,9 +13,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from staymart.llm.frames import checkpoint
+from staymart.llm.frames import apply_switches, checkpoint
 from staymart.operators.frames import aggregate, extend, project, union_all
 from staymart.operators.joins import lookup
+from staymart.sources.scratch import loop_table
 
 EDGES_IN_MEMORY = 500_000
 
@@ -50,12 +51,14 @@ def union_find(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> Data
 
     edges = project(edges.where("node <> root"), larger="greatest(node, root)", smaller="least(node, root)")
     edges = edges.toDF("node", "root")
-    forest = checkpoint(edges.coalesce(edges.count() // edges_in_memory + 1).mapInArrow(unite, edges.schema))
-    while not _is_flat(forest):
-        parents = project(aggregate(forest, ["node"], above="min(root)"), "above", root="node")
-        raised = project(lookup(forest, parents, ["root"]), "node", root="coalesce(above, root)")
-        forest = checkpoint(raised.repartition("node").sortWithinPartitions("node").mapInArrow(unite, edges.schema))
-    return union_all([forest, project(forest, "root", node="root").distinct()])
+    apply_switches(edges.sparkSession)
+    with loop_table(edges.sparkSession) as store:
+        forest = store(edges.coalesce(edges.count() // edges_in_memory + 1).mapInArrow(unite, edges.schema))
+        while not _is_flat(forest):
+            parents = project(aggregate(forest, ["node"], above="min(root)"), "above", root="node")
+            raised = project(lookup(forest, parents, ["root"]), "node", root="coalesce(above, root)")
+            forest = store(raised.repartition("node").sortWithinPartitions("node").mapInArrow(unite, edges.schema))
+        return checkpoint(union_all([forest, project(forest, "root", node="root").distinct()]))
 
 
 def with_leaders(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -46,13 +46,15 @@ def test_roots_in_memory_are_the_smallest_reachable(edges):
     assert find_roots(20, left, right).tolist() == expected
 
 
-def test_union_find_joins_a_chain_and_a_hub_that_no_task_holds_whole(spark, settings):
+def test_union_find_joins_a_chain_and_a_hub_that_no_task_holds_whole(spark, settings, tmp_path, monkeypatch):
+    monkeypatch.setattr("staymart.sources.scratch.shared_folder", lambda _: str(tmp_path))
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
     chain = random.Random(1).sample(range(200), 200)
     edges = [*zip(chain, chain[1:]), *((399, spoke) for spoke in range(300, 399)), (500, 500), (501, None)]
     roots = union_find(frame(spark, edges * 2, node=LONG, root=LONG), edges_in_memory=10)
     assert tuples(roots, "node", "root") == Counter([(node, 0) for node in chain] + [(n, 300) for n in range(300, 400)])
+    assert len({file.parent for file in tmp_path.rglob("*.parquet")}) == 1, "only the result is left of all passes"
 
 
 def test_positions_have_no_gaps_across_ranges_and_ties(spark, settings):
