@@ -97,6 +97,26 @@ def test_every_document_comes_back_once_and_no_line_twice(spark, folder, docs):
     assert set(seen.values()) == {1}
 
 
+def test_the_longest_url_rule_decides_and_links_judge_the_rest(spark, tmp_path):
+    # All addresses are made up.
+    expected = {
+        "https://WWW.Example.net/en/a?x=/de/": ("www.example.net", "/en/a", "example.net/en/", "allow"),
+        "https://example.net/de/": ("example.net", "/de/", "net/", "block"),
+        "https://notexample.net/en/": ("notexample.net", "/en/", "net/", "block"),
+        "http://example.com/de/#top": ("example.com", "/de/", "example.com/de/", "block"),
+        "http://example.org/fr/": ("example.org", "/fr/", "org/fr/", "allow"),
+        "http://quiet.test/": ("quiet.test", "/", None, "allow"),
+        "http://linker.test/": ("linker.test", "/", None, "block"),
+        "example.net/de/": ("", "", None, "allow"),
+        None: ("", "", None, "allow"),
+    }
+    html = {"http://linker.test/": '<a href="https://example.net/de/">offer</a>'}
+    pages = [{"page_id": number, "url": url, "html": html.get(url)} for number, url in enumerate(expected)]
+    pq.write_table(pa.Table.from_pylist(pages), tmp_path / "pages.parquet")
+    judged = tuples(queries.url_verdicts(spark, str(tmp_path)), "page_id", "host", "path", "rule", "verdict")
+    assert judged == bag(*((number, *row) for number, row in enumerate(expected.values())))
+
+
 def test_toxicity_is_accurate_on_held_out_labels(spark, samples):
     folder = str(samples / "sf0.1")
     truth = {row["doc_id"]: row["toxic"] for row in read_rows(folder, "labels")}
