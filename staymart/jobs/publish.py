@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from staymart.ingest.changes import PendingChanges
 from staymart.jobs.names import declare_views, register_names
-from staymart.plans.deltas import ModelChanges
+from staymart.plans.deltas import FOLLOWED_VIEWS, ModelChanges
 from staymart.plans.models import Models
 from staymart.plans.refresh import Refresh, StoredModel
 from staymart.quality.checks import Check, run_checks
@@ -177,9 +177,10 @@ def _refresh_and_test(
         tests = [partial(_scan, models, on_staging), partial(_scan_marts, warehouse, on_marts)]
     else:
         # Another job's view moves with every merge, published or not, so no recorded count is a safe start for it.
-        across_jobs = [check for check in on_staging if not check.models <= set(job.staging)]
-        recorded = {check: failures[check.name] for check in on_staging + on_marts if check not in across_jobs}
-        tests = [partial(_scan, models, across_jobs), partial(_follow, ModelChanges(refresh, changed), job, recorded)]
+        followed = set(job.staging) & {*FOLLOWED_VIEWS, *(model.name for model in job.models)}
+        run_whole = [check for check in on_staging if not check.models <= followed]
+        recorded = {check: failures[check.name] for check in on_staging + on_marts if check not in run_whole}
+        tests = [partial(_scan, models, run_whole), partial(_follow, ModelChanges(refresh, changed), job, recorded)]
     extend = [partial(snapshot, refresh) for model, snapshot in snapshots.items() if model.name in refresh.written]
     tested = side_by_side(warehouse.spark, *tests, *extend)
 

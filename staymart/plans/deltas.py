@@ -19,7 +19,7 @@ class _View(NamedTuple):
     cluster: str | None = None
 
 
-_VIEWS = {
+FOLLOWED_VIEWS = {
     "stg_leads": _View("raw_leads", "lead_id"),
     "stg_orders": _View("raw_orders", "order_id"),
     "stg_transactions": _View("raw_transactions", "transaction_id"),
@@ -54,15 +54,15 @@ class ModelChanges:
 
         A view stores nothing to compare with, so it is run over the raw rows that were gained and over those lost.
         """
-        stirred = [view for view in views if view in _VIEWS and _VIEWS[view].source in self._changed]
+        stirred = [name for name, view in FOLLOWED_VIEWS.items() if name in views and view.source in self._changed]
         return self._refresh.deltas | {view: signed(*(side[view] for side in self._sides)) for view in stirred}
 
     def rows_of(self, model: str, values: DataFrame) -> DataFrame:
         """A model's rows with one of the ``values`` in that column. In a cluster column, few buckets are searched."""
         refresh = self._refresh
-        if model not in _VIEWS:
+        if model not in FOLLOWED_VIEWS:
             return refresh.warehouse.rows_of(refresh.table_of(model), values)
-        source, cluster = _VIEWS[model]
+        source, cluster = FOLLOWED_VIEWS[model]
         if values.columns == [cluster]:
             return refresh.over(**{source: refresh.tables.cluster_rows(source, values)})[model]
         return matching(refresh.models[model], values, values.columns)

@@ -41,7 +41,7 @@ def stored_tables() -> dict[str, list[dict]]:
     def message(uid, thread, owner):
         return delivery(uid=uid, thread_uid=thread, lead_uid=owner, created_utc_date_time="2026-01-01")
 
-    def home(uid, agency):
+    def home(uid, agency="c"):
         return delivery(uid=uid, agency_uid=agency, name="Old name", is_active=True, airbnb_data={"airbnbId": uid})
 
     def listed(feed, uid, **fields):
@@ -56,7 +56,7 @@ def stored_tables() -> dict[str, list[dict]]:
             delivery(uid=f"of {order}", order_uid=order, type="SALE", status="SUCCESS", amount=10.0) for order in owners
         ],
         "raw_messages": [message("m1", "shared", "silent"), message("m2", "other", "idle"), message("m3", None, None)],
-        "raw_properties": [home("p1", "a"), home("sold", "b"), *(home(uid, "c") for uid in ("claimed", "calm", "rated"))],
+        "raw_properties": [home("p1", "a"), home("sold", "b"), home("claimed"), home("calm"), home("rated")],
         "raw_property_reviews": [
             delivery(uid="misfiled", property_uid="rated", rating=1), delivery(uid="old", property_uid="calm", rating=5)
         ],
