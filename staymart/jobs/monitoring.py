@@ -11,7 +11,6 @@ from staymart.ingest.merged import MergedTables
 from staymart.ingest.sync import SYNCED_FEEDS, Backfill, work_due
 from staymart.jobs.publish import CheckResult
 from staymart.operators.frames import aggregate, constant_table, project, union_all
-from staymart.operators.joins import join_nulls_equal
 from staymart.quality.sources import source_freshness
 from staymart.quality.suites import MART_CHECKS, STAGING_CHECKS
 from staymart.sources.warehouse import Warehouse
@@ -68,7 +67,8 @@ def model_report(
         is_compared = earlier is not None and layer == "marts"
         tallies.append(project(rows, model=literal(model), is_changed="FALSE"))
         if is_compared:
-            changed = join_nulls_equal(rows, earlier.read(f"marts.{model}"), rows.columns, "left_anti")
+            before = earlier.read(f"marts.{model}").select(*rows.columns)
+            changed = _digests(rows).join(_digests(before), "digest", "left_anti")
             tallies.append(project(changed, model=literal(model), is_changed="TRUE"))
         failures = [check.failures for check in latest if check.model == model and check.failures]
         listed.append({"layer": layer, "model": model, "failures": failures, "is_compared": is_compared})
@@ -84,3 +84,9 @@ def model_report(
         failures="aggregate(failures, 0L, (total, next) -> total + next)",
         changed_rows="IF(is_compared, coalesce(changed, 0), NULL)",
     )
+
+
+def _digests(rows: DataFrame) -> DataFrame:
+    """128 bits for each row, which are shuffled in its place. The JSON names the columns and keeps microseconds."""
+    text = "to_json(struct(*), map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS'))"
+    return project(rows, digest=f"unhex(md5({text}))")
