@@ -12,9 +12,9 @@ from staymart.operators.frames import Measures, aggregate, empty_table, extend,
 from staymart.operators.joins import join_nulls_equal, upsert
 from staymart.operators.ranking import first_per_key
 from staymart.session import concurrently, side_by_side
-from staymart.sources.buckets import Layout
+from staymart.sources.buckets import Dealt, Layout
 from staymart.sources.calling_codes import CALLING_CODES_TABLE, default_calling_codes
-from staymart.sources.raw import RawTables
+from staymart.sources.raw import NEWEST_DELIVERY, RawTables
 from staymart.sources.schemas import SCHEMAS, SOURCES
 from staymart.sources.scratch import materialize
 from staymart.sources.warehouse import Warehouse
@@ -54,6 +54,12 @@ class MergedTables(RawTables):
         """A merged table remembers only the delivery that won."""
         return self.current(name)
 
+    def dealt(self, name: str, *also: DataFrame) -> Dealt:
+        """A merged table lies in its buckets already."""
+        is_stored = self.warehouse.has(f"raw.{name}") and not also
+        buckets = self.warehouse.describe(f"raw.{name}").buckets if is_stored else 1
+        return Dealt(union_all([*also, self.current(name)]), buckets)
+
     def rows_of(self, name: str, keys: DataFrame) -> DataFrame:
         """The current rows that equal one of ``keys`` in its columns, read from only the buckets that can hold them."""
         if self.warehouse.has(f"raw.{name}"):
@@ -88,7 +94,7 @@ class MergedTables(RawTables):
     def take_over(self, names: Iterable[str]) -> None:
         """Copy in the current rows of the sources that no merge has brought into the warehouse yet."""
         missing = [name for name in names if not self.warehouse.has(f"raw.{name}")]
-        concurrently(self.spark, lambda name: self._start(name, self.current(name)), missing)
+        concurrently(self.spark, lambda name: self._start(name, NEWEST_DELIVERY), missing)
 
     def save_state(self, **changed: DataFrame) -> None:
         """Upsert state by feed. Rows have a unique ``state_key`` and whichever other state columns apply."""
@@ -100,19 +106,21 @@ class MergedTables(RawTables):
     def _origin(self, name: str) -> RawTables:
         return self.initial if name in self._adopted else RawTables(self.spark, None)
 
-    def _start(self, name: str, rows: DataFrame) -> None:
-        source = SOURCES[name]
+    def _start(self, name: str, order: str, *landed: DataFrame) -> None:
+        """Store each key's first row under an ``order``. One shuffle both ranks the rows and brings them to buckets."""
+        source, (rows, buckets) = SOURCES[name], self._origin(name).dealt(name, *landed)
+        winners = first_per_key(rows, list(dict.fromkeys(["part", source.cluster, *source.key])), order)
         layout = Layout((source.cluster,), searched=source.parents)
-        self.warehouse.replace(f"raw.{name}", rows.selectExpr(*source.columns), layout)
+        self.warehouse.replace(f"raw.{name}", Dealt(winners.selectExpr(*source.columns), buckets), layout)
         self.changes.add_everything(name)
 
     def _first_merge(self, name: str, landed: DataFrame) -> DataFrame:
         key, initial = SOURCES[name].key, self._origin(name).deliveries(name)
         # The initial deliveries need reducing too, so one shuffle does both. They have no page.
-        winners = first_per_key(union_all([landed, initial]), key, f"page_id IS NULL, {LAST_DELIVERED}, row_id DESC")
+        write = partial(self._start, name, f"page_id IS NULL, {LAST_DELIVERED}, row_id DESC", landed)
         replaced = join_nulls_equal(initial.select(*key), landed.select(*key), key, "left_semi")
         touched = union_all([project(landed, *key, arrived_at="loaded_at"), replaced])
-        return side_by_side(self.spark, partial(materialize, touched), partial(self._start, name, winners))[0]
+        return side_by_side(self.spark, partial(materialize, touched), write)[0]
 
     def _upsert(self, name: str, landed: DataFrame) -> DataFrame:
         source, size = SOURCES[name], Measures(rows="count(*)")

@@ -13,7 +13,7 @@ from staymart.plans.models import Models
 from staymart.session import concurrently
 from staymart.settings import Settings
 from staymart.sources.raw import RawTables
-from staymart.sources.scratch import materialize
+from staymart.sources.scratch import DENSE_CODEC, materialize
 from staymart.sources.warehouse import Warehouse
 
 
@@ -68,4 +68,5 @@ def properties_history(warehouse: Warehouse, raw: RawTables, earlier: Sequence[d
 def _mart_per_run(raw: RawTables, mart: str, earlier: Sequence[datetime]) -> list[DataFrame]:
     """A mart from the rows loaded before each earlier time, and then from all rows."""
     seen = [*map(raw.before, earlier), raw]
-    return list(concurrently(raw.spark, lambda tables: materialize(Models(tables)[mart]), seen).values())
+    stored = concurrently(raw.spark, lambda tables: materialize(Models(tables)[mart], codec=DENSE_CODEC), seen)
+    return list(stored.values())

@@ -20,7 +20,8 @@ from staymart.plans.marts.properties import fct_pricing
 from staymart.plans.staging.organisation import stg_promo_codes, stg_rate_multipliers
 from staymart.plans.staging.properties import stg_property_calendar
 from staymart.session import side_by_side
-from staymart.sources.buckets import Layout
+from staymart.sources.buckets import Dealt, Layout, Table
+from staymart.sources.scratch import materialize
 from staymart.sources.warehouse import Warehouse
 
 CATALOGUE_FEEDS = ("fees", "photos", "rooms")
@@ -29,6 +30,9 @@ SET_ASIDE_LEADS = "history.bookings_set_aside"
 # Closed versions are archived by the month in which they were closed.
 CLOSED_IN = month_label("valid_to")
 
+# About what a stored value takes, and a row's own id on top. A history that turns out much larger is dealt anew.
+BYTES_PER_VALUE, BYTES_PER_ID = 4, 16
+
 # A promo gets a new version only when the offer changes, not when it is reworded.
 PROMO_VERSIONING = Versioning(("promo_code_id",), tracked=("promo_status", "discount_value", "valid_to_utc"))
 
@@ -42,7 +46,10 @@ def extend_history(warehouse: Warehouse, name: str, observations: DataFrame, ver
     table = f"history.{name}"
     if not warehouse.has(table):
         layout = Layout(versioning.key, archive=CLOSED_IN, co_located=True)
-        return warehouse.replace(table, changed_versions(observations, versioning), layout)
+        size = observations.count() * (len(observations.columns) * BYTES_PER_VALUE + BYTES_PER_ID)
+        planned = Table(observations.schema.toDDL(), layout, layout.buckets_for(warehouse.spark, size))
+        versions = changed_versions(planned.like_buckets(observations), versioning)
+        return warehouse.replace(table, Dealt(versions, planned.buckets), layout)
     with warehouse.live_rows(table) as open_versions:
         changes = changed_versions(warehouse.describe(table).like_buckets(observations), versioning, open_versions)
         return warehouse.upsert(table, changes, versioning.key)
@@ -60,7 +67,8 @@ def snapshot_bookings(warehouse: Warehouse, bookings: DataFrame) -> DataFrame:
         reason="CASE WHEN count(*) > 1 THEN 'several orders' WHEN count(lead_last_updated_at_utc) = 0"
         " THEN 'no update time' END",
     )
-    set_aside = reasons.where("reason IS NOT NULL")
+    # Once stored these are known to be few, and the bookings are not shuffled to meet them.
+    set_aside = materialize(reasons.where("reason IS NOT NULL"))
     recorded = lookup(bookings, set_aside, ["lead_id"], "left_anti")
     observed = project(recorded, "*", valid_from="lead_last_updated_at_utc")
     history, _ = side_by_side(
