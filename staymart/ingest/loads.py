@@ -128,6 +128,8 @@ def _settle(tables: MergedTables, loader: Loader, states: Mapping[datetime, str]
     if "committed" in states.values():
         steps.append(partial(loader.apply, landed, tables))
     figures = union_all(side_by_side(tables.spark, *steps))
+    if not tables.warehouse.has(f"ledger.{loader.name}"):
+        figures = _with_first_sizes(tables, loader, materialize(figures))
     _extend_ledger(tables.warehouse, loader.name, _entries(figures, loader, states))
     if unread := [str(load) for load, state in states.items() if state == "superseded"]:
         log.warning("The %s loader did not read these superseded loads: %s", loader.name, ", ".join(unread))
@@ -140,18 +142,25 @@ def _extend_ledger(warehouse: Warehouse, name: str, entries: DataFrame) -> None:
 
 
 def _opening_figures(tables: MergedTables, loader: Loader) -> DataFrame:
-    """The sizes and cursor so far, in rows without a load. Tables are counted only for a ledger's first entry."""
-    if (settled := tables.warehouse.find(f"ledger.{loader.name}")) is None:
-        rows = union_all(project(tables.current(name), source=literal(name)) for name in loader.sources)
-        sizes = aggregate(rows, ["source"], inserted="count(*)")
-    else:
-        sizes = aggregate(settled.selectExpr("explode(table_rows) AS (source, size)"), ["source"], inserted="max(size)")
+    """The sizes and cursor so far, in rows without a load. The sizes are those of the ledger, if there is one."""
+    settled = ledger(tables.warehouse, loader)
+    sizes = aggregate(settled.selectExpr("explode(table_rows) AS (source, size)"), ["source"], inserted="max(size)")
     if loader.cursor is None:
         return project(sizes, "*", cursor_after="timestamp(NULL)")
     saved = tables.state(loader.cursor).where(f"state_key = {literal(CURSOR_KEY)}")
     return union_all([sizes, aggregate(saved, [], cursor_after=f"coalesce(max(cursor_at), {literal(INITIAL_CURSOR)})")])
 
 
+def _with_first_sizes(tables: MergedTables, loader: Loader, figures: DataFrame) -> DataFrame:
+    """Add the sizes with which a ledger opens: the rows after its first merge, less the keys that this inserted.
+
+    Counting the keys of the initial deliveries instead would shuffle them all.
+    """
+    held = (project(tables.current(name), source=literal(name), size="1L") for name in loader.sources)
+    inserted = project(figures.where("source IS NOT NULL"), "source", size="-inserted")
+    return union_all([figures, aggregate(union_all([*held, inserted]), ["source"], inserted="sum(size)")])
+
+
 def _entries(figures: DataFrame, loader: Loader, states: Mapping[datetime, str]) -> DataFrame:
     """Ledger rows, as running totals of the figures. These are a few rows for each load of one commit."""
     settled = ({"loaded_at": load, "load_state": state} for load, state in states.items())

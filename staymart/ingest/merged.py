@@ -11,12 +11,13 @@ from staymart.ingest.records import LAST_DELIVERED
 from staymart.operators.frames import Measures, aggregate, empty_table, extend, project, union_all
 from staymart.operators.joins import join_nulls_equal, upsert
 from staymart.operators.ranking import first_per_key
+from staymart.operators.sieve import may_match
 from staymart.session import concurrently, side_by_side
 from staymart.sources.buckets import Dealt, Layout
 from staymart.sources.calling_codes import CALLING_CODES_TABLE, default_calling_codes
 from staymart.sources.raw import NEWEST_DELIVERY, RawTables
 from staymart.sources.schemas import SCHEMAS, SOURCES
-from staymart.sources.scratch import materialize
+from staymart.sources.scratch import DENSE_CODEC, materialize
 from staymart.sources.warehouse import Warehouse
 
 
@@ -115,16 +116,18 @@ class MergedTables(RawTables):
         self.changes.add_everything(name)
 
     def _first_merge(self, name: str, landed: DataFrame) -> DataFrame:
-        key, initial = SOURCES[name].key, self._origin(name).deliveries(name)
+        key, initial, size = SOURCES[name].key, self._origin(name).deliveries(name), Measures(rows="count(*)")
+        landed = materialize(size(landed), codec=DENSE_CODEC)
         # The initial deliveries need reducing too, so one shuffle does both. They have no page.
-        write = partial(self._start, name, f"page_id IS NULL, {LAST_DELIVERED}, row_id DESC", landed)
+        self._start(name, f"page_id IS NULL, {LAST_DELIVERED}, row_id DESC", landed)
+        if self.warehouse.describe(f"raw.{name}").buckets > 1:
+            initial = initial.where(may_match(initial, landed.select(*key), size.values["rows"]))
         replaced = join_nulls_equal(initial.select(*key), landed.select(*key), key, "left_semi")
-        touched = union_all([project(landed, *key, arrived_at="loaded_at"), replaced])
-        return side_by_side(self.spark, partial(materialize, touched), write)[0]
+        return union_all([project(landed, *key, arrived_at="loaded_at"), replaced])
 
     def _upsert(self, name: str, landed: DataFrame) -> DataFrame:
         source, size = SOURCES[name], Measures(rows="count(*)")
-        landed = materialize(size(landed))
+        landed = materialize(size(landed), codec=DENSE_CODEC)
         arrivals = project(landed, *source.key, arrived_at="loaded_at")
         if not size.values["rows"]:
             return arrivals

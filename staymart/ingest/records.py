@@ -14,7 +14,7 @@ from staymart.ingest.pages import RECORD, split_pages
 from staymart.operators.frames import aggregate, project, union_all
 from staymart.operators.joins import join_nulls_equal, lookup, matching
 from staymart.sources.schemas import PROPERTY_FEED_KEYS, RAW_COLUMNS, SOURCES
-from staymart.sources.scratch import materialize
+from staymart.sources.scratch import DENSE_CODEC, materialize
 
 PLACE = ["page_no", "position", "page_id"]
 LAST_DELIVERED = "loaded_at DESC, page_no DESC, position DESC, page_id DESC"
@@ -31,7 +31,7 @@ class Landed:
 
     def stored(self) -> "Landed":
         """The same with the parsed records written once, by endpoint, for several steps to read."""
-        return Landed(materialize(self.records, "endpoint"), self.answered, self.aborted)
+        return Landed(materialize(self.records, "endpoint", codec=DENSE_CODEC), self.answered, self.aborted)
 
     def only(self, loads: Sequence[datetime]) -> "Landed":
         in_loads = one_of("loaded_at", loads)

@@ -4,11 +4,13 @@ from hashlib import md5
 
 import pytest
 
+from staymart.ingest.bookings import BOOKINGS
+from staymart.ingest.loads import apply_loads, ledger
 from staymart.ingest.merged import MergedTables
 from staymart.operators.history import changed_versions
 from staymart.plans.histories import extend_history
 from staymart.sources.buckets import BUCKET_SETTING
-from tests.support import delivery, tuples, write_tables
+from tests.support import delivery, dicts, page, tuples, write_tables
 from tests.test_buckets import PRICED, prices
 
 
@@ -42,3 +44,18 @@ def test_a_history_is_started_in_one_write(spark, warehouse, settings):
         history = extend_history(warehouse, "prices", observed, PRICED)
     assert_written_once_into_buckets(warehouse, "history.prices")
     assert tuples(history) == tuples(changed_versions(observed, PRICED))
+
+
+def test_a_ledger_opens_without_ranking_the_initial_deliveries_again(warehouse, settings, tmp_path, monkeypatch):
+    settings({BUCKET_SETTING: "20000"})
+    leads = [delivery(uid=f"lead {number % 3_000}") for number in range(4_000)]
+    pages = [
+        page(day, "leads", {"leads": [{"uid": uid, "metadata": {"updatedUtcDateTime": day}} for uid in uids]})
+        for day, uids in {"2026-02-02": ["lead 1", "new"], "2026-02-03": ["new", "newer", "lead 2999"]}.items()
+    ]
+    tables = MergedTables(warehouse, write_tables(tmp_path / "input", raw_leads=leads, api_pages=pages))
+    monkeypatch.setattr(tables.initial, "current", lambda name: pytest.fail(f"{name} is ranked again"))
+    apply_loads(tables, tables.table("api_pages"), [BOOKINGS])
+    assert warehouse.describe("raw.raw_leads").buckets > 1
+    entries = dicts(ledger(warehouse, BOOKINGS), "loaded_at")
+    assert [dict(entry["table_rows"])["raw_leads"] for entry in entries] == [3_001, 3_002]
