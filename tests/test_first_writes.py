@@ -9,6 +9,9 @@ from staymart.ingest.loads import apply_loads, ledger
 from staymart.ingest.merged import MergedTables
 from staymart.operators.history import changed_versions
 from staymart.plans.histories import extend_history
+from staymart.plans.models import Models
+from staymart.plans.refresh import Refresh
+from staymart.plans.stored import MESSAGES
 from staymart.sources.buckets import BUCKET_SETTING
 from tests.support import delivery, dicts, page, tuples, write_tables
 from tests.test_buckets import PRICED, prices
@@ -59,3 +62,20 @@ def test_a_ledger_opens_without_ranking_the_initial_deliveries_again(warehouse,
     assert warehouse.describe("raw.raw_leads").buckets > 1
     entries = dicts(ledger(warehouse, BOOKINGS), "loaded_at")
     assert [dict(entry["table_rows"])["raw_leads"] for entry in entries] == [3_001, 3_002]
+
+
+@pytest.mark.parametrize("is_merged", [True, False])
+def test_the_message_mart_is_built_in_one_write(warehouse, tables, settings, is_merged):
+    settings({BUCKET_SETTING: "70000"})
+    raw = tables if is_merged else tables.initial
+    with warehouse.transaction():
+        tables.take_over(["raw_messages"])
+        Refresh(warehouse, Models(raw), None, {}).run([[MESSAGES]])
+    assert_written_once_into_buckets(warehouse, MESSAGES.table)
+    assert tuples(warehouse.read(MESSAGES.table)) == tuples(Models(raw).dim_messages)
+
+
+def test_merged_messages_are_counted_before_the_shuffle(tables, capsys):
+    tables.take_over(["raw_messages"])
+    Models(tables).thread_spans.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
