@@ -80,6 +80,14 @@ def test_threads_are_built_from_stored_staging_without_another_pass_over_the_mes
     assert tuples(stored.dim_threads) == tuples(direct)
 
 
+def test_a_stored_message_mart_spares_its_readers_the_removal_of_copies(spark, damaged, plan_of):
+    stored = models_of(spark, damaged)
+    stored.share("dim_messages")
+    assert scans(plan_of(stored.stg_messages)) == []
+    assert set(stored.message_headers.inputFiles()) == set(stored.dim_messages.inputFiles())
+    assert tuples(stored.stg_messages) == tuples(models_of(spark, damaged).stg_messages)
+
+
 def test_page_bodies_are_not_ranked_again_after_triage(spark, damaged, plan_of):
     assert "Window" not in plan_of(landing.page_records(spark, damaged))
 
