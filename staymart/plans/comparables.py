@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from staymart.operators.frames import aggregate, project
+from staymart.functions.times import month_start
+from staymart.operators.frames import aggregate, extend, project
 from staymart.operators.joins import lookup
 from staymart.operators.nearest import nearest_neighbours
 from staymart.plans.calendars import nights_of
@@ -28,17 +29,40 @@ def comparable_prices(pricing: DataFrame, comparables: DataFrame) -> DataFrame:
     """Each priced night of a home against its peers: the comparables that are priced that night in its currency.
 
     A peer counts whether or not it is available, and no farther home stands in for one without a price.
+    Prices travel to the homes that compare with them a month at a time, so no row per night and peer is shuffled.
     """
+    months, comparables, period = materialize(_priced_months(pricing)), materialize(comparables), ["month", "currency"]
+    offers = lookup(comparables, months.withColumnRenamed("property_id", "peer_id"), ["peer_id"], "inner")
+    by_rank = "array_sort(collect_list(struct(rank, peer_id, prices, booked)), (one, other) -> one.rank - other.rank)"
+    offered = aggregate(offers, ["property_id", *period], offers=by_rank)
+    own = months.join(comparables, "property_id", "left_semi")
+    nights = own.join(offered, ["property_id", *period], "left").selectExpr("*", "explode(prices) AS (day, price)")
+    that_night = """transform(offers, offer -> named_struct(
+        'id', offer.peer_id, 'price', double(offer.prices[day]), 'is_booked', bit_get(offer.booked, day) = 1))"""
+    compared = project(nights, "*", peers=f"filter({that_night}, peer -> peer.price IS NOT NULL)")
+    ordered = project(compared, "*", asked="sort_array(peers.price)")
+    median = "(get(asked, int((array_size(asked) - 1) / 2)) + get(asked, int(array_size(asked) / 2))) / 2"
+    return project(
+        ordered,
+        "property_id",
+        calendar_date="date_add(month, day)",
+        currency="currency",
+        price_amount="price",
+        peer_count="coalesce(array_size(peers), 0L)",
+        booked_peers="coalesce(array_size(filter(peers, peer -> peer.is_booked)), 0L)",
+        nearest_peer_id="get(peers, 0).id",
+        median_price=median,
+        price_index=f"double(price) / ({median})",
+    )
+
+
+def _priced_months(pricing: DataFrame) -> DataFrame:
+    """Per property, month and currency: its ``prices`` by day, counted from 0, and a bit for each ``booked`` day."""
     priced = nights_of(pricing).where("currency IS NOT NULL AND price_amount > 0")
-    night = ["property_id", "calendar_date", "currency", "price_amount"]
-    offers = project(priced, *night[1:3], "is_booked", peer_id="property_id", peer_price="price_amount")
-    compared = lookup(priced.select(*night).join(comparables, "property_id"), offers, ["peer_id", *night[1:3]])
+    month = month_start("calendar_date")
     return aggregate(
-        compared,
-        night,
-        peer_count="count(peer_price)",
-        booked_peers="count_if(is_booked)",
-        nearest_peer_id="min_by(peer_id, rank) FILTER (WHERE peer_price IS NOT NULL)",
-        median_price="median(peer_price)",
-        price_index="double(price_amount) / median(peer_price)",
+        extend(priced, month=month, day=f"datediff(calendar_date, {month})"),
+        ["property_id", "month", "currency"],
+        prices="map_from_entries(sort_array(collect_list(struct(day, price_amount))))",
+        booked="bit_or(IF(is_booked, shiftleft(1, day), 0))",
     )

@@ -1,11 +1,13 @@
 """Nearest neighbours against measuring every pair, and comparable prices worked by hand."""
 
 import random
+import re
 from collections import Counter
 from math import asin, cos, radians, sin, sqrt
 
 from staymart.operators.frames import constant_table
 from staymart.operators.nearest import nearest_neighbours
+from staymart.plans.comparables import comparable_prices
 from staymart.queries.analyses import comparable_home_prices
 from tests.support import bag, delivery, tuples, write_tables
 
@@ -59,3 +61,20 @@ def test_peers_are_the_comparables_priced_that_night_in_the_same_currency(spark,
         ("dollars", 999, 0, 0, None, None, None),
         ("larger", 999, 0, 0, None, None, None),
     )
+
+
+def test_nights_meet_their_peers_by_the_month_and_only_homes_are_listed(spark, capsys):
+    pricing = spark.sql(
+        """SELECT string(home) AS property_id, date_add('2026-01-01', day) AS calendar_date, string(day) AS date,
+            'EUR' AS currency, decimal(100 * home + day) AS price_amount, day = 30 AS is_booked
+        FROM explode(sequence(1, 4)) AS homes(home), explode(sequence(0, 40)) AS days(day)
+        WHERE home <> 2 OR day <= 30"""
+    )
+    comparables = spark.sql("FROM VALUES ('1', '2', 1), ('1', '3', 2) AS pairs(property_id, peer_id, rank)")
+    found = comparable_prices(pricing, comparables)
+    found.explain()
+    assert not re.search(r"Exchange hashpartitioning.*calendar_date", capsys.readouterr().out)
+    january = [(100 + day, 2, 2 * (day == 30), "2", 250.0 + day) for day in range(31)]
+    february = [(100 + day, 1, 0, "3", 300.0 + day) for day in range(31, 41)]
+    figures = ("price_amount", "peer_count", "booked_peers", "nearest_peer_id", "median_price")
+    assert tuples(found, *figures) == bag(*january, *february)
