@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from staymart.llm.arrays import offsets_of, run_bounds, scramble, shingle_hashes, sorted_sets
 from staymart.llm.candidates import BLOCK_ITEMS, Candidates
 from staymart.llm.frames import checkpoint, sieved, unwrap, wrap
+from staymart.llm.memory import releasing_memory
 from staymart.llm.overlap import SortedSets
 from staymart.llm.postings import shared_postings, text_postings
 from staymart.llm.text import WORD_CHARACTER, fingerprint, readable, split_words, text_slices
@@ -164,6 +165,7 @@ def _census(texts: DataFrame, similarity: ShingleSimilarity) -> tuple[DataFrame,
     Any fixed order of shingles gives the same links. Putting common ones last keeps boilerplate out of prefixes.
     """
 
+    @releasing_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0

@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from staymart.llm.frames import checkpoint
+from staymart.llm.memory import releasing_memory
 from staymart.llm.text import readable, text_slices
 from staymart.llm.tokenizer import Encoder, merge_ranks, read_tokenizer
 from staymart.operators.frames import aggregate, project, union_all
@@ -130,6 +131,7 @@ def pack_documents(
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
                 yield Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end], dtype=ID_TYPE))
 
+    @releasing_memory
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence_ids = count(TaskContext.get().partitionId() << _PARTITION_SHIFT)
         for some in batched(zip(sequence_ids, packer.pack(documents(batches))), _WINDOWS_PER_BATCH):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from staymart.llm.arrays import run_bounds
 from staymart.llm.frames import checkpoint
+from staymart.llm.memory import releasing_memory
 from staymart.llm.text import SLICE_BYTES, binary_array, text_slices, utf8_of
 
 POSTINGS_PER_BUCKET = 250_000
@@ -38,6 +39,7 @@ def shared_postings(rows: DataFrame, post: Callable[[pa.RecordBatch], np.ndarray
     """
     buckets = max(expected // POSTINGS_PER_BUCKET, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
+    @releasing_memory
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in filter(len, batches):

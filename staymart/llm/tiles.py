@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from staymart.llm.arrays import run_bounds
 from staymart.llm.frames import checkpoint
+from staymart.llm.memory import releasing_memory
 from staymart.llm.union_find import find_roots, with_leaders
 from staymart.operators.frames import aggregate, extend
 
@@ -28,6 +29,7 @@ def compare_tiles(members: DataFrame, tiles: DataFrame, compare: Comparison) ->
     connected to there and ``n_links``, the number of rows that its partners stand for.
     """
 
+    @releasing_memory
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_tiles(batches):
             yield _links(batch, compare)

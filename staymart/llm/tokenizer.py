@@ -104,6 +104,8 @@ class Encoder:
     def __init__(self, definition: str, ranks: dict[bytes, int] | None):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
+        # The model's word cache outlives it, so every task would leave one behind in its worker.
+        self._tokenizer.model._resize_cache(0)
         self._by_rank = ranks and tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self._specials = {number: token.content for number, token in self._tokenizer.get_added_tokens_decoder().items()}
         sizes = {number: len(token) for token, number in (ranks or self._tokenizer.get_vocab()).items()}
